@@ -7,11 +7,35 @@ Where SQL can state a query's result, ``sql/<name>.sql`` does so for DuckDB, ind
 Spark code. The tests hold the two against each other.
 """
 
+import importlib
+import inspect
+import pkgutil
 import re
+from collections.abc import Callable
 from importlib.resources import files
 
+from pyspark.sql import DataFrame
+
+_SQL = files(__name__) / "sql"
+
+
+def named_queries() -> dict[str, Callable[..., DataFrame]]:
+    """Every query by name: the public functions of this package's modules."""
+    found = {}
+    for listed in pkgutil.iter_modules(__path__):
+        module = importlib.import_module(f"{__name__}.{listed.name}")
+        for name, function in inspect.getmembers(module, inspect.isfunction):
+            if function.__module__ == module.__name__ and not name.startswith("_"):
+                found[name] = function
+    return found
+
+
+def sql_names() -> set[str]:
+    """The names of the SQL statements: those of queries and of the parts that they share."""
+    return {file.name.removesuffix(".sql") for file in _SQL.iterdir()}
+
 
 def sql_for(name: str) -> str:
     """The DuckDB statement ``name``, with each ``${other}`` in it replaced by that statement."""
-    text = files(__name__).joinpath("sql", f"{name}.sql").read_text(encoding="utf-8")
+    text = (_SQL / f"{name}.sql").read_text(encoding="utf-8")
     return re.sub(r"\$\{(\w+)\}", lambda other: f"\n{sql_for(other[1])}", text)
