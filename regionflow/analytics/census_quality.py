@@ -4,53 +4,59 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from regionflow.functions.basics import total
-from regionflow.operators.flows import openings_by_state, score_routes
+from regionflow.operators.flows import STATES, openings_by_state, score_routes
 from regionflow.operators.skew import lookup
 from regionflow.operators.towns import DESTINATION, ORIGIN
 from regionflow.schemas import FLOWS
 from regionflow.workspace import materialize
 
-STATE_COLUMNS = ("state_of_last_residence", "state_of_enumeration")
+STATE_COLUMNS = (STATES.moved_from, STATES.moved_to)
+
+# A spelling that needs more insertions, deletions and substitutions than this is not repaired.
 MAX_EDITS = 2
 
-# Each check with the condition under which a record fails it.
+# Each check with the condition under which a record fails it. ``unlisted_<column>`` says that the
+# column holds a value that the state list or the gazetteer lacks.
 CHECKS = {
     "missing_state": "state_of_last_residence IS NULL OR state_of_enumeration IS NULL",
     "unknown_state": "unlisted_state_of_last_residence OR unlisted_state_of_enumeration",
     "missing_persons": "persons IS NULL",
     "negative_count": "least(persons, males, females) < 0",
     "sex_mismatch": "CAST(males AS decimal(20)) + females <> persons",
-    "unknown_town": f"unlisted_{ORIGIN} OR unlisted_{DESTINATION}",
+    "unknown_town": "unlisted_origin_town_id OR unlisted_dest_town_id",
 }
 
 
 def check_records(records: DataFrame, states: DataFrame, towns: DataFrame) -> DataFrame:
-    """Every record, with the names of the checks that it fails in ``failed_checks``."""
+    """Every record, with the comma-separated names of its ``failed_checks``."""
     listings = dict.fromkeys(STATE_COLUMNS, states.select("state"))
     listings |= dict.fromkeys((ORIGIN, DESTINATION), towns.select("town_id"))
     flagged = records
     for column, listing in listings.items():
         flagged = (
             lookup(flagged, listing.toDF(column).withColumn("listed", F.lit(True)), [column])
-            .withColumn(f"unlisted_{column}", F.expr(f"{column} IS NOT NULL AND listed IS NULL"))
+            .withColumn(f"unlisted_{column}", F.isnotnull(column) & F.isnull("listed"))
             .drop("listed")
         )
-    failed = ", ".join(f"if({condition}, '{name}', NULL)" for name, condition in CHECKS.items())
-    return flagged.selectExpr(*records.columns, f"array_compact(array({failed})) AS failed_checks")
+    failed = [F.when(F.expr(condition), name) for name, condition in CHECKS.items()]
+    return flagged.select(*records.columns, F.concat_ws(",", *failed).alias("failed_checks"))
 
 
 def summarize_checks(checked: DataFrame) -> DataFrame:
     """Per delivery, how many records fail each check, fail any, and repeat another."""
     distinct = checked.groupBy(*checked.columns).agg(F.count("*").alias("copies"))
+    failed = F.col("failed_checks")
     return distinct.groupBy("received_on").agg(
         F.sum("copies").alias("records"),
-        *[total("copies", F.array_contains("failed_checks", name)).alias(name) for name in CHECKS],
-        total("copies", F.size("failed_checks") > 0).alias("quarantined"),
+        *[total("copies", F.find_in_set(F.lit(name), failed) > 0).alias(name) for name in CHECKS],
+        total("copies", failed != "").alias("quarantined"),
         (F.sum("copies") - F.count("*")).alias("repeats"),
     )
 
 
-def nearest_states(spellings: DataFrame, states: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
+def nearest_states(
+    spellings: DataFrame, states: DataFrame, max_edits: int = MAX_EDITS
+) -> DataFrame:
     """The ``state`` and ``distance`` for each distinct ``spelling`` that is close to a state.
 
     A state's own name always wins. Otherwise names are compared trimmed and in lower case, and
@@ -65,11 +71,12 @@ def nearest_states(spellings: DataFrame, states: DataFrame, max_edits: int = MAX
     candidates = texts.withColumn("remainder", F.explode(_remainders("text", max_edits))).join(
         names.withColumn("remainder", F.explode(_remainders("name", max_edits))), "remainder"
     )
+    preference = F.struct(F.col("state") != F.col("spelling"), "distance", "state")
     return (
         candidates.withColumn("distance", F.levenshtein("text", "name"))
         .where(F.col("distance") <= max_edits)
         .groupBy("spelling")
-        .agg(F.expr("min(struct(state <> spelling AS differs, distance, state))").alias("best"))
+        .agg(F.min(preference).alias("best"))
         .select("spelling", "best.state", "best.distance")
     )
 
@@ -78,12 +85,14 @@ def match_state_names(records: DataFrame, states: DataFrame) -> DataFrame:
     """Every spelling of a state in the records, with how often it occurs and what it means."""
     mentioned = records.select(F.explode(F.array(*STATE_COLUMNS)).alias("spelling")).dropna()
     spellings = materialize(mentioned.groupBy("spelling").agg(F.count("*").alias("mentions")))
-    match = """
-        CASE WHEN state = spelling THEN 'exact' WHEN distance = 0 THEN 'folded'
-             WHEN distance > 0 THEN 'fuzzy' ELSE 'none' END
-    """
+    match = (
+        F.when(F.col("state") == F.col("spelling"), "exact")
+        .when(F.col("distance") == 0, "folded")
+        .when(F.col("distance") > 0, "fuzzy")
+        .otherwise("none")
+    )
     matched = spellings.join(nearest_states(spellings, states), "spelling", "left")
-    return matched.withColumn("match", F.expr(match))
+    return matched.withColumn("match", match)
 
 
 def repaired_flows(routes: DataFrame, states: DataFrame, postings: DataFrame) -> DataFrame:
@@ -91,14 +100,17 @@ def repaired_flows(routes: DataFrame, states: DataFrame, postings: DataFrame) ->
 
     ``repaired_migrants`` is the part of a route's migrants that came from misspelt routes.
     """
-    spelled = materialize(routes.select("origin", "destination", "migrants").toDF("a", "b", "moved"))
-    spellings = spelled.select(F.explode(F.array("a", "b")).alias("spelling")).distinct()
-    repairs = nearest_states(spellings, states).drop("distance")
-    for spelling, end in (("a", "origin"), ("b", "destination")):
-        spelled = lookup(spelled, repairs.toDF(spelling, end), [spelling], "inner")
-    repaired = spelled.groupBy("origin", "destination").agg(
-        total("moved").alias("migrants"),
-        total("moved", F.expr("a <> origin OR b <> destination")).alias("repaired_migrants"),
+    spelled_as = {"origin": "spelled_origin", "destination": "spelled_destination"}
+    routes = materialize(routes.withColumnsRenamed(spelled_as))
+    spellings = routes.select(F.explode(F.array(*spelled_as.values())).alias("spelling"))
+    repairs = nearest_states(spellings.distinct(), states).select("spelling", "state")
+    for end, spelling in spelled_as.items():
+        routes = lookup(routes, repairs.toDF(spelling, end), [spelling], "inner")
+
+    was_misspelt = F.array(*spelled_as) != F.array(*spelled_as.values())
+    repaired = routes.groupBy("origin", "destination").agg(
+        total("migrants").alias("migrants"),
+        total("migrants", was_misspelt).alias("repaired_migrants"),
     )
     flows = score_routes(repaired, openings_by_state(postings))
     return flows.select(*FLOWS.names, "repaired_migrants")

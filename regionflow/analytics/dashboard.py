@@ -6,14 +6,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from regionflow.functions.basics import largest_first
-from regionflow.functions.measures import map_point, volume_category
+from regionflow.functions.measures import map_point, migration_pressure, volume_category
+from regionflow.operators.flows import (
+    fill_missing_openings,
+    openings_by_state,
+    with_destination_openings,
+)
 from regionflow.operators.frames import ranked_top
 from regionflow.operators.skew import lookup
+from regionflow.workspace import materialize
 
 
-def top_routes(flows: DataFrame, k: int = 10) -> DataFrame:
-    """The ``k`` routes with most migrants, numbered in ``place``; ties go by name."""
-    return ranked_top(flows, k, [largest_first("migrants"), "origin", "destination"], "place")
+def top_routes(routes: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` routes or flows with most migrants, numbered in ``place``; ties go by name."""
+    return ranked_top(routes, k, [largest_first("migrants"), "origin", "destination"], "place")
+
+
+def with_destination_pressure(routes: DataFrame, postings: DataFrame) -> DataFrame:
+    """Add the openings at each route's destination and its migrants per opening there."""
+    supplied = fill_missing_openings(with_destination_openings(routes, openings_by_state(postings)))
+    pressure = migration_pressure("migrants", "dest_job_openings")
+    return supplied.withColumn("migration_pressure", pressure)
 
 
 def flows_by_volume(
@@ -33,26 +46,25 @@ def map_arcs(
     for end, prefix in (("origin", "origin"), ("destination", "dest")):
         points = states.select("state", "map_x", "map_y").toDF(end, f"{prefix}_x", f"{prefix}_y")
         arcs = lookup(arcs, points, [end])
-    placed = "origin_x + origin_y + dest_x + dest_y IS NOT NULL"
-    return arcs.withColumn("drawable", F.expr(f"origin <> destination AND {placed}"))
+    is_placed = F.expr("origin_x + origin_y + dest_x + dest_y").isNotNull()
+    return arcs.withColumn("drawable", is_placed & (F.col("origin") != F.col("destination")))
 
 
 def chord_flows(routes: DataFrame, n: int = 12) -> DataFrame:
     """The routes between the ``n`` states with most traffic in and out, with both ends' ranks."""
     between = routes.where("origin <> destination").select("origin", "destination", "migrants")
+    chords = materialize(between)
     traffic = (
-        between.select(F.explode(F.array("origin", "destination")).alias("state"), "migrants")
+        chords.select(F.explode(F.array("origin", "destination")).alias("state"), "migrants")
         .groupBy("state")
         .agg(F.sum("migrants").alias("traffic"))
     )
     busiest = ranked_top(traffic, n, [largest_first("traffic"), "state"], "rank")
-    ranks = busiest.agg(F.map_from_entries(F.collect_list(F.struct("state", "rank")))).scalar()
-    ranked = between.withColumn("ranks", ranks).selectExpr(
-        *between.columns,
-        "try_element_at(ranks, origin) AS origin_rank",
-        "try_element_at(ranks, destination) AS dest_rank",
-    )
-    return ranked.where("origin_rank IS NOT NULL AND dest_rank IS NOT NULL")
+    # There are at most n ranks.
+    ranks = F.broadcast(busiest.select("state", "rank"))
+    for end, rank in (("origin", "origin_rank"), ("destination", "dest_rank")):
+        chords = lookup(chords, ranks.toDF(end, rank), [end], "inner")
+    return chords
 
 
 def job_density(category_counts: DataFrame, categories: Sequence[str] | None = None) -> DataFrame:

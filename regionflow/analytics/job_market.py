@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from regionflow.functions.basics import non_empty, total
 from regionflow.functions.measures import per_opening
-from regionflow.operators.ads import ad_sightings
+from regionflow.operators.ads import ad_keys, ad_sightings
 from regionflow.operators.flows import filter_reasons, routed_moves
 from regionflow.operators.frames import top_per_group
 from regionflow.operators.reports import openings_by_state_category
@@ -51,11 +51,13 @@ def sector_pressure(postings: DataFrame, records: DataFrame) -> DataFrame:
     sectors = cells.groupBy("category").agg(F.sum("openings").alias("in_sector"))
     states = cells.groupBy("state").agg(F.sum("openings").alias("in_state"))
     states = states.join(work_arrivals(records), "state", "left").fillna(0, subset=["migrants"])
+    local_share = F.col("openings") / F.col("in_state")
+    national_share = F.try_divide("in_sector", F.lit(all_openings))
     return lookup(lookup(cells, sectors, ["category"]), states, ["state"]).select(
         "state",
         "category",
         "openings",
-        F.expr(f"(openings / in_state) / (in_sector / {all_openings})").alias("specialisation"),
+        (local_share / national_share).alias("specialisation"),
         "migrants",
         per_opening("migrants", "openings").alias("migrants_per_opening"),
     )
@@ -93,7 +95,7 @@ def cross_state_ads(postings: DataFrame) -> DataFrame:
     state_sets = materialize(
         ad_sightings(postings)
         .where("state IS NOT NULL")
-        .groupBy("url")
+        .groupBy(*ad_keys())
         .agg(F.sort_array(F.collect_set("state")).alias("states"))
         .groupBy("states")
         .agg(F.count("*").alias("ads"))

@@ -13,8 +13,8 @@ from regionflow.operators.flows import (
     routed_moves,
 )
 from regionflow.operators.frames import top_per_group
-from regionflow.operators.skew import lookup
 from regionflow.operators.towns import BETWEEN_TOWNS, DESTINATION, ORIGIN, with_both_ends
+from regionflow.schemas import HEAD_COUNTS
 from regionflow.workspace import materialize_and_measure
 
 # The upper limits of the distance bands, in kilometres.
@@ -65,18 +65,20 @@ def corridor_balance(records: DataFrame) -> DataFrame:
         .agg(total("persons", upwards).alias("a_to_b"), total("persons", ~upwards).alias("b_to_a"))
     )
     net, gross = F.expr("a_to_b - b_to_a"), F.expr("a_to_b + b_to_a")
-    return corridors.withColumns({"net": net, "one_sidedness": ratio_if_positive(F.abs(net), gross)})
+    one_sidedness = ratio_if_positive(F.abs(net), gross)
+    return corridors.withColumns({"net": net, "one_sidedness": one_sidedness})
 
 
 def reason_rollup(records: DataFrame) -> DataFrame:
     """All migration by destination and reason, with subtotals for each and a grand total."""
-    cube = records.selectExpr(
-        "*", "state_of_enumeration AS state", "lower(reason_for_migration) AS reason"
-    ).cube("state", "reason")
-    sums = cube.agg(
-        F.expr("array('detail', 'state', 'reason', 'total')[int(grouping_id())]").alias("level"),
-        F.count("*").alias("records"),
-        *[total(name).alias(name) for name in ("persons", "males", "females")],
+    # Summing before the cube keeps it from repeating every record for each of its four levels.
+    details = records.groupBy(
+        F.col("state_of_enumeration").alias("state"),
+        F.lower("reason_for_migration").alias("reason"),
+    ).agg(F.count("*").alias("records"), *[total(name).alias(name) for name in HEAD_COUNTS])
+    level = F.get(F.lit(["detail", "state", "reason", "total"]), F.grouping_id().cast("int"))
+    sums = details.cube("state", "reason").agg(
+        level.alias("level"), *[F.sum(name).alias(name) for name in ("records", *HEAD_COUNTS)]
     )
     female_share = ratio_if_positive("females", F.expr("males + females")).alias("female_share")
     return sums.select("level", *sums.drop("level").columns, female_share)

@@ -33,7 +33,8 @@ def pay_quantiles(
         total("count", is_priced).alias("priced_ads"),
         F.try_divide(F.expr("sum(pay * count)"), total("count", is_priced)).alias("mean_pay"),
     )
-    ranked = OrderedGroups.of(tally.where(is_priced), by, ["pay"]).with_running_total("upto", "count")
+    by_pay = OrderedGroups.of(tally.where(is_priced), by, ["pay"])
+    ranked = by_pay.with_running_total("ads_so_far", "count")
     found = (
         lookup(ranked.rows, groups.select(*by, "priced_ads"), by)
         .groupBy(*by, "priced_ads")
@@ -82,9 +83,10 @@ def route_wage_gap(routes: DataFrame, postings: DataFrame) -> DataFrame:
 
 
 def _interpolated_pay(share: float) -> Column:
+    """The pay at ``share`` of the way from a group's first to its last priced ad."""
     position = (F.col("priced_ads") - 1) * share
     below, above = (
-        F.min(F.when(F.col("upto") > index, F.col("pay")))
+        F.min(F.when(F.col("ads_so_far") > index, F.col("pay")))
         for index in (F.floor(position), F.ceil(position))
     )
     return below + (above - below) * (position - F.floor(position))

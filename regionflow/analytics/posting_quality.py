@@ -5,7 +5,13 @@ from pyspark.sql import functions as F
 
 from regionflow.functions.basics import total
 from regionflow.functions.clock import local_day
-from regionflow.operators.postings import POSTING_FIELDS, SEARCH, gather_searches, read_responses
+from regionflow.operators.postings import (
+    FAILURES,
+    POSTING_FIELDS,
+    SEARCH,
+    gather_searches,
+    read_responses,
+)
 from regionflow.operators.skew import lookup
 from regionflow.workspace import materialize
 
@@ -62,7 +68,7 @@ def fetch_health(pages: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("requests"),
             *[F.count_if(F.expr(condition)).alias(name) for name, condition in failures.items()],
-            F.expr("count_if(outcome NOT IN ('ok', 'empty')) / count(*)").alias("failure_rate"),
+            (F.count_if(F.col("outcome").isin(*FAILURES)) / F.count("*")).alias("failure_rate"),
             total("listings", ~is_kept).alias("lost_listings"),
         )
     )

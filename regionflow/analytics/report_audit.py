@@ -1,8 +1,12 @@
 """Audits of the saved reports and of the pages that show them."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from regionflow.functions.basics import array_total
 from regionflow.functions.clock import local_day
 from regionflow.functions.json_values import is_json_object, json_text, json_whole
 from regionflow.functions.markup import DEFAULT_LAYOUT, PageLayout, latest_badge_date
@@ -23,28 +27,30 @@ def consistency_audit(reports: DataFrame) -> DataFrame:
         json_whole("report.summary", f"$.{key}").alias(f"stated_{name}")
         for name, key in _STATED.items()
     ]
+    destinations = F.array_compact(F.array_distinct("flows.destination"))
     numbers = _with_flows(with_sections(reports, ["summary", "migration_flows"])).select(
         "report_id",
         *stated,
         F.array_size("flows").cast("bigint").alias("routes"),
-        F.expr("aggregate(flows.migrants, 0L, (sum, n) -> sum + n)").alias("migrants"),
-        F.expr("bigint(array_size(array_compact(array_distinct(flows.destination))))").alias("states"),
+        array_total("flows.migrants").alias("migrants"),
+        F.array_size(destinations).cast("bigint").alias("states"),
     )
-    verdict = f"""
-        CASE WHEN routes IS NULL THEN 'unreadable'
-             WHEN {" OR ".join(f"stated_{name} IS NULL" for name in _STATED)} THEN 'incomplete'
-             WHEN {" OR ".join(f"stated_{name} <> {name}" for name in _STATED)} THEN 'mismatch'
-             ELSE 'ok' END
-    """
-    return numbers.selectExpr("report_id", f"{verdict} AS verdict", *numbers.columns[1:])
+    lacking = reduce(or_, [F.isnull(f"stated_{name}") for name in _STATED])
+    differing = reduce(or_, [F.col(f"stated_{name}") != F.col(name) for name in _STATED])
+    verdict = (
+        F.when(F.isnull("routes"), "unreadable")
+        .when(lacking, "incomplete")
+        .when(differing, "mismatch")
+        .otherwise("ok")
+    )
+    return numbers.select("report_id", verdict.alias("verdict"), *numbers.columns[1:])
 
 
 def route_changes(reports: DataFrame) -> DataFrame:
     """The routes added, removed or resized between a site's consecutive readable reports."""
     readable = _with_flows(with_sections(reports, ["migration_flows"]).where("report IS NOT NULL"))
-    history = OrderedGroups.of(
-        readable.select("site_id", *REPORT_ORDER, "flows"), ["site_id"], REPORT_ORDER, reports
-    )
+    contents = readable.select("site_id", *REPORT_ORDER, "flows")
+    history = OrderedGroups.of(contents, ["site_id"], REPORT_ORDER, sized_by=reports)
     pairs = history.with_previous("previous", F.struct("report_id", "flows")).rows
     sides = pairs.where("previous IS NOT NULL").selectExpr(
         "report_id",
@@ -77,7 +83,8 @@ def stale_pages(
         .groupBy("site_id")
         .agg(F.max(local_day("saved_at")).alias("report_date"))
     )
-    badges = pages.select("page_id", "site_id", latest_badge_date("html", layout).alias("badge_date"))
+    badge_date = latest_badge_date("html", layout).alias("badge_date")
+    badges = pages.select("page_id", "site_id", badge_date)
     status = """
         CASE WHEN report_date IS NULL THEN 'no_report' WHEN badge_date IS NULL THEN 'undated'
              WHEN days_behind > 0 THEN 'stale' ELSE 'current' END

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from regionflow.functions.basics import total
 from regionflow.functions.clock import leading_date, local_day
-from regionflow.operators.ads import ad_sightings
+from regionflow.operators.ads import ad_keys, ad_sightings
 from regionflow.operators.frames import repeat_for_each
 from regionflow.workspace import materialize
 
@@ -35,13 +35,12 @@ def ad_churn(postings: DataFrame) -> DataFrame:
     ad_days = (
         ad_sightings(postings)
         .where("state IS NOT NULL")
-        .groupBy("state", "url")
+        .groupBy(*ad_keys(), "state")
         .agg(F.sort_array(F.collect_set(local_day("fetched_at"))).alias("days"))
         .select("state", "days", F.posexplode("days").alias("position", "day"))
     )
-    returns = materialize(
-        ad_days.groupBy("state", "day", F.expr("get(days, position - 1)").alias("last_seen")).count()
-    )
+    last_seen = F.get("days", F.col("position") - 1).alias("last_seen")
+    returns = materialize(ad_days.groupBy("state", "day", last_seen).count())
     calendar = Window.partitionBy("state").orderBy("day")
     snapshots = (
         _every_state_and_day(returns)

@@ -17,6 +17,11 @@ def total(value: ColumnOrName, where: Column | None = None) -> Column:
     return F.coalesce(F.sum(addend), F.lit(0))
 
 
+def array_total(numbers: ColumnOrName) -> Column:
+    """The sum of an array of non-null whole numbers; 0 for an empty array."""
+    return F.aggregate(numbers, F.lit(0).cast("bigint"), lambda so_far, number: so_far + number)
+
+
 def ratio_if_positive(part: ColumnOrName, whole: ColumnOrName) -> Column:
     """``part / whole``, or null unless ``whole`` is above 0."""
     whole = as_column(whole)

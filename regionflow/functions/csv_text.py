@@ -44,7 +44,7 @@ _QUOTED_FIELD = rf'(?s)\A"({_INSIDE_QUOTES})"(.*)'
 def without_byte_order_mark(text: ColumnOrName) -> Column:
     """The text without a leading U+FEFF."""
     text = as_column(text)
-    return F.when(text.startswith("﻿"), F.substr(text, F.lit(2))).otherwise(text)
+    return F.when(text.startswith("\N{BYTE ORDER MARK}"), F.substr(text, F.lit(2))).otherwise(text)
 
 
 def quotes_are_closed(document: ColumnOrName) -> Column:
@@ -54,8 +54,23 @@ def quotes_are_closed(document: ColumnOrName) -> Column:
 
 
 def csv_records(document: ColumnOrName) -> Column:
-    """The document's records, header included, each an array of fields. Empty lines drop out."""
-    return F.transform(F.regexp_extract_all(document, F.lit(_RECORD), 0), _fields)
+    """The text of each record of the document, header included. Empty lines drop out."""
+    return F.regexp_extract_all(document, F.lit(_RECORD), 0)
+
+
+def csv_fields(record: ColumnOrName) -> Column:
+    """The fields of a record as they are spelled; :func:`unquoted` gives the value of one."""
+    record = as_column(record)
+    with_quotes = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"))
+    return F.when(record.contains('"'), with_quotes).otherwise(F.split(record, ","))
+
+
+def unquoted(field: ColumnOrName) -> Column:
+    """A field without its enclosing quotes, and with doubled quotes inside them made single."""
+    field = as_column(field)
+    inside = F.replace(F.regexp_extract(field, _QUOTED_FIELD, 1), F.lit('""'), F.lit('"'))
+    trailing = F.regexp_extract(field, _QUOTED_FIELD, 2)
+    return F.when(field.startswith('"'), F.concat(inside, trailing)).otherwise(field)
 
 
 def null_if_missing(field: ColumnOrName) -> Column:
@@ -67,15 +82,3 @@ def null_if_missing(field: ColumnOrName) -> Column:
 def normalized_name(header: ColumnOrName) -> Column:
     """A header name trimmed and in lower case, with an underscore for each space."""
     return F.translate(F.lower(F.regexp_replace(header, r"(?U)\A\s+|\s+\z", "")), " ", "_")
-
-
-def _fields(record: Column) -> Column:
-    spelled = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"))
-    plain = F.split(record, ",")
-    return F.when(record.contains('"'), F.transform(spelled, _unquoted)).otherwise(plain)
-
-
-def _unquoted(field: Column) -> Column:
-    inside = F.replace(F.regexp_extract(field, _QUOTED_FIELD, 1), F.lit('""'), F.lit('"'))
-    trailing = F.regexp_extract(field, _QUOTED_FIELD, 2)
-    return F.when(field.startswith('"'), F.concat(inside, trailing)).otherwise(field)

@@ -22,7 +22,8 @@ def parse_object(text: ColumnOrName, members: str = "") -> Column:
     pair = F.try_parse_json(
         F.concat(F.lit("["), text, F.lit(","), length.cast("string"), F.lit("]"))
     )
-    intact = F.filter(F.array(pair), lambda found: F.try_variant_get(found, "$[1]", "int") == length)
+    # The one-element array binds the parsed value, so that it is parsed once and used twice.
+    intact = F.filter(F.array(pair), lambda both: F.try_variant_get(both, "$[1]", "int") == length)
     return F.try_variant_get(F.get(intact, 0), "$[0]", f"struct<{members}>")
 
 

@@ -35,28 +35,25 @@ def render_data_block(
     layout: PageLayout = DEFAULT_LAYOUT,
 ) -> Column:
     """The script block that hands three JSON texts and a refresh stamp to a page."""
-    # The lines of the block, with the constant names that the pages' scripts read.
+    stamp = as_column(stamp)
+    # The lines between the markers: the text before and after each value, with the constant names
+    # that the pages' scripts read.
     lines = (
-        "%1$s",
-        "// Last refreshed: %2$s",
-        "const LIVE_SUMMARY = %3$s;",
-        "const LIVE_MIGRATION_FLOWS = %4$s;",
-        "const LIVE_JOB_HOTSPOTS = %5$s;",
-        'const LAST_UPDATED = "%2$s";',
-        "%6$s",
-    )
-    payloads = [_inert(as_column(payload), layout) for payload in (summary, flows, hotspots)]
-    return F.format_string(
-        "\n".join(lines), F.lit(layout.start_marker), stamp, *payloads, F.lit(layout.end_marker)
+        ("// Last refreshed: ", stamp, ""),
+        ("const LIVE_SUMMARY = ", _inert(summary, layout), ";"),
+        ("const LIVE_MIGRATION_FLOWS = ", _inert(flows, layout), ";"),
+        ("const LIVE_JOB_HOTSPOTS = ", _inert(hotspots, layout), ";"),
+        ('const LAST_UPDATED = "', stamp, '";'),
     )
+    pieces = [F.lit(f"{layout.start_marker}\n")]
+    for before, value, after in lines:
+        pieces += [F.lit(before), value, F.lit(f"{after}\n")]
+    return F.concat(*pieces, F.lit(layout.end_marker))
 
 
 def replace_marked_block(html: ColumnOrName, block: ColumnOrName, start: str, end: str) -> Column:
     """Put ``block``, taken literally, in place of every span from ``start`` to the next ``end``."""
-    literal_block = as_column(block)
-    for special in ("\\", "$"):
-        literal_block = F.replace(literal_block, F.lit(special), F.lit("\\" + special))
-    return F.regexp_replace(html, F.lit(_span(start, end)), literal_block)
+    return F.regexp_replace(html, F.lit(_span(start, end)), _literal_replacement(block))
 
 
 def insert_before_anchor(html: ColumnOrName, block: ColumnOrName, anchors: Sequence[str]) -> Column:
@@ -100,8 +97,8 @@ def refresh_badge(
     html: ColumnOrName, date: ColumnOrName, layout: PageLayout = DEFAULT_LAYOUT
 ) -> Column:
     """Rewrite every initial or dated badge to show ``date``, a text like ``01 May 2026``."""
-    prefix = layout.badge_prefix.replace("\\", "\\\\").replace("$", "\\$")
-    return F.regexp_replace(html, F.lit(_any_badge(layout)), F.concat(F.lit(prefix), date))
+    badge = F.concat(F.lit(layout.badge_prefix), date)
+    return F.regexp_replace(html, F.lit(_any_badge(layout)), _literal_replacement(badge))
 
 
 def count_badges(html: ColumnOrName, layout: PageLayout = DEFAULT_LAYOUT) -> Column:
@@ -121,7 +118,7 @@ def latest_badge_date(html: ColumnOrName, layout: PageLayout = DEFAULT_LAYOUT) -
     return F.array_max(F.transform(F.regexp_extract_all(html, F.lit(dated)), to_date))
 
 
-def _inert(payload: Column, layout: PageLayout) -> Column:
+def _inert(payload: ColumnOrName, layout: PageLayout) -> Column:
     """Equal JSON whose strings can neither end the script nor pass for a marker or a badge."""
     reserved = (layout.start_marker, layout.end_marker, layout.initial_badge, layout.badge_prefix)
     for text in ("<", *reserved):
@@ -133,6 +130,11 @@ def _json_escape(character: str) -> str:
     return "".join(f"\\u{unit}" for unit in character.encode("utf-16-be").hex(" ", 2).split())
 
 
+def _literal_replacement(text: ColumnOrName) -> Column:
+    """A replacement for ``regexp_replace`` that inserts exactly ``text``."""
+    return F.regexp_replace(text, r"[\\$]", r"\\$0")
+
+
 def _verbatim(text: str) -> str:
     """A Java regular expression that matches exactly ``text``."""
     return r"\Q" + text.replace(r"\E", r"\E\\E\Q") + r"\E"

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from regionflow.functions.basics import largest_first
 from regionflow.functions.measures import distance_km, map_point
 from regionflow.operators.flows import filter_reasons
-from regionflow.operators.frames import stack, top_per_group
+from regionflow.operators.frames import spread_by, stack, top_per_group
 from regionflow.operators.skew import OrderedGroups, lookup
 from regionflow.operators.towns import (
     BETWEEN_TOWNS,
@@ -36,6 +36,7 @@ PRIOR_TOWNS = 3
 
 _PAIR = [ORIGIN, DESTINATION]
 _NEIGHBOURHOOD_HOPS = 2
+_RANKS_PER_BLOCK = 10_000
 
 
 def predict_new_routes(
@@ -64,12 +65,8 @@ def suggest_destinations(known: DataFrame, towns: DataFrame, k: int = 5) -> Data
     nearby = materialize(nearby)
     members = materialize(degrees.join(_neighbourhoods(degrees, nearby), "town_id"))
 
-    wanted = members.where("routes > 0").selectExpr(
-        f"town_id AS {ORIGIN}", "routes", "explode(array(circle, NULL)) AS circle"
-    )
-    wanted = wanted.withColumn("rank", F.expr(f"explode(sequence(1, routes + 1 + {k}))"))
     candidates = (
-        lookup(wanted, _rankings(members, nearby), ["circle", "rank"], "inner")
+        lookup(_ranks_to_try(members, k), _rankings(members, nearby), ["circle", "rank"], "inner")
         .where(BETWEEN_TOWNS)
         .groupBy(*_PAIR)
         .agg(F.max("score").alias("score"))
@@ -92,10 +89,26 @@ def _neighbourhoods(degrees: DataFrame, nearby: DataFrame) -> DataFrame:
     return best.select("town_id", "anchor.circle")
 
 
+def _ranks_to_try(members: DataFrame, k: int) -> DataFrame:
+    """For each origin and each of its circles, enough ranks to hold ``k`` new destinations.
+
+    The ranks are counted out in spread blocks, since one origin may know most destinations.
+    """
+    origins = members.where("routes > 0").select(
+        F.col("town_id").alias(ORIGIN),
+        (F.col("routes") + 1 + k).alias("last_rank"),
+        F.explode(F.array("circle", F.lit(None))).alias("circle"),
+    )
+    block_starts = F.sequence(F.lit(1), "last_rank", F.lit(_RANKS_PER_BLOCK))
+    blocks = spread_by(origins.withColumn("start", F.explode(block_starts)), ORIGIN, "start")
+    ranks = F.sequence("start", F.least(F.col("start") + _RANKS_PER_BLOCK - 1, "last_rank"))
+    return blocks.select(ORIGIN, "circle", F.explode(ranks).alias("rank"))
+
+
 def _rankings(members: DataFrame, nearby: DataFrame) -> DataFrame:
     """The ``score`` and ``rank`` of each destination in each circle; null is the whole country."""
     destinations = members.where("origins > 0").withColumnRenamed("town_id", DESTINATION)
-    senders = members.selectExpr(f"town_id AS {ORIGIN}", "circle")
+    senders = members.select(F.col("town_id").alias(ORIGIN), "circle")
     # Lying in the neighbourhood counts as much as one neighbour's route.
     votes = stack(
         destinations.selectExpr(DESTINATION, "origins AS votes"),

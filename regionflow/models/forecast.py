@@ -6,6 +6,7 @@ extent that it differs from the pooled one by more than its noise explains, so s
 from the others and large or regular ones keep their own pattern.
 """
 
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, Window
@@ -16,6 +17,28 @@ from regionflow.functions.clock import local_day
 from regionflow.workspace import materialize, materialize_and_measure
 
 
+@dataclass(frozen=True)
+class _History:
+    """The weeks learned from. Numbered from their middle, mean and growth fit independently."""
+
+    weeks: int
+
+    @property
+    def ahead(self) -> float:
+        """The number of the week to forecast."""
+        return (self.weeks + 1) / 2
+
+    @property
+    def spread(self) -> float:
+        """The sum of the squared week numbers; a single week shows no growth whatever this is."""
+        return self.weeks * (self.weeks**2 - 1) / 12 or 1.0
+
+    @property
+    def noise_share(self) -> float:
+        """The variance of a fit's seven forecasts, per unit of its unexplained squares."""
+        return (1 / self.weeks + self.ahead**2 / (7 * self.spread)) / max(self.weeks - 1, 1)
+
+
 def forecast_openings(postings: DataFrame, first_day: date, max_weeks: int = 8) -> DataFrame:
     """The ``forecast`` for the week from ``first_day``, beside ``actual`` and ``last_week``.
 
@@ -26,55 +49,53 @@ def forecast_openings(postings: DataFrame, first_day: date, max_weeks: int = 8)
     daily, earliest = materialize_and_measure(
         titled.groupBy("state", offset.alias("offset")).count(), F.min("offset")
     )
-    weeks = max(1, min(max_weeks, -(earliest or 0) // 7))
-    weekdays = materialize(_weekday_sums(daily, weeks))
-    return _blended_forecast(weekdays, weeks).select(
-        "state",
-        F.date_add(F.lit(first_day), "weekday").alias("day"),
-        "actual",
-        "last_week",
-        "forecast",
-    )
+    history = _History(weeks=max(1, min(max_weeks, -(earliest or 0) // 7)))
+    weekdays = materialize(_weekday_sums(daily, history))
+    day = F.date_add(F.lit(first_day), "weekday").alias("day")
+    return _blend(weekdays, history).select("state", day, "actual", "last_week", "forecast")
 
 
-def _weekday_sums(daily: DataFrame, weeks: int) -> DataFrame:
+def _weekday_sums(daily: DataFrame, history: _History) -> DataFrame:
     """Seven rows for each state with a past, with the sums over its history that a fit needs."""
     week, count = F.floor(F.col("offset") / 7), F.col("count")
-    in_history = week.between(-weeks, -1)
+    in_history = week.between(-history.weeks, -1)
     sums = daily.groupBy("state", F.pmod("offset", F.lit(7)).alias("weekday")).agg(
         total(count, week == 0).alias("actual"),
         total(count, week == -1).alias("last_week"),
-        (total(count, in_history) / weeks).alias("mean"),
-        total(count * (week + (weeks + 1) / 2), in_history).alias("moment"),
+        (total(count, in_history) / history.weeks).alias("mean"),
+        total(count * (week + history.ahead), in_history).alias("moment"),
         total(F.pow(count, 2), in_history).alias("squares"),
     )
     states = daily.where("offset < 0").select("state").distinct()
-    grid = states.withColumn("weekday", F.expr("explode(sequence(0, 6))"))
+    grid = states.withColumn("weekday", F.explode(F.lit(list(range(7)))))
     return grid.join(sums, ["state", "weekday"], "left").fillna(0)
 
 
-def _blended_forecast(weekdays: DataFrame, weeks: int) -> DataFrame:
-    # Weeks are numbered from the middle of the history, so that mean and growth fit independently.
-    ahead = (weeks + 1) / 2
-    spread = weeks * (weeks**2 - 1) / 12 or 1.0
+def _pooled_pattern(weekdays: DataFrame, history: _History) -> list[float]:
+    """The forecast for each of the seven weekdays, per unit of a state's mean weekly openings."""
+    pooled = weekdays.groupBy("weekday").agg(F.sum("mean"), F.sum("moment"))
+    sums = sorted(pooled.collect())
+    level = sum(mean for _, mean, _ in sums) or 1.0
+    growth = sum(moment for _, _, moment in sums) / (history.spread * level)
+    return [mean / level * (1 + growth * history.ahead) for _, mean, _ in sums]
 
-    pooled = weekdays.groupBy("weekday").agg(F.sum("mean"), F.sum("moment")).sort("weekday").collect()
-    all_means = sum(mean for _, mean, _ in pooled) or 1.0
-    pooled_growth = sum(moment for _, _, moment in pooled) / (spread * all_means)
-    pattern = [mean / all_means * (1 + pooled_growth * ahead) for _, mean, _ in pooled]
 
+def _blend(weekdays: DataFrame, history: _History) -> DataFrame:
+    """Add the ``forecast``: the state's own fit, drawn towards the pooled one."""
     state = Window.partitionBy("state")
-    level = F.sum("mean").over(state)
-    growth = F.zeroifnull(F.try_divide(F.sum("moment").over(state), level * spread))
-    unexplained = f"squares - mean * ({weeks} * mean + growth * (2 * moment - growth * mean * {spread}))"
-    # The variance of the own fit's seven forecasts, per unit of unexplained squares.
-    noise_share = (1 / weeks + ahead**2 / (7 * spread)) / max(weeks - 1, 1)
-    noise = F.sum(F.expr(unexplained)).over(state) * noise_share
-    difference = F.sum(F.expr("pow(own - pooled, 2)")).over(state)
+    mean, moment, growth, own, pooled = map(F.col, ("mean", "moment", "growth", "own", "pooled"))
+    level = F.sum(mean).over(state)
+    fitted_growth = F.try_divide(F.sum(moment).over(state), level * history.spread)
+    pattern = F.lit(_pooled_pattern(weekdays, history)).cast("array<double>")
+
+    explained_by_growth = growth * mean * (2 * moment - growth * mean * history.spread)
+    unexplained = F.col("squares") - history.weeks * mean * mean - explained_by_growth
+    noise = F.sum(unexplained).over(state) * history.noise_share
+    difference = F.sum(F.pow(own - pooled, 2)).over(state)
+    borrowed = F.least(F.zeroifnull(F.try_divide(noise, difference)), F.lit(1.0))
     return (
-        weekdays.withColumn("growth", growth)
-        .withColumn("own", F.expr(f"mean * (1 + growth * {ahead})"))
-        .withColumn("pooled", level * F.get(F.lit(pattern).cast("array<double>"), "weekday"))
-        .withColumn("borrowed", F.least(F.zeroifnull(F.try_divide(noise, difference)), F.lit(1.0)))
-        .withColumn("forecast", F.expr("greatest(own + borrowed * (pooled - own), 0D)"))
+        weekdays.withColumn("growth", F.zeroifnull(fitted_growth))
+        .withColumn("own", mean * (1 + growth * history.ahead))
+        .withColumn("pooled", level * F.get(pattern, "weekday"))
+        .withColumn("forecast", F.greatest(own + borrowed * (pooled - own), F.lit(0.0)))
     )

@@ -18,7 +18,9 @@ TERMS = {
 }
 
 
-def gravity_model(links: DataFrame, towns: DataFrame, openings: DataFrame, out_dir: str) -> DataFrame:
+def gravity_model(
+    links: DataFrame, towns: DataFrame, openings: DataFrame, out_dir: str
+) -> DataFrame:
     """Expected migrants for each link between populated, placed towns; stores ``coefficients``."""
     known = (
         towns.select("town_id", "population", map_point().alias("point"))

@@ -1,7 +1,5 @@
 """Clustering locations by the sector mix of their ads, to find labour markets of the same kind."""
 
-import itertools
-
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -15,6 +13,8 @@ from regionflow.workspace import materialize, materialize_and_measure
 # Every sector is a dimension of the model, which each task holds.
 MAX_SECTORS = 10_000
 
+_MAX_STARTS = 20
+
 
 def cluster_locations(
     postings: DataFrame, out_dir: str, clusters: int = 5, min_postings: int = 10
@@ -39,7 +39,7 @@ def cluster_locations(
         .where(F.col("postings") >= min_postings)
         .select("location", "postings", shares.alias("profile"))
     )
-    members = lookup(profiles, _assign(profiles, clusters), ["profile"])
+    members = _with_cluster(profiles, clusters)
     coordinates = members.select(
         "location",
         "postings",
@@ -48,6 +48,7 @@ def cluster_locations(
     )
     centres = coordinates.groupBy("cluster", "category").agg(F.avg("own_share").alias("share"))
     centres = write_table(centres, f"{out_dir}/centres")
+    # The centres have at most clusters * MAX_SECTORS rows.
     return (
         coordinates.join(F.broadcast(centres), ["cluster", "category"])
         .groupBy("location", "postings", "cluster")
@@ -62,19 +63,20 @@ def _sectors(counts: DataFrame) -> list[str]:
     return sorted(row.category for row in found)
 
 
-def _assign(profiles: DataFrame, clusters: int) -> DataFrame:
-    """The ``cluster`` of each distinct ``profile``, by k-means run to a standstill."""
+def _with_cluster(profiles: DataFrame, clusters: int) -> DataFrame:
+    """Add the ``cluster`` of each ``profile``, by k-means run to a standstill."""
     distinct, size = materialize_and_measure(profiles.groupBy("profile").count(), F.count("*"))
     if size <= clusters:
-        return ranked_top(distinct, clusters, ["profile"], "place").selectExpr(
-            "profile", "place - 1 AS cluster"
-        )
-    points = distinct.withColumn("features", array_to_vector("profile"))
+        numbered = ranked_top(distinct, clusters, ["profile"], "place")
+        return lookup(profiles, numbered.selectExpr("profile", "place - 1 AS cluster"), ["profile"])
+
+    features = array_to_vector("profile").alias("features")
     k_means = KMeans(
         k=clusters, weightCol="count", predictionCol="cluster", initSteps=5, tol=1e-5, maxIter=200
     )
     # A start can, rarely, end with an empty cluster; another start then takes its place.
-    for seed in itertools.count():
-        model = k_means.setSeed(seed).fit(points)
-        if sum(size > 0 for size in model.summary.clusterSizes) == clusters:
-            return model.transform(points).select("profile", "cluster")
+    for seed in range(_MAX_STARTS):
+        model = k_means.setSeed(seed).fit(distinct.select(features, "count"))
+        if sum(members > 0 for members in model.summary.clusterSizes) == clusters:
+            return model.transform(profiles.select("*", features))
+    raise RuntimeError(f"the profiles are too alike to form {clusters} clusters")

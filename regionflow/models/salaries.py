@@ -26,6 +26,7 @@ PLAUSIBLE_FACTOR = 5
 # Each term's effect is drawn towards none as if by this many more ads.
 PRIOR_ADS = 2
 
+# The exponential of anything up to this size, of either sign, is a finite, positive double.
 _LARGEST_LOG = 700.0
 
 
@@ -65,9 +66,9 @@ class PayModel:
 
     def predict(self, ads: DataFrame) -> DataFrame:
         """Add a finite, positive ``predicted_pay``; null or unseen values have no effect on it."""
-        bounded = F.expr(f"exp(greatest(least(prediction, {_LARGEST_LOG}), -{_LARGEST_LOG}))")
+        log_pay = F.greatest(F.least("prediction", F.lit(_LARGEST_LOG)), F.lit(-_LARGEST_LOG))
         scored = self.stages.transform(_with_terms(ads))
-        return scored.select(*ads.columns, bounded.alias("predicted_pay"))
+        return scored.select(*ads.columns, F.exp(log_pay).alias("predicted_pay"))
 
 
 def impute_salaries(postings: DataFrame, test_from: datetime, out_dir: str) -> DataFrame:

@@ -41,8 +41,10 @@ class SectorModel:
         )
         priors = counts.groupBy("label").agg((F.sum("count") / all_ads).alias("prior"))
         by_word = _per_word(counts).groupBy("word", "label").agg(F.sum("count").alias("ads"))
-        evidence = f"if(word = '{_EVERY_TITLE}', ln(prior), log1p(ads / ({PRIOR_ADS} * prior)))"
-        words = lookup(by_word, priors, ["label"]).selectExpr("word", "label", f"{evidence} AS weight")
+        prior, is_constant = F.col("prior"), F.col("word") == _EVERY_TITLE
+        evidence = F.log1p(F.col("ads") / (PRIOR_ADS * prior))
+        weight = F.when(is_constant, F.ln(prior)).otherwise(evidence).alias("weight")
+        words = lookup(by_word, priors, ["label"]).select("word", "label", weight)
 
         commonest = F.min_by("label", F.struct(largest_first("count"), "label")).alias("remembered")
         titles = counts.where(F.col("count") >= REMEMBERED_ADS).groupBy("text").agg(commonest)

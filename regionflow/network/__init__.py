@@ -1,6 +1,6 @@
 """Iterative analyses of the links between towns.
 
-Every step is a join and an aggregation; the driver only sees a convergence measure. State is
+Every step is a join and an aggregation, and only a convergence measure is ever collected. State is
 written to shared storage every few steps, so lineage stays short and a lost executor costs at most
 those steps.
 """

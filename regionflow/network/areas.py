@@ -27,8 +27,12 @@ def labour_market_areas(
         & (distance_km("origin_point", "dest_point") < max_km)
     )
     components = connected_components(materialize(undirected(strong)))
-    members = linked.selectExpr("town_id AS node").join(components, "node", "left")
-    return name_groups(materialize(members.withColumn("group", F.coalesce("group", "node"))), "area")
+    members = (
+        linked.select(F.col("town_id").alias("node"))
+        .join(components, "node", "left")
+        .withColumn("group", F.coalesce("group", "node"))
+    )
+    return name_groups(materialize(members), "area")
 
 
 def migration_basins(links: DataFrame) -> DataFrame:
@@ -38,26 +42,17 @@ def migration_basins(links: DataFrame) -> DataFrame:
     itself; a centre has no parent. Each pass points every town at its ancestor's ancestor, so the
     passes grow with the logarithm of the depth.
     """
-    chains = materialize(
-        _parents(materialize(links)).selectExpr(
-            "town_id",
-            "parent_id",
-            "coalesce(parent_id, town_id) AS centre_id",
-            "int(parent_id IS NOT NULL) AS depth",
-            "parent_id IS NULL AS arrived",
-        )
+    first_steps = _parents(materialize(links)).withColumns(
+        {
+            "centre_id": F.coalesce("parent_id", "town_id"),
+            "depth": F.isnotnull("parent_id").cast("int"),
+            "arrived": F.isnull("parent_id"),
+        }
     )
-    on_the_way = True
+    count_on_the_way = F.count_if(~F.col("arrived"))
+    chains, on_the_way = materialize_and_measure(first_steps, count_on_the_way)
     while on_the_way:
-        onward = chains.drop("parent_id").toDF("centre_id", "further", "steps", "arrives")
-        jumped = lookup(chains, onward, ["centre_id"], "inner").selectExpr(
-            "town_id",
-            "parent_id",
-            "further AS centre_id",
-            "depth + steps AS depth",
-            "arrives AS arrived",
-        )
-        chains, on_the_way = materialize_and_measure(jumped, F.count_if(~F.col("arrived")))
+        chains, on_the_way = materialize_and_measure(_doubled(chains), count_on_the_way)
     sizes = chains.groupBy("centre_id").agg(F.count("*").alias("basin_towns"))
     return lookup(chains.drop("arrived"), sizes, ["centre_id"])
 
@@ -66,7 +61,21 @@ def _parents(links: DataFrame) -> DataFrame:
     inflows = linked_towns(links).select("town_id", "inflow")
     heaviest = F.min_by(DESTINATION, F.struct(largest_first("migrants"), DESTINATION))
     mains = links.groupBy(F.col(ORIGIN).alias("town_id")).agg(heaviest.alias("main"))
-    mains = lookup(mains, inflows.toDF("main", "main_inflow"), ["main"], "inner")
-    return inflows.join(mains, "town_id", "left").selectExpr(
-        "town_id", "if(main_inflow > inflow, main, NULL) AS parent_id"
+    mains = lookup(mains, inflows.toDF("main", "main_inflow"), ["main"])
+    parent = F.when(F.col("main_inflow") > F.col("inflow"), F.col("main")).alias("parent_id")
+    return inflows.join(mains, "town_id", "left").select("town_id", parent)
+
+
+def _doubled(chains: DataFrame) -> DataFrame:
+    """Extend each town's chain by the chain of the town where it ends so far."""
+    onward = chains.select(
+        F.col("town_id").alias("centre_id"),
+        F.struct("centre_id", "depth", "arrived").alias("onward"),
+    )
+    return lookup(chains, onward, ["centre_id"]).select(
+        "town_id",
+        "parent_id",
+        "onward.centre_id",
+        (F.col("depth") + F.col("onward.depth")).alias("depth"),
+        "onward.arrived",
     )

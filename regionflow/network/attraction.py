@@ -5,7 +5,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from regionflow.operators.skew import lookup
+from regionflow.operators.skew import lookup, repeated_lookup
 from regionflow.operators.towns import DESTINATION, ORIGIN, linked_towns
 from regionflow.workspace import materialize, materialize_and_measure
 
@@ -20,28 +20,33 @@ def attraction_rank(links: DataFrame, damping: float = 0.85, tolerance: float =
     """
     links = materialize(links)
     towns, town_count = materialize_and_measure(linked_towns(links), F.count("*"))
-    outflows = towns.selectExpr(f"town_id AS {ORIGIN}", "outflow")
-    shares = lookup(links, outflows, [ORIGIN]).selectExpr(
-        f"{ORIGIN} AS sender", f"{DESTINATION} AS town_id", "migrants / outflow AS share"
-    )
-    # An empty link to itself keeps every town in the result and hands it its previous mass.
-    loops = towns.selectExpr("town_id AS sender", "town_id", "0D AS share")
-    transitions = materialize(shares.unionByName(loops))
-
-    step = [
-        F.expr(f"1 + {damping} * sum(share * mass)").alias("mass"),
-        F.expr("max(if(sender = town_id, mass, NULL))").alias("previous"),
-    ]
-    masses = towns.select("town_id", F.lit(1 / (1 - damping)).alias("mass"))
+    send = repeated_lookup(materialize(_transitions(links, towns)), "sender")
+
+    received = F.sum(F.col("share") * F.col("mass"))
+    own_mass = F.max(F.when(F.col("sender") == F.col("town_id"), F.col("mass")))
+    step = [(1 + damping * received).alias("mass"), own_mass.alias("previous")]
+    receiver = F.col("town_id").alias("sender")
+
+    masses = towns.select(receiver, F.lit(1 / (1 - damping)).alias("mass"))
     error = math.inf if town_count else 0.0
     while error > tolerance:
         for _ in range(_STEPS_PER_CHECK):
-            sent = masses.selectExpr("town_id AS sender", "mass")
-            masses = lookup(transitions, sent, ["sender"], "inner").groupBy("town_id").agg(*step)
+            masses = send(masses).groupBy(receiver).agg(*step)
         masses, error = materialize_and_measure(masses, _error_bound(town_count, damping))
 
     score = F.col("mass") / masses.agg(F.sum("mass")).scalar()
-    return masses.join(towns, "town_id").select("town_id", score.alias("score"), "inflow")
+    scores = masses.select(F.col("sender").alias("town_id"), score.alias("score"))
+    return scores.join(towns.select("town_id", "inflow"), "town_id")
+
+
+def _transitions(links: DataFrame, towns: DataFrame) -> DataFrame:
+    """The ``share`` of its mass that each ``sender`` passes to a ``town_id``."""
+    outflows = towns.select(F.col("town_id").alias(ORIGIN), "outflow")
+    share = F.col("migrants") / F.col("outflow")
+    moves = lookup(links, outflows, [ORIGIN]).select(ORIGIN, DESTINATION, share)
+    # An empty link to itself keeps every town in the result and hands it its previous mass.
+    loops = towns.select("town_id", "town_id", F.lit(0.0))
+    return moves.union(loops).toDF("sender", "town_id", "share")
 
 
 def _error_bound(town_count: int, damping: float) -> Column:
@@ -52,4 +57,5 @@ def _error_bound(town_count: int, damping: float) -> Column:
     which is below ``reach``. Allowing both doubles the bound, and normalising doubles it again.
     """
     reach = (math.log(town_count / (1 - damping)) + 2) / (1 - damping)
-    return F.expr(f"4 * max(abs(mass - previous) / (1 + mass / {reach}))")
+    change = F.abs(F.col("mass") - F.col("previous"))
+    return 4 * F.max(change / (1 + F.col("mass") / reach))

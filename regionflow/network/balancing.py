@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from regionflow.operators.skew import lookup
+from regionflow.operators.skew import lookup, repeated_lookup
 from regionflow.operators.towns import DESTINATION, ORIGIN
 from regionflow.workspace import materialize
 
@@ -18,27 +18,40 @@ def balance_flows(links: DataFrame, openings: DataFrame, passes: int = 10) -> Da
     A link's value is always its weight times one factor for each end. Only those factors are
     iterated, so the links are never rewritten.
     """
-    links = materialize(links)
-    outflows = links.groupBy(ORIGIN).agg(F.sum("migrants").alias("outflow"))
-    supply = openings.withColumnRenamed("town_id", DESTINATION)
-    margins = lookup(lookup(links, outflows, [ORIGIN]), supply, [DESTINATION])
-    margins = materialize(margins.withColumn("target", F.expr("coalesce(job_openings, 0) + 1")))
-
-    def scaled_by(factors: DataFrame, end: str) -> DataFrame:
-        scaled = lookup(margins, factors, [end], "inner")
-        return scaled.withColumn("value", F.expr("migrants * factor")).drop("factor")
+    if passes < 1:
+        raise ValueError("balancing takes at least one pass")
+    margins = materialize(_with_margins(materialize(links), openings))
+    with_dest_factor = repeated_lookup(margins, DESTINATION)
+    with_origin_factor = repeated_lookup(margins, ORIGIN)
 
-    def factors_for(values: DataFrame, end: str, wanted: str) -> DataFrame:
-        return values.groupBy(end).agg(F.expr(f"max({wanted}) / sum(value)").alias("factor"))
-
-    values = margins.withColumn("value", F.col("migrants"))
+    scaled_at_origin = margins.withColumn("factor", F.lit(1.0))
     for done in range(1, passes + 1):
-        destinations = factors_for(values, DESTINATION, "target")
+        dest_factors = _fitting_factors(scaled_at_origin, DESTINATION, "target")
         if done % _PASSES_PER_SAVE == 0 or done == passes:
-            destinations = materialize(destinations)
-        towards_jobs = scaled_by(destinations, DESTINATION)
-        origins = factors_for(towards_jobs, ORIGIN, "outflow")
-        values = scaled_by(origins, ORIGIN)
-    return lookup(towards_jobs, origins, [ORIGIN], "inner").selectExpr(
-        ORIGIN, DESTINATION, "migrants", "value * factor AS balanced_migrants"
+            dest_factors = materialize(dest_factors)
+        scaled_at_dest = with_dest_factor(dest_factors)
+        origin_factors = _fitting_factors(scaled_at_dest, ORIGIN, "outflow")
+        scaled_at_origin = with_origin_factor(origin_factors)
+
+    balanced = F.col("migrants") * F.col("factor") * F.col("origin_factor")
+    return lookup(scaled_at_dest, origin_factors.toDF(ORIGIN, "origin_factor"), [ORIGIN]).select(
+        ORIGIN, DESTINATION, "migrants", balanced.alias("balanced_migrants")
     )
+
+
+def _with_margins(links: DataFrame, openings: DataFrame) -> DataFrame:
+    """Add the sums to fit: the origin's ``outflow`` and the destination's ``target``."""
+    outflows = links.groupBy(ORIGIN).agg(F.sum("migrants").alias("outflow"))
+    supply = openings.withColumnRenamed("town_id", DESTINATION)
+    return (
+        links.transform(lookup, outflows, [ORIGIN])
+        .transform(lookup, supply, [DESTINATION])
+        .withColumn("target", F.zeroifnull("job_openings") + 1)
+        .drop("job_openings")
+    )
+
+
+def _fitting_factors(scaled: DataFrame, end: str, wanted: str) -> DataFrame:
+    """The ``factor`` per ``end`` that makes links scaled at the other end sum to ``wanted``."""
+    current = F.sum(F.col("migrants") * F.col("factor"))
+    return scaled.groupBy(end).agg((F.max(wanted) / current).alias("factor"))

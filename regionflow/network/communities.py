@@ -2,22 +2,22 @@
 
 This is a parallel form of the Louvain method. It maximises modularity: the share of migrants who
 stay within their community, less the share that would if the same moves were paired at random.
-Nodes move to the neighbouring community that gains most, the communities are contracted into
-nodes, and the same is done to those until it no longer pays.
+Nodes move to the neighbouring community that gains most, the communities become the nodes
+of a coarser graph, and the same is done to those until it no longer pays.
+
+All nodes decide at once, so two neighbours could swap places for ever. Every sweep therefore holds
+some moves back: it allows either only those into a larger community, or a fixed share of them.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from regionflow.functions.basics import total
-from regionflow.network.graphs import compose, contract, name_groups, undirected
+from regionflow.network.graphs import coarsen, compose, name_groups, undirected
 from regionflow.operators.skew import lookup
 from regionflow.workspace import materialize, materialize_and_measure
 
-# All nodes decide at once, so two neighbours could swap places for ever. Each of these rules holds
-# some of the moves back: the first allows only moves to a larger community, the second a share.
-_TO_LARGER = "(best.volume, best.group) > (volume, group)"
-_SEVEN_IN_TEN = "pmod(xxhash64(node, {seed}), 10) < 7"
+_MOVING_PERCENT = 70
 
 
 def migration_communities(
@@ -25,54 +25,73 @@ def migration_communities(
 ) -> DataFrame:
     """Each linked town's ``community_id`` (its smallest town) and ``community_towns``.
 
-    Contraction stops after a level whose moves promise less modularity than ``min_gain``. The
+    Coarsening stops after a level whose moves promise less modularity than ``min_gain``. The
     ``final_sweeps`` then let single towns leave the group that they were merged along with.
     """
     town_edges, all_weight = materialize_and_measure(undirected(links), total("weight"))
     edges, levels = town_edges, []
     while True:
-        alone = edges.groupBy("node").agg(F.sum("weight").alias("degree"))
-        nodes = alone.withColumn("group", F.col("node"))
-        nodes, gain = _sweep(edges, nodes, all_weight, _TO_LARGER)
-        nodes, _ = _sweep(edges, nodes, all_weight, _SEVEN_IN_TEN.format(seed=len(levels)))
+        degrees = edges.groupBy("node").agg(F.sum("weight").alias("degree"))
+        nodes = degrees.withColumn("group", F.col("node"))
+        nodes, gain = _sweep(edges, nodes, all_weight, _into_larger_group())
+        nodes, _ = _sweep(edges, nodes, all_weight, _in_moving_share(seed=len(levels)))
         levels.append(nodes)
         if gain < min_gain:
             break
-        edges = materialize(contract(edges, nodes))
+        edges = materialize(coarsen(edges, nodes))
 
     towns = materialize(levels[0].select("node", "degree").join(compose(levels), "node"))
     for seed in range(len(levels), len(levels) + final_sweeps):
-        towns, _ = _sweep(town_edges, towns, all_weight, _SEVEN_IN_TEN.format(seed=seed))
+        towns, _ = _sweep(town_edges, towns, all_weight, _in_moving_share(seed))
     return name_groups(towns, "community")
 
 
+def _into_larger_group() -> Column:
+    return F.struct("best.volume", "best.group") > F.struct("volume", "group")
+
+
+def _in_moving_share(seed: int) -> Column:
+    return F.pmod(F.xxhash64("node", F.lit(seed)), F.lit(100)) < _MOVING_PERCENT
+
+
 def _sweep(
-    edges: DataFrame, nodes: DataFrame, all_weight: int, allowed: str
+    edges: DataFrame, nodes: DataFrame, all_weight: int, may_move: Column
 ) -> tuple[DataFrame, float]:
-    """Move each node to its best neighbouring group if ``allowed``; also the promised gain."""
+    """Move each node that ``may_move`` to its best neighbouring group; also the promised gain."""
+    gain = 2 * (F.col("best.value") - F.col("value_here")) / all_weight
+    moves = (gain > 0) & may_move
+    moved = _choices(edges, nodes, all_weight).select(
+        "node",
+        "degree",
+        F.when(moves, F.col("best.group")).otherwise(F.col("group")).alias("group"),
+        F.when(moves, gain).alias("gain"),
+    )
+    return materialize_and_measure(moved, total("gain"))
+
+
+def _choices(edges: DataFrame, nodes: DataFrame, all_weight: int) -> DataFrame:
+    """For each node, what its own group is worth to it (``value_here``) and the ``best`` other.
+
+    A group is worth the weight of the node's edges into it (its ``pull``), less what the group's
+    ``volume`` would attract at random.
+    """
     volumes = nodes.groupBy("group").agg(F.sum("degree").alias("volume"))
     members = lookup(nodes.select("node", "degree", "group"), volumes, ["group"])
-    neighbours = members.selectExpr("node AS neighbour", "group AS other", "volume AS other_volume")
+    neighbours = members.drop("degree").toDF("neighbour", "other", "other_volume")
     pulls = (
-        lookup(edges, neighbours, ["neighbour"], "inner")
+        lookup(edges, neighbours, ["neighbour"])
         .groupBy("node", "other", "other_volume")
-        .agg(total("weight", F.expr("node <> neighbour")).alias("pull"))
+        .agg(total("weight", F.col("node") != F.col("neighbour")).alias("pull"))
     )
-    share = f"degree / {all_weight}"
-    elsewhere = f"pull - other_volume * ({share}) AS value, other AS group, other_volume AS volume"
-    choices = (
-        lookup(pulls, members, ["node"], "inner")
-        .groupBy("node", "degree", "group", "volume")
-        .agg(
-            F.expr(f"max(struct({elsewhere})) FILTER (WHERE other <> group)").alias("best"),
-            F.expr(f"sum(if(other = group, pull, 0)) - (volume - degree) * ({share})").alias("here"),
-        )
-        .withColumn("moves", F.expr(f"best.value > here AND {allowed}"))
+    share, is_own = F.col("degree") / all_weight, F.col("other") == F.col("group")
+    elsewhere = F.struct(
+        (F.col("pull") - F.col("other_volume") * share).alias("value"),
+        F.col("other").alias("group"),
+        F.col("other_volume").alias("volume"),
     )
-    moved = choices.selectExpr(
-        "node",
-        "degree",
-        "if(moves, best.group, group) AS group",
-        f"if(moves, 2 * (best.value - here) / {all_weight}, 0) AS gain",
+    value_here = total("pull", is_own) - (F.col("volume") - F.col("degree")) * share
+    return (
+        lookup(pulls, members, ["node"])
+        .groupBy("node", "degree", "group", "volume")
+        .agg(F.max(F.when(~is_own, elsewhere)).alias("best"), value_here.alias("value_here"))
     )
-    return materialize_and_measure(moved, total("gain"))

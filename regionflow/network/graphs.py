@@ -1,61 +1,83 @@
-"""Undirected graphs, held as ``node``, ``neighbour`` and ``weight`` with a row per direction."""
+"""Undirected graphs, held as ``node``, ``neighbour`` and ``weight`` with a row per direction.
+
+A *grouping* assigns each ``node`` to a ``group``.
+"""
+
+import random
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from regionflow.operators.skew import lookup
+from regionflow.operators.skew import lookup, repeated_lookup
 from regionflow.operators.towns import DESTINATION, ORIGIN
 from regionflow.workspace import materialize, materialize_and_measure
 
+_HOPS_PER_PASS = 5
+
 
 def undirected(links: DataFrame) -> DataFrame:
     """The graph of town links, weighted by migrants."""
-    both_ways = f"stack(2, {ORIGIN}, {DESTINATION}, {DESTINATION}, {ORIGIN}) AS (node, neighbour)"
-    return links.selectExpr(both_ways, "migrants AS weight")
+    both_ways = F.stack(F.lit(2), ORIGIN, DESTINATION, DESTINATION, ORIGIN)
+    return links.select(both_ways.alias("node", "neighbour"), F.col("migrants").alias("weight"))
 
 
-def contract(edges: DataFrame, groups: DataFrame) -> DataFrame:
-    """The graph with each ``node`` replaced by its ``group``; edges inside one become a loop."""
+def coarsen(edges: DataFrame, grouping: DataFrame) -> DataFrame:
+    """The graph with each node replaced by its group; edges inside a group become a loop."""
     for end in ("node", "neighbour"):
-        renaming = groups.selectExpr(f"node AS {end}", "group")
-        edges = lookup(edges, renaming, [end], "inner").drop(end).withColumnRenamed("group", end)
+        edges = _relabelled(edges, end, grouping)
     return edges.groupBy("node", "neighbour").agg(F.sum("weight").alias("weight"))
 
 
-def compose(groupings: list[DataFrame]) -> DataFrame:
-    """The final ``group`` of each original ``node`` after successive contractions."""
+def compose(groupings: Sequence[DataFrame]) -> DataFrame:
+    """The grouping that results from applying ``groupings`` one after the other."""
     final = groupings[-1].select("node", "group")
     for grouping in reversed(groupings[:-1]):
-        final = lookup(grouping, final.toDF("group", "later"), ["group"]).selectExpr(
-            "node", "coalesce(later, group) AS group"
-        )
+        final = _relabelled(grouping.select("node", "group"), "group", final)
     return final
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """A ``group`` for each ``node``, shared by exactly the nodes that it is connected to.
+    """A ``group`` for each ``node`` of stored ``edges``, shared by exactly its connected nodes.
 
-    Each pass merges every node into the lowest of itself and its neighbours under a fresh hash
-    order. That shrinks any graph, long chains included, by a constant factor on average, so the
+    Each pass puts the nodes in a fresh random order and merges every node into the lowest within a
+    few hops. That shrinks any graph, long chains included, by a constant factor on average, so the
     passes are logarithmic in number and ever cheaper.
     """
     groupings: list[DataFrame] = []
+    masks = random.Random(0)
     remaining = True
     while remaining:
-        own, other = (
-            F.struct(F.xxhash64(end, F.lit(len(groupings))).alias("rank"), F.col(end).alias("id"))
-            for end in ("node", "neighbour")
-        )
-        groups = edges.groupBy("node").agg(F.min(F.least(own, other))["id"].alias("group"))
-        groupings.append(materialize(groups))
-        between = contract(edges, groupings[-1]).where("node <> neighbour")
+        groupings.append(materialize(_lowest_nearby(edges, masks.getrandbits(63))))
+        between = coarsen(edges, groupings[-1]).where(F.col("node") != F.col("neighbour"))
         edges, remaining = materialize_and_measure(between, F.count("*"))
     return compose(groupings)
 
 
-def name_groups(members: DataFrame, noun: str) -> DataFrame:
-    """Each ``node`` as a ``town_id``, with its group's smallest town and number of towns."""
-    names = members.groupBy("group").agg(
+def name_groups(grouping: DataFrame, noun: str) -> DataFrame:
+    """Each node as a ``town_id``, with its group's smallest town and number of towns."""
+    names = grouping.groupBy("group").agg(
         F.min("node").alias(f"{noun}_id"), F.count("*").alias(f"{noun}_towns")
     )
-    return lookup(members.selectExpr("node AS town_id", "group"), names, ["group"]).drop("group")
+    members = grouping.select(F.col("node").alias("town_id"), "group")
+    return lookup(members, names, ["group"]).drop("group")
+
+
+def _lowest_nearby(edges: DataFrame, mask: int) -> DataFrame:
+    """Group each node with the lowest nearby, ordering ids with the ``mask`` bits flipped."""
+    with_offers = repeated_lookup(edges, "neighbour")
+    own_rank = F.col("node").bitwiseXOR(mask)
+    lowest = F.least(F.min("rank"), own_rank).alias("rank")
+
+    offers = edges.withColumn("rank", F.col("neighbour").bitwiseXOR(mask))
+    for _ in range(_HOPS_PER_PASS - 1):
+        offers = with_offers(offers.groupBy("node").agg(lowest).toDF("neighbour", "rank"))
+    ranks = offers.groupBy("node").agg(lowest)
+    return ranks.select("node", F.col("rank").bitwiseXOR(mask).alias("group"))
+
+
+def _relabelled(rows: DataFrame, column: str, grouping: DataFrame) -> DataFrame:
+    """Replace the nodes in ``column`` by their groups; a node without a group stays."""
+    labels = grouping.select(F.col("node").alias(column), F.col("group").alias("label"))
+    labelled = lookup(rows, labels, [column])
+    return labelled.withColumn(column, F.coalesce("label", column)).drop("label")

@@ -4,33 +4,77 @@ The archive has a row for each *sighting*: each time a search returned an ad. An
 is neither null nor empty.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from regionflow.operators.frames import top_per_group
+from regionflow.operators.skew import OrderedGroups
+
 # The order of an ad's sightings.
 SIGHTING_ORDER = ("fetched_at", "sighting_id")
 
-IS_AD = "url IS NOT NULL AND url <> ''"
+# The names of the columns that :func:`ad_keys` gives.
+AD_KEYS = ("url_hash", "url")
+
+# A change in one of these starts a new version of an ad.
+VERSIONED_FIELDS = ("title", "category", "salary_min", "salary_max")
+
+
+def has_url() -> Column:
+    """Whether a posting can be attributed to an ad; never null."""
+    return F.isnotnull("url") & (F.col("url") != "")
 
 
 def ad_sightings(postings: DataFrame) -> DataFrame:
     """The postings that can be attributed to an ad."""
-    return postings.where(IS_AD)
+    return postings.where(has_url())
+
+
+def ad_keys() -> list[Column]:
+    """Keys that group by ad, for steps that sort their rows.
+
+    Urls share a long prefix, which makes them slow to compare. A hash in front settles nearly
+    every comparison.
+    """
+    return [F.xxhash64("url").alias("url_hash"), F.col("url")]
 
 
 def latest_sightings(postings: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``url`` and ``columns`` of each ad's latest sighting."""
-    return _one_per_ad(postings, columns, F.max_by)
+    return _first_sightings(postings, columns, [F.desc(name) for name in SIGHTING_ORDER])
 
 
 def earliest_sightings(postings: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``url`` and ``columns`` of each ad's earliest sighting."""
-    return _one_per_ad(postings, columns, F.min_by)
+    return _first_sightings(postings, columns, [F.asc(name) for name in SIGHTING_ORDER])
+
+
+def ad_versions(postings: DataFrame) -> DataFrame:
+    """One row for each stretch of sightings over which an ad's title, sector and pay stay equal.
+
+    A version is valid from its first sighting to the first of the next; the last has no end.
+    """
+    sightings = ad_sightings(postings).select(*ad_keys(), *SIGHTING_ORDER, *VERSIONED_FIELDS)
+    content = F.struct(*VERSIONED_FIELDS)
+    is_edited = ~content.eqNullSafe(F.col("content_before"))
+    numbered = (
+        OrderedGroups.of(sightings, AD_KEYS, SIGHTING_ORDER, drop_copies=True)
+        .with_previous("content_before", content)
+        .with_next("next_seen", "fetched_at")
+        .with_running_total("version", is_edited.cast("int"))
+    )
+    has_successor = F.count("next_seen") == F.count("*")
+    versions = numbered.rows.groupBy(*AD_KEYS, "version", *VERSIONED_FIELDS).agg(
+        F.min("fetched_at").alias("valid_from"),
+        F.when(has_successor, F.max("next_seen")).alias("valid_to"),
+        F.count("*").alias("sightings"),
+    )
+    return versions.withColumn("version", F.col("version").cast("int")).drop("url_hash")
 
 
-def _one_per_ad(postings: DataFrame, columns: Sequence[str], pick: Callable) -> DataFrame:
-    """An aggregate rather than a window, so that a much-seen ad is reduced before the shuffle."""
-    chosen = pick(F.struct(*columns), F.struct(*SIGHTING_ORDER)).alias("chosen")
-    return ad_sightings(postings).groupBy("url").agg(chosen).select("url", "chosen.*")
+def _first_sightings(postings: DataFrame, columns: Sequence[str], order: list[Column]) -> DataFrame:
+    needed = dict.fromkeys([*SIGHTING_ORDER, *columns])
+    sightings = ad_sightings(postings).select(*ad_keys(), *needed)
+    return top_per_group(sightings, 1, AD_KEYS, order).select("url", *columns)

@@ -1,7 +1,7 @@
 """Census uploads: one CSV document per row, each under its own header.
 
-A file is validated and typed within its row, so loading needs no shuffle, and no record of a file
-is released before the whole file has passed.
+:func:`census_lines` turns the documents into typed rows. A file's verdict is an aggregate of its
+rows, and none of its records is released unless the whole file has passed.
 """
 
 from collections import Counter
@@ -11,22 +11,30 @@ from pyspark.sql import functions as F
 
 from regionflow.functions.basics import whole_number
 from regionflow.functions.csv_text import (
+    csv_fields,
     csv_records,
     normalized_name,
     null_if_missing,
     quotes_are_closed,
+    unquoted,
     without_byte_order_mark,
 )
 from regionflow.functions.measures import is_work_reason
-from regionflow.operators.frames import evaluate_once, rename_roles, tag_rows
-from regionflow.schemas import MOVES, REQUIRED_MOVE_COLUMNS
+from regionflow.operators.frames import evaluate_once, rename_roles, spread_by, tag_rows
+from regionflow.operators.skew import lookup
+from regionflow.schemas import HEAD_COUNTS, MOVES, REQUIRED_MOVE_COLUMNS
 
-HEAD_COUNTS = ("persons", "males", "females")
+# A file's verdict is the first of these that applies. It is malformed if a quote is never closed
+# or a record is longer than the header.
+VERDICTS = ("empty", "malformed", "duplicate_header", "missing_column", "bad_persons", "ok")
+
+# The records of a larger file are spread over all tasks before their fields are read.
+LARGE_FILE_BYTES = 4 * 2**20
 
 
 def normalize_headers(rows: DataFrame) -> DataFrame:
     """Trim and lower-case the column names, then turn each space into an underscore."""
-    names = ["_".join(name.strip().lower().split(" ")) for name in rows.columns]
+    names = [name.strip().lower().replace(" ", "_") for name in rows.columns]
     clashes = [name for name, uses in Counter(names).items() if uses > 1]
     if clashes:
         raise ValueError(f"several headers stand for {', '.join(clashes)}")
@@ -39,74 +47,98 @@ def seed_routes(routes: DataFrame, reason: str = "work/employment") -> DataFrame
     return tag_rows(rename_roles(routes, roles), reason_for_migration=reason)
 
 
-def parse_census_files(files: DataFrame) -> DataFrame:
-    """One row per file: its ``verdict``, ``header``, number of ``records`` and work ``moves``.
+def census_lines(files: DataFrame, large_file_bytes: int = LARGE_FILE_BYTES) -> DataFrame:
+    """A row for each file's header, even if it has none, and a typed row for each ``is_record``.
 
-    The verdict is the first that applies of ``empty``, ``malformed`` (an unclosed quote or a
-    record longer than the header), ``duplicate_header``, ``missing_column``, ``bad_persons`` and
-    ``ok``. Only an ok file has records and moves.
+    ``finding`` is the position in :data:`VERDICTS` of the worst thing that the row shows, and
+    ``is_work`` marks the records to load: those with a work reason, or all if a file gives none.
     """
-    text = files.select("file_id", without_byte_order_mark("content").alias("text"))
-    split = evaluate_once(text, lines=csv_records("text"), closed=quotes_are_closed("text"))
-    headed = evaluate_once(
-        split,
-        names=F.transform(F.get("lines", 0), normalized_name),
-        data=F.slice("lines", 2, F.array_size("lines")),
+    is_large = F.zeroifnull(F.octet_length("content")) > large_file_bytes
+    large = spread_by(_split_into_lines(files.where(is_large)), "file_id", "number")
+    lines = _split_into_lines(files.where(~is_large)).unionByName(large)
+
+    cells = {name: unquoted(F.get("fields", F.col("places")[name])) for name in MOVES.names}
+    values = (
+        lines.withColumns({"fields": csv_fields("line"), "is_record": F.zeroifnull("number") > 0})
+        .withColumns(cells)
+        .withColumns({name: null_if_missing(name) for name in MOVES.names})
+        .withColumn("states_persons", F.col("is_record") & F.isnotnull("persons"))
+        .withColumns({name: whole_number(name) for name in HEAD_COUNTS})
+    )
+    line_finding = _first_finding(
+        malformed=F.array_size("fields") > F.col("width"),
+        bad_persons=F.col("states_persons") & F.isnull("persons"),
     )
-    judged = evaluate_once(headed, verdict=_verdict())
-    is_ok = F.col("verdict") == "ok"
-    has_header = ~F.col("verdict").isin("empty", "malformed")
-    return judged.select(
+    for_work = F.isnull("places.reason_for_migration") | is_work_reason("reason_for_migration")
+    return values.select(
         "file_id",
-        "verdict",
-        F.when(has_header, F.array_join("names", "|")).alias("header"),
-        F.when(is_ok, F.size("data").cast("bigint")).alias("records"),
-        F.when(is_ok, F.transform(F.filter("data", _is_work_record), _move)).alias("moves"),
+        F.when(~F.col("is_record"), F.col("header")).alias("header"),
+        F.least("file_finding", line_finding).alias("finding"),
+        "is_record",
+        (F.col("is_record") & for_work).alias("is_work"),
+        *MOVES.names,
     )
 
 
-def census_moves(parsed_files: DataFrame) -> DataFrame:
-    """One row per work move of the accepted files."""
-    return parsed_files.select("file_id", F.inline("moves"))
-
-
-def rejected_files(parsed_files: DataFrame) -> DataFrame:
-    """The files that cannot be loaded, with the reason."""
-    return parsed_files.where("verdict <> 'ok'").selectExpr("file_id", "verdict AS reason", "header")
+def census_verdicts(lines: DataFrame) -> DataFrame:
+    """Each file's ``verdict``, its normalised ``header`` if readable, and its ``records`` if ok."""
+    files = lines.groupBy("file_id").agg(
+        F.max("header").alias("header"),
+        F.get(F.lit(list(VERDICTS)), F.min("finding")).alias("verdict"),
+        F.count_if("is_record").alias("records"),
+    )
+    verdict = F.col("verdict")
+    return files.select(
+        "file_id",
+        verdict,
+        F.when(~verdict.isin("empty", "malformed"), F.col("header")).alias("header"),
+        F.when(verdict == "ok", F.col("records")).alias("records"),
+    )
 
 
-def _verdict() -> Column:
-    width = F.size("names")
-    too_long = F.exists("data", lambda record: F.size(record) > width)
-    lacking = F.array_except(F.lit(list(REQUIRED_MOVE_COLUMNS)), "names")
-    return (
-        F.when(~F.col("closed") | too_long, "malformed")
-        .when(F.isnull("names"), "empty")
-        .when(F.size(F.array_distinct("names")) < width, "duplicate_header")
-        .when(F.size(lacking) > 0, "missing_column")
-        .when(F.exists("data", _has_bad_persons), "bad_persons")
-        .otherwise("ok")
-    )
+def rejected_files(verdicts: DataFrame) -> DataFrame:
+    """The files that cannot be loaded, with the ``reason``."""
+    rejected = verdicts.where(F.col("verdict") != "ok")
+    return rejected.select("file_id", F.col("verdict").alias("reason"))
 
 
-def _field(record: Column, name: str) -> Column:
-    """Null if the file has no such column or the record ends before it."""
-    return F.get(record, F.expr(f"CAST(array_position(names, '{name}') - 1 AS int)"))
+def census_moves(lines: DataFrame, rejected: DataFrame) -> DataFrame:
+    """The work moves of all files but the ``rejected`` ones, repeats included."""
+    moves = lines.where("is_work").select("file_id", *MOVES.names)
+    return lookup(moves, rejected.select("file_id"), ["file_id"], "left_anti")
 
 
-def _has_bad_persons(record: Column) -> Column:
-    persons = _field(record, "persons")
-    return null_if_missing(persons).isNotNull() & whole_number(persons).isNull()
+def _split_into_lines(files: DataFrame) -> DataFrame:
+    """The text of each ``line`` by ``number``, beside what its file's header says."""
+    texts = files.select("file_id", without_byte_order_mark("content").alias("text"))
+    split = evaluate_once(texts, lines=csv_records("text"), closed=quotes_are_closed("text"))
+    names = F.transform(csv_fields(F.get("lines", 0)), lambda name: normalized_name(unquoted(name)))
 
+    width = F.array_size("names")
+    file_finding = _first_finding(
+        malformed=~F.col("closed"),
+        empty=F.isnull("names"),
+        duplicate_header=F.array_size(F.array_distinct("names")) < width,
+        missing_column=F.array_size(F.array_except(F.lit([*REQUIRED_MOVE_COLUMNS]), "names")) > 0,
+    )
+    described = evaluate_once(
+        split.withColumn("names", names),
+        header=F.array_join("names", "|"),
+        width=width,
+        places=F.struct(*[_place_in_header(name).alias(name) for name in MOVES.names]),
+        file_finding=file_finding,
+    )
+    line = F.posexplode_outer("lines").alias("number", "line")
+    return described.select("file_id", "header", "width", "places", "file_finding", line)
 
-def _is_work_record(record: Column) -> Column:
-    has_reasons = F.array_contains("names", "reason_for_migration")
-    return ~has_reasons | is_work_reason(_field(record, "reason_for_migration"))
 
+def _place_in_header(name: str) -> Column:
+    """Counted from 0; null if the file has no such column."""
+    position = F.array_position("names", name).cast("int")
+    return F.when(position > 0, position - 1)
 
-def _move(record: Column) -> Column:
-    def typed(name: str) -> Column:
-        convert = whole_number if name in HEAD_COUNTS else null_if_missing
-        return convert(_field(record, name)).alias(name)
 
-    return F.struct(*map(typed, MOVES.names))
+def _first_finding(**conditions: Column) -> Column:
+    """The position in :data:`VERDICTS` of the first of the named conditions that holds."""
+    findings = [F.when(holds, VERDICTS.index(name)) for name, holds in conditions.items()]
+    return F.coalesce(*findings, F.lit(VERDICTS.index("ok")))

@@ -18,7 +18,7 @@ from regionflow.functions.measures import (
     migration_pressure,
     volume_category,
 )
-from regionflow.operators.frames import rename_roles, spread_by
+from regionflow.operators.frames import rename_roles
 from regionflow.operators.skew import lookup
 from regionflow.schemas import REQUIRED_MOVE_COLUMNS, require_columns
 
@@ -108,8 +108,7 @@ def score_routes(
 
 def sort_flows(flows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Most migrants first; ties go by origin, then destination."""
-    order = [*by, F.desc("migrants"), "origin", "destination"]
-    return spread_by(flows, *by).sortWithinPartitions(order) if by else flows.orderBy(order)
+    return flows.orderBy(*by, F.desc("migrants"), "origin", "destination")
 
 
 def build_flows(postings: DataFrame, moves: DataFrame) -> DataFrame:

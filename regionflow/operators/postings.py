@@ -10,6 +10,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from regionflow.functions.basics import array_total
 from regionflow.functions.json_values import is_absent, json_number, json_text, parse_object
 from regionflow.operators.frames import evaluate_once, repeat_for_each
 from regionflow.operators.skew import lookup
@@ -17,6 +18,10 @@ from regionflow.workspace import materialize
 
 SEARCH = ("run_id", "state")
 MAX_PAGES = 5
+FIRST_ERROR_STATUS = 400
+
+# The outcomes of a request that got no usable response. The others are ``empty`` and ``ok``.
+FAILURES = ("no_response", "http_error", "bad_body")
 
 # Each posting column with its place in a board result and its value where that key is absent.
 POSTING_FIELDS = {
@@ -34,24 +39,24 @@ POSTING_FIELDS = {
 def read_responses(pages: DataFrame, with_results: bool = False) -> DataFrame:
     """Add each response's ``outcome`` and number of ``listings``, and on request its ``results``.
 
-    The outcome is ``no_response``, ``http_error``, ``bad_body``, ``empty`` or ``ok``. Only an ok
-    page has listings.
+    A body is bad unless it is a JSON object, and empty unless that has a non-empty array of
+    results. Only an ok page has listings.
     """
+    status = F.col("status")
     element = "variant" if with_results else "struct<>"
-    reply = F.when(F.col("status") < 400, parse_object("body", f"results array<{element}>"))
-    listed = evaluate_once(pages, reply=reply).selectExpr(
-        "*",
-        "CAST(coalesce(array_size(reply.results), 0) AS bigint) AS listings",
-        *(["reply.results"] if with_results else []),
+    reply = F.when(status < FIRST_ERROR_STATUS, parse_object("body", f"results array<{element}>"))
+    listings = F.zeroifnull(F.array_size("reply.results")).cast("bigint")
+    outcome = (
+        F.when(status.isNull(), "no_response")
+        .when(status >= FIRST_ERROR_STATUS, "http_error")
+        .when(F.isnull("reply"), "bad_body")
+        .when(listings == 0, "empty")
+        .otherwise("ok")
     )
-    outcome = """
-        CASE WHEN status IS NULL THEN 'no_response'
-             WHEN status >= 400 THEN 'http_error'
-             WHEN reply IS NULL THEN 'bad_body'
-             WHEN listings = 0 THEN 'empty'
-             ELSE 'ok' END
-    """
-    return listed.withColumn("outcome", F.expr(outcome)).drop("reply")
+    added = {"listings": listings, "outcome": outcome}
+    if with_results:
+        added["results"] = F.col("reply.results")
+    return evaluate_once(pages, reply=reply).withColumns(added).drop("reply")
 
 
 def gather_searches(
@@ -63,30 +68,37 @@ def gather_searches(
     not landed. ``pages_kept`` counts the good pages before the cut-off. A repeated response fills
     the same slot, so copies collapse before the shuffle and a search never outgrows its slots.
     """
-    page = F.col("page")
     content = F.struct("listings", *carry)
-    slots = [F.first(F.when(page == n, content), ignorenulls=True) for n in range(1, max_pages + 1)]
-    is_good = "transform(slots, slot -> coalesce(slot.listings > 0, false))"
-    pages_kept = f"CAST(array_position(array_append({is_good}, false), false) - 1 AS int)"
+    slots = [
+        F.first(F.when(F.col("page") == number, content), ignorenulls=True)
+        for number in range(1, max_pages + 1)
+    ]
     searches = responses.groupBy(*SEARCH).agg(F.array(*slots).alias("slots"))
-    return searches.withColumn("pages_kept", F.expr(pages_kept))
+    stops = [
+        F.when(F.zeroifnull(F.col("slots")[before]["listings"]) == 0, before)
+        for before in range(max_pages)
+    ]
+    return searches.withColumn("pages_kept", F.coalesce(*stops, F.lit(max_pages)))
 
 
 def kept_total(measure: str) -> Column:
     """The sum of a slot's ``measure`` over the kept pages of a :func:`gather_searches` row."""
-    return F.expr(f"aggregate(slice(slots, 1, pages_kept), 0L, (n, slot) -> n + slot.{measure})")
+    return array_total(_kept_slots()[measure])
 
 
-def cut_off_pages(pages: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
-    """The pages that count, once each, with their parsed ``results``."""
-    searches = gather_searches(read_responses(pages, with_results=True), ["results"], max_pages)
-    kept = searches.selectExpr(*SEARCH, "posexplode(slice(slots, 1, pages_kept))")
-    return kept.selectExpr(*SEARCH, "pos + 1 AS page", "col.results")
+def cut_off_pages(
+    pages: DataFrame, max_pages: int = MAX_PAGES, with_results: bool = True
+) -> DataFrame:
+    """The pages that count, once each, with their ``listings`` and parsed ``results``."""
+    carried = ["results"] if with_results else []
+    searches = gather_searches(read_responses(pages, with_results), carried, max_pages)
+    kept = searches.select(*SEARCH, F.posexplode(_kept_slots()).alias("before", "slot"))
+    return kept.select(*SEARCH, (F.col("before") + 1).alias("page"), "slot.*")
 
 
 def explode_results(pages: DataFrame) -> DataFrame:
     """One row per ``result`` of each page, with its ``position`` from 0."""
-    return pages.select("*", F.posexplode("results").alias("position", "result")).drop("results")
+    return pages.select(*SEARCH, "page", F.posexplode("results").alias("position", "result"))
 
 
 def posting_field(result: Column, name: str) -> Column:
@@ -98,14 +110,13 @@ def posting_field(result: Column, name: str) -> Column:
 
 def flatten_postings(results: DataFrame) -> DataFrame:
     """Replace the nested ``result`` by the posting columns."""
-    result = F.col("result")
-    fields = [posting_field(result, name).alias(name) for name in POSTING_FIELDS]
-    return results.select("*", *fields).drop("result")
+    fields = {name: posting_field(F.col("result"), name) for name in POSTING_FIELDS}
+    return results.withColumns(fields).drop("result")
 
 
 def load_postings(pages: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
     """The postings in landed responses. ``state`` is the state searched for; repeated ads stay."""
-    return flatten_postings(explode_results(cut_off_pages(pages, max_pages)))
+    return cut_off_pages(pages, max_pages).transform(explode_results).transform(flatten_postings)
 
 
 def union_postings(*batches: DataFrame) -> DataFrame:
@@ -115,7 +126,7 @@ def union_postings(*batches: DataFrame) -> DataFrame:
 
 def failed_pages(pages: DataFrame) -> DataFrame:
     """The requests that got no usable response, once each."""
-    failed = read_responses(pages).where("outcome NOT IN ('ok', 'empty')")
+    failed = read_responses(pages).where(F.col("outcome").isin(*FAILURES))
     return failed.select(*SEARCH, "page", "status", "outcome").distinct()
 
 
@@ -143,3 +154,7 @@ def listings_per_region(
     run_totals = audit.groupBy("run_id").agg(F.sum("listings").alias("run_listings"))
     marked = audit.withColumn("at_cap", F.col("pages_kept") == max_pages)
     return lookup(marked, run_totals, ["run_id"])
+
+
+def _kept_slots() -> Column:
+    return F.slice("slots", 1, F.col("pages_kept"))

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from regionflow.functions.basics import array_total
 from regionflow.functions.clock import Time, refresh_labels
 from regionflow.functions.json_values import json_text, json_whole, parse_object
 from regionflow.functions.markup import (
@@ -23,25 +24,23 @@ _SECTIONS = "summary variant, migration_flows variant, job_openings_by_state arr
 def hotspot_map(rows: DataFrame, counts: Column) -> DataFrame:
     """Add ``hotspots``: the array ``counts`` of (state, count) summed into a map with sorted keys.
 
-    A report's counts already share a row, so they are summed there, without a shuffle.
-    """
-    # The positions, counted from 1, at which each state's stretch of the sorted counts ends.
-    ends = """
-        array_compact(transform(counts, (entry, index) ->
-            if(entry.state <=> get(counts, index + 1).state, NULL, index + 1)))
-    """
-    hotspots = """
-        map_from_entries(transform(ends, (last, index) -> struct(
-            element_at(counts, last).state,
-            aggregate(
-                sequence(coalesce(get(ends, index - 1), 0) + 1, last),
-                0L,
-                (openings, position) -> openings + element_at(counts, position).count))))
+    A report's counts already share a row, so they are summed there, without a shuffle: sorted,
+    each state's counts form one stretch of the array.
     """
+
+    def end_of_stretch(entry: Column, index: Column) -> Column:
+        following = F.get("counts", index + 1)
+        return F.when(~entry["state"].eqNullSafe(following["state"]), index + 1)
+
+    def state_total(end: Column, index: Column) -> Column:
+        positions = F.sequence(F.coalesce(F.get("ends", index - 1), F.lit(0)), end - 1)
+        stretch = F.transform(positions, lambda position: F.get("counts", position)["count"])
+        return F.struct(F.get("counts", end - 1)["state"], array_total(stretch))
+
     return (
         rows.transform(evaluate_once, counts=F.sort_array(counts))
-        .transform(evaluate_once, ends=F.expr(ends))
-        .withColumn("hotspots", F.expr(hotspots))
+        .transform(evaluate_once, ends=F.array_compact(F.transform("counts", end_of_stretch)))
+        .withColumn("hotspots", F.map_from_entries(F.transform("ends", state_total)))
         .drop("counts", "ends")
     )
 
@@ -65,13 +64,15 @@ def json_payloads(reports: DataFrame) -> DataFrame:
         _section_json("summary", default="{}").alias("summary_json"),
         _section_json("migration_flows", default="[]").alias("flows_json"),
         F.to_json("hotspots").alias("hotspots_json"),
-        F.coalesce(F.array_size(flows), F.lit(0)).cast("bigint").alias("routes"),
-        F.expr("aggregate(map_values(hotspots), 0L, (sum, n) -> sum + n)").alias("hotspot_total"),
+        F.zeroifnull(F.array_size(flows)).cast("bigint").alias("routes"),
+        array_total(F.map_values("hotspots")).alias("hotspot_total"),
         *headline_numbers("report.summary"),
     )
 
 
-def render_blocks(reports: DataFrame, as_of: Time, layout: PageLayout = DEFAULT_LAYOUT) -> DataFrame:
+def render_blocks(
+    reports: DataFrame, as_of: Time, layout: PageLayout = DEFAULT_LAYOUT
+) -> DataFrame:
     """:func:`json_payloads` rendered into a ``block``, with its ``stamp`` and ``badge_date``."""
     payloads = ("summary_json", "flows_json", "hotspots_json")
     return (
@@ -85,15 +86,16 @@ def render_blocks(reports: DataFrame, as_of: Time, layout: PageLayout = DEFAULT_
 def refresh_pages(
     pages: DataFrame, blocks: DataFrame, layout: PageLayout = DEFAULT_LAYOUT
 ) -> DataFrame:
-    """Put each site's block into its pages, then date their badges.
+    """Put each site's block into its pages and date their badges.
 
     ``blocks`` has at most one :func:`render_blocks` row per ``site_id``; its columns are added to
     the pages beside the ``action`` taken. A page without a block or without html is ``skipped``.
     """
-    targeted = pages.withColumn("target", F.expr("CASE WHEN html IS NOT NULL THEN site_id END"))
+    targeted = pages.withColumn("target", F.when(F.isnotnull("html"), F.col("site_id")))
     paired = lookup(targeted, blocks.withColumnRenamed("site_id", "target"), ["target"])
     has_block = F.isnotnull("block")
-    refreshed = refresh_badge(upsert_block("html", "block", layout), "badge_date", layout)
+    # A block never holds a badge and is often most of the page, so the badges are done first.
+    refreshed = upsert_block(refresh_badge("html", "badge_date", layout), "block", layout)
     return paired.withColumns(
         {
             "action": F.when(has_block, upsert_action("html", layout)).otherwise("skipped"),

@@ -22,6 +22,7 @@ LISTS = {
     "job_openings_by_state": ("count", "state", "category"),
 }
 
+# A list of this many entries is a few tens of megabytes, which one task can hold.
 ENTRIES_PER_DOCUMENT = 200_000
 
 
@@ -108,7 +109,7 @@ def build_report(
         part = F.spark_partition_id() if parts > 1 else F.lit(0)
         pieces.append(nest_records(entries.withColumn("part", part), section, "part"))
     documents = _assemble(stack(*pieces).withColumn("generated_at", iso_stamp(as_of)), "part")
-    return documents.withColumn("summary", F.expr("CASE WHEN part = 0 THEN summary END"))
+    return documents.withColumn("summary", F.when(F.col("part") == 0, F.col("summary")))
 
 
 def build_run_reports(runs: DataFrame, flows: DataFrame, postings: DataFrame) -> DataFrame:
@@ -129,30 +130,40 @@ def build_run_reports(runs: DataFrame, flows: DataFrame, postings: DataFrame) ->
 
 
 def report_entries(documents: DataFrame) -> DataFrame:
-    """Everything in a :func:`build_report` report, one row per entry of each section."""
-    headlines = ", ".join(
-        f"struct('{name}' AS label, string(NULL) AS detail, summary.{name} AS amount)"
+    """Everything in a :func:`build_report` report, one row per entry of each section.
+
+    An entry has a ``position`` from 0, one or two names (``label``, ``detail``) and an ``amount``.
+    """
+    headlines = [
+        _entry(F.col("summary")[name], F.lit(name), F.lit(None).cast("string"))
         for name in SUMMARY.names
-    )
-    sections = [f"'summary', if(part = 0, array({headlines}), array())"] + [
-        f"'{section}', transform({section}, entry -> "
-        f"struct(entry.{label} AS label, entry.{detail} AS detail, entry.{amount} AS amount))"
-        for section, (amount, label, detail) in LISTS.items()
     ]
-    lists = documents.selectExpr(
-        "part", "generated_at", f"explode(map({', '.join(sections)})) AS (section, entries)"
+    sections = [F.lit("summary"), F.when(F.col("part") == 0, F.array(*headlines))]
+    for section in LISTS:
+        sections += [F.lit(section), _listed_entries(section)]
+    lists = documents.select(
+        "part", "generated_at", F.explode(F.create_map(*sections)).alias("section", "entries")
     )
-    earlier = Window.partitionBy("section").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = lists.select("part", "section", F.sum(F.size("entries")).over(earlier).alias("offset"))
+    # A list that continues over several documents is numbered on from where it left off.
+    length = F.array_size("entries")
+    offset = F.sum(length).over(Window.partitionBy("section").orderBy("part")) - length
+    offsets = lists.select("part", "section", offset.alias("offset"))
+    position = (F.col("offset") + F.col("index")).cast("int").alias("position")
     return (
-        lists.select("part", "generated_at", "section", F.posexplode("entries"))
+        lists.select("*", F.posexplode("entries").alias("index", "entry"))
         .join(offsets, ["part", "section"])
-        .selectExpr(
-            "section", "CAST(coalesce(offset, 0) + pos AS int) AS position", "col.*", "generated_at"
-        )
+        .select("section", position, "entry.*", "generated_at")
     )
 
 
+def _entry(amount: Column, label: Column, detail: Column) -> Column:
+    return F.struct(label.alias("label"), detail.alias("detail"), amount.alias("amount"))
+
+
+def _listed_entries(section: str) -> Column:
+    return F.transform(section, lambda record: _entry(*[record[name] for name in LISTS[section]]))
+
+
 def _list_order(section: str) -> list[Column]:
     amount, *names = LISTS[section]
     return [largest_first(amount), *map(F.col, names)]

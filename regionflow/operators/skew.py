@@ -1,18 +1,21 @@
 """Joins and ordered scans that stay parallel when one key holds a large share of the rows."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from regionflow.functions.basics import ColumnOrName, as_column
-from regionflow.operators.frames import shuffle_partitions
+from regionflow.functions.basics import ColumnOrName, as_column, total
+from regionflow.operators.frames import shuffle_partitions, spread_by
 from regionflow.workspace import materialize
 
 # A group of at most this many rows is never worth splitting.
 SMALL_GROUP_ROWS = 20_000
 
+# The most rows of a narrow table that one task is asked to hold in a hash table.
+HASHED_ROWS_PER_TASK = 2_000_000
+
 _BUCKETS_PER_PARTITION = 16
 
 
@@ -29,18 +32,52 @@ def lookup(facts: DataFrame, table: DataFrame, on: Sequence[str], how: str = "le
     return joined.drop(*renamed.values())
 
 
+def repeated_lookup(facts: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
+    """A left :func:`lookup` from stored ``facts``, for the many steps of an iteration.
+
+    The keys are measured once. If none is hot, each step joins its table where the previous step's
+    aggregation left it and reuses one shuffle of ``facts``, which halves the stages.
+    """
+    sizes = facts.groupBy(key).count()
+    keys, rows, largest = sizes.agg(F.count("*"), total("count"), F.max("count")).first()
+    partitions = shuffle_partitions(facts)
+    if (largest or 0) > _fair_share(rows, partitions) or keys > HASHED_ROWS_PER_TASK * partitions:
+        return lambda table: lookup(facts, table, [key])
+    return lambda table: facts.join(table.hint("shuffle_hash"), key, "left")
+
+
+def salted_join(
+    many: DataFrame, shared: DataFrame, key: str, rows_per_salt: int = 100
+) -> DataFrame:
+    """Give each row of ``many`` all the ``shared`` rows of its non-null ``key``.
+
+    Such a join multiplies its rows, so adaptive execution, which only sees input sizes, would
+    leave a much-used key in one task. Instead each key gets salts in proportion to its rows in
+    ``many``, up to one per partition, and its shared rows are repeated for each salt.
+    """
+    salts = F.least(F.ceil(F.count("*") / rows_per_salt), F.lit(shuffle_partitions(many)))
+    keys = many.groupBy(key).agg(salts.alias("_salts"))
+    own_salt = F.pmod(F.xxhash64(*many.columns), F.col("_salts"))
+    every_salt = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
+    salted = lookup(many, keys, [key]).withColumn("_salt", own_salt)
+    repeated = lookup(shared, keys, [key], "inner").withColumn("_salt", every_salt)
+    joined = spread_by(salted, key, "_salt").join(repeated.hint("merge"), [key, "_salt"])
+    return joined.drop("_salts", "_salt")
+
+
 @dataclass(frozen=True)
 class OrderedGroups:
     """Window functions over groups of any size.
 
     Hot groups are cut into consecutive slices of even size. A window runs inside each slice, and
-    one carried value per slice border makes the result exact. Without hot groups the carries are
-    provably empty and Catalyst reduces the plan to a plain window.
+    one carried value per slice border makes the result exact. Without hot groups this is a plain
+    window. Start with :meth:`of`, add columns, then take :attr:`rows`.
     """
 
-    sliced: DataFrame
-    keys: Sequence[str]
-    order: Sequence[str]
+    _frame: DataFrame
+    _keys: Sequence[str]
+    _order: Sequence[str]
+    _is_sliced: bool
 
     @classmethod
     def of(
@@ -48,31 +85,29 @@ class OrderedGroups:
         rows: DataFrame,
         keys: Sequence[str],
         order: Sequence[str],
+        drop_copies: bool = False,
         sized_by: DataFrame | None = None,
     ) -> "OrderedGroups":
-        """Group ``rows`` by ``keys``. ``order`` must be unique within a group.
+        """Group ``rows`` by ``keys`` and sort each group by ``order``.
 
+        ``order`` must be unique within a group, apart from exact copies if ``drop_copies`` is set.
         Finding the hot groups takes one pass over the keys. ``sized_by`` can stand in for that
         pass if it has the same keys and is cheaper to read.
         """
-        partitions = shuffle_partitions(rows)
-        bucket = F.pmod(F.xxhash64(*keys), F.lit(partitions * _BUCKETS_PER_PARTITION))
-        sizes = dict((rows if sized_by is None else sized_by).groupBy(bucket).count().collect())
-        fair_share = max(sum(sizes.values()) / partitions, SMALL_GROUP_ROWS)
-        hot_buckets = [number for number, size in sizes.items() if size > fair_share]
-
-        sliced = rows.withColumn("_slice", F.lit(0))
-        if hot_buckets:
-            is_hot = bucket.isin(hot_buckets)
-            ranges = rows.where(is_hot).repartitionByRange(partitions, *keys, *order)
-            hot = materialize(ranges.withColumn("_slice", F.spark_partition_id() + 1))
-            sliced = sliced.where(~is_hot).unionByName(hot)
-        return cls(sliced, keys, order)
+        is_hot = _in_hot_bucket(rows if sized_by is None else sized_by, keys)
+        if is_hot is not None:
+            # No border can fall between copies, so they collapse before the cut.
+            hot = rows.where(is_hot).distinct() if drop_copies else rows.where(is_hot)
+            ranges = hot.repartitionByRange(shuffle_partitions(rows), *keys, *order)
+            slices = materialize(ranges.withColumn("_slice", F.spark_partition_id() + 1))
+            rows = rows.where(~is_hot).withColumn("_slice", F.lit(0)).unionByName(slices)
+        groups = cls(rows, keys, order, _is_sliced=is_hot is not None)
+        return groups._without_copies() if drop_copies else groups
 
     @property
     def rows(self) -> DataFrame:
         """The rows with the columns added so far."""
-        return self.sliced.drop("_slice")
+        return self._frame.drop("_slice")
 
     def with_previous(self, name: str, value: ColumnOrName) -> "OrderedGroups":
         """Add the ``value`` of the row before; null for a group's first row."""
@@ -85,31 +120,44 @@ class OrderedGroups:
     def with_running_total(self, name: str, value: ColumnOrName) -> "OrderedGroups":
         """Add the sum of the non-null ``value`` up to and including each row."""
         so_far = self._inside_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        if not self._is_sliced:
+            return replace(self, _frame=self._frame.withColumn(name, F.sum(value).over(so_far)))
         earlier = self._across_slices.rowsBetween(Window.unboundedPreceding, -1)
         return self._with_carry(
             name,
             inside=F.sum(value).over(so_far),
             summary=F.sum(value),
             carry=F.sum("_summary").over(earlier),
-            result=F.expr("_inside + coalesce(_carry, 0)"),
+            result=F.col("_inside") + F.zeroifnull("_carry"),
         )
 
     @property
     def _inside_slice(self) -> WindowSpec:
-        return Window.partitionBy(*self.keys, "_slice").orderBy(*self.order)
+        keys = [*self._keys, "_slice"] if self._is_sliced else self._keys
+        return Window.partitionBy(*keys).orderBy(*self._order)
 
     @property
     def _across_slices(self) -> WindowSpec:
-        return Window.partitionBy(*self.keys).orderBy("_slice")
+        return Window.partitionBy(*self._keys).orderBy("_slice")
+
+    def _without_copies(self) -> "OrderedGroups":
+        place = F.struct(*self._order)
+        is_copy = place.eqNullSafe(F.lag(place).over(self._inside_slice))
+        marked = self._frame.withColumn("_is_copy", is_copy)
+        return replace(self, _frame=marked.where(~F.col("_is_copy")).drop("_is_copy"))
 
     def _with_neighbour(
         self, name: str, value: ColumnOrName, shift: Callable, outermost: Callable
     ) -> "OrderedGroups":
+        if not self._is_sliced:
+            neighbour = shift(value).over(self._inside_slice)
+            return replace(self, _frame=self._frame.withColumn(name, neighbour))
+        # The struct tells a neighbour whose value is null from having no neighbour in the slice.
         boxed = F.struct(as_column(value).alias("value"))
         return self._with_carry(
             name,
             inside=shift(boxed).over(self._inside_slice),
-            summary=outermost(boxed, F.struct(*self.order)),
+            summary=outermost(boxed, F.struct(*self._order)),
             carry=shift("_summary").over(self._across_slices),
             result=F.coalesce("_inside", "_carry")["value"],
         )
@@ -117,15 +165,33 @@ class OrderedGroups:
     def _with_carry(
         self, name: str, inside: Column, summary: Column, carry: Column, result: Column
     ) -> "OrderedGroups":
-        slice_keys = [*self.keys, "_slice"]
+        """Combine a window ``inside`` each slice with a ``carry`` over the slices' summaries."""
+        slice_keys = [*self._keys, "_slice"]
         # One group at most crosses each border, so there are fewer carries than partitions.
-        carries = (
-            self.sliced.where("_slice > 0")
+        carries = F.broadcast(
+            self._frame.where("_slice > 0")
             .groupBy(*slice_keys)
             .agg(summary.alias("_summary"))
             .select(*slice_keys, carry.alias("_carry"))
             .where("_carry IS NOT NULL")
         )
-        joined = lookup(self.sliced.withColumn("_inside", inside), F.broadcast(carries), slice_keys)
-        sliced = joined.withColumn(name, result).drop("_inside", "_carry")
-        return OrderedGroups(sliced, self.keys, self.order)
+        joined = lookup(self._frame.withColumn("_inside", inside), carries, slice_keys)
+        return replace(self, _frame=joined.withColumn(name, result).drop("_inside", "_carry"))
+
+
+def _fair_share(rows: int, partitions: int) -> float:
+    """The size above which a group would hold up the task that gets it."""
+    return max(rows / partitions, SMALL_GROUP_ROWS)
+
+
+def _in_hot_bucket(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """A condition that holds for all rows of hot groups and few others; None without any.
+
+    Keys are counted in a fixed number of hash buckets, so the count shuffles next to nothing.
+    """
+    partitions = shuffle_partitions(rows)
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(partitions * _BUCKETS_PER_PARTITION))
+    sizes = dict(rows.groupBy(bucket).count().collect())
+    limit = _fair_share(sum(sizes.values()), partitions)
+    hot_buckets = [number for number, size in sizes.items() if size > limit]
+    return bucket.isin(hot_buckets) if hot_buckets else None

@@ -34,10 +34,10 @@ def town_links(records: DataFrame) -> DataFrame:
 
 def linked_towns(links: DataFrame) -> DataFrame:
     """Every town at either end of a link, with its ``inflow`` and ``outflow``."""
-    ends = links.selectExpr(
-        f"stack(2, {ORIGIN}, 0L, migrants, {DESTINATION}, migrants, 0L) AS (town_id, came, went)"
-    )
-    return ends.groupBy("town_id").agg(F.sum("came").alias("inflow"), F.sum("went").alias("outflow"))
+    nobody = F.lit(0).cast("bigint")
+    both_ends = F.stack(F.lit(2), ORIGIN, nobody, "migrants", DESTINATION, "migrants", nobody)
+    ends = links.select(both_ends.alias("town_id", "inflow", "outflow"))
+    return ends.groupBy("town_id").agg(*[F.sum(name).alias(name) for name in ("inflow", "outflow")])
 
 
 def with_both_ends(routes: DataFrame, town_facts: DataFrame, how: str = "left") -> DataFrame:

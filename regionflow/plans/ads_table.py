@@ -3,15 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regionflow.operators.ads import IS_AD, SIGHTING_ORDER, ad_sightings
-from regionflow.operators.skew import OrderedGroups
+from regionflow.operators.ads import SIGHTING_ORDER, ad_keys, ad_sightings, ad_versions, has_url
 from regionflow.schemas import TABLES
 from regionflow.sources.keyed_table import KeyedTable
+from regionflow.sources.sighting_log import log_new_sightings
 from regionflow.sources.tables import write_table
 from regionflow.workspace import materialize
 
 CURRENT_FIELDS = ("state", "title", "company", "category", "salary_min", "salary_max")
-VERSIONED_FIELDS = ("title", "category", "salary_min", "salary_max")
+
+# A longer backlog is first divided by period, so that no batch has to scan all of it.
+_FEW_BATCHES = 4
 
 _STORED_AD = """
     url string,
@@ -26,12 +28,13 @@ _STORED_AD = """
 class AdsTable:
     """One row per ad, from its latest sighting, however the sightings are batched or repeated.
 
-    Each batch first logs the sightings that no earlier batch had, and only those are merged. The
-    log also keeps the sightings without a url, set aside under ``is_ad=false``.
+    An ad's latest and first sighting do not change when a row comes again. Its number of sightings
+    would, so that is counted from a log that admits each sighting once.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._spark, self._log = spark, f"{folder}/sightings"
+        self._spark = spark
+        self._folder = folder
         self._ads = KeyedTable(spark, f"{folder}/ads", _STORED_AD, ["url"])
 
     @property
@@ -40,88 +43,73 @@ class AdsTable:
         return self._ads.batches
 
     def merge(self, batch: str, postings: DataFrame) -> None:
-        """Insert the new ads of a batch and update the known ones."""
+        """Insert a batch's new ads, update the known ones, and set rows without a url aside."""
         if batch in self.batches:
             return
-        fresh = postings.select(*TABLES["job_postings"].names).distinct()
-        if self.batches:
-            fresh = fresh.join(self._logged().select("sighting_id"), "sighting_id", "left_anti")
-        logged = write_table(
-            fresh.selectExpr("*", f"string({IS_AD}) AS is_ad"), self._log_of(batch), "is_ad"
+        write_table(postings.where(~has_url()), f"{self._folder}/without_url/batch={batch}")
+
+        sightings = ad_sightings(postings)
+        new = log_new_sightings(
+            sightings.select("sighting_id", "landed_at", "url"),
+            f"{self._folder}/sightings",
+            batch,
+            self.batches,
         )
-        sightings = logged.where("is_ad = 'true'").select(
+        contents = sightings.select(
             "url",
             F.struct(*SIGHTING_ORDER, *CURRENT_FIELDS).alias("latest"),
             F.col("fetched_at").alias("first_seen"),
-            F.lit(1).cast("bigint").alias("sightings"),
         )
-        self._ads.merge(batch, sightings, _combine_ads)
+        counts = new.groupBy("url").agg(F.count("*").alias("sightings"))
+        self._ads.merge(batch, contents.unionByName(counts, allowMissingColumns=True), _combine_ads)
 
     def read(self) -> DataFrame:
         """The current ads."""
-        current = [f"latest.{name}" for name in CURRENT_FIELDS]
-        return self._ads.read().selectExpr(
-            "url", *current, "first_seen", "latest.fetched_at AS last_seen", "sightings"
+        return self._ads.read().select(
+            "url",
+            *[f"latest.{name}" for name in CURRENT_FIELDS],
+            "first_seen",
+            F.col("latest.fetched_at").alias("last_seen"),
+            "sightings",
         )
 
     def set_aside(self) -> DataFrame:
-        """The sightings that have no url."""
-        return self._logged().where(f"NOT ({IS_AD})")
-
-    def _log_of(self, batch: str) -> str:
-        return f"{self._log}/batch={batch}"
-
-    def _logged(self) -> DataFrame:
+        """The sightings that have no url, once each."""
         reader = self._spark.read.schema(TABLES["job_postings"])
-        return reader.parquet(*map(self._log_of, self.batches), recursiveFileLookup=True)
+        return reader.parquet(f"{self._folder}/without_url", recursiveFileLookup=True).distinct()
 
 
 def upsert_ads(postings: DataFrame, out_dir: str, period: str = "month") -> DataFrame:
-    """Merge the postings into an :class:`AdsTable`, one batch per ``period`` of ``landed_at``.
+    """Merge the postings into an :class:`AdsTable`, a batch per ``day``, ``week`` or ``month``.
 
-    A batch is labelled by its period and size. A restart therefore skips the finished batches,
-    while a period that has grown since is merged again.
+    A batch holds the rows that landed in its period, and is labelled by its first day and size. A
+    restart therefore skips the finished batches, while a period that has grown is merged again.
     """
     table = AdsTable(postings.sparkSession, out_dir)
-    landed_in = F.date_format(F.date_trunc(period, "landed_at"), "yyyy-MM-dd'T'HH")
-    labelled = postings.withColumn("period", landed_in)
-    periods = sorted(labelled.groupBy("period").count().collect())
-    pending = {
-        batch: start for start, size in periods if (batch := f"{start}_{size}") not in table.batches
-    }
-    staged = materialize(labelled.where(F.col("period").isin(*pending.values())), "period")
-    for batch, start in pending.items():
-        table.merge(batch, staged.where(F.col("period") == start))
+    day = F.col("landed_at").cast("date")
+    landed = postings.withColumn("period", day if period == "day" else F.trunc(day, period))
+    # One row per period, so the calendar bounds their number.
+    sizes = landed.groupBy("period").count().collect()
+    labels = {start: f"{start}_{size}" for start, size in sizes}
+    pending = sorted(start for start, label in labels.items() if label not in table.batches)
+
+    if len(pending) > _FEW_BATCHES:
+        landed = materialize(landed.where(F.col("period").isin(pending)), partition_by="period")
+    for start in pending:
+        table.merge(labels[start], landed.where(F.col("period") == start).drop("period"))
     return table.read()
 
 
-def ad_versions(postings: DataFrame) -> DataFrame:
-    """One row for each stretch of sightings over which an ad's title, sector and pay stay equal."""
-    sightings = ad_sightings(postings).select("url", *SIGHTING_ORDER, *VERSIONED_FIELDS)
-    content = F.struct(*VERSIONED_FIELDS)
-    numbered = (
-        OrderedGroups.of(sightings.distinct(), ["url"], SIGHTING_ORDER, sized_by=sightings)
-        .with_previous("before", content)
-        .with_next("next_seen", "fetched_at")
-        .with_running_total("version", (~content.eqNullSafe(F.col("before"))).cast("int"))
-    )
-    versions = numbered.rows.groupBy("url", "version", *VERSIONED_FIELDS).agg(
-        F.min("fetched_at").alias("valid_from"),
-        F.when(F.count("next_seen") == F.count("*"), F.max("next_seen")).alias("valid_to"),
-        F.count("*").alias("sightings"),
-    )
-    return versions.withColumn("version", F.col("version").cast("int"))
-
-
 def write_ad_history(postings: DataFrame, out_dir: str) -> DataFrame:
-    """Replace the ``ad_history`` table by :func:`ad_versions` and return it."""
+    """Replace the ``ad_history`` table by the versions of all ads and return it."""
     return write_table(ad_versions(postings), f"{out_dir}/ad_history")
 
 
 def _combine_ads(ads: DataFrame) -> DataFrame:
-    order = F.struct(*[f"latest.{name}" for name in SIGHTING_ORDER])
-    return ads.groupBy("url").agg(
-        F.max_by("latest", order).alias("latest"),
+    """``latest`` starts with the sighting order, so the greatest is the latest."""
+    combined = ads.groupBy(*ad_keys()).agg(
+        F.max("latest").alias("latest"),
         F.min("first_seen").alias("first_seen"),
         F.sum("sightings").alias("sightings"),
     )
+    return combined.drop("url_hash")

@@ -3,19 +3,21 @@
 from collections.abc import Collection
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
+from regionflow.filesystem import path_exists
 from regionflow.functions.clock import local_day
 from regionflow.operators.flows import filter_reasons, openings_by_state, route_totals, score_routes
 from regionflow.schemas import FLOWS
-from regionflow.workspace import materialize, path_exists
 
 _HISTORY = StructType([StructField("day", DateType()), *FLOWS.fields])
 
 
-def flows_by_day(daily_openings: DataFrame, records: DataFrame, days: Collection[date]) -> DataFrame:
+def flows_by_day(
+    daily_openings: DataFrame, records: DataFrame, days: Collection[date]
+) -> DataFrame:
     """For each of ``days``, the work moves received so far against that day's openings.
 
     A route's running total changes only with a delivery. It is computed once per delivery and then
@@ -28,12 +30,13 @@ def flows_by_day(daily_openings: DataFrame, records: DataFrame, days: Collection
             "superseded_on": F.lead("received_on").over(deliveries),
         }
     )
-    valid_days = F.filter(
-        _date_array(days),
-        lambda day: (day >= F.col("received_on"))
-        & F.coalesce(day < F.col("superseded_on"), F.lit(True)),
-    )
-    routes = running.select(F.explode(valid_days).alias("day"), "origin", "destination", "migrants")
+
+    def is_current_on(day: Column) -> Column:
+        still_valid = F.isnull("superseded_on") | (day < F.col("superseded_on"))
+        return (day >= F.col("received_on")) & still_valid
+
+    day = F.explode(F.filter(_date_array(days), is_current_on)).alias("day")
+    routes = running.select(day, "origin", "destination", "migrants")
     return score_routes(routes, daily_openings, by=["day"])
 
 
@@ -56,9 +59,9 @@ def backfill_flows(
         flows.drop("day").limit(0).write.parquet(f"{history}/day={day}", mode="overwrite")
     writer = flows.hint("rebalance", "day").write.option("partitionOverwriteMode", "dynamic")
     writer.parquet(history, mode="overwrite", partitionBy="day")
-    spark.range(1, numPartitions=1).select(F.explode(_date_array(days)).alias("day")).write.parquet(
-        ledger, mode="append"
-    )
+
+    finished = spark.range(1, numPartitions=1).select(F.explode(_date_array(days)).alias("day"))
+    finished.write.parquet(ledger, mode="append")
     return spark.read.schema(_HISTORY).parquet(history).select(*_HISTORY.names)
 
 
@@ -68,9 +71,10 @@ def _days(rows: DataFrame) -> set[date]:
 
 
 def _finished_days(spark: SparkSession, ledger: str) -> set[date]:
-    return _days(spark.read.schema("day date").parquet(ledger)) if path_exists(spark, ledger) else set()
+    if not path_exists(spark, ledger):
+        return set()
+    return _days(spark.read.schema("day date").parquet(ledger))
 
 
-def _date_array(days: Collection[date]):
-    literals = ", ".join(f"DATE '{day}'" for day in sorted(days))
-    return F.expr(f"CAST(array({literals}) AS array<date>)")
+def _date_array(days: Collection[date]) -> Column:
+    return F.lit([day.isoformat() for day in sorted(days)]).cast("array<date>")

@@ -1,9 +1,10 @@
 """Jobs that turn raw inputs into clean tables and set aside what cannot be used."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from regionflow.analytics.census_quality import check_records, summarize_checks
-from regionflow.operators.census import census_moves, parse_census_files, rejected_files
+from regionflow.operators.census import census_lines, census_moves, census_verdicts, rejected_files
 from regionflow.operators.postings import failed_pages, load_postings, planned_searches
 from regionflow.sources.board import Board, scan_pages
 from regionflow.sources.csv_files import write_postings_csv
@@ -21,15 +22,18 @@ def ingest_postings(pages: DataFrame, out_dir: str) -> DataFrame:
     """Write the ``postings`` of landed responses as CSV, and a table of the ``failed_pages``."""
     write_table(failed_pages(pages), f"{out_dir}/failed_pages")
     postings = materialize(load_postings(pages))
-    write_postings_csv(postings, f"{out_dir}/postings")
+    write_postings_csv(postings, f"{out_dir}/postings", by=["run_id"])
     return postings
 
 
 def load_census(files: DataFrame, out_dir: str) -> DataFrame:
-    """The work moves of the usable census files; the others are listed in ``rejected_files``."""
-    parsed = write_table(parse_census_files(files), f"{out_dir}/parsed_files")
-    write_table(rejected_files(parsed), f"{out_dir}/rejected_files")
-    return census_moves(parsed)
+    """The work moves of the usable census files.
+
+    The other files go to ``rejected_files`` with their reason and content, to be mended there.
+    """
+    lines = materialize(census_lines(files))
+    rejected = files.join(rejected_files(census_verdicts(lines)), "file_id")
+    return census_moves(lines, write_table(rejected, f"{out_dir}/rejected_files"))
 
 
 def screen_census_records(
@@ -39,8 +43,7 @@ def screen_census_records(
 
     Both halves are written by one job, so together they always hold every record.
     """
-    path = f"{out_dir}/records"
-    checked = check_records(records, states, towns).selectExpr(
-        "*", "if(size(failed_checks) = 0, 'passed', 'quarantined') AS result"
-    )
-    return summarize_checks(write_table(checked, path, partition_by="result").drop("result"))
+    result = F.when(F.col("failed_checks") == "", "passed").otherwise("quarantined")
+    checked = check_records(records, states, towns).withColumn("result", result)
+    stored = write_table(checked, f"{out_dir}/records", partition_by="result")
+    return summarize_checks(stored.drop("result"))

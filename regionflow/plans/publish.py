@@ -5,6 +5,7 @@ from the same pages and ends with the same result.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from regionflow.functions.clock import Time
 from regionflow.functions.json_values import is_json_object
@@ -12,7 +13,7 @@ from regionflow.functions.markup import DEFAULT_LAYOUT, PageLayout
 from regionflow.operators.publishing import refresh_pages, render_blocks
 from regionflow.operators.saved_reports import latest_per_site
 from regionflow.plans.refresh import RunInputs, refresh_runs
-from regionflow.sources.report_files import read_report_bodies
+from regionflow.sources.run_outputs import RunOutputs
 from regionflow.sources.tables import write_table
 from regionflow.workspace import materialize
 
@@ -29,30 +30,32 @@ def publish_dashboards(
     Writes the refreshed ``pages``, each published site's ``last_updated`` stamp, and the ids of
     the ``unreadable_reports``. ``as_of`` is a time, or a time column of ``reports``.
     """
+    # The choice is made on a narrow index, so only the chosen bodies are rendered or moved.
     index = materialize(reports.withColumn("readable", is_json_object("body")).drop("body"))
-    write_table(index.where("NOT readable").drop("readable"), f"{out_dir}/unreadable_reports")
-
+    write_table(index.where(~F.col("readable")).drop("readable"), f"{out_dir}/unreadable_reports")
     chosen = latest_per_site(index.where("readable")).select("report_id")
+
     blocks = render_blocks(reports.join(chosen, "report_id", "left_semi"), as_of, layout)
     refreshed = refresh_pages(pages, blocks, layout).withColumnRenamed("stamp", "last_updated")
     published = write_table(refreshed, f"{out_dir}/pages")
 
-    stamps = published.where("action <> 'skipped'").select("site_id", "report_id", "last_updated")
-    write_table(stamps.distinct(), f"{out_dir}/last_updated")
+    stamps = published.where(F.col("action") != "skipped")
+    stamps = stamps.select("site_id", "report_id", "last_updated").distinct()
+    write_table(stamps, f"{out_dir}/last_updated")
     return published
 
 
 def refresh_and_publish(
-    inputs: RunInputs, pages: DataFrame, out_dir: str, layout: PageLayout = DEFAULT_LAYOUT
+    inputs: RunInputs, pages: DataFrame, outputs: RunOutputs, layout: PageLayout = DEFAULT_LAYOUT
 ) -> DataFrame:
     """Refresh every run, then publish each site's newest successful one as of its start.
 
     The stages meet only in the written reports: a failed run has none, so it publishes nothing.
     """
-    refresh_runs(inputs, out_dir)
-    bodies = read_report_bodies(pages.sparkSession, f"{out_dir}/reports", key="run_id")
-    reports = bodies.join(inputs.runs, "run_id").selectExpr(
-        "run_id AS report_id", "site_id", "started_at AS saved_at", "body"
+    refresh_runs(inputs, outputs)
+    written = outputs.read_reports(pages.sparkSession).join(inputs.runs, "run_id")
+    reports = written.select(
+        F.col("run_id").alias("report_id"), "site_id", F.col("started_at").alias("saved_at"), "body"
     )
-    published = publish_dashboards(reports, pages, out_dir, "saved_at", layout)
+    published = publish_dashboards(reports, pages, outputs.folder, "saved_at", layout)
     return published.withColumnRenamed("report_id", "run_id")

@@ -11,18 +11,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from regionflow.functions.basics import total
-from regionflow.operators.census import census_moves, parse_census_files, seed_routes
+from regionflow.operators import census
 from regionflow.operators.flows import openings_by_state, route_totals, score_routes
-from regionflow.operators.frames import repeat_for_each, spread_by, stack
-from regionflow.operators.postings import load_postings, search_yields, union_postings
+from regionflow.operators.frames import repeat_for_each, spread_by, stack, tag_rows
+from regionflow.operators.postings import SEARCH, load_postings, search_yields, union_postings
 from regionflow.operators.reports import build_run_reports
-from regionflow.operators.skew import lookup
+from regionflow.operators.skew import lookup, salted_join
 from regionflow.schemas import POSTINGS
-from regionflow.sources.csv_files import MissingSourceError, write_flows_csv, write_postings_csv
-from regionflow.sources.report_files import write_report
-from regionflow.sources.tables import Tables, write_table
+from regionflow.sources.fallback import MissingSourceError
+from regionflow.sources.run_outputs import RunOutputs
+from regionflow.sources.tables import Tables
 from regionflow.workspace import materialize
 
+# A run's ``census_key`` is the id of its file as text, or this.
+_FALLBACK_KEY = "fallback"
+
 
 @dataclass(frozen=True)
 class RunInputs:
@@ -38,76 +41,82 @@ class RunInputs:
     def read(cls, tables: Tables) -> "RunInputs":
         """The inputs in a folder of tables."""
         return cls(
-            tables["refresh_runs"],
-            tables["api_pages"],
-            tables["census_files"],
-            tables.optional("fallback_postings"),
-            tables.optional("fallback_routes"),
+            runs=tables["refresh_runs"],
+            pages=tables.documents("api_pages"),
+            census_files=tables["census_files"],
+            fallback_postings=tables.optional("fallback_postings"),
+            fallback_routes=tables.optional("fallback_routes"),
         )
 
 
-def refresh_runs(inputs: RunInputs, out_dir: str) -> DataFrame:
-    """Refresh every run and return the flows of those that did not fail.
+def refresh_runs(inputs: RunInputs, outputs: RunOutputs) -> DataFrame:
+    """Ingest, load the census, build flows and export, for every run; returns the flows.
 
-    ``postings``, ``flows`` and ``reports`` get a subfolder per run, and ``failed_runs`` lists the
-    failures with their reason. Each is replaced as a whole, so a rerun never doubles anything.
+    A failed run has no flows and no report. All outputs are replaced, so a rerun or a restart
+    after a stop never doubles anything.
     """
-    files = _parse_used_files(inputs)
-    runs = _with_census_source(inputs, files)
-    succeeded = runs.where("NOT failed")
+    runs, moves = _resolve_sources(inputs)
+    succeeded = runs.where(~F.col("failed"))
     postings = materialize(_run_postings(inputs))
 
     # Many runs share a census source, so each source is summed once and then handed to its runs.
-    source_routes = route_totals(_source_moves(inputs, files), by=["census_key"])
-    routes = lookup(succeeded.select("run_id", "census_key"), source_routes, ["census_key"], "inner")
-    by = ["run_id"]
-    flows = materialize(score_routes(routes.drop("census_key"), openings_by_state(postings, by), by))
-
-    failures = runs.where("failed").selectExpr("run_id", "site_id", "file_id", "verdict AS reason")
-    write_table(failures, f"{out_dir}/failed_runs")
-    write_postings_csv(postings, f"{out_dir}/postings", by)
-    write_flows_csv(flows, f"{out_dir}/flows", by)
-    reports = build_run_reports(succeeded, flows, postings)
-    write_report(spread_by(reports, "run_id"), f"{out_dir}/reports", key="run_id")
+    source_routes = route_totals(moves, by=["census_key"])
+    routes = salted_join(succeeded.select("run_id", "census_key"), source_routes, "census_key")
+    openings = openings_by_state(postings, by=["run_id"])
+    flows = materialize(score_routes(routes.drop("census_key"), openings, by=["run_id"]))
+
+    failures = runs.where("failed").withColumnRenamed("verdict", "reason")
+    outputs.write_failures(failures.select("run_id", "site_id", "file_id", "reason"))
+    outputs.write_postings(postings)
+    outputs.write_flows(flows)
+    outputs.write_reports(build_run_reports(succeeded, flows, postings))
     return flows
 
 
 def source_choice(inputs: RunInputs) -> DataFrame:
     """What each run rests on and how much it got from there, which its report does not reveal."""
-    files = _parse_used_files(inputs)
+    runs, moves = _resolve_sources(inputs)
     listed = search_yields(inputs.pages).groupBy("run_id").agg(F.sum("listings").alias("listed"))
-    moved = _source_moves(inputs, files).groupBy("census_key").agg(
+    moved = moves.groupBy("census_key").agg(
         F.count("*").alias("moves"), total("persons").alias("persons")
     )
-    runs = lookup(_with_census_source(inputs, files), moved, ["census_key"])
     fallback_size = 0 if inputs.fallback_postings is None else inputs.fallback_postings.count()
-    return runs.join(listed, "run_id", "left").selectExpr(
+
+    is_live, failed = F.col("has_credentials"), F.col("failed")
+    census_source = F.when(F.isnull("verdict"), "fallback").when(failed, "rejected")
+    return lookup(runs.join(listed, "run_id", "left"), moved, ["census_key"]).select(
         "run_id",
-        "if(has_credentials, 'live', 'fallback') AS postings_source",
-        f"if(has_credentials, coalesce(listed, 0), {fallback_size}) AS postings",
-        "if(census_key IS NULL, 'fallback', if(failed, 'rejected', 'file')) AS census_source",
-        "if(failed, NULL, coalesce(moves, 0)) AS moves",
-        "if(failed, NULL, coalesce(persons, 0)) AS persons",
+        F.when(is_live, "live").otherwise("fallback").alias("postings_source"),
+        F.when(is_live, F.zeroifnull("listed")).otherwise(fallback_size).alias("postings"),
+        census_source.otherwise("file").alias("census_source"),
+        F.when(~failed, F.zeroifnull("moves")).alias("moves"),
+        F.when(~failed, F.zeroifnull("persons")).alias("persons"),
     )
 
 
-def _parse_used_files(inputs: RunInputs) -> DataFrame:
+def _resolve_sources(inputs: RunInputs) -> tuple[DataFrame, DataFrame]:
+    """The runs with their file's ``verdict``, and the work moves, both with a ``census_key``."""
     used = inputs.runs.select("file_id").distinct()
-    return materialize(parse_census_files(inputs.census_files.join(used, "file_id", "left_semi")))
-
-
-def _with_census_source(inputs: RunInputs, files: DataFrame) -> DataFrame:
-    """The runs with their file's ``verdict``, and a ``census_key`` that is null for the fallback."""
-    runs = lookup(inputs.runs, files.select("file_id", "verdict"), ["file_id"]).selectExpr(
-        "*",
-        "if(verdict IS NULL, NULL, file_id) AS census_key",
-        "coalesce(verdict <> 'ok', false) AS failed",
+    lines = materialize(census.census_lines(inputs.census_files.join(used, "file_id", "left_semi")))
+    verdicts = materialize(census.census_verdicts(lines))
+
+    file_key, has_file = F.col("file_id").cast("string"), F.isnotnull("verdict")
+    runs = lookup(inputs.runs, verdicts.select("file_id", "verdict"), ["file_id"]).withColumns(
+        {
+            "census_key": F.when(has_file, file_key).otherwise(_FALLBACK_KEY),
+            "failed": has_file & (F.col("verdict") != "ok"),
+        }
     )
+    moves = census.census_moves(lines, census.rejected_files(verdicts))
+    moves = moves.withColumn("census_key", file_key)
+
     if inputs.fallback_postings is None:
-        _refuse(runs.where("NOT has_credentials"), "board credentials")
+        _refuse(runs.where(~F.col("has_credentials")), "board credentials")
     if inputs.fallback_routes is None:
-        _refuse(runs.where("census_key IS NULL"), "census file")
-    return runs
+        _refuse(runs.where(~has_file), "census file")
+        return runs, moves
+    fallback = tag_rows(census.seed_routes(inputs.fallback_routes), census_key=_FALLBACK_KEY)
+    return runs, stack(moves, fallback)
 
 
 def _refuse(runs_without_source: DataFrame, source: str) -> None:
@@ -115,18 +124,15 @@ def _refuse(runs_without_source: DataFrame, source: str) -> None:
         raise MissingSourceError(f"run {run.run_id} has no {source} and there is no fallback")
 
 
-def _source_moves(inputs: RunInputs, files: DataFrame) -> DataFrame:
-    loaded = census_moves(files).withColumnRenamed("file_id", "census_key")
-    fallback = inputs.fallback_routes
-    return loaded if fallback is None else stack(loaded, seed_routes(fallback))
-
-
 def _run_postings(inputs: RunInputs) -> DataFrame:
+    """The postings of every run: those of its own searches, or the fallback."""
     searching = inputs.runs.where("has_credentials").select("run_id")
-    live = lookup(load_postings(inputs.pages), searching, ["run_id"], "inner")
+    # Selecting by search rather than by run reuses the shuffle that the page cut-off needs anyway.
+    searches = lookup(inputs.pages.select(*SEARCH).distinct(), searching, ["run_id"], "left_semi")
+    live = load_postings(inputs.pages).join(searches, list(SEARCH), "left_semi")
     live = live.select("run_id", *POSTINGS.names)
     if inputs.fallback_postings is None:
         return live
-    others = spread_by(inputs.runs.where("NOT has_credentials").select("run_id"), "run_id")
+    others = spread_by(inputs.runs.where(~F.col("has_credentials")).select("run_id"), "run_id")
     fallback = inputs.fallback_postings.select(*POSTINGS.names)
     return union_postings(live, repeat_for_each(others, fallback))

@@ -30,7 +30,9 @@ def export_flows(postings: DataFrame, moves: DataFrame, out_dir: str) -> DataFra
     return sort_flows(flows)
 
 
-def export_report(postings: DataFrame, moves: DataFrame, out_dir: str, as_of: datetime) -> DataFrame:
+def export_report(
+    postings: DataFrame, moves: DataFrame, out_dir: str, as_of: datetime
+) -> DataFrame:
     """Write the JSON report and return the entries that the written document holds."""
     flows = materialize(build_flows(postings, moves))
     write_report(build_report(flows, postings, as_of), f"{out_dir}/report")

@@ -3,22 +3,32 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from regionflow.analytics import dashboard
-from regionflow.operators.flows import build_flows, filter_reasons, work_routes
-from regionflow.operators.reports import openings_by_state_category, summarize
+from regionflow.operators import reports
+from regionflow.operators.flows import work_routes
 from regionflow.sources.tables import Tables
 
 
 def overview_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four headline numbers: openings, routes, migrants and destination states."""
     tables = Tables(spark, data_dir)
-    return summarize(work_routes(tables["migration_records"]), tables["job_postings"])
+    return reports.summarize(work_routes(tables["migration_records"]), tables["job_postings"])
+
+
+def job_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The overview's openings by state: the total of each state's sector counts."""
+    return reports.job_hotspots(_sector_counts(spark, data_dir))
+
+
+def openings_by_state_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The postings of each state and sector, largest count first."""
+    return reports.sort_category_counts(_sector_counts(spark, data_dir))
 
 
 def top_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten largest work routes, with the job supply at their destinations."""
     tables = Tables(spark, data_dir)
-    flows = build_flows(tables["job_postings"], filter_reasons(tables["migration_records"]))
-    return dashboard.top_routes(flows.drop("origin_job_openings", "volume_category"))
+    largest = dashboard.top_routes(work_routes(tables["migration_records"]))
+    return dashboard.with_destination_pressure(largest, tables["job_postings"])
 
 
 def arc_map_flows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,10 +44,14 @@ def chord_flows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def job_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each state's openings and share, for every sector and for all sectors."""
-    return dashboard.job_density(openings_by_state_category(Tables(spark, data_dir)["job_postings"]))
+    return dashboard.job_density(_sector_counts(spark, data_dir))
 
 
 def job_heatmap_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Openings per map cell and sector, at cell sizes of 25, 100 and 400 km."""
     tables = Tables(spark, data_dir)
     return dashboard.heatmap_grid(tables["job_postings"], tables["towns"])
+
+
+def _sector_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.openings_by_state_category(Tables(spark, data_dir)["job_postings"])

@@ -5,6 +5,10 @@ from datetime import date, datetime
 # The time, in UTC, of the refresh that reports and pages are stamped with.
 RUN_TIME = datetime(2026, 4, 30, 20, 30)
 
+# A script for trying out where a block would go in each page. Its "$1" shows that text goes in
+# literally.
+PROBE_SCRIPT = 'const PAY = "$1";'
+
 # Where the data that each model may learn from ends and the data that tests it begins.
 TEST_ADS_FROM = datetime(2026, 4, 15)
 TEST_ROUTES_FROM = date(2026, 4, 13)

@@ -36,7 +36,8 @@ def approx_distinct_ads(
 ) -> DataFrame:
     """Estimated distinct ads and employers per state and week, with all totals."""
     postings = Tables(spark, data_dir)["job_postings"]
-    return estimate_totals(write_weekly_sketches(postings, out_dir or new_folder(spark, "sketches")))
+    sketches = write_weekly_sketches(postings, out_dir or new_folder(spark, "sketches"))
+    return estimate_totals(sketches)
 
 
 def salary_by_state_sector(spark: SparkSession, data_dir: str) -> DataFrame:

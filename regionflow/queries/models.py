@@ -20,7 +20,8 @@ def gravity_model(spark: SparkSession, data_dir: str, out_dir: str | None = None
 def sector_classifier(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """A sector for every titled ad, learned from the titles of earlier ads."""
     postings = Tables(spark, data_dir)["job_postings"]
-    return sectors.classify_sectors(postings, TEST_ADS_FROM, out_dir or new_folder(spark, "sectors"))
+    out_dir = out_dir or new_folder(spark, "sectors")
+    return sectors.classify_sectors(postings, TEST_ADS_FROM, out_dir)
 
 
 def salary_imputation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

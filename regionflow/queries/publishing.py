@@ -10,8 +10,9 @@ from regionflow.operators import saved_reports
 from regionflow.operators.publishing import render_blocks
 from regionflow.plans import publish
 from regionflow.plans.refresh import RunInputs
-from regionflow.queries.defaults import RUN_TIME
+from regionflow.queries.defaults import PROBE_SCRIPT, RUN_TIME
 from regionflow.schemas import SUMMARY
+from regionflow.sources.run_outputs import RunOutputs
 from regionflow.sources.tables import Tables, write_table
 from regionflow.workspace import new_folder
 
@@ -21,7 +22,7 @@ def publish_dashboards(spark: SparkSession, data_dir: str, out_dir: str | None =
     tables = Tables(spark, data_dir)
     out_dir = out_dir or new_folder(spark, "publish")
     pages = publish.publish_dashboards(
-        tables["report_files"], tables["dashboard_pages"], out_dir, RUN_TIME
+        tables.documents("report_files"), tables["dashboard_pages"], out_dir, RUN_TIME
     )
     outcome = ["report_id", "action", "last_updated", "routes", "hotspot_total"]
     return pages.select("page_id", "site_id", *outcome, "html")
@@ -32,14 +33,14 @@ def refresh_and_publish(
 ) -> DataFrame:
     """Refresh every run, then publish each site's newest successful run to its pages."""
     tables = Tables(spark, data_dir)
-    out_dir = out_dir or new_folder(spark, "workflow")
-    pages = publish.refresh_and_publish(RunInputs.read(tables), tables["dashboard_pages"], out_dir)
+    outputs = RunOutputs(out_dir or new_folder(spark, "workflow"))
+    pages = publish.refresh_and_publish(RunInputs.read(tables), tables["dashboard_pages"], outputs)
     return pages.select("page_id", "run_id", "action", "last_updated", *SUMMARY.names, "html")
 
 
 def read_report_flows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The flows in the saved reports as typed rows; unreadable reports go to a quarantine."""
-    reports = Tables(spark, data_dir)["report_files"]
+    reports = _reports(spark, data_dir)
     out_dir = out_dir or new_folder(spark, "reports")
     write_table(saved_reports.unreadable_reports(reports), f"{out_dir}/unreadable_reports")
     return saved_reports.report_flows(reports)
@@ -47,18 +48,16 @@ def read_report_flows(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def report_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each saved report's total openings per state."""
-    return saved_reports.report_hotspots(Tables(spark, data_dir)["report_files"])
+    return saved_reports.report_hotspots(_reports(spark, data_dir))
 
 
 def render_data_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each saved report as the script block that pages embed, stamped with its saving time."""
-    blocks = render_blocks(Tables(spark, data_dir)["report_files"], as_of="saved_at")
+    blocks = render_blocks(_reports(spark, data_dir), as_of="saved_at")
     return blocks.select("report_id", "stamp", "badge_date", "block")
 
 
-def page_block_upsert(
-    spark: SparkSession, data_dir: str, script: str = 'const PAY = "$1";'
-) -> DataFrame:
+def page_block_upsert(spark: SparkSession, data_dir: str, script: str = PROBE_SCRIPT) -> DataFrame:
     """Put a script between the markers of every page, or insert it at the best anchor."""
     layout = markup.DEFAULT_LAYOUT
     block = F.lit("\n".join([layout.start_marker, script, layout.end_marker]))
@@ -80,20 +79,24 @@ def page_badge_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_consistency_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each saved report's summary agrees with its own flows."""
-    return report_audit.consistency_audit(Tables(spark, data_dir)["report_files"])
+    return report_audit.consistency_audit(_reports(spark, data_dir))
 
 
 def report_route_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The routes added, removed or resized between a site's consecutive reports."""
-    return report_audit.route_changes(Tables(spark, data_dir)["report_files"])
+    return report_audit.route_changes(_reports(spark, data_dir))
 
 
 def stale_dashboards(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each page's freshness badge lags behind its site's latest report."""
     tables = Tables(spark, data_dir)
-    return report_audit.stale_pages(tables["dashboard_pages"], tables["report_files"])
+    return report_audit.stale_pages(tables["dashboard_pages"], tables.documents("report_files"))
 
 
 def refresh_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of days on which a site's refresh left no usable report."""
-    return report_audit.refresh_gaps(Tables(spark, data_dir)["report_files"])
+    return report_audit.refresh_gaps(_reports(spark, data_dir))
+
+
+def _reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Tables(spark, data_dir).documents("report_files")

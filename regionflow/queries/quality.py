@@ -23,7 +23,7 @@ def posting_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fetch_health_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily failure rates of board requests per state, and the listings lost to the cut-off."""
-    return posting_quality.fetch_health(Tables(spark, data_dir)["api_pages"])
+    return posting_quality.fetch_health(Tables(spark, data_dir).documents("api_pages"))
 
 
 def census_record_checks(

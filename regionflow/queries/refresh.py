@@ -2,14 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from regionflow.operators import postings as board_postings
-from regionflow.operators.census import parse_census_files
-from regionflow.operators.flows import filter_reasons
+from regionflow.operators import flows, postings
+from regionflow.operators.census import census_lines, census_verdicts
 from regionflow.plans import ingest, snapshot
 from regionflow.plans.refresh import RunInputs, refresh_runs, source_choice
 from regionflow.queries.defaults import RUN_TIME
 from regionflow.sources.board import RecordedBoard
 from regionflow.sources.csv_files import read_postings_csv, write_postings_csv
+from regionflow.sources.run_outputs import RunOutputs
 from regionflow.sources.tables import Tables
 from regionflow.workspace import new_folder
 
@@ -17,7 +17,7 @@ from regionflow.workspace import new_folder
 def daily_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Refresh every run from its raw inputs or fallbacks; returns each successful run's flows."""
     inputs = RunInputs.read(Tables(spark, data_dir))
-    return refresh_runs(inputs, out_dir or new_folder(spark, "refresh"))
+    return refresh_runs(inputs, RunOutputs(out_dir or new_folder(spark, "refresh")))
 
 
 def fetch_job_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -28,21 +28,27 @@ def fetch_job_pages(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return ingest.fetch_job_pages(tables["refresh_runs"], tables["search_states"], board, out_dir)
 
 
+def cut_off_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed board responses that count: those before their search's first bad page."""
+    pages = Tables(spark, data_dir).documents("api_pages")
+    return postings.cut_off_pages(pages, with_results=False)
+
+
 def ingest_postings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Turn landed board responses into flat postings, up to each search's first bad page."""
-    pages = Tables(spark, data_dir)["api_pages"]
+    pages = Tables(spark, data_dir).documents("api_pages")
     return ingest.ingest_postings(pages, out_dir or new_folder(spark, "ingest"))
 
 
 def load_census(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Read the uploaded census files into typed work moves, setting unusable files aside."""
-    files = Tables(spark, data_dir)["census_files"]
+    files = Tables(spark, data_dir).documents("census_files")
     return ingest.load_census(files, out_dir or new_folder(spark, "census"))
 
 
 def census_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each census file's normalised header, and whether it can be loaded."""
-    return parse_census_files(Tables(spark, data_dir)["census_files"]).drop("moves")
+    return census_verdicts(census_lines(Tables(spark, data_dir).documents("census_files")))
 
 
 def run_source_choice(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,8 +59,18 @@ def run_source_choice(spark: SparkSession, data_dir: str) -> DataFrame:
 def listings_per_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listings that each run got for each requested state, zeros and capped searches too."""
     tables = Tables(spark, data_dir)
-    searches = board_postings.planned_searches(tables["refresh_runs"], tables["search_states"])
-    return board_postings.listings_per_region(searches, tables["api_pages"])
+    searches = postings.planned_searches(tables["refresh_runs"], tables["search_states"])
+    return postings.listings_per_region(searches, tables.documents("api_pages"))
+
+
+def openings_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The job supply that the flow table uses: each state's postings that have a title."""
+    return flows.openings_by_state(Tables(spark, data_dir)["job_postings"])
+
+
+def route_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The work migrants of every ordered pair of states."""
+    return flows.work_routes(Tables(spark, data_dir)["migration_records"])
 
 
 def build_flows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -87,4 +103,4 @@ def postings_csv_snapshot(
 def _archives(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """All postings and all work moves."""
     tables = Tables(spark, data_dir)
-    return tables["job_postings"], filter_reasons(tables["migration_records"])
+    return tables["job_postings"], flows.filter_reasons(tables["migration_records"])

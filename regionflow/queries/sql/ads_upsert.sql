@@ -4,5 +4,6 @@ WITH spans AS (
     FROM job_postings
     GROUP BY url
 )
-SELECT url, state, title, company, category, salary_min, salary_max, first_seen, last_seen, sightings
+SELECT url, state, title, company, category, salary_min, salary_max,
+       first_seen, last_seen, sightings
 FROM (${latest_sightings}) JOIN spans USING (url)

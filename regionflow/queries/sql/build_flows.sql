@@ -1,5 +1,5 @@
-WITH openings AS (${state_openings})
+WITH openings AS (${openings_by_state})
 SELECT r.*, ${flow_measures}
-FROM (${state_routes}) r
+FROM (${route_totals}) r
 LEFT JOIN openings d ON d.state = r.destination
 LEFT JOIN openings o ON o.state = r.origin

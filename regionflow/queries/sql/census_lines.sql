@@ -3,8 +3,8 @@ WITH texts AS (
     SELECT file_id, regexp_replace(content, '^\x{FEFF}', '') || chr(10) AS text FROM census_files
 ), cut AS (
     SELECT file_id, text,
-           regexp_extract_all(text, '(?:"(?:[^"]|"")*"(?:[^",\r\n][^,\r\n]*)?|[^",\r\n][^,\r\n]*|)[,\r\n]')
-               AS tokens
+           regexp_extract_all(
+               text, '(?:"(?:[^"]|"")*"(?:[^",\r\n][^,\r\n]*)?|[^",\r\n][^,\r\n]*|)[,\r\n]') AS tokens
     FROM texts
 ), tokens AS (
     SELECT file_id, array_to_string(tokens, '') = text AS closed,

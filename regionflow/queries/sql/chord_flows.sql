@@ -1,5 +1,5 @@
 WITH routes AS (
-    SELECT * FROM (${state_routes}) WHERE origin <> destination
+    SELECT * FROM (${route_totals}) WHERE origin <> destination
 ), busiest AS (
     SELECT state, (row_number() OVER (ORDER BY sum(migrants) DESC, state))::INTEGER AS place
     FROM (SELECT unnest([origin, destination]) AS state, migrants FROM routes)

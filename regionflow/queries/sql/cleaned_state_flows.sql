@@ -8,7 +8,7 @@ WITH repairs AS (
     JOIN repairs a ON a.spelling = state_of_last_residence
     JOIN repairs b ON b.spelling = state_of_enumeration
     GROUP BY 1, 2
-), openings AS (${state_openings})
+), openings AS (${openings_by_state})
 SELECT origin, destination, migrants, ${flow_measures}, repaired_migrants
 FROM routes r
 LEFT JOIN openings d ON d.state = r.destination

@@ -9,11 +9,11 @@ WITH entries AS (
     UNION ALL
     SELECT 'migration_flows', row_number() OVER (ORDER BY migrants DESC, origin, destination) - 1,
            origin, destination, migrants
-    FROM (${state_routes})
+    FROM (${route_totals})
     UNION ALL
     SELECT 'job_openings_by_state', row_number() OVER (ORDER BY count DESC, state, category) - 1,
            state, category, count
-    FROM (${sector_counts})
+    FROM (${openings_by_state_category})
 )
 SELECT section, position::INTEGER AS position, label, detail, amount,
        '2026-04-30T20:30:00.000000' AS generated_at

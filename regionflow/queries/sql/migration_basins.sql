@@ -4,7 +4,9 @@ WITH RECURSIVE linked AS (${linked_towns}), mains AS (
     GROUP BY origin_town_id
 ), parents AS (
     SELECT t.town_id, if(m.inflow > t.inflow, main, NULL) AS parent_id
-    FROM linked t LEFT JOIN mains ON origin_town_id = t.town_id LEFT JOIN linked m ON m.town_id = main
+    FROM linked t
+    LEFT JOIN mains ON origin_town_id = t.town_id
+    LEFT JOIN linked m ON m.town_id = main
 ), basins AS (
     SELECT *, town_id AS centre_id, 0 AS depth FROM parents WHERE parent_id IS NULL
     UNION ALL

@@ -2,8 +2,8 @@
 SELECT report_id, site_id, saved_at,
        try_cast(regexp_extract(summary -> '$.total_job_openings', '^(-?\d+)(\.0+)?$', 1) AS BIGINT)
            AS total_job_openings,
-       try_cast(regexp_extract(summary -> '$.total_migration_routes', '^(-?\d+)(\.0+)?$', 1) AS BIGINT)
-           AS total_migration_routes,
+       try_cast(regexp_extract(summary -> '$.total_migration_routes', '^(-?\d+)(\.0+)?$', 1)
+                AS BIGINT) AS total_migration_routes,
        try_cast(regexp_extract(summary -> '$.total_migrants', '^(-?\d+)(\.0+)?$', 1) AS BIGINT)
            AS total_migrants,
        try_cast(regexp_extract(summary -> '$.states_covered', '^(-?\d+)(\.0+)?$', 1) AS BIGINT)

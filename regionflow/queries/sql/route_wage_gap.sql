@@ -12,4 +12,4 @@ WITH sector_pay AS (
 )
 SELECT origin, destination, migrants, coalesce(shared, 0) AS sectors, origin_pay, dest_pay,
        dest_pay / origin_pay AS pay_ratio
-FROM (${state_routes}) LEFT JOIN compared USING (origin, destination)
+FROM (${route_totals}) LEFT JOIN compared USING (origin, destination)

@@ -2,7 +2,7 @@ WITH listed AS (
     SELECT state, count(*) AS found, count(category) AS categorised FROM job_postings GROUP BY state
 ), arriving AS (
     SELECT destination AS state, count(*) AS routes, sum(migrants) AS people
-    FROM (${state_routes})
+    FROM (${route_totals})
     GROUP BY destination
 )
 SELECT state, coalesce(found, 0) AS postings, coalesce(routes, 0) AS routes_in,

@@ -18,7 +18,8 @@ WITH spellings AS (
 ), nearest AS (
     SELECT * FROM measured
     WHERE distance <= 2
-    QUALIFY row_number() OVER (PARTITION BY spelling ORDER BY state <> spelling, distance, state) = 1
+    QUALIFY row_number()
+        OVER (PARTITION BY spelling ORDER BY state <> spelling, distance, state) = 1
 )
 SELECT spelling, mentions, state, distance,
        CASE WHEN state IS NULL THEN 'none' WHEN state = spelling THEN 'exact'

@@ -6,7 +6,8 @@ WITH employers AS (
 ), shares AS (
     SELECT *, ads / sum(ads) OVER (PARTITION BY state) AS share FROM employers
 )
-SELECT state, (row_number() OVER (PARTITION BY state ORDER BY ads DESC, employer))::INTEGER AS place,
+SELECT state,
+       (row_number() OVER (PARTITION BY state ORDER BY ads DESC, employer))::INTEGER AS place,
        employer, ads, share, sum(share * share) OVER (PARTITION BY state) AS concentration
 FROM shares
 QUALIFY place <= 5

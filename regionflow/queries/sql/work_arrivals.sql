@@ -1,4 +1,4 @@
 -- The work migrants that each state receives.
 SELECT destination AS state, sum(migrants)::BIGINT AS migrants
-FROM (${state_routes})
+FROM (${route_totals})
 GROUP BY destination

@@ -1,26 +1,56 @@
 """A Spark session with the settings that the jobs run best under."""
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
-SETTINGS = {
+# The one setting that results depend on: a JSON object that repeats a key keeps the last value,
+# where Spark would otherwise take the whole document for unreadable.
+REQUIRED_SETTINGS = {"spark.sql.variant.allowDuplicateKeys": "true"}
+
+RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Joins choose a broadcast from measured sizes and split partitions that hold a hot key.
+    # Joins split the partitions of a hot key, and use a hash table where its measured size allows.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # A JSON object that repeats a key keeps the last value instead of being unreadable.
-    "spark.sql.variant.allowDuplicateKeys": "true",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Sketches of a few thousand groups stay in a hash table instead of forcing a sort.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    # The steps of an iteration share their generated code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression dominates the planning time.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(
-    local_cores: int | None = None, settings: dict[str, str] | None = None
+    local_cores: int | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or join a session: on ``local_cores`` threads if given, else as submitted."""
-    builder = SparkSession.builder.appName("regionflow").config(map=SETTINGS)
+    chosen = REQUIRED_SETTINGS | RECOMMENDED_SETTINGS
     if local_cores:
-        builder = builder.master(f"local[{local_cores}]")
-        builder = builder.config("spark.sql.shuffle.partitions", str(local_cores))
-    return builder.config(map=settings or {}).getOrCreate()
+        chosen["spark.master"] = f"local[{local_cores}]"
+        chosen["spark.sql.shuffle.partitions"] = str(local_cores)
+    chosen.update(settings or {})
+    return SparkSession.builder.appName("regionflow").config(map=chosen).getOrCreate()
+
+
+def apply_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
+    """Apply the settings that the session's owner has left unset, and return their names."""
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, defaults[name])
+    return unset
+
+
+@contextmanager
+def temporary_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """:func:`apply_defaults` for the duration of a block."""
+    applied = apply_defaults(spark, defaults)
+    try:
+        yield
+    finally:
+        for name in applied:
+            spark.conf.unset(name)

@@ -18,8 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from regionflow.filesystem import path_exists
 from regionflow.operators.postings import MAX_PAGES, SEARCH, read_responses
-from regionflow.workspace import path_exists
 
 # The board's credential parameters, each with the environment variable that holds its value.
 CREDENTIALS = {"app_id": "JOB_BOARD_APP_ID", "app_key": "JOB_BOARD_APP_KEY"}

@@ -1,17 +1,18 @@
 """CSV files: census tables in, postings and flows out."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from regionflow.filesystem import path_exists
 from regionflow.functions.basics import whole_number
 from regionflow.functions.csv_text import null_if_missing
 from regionflow.operators.census import normalize_headers, seed_routes
 from regionflow.operators.flows import filter_reasons, sort_flows
-from regionflow.schemas import FLOWS, POSTINGS, REQUIRED_MOVE_COLUMNS, require_columns
-from regionflow.workspace import path_exists
+from regionflow.schemas import FLOWS, POSTINGS, REQUIRED_MOVE_COLUMNS, TABLES, require_columns
+from regionflow.sources.fallback import source_or_fallback
 
 # Conventional CSV: a header, quotes doubled inside quoted fields, and white space kept.
 DIALECT = {
@@ -25,53 +26,56 @@ DIALECT = {
 RECORDS_PER_FILE = 1_000_000
 
 
-class MissingSourceError(LookupError):
-    """A source is not there and no fallback was supplied for it."""
-
-
-def source_or_fallback(
-    available: bool, primary: Callable[[], DataFrame], fallback: DataFrame | None, what: str
-) -> DataFrame:
-    """``primary()`` if it is available, however empty or broken; otherwise the fallback."""
-    if available:
-        return primary()
-    if fallback is None:
-        raise MissingSourceError(f"{what} is missing and there is no fallback")
-    return fallback
-
-
 def read_migration_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
     """A census table with normalised headers, null for missing markers and whole head counts.
 
-    Malformed ``persons`` fail the job; malformed ``males`` and ``females`` are null. Pass
-    ``multi_line=False`` if no field spans lines, so that a large file is read in parallel.
+    ``path`` is a file, or a folder of files with the same header. Malformed ``persons`` fail the
+    job; malformed ``males`` and ``females`` are null. Pass ``multi_line=False`` if no field spans
+    lines, so that a large file is read in parallel.
     """
     raw = spark.read.options(**DIALECT, multiLine=multi_line, enforceSchema=False).csv(path)
     records = normalize_headers(raw.toDF(*_header_names(spark, path, multi_line)))
     require_columns(records, REQUIRED_MOVE_COLUMNS, path)
     converters = {"persons": _strict_count, "males": whole_number, "females": whole_number}
-    return records.select(
-        converters.get(name, null_if_missing)(records[index]).alias(name)
-        for index, name in enumerate(records.columns)
+    return records.withColumns(
+        {name: converters.get(name, null_if_missing)(_named(name)) for name in records.columns}
     )
 
 
 def load_migration(
-    spark: SparkSession, path: str, fallback_routes: DataFrame | None = None
+    spark: SparkSession,
+    path: str,
+    fallback_routes: DataFrame | None = None,
+    multi_line: bool = True,
 ) -> DataFrame:
     """The work moves of the census table at ``path``, or of ``fallback_routes`` without one."""
-    fallback = None if fallback_routes is None else seed_routes(fallback_routes)
     records = source_or_fallback(
-        path_exists(spark, path), lambda: read_migration_csv(spark, path), fallback, path
+        available=path_exists(spark, path),
+        primary=lambda: read_migration_csv(spark, path, multi_line),
+        fallback=None if fallback_routes is None else seed_routes(fallback_routes),
+        what=path,
     )
     return filter_reasons(records)
 
 
-def write_postings_csv(postings: DataFrame, path: str, by: Sequence[str] = ()) -> None:
-    """Replace ``path`` by the nine posting columns, in a subfolder per value of ``by``."""
+def read_routes_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Fallback routes, from a file with the columns ``origin``, ``destination`` and ``persons``."""
+    return _read(spark, path, TABLES["fallback_routes"])
+
+
+def write_postings_csv(
+    postings: DataFrame, path: str, by: Sequence[str] = (), subfolders: bool = False
+) -> None:
+    """Replace ``path`` by the nine posting columns.
+
+    The columns ``by`` come before those, or name a folder for each value if ``subfolders`` is set.
+    """
     rows = postings.select(*by, *POSTINGS.names)
-    # Rebalancing gives a small group one file and still divides a hot group between tasks.
-    _write(rows.hint("rebalance", *by) if by else rows, path, by)
+    if subfolders:
+        # Rebalancing gives a small group one file and still divides a hot group between tasks.
+        _write(rows.hint("rebalance", *by), path, by)
+    else:
+        _write(rows, path)
 
 
 def read_postings_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -79,9 +83,14 @@ def read_postings_csv(spark: SparkSession, path: str) -> DataFrame:
     return _read(spark, path, POSTINGS)
 
 
-def write_flows_csv(flows: DataFrame, path: str, by: Sequence[str] = ()) -> None:
-    """Replace ``path`` by the flows, most migrants first when the files are read in name order."""
-    _write(sort_flows(flows.select(*by, *FLOWS.names), by), path, by)
+def write_flows_csv(
+    flows: DataFrame, path: str, by: Sequence[str] = (), subfolders: bool = False
+) -> None:
+    """Replace ``path`` by the flows, most migrants first when the files are read in name order.
+
+    ``by`` and ``subfolders`` work as for postings; the order then holds within each group.
+    """
+    _write(sort_flows(flows.select(*by, *FLOWS.names), by), path, by if subfolders else ())
 
 
 def read_flows_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -89,13 +98,16 @@ def read_flows_csv(spark: SparkSession, path: str) -> DataFrame:
     return _read(spark, path, FLOWS).fillna("", subset=["origin", "destination"])
 
 
-def _write(rows: DataFrame, path: str, by: Sequence[str]) -> None:
-    writer = rows.write.options(**DIALECT, emptyValue="", maxRecordsPerFile=RECORDS_PER_FILE)
-    writer.partitionBy(*by).csv(path, mode="overwrite", lineSep="\n")
+def _write(rows: DataFrame, path: str, subfolders_by: Sequence[str] = ()) -> None:
+    writer = rows.write.partitionBy(*subfolders_by).options(
+        **DIALECT, maxRecordsPerFile=RECORDS_PER_FILE, partitionOverwriteMode="static"
+    )
+    writer.csv(path, mode="overwrite", emptyValue="", lineSep="\n")
 
 
 def _read(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    return spark.read.options(**DIALECT).csv(path, schema, multiLine=True, lineSep="\n")
+    reader = spark.read.options(**DIALECT, enforceSchema=False)
+    return reader.csv(path, schema, multiLine=True, lineSep="\n")
 
 
 def _header_names(spark: SparkSession, path: str, multi_line: bool) -> list[str]:
@@ -104,6 +116,11 @@ def _header_names(spark: SparkSession, path: str, multi_line: bool) -> list[str]
     return [name or "" for name in header or ()]
 
 
+def _named(name: str) -> Column:
+    """The column of exactly that name, in which a dot is an ordinary character."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def _strict_count(field: Column) -> Column:
     complaint = F.raise_error(F.concat(F.lit("persons is not a whole number: "), field))
     return F.coalesce(whole_number(field), F.when(null_if_missing(field).isNotNull(), complaint))

@@ -1,9 +1,10 @@
-"""A Parquet table that takes upserts in batches, each exactly once.
+"""A Parquet table that takes changes in labelled batches, each exactly once.
 
-A batch writes only the rows that it changes, into a folder of its own, and counts once Spark has
-marked that folder complete. Readers take the newest row of each key. Every few batches the whole
-table is written instead, so that a read never spans more than a few folders. Nothing is changed in
-place, so a job can stop at any moment. There is one writer at a time.
+Every batch writes a folder of its own and counts once Spark has marked that folder complete.
+Nothing is changed in place, so a job can stop at any moment. A batch of a large table writes only
+the rows that it changes, and readers take the newest row of each key. Every few batches the whole
+table is written instead, so that a read never spans more than a few folders. There is one writer
+at a time.
 """
 
 import re
@@ -13,8 +14,14 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from regionflow.filesystem import find_paths, size_in_bytes
 from regionflow.operators.skew import lookup
-from regionflow.workspace import find_paths
+
+# Up to this size it is cheaper to merge into the whole table than to pick out the affected rows.
+SMALL_TABLE_BYTES = 256 * 2**20
+
+# The most folders that a read has to combine.
+MAX_LIVE_VERSIONS = 16
 
 _LABEL = r"[\w.-]+"
 _COMPLETE_FOLDER = re.compile(rf"version=(\d+)/kind=(\w+)/batch=({_LABEL})/_SUCCESS$")
@@ -31,7 +38,7 @@ class _Version(NamedTuple):
 
 
 class KeyedTable:
-    """The table at ``path``, with one row per value of ``keys``, as it stood when it was opened."""
+    """The table at ``path`` with the DDL ``schema``, holding one row per value of ``keys``."""
 
     def __init__(
         self,
@@ -39,10 +46,16 @@ class KeyedTable:
         path: str,
         schema: str,
         keys: Sequence[str],
-        compact_every: int = 16,
+        small_table_bytes: int = SMALL_TABLE_BYTES,
+        max_live_versions: int = MAX_LIVE_VERSIONS,
     ) -> None:
-        self._spark, self._path, self._schema = spark, path, schema
-        self._keys, self._compact_every = list(keys), compact_every
+        self._spark = spark
+        self._path = path
+        self._schema = schema
+        self._keys = list(keys)
+        self._small_table_bytes = small_table_bytes
+        self._max_live_versions = max_live_versions
+
         markers = find_paths(spark, f"{path}/version=*/kind=*/batch=*/_SUCCESS")
         found = (_COMPLETE_FOLDER.search(marker).groups() for marker in markers)
         self._versions = sorted(_Version(int(number), kind, batch) for number, kind, batch in found)
@@ -52,41 +65,56 @@ class KeyedTable:
         """The labels of the batches applied so far, in order."""
         return [version.batch for version in self._versions]
 
+    def superseded_folders(self) -> list[str]:
+        """Folders whose Parquet files are no longer read. Their ``_SUCCESS`` marks must stay."""
+        live = self._live_versions()
+        return [self._folder(version) for version in self._versions if version not in live]
+
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or only those that match a frame of some or all key columns."""
-        rows = self._all_rows()
+        rows = self._versioned_rows()
         if matching is not None:
             rows = lookup(rows, matching.distinct(), matching.columns, "left_semi")
-        return self._newest(rows) if len(self._needed()) > 1 else rows.drop("version")
+        return self._newest(rows) if len(self._live_versions()) > 1 else rows.drop("version")
+
+    def replace(self, batch: str, rows: DataFrame) -> None:
+        """Make ``rows`` the whole table, unless ``batch`` is already applied."""
+        self._commit(batch, "full", rows)
 
     def upsert(self, batch: str, rows: DataFrame) -> None:
         """Insert or replace ``rows``, at most one per key, unless ``batch`` is already applied."""
-        if len(self._needed()) < self._compact_every:
+        if len(self._live_versions()) < self._max_live_versions:
             self._commit(batch, "changes", rows)
         else:
             newest = rows.withColumn("version", F.lit(len(self._versions)))
-            self.replace(batch, self._newest(self._all_rows().unionByName(newest)))
-
-    def replace(self, batch: str, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table, unless ``batch`` is already applied."""
-        self._commit(batch, "full", rows)
+            self.replace(batch, self._newest(self._versioned_rows().unionByName(newest)))
 
     def merge(self, batch: str, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
-        """Fold ``rows`` into the stored rows of the same keys; ``rows`` is read twice.
+        """Fold ``rows`` into the stored rows of the same keys, unless ``batch`` is already applied.
 
-        ``combine`` gets the stored and the new rows together and reduces them to one per key.
+        ``combine`` gets stored and new rows together and reduces them to one per key. It must
+        leave a key's only row as it is. ``rows`` may be read twice.
         """
-        self.upsert(batch, combine(self.read(rows.select(*self._keys)).unionByName(rows)))
+        sizes = [size_in_bytes(self._spark, self._folder(each)) for each in self._live_versions()]
+        if sum(sizes) <= self._small_table_bytes:
+            self.replace(batch, combine(self.read().unionByName(rows)))
+        else:
+            affected = self.read(matching=rows.select(*self._keys))
+            self.upsert(batch, combine(affected.unionByName(rows)))
+
+    def _folder(self, version: _Version) -> str:
+        return f"{self._path}/{version.folder}"
 
-    def _needed(self) -> list[_Version]:
+    def _live_versions(self) -> list[_Version]:
         """The latest full version and the changes since."""
         start = max((each.number for each in self._versions if each.kind == "full"), default=0)
         return self._versions[start:]
 
-    def _all_rows(self) -> DataFrame:
+    def _versioned_rows(self) -> DataFrame:
         schema = f"{self._schema}, version int"
-        folders = [f"{self._path}/{version.folder}" for version in self._needed()]
+        folders = [self._folder(version) for version in self._live_versions()]
         if not folders:
+            # The limit tells the planner that there are no rows, so it drops the branch.
             return self._spark.createDataFrame([], schema).limit(0)
         reader = self._spark.read.schema(f"{schema}, kind string, batch string")
         return reader.option("basePath", self._path).parquet(*folders).drop("kind", "batch")
@@ -95,7 +123,7 @@ class KeyedTable:
         columns = [name for name in rows.columns if name != "version"]
         values = F.struct(*[name for name in columns if name not in self._keys])
         newest = rows.groupBy(*self._keys).agg(F.max_by(values, "version").alias("newest"))
-        return newest.select(*[name if name in self._keys else f"newest.{name}" for name in columns])
+        return newest.select(*self._keys, "newest.*").select(*columns)
 
     def _commit(self, batch: str, kind: str, rows: DataFrame) -> None:
         if not re.fullmatch(_LABEL, batch):
@@ -104,5 +132,5 @@ class KeyedTable:
             return
         version = _Version(len(self._versions), kind, batch)
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(f"{self._path}/{version.folder}", mode="overwrite")
+        writer.parquet(self._folder(version), mode="overwrite")
         self._versions.append(version)

@@ -1,4 +1,4 @@
-"""Reports as indented JSON files, one document in each."""
+"""Reports as JSON files: one indented document per file, or one document per line."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,20 +8,33 @@ from regionflow.schemas import REPORT
 
 
 def write_report(documents: DataFrame, path: str, key: str = "part") -> None:
-    """Replace ``path`` by a subfolder ``<key>=<value>`` for each document."""
+    """Replace ``path`` by a subfolder ``<key>=<value>`` with one indented document in each."""
     writer = documents.select(key, *REPORT.names).write.partitionBy(key)
-    writer.options(pretty=True, ignoreNullFields=False).json(path, mode="overwrite")
+    writer = writer.options(pretty=True, ignoreNullFields=False, partitionOverwriteMode="static")
+    writer.json(path, mode="overwrite")
 
 
 def read_report(spark: SparkSession, path: str, key: str = "part") -> DataFrame:
     """One typed row per document of a report file or folder; an absent list is empty."""
     schema = StructType([*REPORT.fields, StructField(key, LongType())])
     documents = spark.read.json(path, schema, multiLine=True, mode="FAILFAST")
-    defaults = {"migration_flows": F.array(), "job_openings_by_state": F.array(), key: F.lit(0)}
-    return documents.withColumns({name: F.coalesce(name, value) for name, value in defaults.items()})
+    absent = {"migration_flows": F.array(), "job_openings_by_state": F.array(), key: F.lit(0)}
+    return documents.withColumns({name: F.coalesce(name, value) for name, value in absent.items()})
 
 
-def read_report_bodies(spark: SparkSession, path: str, key: str) -> DataFrame:
-    """The ``key`` and the unparsed ``body`` of each written document."""
+def read_report_bodies(spark: SparkSession, path: str, key: str = "part") -> DataFrame:
+    """The ``key`` and the unparsed ``body`` of each document that :func:`write_report` wrote."""
     files = spark.read.schema(f"value string, {key} bigint").text(path, wholetext=True)
-    return files.withColumnRenamed("value", "body")
+    return files.select(key, F.col("value").alias("body"))
+
+
+def write_report_lines(documents: DataFrame, path: str, key: str) -> None:
+    """Replace ``path`` by JSON Lines, each a document that starts with its ``key``."""
+    writer = documents.select(key, *REPORT.names).write
+    writer.json(path, mode="overwrite", ignoreNullFields=False)
+
+
+def read_report_lines(spark: SparkSession, path: str, key: str) -> DataFrame:
+    """The ``key`` and the unparsed ``body`` of each line that :func:`write_report_lines` wrote."""
+    number = F.get_json_object("value", f"$.{key}").cast("bigint")
+    return spark.read.text(path).select(number.alias(key), F.col("value").alias("body"))

@@ -1,25 +1,31 @@
 """The input tables: one Parquet file or folder ``<name>.parquet`` each, in a common folder."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from regionflow.filesystem import path_exists, size_in_bytes
 from regionflow.operators.frames import tag_rows
 from regionflow.schemas import TABLES
-from regionflow.workspace import path_exists
+from regionflow.session import REQUIRED_SETTINGS, apply_defaults
 
 # A backlog is worked off in micro-batches of about this much input.
 BYTES_PER_BATCH = 256 * 2**30
 
+# Spark gives a scan task no less than the first amount. The second is enough work for a task if
+# it holds compressed documents that have to be parsed.
+_SMALLEST_SPLIT_BYTES = 4 * 2**20
+_DOCUMENT_TASK_BYTES = 128 * 2**10
+
 
-@dataclass(frozen=True)
 class Tables:
     """The tables in ``folder``. ``tables["towns"]`` reads one."""
 
-    spark: SparkSession
-    folder: str
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        apply_defaults(spark, REQUIRED_SETTINGS)
+        self.spark = spark
+        self.folder = folder
 
     def __getitem__(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self._path(name))
@@ -28,6 +34,15 @@ class Tables:
         """The table, or None if the folder does not have it."""
         return self[name] if path_exists(self.spark, self._path(name)) else None
 
+    def documents(self, name: str) -> DataFrame:
+        """A table of documents to parse, spread out if its scan would leave most cores idle."""
+        table = self[name]
+        cores = self.spark.sparkContext.defaultParallelism
+        size = size_in_bytes(self.spark, self._path(name))
+        wanted_tasks = min(cores, size // _DOCUMENT_TASK_BYTES)
+        scan_tasks = size // _SMALLEST_SPLIT_BYTES + 1
+        return table.repartition(wanted_tasks) if wanted_tasks >= 2 * scan_tasks else table
+
     def stream(self, name: str, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
         """The table as a stream of the files that land in it, read with its declared schema."""
         reader = self.spark.readStream.schema(TABLES[name])
@@ -41,7 +56,8 @@ class Tables:
 
 def write_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Replace the Parquet table at ``path`` and return it as written."""
-    rows.write.parquet(path, mode="overwrite", partitionBy=partition_by)
+    writer = rows.write.option("partitionOverwriteMode", "static")
+    writer.parquet(path, mode="overwrite", partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -1,5 +1,6 @@
 """Live views of the requests to the job board."""
 
+from datetime import timedelta
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 
 from regionflow.operators.frames import stack
 from regionflow.operators.postings import (
+    FIRST_ERROR_STATUS,
     MAX_PAGES,
     SEARCH,
     gather_searches,
@@ -16,7 +18,11 @@ from regionflow.operators.postings import (
 )
 from regionflow.operators.skew import lookup
 from regionflow.sources.keyed_table import KeyedTable
-from regionflow.streaming.live_table import LiveTable
+from regionflow.streaming.live_table import STATE_ON_DISK, LiveTable
+
+# A run is watched for this long, and is failing if at least one in this many requests fails.
+WATCHED_FOR = timedelta(hours=1)
+FAILING_ONE_IN = 10
 
 
 class SearchProgress(LiveTable):
@@ -26,28 +32,32 @@ class SearchProgress(LiveTable):
     one has landed, and ``waiting`` otherwise. Its state is two numbers per page.
     """
 
+    settings = STATE_ON_DISK
+
     @cached_property
     def _searches(self) -> KeyedTable:
         counts = "pages_kept int, listings bigint, job_openings bigint, progress string"
-        return self._open("searches", f"run_id bigint, state string, {counts}", list(SEARCH))
+        return self._open("searches", f"run_id bigint, state string, {counts}", SEARCH)
 
     def changes(self, pages: DataFrame) -> DataFrame:
         titled = F.filter("results", lambda result: posting_field(result, "title").isNotNull())
-        responses = read_responses(pages, with_results=True).withColumn("titled", F.size(titled))
-        progress = f"""
-            CASE WHEN pages_kept = {MAX_PAGES} THEN 'capped'
-                 WHEN get(slots, pages_kept) IS NOT NULL THEN 'stopped' ELSE 'waiting' END
-        """
-        return gather_searches(responses, carry=["titled"]).select(
+        responses = read_responses(pages, with_results=True)
+        searches = gather_searches(responses.withColumn("titled", F.array_size(titled)), ["titled"])
+        progress = (
+            F.when(F.col("pages_kept") == MAX_PAGES, "capped")
+            .when(F.get("slots", F.col("pages_kept")).isNotNull(), "stopped")
+            .otherwise("waiting")
+        )
+        return searches.select(
             *SEARCH,
             "pages_kept",
             kept_total("listings").alias("listings"),
             kept_total("titled").alias("job_openings"),
-            F.expr(progress).alias("progress"),
+            progress.alias("progress"),
         )
 
     def apply(self, batch: str, changes: DataFrame) -> None:
-        self._searches.upsert(batch, changes)
+        self._searches.upsert(batch, self._stage(changes))
 
     def read(self) -> DataFrame:
         return self._searches.read()
@@ -84,35 +94,40 @@ class RunHealth(LiveTable):
         return stack(searching, pages.drop("body"))
 
     def apply(self, batch: str, changes: DataFrame) -> None:
-        new_runs = changes.where("page IS NULL").select("run_id", "site_id", "started_at")
-        self._runs.upsert(batch, new_runs)
-        new_requests = changes.where("page IS NOT NULL").drop("site_id", "started_at")
-        self._requests.upsert(batch, new_requests.distinct())
+        is_run = F.isnull("page")
+        self._runs.upsert(batch, changes.where(is_run).select("run_id", "site_id", "started_at"))
+        requests = changes.where(~is_run).drop("site_id", "started_at")
+        self._requests.upsert(batch, requests.distinct())
 
         touched = changes.select("run_id")
-        self._health.upsert(batch, run_health(self._runs.read(touched), self._requests.read(touched)))
+        health = run_health(self._runs.read(touched), self._requests.read(touched))
+        self._health.upsert(batch, health)
 
     def read(self) -> DataFrame:
         return self._health.read()
 
 
 def run_health(runs: DataFrame, requests: DataFrame) -> DataFrame:
-    """The health of ``runs`` from their distinct ``requests``. A tenth of failures is failing."""
-    by_state = (
-        lookup(requests, runs, ["run_id"], "inner")
-        .where("fetched_at BETWEEN started_at AND started_at + INTERVAL 1 HOUR")
-        .groupBy("run_id")
+    """The health of ``runs`` from those of their distinct ``requests`` that were watched."""
+    start = F.col("started_at")
+    watched = lookup(requests, runs, ["run_id"], "inner").where(
+        F.col("fetched_at").between(start, start + F.lit(WATCHED_FOR))
     )
-    first_hour = by_state.agg(
+    has_failed = F.isnull("status") | (F.col("status") >= FIRST_ERROR_STATUS)
+    counts = watched.groupBy("run_id").agg(
         F.count("*").alias("requests"),
-        F.count_if(F.expr("status IS NULL OR status >= 400")).alias("failures"),
+        F.count_if(has_failed).alias("failures"),
         F.count_distinct("state").alias("states"),
         F.max("fetched_at").alias("last_request_at"),
     )
-    health = "if(requests = 0, 'silent', if(failures * 10 >= requests, 'failing', 'healthy'))"
+    health = (
+        F.when(F.col("requests") == 0, "silent")
+        .when(F.col("failures") * FAILING_ONE_IN >= F.col("requests"), "failing")
+        .otherwise("healthy")
+    )
     return (
         runs.select("run_id", "site_id")
-        .join(first_hour, "run_id", "left")
+        .join(counts, "run_id", "left")
         .fillna(0, subset=["requests", "failures", "states"])
-        .withColumn("health", F.expr(health))
+        .withColumn("health", health)
     )

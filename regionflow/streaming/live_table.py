@@ -1,20 +1,23 @@
 """What the live tables share: starting a stream and applying its micro-batches exactly once.
 
 The inputs put no bound on lateness and no row may be dropped, so there are no watermarks. State
-lives in RocksDB or in the stored tables, never on the heap. Spark replays an unfinished micro-batch
-under the same number, and a stored table ignores a batch that it already holds.
+that grows with the data lives in the stored tables or in RocksDB, never on the heap. Spark replays
+an unfinished micro-batch under the same number, and a stored table ignores a batch that it already
+holds.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping, Sequence
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from regionflow.session import temporary_defaults
 from regionflow.sources.keyed_table import KeyedTable
+from regionflow.sources.tables import write_table
 
-STATE_STORE = {
+STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -25,8 +28,12 @@ STATE_STORE = {
 class LiveTable(ABC):
     """A stored result that follows its input streams. ``folder`` holds it and its checkpoint."""
 
+    # Settings for the stream, where the session leaves them unset.
+    settings: ClassVar[Mapping[str, str]] = {}
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.spark, self.folder = spark, folder
+        self.spark = spark
+        self.folder = folder
 
     @abstractmethod
     def changes(self, *streams: DataFrame) -> DataFrame:
@@ -34,7 +41,7 @@ class LiveTable(ABC):
 
     @abstractmethod
     def apply(self, batch: str, changes: DataFrame) -> None:
-        """Write one micro-batch to the stored tables."""
+        """Write one micro-batch to the stored tables; doing so again must change nothing."""
 
     @abstractmethod
     def read(self) -> DataFrame:
@@ -46,12 +53,12 @@ class LiveTable(ABC):
         writer = (
             self.changes(*streams)
             .writeStream.outputMode("update")
-            .foreachBatch(self._on_batch)
+            .foreachBatch(lambda changes, number: self.apply(str(number), changes))
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
         )
         # A query copies the session's settings when it starts.
-        with _unless_set(self.spark, STATE_STORE):
+        with temporary_defaults(self.spark, self.settings):
             return writer.start()
 
     def catch_up(self, *streams: DataFrame) -> DataFrame:
@@ -59,24 +66,13 @@ class LiveTable(ABC):
         self.start(*streams).awaitTermination()
         return self.read()
 
-    def _open(self, name: str, schema: str, keys: list[str]) -> KeyedTable:
+    def _open(self, name: str, schema: str, keys: Sequence[str]) -> KeyedTable:
         return KeyedTable(self.spark, f"{self.folder}/{name}", schema, keys)
 
-    def _on_batch(self, changes: DataFrame, number: int) -> None:
-        # Writing the batch out runs the stream's state exactly once, also if the tables already
-        # hold this batch, and lets the merge read it again without relying on any executor.
-        path = f"{self.folder}/current_batch"
-        changes.write.parquet(path, mode="overwrite")
-        self.apply(str(number), self.spark.read.schema(changes.schema).parquet(path))
-
-
-@contextmanager
-def _unless_set(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+    def _stage(self, changes: DataFrame) -> DataFrame:
+        """Compute a micro-batch exactly once, for it to be read any number of times.
+
+        A plan with streaming state needs this also when the tables already hold the batch, because
+        only computing the batch advances the state.
+        """
+        return write_table(changes, f"{self.folder}/current_batch")

@@ -1,28 +1,37 @@
 """Live views of the postings: daily counts, listing spells and the flow table."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from regionflow.functions.basics import total
-from regionflow.functions.clock import local_day
-from regionflow.operators.ads import ad_sightings
+from regionflow.functions.clock import local_day, utc_time
+from regionflow.operators.ads import ad_keys, ad_sightings
 from regionflow.operators.flows import filter_reasons, routed_moves, score_routes
 from regionflow.operators.frames import stack
 from regionflow.schemas import FLOWS
 from regionflow.sources.keyed_table import KeyedTable
+from regionflow.sources.sighting_log import log_new_sightings
 from regionflow.streaming.live_table import LiveTable
 
+# A sighting that lands more than this after it was fetched is late.
+LATE_AFTER = timedelta(hours=1)
+
 # An ad that is not seen for longer than this starts a new spell.
 SPELL_GAP = timedelta(hours=72)
 
+_SPELLS = "array<struct<spell_start timestamp_ntz, spell_end timestamp_ntz, sightings bigint>>"
+
 
 class DailyOpenings(LiveTable):
-    """Sightings per local day, state and sector, and how many landed over an hour late."""
+    """Sightings per local day, state and sector, and how many of them landed late.
+
+    Each sighting counts once, towards the day on which it was fetched, whenever it arrives.
+    """
 
-    _KEYS = ["day", "state", "category"]
+    _KEYS = ("day", "state", "category")
 
     @cached_property
     def _counts(self) -> KeyedTable:
@@ -30,25 +39,30 @@ class DailyOpenings(LiveTable):
         return self._open("daily_openings", schema, self._KEYS)
 
     def changes(self, postings: DataFrame) -> DataFrame:
-        sightings = postings.where("state IS NOT NULL AND category IS NOT NULL").select(
+        is_late = F.col("landed_at") > F.col("fetched_at") + F.lit(LATE_AFTER)
+        return postings.where(F.isnotnull("state") & F.isnotnull("category")).select(
             "sighting_id",
+            "landed_at",
             local_day("fetched_at").alias("day"),
             "state",
             "category",
-            F.expr("landed_at > fetched_at + INTERVAL 1 HOUR").alias("late"),
-        )
-        return (
-            sightings.dropDuplicates(["sighting_id"])
-            .groupBy(*self._KEYS)
-            .agg(F.count("*").alias("openings"), F.count_if("late").alias("late_openings"))
+            is_late.cast("int").alias("late_openings"),
         )
 
     def apply(self, batch: str, changes: DataFrame) -> None:
-        self._counts.upsert(batch, changes)
+        if batch in self._counts.batches:
+            return
+        new = log_new_sightings(changes, f"{self.folder}/sightings", batch, self._counts.batches)
+        additions = new.select(*self._KEYS, F.lit(1).alias("openings"), "late_openings")
+        self._counts.merge(batch, additions, self._add_up)
 
     def read(self) -> DataFrame:
         return self._counts.read()
 
+    def _add_up(self, counts: DataFrame) -> DataFrame:
+        sums = [F.sum(name).alias(name) for name in ("openings", "late_openings")]
+        return counts.groupBy(*self._KEYS).agg(*sums)
+
 
 class AdSpells(LiveTable):
     """The stretches over which each ad stayed listed.
@@ -59,18 +73,17 @@ class AdSpells(LiveTable):
 
     @cached_property
     def _ads(self) -> KeyedTable:
-        spell = "struct<spell_start timestamp_ntz, spell_end timestamp_ntz, sightings bigint>"
-        return self._open("ad_spells", f"url string, spells array<{spell}>", ["url"])
+        return self._open("ad_spells", f"url string, spells {_SPELLS}", ["url"])
 
     def changes(self, postings: DataFrame) -> DataFrame:
-        sightings = ad_sightings(postings).select("sighting_id", "url", "fetched_at")
-        instant = "struct(fetched_at AS spell_start, fetched_at AS spell_end, 1L AS sightings)"
-        return sightings.dropDuplicates(["sighting_id"]).selectExpr(
-            "url", f"array({instant}) AS spells"
-        )
+        return ad_sightings(postings).select("sighting_id", "fetched_at", "landed_at", "url")
 
     def apply(self, batch: str, changes: DataFrame) -> None:
-        self._ads.merge(batch, changes, unite_spells)
+        if batch in self._ads.batches:
+            return
+        new = log_new_sightings(changes, f"{self.folder}/sightings", batch, self._ads.batches)
+        instant = _spell(F.col("fetched_at"), F.col("fetched_at"), F.lit(1))
+        self._ads.merge(batch, new.select("url", F.array(instant).alias("spells")), unite_spells)
 
     def read(self) -> DataFrame:
         return self._ads.read().select("url", F.inline("spells"))
@@ -83,33 +96,28 @@ class FlowPressure(LiveTable):
     the totals that changed and scores the routes again, without going back to any raw row.
     """
 
-    _KEYS = ["origin", "destination", "state"]
+    _KEYS = ("origin", "destination", "state")
 
     @cached_property
     def _totals(self) -> KeyedTable:
-        schema = "origin string, destination string, state string, amount bigint"
-        return self._open("totals", schema, self._KEYS)
+        keys = "origin string, destination string, state string"
+        return self._open("totals", f"{keys}, migrants bigint, job_openings bigint", self._KEYS)
 
     @cached_property
     def _flows(self) -> KeyedTable:
         return self._open("flows", FLOWS.toDDL(), ["origin", "destination"])
 
     def changes(self, postings: DataFrame, records: DataFrame) -> DataFrame:
-        moves = routed_moves(filter_reasons(records))
-        openings = postings.where("state IS NOT NULL AND title IS NOT NULL")
-        amounts = stack(
-            moves.selectExpr("origin", "destination", "persons AS amount"),
-            openings.selectExpr("state", "1L AS amount"),
-        )
-        return amounts.groupBy(*self._KEYS).agg(total("amount").alias("amount"))
+        moves = routed_moves(filter_reasons(records)).select("origin", "destination", "persons")
+        openings = postings.where(F.isnotnull("state")).select("state", "title")
+        totals = [total("persons").alias("migrants"), F.count("title").alias("job_openings")]
+        return stack(moves, openings).groupBy(*self._KEYS).agg(*totals)
 
     def apply(self, batch: str, changes: DataFrame) -> None:
-        self._totals.upsert(batch, changes)
+        self._totals.upsert(batch, self._stage(changes))
         totals = self._totals.read()
-        routes = totals.where("state IS NULL").selectExpr(
-            "origin", "destination", "amount AS migrants"
-        )
-        openings = totals.where("state IS NOT NULL").selectExpr("state", "amount AS job_openings")
+        routes = totals.where(F.isnull("state")).select("origin", "destination", "migrants")
+        openings = totals.where(F.isnotnull("state")).select("state", "job_openings")
         self._flows.replace(batch, score_routes(routes, openings))
 
     def read(self) -> DataFrame:
@@ -118,24 +126,32 @@ class FlowPressure(LiveTable):
 
 def unite_spells(ads: DataFrame, gap: timedelta = SPELL_GAP) -> DataFrame:
     """Reduce rows of ``url`` and ``spells`` to one per ad, uniting spells at most ``gap`` apart."""
-    extent = [
-        F.min("spell_start").alias("spell_start"),
-        F.max("spell_end").alias("spell_end"),
-        F.sum("sightings").alias("sightings"),
-    ]
-    # Spells that start in the same gap-long period always unite. Doing that first leaves the
-    # window one row per period, however often an ad was seen.
-    seconds = F.expr("timestampdiff(SECOND, TIMESTAMP_NTZ '0001-01-01', spell_start)")
-    period = F.floor(seconds / int(gap.total_seconds()))
-    pieces = ads.select("url", F.inline("spells")).groupBy("url", period).agg(*extent)
-
-    in_order = Window.partitionBy("url").orderBy("spell_start")
-    seen_until = F.max("spell_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    spells = (
-        pieces.withColumn("after_gap", F.col("spell_start") > seen_until + F.lit(gap))
-        .withColumn("spell", F.count_if("after_gap").over(in_order))
-        .groupBy("url", "spell")
-        .agg(*extent)
+    # Spells that start in the same gap-long period always unite. Doing that before the shuffle
+    # leaves one piece per period, however often an ad was seen.
+    seconds = F.timestamp_diff("SECOND", utc_time(datetime.min), F.col("spell_start"))
+    period = F.floor(seconds / gap.total_seconds())
+    piece = _spell(F.min("spell_start"), F.max("spell_end"), F.sum("sightings")).alias("piece")
+    pieces = ads.select("url", F.inline("spells")).groupBy("url", period).agg(piece)
+
+    def extend(spells: Column, following: Column) -> Column:
+        last = F.try_element_at(spells, F.lit(-1))
+        united = _spell(
+            last.spell_start,
+            F.greatest(last.spell_end, following.spell_end),
+            last.sightings + following.sightings,
+        )
+        lengthened = F.array_append(F.slice(spells, 1, F.array_size(spells) - 1), united)
+        is_within_gap = following.spell_start <= last.spell_end + F.lit(gap)
+        return F.when(is_within_gap, lengthened).otherwise(F.array_append(spells, following))
+
+    in_order = F.sort_array(F.collect_list("piece"))
+    spells = F.aggregate(in_order, F.array().cast(_SPELLS), extend).alias("spells")
+    return pieces.groupBy(*ad_keys()).agg(spells).select("url", "spells")
+
+
+def _spell(start: Column, end: Column, sightings: Column) -> Column:
+    return F.struct(
+        start.alias("spell_start"),
+        end.alias("spell_end"),
+        sightings.cast("bigint").alias("sightings"),
     )
-    spell = F.struct("spell_start", "spell_end", "sightings")
-    return spells.groupBy("url").agg(F.collect_list(spell).alias("spells"))

@@ -35,8 +35,9 @@ class LatestReports(LiveTable):
         )
 
     def apply(self, batch: str, changes: DataFrame) -> None:
-        self._quarantine.upsert(batch, changes.where("latest IS NULL").drop("latest"))
-        sites = changes.where("latest IS NOT NULL").selectExpr("site_id", "1L AS reports", "latest")
+        reports, readable = self._stage(changes), F.isnotnull("latest")
+        self._quarantine.upsert(batch, reports.where(~readable).drop("latest"))
+        sites = reports.where(readable).select("site_id", F.lit(1).alias("reports"), "latest")
         self._sites.merge(batch, sites, _combine_sites)
 
     def read(self) -> DataFrame:
@@ -54,6 +55,7 @@ class LatestReports(LiveTable):
 
 
 def _combine_sites(sites: DataFrame) -> DataFrame:
+    """``latest`` starts with the report order, so the greatest is the latest."""
     return sites.groupBy("site_id").agg(
         F.sum("reports").alias("reports"), F.max("latest").alias("latest")
     )

@@ -11,6 +11,8 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from regionflow.filesystem import remove_on_exit
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -31,25 +33,12 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/regionflow/{label}-{uuid.uuid4().hex}"
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder exists, on any file system that Spark can read."""
-    file_system, location = _resolve(spark, path)
-    return file_system.exists(location)
-
-
-def find_paths(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a glob pattern, in name order."""
-    file_system, location = _resolve(spark, pattern)
-    return sorted(found.getPath().toString() for found in file_system.globStatus(location) or [])
-
-
 def materialize(frame: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute ``frame`` once into a table of its own, which lasts until the application ends."""
     spark = frame.sparkSession
     path = new_folder(spark, "stage")
     frame.write.parquet(path, mode="errorifexists", partitionBy=partition_by)
-    file_system, location = _resolve(spark, path)
-    file_system.deleteOnExit(location)
+    remove_on_exit(spark, path)
     return spark.read.schema(frame.schema).parquet(path)
 
 
@@ -58,8 +47,3 @@ def materialize_and_measure(frame: DataFrame, measure: Column) -> tuple[DataFram
     observation = Observation()
     stored = materialize(frame.observe(observation, measure.alias("value")))
     return stored, observation.get["value"]
-
-
-def _resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

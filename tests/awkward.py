@@ -13,10 +13,10 @@ from regionflow.functions.markup import DEFAULT_LAYOUT
 NAN, INFINITY = float("nan"), float("inf")
 
 STATES = ["Arn", "Bel, the Isle", "Cûr", "D'or", "Eke", "～Fen", "\U0001f30aGulf"]
-SPELLINGS = [*STATES * 3, None, "", " Arn", "arn", "Ar", "Cûr", "NA", 'Q"t\\', "two\nlines"]
+SPELLINGS = [*STATES * 3, None, "", " Arn", "arn", "Ar", "Cu\u0302r", "NA", 'Q"t\\', "two\nlines"]
 REASONS = ["Work", "work", "BUSINESS", "Work/Employment", "employment", " work", "Study", "", None]
-TITLES = ["Clerk", "clerk ", "Night Clerk", "Welder", "WELDER", "", None, "NA", "#1", "a\r\nb", "\r"]
-TITLES += ['say "hi"', "back\\slash\\", '\\"', " ", "\t", "﻿mark", "Ünï \U0001f600", '""']
+TITLES = ["Clerk", "clerk ", "Night Clerk", "Welder", "WELDER", "", None, "NA", "#1", "a\r\nb"]
+TITLES += ['say "hi"', "back\\slash\\", '\\"', " ", "\t", "\r", "\ufeffmark", "Ünï \U0001f600", '""']
 COMPANIES = ["Acme", " acme ", "ACME\t", "Éclair", "éclair", "B, Ltd", "C", "D", "E", "", " ", None]
 SECTORS = ["Office", "Office", "Trades", "Care", "Other", "", None]
 LOCATIONS = [f"Town {number}" for number in range(14)] + ["", None]
@@ -41,14 +41,14 @@ NAMES_IN_REPORTS += [DEFAULT_LAYOUT.end_marker, DEFAULT_LAYOUT.initial_badge]
 HEADER = "State Of Last Residence, state of enumeration ,PERSONS"
 CENSUS_FILES = [
     f"{HEADER}\nArn,Eke,5\nArn,Eke,5\n\nEke,Arn, 12.0 \nNA,Arn,-3\nArn\n",
-    f'﻿{HEADER}\r\n"Bel, the Isle","two\r\nlines","7"\r\n"say ""hi""","","N/A"\r\n',
+    f'\ufeff{HEADER}\r\n"Bel, the Isle","two\r\nlines","7"\r\n"say ""hi""","","N/A"\r\n',
     f"\n\n{HEADER},Reason For Migration,Males\nArn,Cûr,1,WORK,x\nArn,Cûr,2, work,1\nArn,Cûr,4,,",
     f"Females,{HEADER},reason for migration\n3.0,Eke,Eke,9223372036854775807,business",
     f'{HEADER}\n5" nail,Arn,+4\n,,\n \n',
     HEADER,
     None,
     "",
-    "﻿\r\n\r\n",
+    "\ufeff\r\n\r\n",
     f'{HEADER}\nArn,"Eke,5\n',
     f"{HEADER}\nArn,Eke,5,\n",
     f"{HEADER},Persons\nArn,Eke,5,5\n",
@@ -59,11 +59,9 @@ CENSUS_FILES = [
 ]
 
 PAGE_PIECES = [DEFAULT_LAYOUT.start_marker, DEFAULT_LAYOUT.end_marker, *DEFAULT_LAYOUT.anchors]
-PAGE_PIECES += ["</SCRIPT>", "\r\n", "\U0001f5fa $2 \\", "Board + Survey 2021", "Board  Survey 2021"]
-PAGE_PIECES += [
-    f"Live · Updated {shown}"
-    for shown in ["09 Jan 2026", "31 Feb 2026", "30 Apr 20260", "01 MAY 2026", "٠٩ Mär ٢٠٢٦", "9 Jan"]
-]
+PAGE_PIECES += ["</SCRIPT>", "\r\n", "\U0001f5fa $2 \\", DEFAULT_LAYOUT.initial_badge]
+BADGE_DATES = ["09 Jan 2026", "31 Feb 2026", "30 Apr 20260", "01 MAY 2026", "٠٩ Mär ٢٠٢٦", "9 Jan"]
+PAGE_PIECES += [f"Live · Updated {shown}" for shown in BADGE_DATES]
 
 
 def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
