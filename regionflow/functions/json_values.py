@@ -15,15 +15,15 @@ def parse_object(text: ColumnOrName, members: str = "") -> Column:
 
     A member that is absent or does not fit its type is null.
     """
-    # Spark's parser ignores whatever follows the first value. Parsing "[text,length]" and finding
-    # the length in second place proves that the text is exactly one value.
+    # Spark's parser ignores whatever follows the first value. Parsing "[text,seal]" and finding
+    # the seal in second place shows that the text is exactly one value. The seal is the text's own
+    # hash, which the text cannot contain.
     text = as_column(text)
-    length = F.octet_length(text)
-    pair = F.try_parse_json(
-        F.concat(F.lit("["), text, F.lit(","), length.cast("string"), F.lit("]"))
-    )
+    seal = F.xxhash64(text)
+    sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
     # The one-element array binds the parsed value, so that it is parsed once and used twice.
-    intact = F.filter(F.array(pair), lambda both: F.try_variant_get(both, "$[1]", "int") == length)
+    parsed = F.array(F.try_parse_json(sealed))
+    intact = F.filter(parsed, lambda pair: F.try_variant_get(pair, "$[1]", "bigint") == seal)
     return F.try_variant_get(F.get(intact, 0), "$[0]", f"struct<{members}>")
 
 
@@ -50,9 +50,12 @@ def json_number(value: ColumnOrName, path: str = "$") -> Column:
 
 def json_whole(value: ColumnOrName, path: str = "$") -> Column:
     """The whole 64-bit JSON number at ``path``, which may be written ``12.0``, else null."""
+    spelling = _spelling_unless_text(value, path)
     truncated = F.try_variant_get(value, path, "bigint")
-    exact = _spelling_unless_text(value, path).try_cast("decimal(38,18)")
-    return F.when(exact == truncated, truncated)
+    # A double misses the fraction of a large number, and a decimal misses a tiny one.
+    as_double, as_decimal = spelling.try_cast("double"), spelling.try_cast("decimal(38,18)")
+    has_no_fraction = (as_double == truncated) & (as_decimal == truncated)
+    return F.coalesce(spelling.try_cast("bigint"), F.when(has_no_fraction, truncated))
 
 
 def _spelling_unless_text(value: ColumnOrName, path: str) -> Column:

@@ -4,7 +4,8 @@ WITH texts AS (
 ), cut AS (
     SELECT file_id, text,
            regexp_extract_all(
-               text, '(?:"(?:[^"]|"")*"(?:[^",\r\n][^,\r\n]*)?|[^",\r\n][^,\r\n]*|)[,\r\n]') AS tokens
+               text, '(?:"(?:[^"]|"")*"(?:[^",\r\n][^,\r\n]*)?|[^",\r\n][^,\r\n]*|)[,\r\n]'
+           ) AS tokens
     FROM texts
 ), tokens AS (
     SELECT file_id, array_to_string(tokens, '') = text AS closed,

@@ -16,7 +16,7 @@ STATES = ["Arn", "Bel, the Isle", "Cûr", "D'or", "Eke", "～Fen", "\U0001f30aGu
 SPELLINGS = [*STATES * 3, None, "", " Arn", "arn", "Ar", "Cu\u0302r", "NA", 'Q"t\\', "two\nlines"]
 REASONS = ["Work", "work", "BUSINESS", "Work/Employment", "employment", " work", "Study", "", None]
 TITLES = ["Clerk", "clerk ", "Night Clerk", "Welder", "WELDER", "", None, "NA", "#1", "a\r\nb"]
-TITLES += ['say "hi"', "back\\slash\\", '\\"', " ", "\t", "\r", "\ufeffmark", "Ünï \U0001f600", '""']
+TITLES += ['say "hi"', "back\\slash\\", '\\"', " ", "\t", "\r", "\ufeffmark", "Ü \U0001f600", '""']
 COMPANIES = ["Acme", " acme ", "ACME\t", "Éclair", "éclair", "B, Ltd", "C", "D", "E", "", " ", None]
 SECTORS = ["Office", "Office", "Trades", "Care", "Other", "", None]
 LOCATIONS = [f"Town {number}" for number in range(14)] + ["", None]

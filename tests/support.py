@@ -1,11 +1,15 @@
 """Building small inputs and comparing results."""
 
 import csv
+import io
+import itertools
 import math
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager, redirect_stdout
 from dataclasses import dataclass
-from functools import cached_property
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -14,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from regionflow.schemas import TABLES
+from regionflow.sources.keyed_table import KeyedTable
 
 
 def arrow_table(name: str, records: list[dict]) -> pa.Table:
@@ -45,23 +50,20 @@ class DataSet:
         return str(self.folder)
 
     def land(self, name: str, records: list[dict]) -> None:
-        """Add a file of records to a table."""
-        table = self.folder / f"{name}.parquet"
-        table.mkdir(parents=True, exist_ok=True)
-        pq.write_table(arrow_table(name, records), table / f"{uuid.uuid4().hex}.parquet")
+        """Add a file of records to a table; it stays hidden from streams until it is whole."""
+        file = self.folder / f"{name}.parquet" / ".landing"
+        file.parent.mkdir(parents=True, exist_ok=True)
+        pq.write_table(arrow_table(name, records), file)
+        file.rename(file.with_name(f"{uuid.uuid4().hex}.parquet"))
 
     def records(self, name: str) -> list[dict]:
         return pq.read_table(self.folder / f"{name}.parquet").to_pylist()
 
     def sql(self, statement: str) -> pa.Table:
-        return self._database.sql(statement).to_arrow_table()
-
-    @cached_property
-    def _database(self) -> duckdb.DuckDBPyConnection:
-        database = duckdb.connect()
-        for name in TABLES:
-            database.from_arrow(pq.read_table(self.folder / f"{name}.parquet")).create(name)
-        return database
+        with duckdb.connect() as database:
+            for name in TABLES:
+                database.from_arrow(pq.read_table(self.folder / f"{name}.parquet")).create(name)
+            return database.sql(statement).to_arrow_table()
 
 
 def records(result: DataFrame | pa.Table) -> list[dict]:
@@ -80,7 +82,7 @@ def assert_same(result: DataFrame, expected: pa.Table) -> None:
     assert actual.column_names == expected.column_names
     assert actual.schema.types == expected.schema.types
     found, wanted = rows(actual), rows(expected)
-    differing = [pair for pair in zip(found, wanted) if not all(map(_close, *pair))]
+    differing = [pair for pair in zip(found, wanted, strict=False) if not all(map(_close, *pair))]
     assert differing[:3] == []
     assert len(found) == len(wanted)
 
@@ -94,6 +96,33 @@ def csv_lines(folder: str | Path) -> list[dict]:
     return found
 
 
+def plan_of(result: DataFrame, mode: str = "simple") -> str:
+    """The physical plan; after an action on ``result``, as it was finally run."""
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain(mode)
+    return printed.getvalue()
+
+
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stop_at_commit(number: int, after: bool = False) -> Iterator[None]:
+    """Stop the job just before, or just ``after``, its ``number``-th commit to a stored table."""
+    commit, count = KeyedTable._commit, itertools.count(1)
+
+    def commit_or_stop(table: KeyedTable, batch: str, *arguments) -> None:
+        is_last = batch not in table.batches and next(count) == number
+        if after or not is_last:
+            commit(table, batch, *arguments)
+        if is_last:
+            raise Stopped
+
+    with mock.patch.object(KeyedTable, "_commit", commit_or_stop):
+        yield
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [(value is not None, value) for value in row if not isinstance(value, float)]
     nulls = [value is not None for value in row]
