@@ -1,19 +1,12 @@
-"""How complete the postings are, and what the fetch lost."""
+"""How complete the postings are, and why counts of them differ."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from regionflow.functions.basics import total
 from regionflow.functions.clock import local_day
-from regionflow.operators.postings import (
-    FAILURES,
-    POSTING_FIELDS,
-    SEARCH,
-    gather_searches,
-    read_responses,
-)
+from regionflow.operators.frames import tag_rows
+from regionflow.operators.postings import POSTING_FIELDS
 from regionflow.operators.skew import lookup
-from regionflow.workspace import materialize
 
 
 def openings_reconciliation(postings: DataFrame, routes: DataFrame) -> DataFrame:
@@ -51,24 +44,30 @@ def field_profile(postings: DataFrame) -> DataFrame:
     return days.select("day", F.inline("fields"))
 
 
-def fetch_health(pages: DataFrame) -> DataFrame:
-    """Per day and state, the failed requests and the listings that landed beyond a cut-off."""
-    requests = materialize(read_responses(pages).drop("body").distinct())
-    cut_offs = gather_searches(requests).select(*SEARCH, "pages_kept")
-    is_kept = F.expr("page BETWEEN 1 AND coalesce(pages_kept, 0)")
-    failures = {
-        "no_response": "outcome = 'no_response'",
-        "rate_limited": "status = 429",
-        "http_errors": "outcome = 'http_error' AND status <> 429",
-        "bad_bodies": "outcome = 'bad_body'",
-    }
+def match_locations(postings: DataFrame, towns: DataFrame, states: DataFrame) -> DataFrame:
+    """Every location in the postings, with how well the gazetteer knows it.
+
+    Only an ``exact`` location gives its town openings. A ``folded`` one would, but for case or
+    outer spaces; a ``state`` names no town, and ``none`` is unknown. Of namesakes, ``town_id`` is
+    the smallest.
+    """
+    located = postings.where("location IS NOT NULL").groupBy("location")
+    spellings = located.agg(F.count("*").alias("postings"))
+    folded = F.lower(F.trim("location")).alias("folded")
+    exact_towns = towns.groupBy("location").agg(F.min("town_id").alias("exact_town"))
+    folded_towns = towns.groupBy(folded).agg(F.min("town_id").alias("folded_town"))
+    state_names = states.select(F.lower(F.trim("state")).alias("folded")).distinct()
+    match = (
+        F.when(F.isnotnull("exact_town"), "exact")
+        .when(F.isnotnull("folded_town"), "folded")
+        .when(F.col("is_state"), "state")
+        .otherwise("none")
+    )
     return (
-        lookup(requests, cut_offs, SEARCH)
-        .groupBy(local_day("fetched_at").alias("day"), "state")
-        .agg(
-            F.count("*").alias("requests"),
-            *[F.count_if(F.expr(condition)).alias(name) for name, condition in failures.items()],
-            (F.count_if(F.col("outcome").isin(*FAILURES)) / F.count("*")).alias("failure_rate"),
-            total("listings", ~is_kept).alias("lost_listings"),
-        )
+        spellings.select("*", folded)
+        .join(exact_towns, "location", "left")
+        .transform(lookup, folded_towns, ["folded"])
+        .transform(lookup, tag_rows(state_names, is_state=True), ["folded"])
+        .withColumns({"match": match, "town_id": F.coalesce("exact_town", "folded_town")})
+        .select("location", "postings", "match", "town_id")
     )

@@ -1,6 +1,6 @@
 """The job supply over time. A posting belongs to the local day on which it was fetched.
 
-Rows are reduced to one per state and day before any window, so a window holds at most a calendar's
+Rows are reduced to one per group and day before any window, so a window holds at most a calendar's
 worth of rows.
 """
 
@@ -74,6 +74,34 @@ def ad_age_profile(postings: DataFrame) -> DataFrame:
     return bands.select("state", "band", "postings", share.alias("share"), "mean_age")
 
 
+def ad_survival(postings: DataFrame, gone_after_days: int = 3) -> DataFrame:
+    """Per sector, the share of ads ``still_listed`` after each number of ``days``.
+
+    Sectors whose ads stay up longest find it hardest to fill them. An ad has ``ended`` if the
+    archive goes on for more than ``gone_after_days`` without it. The others may still be open, so
+    they only count as ``at_risk`` for as long as they were seen (the Kaplan-Meier estimate).
+    """
+    day = local_day("fetched_at")
+    ads = (
+        ad_sightings(postings)
+        .where("category IS NOT NULL")
+        .groupBy("category", "url")
+        .agg(F.min(day).alias("first_day"), F.max(day).alias("last_day"))
+    )
+    has_ended = F.datediff(postings.agg(F.max(day)).scalar(), "last_day") > gone_after_days
+    durations = (
+        ads.withColumns({"days": F.datediff("last_day", "first_day") + 1, "has_ended": has_ended})
+        .groupBy("category", "days")
+        .agg(F.count("*").alias("ads"), F.count_if("has_ended").alias("ended"))
+    )
+    sector = Window.partitionBy("category")
+    at_risk = F.sum("ads").over(sector.orderBy(F.desc("days"))).alias("at_risk")
+    staying = 1 - F.col("ended") / F.col("at_risk")
+    return durations.select("category", "days", at_risk, "ended").withColumn(
+        "still_listed", F.product(staying).over(sector.orderBy("days"))
+    )
+
+
 def _every_state_and_day(counts: DataFrame) -> DataFrame:
     states = counts.select("state").where("state IS NOT NULL").distinct()
     return repeat_for_each(states, counts.select("day").distinct())

@@ -7,6 +7,9 @@ from regionflow.operators.skew import lookup
 from regionflow.operators.towns import DESTINATION, ORIGIN
 from regionflow.workspace import materialize, materialize_and_measure
 
+# Each hop stores only the towns that it reaches; this often, they are gathered in one table.
+_HOPS_PER_SAVE = 10
+
 
 def steps_to_hubs(
     links: DataFrame, towns: DataFrame, openings: DataFrame, hubs: int = 10
@@ -18,18 +21,21 @@ def steps_to_hubs(
     """
     links = materialize(links.select(ORIGIN, DESTINATION))
     biggest = openings.orderBy(F.desc("job_openings"), "town_id").limit(hubs)
-    reached = materialize(biggest.selectExpr("town_id", "0 AS hops", "town_id AS hub_id"))
-    hops, growing = 0, True
-    while growing:
-        frontier = reached.where(F.col("hops") == hops).withColumnRenamed("town_id", DESTINATION)
+    start = biggest.select("town_id", F.lit(0).alias("hops"), F.col("town_id").alias("hub_id"))
+
+    frontier, size = materialize_and_measure(start, F.count("*"))
+    reached, hops = frontier, 0
+    while size:
         hops += 1
-        newly_reached = (
-            lookup(links, frontier, [DESTINATION], "inner")
+        targets = frontier.withColumnRenamed("town_id", DESTINATION)
+        one_further = (
+            lookup(links, targets, [DESTINATION], "inner")
             .groupBy(F.col(ORIGIN).alias("town_id"))
             .agg(F.lit(hops).alias("hops"), F.min("hub_id").alias("hub_id"))
             .join(reached, "town_id", "left_anti")
         )
-        reached, growing = materialize_and_measure(
-            reached.unionByName(newly_reached).hint("rebalance"), F.count_if(F.col("hops") == hops)
-        )
+        frontier, size = materialize_and_measure(one_further, F.count("*"))
+        reached = reached.unionByName(frontier)
+        if hops % _HOPS_PER_SAVE == 0:
+            reached = materialize(reached)
     return towns.select("town_id").join(reached, "town_id", "left")

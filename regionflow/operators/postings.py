@@ -11,7 +11,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from regionflow.functions.basics import array_total
-from regionflow.functions.json_values import is_absent, json_number, json_text, parse_object
+from regionflow.functions.json_values import (
+    is_absent,
+    json_number,
+    json_text,
+    json_whole,
+    parse_object,
+)
 from regionflow.operators.frames import evaluate_once, repeat_for_each
 from regionflow.operators.skew import lookup
 from regionflow.workspace import materialize
@@ -40,11 +46,12 @@ def read_responses(pages: DataFrame, with_results: bool = False) -> DataFrame:
     """Add each response's ``outcome`` and number of ``listings``, and on request its ``results``.
 
     A body is bad unless it is a JSON object, and empty unless that has a non-empty array of
-    results. Only an ok page has listings.
+    results. Only an ok page has listings. ``matches`` is the board's own count for the search.
     """
     status = F.col("status")
     element = "variant" if with_results else "struct<>"
-    reply = F.when(status < FIRST_ERROR_STATUS, parse_object("body", f"results array<{element}>"))
+    members = f"count variant, results array<{element}>"
+    reply = F.when(status < FIRST_ERROR_STATUS, parse_object("body", members))
     listings = F.zeroifnull(F.array_size("reply.results")).cast("bigint")
     outcome = (
         F.when(status.isNull(), "no_response")
@@ -53,7 +60,7 @@ def read_responses(pages: DataFrame, with_results: bool = False) -> DataFrame:
         .when(listings == 0, "empty")
         .otherwise("ok")
     )
-    added = {"listings": listings, "outcome": outcome}
+    added = {"listings": listings, "matches": json_whole("reply.count"), "outcome": outcome}
     if with_results:
         added["results"] = F.col("reply.results")
     return evaluate_once(pages, reply=reply).withColumns(added).drop("reply")

@@ -16,7 +16,9 @@ SMALL_GROUP_ROWS = 20_000
 # The most rows of a narrow table that one task is asked to hold in a hash table.
 HASHED_ROWS_PER_TASK = 2_000_000
 
+# Hot groups are looked for in this many hash buckets per partition, up to a fixed total.
 _BUCKETS_PER_PARTITION = 16
+_MAX_BUCKETS = 2**17
 
 
 def lookup(facts: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
@@ -189,7 +191,7 @@ def _in_hot_bucket(rows: DataFrame, keys: Sequence[str]) -> Column | None:
 
     Keys are counted in a fixed number of hash buckets, so the count shuffles next to nothing.
     """
-    partitions = shuffle_partitions(rows)
+    partitions = min(shuffle_partitions(rows), _MAX_BUCKETS // _BUCKETS_PER_PARTITION)
     bucket = F.pmod(F.xxhash64(*keys), F.lit(partitions * _BUCKETS_PER_PARTITION))
     sizes = dict(rows.groupBy(bucket).count().collect())
     limit = _fair_share(sum(sizes.values()), partitions)

@@ -69,3 +69,8 @@ def ad_churn_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 def ad_age_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each state's job supply is fresh or stale."""
     return trends.ad_age_profile(Tables(spark, data_dir)["job_postings"])
+
+
+def ad_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long the ads of each sector stay listed, allowing for those that are still open."""
+    return trends.ad_survival(Tables(spark, data_dir)["job_postings"])

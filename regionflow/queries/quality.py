@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from regionflow.analytics import census_quality, posting_quality
+from regionflow.analytics import census_quality, fetch_quality, posting_quality
 from regionflow.operators.flows import work_routes
 from regionflow.plans.ingest import screen_census_records
 from regionflow.sources.tables import Tables
@@ -21,9 +21,21 @@ def posting_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return posting_quality.field_profile(Tables(spark, data_dir)["job_postings"])
 
 
+def location_matching(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The postings' locations mapped to the gazetteer, to show the openings that no town gets."""
+    tables = Tables(spark, data_dir)
+    postings, towns, states = tables["job_postings"], tables["towns"], tables["search_states"]
+    return posting_quality.match_locations(postings, towns, states)
+
+
 def fetch_health_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily failure rates of board requests per state, and the listings lost to the cut-off."""
-    return posting_quality.fetch_health(Tables(spark, data_dir).documents("api_pages"))
+    return fetch_quality.fetch_health(Tables(spark, data_dir).documents("api_pages"))
+
+
+def search_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of the supply that the board announced for each state the searches really got."""
+    return fetch_quality.search_coverage(Tables(spark, data_dir).documents("api_pages"))
 
 
 def census_record_checks(

@@ -28,7 +28,7 @@ PAGE_SIZE = 50
 TIMEOUT_SECONDS = 10
 
 _RESPONSE = "run_id bigint, state string, status int, body string"
-_STORED = f"{_RESPONSE}, listings bigint, outcome string"
+_STORED = f"{_RESPONSE}, listings bigint, matches bigint, outcome string"
 
 
 @dataclass(frozen=True)
