@@ -1,14 +1,14 @@
 """Forecasting each state's daily openings a week ahead.
 
-The model is a mean for each weekday times a linear growth. It is fitted twice: to the state alone,
-and with the weekday pattern and the growth of all states together. A state's own fit counts to the
-extent that it differs from the pooled one by more than its noise explains, so small states borrow
-from the others and large or regular ones keep their own pattern.
+A state's weekday is forecast by its mean over past weeks, recent ones weighing most, carried
+forward by the growth of all states together. The seven values are then drawn towards the weekday
+pattern of all states, to the extent that noise can explain how they differ from it. So small states
+borrow from the others, while large or regular ones keep a pattern of their own.
 """
 
-from dataclasses import dataclass
 from datetime import date
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,27 +16,15 @@ from regionflow.functions.basics import total
 from regionflow.functions.clock import local_day
 from regionflow.workspace import materialize, materialize_and_measure
 
+# Each week weighs this much of the week after it.
+WEEKLY_DECAY = 0.7
 
-@dataclass(frozen=True)
-class _History:
-    """The weeks learned from. Numbered from their middle, mean and growth fit independently."""
+# A day is a burst, such as a batch delivered many times, above ``factor * usual + margin``.
+BURST_FACTOR = 2
+BURST_MARGIN = 10
 
-    weeks: int
-
-    @property
-    def ahead(self) -> float:
-        """The number of the week to forecast."""
-        return (self.weeks + 1) / 2
-
-    @property
-    def spread(self) -> float:
-        """The sum of the squared week numbers; a single week shows no growth whatever this is."""
-        return self.weeks * (self.weeks**2 - 1) / 12 or 1.0
-
-    @property
-    def noise_share(self) -> float:
-        """The variance of a fit's seven forecasts, per unit of its unexplained squares."""
-        return (1 / self.weeks + self.ahead**2 / (7 * self.spread)) / max(self.weeks - 1, 1)
+# A state's own weekday pattern starts to count once it stands out this many times from its noise.
+SIGNAL_TO_NOISE = 2
 
 
 def forecast_openings(postings: DataFrame, first_day: date, max_weeks: int = 8) -> DataFrame:
@@ -44,58 +32,77 @@ def forecast_openings(postings: DataFrame, first_day: date, max_weeks: int = 8)
 
     It is learned from the last ``max_weeks`` whole weeks before that day, or as many as there are.
     """
+    # The week to forecast is week 0, and weekdays are counted from its first day.
     offset = F.datediff(local_day("fetched_at"), F.lit(first_day))
+    calendar = [F.floor(offset / 7).alias("week"), F.pmod(offset, F.lit(7)).alias("weekday")]
     titled = postings.where("state IS NOT NULL AND title IS NOT NULL")
     daily, earliest = materialize_and_measure(
-        titled.groupBy("state", offset.alias("offset")).count(), F.min("offset")
+        titled.groupBy("state", *calendar).count(), F.min(F.col("week") * 7 + F.col("weekday"))
     )
-    history = _History(weeks=max(1, min(max_weeks, -(earliest or 0) // 7)))
-    weekdays = materialize(_weekday_sums(daily, history))
-    day = F.date_add(F.lit(first_day), "weekday").alias("day")
-    return _blend(weekdays, history).select("state", day, "actual", "last_week", "forecast")
-
-
-def _weekday_sums(daily: DataFrame, history: _History) -> DataFrame:
-    """Seven rows for each state with a past, with the sums over its history that a fit needs."""
-    week, count = F.floor(F.col("offset") / 7), F.col("count")
-    in_history = week.between(-history.weeks, -1)
-    sums = daily.groupBy("state", F.pmod("offset", F.lit(7)).alias("weekday")).agg(
-        total(count, week == 0).alias("actual"),
-        total(count, week == -1).alias("last_week"),
-        (total(count, in_history) / history.weeks).alias("mean"),
-        total(count * (week + history.ahead), in_history).alias("moment"),
-        total(F.pow(count, 2), in_history).alias("squares"),
+    weeks = max(1, min(max_weeks, -(earliest or 0) // 7))
+    history = materialize(_without_bursts(_history(daily, weeks)))
+
+    observed = daily.groupBy("state", "weekday").agg(
+        total("count", F.col("week") == 0).alias("actual"),
+        total("count", F.col("week") == -1).alias("last_week"),
     )
-    states = daily.where("offset < 0").select("state").distinct()
-    grid = states.withColumn("weekday", F.explode(F.lit(list(range(7)))))
-    return grid.join(sums, ["state", "weekday"], "left").fillna(0)
-
-
-def _pooled_pattern(weekdays: DataFrame, history: _History) -> list[float]:
-    """The forecast for each of the seven weekdays, per unit of a state's mean weekly openings."""
-    pooled = weekdays.groupBy("weekday").agg(F.sum("mean"), F.sum("moment"))
-    sums = sorted(pooled.collect())
-    level = sum(mean for _, mean, _ in sums) or 1.0
-    growth = sum(moment for _, _, moment in sums) / (history.spread * level)
-    return [mean / level * (1 + growth * history.ahead) for _, mean, _ in sums]
-
-
-def _blend(weekdays: DataFrame, history: _History) -> DataFrame:
-    """Add the ``forecast``: the state's own fit, drawn towards the pooled one."""
-    state = Window.partitionBy("state")
-    mean, moment, growth, own, pooled = map(F.col, ("mean", "moment", "growth", "own", "pooled"))
-    level = F.sum(mean).over(state)
-    fitted_growth = F.try_divide(F.sum(moment).over(state), level * history.spread)
-    pattern = F.lit(_pooled_pattern(weekdays, history)).cast("array<double>")
-
-    explained_by_growth = growth * mean * (2 * moment - growth * mean * history.spread)
-    unexplained = F.col("squares") - history.weeks * mean * mean - explained_by_growth
-    noise = F.sum(unexplained).over(state) * history.noise_share
-    difference = F.sum(F.pow(own - pooled, 2)).over(state)
-    borrowed = F.least(F.zeroifnull(F.try_divide(noise, difference)), F.lit(1.0))
+    day = F.date_add(F.lit(first_day), "weekday").alias("day")
+    compared = _forecasts(history, weeks).join(observed, ["state", "weekday"], "left").fillna(0)
+    return compared.select("state", day, "actual", "last_week", "forecast")
+
+
+def _history(daily: DataFrame, weeks: int) -> DataFrame:
+    """The ``count`` on every day of the last ``weeks``, for each state that has a past."""
     return (
-        weekdays.withColumn("growth", F.zeroifnull(fitted_growth))
-        .withColumn("own", mean * (1 + growth * history.ahead))
-        .withColumn("pooled", level * F.get(pattern, "weekday"))
-        .withColumn("forecast", F.greatest(own + borrowed * (pooled - own), F.lit(0.0)))
+        daily.where(F.col("week") < 0)
+        .select("state")
+        .distinct()
+        .withColumn("week", F.explode(F.sequence(F.lit(-weeks), F.lit(-1))))
+        .withColumn("weekday", F.explode(F.sequence(F.lit(0), F.lit(6))))
+        .join(daily, ["state", "week", "weekday"], "left")
+        .fillna(0)
+    )
+
+
+def _without_bursts(history: DataFrame) -> DataFrame:
+    """A burst stands out from both its week and its weekday, so steps and weekly peaks stay."""
+    usual = F.greatest(
+        F.median("count").over(Window.partitionBy("state", "week")),
+        F.median("count").over(Window.partitionBy("state", "weekday")),
+    )
+    is_burst = F.col("count") > BURST_FACTOR * usual + BURST_MARGIN
+    return history.withColumn("count", F.when(is_burst, usual).otherwise(F.col("count")))
+
+
+def _forecasts(history: DataFrame, weeks: int) -> DataFrame:
+    weights = WEEKLY_DECAY ** np.arange(weeks)[::-1]
+    weights /= weights.sum()
+    pattern, growth = _pooled_pattern_and_growth(history, weights)
+
+    # Weeks are negative, so they index the weights from the end.
+    weight = F.element_at(F.lit(weights.tolist()), F.col("week"))
+    weekdays = history.groupBy("state", "weekday").agg(
+        F.sum(weight * F.col("count")).alias("own"),
+        (F.var_samp("count") * float(weights @ weights)).alias("noise"),
     )
+    state, own = Window.partitionBy("state"), F.col("own")
+    gap = F.sum(own).over(state) * F.get(F.lit(pattern), "weekday") - own
+    noise_share = F.try_divide(F.sum("noise").over(state), F.sum(F.pow("gap", 2)).over(state))
+    borrowed = F.least(SIGNAL_TO_NOISE * noise_share, F.lit(1.0))
+    forecast = F.round((own + borrowed * F.col("gap")) * growth, 6)
+    return weekdays.withColumn("gap", gap).select("state", "weekday", forecast.alias("forecast"))
+
+
+def _pooled_pattern_and_growth(
+    history: DataFrame, weights: np.ndarray
+) -> tuple[list[float], float]:
+    """Each weekday's share of all openings, and next week's linear trend over the weighted mean."""
+    totals = np.zeros((len(weights), 7))
+    for week, weekday, count in history.groupBy("week", "weekday").sum("count").collect():
+        totals[week, weekday] = count
+    if not totals.any():
+        return [1 / 7] * 7, 1.0
+    weekly = totals.sum(axis=1)
+    trend = np.polyfit(np.arange(-len(weekly), 0), weekly, deg=min(1, len(weekly) - 1))
+    growth = max(trend[-1], 0.0) / (weights @ weekly)
+    return (totals.sum(axis=0) / totals.sum()).tolist(), float(growth)

@@ -3,7 +3,7 @@
 import math
 import statistics
 from collections import Counter, defaultdict
-from datetime import timedelta
+from datetime import datetime, time, timedelta
 
 import numpy as np
 import pytest
@@ -175,6 +175,20 @@ def test_the_forecast_beats_repeating_last_week(spark, data):
         assert np.abs(predicted - actual).sum() < np.abs(last_week - actual).sum()
 
 
+def test_regular_weeks_are_forecast_exactly_despite_a_burst(spark):
+    start = datetime.combine(FORECAST_FROM, time(6))
+    patterns = {"steady": [3, 3, 3, 3, 3, 3, 3], "peaked": [0, 0, 40, 0, 1, 0, 0]}
+    postings = [
+        {"state": state, "title": "", "fetched_at": start + timedelta(offset)}
+        for state, pattern in patterns.items()
+        for offset in range(-28, 7)
+        for _ in range(pattern[offset % 7])
+    ]
+    with_burst = frame(spark, "job_postings", postings + postings[:1] * 500)
+    result = records(forecast.forecast_openings(with_burst, FORECAST_FROM))
+    assert len(result) == 14 and all(row["forecast"] == row["actual"] for row in result)
+
+
 def test_the_forecast_does_not_see_its_own_week(spark, sample):
     postings = Tables(spark, sample.path)["job_postings"]
     past = postings.where(local_day("fetched_at") < F.lit(FORECAST_FROM))
