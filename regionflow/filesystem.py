@@ -1,4 +1,6 @@
-"""Questions about paths, answered by whichever Hadoop file system a path belongs to."""
+"""Paths on any file system that Spark can read, through Hadoop's file system interface."""
+
+import uuid
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -28,10 +30,13 @@ def qualified_uri(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toUri().toASCIIString()
 
 
-def remove_on_exit(spark: SparkSession, path: str) -> None:
-    """Have a folder that this application made removed when the application ends."""
+def make_temporary_folder(spark: SparkSession, parent: str) -> str:
+    """Make a new, empty folder inside ``parent``, which is removed when the application ends."""
+    path = f"{parent}/stage-{uuid.uuid4().hex}"
     file_system, location = _resolve(spark, path)
+    file_system.mkdirs(location)
     file_system.deleteOnExit(location)
+    return path
 
 
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:

@@ -65,8 +65,10 @@ def suggest_destinations(known: DataFrame, towns: DataFrame, k: int = 5) -> Data
     nearby = materialize(nearby)
     members = materialize(degrees.join(_neighbourhoods(degrees, nearby), "town_id"))
 
+    # Size estimates ignore how far the ranks multiply, so neither side may be broadcast by them.
+    rankings = _rankings(members, nearby).hint("merge")
     candidates = (
-        lookup(_ranks_to_try(members, k), _rankings(members, nearby), ["circle", "rank"], "inner")
+        lookup(_ranks_to_try(members, k), rankings, ["circle", "rank"], "inner")
         .where(BETWEEN_TOWNS)
         .groupBy(*_PAIR)
         .agg(F.max("score").alias("score"))

@@ -10,6 +10,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from regionflow.functions.basics import total
 from regionflow.functions.measures import advertised_pay
 from regionflow.models.titles import title_words, train_or_test
 from regionflow.operators.ads import earliest_sightings
@@ -17,15 +18,14 @@ from regionflow.operators.skew import lookup
 from regionflow.sources.tables import write_table
 from regionflow.workspace import materialize, materialize_and_measure
 
-# The most terms for which Spark ML solves a regression exactly in a single pass.
-VOCABULARY_SIZE = 4096
+# The commonest terms are used. With this many, Spark ML solves the regression exactly in one pass.
+VOCABULARY_SIZE = 2048
+
+RIDGE_PENALTY = 0.002
 
 # Pay further than this factor from its sector's median is taken for monthly pay or a typing error.
 PLAUSIBLE_FACTOR = 5
 
-# Each term's effect is drawn towards none as if by this many more ads.
-PRIOR_ADS = 2
-
 # The exponential of anything up to this size, of either sign, is a finite, positive double.
 _LARGEST_LOG = 700.0
 
@@ -39,21 +39,18 @@ class PayModel:
     @classmethod
     def fit(cls, ads: DataFrame, folder: str) -> "PayModel | None":
         """Learn from ads with a ``pay`` and store the model in ``folder``; None without ads."""
-        logged = ads.withColumn("log_pay", F.log("pay"))
-        medians = logged.groupBy("category").agg(F.percentile_approx("log_pay", 0.5).alias("usual"))
-        plausible = lookup(logged, medians, ["category"]).where(
-            F.abs(F.expr("log_pay - usual")) <= math.log(PLAUSIBLE_FACTOR)
-        )
-        examples, size = materialize_and_measure(
-            _with_terms(plausible).select("terms", "log_pay"), F.count("*")
-        )
+        # Ads with the same title, sector and state are one weighted example, which gives the same
+        # fit from far fewer rows.
+        kinds = _plausibly_paid(ads).groupBy("title", "category", "state")
+        means = kinds.agg(F.avg("log_pay").alias("log_pay"), F.count("*").alias("ads"))
+        examples, size = materialize_and_measure(_with_terms(means), total("ads"))
         if not size:
             return None
         vectorizer = CountVectorizer(
-            inputCol="terms", outputCol="features", vocabSize=VOCABULARY_SIZE, minDF=min(size, 3)
+            inputCol="terms", outputCol="features", vocabSize=VOCABULARY_SIZE
         )
         regression = LinearRegression(
-            labelCol="log_pay", solver="normal", regParam=PRIOR_ADS / size, standardization=False
+            labelCol="log_pay", weightCol="ads", solver="normal", regParam=RIDGE_PENALTY
         )
         stages = Pipeline(stages=[vectorizer, regression]).fit(examples)
         stages.write().overwrite().save(folder)
@@ -90,6 +87,16 @@ def impute_salaries(postings: DataFrame, test_from: datetime, out_dir: str) -> D
     return scored
 
 
+def _plausibly_paid(ads: DataFrame) -> DataFrame:
+    """The ads whose ``log_pay`` is near their sector's median, and so at least one per sector."""
+    logged = ads.withColumn("log_pay", F.log("pay"))
+    # In steps of a tenth there are few distinct values, so an exact median takes little memory.
+    median = F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY rint(log_pay * 10) / 10)")
+    medians = logged.groupBy("category").agg(median.alias("usual"))
+    deviation = F.abs(F.col("log_pay") - F.col("usual"))
+    return lookup(logged, medians, ["category"]).where(deviation <= math.log(PLAUSIBLE_FACTOR))
+
+
 def _with_terms(ads: DataFrame) -> DataFrame:
     """Every ad has the term ``ad:``, which keeps the vocabulary from being empty."""
     context = F.expr("array_compact(array('ad:', 'sector:' || category, 'state:' || state))")

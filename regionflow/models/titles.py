@@ -8,9 +8,12 @@ from regionflow.functions.clock import Time, utc_time
 
 
 def title_words(title: ColumnOrName) -> Column:
-    """The distinct lower-case words of a whole title; none for a null title."""
+    """The distinct lower-case words of a whole title; none for a null title.
+
+    A word starts with a letter. Bare numbers identify an ad and say nothing about the job.
+    """
     lowered = F.lower(F.coalesce(title, F.lit("")))
-    return F.array_distinct(F.regexp_extract_all(lowered, F.lit(r"[\p{L}\p{M}\p{N}]+"), 0))
+    return F.array_distinct(F.regexp_extract_all(lowered, F.lit(r"\p{L}[\p{L}\p{M}\p{N}]*"), 0))
 
 
 def train_or_test(test_from: Time) -> Column:

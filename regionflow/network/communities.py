@@ -2,8 +2,8 @@
 
 This is a parallel form of the Louvain method. It maximises modularity: the share of migrants who
 stay within their community, less the share that would if the same moves were paired at random.
-Nodes move to the neighbouring community that gains most, the communities become the nodes
-of a coarser graph, and the same is done to those until it no longer pays.
+Nodes move to the neighbouring community that gains most, the communities become the nodes of a
+coarser graph, and the same is done to those until it no longer pays.
 
 All nodes decide at once, so two neighbours could swap places for ever. Every sweep therefore holds
 some moves back: it allows either only those into a larger community, or a fixed share of them.
@@ -25,16 +25,17 @@ def migration_communities(
 ) -> DataFrame:
     """Each linked town's ``community_id`` (its smallest town) and ``community_towns``.
 
-    Coarsening stops after a level whose moves promise less modularity than ``min_gain``. The
+    Coarsening stops at a level whose first moves promise less modularity than ``min_gain``. The
     ``final_sweeps`` then let single towns leave the group that they were merged along with.
     """
     town_edges, all_weight = materialize_and_measure(undirected(links), total("weight"))
+    sweep = _Sweep(all_weight)
     edges, levels = town_edges, []
     while True:
         degrees = edges.groupBy("node").agg(F.sum("weight").alias("degree"))
-        nodes = degrees.withColumn("group", F.col("node"))
-        nodes, gain = _sweep(edges, nodes, all_weight, _into_larger_group())
-        nodes, _ = _sweep(edges, nodes, all_weight, _in_moving_share(seed=len(levels)))
+        alone = degrees.withColumns({"group": F.col("node"), "volume": F.col("degree")})
+        nodes, gain = sweep(edges, alone, _into_larger_group())
+        nodes, _ = sweep(edges, _with_volume(nodes), _in_moving_share(seed=len(levels)))
         levels.append(nodes)
         if gain < min_gain:
             break
@@ -42,56 +43,60 @@ def migration_communities(
 
     towns = materialize(levels[0].select("node", "degree").join(compose(levels), "node"))
     for seed in range(len(levels), len(levels) + final_sweeps):
-        towns, _ = _sweep(town_edges, towns, all_weight, _in_moving_share(seed))
+        towns, _ = sweep(town_edges, _with_volume(towns), _in_moving_share(seed))
     return name_groups(towns, "community")
 
 
-def _into_larger_group() -> Column:
-    return F.struct("best.volume", "best.group") > F.struct("volume", "group")
+class _Sweep:
+    """Moves nodes to their best neighbouring group, in graphs whose edges sum to ``all_weight``.
 
+    A group is worth the weight of a node's edges into it (its ``pull``), less what the group's
+    ``volume`` would attract at random.
+    """
 
-def _in_moving_share(seed: int) -> Column:
-    return F.pmod(F.xxhash64("node", F.lit(seed)), F.lit(100)) < _MOVING_PERCENT
-
+    def __init__(self, all_weight: int) -> None:
+        group, degree, volume = F.col("group"), F.col("degree"), F.col("volume")
+        share, is_own = degree / all_weight, F.col("other") == group
+        elsewhere = F.struct(
+            (F.col("pull") - F.col("other_volume") * share).alias("worth"),
+            F.col("other").alias("group"),
+            F.col("other_volume").alias("volume"),
+        )
+        best = F.max(F.when(~is_own, elsewhere))
+        own_worth = total("pull", is_own) - (volume - degree) * share
+        gain = 2 * (best["worth"] - own_worth) / all_weight
+
+        self._pull = total("weight", F.col("node") != F.col("neighbour")).alias("pull")
+        self._choice = [best.alias("best"), gain.alias("gain")]
+
+    def __call__(
+        self, edges: DataFrame, nodes: DataFrame, may_move: Column
+    ) -> tuple[DataFrame, float]:
+        """The nodes after those that gain and ``may_move`` have moved, and their promised gain."""
+        offers = nodes.select("node", "group", "volume").toDF("neighbour", "other", "other_volume")
+        choices = (
+            lookup(edges, offers, ["neighbour"])
+            .groupBy("node", "other", "other_volume")
+            .agg(self._pull)
+            .transform(lookup, nodes, ["node"])
+            .groupBy("node", "degree", "group", "volume")
+            .agg(*self._choice)
+        )
+        moves = (F.col("gain") > 0) & may_move
+        group = F.when(moves, F.col("best.group")).otherwise(F.col("group"))
+        moved = choices.withColumns({"group": group, "gain": F.when(moves, F.col("gain"))})
+        return materialize_and_measure(moved.drop("best", "volume"), total("gain"))
+
+
+def _with_volume(nodes: DataFrame) -> DataFrame:
+    """Add the ``volume`` of each node's group: the sum of its members' degrees."""
+    volumes = nodes.groupBy("group").agg(F.sum("degree").alias("volume"))
+    return lookup(nodes.select("node", "degree", "group"), volumes, ["group"])
 
-def _sweep(
-    edges: DataFrame, nodes: DataFrame, all_weight: int, may_move: Column
-) -> tuple[DataFrame, float]:
-    """Move each node that ``may_move`` to its best neighbouring group; also the promised gain."""
-    gain = 2 * (F.col("best.value") - F.col("value_here")) / all_weight
-    moves = (gain > 0) & may_move
-    moved = _choices(edges, nodes, all_weight).select(
-        "node",
-        "degree",
-        F.when(moves, F.col("best.group")).otherwise(F.col("group")).alias("group"),
-        F.when(moves, gain).alias("gain"),
-    )
-    return materialize_and_measure(moved, total("gain"))
 
+def _into_larger_group() -> Column:
+    return F.struct("best.volume", "best.group") > F.struct("volume", "group")
 
-def _choices(edges: DataFrame, nodes: DataFrame, all_weight: int) -> DataFrame:
-    """For each node, what its own group is worth to it (``value_here``) and the ``best`` other.
 
-    A group is worth the weight of the node's edges into it (its ``pull``), less what the group's
-    ``volume`` would attract at random.
-    """
-    volumes = nodes.groupBy("group").agg(F.sum("degree").alias("volume"))
-    members = lookup(nodes.select("node", "degree", "group"), volumes, ["group"])
-    neighbours = members.drop("degree").toDF("neighbour", "other", "other_volume")
-    pulls = (
-        lookup(edges, neighbours, ["neighbour"])
-        .groupBy("node", "other", "other_volume")
-        .agg(total("weight", F.col("node") != F.col("neighbour")).alias("pull"))
-    )
-    share, is_own = F.col("degree") / all_weight, F.col("other") == F.col("group")
-    elsewhere = F.struct(
-        (F.col("pull") - F.col("other_volume") * share).alias("value"),
-        F.col("other").alias("group"),
-        F.col("other_volume").alias("volume"),
-    )
-    value_here = total("pull", is_own) - (F.col("volume") - F.col("degree")) * share
-    return (
-        lookup(pulls, members, ["node"])
-        .groupBy("node", "degree", "group", "volume")
-        .agg(F.max(F.when(~is_own, elsewhere)).alias("best"), value_here.alias("value_here"))
-    )
+def _in_moving_share(seed: int) -> Column:
+    return F.pmod(F.xxhash64("node", F.lit(seed)), F.lit(100)) < _MOVING_PERCENT

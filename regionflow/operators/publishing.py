@@ -16,7 +16,7 @@ from regionflow.functions.markup import (
 )
 from regionflow.operators.frames import evaluate_once
 from regionflow.operators.saved_reports import headline_numbers
-from regionflow.operators.skew import lookup
+from regionflow.operators.skew import salted_join
 
 _SECTIONS = "summary variant, migration_flows variant, job_openings_by_state array<variant>"
 
@@ -91,8 +91,12 @@ def refresh_pages(
     ``blocks`` has at most one :func:`render_blocks` row per ``site_id``; its columns are added to
     the pages beside the ``action`` taken. A page without a block or without html is ``skipped``.
     """
-    targeted = pages.withColumn("target", F.when(F.isnotnull("html"), F.col("site_id")))
-    paired = lookup(targeted, blocks.withColumnRenamed("site_id", "target"), ["target"])
+    contents = F.struct(*blocks.drop("site_id").columns).alias("contents")
+    paired = (
+        salted_join(pages, blocks.select("site_id", contents), "site_id", "page_id", "left")
+        .withColumn("contents", F.when(F.isnotnull("html"), F.col("contents")))
+        .select(*pages.columns, "contents.*")
+    )
     has_block = F.isnotnull("block")
     # A block never holds a badge and is often most of the page, so the badges are done first.
     refreshed = upsert_block(refresh_badge("html", "badge_date", layout), "block", layout)
@@ -101,7 +105,7 @@ def refresh_pages(
             "action": F.when(has_block, upsert_action("html", layout)).otherwise("skipped"),
             "html": F.when(has_block, refreshed).otherwise(F.col("html")),
         }
-    ).drop("target", "block")
+    ).drop("block")
 
 
 def _state_count(entry: Column) -> Column:

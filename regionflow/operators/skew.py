@@ -1,5 +1,6 @@
 """Joins and ordered scans that stay parallel when one key holds a large share of the rows."""
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
@@ -10,8 +11,9 @@ from regionflow.functions.basics import ColumnOrName, as_column, total
 from regionflow.operators.frames import shuffle_partitions, spread_by
 from regionflow.workspace import materialize
 
-# A group of at most this many rows is never worth splitting.
+# A group of at most this many rows is not worth splitting; far fewer if a join multiplies them.
 SMALL_GROUP_ROWS = 20_000
+SMALL_FAN_OUT_ROWS = 500
 
 # The most rows of a narrow table that one task is asked to hold in a hash table.
 HASHED_ROWS_PER_TASK = 2_000_000
@@ -20,6 +22,9 @@ HASHED_ROWS_PER_TASK = 2_000_000
 _BUCKETS_PER_PARTITION = 16
 _MAX_BUCKETS = 2**17
 
+# Salts are hashed to partitions, so it takes several per partition to spread a key evenly.
+_SALTS_PER_SHARE = 8
+
 
 def lookup(facts: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``facts``, in which a key may be hot, to a ``table`` with few rows per key.
@@ -43,28 +48,31 @@ def repeated_lookup(facts: DataFrame, key: str) -> Callable[[DataFrame], DataFra
     sizes = facts.groupBy(key).count()
     keys, rows, largest = sizes.agg(F.count("*"), total("count"), F.max("count")).first()
     partitions = shuffle_partitions(facts)
-    if (largest or 0) > _fair_share(rows, partitions) or keys > HASHED_ROWS_PER_TASK * partitions:
+    has_hot_key = (largest or 0) > _fair_share(rows, partitions, SMALL_GROUP_ROWS)
+    if has_hot_key or keys > HASHED_ROWS_PER_TASK * partitions:
         return lambda table: lookup(facts, table, [key])
     return lambda table: facts.join(table.hint("shuffle_hash"), key, "left")
 
 
 def salted_join(
-    many: DataFrame, shared: DataFrame, key: str, rows_per_salt: int = 100
+    many: DataFrame, shared: DataFrame, key: str, salt_by: str, how: str = "inner"
 ) -> DataFrame:
-    """Give each row of ``many`` all the ``shared`` rows of its non-null ``key``.
+    """Give each row of ``many`` the ``shared`` rows of its ``key``, where those are many or large.
 
-    Such a join multiplies its rows, so adaptive execution, which only sees input sizes, would
-    leave a much-used key in one task. Instead each key gets salts in proportion to its rows in
-    ``many``, up to one per partition, and its shared rows are repeated for each salt.
+    Such a join multiplies its input, so adaptive execution, which only sees input sizes, would
+    leave a much-used key in one task. Instead the rows of a hot key are salted by their column
+    ``salt_by``, and its shared rows are repeated for each salt. The key must not be null.
     """
-    salts = F.least(F.ceil(F.count("*") / rows_per_salt), F.lit(shuffle_partitions(many)))
-    keys = many.groupBy(key).agg(salts.alias("_salts"))
-    own_salt = F.pmod(F.xxhash64(*many.columns), F.col("_salts"))
-    every_salt = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
-    salted = lookup(many, keys, [key]).withColumn("_salt", own_salt)
-    repeated = lookup(shared, keys, [key], "inner").withColumn("_salt", every_salt)
-    joined = spread_by(salted, key, "_salt").join(repeated.hint("merge"), [key, "_salt"])
-    return joined.drop("_salts", "_salt")
+    bucket, fair_shares = _hot_buckets(many, [key], SMALL_FAN_OUT_ROWS)
+    if not fair_shares:
+        return lookup(many, shared, [key], how)
+    counts = [math.ceil(shares * _SALTS_PER_SHARE) for shares in fair_shares.values()]
+    by_bucket = F.map_from_arrays(F.lit(list(fair_shares)).cast("array<bigint>"), F.lit(counts))
+    salts = F.coalesce(F.try_element_at(by_bucket, bucket), F.lit(1))
+
+    salted = many.withColumn("_salt", F.pmod(F.hash(salt_by), salts))
+    repeated = shared.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return spread_by(salted, key, "_salt").join(repeated, [key, "_salt"], how).drop("_salt")
 
 
 @dataclass(frozen=True)
@@ -96,14 +104,16 @@ class OrderedGroups:
         Finding the hot groups takes one pass over the keys. ``sized_by`` can stand in for that
         pass if it has the same keys and is cheaper to read.
         """
-        is_hot = _in_hot_bucket(rows if sized_by is None else sized_by, keys)
-        if is_hot is not None:
+        measured = rows if sized_by is None else sized_by
+        bucket, hot_buckets = _hot_buckets(measured, keys, SMALL_GROUP_ROWS)
+        if hot_buckets:
+            is_hot = bucket.isin(*hot_buckets)
             # No border can fall between copies, so they collapse before the cut.
             hot = rows.where(is_hot).distinct() if drop_copies else rows.where(is_hot)
             ranges = hot.repartitionByRange(shuffle_partitions(rows), *keys, *order)
             slices = materialize(ranges.withColumn("_slice", F.spark_partition_id() + 1))
             rows = rows.where(~is_hot).withColumn("_slice", F.lit(0)).unionByName(slices)
-        groups = cls(rows, keys, order, _is_sliced=is_hot is not None)
+        groups = cls(rows, keys, order, _is_sliced=bool(hot_buckets))
         return groups._without_copies() if drop_copies else groups
 
     @property
@@ -181,19 +191,21 @@ class OrderedGroups:
         return replace(self, _frame=joined.withColumn(name, result).drop("_inside", "_carry"))
 
 
-def _fair_share(rows: int, partitions: int) -> float:
+def _fair_share(rows: int, partitions: int, at_least: int) -> float:
     """The size above which a group would hold up the task that gets it."""
-    return max(rows / partitions, SMALL_GROUP_ROWS)
+    return max(rows / partitions, at_least)
 
 
-def _in_hot_bucket(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A condition that holds for all rows of hot groups and few others; None without any.
+def _hot_buckets(
+    rows: DataFrame, keys: Sequence[str], small_rows: int
+) -> tuple[Column, dict[int, float]]:
+    """The keys' hash bucket, and the size in fair shares of each bucket that exceeds one.
 
-    Keys are counted in a fixed number of hash buckets, so the count shuffles next to nothing.
+    A hot group makes its bucket hot and shares it with few other rows. The buckets are fixed in
+    number, so counting them shuffles and collects next to nothing.
     """
     partitions = min(shuffle_partitions(rows), _MAX_BUCKETS // _BUCKETS_PER_PARTITION)
     bucket = F.pmod(F.xxhash64(*keys), F.lit(partitions * _BUCKETS_PER_PARTITION))
     sizes = dict(rows.groupBy(bucket).count().collect())
-    limit = _fair_share(sum(sizes.values()), partitions)
-    hot_buckets = [number for number, size in sizes.items() if size > limit]
-    return bucket.isin(hot_buckets) if hot_buckets else None
+    limit = _fair_share(sum(sizes.values()), partitions, small_rows)
+    return bucket, {number: size / limit for number, size in sizes.items() if size > limit}

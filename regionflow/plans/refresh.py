@@ -61,7 +61,8 @@ def refresh_runs(inputs: RunInputs, outputs: RunOutputs) -> DataFrame:
 
     # Many runs share a census source, so each source is summed once and then handed to its runs.
     source_routes = route_totals(moves, by=["census_key"])
-    routes = salted_join(succeeded.select("run_id", "census_key"), source_routes, "census_key")
+    users = succeeded.select("run_id", "census_key")
+    routes = salted_join(users, source_routes, "census_key", salt_by="run_id")
     openings = openings_by_state(postings, by=["run_id"])
     flows = materialize(score_routes(routes.drop("census_key"), openings, by=["run_id"]))
 

@@ -70,8 +70,9 @@ def publish_site(
     if documents != 1:
         raise ValueError(f"a page takes one report document, but {documents} are readable")
 
-    pages = refresh_pages(tag_rows(read_page_files(spark, pages_path), site_id=0), block, layout)
-    files = pages.select("name", "html").union(block.select(F.lit(STAMP_FILE), "stamp"))
+    pages = tag_rows(read_page_files(spark, pages_path).toDF("page_id", "html"), site_id=0)
+    refreshed = refresh_pages(pages, block, layout).select("page_id", "html")
+    files = refreshed.union(block.select(F.lit(STAMP_FILE), "stamp"))
     # Storing the result first lets yesterday's published pages be today's input.
     write_named_files(materialize(files.toDF("name", "text")), f"{out_dir}/site")
 

@@ -11,7 +11,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from regionflow.filesystem import remove_on_exit
+from regionflow.filesystem import make_temporary_folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -30,15 +30,14 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """An unused path inside the shared folder."""
-    return f"{shared_folder(spark).rstrip('/')}/regionflow/{label}-{uuid.uuid4().hex}"
+    return f"{_own_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
 def materialize(frame: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute ``frame`` once into a table of its own, which lasts until the application ends."""
     spark = frame.sparkSession
-    path = new_folder(spark, "stage")
-    frame.write.parquet(path, mode="errorifexists", partitionBy=partition_by)
-    remove_on_exit(spark, path)
+    path = make_temporary_folder(spark, _own_folder(spark))
+    frame.write.parquet(path, mode="append", partitionBy=partition_by)
     return spark.read.schema(frame.schema).parquet(path)
 
 
@@ -47,3 +46,7 @@ def materialize_and_measure(frame: DataFrame, measure: Column) -> tuple[DataFram
     observation = Observation()
     stored = materialize(frame.observe(observation, measure.alias("value")))
     return stored, observation.get["value"]
+
+
+def _own_folder(spark: SparkSession) -> str:
+    return f"{shared_folder(spark).rstrip('/')}/regionflow"

@@ -68,7 +68,7 @@ class DataSet:
 
 def records(result: DataFrame | pa.Table) -> list[dict]:
     """The rows as dictionaries, in the order of the result."""
-    return (result.toArrow() if isinstance(result, DataFrame) else result).to_pylist()
+    return _as_arrow(result).to_pylist()
 
 
 def rows(result: DataFrame | pa.Table) -> list[tuple]:
@@ -76,9 +76,9 @@ def rows(result: DataFrame | pa.Table) -> list[tuple]:
     return sorted((tuple(record.values()) for record in records(result)), key=_sort_key)
 
 
-def assert_same(result: DataFrame, expected: pa.Table) -> None:
+def assert_same(result: DataFrame | pa.Table, expected: pa.Table) -> None:
     """Require equal column names, types and rows. Doubles may differ by summation order."""
-    actual = result.toArrow()
+    actual = _as_arrow(result)
     assert actual.column_names == expected.column_names
     assert actual.schema.types == expected.schema.types
     found, wanted = rows(actual), rows(expected)
@@ -123,6 +123,10 @@ def stop_at_commit(number: int, after: bool = False) -> Iterator[None]:
         yield
 
 
+def _as_arrow(result: DataFrame | pa.Table) -> pa.Table:
+    return result.toArrow() if isinstance(result, DataFrame) else result
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [(value is not None, value) for value in row if not isinstance(value, float)]
     nulls = [value is not None for value in row]

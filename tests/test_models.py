@@ -128,6 +128,14 @@ def test_pay_is_predicted_better_than_by_sector_medians(spark, data, out_dir):
     )
 
 
+@pytest.mark.parametrize("pays", [[100.0], [1.0, 1e9]])
+def test_pay_is_learned_from_any_training_ad(spark, out_dir, pays):
+    ads = frame(spark, "job_postings", [{"salary_min": pay} for pay in pays])
+    model = PayModel.fit(ads.withColumnRenamed("salary_min", "pay"), out_dir)
+    unseen = frame(spark, "job_postings", [{"title": "Cook", "category": "Food", "state": "A"}])
+    assert model.predict(unseen).first().predicted_pay == pytest.approx(pays[0])
+
+
 def test_locations_lie_nearest_to_their_own_centre(spark, data, out_dir):
     result = records(models.town_job_profiles(spark, data.path, out_dir))
     postings = [row for row in data.records("job_postings") if row["location"] and row["category"]]

@@ -14,7 +14,7 @@ from tests.support import assert_same, plan_of, rows
 @pytest.fixture
 def tiny_groups_are_hot(spark, monkeypatch):
     """Makes any group hot that holds over a fortieth of the rows."""
-    monkeypatch.setattr(skew, "_fair_share", lambda rows, partitions: rows / 40)
+    monkeypatch.setattr(skew, "_fair_share", lambda rows, *limits: rows / 40)
 
 
 @pytest.fixture
@@ -49,6 +49,7 @@ def test_sliced_windows_equal_plain_windows(facts):
     "name",
     [
         "ad_change_history",
+        "daily_refresh",
         "flow_matrix_balancing",
         "labour_market_areas",
         "report_route_changes",
@@ -59,6 +60,12 @@ def test_queries_are_exact_when_their_groups_are_split(spark, awkward, name):
     assert_same(named_queries()[name](spark, awkward.path), awkward.sql(sql_for(name)))
 
 
+def test_publishing_is_the_same_when_sites_are_salted(spark, awkward, request):
+    plain = rows(named_queries()["publish_dashboards"](spark, awkward.path))
+    request.getfixturevalue("tiny_groups_are_hot")
+    assert rows(named_queries()["publish_dashboards"](spark, awkward.path)) == plain
+
+
 def test_a_lookup_into_an_aggregate_lets_spark_split_the_hot_key(spark, facts):
     no_table_is_small = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -74,7 +81,7 @@ def test_a_lookup_into_an_aggregate_lets_spark_split_the_hot_key(spark, facts):
 def test_a_salted_join_spreads_a_much_used_key(spark, facts):
     many = facts.where("key IS NOT NULL")
     shared = spark.range(9).selectExpr("if(id < 3, 0, id) AS key", "id AS item")
-    joined = skew.salted_join(many, shared, "key")
+    joined = skew.salted_join(many, shared, "key", salt_by="id")
     assert rows(joined) == rows(many.join(shared, "key"))
     assert largest_task_share(joined) < 0.5
 
