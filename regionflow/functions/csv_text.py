@@ -81,4 +81,5 @@ def null_if_missing(field: ColumnOrName) -> Column:
 
 def normalized_name(header: ColumnOrName) -> Column:
     """A header name trimmed and in lower case, with an underscore for each space."""
-    return F.translate(F.lower(F.regexp_replace(header, r"(?U)\A\s+|\s+\z", "")), " ", "_")
+    trimmed = F.regexp_extract(header, r"(?sU)\S(?:.*\S)?", 0)
+    return F.translate(F.lower(trimmed), " ", "_")

@@ -53,7 +53,8 @@ def render_data_block(
 
 def replace_marked_block(html: ColumnOrName, block: ColumnOrName, start: str, end: str) -> Column:
     """Put ``block``, taken literally, in place of every span from ``start`` to the next ``end``."""
-    return F.regexp_replace(html, F.lit(_span(start, end)), _literal_replacement(block))
+    replacement = F.concat(F.lit("$1"), _literal_replacement(block))
+    return F.regexp_replace(html, F.lit(_next_span(start, end)), replacement)
 
 
 def insert_before_anchor(html: ColumnOrName, block: ColumnOrName, anchors: Sequence[str]) -> Column:
@@ -82,7 +83,7 @@ def upsert_action(html: ColumnOrName, layout: PageLayout = DEFAULT_LAYOUT) -> Co
     """
     html = as_column(html)
     preferred, last_resort = layout.anchors
-    has_span = html.rlike(_span(layout.start_marker, layout.end_marker))
+    has_span = html.rlike(_next_span(layout.start_marker, layout.end_marker))
     if_marked = F.when(has_span, "replaced").otherwise("unclosed")
     return (
         F.when(html.isNull(), "skipped")
@@ -140,8 +141,13 @@ def _verbatim(text: str) -> str:
     return r"\Q" + text.replace(r"\E", r"\E\\E\Q") + r"\E"
 
 
-def _span(start: str, end: str) -> str:
-    return f"(?s){_verbatim(start)}.*?{_verbatim(end)}"
+def _next_span(start: str, end: str) -> str:
+    """Matches on from the previous match: the text up to ``start`` as group 1, then the span.
+
+    If the next ``start`` has no ``end``, no later one is tried. That keeps the time linear in a
+    page full of unclosed markers.
+    """
+    return rf"(?s)\G(?>(.*?){_verbatim(start)}).*?{_verbatim(end)}"
 
 
 def _any_badge(layout: PageLayout) -> str:

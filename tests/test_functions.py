@@ -3,6 +3,7 @@
 import json
 from dataclasses import replace
 from datetime import datetime, timedelta, timezone
+from time import monotonic
 
 import numpy as np
 import pytest
@@ -113,6 +114,16 @@ def test_block_placement(check):
     check(upserted, cases)
 
 
+def test_many_unclosed_markers_do_not_take_quadratic_time(spark):
+    unclosed = F.repeat(F.lit(f"{START} "), 10_000)
+    html = F.concat(F.lit(f"{START}{END}"), unclosed)
+    started = monotonic()
+    replaced = markup.upsert_block(html, F.lit("7 new")) == F.concat(F.lit("7 new"), unclosed)
+    outcome = spark.range(1).select(replaced, markup.upsert_action(unclosed)).first()
+    assert outcome == (True, "unclosed")
+    assert monotonic() - started < 15
+
+
 def test_layout_texts_are_taken_literally(check):
     layout = replace(markup.DEFAULT_LAYOUT, initial_badge=r"(a+\E", badge_prefix="$1 \\")
     cases = {r"(a+\E, aa": "$1 \\02 May 2026, aa", "$1 \\31 Feb 1999": "$1 \\02 May 2026"}
