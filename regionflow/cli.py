@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 from regionflow.functions.markup import DEFAULT_LAYOUT
 from regionflow.operators.postings import MAX_PAGES
-from regionflow.plans.site import SiteSources, publish_site, refresh_site
+from regionflow.plans.site import DEFAULT_STAMP_FILE, SiteSources, publish_site, refresh_site
 from regionflow.queries import named_queries
 from regionflow.session import build_session
 from regionflow.sources.board import CREDENTIALS, HttpBoard, has_credentials
@@ -53,7 +53,7 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
     layout = replace(DEFAULT_LAYOUT, initial_badge=options.initial_badge)
-    publish_site(spark, options.pages, options.out, options.as_of, layout)
+    publish_site(spark, options.pages, options.out, options.as_of, layout, options.stamp_file)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -94,5 +94,6 @@ def _parser() -> argparse.ArgumentParser:
         default=DEFAULT_LAYOUT.initial_badge,
         help="the badge text of a page that has never been published",
     )
+    publish.add_argument("--stamp-file", default=DEFAULT_STAMP_FILE, help="gets the refresh time")
     publish.set_defaults(run=_publish)
     return parser

@@ -53,8 +53,11 @@ def render_data_block(
 
 def replace_marked_block(html: ColumnOrName, block: ColumnOrName, start: str, end: str) -> Column:
     """Put ``block``, taken literally, in place of every span from ``start`` to the next ``end``."""
-    replacement = F.concat(F.lit("$1"), _literal_replacement(block))
-    return F.regexp_replace(html, F.lit(_next_span(start, end)), replacement)
+    # No span can close after the last end marker. Leaving that tail out of the search keeps the
+    # time linear in a page full of unclosed markers.
+    tail = F.substring_index(html, end, -1)
+    head = F.left(html, F.length(html) - F.length(tail))
+    return F.concat(_replace_all(head, f"(?s){_verbatim(start)}.*?{_verbatim(end)}", block), tail)
 
 
 def insert_before_anchor(html: ColumnOrName, block: ColumnOrName, anchors: Sequence[str]) -> Column:
@@ -83,7 +86,8 @@ def upsert_action(html: ColumnOrName, layout: PageLayout = DEFAULT_LAYOUT) -> Co
     """
     html = as_column(html)
     preferred, last_resort = layout.anchors
-    has_span = html.rlike(_next_span(layout.start_marker, layout.end_marker))
+    after_start = F.instr(html, layout.start_marker) + len(layout.start_marker)
+    has_span = F.substr(html, after_start).contains(layout.end_marker)
     if_marked = F.when(has_span, "replaced").otherwise("unclosed")
     return (
         F.when(html.isNull(), "skipped")
@@ -99,7 +103,7 @@ def refresh_badge(
 ) -> Column:
     """Rewrite every initial or dated badge to show ``date``, a text like ``01 May 2026``."""
     badge = F.concat(F.lit(layout.badge_prefix), date)
-    return F.regexp_replace(html, F.lit(_any_badge(layout)), _literal_replacement(badge))
+    return _replace_all(html, _any_badge(layout), badge)
 
 
 def count_badges(html: ColumnOrName, layout: PageLayout = DEFAULT_LAYOUT) -> Column:
@@ -131,9 +135,9 @@ def _json_escape(character: str) -> str:
     return "".join(f"\\u{unit}" for unit in character.encode("utf-16-be").hex(" ", 2).split())
 
 
-def _literal_replacement(text: ColumnOrName) -> Column:
-    """A replacement for ``regexp_replace`` that inserts exactly ``text``."""
-    return F.regexp_replace(text, r"[\\$]", r"\\$0")
+def _replace_all(text: ColumnOrName, pattern: str, replacement: ColumnOrName) -> Column:
+    """Like ``regexp_replace``, but ``$`` and backslashes in the replacement mean themselves."""
+    return F.call_function("array_join", F.split(text, pattern), replacement)
 
 
 def _verbatim(text: str) -> str:
@@ -141,15 +145,6 @@ def _verbatim(text: str) -> str:
     return r"\Q" + text.replace(r"\E", r"\E\\E\Q") + r"\E"
 
 
-def _next_span(start: str, end: str) -> str:
-    """Matches on from the previous match: the text up to ``start`` as group 1, then the span.
-
-    If the next ``start`` has no ``end``, no later one is tried. That keeps the time linear in a
-    page full of unclosed markers.
-    """
-    return rf"(?s)\G(?>(.*?){_verbatim(start)}).*?{_verbatim(end)}"
-
-
 def _any_badge(layout: PageLayout) -> str:
     date = r"\p{Nd}{2} [\p{L}\p{Nd}_]{3} \p{Nd}{4}"
     return f"{_verbatim(layout.initial_badge)}|{_verbatim(layout.badge_prefix)}{date}"

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from regionflow.functions.basics import largest_first, total
 from regionflow.models.titles import title_words, train_or_test
 from regionflow.operators.ads import earliest_sightings
+from regionflow.operators.frames import spread_by
 from regionflow.operators.skew import lookup
 from regionflow.sources.tables import write_table
 from regionflow.workspace import materialize, materialize_and_measure
@@ -58,8 +59,9 @@ class SectorModel:
     def predict(self, ads: DataFrame) -> DataFrame:
         """Add the ``predicted`` sector of each ``title``. Each distinct title is scored once."""
         ads = _with_text(ads)
+        texts = spread_by(ads.select("text").distinct(), "text")
         sectors = (
-            lookup(_per_word(ads.select("text").distinct()), self.words, ["word"], "inner")
+            lookup(_per_word(texts), self.words, ["word"], "inner")
             .groupBy("text", "label")
             .agg(F.round(F.sum("weight"), 9).alias("score"))
             .groupBy("text")

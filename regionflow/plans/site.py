@@ -23,8 +23,7 @@ from regionflow.sources.page_files import read_page_files, write_named_files
 from regionflow.sources.report_files import read_report, read_report_bodies
 from regionflow.workspace import materialize, materialize_and_measure
 
-# The file beside the pages that holds the refresh stamp.
-STAMP_FILE = "last_updated.txt"
+DEFAULT_STAMP_FILE = "refreshed_at.txt"
 
 
 @dataclass(frozen=True)
@@ -63,8 +62,12 @@ def publish_site(
     out_dir: str,
     as_of: datetime,
     layout: PageLayout = DEFAULT_LAYOUT,
+    stamp_file: str = DEFAULT_STAMP_FILE,
 ) -> None:
-    """Put the report in ``out_dir`` into the HTML files at ``pages_path``, writing ``site``."""
+    """Put the report in ``out_dir`` into the HTML files at ``pages_path``.
+
+    The pages are written to ``site``, beside a ``stamp_file`` that holds the refresh time.
+    """
     rendered = render_blocks(read_report_bodies(spark, f"{out_dir}/report"), as_of, layout)
     block, documents = materialize_and_measure(tag_rows(rendered, site_id=0), F.count("*"))
     if documents != 1:
@@ -72,7 +75,7 @@ def publish_site(
 
     pages = tag_rows(read_page_files(spark, pages_path).toDF("page_id", "html"), site_id=0)
     refreshed = refresh_pages(pages, block, layout).select("page_id", "html")
-    files = refreshed.union(block.select(F.lit(STAMP_FILE), "stamp"))
+    files = refreshed.union(block.select(F.lit(stamp_file), "stamp"))
     # Storing the result first lets yesterday's published pages be today's input.
     write_named_files(materialize(files.toDF("name", "text")), f"{out_dir}/site")
 

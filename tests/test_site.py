@@ -67,7 +67,7 @@ def test_refresh_then_publish_twice(command, census_path, tmp_path):
     assert brute_force.without_spelling(html) == expected
     assert {file.name: file.read_bytes().decode() for file in (out / "site").iterdir()} == {
         "front page.html": html,
-        "last_updated.txt": "23 Aug 2026, 02:16 IST",
+        "refreshed_at.txt": "23 Aug 2026, 02:16 IST",
     }
 
 
