@@ -2,6 +2,8 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -103,12 +105,14 @@ def refresh_badge(
 ) -> Column:
     """Rewrite every initial or dated badge to show ``date``, a text like ``01 May 2026``."""
     badge = F.concat(F.lit(layout.badge_prefix), date)
-    return _replace_all(html, _any_badge(layout), badge)
+    dated, initial = _badge_patterns(layout)
+    return _replace_all(_replace_all(html, dated, badge), initial, badge)
 
 
 def count_badges(html: ColumnOrName, layout: PageLayout = DEFAULT_LAYOUT) -> Column:
     """How many badges :func:`refresh_badge` rewrites."""
-    return F.regexp_count(F.coalesce(html, F.lit("")), F.lit(_any_badge(layout)))
+    dated, initial = (F.regexp_count(html, F.lit(each)) for each in _badge_patterns(layout))
+    return F.zeroifnull(dated + initial)
 
 
 def latest_badge_date(html: ColumnOrName, layout: PageLayout = DEFAULT_LAYOUT) -> Column:
@@ -125,10 +129,14 @@ def latest_badge_date(html: ColumnOrName, layout: PageLayout = DEFAULT_LAYOUT) -
 
 def _inert(payload: ColumnOrName, layout: PageLayout) -> Column:
     """Equal JSON whose strings can neither end the script nor pass for a marker or a badge."""
-    reserved = (layout.start_marker, layout.end_marker, layout.initial_badge, layout.badge_prefix)
-    for text in ("<", *reserved):
-        payload = F.replace(payload, F.lit(text), F.lit(text[:-1] + _json_escape(text[-1])))
-    return payload
+    markers = (layout.start_marker, layout.end_marker)
+    reserved = ("<", *markers, layout.initial_badge, layout.badge_prefix)
+    escaped = payload = as_column(payload)
+    for text in reserved:
+        escaped = F.replace(escaped, F.lit(text), F.lit(text[:-1] + _json_escape(text[-1])))
+    # Searching is several times faster than replacing, and hardly any payload needs it.
+    is_affected = reduce(or_, [payload.contains(text) for text in reserved])
+    return F.when(is_affected, escaped).otherwise(payload)
 
 
 def _json_escape(character: str) -> str:
@@ -145,6 +153,7 @@ def _verbatim(text: str) -> str:
     return r"\Q" + text.replace(r"\E", r"\E\\E\Q") + r"\E"
 
 
-def _any_badge(layout: PageLayout) -> str:
+def _badge_patterns(layout: PageLayout) -> tuple[str, str]:
+    """A dated and an initial badge. Apart, each starts with fixed text, which is found quickly."""
     date = r"\p{Nd}{2} [\p{L}\p{Nd}_]{3} \p{Nd}{4}"
-    return f"{_verbatim(layout.initial_badge)}|{_verbatim(layout.badge_prefix)}{date}"
+    return _verbatim(layout.badge_prefix) + date, _verbatim(layout.initial_badge)

@@ -97,15 +97,16 @@ def refresh_pages(
         .withColumn("contents", F.when(F.isnotnull("html"), F.col("contents")))
         .select(*pages.columns, "contents.*")
     )
-    has_block = F.isnotnull("block")
+    html, has_block = F.col("html"), F.isnotnull("block")
+    action = F.when(has_block, upsert_action(html, layout)).otherwise("skipped")
+    dated = F.when(has_block, refresh_badge(html, "badge_date", layout)).otherwise(html)
+    with_block = F.when(has_block, upsert_block(html, "block", layout)).otherwise(html)
     # A block never holds a badge and is often most of the page, so the badges are done first.
-    refreshed = upsert_block(refresh_badge("html", "badge_date", layout), "block", layout)
-    return paired.withColumns(
-        {
-            "action": F.when(has_block, upsert_action("html", layout)).otherwise("skipped"),
-            "html": F.when(has_block, refreshed).otherwise(F.col("html")),
-        }
-    ).drop("block")
+    return (
+        paired.withColumns({"action": action, "html": dated})
+        .withColumn("html", with_block)
+        .drop("block")
+    )
 
 
 def _state_count(entry: Column) -> Column:
