@@ -2,7 +2,7 @@
 
 import argparse
 import inspect
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import UTC, datetime
 
@@ -22,12 +22,15 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run the command that ``arguments``, or else the process's own, ask for."""
     options = _parser().parse_args(arguments)
     if options.command == "list":
-        for name, query in sorted(named_queries().items()):
-            print(f"{name:28}{inspect.getdoc(query).splitlines()[0]}")
+        print("\n".join(_describe(query) for _, query in sorted(named_queries().items())))
     else:
         options.run(build_session(options.local), options)
 
 
+def _describe(query: Callable) -> str:
+    return f"{query.__name__:28}{inspect.getdoc(query).splitlines()[0]}"
+
+
 def _run_query(spark: SparkSession, options: argparse.Namespace) -> None:
     query = named_queries()[options.name]
     has_outputs = "out_dir" in inspect.signature(query).parameters

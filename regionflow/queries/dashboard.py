@@ -9,46 +9,72 @@ from regionflow.sources.tables import Tables
 
 
 def overview_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The four headline numbers: openings, routes, migrants and destination states."""
+    """The four headline numbers: openings, routes, migrants and destination states.
+
+    There is always exactly one row. Every posting counts as an opening here, whatever it lacks.
+    """
     tables = Tables(spark, data_dir)
     return reports.summarize(work_routes(tables["migration_records"]), tables["job_postings"])
 
 
 def job_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The overview's openings by state: the total of each state's sector counts."""
+    """The overview's openings by state: the total of each state's sector counts.
+
+    Postings without a category are left out, as they are on the heat map.
+    """
     return reports.job_hotspots(_sector_counts(spark, data_dir))
 
 
 def openings_by_state_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The postings of each state and sector, largest count first."""
+    """The postings of each state and sector, largest count first.
+
+    This is the list that the report hands to the heat map. Postings without a title count.
+    """
     return reports.sort_category_counts(_sector_counts(spark, data_dir))
 
 
 def top_routes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten largest work routes, with the job supply at their destinations."""
+    """The ten largest work routes, with the job supply at their destinations.
+
+    Ties go by origin, then destination.
+    """
     tables = Tables(spark, data_dir)
     largest = dashboard.top_routes(work_routes(tables["migration_records"]))
     return dashboard.with_destination_pressure(largest, tables["job_postings"])
 
 
 def arc_map_flows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The routes of high and medium volume, with map points at both ends."""
+    """The routes of high and medium volume, with map points at both ends.
+
+    An arc is ``drawable`` if it joins two different states that both have a point. The others stay,
+    so that totals still add up.
+    """
     tables = Tables(spark, data_dir)
     return dashboard.map_arcs(work_routes(tables["migration_records"]), tables["search_states"])
 
 
 def chord_flows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The work flows among the twelve busiest states."""
+    """The work flows among the twelve busiest states.
+
+    States are ranked by the migrants that they send and receive. Moves within a state do not count.
+    """
     return dashboard.chord_flows(work_routes(Tables(spark, data_dir)["migration_records"]))
 
 
 def job_density(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each state's openings and share, for every sector and for all sectors."""
+    """Each state's openings and share, for every sector and for all sectors.
+
+    A null ``category`` stands for all sectors. Within each category the states' shares add up to 1.
+    """
     return dashboard.job_density(_sector_counts(spark, data_dir))
 
 
 def job_heatmap_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Openings per map cell and sector, at cell sizes of 25, 100 and 400 km."""
+    """Openings per map cell and sector, at cell sizes of 25, 100 and 400 km.
+
+    A posting lies at the town that its location names exactly. Those that name no town on the map
+    are left out.
+    """
     tables = Tables(spark, data_dir)
     return dashboard.heatmap_grid(tables["job_postings"], tables["towns"])
 

@@ -13,12 +13,19 @@ from regionflow.workspace import new_folder
 
 
 def ads_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The table of current ads, merged together from the postings in the order they landed."""
+    """The table of current ads, merged together from the postings in the order they landed.
+
+    Each ad shows its latest sighting, so a late older row never overwrites a newer one. The result
+    does not depend on how the batches are cut or repeated.
+    """
     return upsert_ads(Tables(spark, data_dir)["job_postings"], out_dir or new_folder(spark, "ads"))
 
 
 def ad_change_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Each version of an ad's title, sector and pay, with the time that it was valid."""
+    """Each version of an ad's title, sector and pay, with the time that it was valid.
+
+    A return to earlier values is a new version. The current version has no ``valid_to``.
+    """
     postings = Tables(spark, data_dir)["job_postings"]
     return write_ad_history(postings, out_dir or new_folder(spark, "ad-history"))
 
@@ -26,26 +33,42 @@ def ad_change_history(spark: SparkSession, data_dir: str, out_dir: str | None =
 def daily_flows_backfill(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """The flow table as it stood on every day with postings."""
+    """The flow table as it stood on every day with postings.
+
+    A day sets all census deliveries up to then against that day's postings alone. Days that are
+    already written are not computed again.
+    """
     tables = Tables(spark, data_dir)
     out_dir = out_dir or new_folder(spark, "flow-history")
     return backfill_flows(tables["job_postings"], tables["migration_records"], out_dir)
 
 
 def town_routes_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Town route totals, with each census delivery added exactly once."""
+    """Town route totals, with each census delivery added exactly once.
+
+    Deliveries add to each other, so one applied twice would inflate the totals for good.
+    ``last_change`` is what a route's latest delivery added.
+    """
     records = Tables(spark, data_dir)["migration_records"]
     return merge_deliveries(records, out_dir or new_folder(spark, "town-routes"))
 
 
 def stream_page_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Each search's kept pages and counts, from a stream of board responses in any order."""
+    """Each search's kept pages and counts, from a stream of board responses in any order.
+
+    A search is ``waiting`` while its next page may still land, and otherwise ``stopped`` or
+    ``capped``.
+    """
     table = SearchProgress(spark, out_dir or new_folder(spark, "searches"))
     return table.catch_up(Tables(spark, data_dir).stream("api_pages"))
 
 
 def stream_run_health(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The health of each run's first hour, from streams of runs and of responses."""
+    """The health of each run's first hour, from streams of runs and of responses.
+
+    A run with credentials is ``silent`` without requests, ``failing`` if at least a tenth of them
+    fail, and otherwise ``healthy``.
+    """
     tables = Tables(spark, data_dir)
     table = RunHealth(spark, out_dir or new_folder(spark, "run-health"))
     return table.catch_up(tables.stream("refresh_runs"), tables.stream("api_pages"))
@@ -54,13 +77,21 @@ def stream_run_health(spark: SparkSession, data_dir: str, out_dir: str | None =
 def stream_daily_openings(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Daily openings per state and sector, from a stream of postings with late and double rows."""
+    """Daily openings per state and sector, from a stream of postings with late and double rows.
+
+    A sighting counts once, on the day that it was fetched. ``late_openings`` are those that took
+    over an hour to land.
+    """
     table = DailyOpenings(spark, out_dir or new_folder(spark, "daily-openings"))
     return table.catch_up(Tables(spark, data_dir).stream("job_postings"))
 
 
 def stream_ad_spells(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The spells over which each ad stayed listed, from a stream of postings."""
+    """The spells over which each ad stayed listed, from a stream of postings.
+
+    A gap of more than 72 hours starts a new spell. A late sighting may lengthen a spell or unite
+    two.
+    """
     table = AdSpells(spark, out_dir or new_folder(spark, "ad-spells"))
     return table.catch_up(Tables(spark, data_dir).stream("job_postings"))
 
@@ -68,7 +99,11 @@ def stream_ad_spells(spark: SparkSession, data_dir: str, out_dir: str | None = N
 def stream_flow_pressure(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """The flow table, from streams of postings and of census records."""
+    """The flow table, from streams of postings and of census records.
+
+    Once both streams are read to their end it equals the batch flow table, in whatever order the
+    rows came.
+    """
     tables = Tables(spark, data_dir)
     table = FlowPressure(spark, out_dir or new_folder(spark, "live-flows"))
     return table.catch_up(tables.stream("job_postings"), tables.stream("migration_records"))
@@ -77,6 +112,10 @@ def stream_flow_pressure(
 def stream_latest_report(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Each site's headline numbers and refresh stamp, from a stream of saved reports."""
+    """Each site's headline numbers and refresh stamp, from a stream of saved reports.
+
+    They come from the site's latest readable report. An older or unreadable one that arrives
+    afterwards changes none of them.
+    """
     table = LatestReports(spark, out_dir or new_folder(spark, "latest-reports"))
     return table.catch_up(Tables(spark, data_dir).stream("report_files"))

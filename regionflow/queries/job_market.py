@@ -10,67 +10,113 @@ from regionflow.workspace import new_folder
 
 
 def distinct_ad_pressure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each destination's migration pressure with every ad counted once, beside the raw one."""
+    """Each destination's migration pressure with every ad counted once, beside the raw one.
+
+    The archive lists an ad every time that it is seen, which makes the supply look larger and the
+    pressure lower than they are.
+    """
     tables = Tables(spark, data_dir)
     return job_market.distinct_ad_pressure(tables["migration_records"], tables["job_postings"])
 
 
 def sector_pressure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sectors that each state specialises in, and its arriving workers per opening in each."""
+    """The sectors that each state specialises in, and its arriving workers per opening in each.
+
+    A ``specialisation`` above 1 means that the sector has a larger share in the state than in the
+    country.
+    """
     tables = Tables(spark, data_dir)
     return job_market.sector_pressure(tables["job_postings"], tables["migration_records"])
 
 
 def top_employers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five biggest advertisers in each state, and how concentrated its job supply is."""
+    """The five biggest advertisers in each state, and how concentrated its job supply is.
+
+    Employers are compared without case and outer spaces, by their distinct ads. ``concentration``
+    sums the squared shares of all the state's employers.
+    """
     return job_market.top_employers(Tables(spark, data_dir)["job_postings"])
 
 
 def cross_state_ads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ads that the searches for two different states both returned."""
+    """The ads that the searches for two different states both returned.
+
+    Such ads count as supply in both states. ``overlap`` is their share of the ads in either.
+    """
     return job_market.cross_state_ads(Tables(spark, data_dir)["job_postings"])
 
 
 def approx_distinct_ads(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Estimated distinct ads and employers per state and week, with all totals."""
+    """Estimated distinct ads and employers per state and week, with all totals.
+
+    One small sketch is stored per state and week. Totals, marked by a null state or week, are
+    merged from those without reading the postings again.
+    """
     postings = Tables(spark, data_dir)["job_postings"]
     sketches = write_weekly_sketches(postings, out_dir or new_folder(spark, "sketches"))
     return estimate_totals(sketches)
 
 
 def salary_by_state_sector(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact quartiles of advertised pay per state and sector, counting each ad once."""
+    """Exact quartiles of advertised pay per state and sector, counting each ad once.
+
+    An ad counts as it was last seen. Its pay is the middle of its salary range, if that is positive
+    and in order.
+    """
     return pay.pay_quantiles(Tables(spark, data_dir)["job_postings"])
 
 
 def approx_salary_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate low, middle and high advertised pay for every location."""
+    """Approximate low, middle and high advertised pay for every location.
+
+    Each of the 10th, 50th and 90th percentiles is a pay that occurs, well within 1% of its rank.
+    """
     return pay.approximate_pay_quantiles(Tables(spark, data_dir)["job_postings"])
 
 
 def route_wage_gap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Advertised pay at both ends of each work route, compared sector by sector."""
+    """Advertised pay at both ends of each work route, compared sector by sector.
+
+    A ``pay_ratio`` above 1 means that the destination's jobs pay more there than the same mix would
+    at the origin.
+    """
     tables = Tables(spark, data_dir)
     return pay.route_wage_gap(work_routes(tables["migration_records"]), tables["job_postings"])
 
 
 def openings_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily openings per state, with a seven-day mean and the change from a week before."""
+    """Daily openings per state, with a seven-day mean and the change from a week before.
+
+    Every state has a row for every day that has any posting, so a quiet day shows as 0 instead of a
+    gap.
+    """
     return trends.openings_trend(Tables(spark, data_dir)["job_postings"])
 
 
 def ad_churn_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ads that appeared, stayed and vanished in each state from one day to the next."""
+    """The ads that appeared, stayed and vanished in each state from one day to the next.
+
+    A day is compared with the last earlier one on which any state was fetched. An ad that comes
+    back after a gap appears anew.
+    """
     return trends.ad_churn(Tables(spark, data_dir)["job_postings"])
 
 
 def ad_age_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each state's job supply is fresh or stale."""
+    """How much of each state's job supply is fresh or stale.
+
+    Age runs from the date that ``created`` starts with to the fetch. Up to 7 days is ``fresh`` and
+    up to 30 ``recent``.
+    """
     return trends.ad_age_profile(Tables(spark, data_dir)["job_postings"])
 
 
 def ad_survival(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long the ads of each sector stay listed, allowing for those that are still open."""
+    """How long the ads of each sector stay listed, allowing for those that are still open.
+
+    ``still_listed`` is the estimated share of ads that last longer than ``days``. Sectors where it
+    falls slowly find vacancies hard to fill.
+    """
     return trends.ad_survival(Tables(spark, data_dir)["job_postings"])

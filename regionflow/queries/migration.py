@@ -10,65 +10,112 @@ from regionflow.sources.tables import Tables
 
 
 def town_flows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The flow table at town level."""
+    """The flow table at town level.
+
+    A town's openings are the titled postings at exactly its location. Towns that the gazetteer
+    lacks keep their routes and have no openings.
+    """
     tables = Tables(spark, data_dir)
     return towns.town_flows(tables["migration_records"], tables["towns"], tables["job_postings"])
 
 
 def state_migration_balance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each state's work inflow, outflow and net migration beside its job supply."""
+    """Each state's work inflow, outflow and net migration beside its job supply.
+
+    Moves within the state are counted apart, as ``internal``, so ``net`` adds up to 0 over all
+    states.
+    """
     tables = Tables(spark, data_dir)
     return migration.state_balance(work_routes(tables["migration_records"]), tables["job_postings"])
 
 
 def top_origins_per_town(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three towns that send each town most work migrants."""
+    """The three towns that send each town most work migrants.
+
+    ``share`` is of the town's whole inflow, and so shows how much it depends on a few places.
+    """
     return migration.top_origins(_links(spark, data_dir))
 
 
 def corridor_balance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flow, counterflow and one-sidedness for every pair of towns that exchange workers."""
+    """Flow, counterflow and one-sidedness for every pair of towns that exchange workers.
+
+    ``one_sidedness`` is the net flow over the total of both directions: 0 for an even exchange and
+    1 for a one-way drain.
+    """
     return migration.corridor_balance(Tables(spark, data_dir)["migration_records"])
 
 
 def migration_reason_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All migration by destination, reason and sex, with subtotals."""
+    """All migration by destination, reason and sex, with subtotals.
+
+    It puts moves for work beside those for other reasons. ``level`` tells a subtotal from a state
+    or reason that is itself null.
+    """
     return migration.reason_rollup(Tables(spark, data_dir)["migration_records"])
 
 
 def migration_distance_bands(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far people move for work and for other reasons, by destination state."""
+    """How far people move for work and for other reasons, by destination state.
+
+    Distance is the straight line between the two towns. Records whose towns are not both on the map
+    are in the band ``unknown``.
+    """
     tables = Tables(spark, data_dir)
     return migration.distance_bands(tables["migration_records"], tables["towns"])
 
 
 def heavy_town_routes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The town routes that carry at least a thousandth of all work migrants."""
+    """The town routes that carry at least a thousandth of all work migrants.
+
+    Only positive counts are used. The sizes are exact, although the many light routes are never
+    summed one by one.
+    """
     return migration.heavy_routes(Tables(spark, data_dir)["migration_records"])
 
 
 def town_attraction_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Towns scored by where chains of work migration lead."""
+    """Towns scored by where chains of work migration lead.
+
+    The score is weighted PageRank, to within 0.1%, and adds up to 1. A town that draws its workers
+    from other magnets scores higher than its ``inflow`` suggests.
+    """
     return attraction.attraction_rank(_links(spark, data_dir))
 
 
 def labour_market_areas(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Towns grouped into areas that strong, short-distance work migration ties together."""
+    """Towns grouped into areas that strong, short-distance work migration ties together.
+
+    A tie is a link of under 50 km that takes at least 5% of its origin's outflow. An area is named
+    by its smallest town id.
+    """
     return areas.labour_market_areas(_links(spark, data_dir), Tables(spark, data_dir)["towns"])
 
 
 def migration_basins(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The centre that each town's main destinations finally lead to."""
+    """The centre that each town's main destinations finally lead to.
+
+    A town's parent is its main destination, if that draws more migrants than the town itself.
+    ``depth`` counts the steps to a town without a parent.
+    """
     return areas.migration_basins(_links(spark, data_dir))
 
 
 def migration_communities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Towns split into communities that exchange far more workers within than without."""
+    """Towns split into communities that exchange far more workers within than without.
+
+    Unlike labour market areas, communities need no distance or threshold: they are found by
+    maximising modularity. Each is named by its smallest town id.
+    """
     return communities.migration_communities(_links(spark, data_dir))
 
 
 def steps_to_job_hubs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many moves along existing routes take each town to one of the ten biggest job hubs."""
+    """How many moves along existing routes take each town to one of the ten biggest job hubs.
+
+    Links are followed in their own direction, however far. Both columns are null for a town that is
+    cut off from every hub.
+    """
     tables = Tables(spark, data_dir)
     gazetteer = tables["towns"]
     openings = towns.town_openings(gazetteer, tables["job_postings"])
@@ -76,7 +123,11 @@ def steps_to_job_hubs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flow_matrix_balancing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Town flows rebalanced towards current openings, with every origin keeping its outflow."""
+    """Town flows rebalanced towards current openings, with every origin keeping its outflow.
+
+    It answers where migrants would go if they followed the jobs along the routes that exist. The
+    result is that of ten passes of proportional fitting.
+    """
     tables = Tables(spark, data_dir)
     openings = towns.town_openings(tables["towns"], tables["job_postings"])
     return balancing.balance_flows(_links(spark, data_dir), openings)

@@ -10,7 +10,11 @@ from regionflow.workspace import new_folder
 
 
 def gravity_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Each town link's migrants against what population, distance and job supply predict."""
+    """Each town link's migrants against what population, distance and job supply predict.
+
+    The model is a least-squares fit of the logarithms. An ``excess_ratio`` far from 1 points to
+    ties or barriers that size and distance do not explain.
+    """
     tables = Tables(spark, data_dir)
     towns, links = tables["towns"], town_links(tables["migration_records"])
     openings = town_openings(towns, tables["job_postings"])
@@ -18,31 +22,50 @@ def gravity_model(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 
 def sector_classifier(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """A sector for every titled ad, learned from the titles of earlier ads."""
+    """A sector for every titled ad, learned from the titles of earlier ads.
+
+    This lets ads without a usable category join the heat map. Later labelled ads are held out, and
+    the stored accuracy is measured on them.
+    """
     postings = Tables(spark, data_dir)["job_postings"]
     out_dir = out_dir or new_folder(spark, "sectors")
     return sectors.classify_sectors(postings, TEST_ADS_FROM, out_dir)
 
 
 def salary_imputation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Estimated pay for every ad, learned from the title, sector and state of earlier ads."""
+    """Estimated pay for every ad, learned from the title, sector and state of earlier ads.
+
+    This fills in the ads that state no usable salary. Later priced ads are held out, and the stored
+    error is measured on them.
+    """
     postings = Tables(spark, data_dir)["job_postings"]
     return salaries.impute_salaries(postings, TEST_ADS_FROM, out_dir or new_folder(spark, "pay"))
 
 
 def town_job_profiles(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Locations in five clusters by the sector mix of their ads."""
+    """Locations in five clusters by the sector mix of their ads.
+
+    Locations need at least ten postings. ``distance`` from the cluster's centre shows how typical
+    of its kind a labour market is.
+    """
     postings = Tables(spark, data_dir)["job_postings"]
     return job_profiles.cluster_locations(postings, out_dir or new_folder(spark, "job-profiles"))
 
 
 def openings_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each state's daily openings forecast a week ahead, beside what followed."""
+    """Each state's daily openings forecast a week ahead, beside what followed.
+
+    Only days before that week are learned from. ``last_week`` is the naive forecast to beat.
+    """
     return forecast.forecast_openings(Tables(spark, data_dir)["job_postings"], FORECAST_FROM)
 
 
 def emerging_route_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five destinations that each town's workers are likeliest to start moving to."""
+    """The five destinations that each town's workers are likeliest to start moving to.
+
+    Only earlier deliveries are learned from. ``hit`` says whether the later ones did bring the
+    route.
+    """
     tables = Tables(spark, data_dir)
     return emerging_routes.predict_new_routes(
         tables["migration_records"], tables["towns"], TEST_ROUTES_FROM

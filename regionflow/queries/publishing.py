@@ -18,7 +18,11 @@ from regionflow.workspace import new_folder
 
 
 def publish_dashboards(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Put each site's latest readable report into all its pages and date their badges."""
+    """Put each site's latest readable report into all its pages and date their badges.
+
+    There is one row per page. ``action`` says where the data block went, or that the page was
+    ``skipped`` for want of a report or of html. Publishing again changes nothing.
+    """
     tables = Tables(spark, data_dir)
     out_dir = out_dir or new_folder(spark, "publish")
     pages = publish.publish_dashboards(
@@ -31,7 +35,11 @@ def publish_dashboards(spark: SparkSession, data_dir: str, out_dir: str | None =
 def refresh_and_publish(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Refresh every run, then publish each site's newest successful run to its pages."""
+    """Refresh every run, then publish each site's newest successful run to its pages.
+
+    This is the whole scheduled workflow. Its two stages meet only in the written reports, and each
+    page is stamped with the start of the run that it shows.
+    """
     tables = Tables(spark, data_dir)
     outputs = RunOutputs(out_dir or new_folder(spark, "workflow"))
     pages = publish.refresh_and_publish(RunInputs.read(tables), tables["dashboard_pages"], outputs)
@@ -39,7 +47,10 @@ def refresh_and_publish(
 
 
 def read_report_flows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The flows in the saved reports as typed rows; unreadable reports go to a quarantine."""
+    """The flows in the saved reports as typed rows; unreadable reports go to a quarantine.
+
+    Nothing is recomputed. A value of the wrong type is null and does not spoil the rest of its row.
+    """
     reports = _reports(spark, data_dir)
     out_dir = out_dir or new_folder(spark, "reports")
     write_table(saved_reports.unreadable_reports(reports), f"{out_dir}/unreadable_reports")
@@ -47,18 +58,30 @@ def read_report_flows(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def report_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each saved report's total openings per state."""
+    """Each saved report's total openings per state.
+
+    These are the numbers on a page's heat map. An entry without a usable state counts under the
+    empty name.
+    """
     return saved_reports.report_hotspots(_reports(spark, data_dir))
 
 
 def render_data_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each saved report as the script block that pages embed, stamped with its saving time."""
+    """Each saved report as the script block that pages embed, stamped with its saving time.
+
+    The block defines the summary, the flows and the hotspots as JSON constants. Names in them are
+    escaped so that they cannot end the script.
+    """
     blocks = render_blocks(_reports(spark, data_dir), as_of="saved_at")
     return blocks.select("report_id", "stamp", "badge_date", "block")
 
 
 def page_block_upsert(spark: SparkSession, data_dir: str, script: str = PROBE_SCRIPT) -> DataFrame:
-    """Put a script between the markers of every page, or insert it at the best anchor."""
+    """Put a script between the markers of every page, or insert it at the best anchor.
+
+    ``action`` shows which pages a publishing run could not update: those with an ``unclosed``
+    marker, and those with ``none`` of the anchors.
+    """
     layout = markup.DEFAULT_LAYOUT
     block = F.lit("\n".join([layout.start_marker, script, layout.end_marker]))
     return Tables(spark, data_dir)["dashboard_pages"].select(
@@ -69,7 +92,10 @@ def page_block_upsert(spark: SparkSession, data_dir: str, script: str = PROBE_SC
 
 
 def page_badge_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rewrite every initial or dated freshness badge in every page to the refresh date."""
+    """Rewrite every initial or dated freshness badge in every page to the refresh date.
+
+    ``badges`` counts the rewrites, so 0 marks a page that never shows its readers how fresh it is.
+    """
     return Tables(spark, data_dir)["dashboard_pages"].select(
         "page_id",
         markup.count_badges("html").alias("badges"),
@@ -78,23 +104,39 @@ def page_badge_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def report_consistency_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each saved report's summary agrees with its own flows."""
+    """Whether each saved report's summary agrees with its own flows.
+
+    Routes, migrants and destinations are recounted from the listed flows. The ``verdict`` is
+    ``unreadable``, ``incomplete``, ``mismatch`` or ``ok``.
+    """
     return report_audit.consistency_audit(_reports(spark, data_dir))
 
 
 def report_route_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The routes added, removed or resized between a site's consecutive reports."""
+    """The routes added, removed or resized between a site's consecutive reports.
+
+    Unreadable reports are passed over, and a route that a report lists twice is summed. Many
+    changes at once point to a switched source.
+    """
     return report_audit.route_changes(_reports(spark, data_dir))
 
 
 def stale_dashboards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each page's freshness badge lags behind its site's latest report."""
+    """How far each page's freshness badge lags behind its site's latest report.
+
+    The ``status`` is ``no_report``, ``undated``, ``stale`` or ``current``. A stale page means that
+    the refresh works but the publishing does not.
+    """
     tables = Tables(spark, data_dir)
     return report_audit.stale_pages(tables["dashboard_pages"], tables.documents("report_files"))
 
 
 def refresh_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stretches of days on which a site's refresh left no usable report."""
+    """The stretches of days on which a site's refresh left no usable report.
+
+    Only days between two good ones count. ``damaged_reports`` tells a job that ran and broke from
+    one that did not run.
+    """
     return report_audit.refresh_gaps(_reports(spark, data_dir))
 
 

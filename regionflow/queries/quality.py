@@ -10,38 +10,62 @@ from regionflow.workspace import new_folder
 
 
 def openings_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Why the headline, flow-table and heat-map counts of openings differ, state by state."""
+    """Why the headline, flow-table and heat-map counts of openings differ, state by state.
+
+    The headline counts every posting, the flows those with a title, and the heat map those with a
+    category. A state that is not ``on_route`` is missing from the flows altogether.
+    """
     tables = Tables(spark, data_dir)
     routes = work_routes(tables["migration_records"])
     return posting_quality.openings_reconciliation(tables["job_postings"], routes)
 
 
 def posting_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily completeness of each posting field, telling nulls from defaults."""
+    """The daily completeness of each posting field, telling nulls from defaults.
+
+    A default hides that the board left a key out, so a jump in ``defaults`` is the first sign that
+    its format has changed.
+    """
     return posting_quality.field_profile(Tables(spark, data_dir)["job_postings"])
 
 
 def location_matching(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The postings' locations mapped to the gazetteer, to show the openings that no town gets."""
+    """The postings' locations mapped to the gazetteer, to show the openings that no town gets.
+
+    ``match`` is ``exact``, ``folded`` (but for case and outer spaces), ``state`` (no town is named)
+    or ``none``.
+    """
     tables = Tables(spark, data_dir)
     postings, towns, states = tables["job_postings"], tables["towns"], tables["search_states"]
     return posting_quality.match_locations(postings, towns, states)
 
 
 def fetch_health_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily failure rates of board requests per state, and the listings lost to the cut-off."""
+    """Daily failure rates of board requests per state, and the listings lost to the cut-off.
+
+    ``lost_listings`` are on good pages that do not count, because an earlier page failed or because
+    they lie past the fifth.
+    """
     return fetch_quality.fetch_health(Tables(spark, data_dir).documents("api_pages"))
 
 
 def search_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of the supply that the board announced for each state the searches really got."""
+    """How much of the supply that the board announced for each state the searches really got.
+
+    Where ``coverage`` is low, the state's pressure is overstated. More pages would recover
+    ``missed_at_cap``, and retries ``missed_after_stop``.
+    """
     return fetch_quality.search_coverage(Tables(spark, data_dir).documents("api_pages"))
 
 
 def census_record_checks(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Validate the census records and quarantine failing ones; returns counts per delivery."""
+    """Validate the census records and quarantine failing ones; returns counts per delivery.
+
+    A record may fail several checks and is stored with the names of all. Repeated records are
+    counted but pass.
+    """
     tables = Tables(spark, data_dir)
     out_dir = out_dir or new_folder(spark, "census-checks")
     return screen_census_records(
@@ -50,13 +74,20 @@ def census_record_checks(
 
 
 def state_name_matching(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each census spelling of a state, mapped to the state list."""
+    """Each census spelling of a state, mapped to the state list.
+
+    A name that does not match exactly gets no openings in the flow table. ``match`` is ``exact``,
+    ``folded``, ``fuzzy`` (up to two edits away) or ``none``.
+    """
     tables = Tables(spark, data_dir)
     return census_quality.match_state_names(tables["migration_records"], tables["search_states"])
 
 
 def cleaned_state_flows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The flow table after repairing misspelt state names, with the migrants that this moved."""
+    """The flow table after repairing misspelt state names, with the migrants that this moved.
+
+    Records with a name that is close to no state are left out.
+    """
     tables = Tables(spark, data_dir)
     routes = work_routes(tables["migration_records"])
     return census_quality.repaired_flows(routes, tables["search_states"], tables["job_postings"])

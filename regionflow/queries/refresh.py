@@ -15,13 +15,23 @@ from regionflow.workspace import new_folder
 
 
 def daily_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Refresh every run from its raw inputs or fallbacks; returns each successful run's flows."""
+    """Refresh every run from its raw inputs or fallbacks; returns each successful run's flows.
+
+    A run without credentials takes the fallback postings, and one without a census file the
+    fallback routes. An unusable census file fails just the runs that name it. Each run gets its
+    postings and flows as CSV and a JSON report, which is what publishing starts from.
+    """
     inputs = RunInputs.read(Tables(spark, data_dir))
     return refresh_runs(inputs, RunOutputs(out_dir or new_folder(spark, "refresh")))
 
 
 def fetch_job_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Page through the recorded job board for every run and state; returns each request made."""
+    """Page through the recorded job board for every run and state; returns each request made.
+
+    A search asks for up to five pages and gives up after the first whose ``outcome`` is not ``ok``.
+    Every response is stored, so that analyses never go back to the board and a restart repeats no
+    request.
+    """
     tables = Tables(spark, data_dir)
     board = RecordedBoard(tables["api_pages"])
     out_dir = out_dir or new_folder(spark, "fetch")
@@ -29,63 +39,107 @@ def fetch_job_pages(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 
 def cut_off_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The landed board responses that count: those before their search's first bad page."""
+    """The landed board responses that count: those before their search's first bad page.
+
+    Responses land repeated, out of order and past a failure. This keeps what a client that pages in
+    order would have seen.
+    """
     pages = Tables(spark, data_dir).documents("api_pages")
     return postings.cut_off_pages(pages, with_results=False)
 
 
 def ingest_postings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Turn landed board responses into flat postings, up to each search's first bad page."""
+    """Turn landed board responses into flat postings, up to each search's first bad page.
+
+    There is one row per listed ad, under the state that was searched for. A key that the board left
+    out gets its default, while a null or a value of the wrong type is null. Failed pages are
+    reported and do not stop the job.
+    """
     pages = Tables(spark, data_dir).documents("api_pages")
     return ingest.ingest_postings(pages, out_dir or new_folder(spark, "ingest"))
 
 
 def load_census(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Read the uploaded census files into typed work moves, setting unusable files aside."""
+    """Read the uploaded census files into typed work moves, setting unusable files aside.
+
+    Each file is read by its own header. A file without a reason column is taken to hold work moves
+    only. One bad head count rejects the whole file, so that no route is silently understated.
+    """
     files = Tables(spark, data_dir).documents("census_files")
     return ingest.load_census(files, out_dir or new_folder(spark, "census"))
 
 
 def census_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each census file's normalised header, and whether it can be loaded."""
+    """Each census file's normalised header, and whether it can be loaded.
+
+    The ``verdict`` is the first that applies of ``empty``, ``malformed``, ``duplicate_header``,
+    ``missing_column``, ``bad_persons`` and ``ok``. It tells an uploader what to mend before a run
+    fails on the file.
+    """
     return census_verdicts(census_lines(Tables(spark, data_dir).documents("census_files")))
 
 
 def run_source_choice(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each run rests on live or fallback data, and how much it got."""
+    """Whether each run rests on live or fallback data, and how much it got.
+
+    A report built from fallback data looks like any other, so this is the place to find out. A run
+    with a rejected census file has no count of moves.
+    """
     return source_choice(RunInputs.read(Tables(spark, data_dir)))
 
 
 def listings_per_region(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The listings that each run got for each requested state, zeros and capped searches too."""
+    """The listings that each run got for each requested state, zeros and capped searches too.
+
+    A zero shows a state whose search found nothing or failed at once. ``at_cap`` shows one with
+    more jobs than the paging can fetch.
+    """
     tables = Tables(spark, data_dir)
     searches = postings.planned_searches(tables["refresh_runs"], tables["search_states"])
     return postings.listings_per_region(searches, tables.documents("api_pages"))
 
 
 def openings_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The job supply that the flow table uses: each state's postings that have a title."""
+    """The job supply that the flow table uses: each state's postings that have a title.
+
+    An empty title counts, and so does every repeat of a posting.
+    """
     return flows.openings_by_state(Tables(spark, data_dir)["job_postings"])
 
 
 def route_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The work migrants of every ordered pair of states."""
+    """The work migrants of every ordered pair of states.
+
+    Moves within a state are a route too. Negative counts are corrections and are added as they are.
+    """
     return flows.work_routes(Tables(spark, data_dir)["migration_records"])
 
 
 def build_flows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Work migrants per state route, with openings at both ends, pressure and volume band."""
+    """Work migrants per state route, with openings at both ends, pressure and volume band.
+
+    This is the table behind the whole dashboard. Pressure is migrants per opening at the
+    destination, with one added to the openings. Postings never add or remove a route.
+    """
     return snapshot.export_flows(*_archives(spark, data_dir), out_dir or new_folder(spark, "flows"))
 
 
 def export_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the dashboard's JSON report; returns the entries of the written document."""
+    """Write the dashboard's JSON report; returns the entries of the written document.
+
+    The report has a summary, the flows with most migrants first, and the sector counts with the
+    largest first. Reading it back shows what a dashboard would really get.
+    """
     out_dir = out_dir or new_folder(spark, "report")
     return snapshot.export_report(*_archives(spark, data_dir), out_dir, RUN_TIME)
 
 
 def snapshot_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Overwrite the postings, flows and report; returns what the files say about each state."""
+    """Overwrite the postings, flows and report; returns what the files say about each state.
+
+    The three files are meant to agree. ``report_openings`` falls short of ``postings`` only by the
+    postings without a category.
+    """
     out_dir = out_dir or new_folder(spark, "snapshot")
     snapshot.refresh_snapshot(*_archives(spark, data_dir), out_dir, RUN_TIME)
     return snapshot.reconcile_snapshot(spark, out_dir)
@@ -94,7 +148,11 @@ def snapshot_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = N
 def postings_csv_snapshot(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Export the raw postings as conventional CSV; returns them as they read back."""
+    """Export the raw postings as conventional CSV; returns them as they read back.
+
+    All text survives, including quotes, line breaks and outer spaces. The one exception is empty
+    text, which CSV cannot tell from null.
+    """
     path = f"{out_dir or new_folder(spark, 'snapshot')}/postings"
     write_postings_csv(Tables(spark, data_dir)["job_postings"], path)
     return read_postings_csv(spark, path)

@@ -37,20 +37,28 @@ def build_session(
     return SparkSession.builder.appName("regionflow").config(map=chosen).getOrCreate()
 
 
-def apply_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
-    """Apply the settings that the session's owner has left unset, and return their names."""
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
-    return unset
+def left_unset(spark: SparkSession, defaults: Mapping[str, str]) -> dict[str, str]:
+    """Those of ``defaults`` for which the session's owner has chosen no value."""
+    return {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
+
+
+def apply_required_settings(spark: SparkSession) -> None:
+    """Complete a session that :func:`build_session` did not make."""
+    for name, value in left_unset(spark, REQUIRED_SETTINGS).items():
+        spark.conf.set(name, value)
 
 
 @contextmanager
-def temporary_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """:func:`apply_defaults` for the duration of a block."""
-    applied = apply_defaults(spark, defaults)
+def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings for the duration of a block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
     try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        for name in applied:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

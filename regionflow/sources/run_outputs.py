@@ -17,7 +17,8 @@ class RunOutputs:
     By default runs share files, and every CSV record and JSON line starts with its ``run_id``, so
     the number of files follows the size of the data. ``folder_per_run`` gives each run files of
     its own instead, with an indented report. That suits handing them to sites, but costs three
-    small files per run. Either way, writing an output replaces it and never adds to it.
+    small files per run. Either way, writing an output replaces all of it and never adds to it, so
+    runs that are refreshed separately, such as each day's, need separate folders.
     """
 
     folder: str

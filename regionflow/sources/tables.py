@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from regionflow.filesystem import path_exists, size_in_bytes
 from regionflow.operators.frames import tag_rows
 from regionflow.schemas import TABLES
-from regionflow.session import REQUIRED_SETTINGS, apply_defaults
+from regionflow.session import apply_required_settings
 
 # A backlog is worked off in micro-batches of about this much input.
 BYTES_PER_BATCH = 256 * 2**30
@@ -23,7 +23,7 @@ class Tables:
     """The tables in ``folder``. ``tables["towns"]`` reads one."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        apply_defaults(spark, REQUIRED_SETTINGS)
+        apply_required_settings(spark)
         self.spark = spark
         self.folder = folder
 

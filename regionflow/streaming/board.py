@@ -17,13 +17,21 @@ from regionflow.operators.postings import (
     read_responses,
 )
 from regionflow.operators.skew import lookup
+from regionflow.session import left_unset
 from regionflow.sources.keyed_table import KeyedTable
-from regionflow.streaming.live_table import STATE_ON_DISK, LiveTable
+from regionflow.streaming.live_table import LiveTable
 
 # A run is watched for this long, and is failing if at least one in this many requests fails.
 WATCHED_FOR = timedelta(hours=1)
 FAILING_ONE_IN = 10
 
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 class SearchProgress(LiveTable):
     """The page cut-off and the counts of each search, while its pages land in any order.
@@ -32,8 +40,6 @@ class SearchProgress(LiveTable):
     one has landed, and ``waiting`` otherwise. Its state is two numbers per page.
     """
 
-    settings = STATE_ON_DISK
-
     @cached_property
     def _searches(self) -> KeyedTable:
         counts = "pages_kept int, listings bigint, job_openings bigint, progress string"
@@ -62,6 +68,10 @@ class SearchProgress(LiveTable):
     def read(self) -> DataFrame:
         return self._searches.read()
 
+    def _stream_settings(self) -> dict[str, str]:
+        """The state grows with the searches, so it is kept off the heap."""
+        return left_unset(self.spark, _STATE_ON_DISK)
+
 
 class RunHealth(LiveTable):
     """Each searching run's first hour of requests: ``silent``, ``failing`` or ``healthy``.

@@ -8,29 +8,18 @@ holds.
 
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
-from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from regionflow.session import temporary_defaults
+from regionflow.session import temporary_settings
 from regionflow.sources.keyed_table import KeyedTable
 from regionflow.sources.tables import write_table
 
-STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 class LiveTable(ABC):
     """A stored result that follows its input streams. ``folder`` holds it and its checkpoint."""
 
-    # Settings for the stream, where the session leaves them unset.
-    settings: ClassVar[Mapping[str, str]] = {}
-
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
@@ -58,7 +47,7 @@ class LiveTable(ABC):
             .trigger(**trigger)
         )
         # A query copies the session's settings when it starts.
-        with temporary_defaults(self.spark, self.settings):
+        with temporary_settings(self.spark, self._stream_settings()):
             return writer.start()
 
     def catch_up(self, *streams: DataFrame) -> DataFrame:
@@ -66,6 +55,10 @@ class LiveTable(ABC):
         self.start(*streams).awaitTermination()
         return self.read()
 
+    def _stream_settings(self) -> Mapping[str, str]:
+        """Settings that this stream runs under, in place of the session's."""
+        return {}
+
     def _open(self, name: str, schema: str, keys: Sequence[str]) -> KeyedTable:
         return KeyedTable(self.spark, f"{self.folder}/{name}", schema, keys)
 

@@ -123,6 +123,10 @@ class FlowPressure(LiveTable):
     def read(self) -> DataFrame:
         return self._flows.read()
 
+    def _stream_settings(self) -> dict[str, str]:
+        """The state is one row per pair of states, so more partitions would only add files."""
+        return {"spark.sql.shuffle.partitions": "8"}
+
 
 def unite_spells(ads: DataFrame, gap: timedelta = SPELL_GAP) -> DataFrame:
     """Reduce rows of ``url`` and ``spells`` to one per ad, uniting spells at most ``gap`` apart."""

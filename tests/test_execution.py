@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from regionflow.operators import ads, census, flows, postings, publishing, towns
 from regionflow.schemas import MOVES
-from regionflow.session import temporary_defaults
+from regionflow.session import left_unset, temporary_settings
 from regionflow.sources.tables import Tables
 from regionflow.workspace import CHECKPOINT_SETTING, materialize_and_measure, shared_folder
 from tests.support import plan_of
@@ -31,11 +31,13 @@ def test_a_cluster_has_to_name_a_shared_folder():
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
-def test_defaults_never_override_the_sessions_own_settings(spark):
+def test_the_sessions_own_settings_are_respected_and_restored(spark):
     chosen, unset = "spark.sql.shuffle.partitions", "spark.sql.files.maxRecordsPerFile"
-    with temporary_defaults(spark, {chosen: "3", unset: "3"}):
-        assert (spark.conf.get(chosen), spark.conf.get(unset)) == ("8", "3")
-    assert spark.conf.get(unset, None) is None
+    settings = {chosen: "3", unset: "3"}
+    with temporary_settings(spark, settings):
+        assert spark.conf.get(chosen) == spark.conf.get(unset) == "3"
+    assert spark.conf.get(chosen) == "8"
+    assert left_unset(spark, settings) == {unset: "3"}
 
 
 def test_the_flow_table_reads_only_the_columns_it_needs(tables):

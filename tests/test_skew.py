@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from regionflow.operators import skew
 from regionflow.operators.frames import repeat_for_each
 from regionflow.queries import named_queries, sql_for
-from regionflow.session import temporary_defaults
+from regionflow.session import temporary_settings
 from tests.support import assert_same, plan_of, rows
 
 
@@ -72,7 +72,7 @@ def test_a_lookup_into_an_aggregate_lets_spark_split_the_hot_key(spark, facts):
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
     }
-    with temporary_defaults(spark, no_table_is_small):
+    with temporary_settings(spark, no_table_is_small):
         joined = skew.lookup(facts, facts.groupBy("key").count(), ["key"])
         assert {row["count"] for row in joined.collect() if row.key is None} == {10_000}
     assert "skew=true" in plan_of(joined)
