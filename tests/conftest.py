@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from regionflow.operators import skew
 from regionflow.session import build_session
 from tests.awkward import awkward_tables
 from tests.support import DataSet
@@ -18,6 +19,8 @@ def spark(tmp_path_factory):
         "spark.executorEnv.PYTHONPATH": str(Path(__file__).parents[1]),
         # A zone with daylight saving time shows up any result that depends on the session's zone.
         "spark.sql.session.timeZone": "America/Los_Angeles",
+        # The recovery tests lose shuffle output far more often than any cluster would.
+        "spark.stage.maxConsecutiveAttempts": "100",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session(local_cores=8, settings=settings)
@@ -54,3 +57,9 @@ def data(request):
 def out_dir(tmp_path):
     """A path for a job's outputs."""
     return str(tmp_path / "out")
+
+
+@pytest.fixture
+def tiny_groups_are_hot(monkeypatch):
+    """Makes any group hot that holds over a fortieth of the rows."""
+    monkeypatch.setattr(skew, "_fair_share", lambda rows, *limits: rows / 40)

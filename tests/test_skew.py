@@ -11,12 +11,6 @@ from regionflow.session import temporary_settings
 from tests.support import assert_same, plan_of, rows
 
 
-@pytest.fixture
-def tiny_groups_are_hot(spark, monkeypatch):
-    """Makes any group hot that holds over a fortieth of the rows."""
-    monkeypatch.setattr(skew, "_fair_share", lambda rows, *limits: rows / 40)
-
-
 @pytest.fixture
 def facts(spark):
     """A third of the rows have the key 0 and another third have no key."""
