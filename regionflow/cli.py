@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 from regionflow.functions.markup import DEFAULT_LAYOUT
 from regionflow.operators.postings import MAX_PAGES
 from regionflow.plans.site import DEFAULT_STAMP_FILE, SiteSources, publish_site, refresh_site
-from regionflow.queries import named_queries
+from regionflow.queries import named_queries, run_query
 from regionflow.session import build_session
 from regionflow.sources.board import CREDENTIALS, HttpBoard, has_credentials
 from regionflow.sources.csv_files import read_postings_csv, read_routes_csv
@@ -31,10 +31,8 @@ def _describe(query: Callable) -> str:
     return f"{query.__name__:28}{inspect.getdoc(query).splitlines()[0]}"
 
 
-def _run_query(spark: SparkSession, options: argparse.Namespace) -> None:
-    query = named_queries()[options.name]
-    has_outputs = "out_dir" in inspect.signature(query).parameters
-    result = query(spark, options.tables, **({"out_dir": options.out} if has_outputs else {}))
+def _query(spark: SparkSession, options: argparse.Namespace) -> None:
+    result = run_query(options.name, spark, options.tables, options.out)
     if options.out:
         result = write_table(result, f"{options.out}/result")
     result.show(truncate=40)
@@ -69,7 +67,7 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=sorted(named_queries()), metavar="NAME")
     query.add_argument("--tables", required=True, help="the folder of input tables")
     query.add_argument("--out", help="the folder for the result and the job's own outputs")
-    query.set_defaults(run=_run_query)
+    query.set_defaults(run=_query)
 
     site = argparse.ArgumentParser(add_help=False)
     site.add_argument("--out", required=True, help="the site's output folder")

@@ -14,7 +14,7 @@ import re
 from collections.abc import Callable
 from importlib.resources import files
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 _SQL = files(__name__) / "sql"
 
@@ -30,6 +30,16 @@ def named_queries() -> dict[str, Callable[..., DataFrame]]:
     return found
 
 
+def run_query(
+    name: str, spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Run the query ``name``, handing it ``out_dir`` if it is one that writes outputs."""
+    query = named_queries()[name]
+    if "out_dir" in inspect.signature(query).parameters:
+        return query(spark, data_dir, out_dir)
+    return query(spark, data_dir)
+
+
 def sql_names() -> set[str]:
     """The names of the SQL statements: those of queries and of the parts that they share."""
     return {file.name.removesuffix(".sql") for file in _SQL.iterdir()}

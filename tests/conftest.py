@@ -1,12 +1,16 @@
 """The Spark session and the data sets that the tests share."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 
 from regionflow.operators import skew
+from regionflow.queries import run_query
 from regionflow.session import build_session
+from regionflow.workspace import new_folder
 from tests.awkward import awkward_tables
 from tests.support import DataSet
 
@@ -53,6 +57,26 @@ def data(request):
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(scope="session")
+def query_runs(request, spark, data):
+    """Runs the queries that the selected tests are marked with, several side by side."""
+
+    def run(name):
+        folder = new_folder(spark, name)
+        result = run_query(name, spark, data.path, folder).toArrow()
+        return SimpleNamespace(result=result, out_dir=folder)
+
+    marks = [mark for item in request.session.items for mark in item.iter_markers("query")]
+    with ThreadPoolExecutor(max_workers=5) as pool:
+        return {name: pool.submit(run, name) for name in sorted({mark.args[0] for mark in marks})}
+
+
+@pytest.fixture
+def query(request, query_runs):
+    """The ``result`` and ``out_dir`` of the query that the test is marked with, run on ``data``."""
+    return query_runs[request.node.get_closest_marker("query").args[0]].result()
+
+
 @pytest.fixture
 def out_dir(tmp_path):
     """A path for a job's outputs."""

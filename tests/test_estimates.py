@@ -2,8 +2,10 @@
 
 import math
 
+import pytest
+
 from regionflow.plans.ad_sketches import estimate_totals
-from regionflow.queries import job_market, sql_for
+from regionflow.queries import sql_for
 from tests.support import rows
 
 EXACT_COUNTS = """
@@ -20,10 +22,11 @@ SORTED_PAY = """
 """
 
 
-def test_distinct_counts_come_from_the_stored_summaries(spark, data, out_dir):
-    estimated = rows(job_market.approx_distinct_ads(spark, data.path, out_dir))
+@pytest.mark.query("approx_distinct_ads")
+def test_distinct_counts_come_from_the_stored_summaries(spark, data, query):
+    estimated = rows(query.result)
     exact = rows(data.sql(EXACT_COUNTS.format(postings=sql_for("dated_postings"))))
-    from_summaries = rows(estimate_totals(spark.read.parquet(f"{out_dir}/weekly_sketches")))
+    from_summaries = rows(estimate_totals(spark.read.parquet(f"{query.out_dir}/weekly_sketches")))
 
     for found in (estimated, from_summaries):
         assert [row[:3] for row in found] == [row[:3] for row in exact]
@@ -32,8 +35,9 @@ def test_distinct_counts_come_from_the_stored_summaries(spark, data, out_dir):
                 assert abs(estimate - count) <= (max(2, 0.05 * count) if count else 0)
 
 
-def test_pay_quantiles_are_within_one_percent_of_rank(spark, data):
-    estimated = rows(job_market.approx_salary_quantiles(spark, data.path))
+@pytest.mark.query("approx_salary_quantiles")
+def test_pay_quantiles_are_within_one_percent_of_rank(data, query):
+    estimated = rows(query.result)
     pays = dict(rows(data.sql(SORTED_PAY.format(postings=sql_for("dated_postings")))))
     assert [row[:2] for row in estimated] == [(place, len(own)) for place, own in pays.items()]
     for location, size, *quantiles in estimated:

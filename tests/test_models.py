@@ -13,7 +13,7 @@ from regionflow.functions.clock import local_day
 from regionflow.models import emerging_routes, forecast, job_profiles
 from regionflow.models.salaries import PayModel
 from regionflow.models.sectors import SectorModel
-from regionflow.queries import models, sql_for
+from regionflow.queries import sql_for
 from regionflow.queries.defaults import FORECAST_FROM, TEST_ADS_FROM, TEST_ROUTES_FROM
 from regionflow.sources.tables import Tables
 from tests.support import frame, records, rows
@@ -45,8 +45,9 @@ def commonest(values):
     return min(counts, key=lambda value: (-counts[value], value))
 
 
-def test_gravity_model_is_the_least_squares_fit(spark, data, out_dir):
-    result = rows(models.gravity_model(spark, data.path, out_dir))
+@pytest.mark.query("gravity_model")
+def test_gravity_model_is_the_least_squares_fit(spark, data, query):
+    result = rows(query.result)
     openings = dict(rows(data.sql(sql_for("town_openings"))))
     usable = "population > 0 AND isfinite(map_x) AND isfinite(map_y)"
     placed = rows(data.sql(f"SELECT town_id, population, map_x, map_y FROM towns WHERE {usable}"))
@@ -65,12 +66,13 @@ def test_gravity_model_is_the_least_squares_fit(spark, data, out_dir):
     expected = np.exp(terms @ coefficients)
     found = np.array([row[3:] for row in result])
     np.testing.assert_allclose(found, np.column_stack([km, expected, migrants / expected]), 1e-7)
-    [stored] = rows(spark.read.parquet(f"{out_dir}/coefficients"))
+    [stored] = rows(spark.read.parquet(f"{query.out_dir}/coefficients"))
     np.testing.assert_allclose(stored, coefficients, 1e-6)
 
 
-def test_sectors_are_predicted_at_least_as_well_as_by_lookup(spark, data, out_dir):
-    result = records(models.sector_classifier(spark, data.path, out_dir))
+@pytest.mark.query("sector_classifier")
+def test_sectors_are_predicted_at_least_as_well_as_by_lookup(spark, data, query):
+    result = records(query.result)
     ads = {url: ad for url, ad in first_sightings(data).items() if ad["title"]}
     assert sorted(row["url"] for row in result) == sorted(ads)
     for row in result:
@@ -93,17 +95,19 @@ def test_sectors_are_predicted_at_least_as_well_as_by_lookup(spark, data, out_di
     baseline = np.mean([commonest(seen.get(row["title"], overall)) == row["label"] for row in test])
     accuracy = np.mean([row["predicted"] == row["label"] for row in test])
     assert accuracy >= baseline
-    assert rows(spark.read.parquet(f"{out_dir}/accuracy")) == [(len(test), pytest.approx(accuracy))]
+    reported = spark.read.parquet(f"{query.out_dir}/accuracy")
+    assert rows(reported) == [(len(test), pytest.approx(accuracy))]
 
     new_ads = frame(spark, "job_postings", [ads[row["url"]] for row in test])
-    rescored = SectorModel.load(spark, f"{out_dir}/model").predict(new_ads)
+    rescored = SectorModel.load(spark, f"{query.out_dir}/model").predict(new_ads)
     assert dict(rows(rescored.select("url", "predicted"))) == {
         row["url"]: row["predicted"] for row in test
     }
 
 
-def test_pay_is_predicted_better_than_by_sector_medians(spark, data, out_dir):
-    result = records(models.salary_imputation(spark, data.path, out_dir))
+@pytest.mark.query("salary_imputation")
+def test_pay_is_predicted_better_than_by_sector_medians(spark, data, query):
+    result = records(query.result)
     ads = first_sightings(data)
     assert sorted((row["url"], row["split"], row["pay"]) for row in result) == sorted(
         (url, ad["split"] if ad["pay"] else "unpriced", ad["pay"]) for url, ad in ads.items()
@@ -119,10 +123,11 @@ def test_pay_is_predicted_better_than_by_sector_medians(spark, data, out_dir):
     actual = np.log([row["pay"] for row in test])
     error = np.abs(np.log([row["predicted_pay"] for row in test]) - actual).mean()
     assert error < np.abs(np.log(medians) - actual).mean()
-    assert rows(spark.read.parquet(f"{out_dir}/error")) == [(len(test), pytest.approx(error))]
+    reported = spark.read.parquet(f"{query.out_dir}/error")
+    assert rows(reported) == [(len(test), pytest.approx(error))]
 
     new_ads = frame(spark, "job_postings", [ads[row["url"]] for row in test])
-    rescored = PayModel.load(f"{out_dir}/model").predict(new_ads)
+    rescored = PayModel.load(f"{query.out_dir}/model").predict(new_ads)
     assert dict(rows(rescored.select("url", "predicted_pay"))) == pytest.approx(
         {row["url"]: row["predicted_pay"] for row in test}
     )
@@ -136,8 +141,9 @@ def test_pay_is_learned_from_any_training_ad(spark, out_dir, pays):
     assert model.predict(unseen).first().predicted_pay == pytest.approx(pays[0])
 
 
-def test_locations_lie_nearest_to_their_own_centre(spark, data, out_dir):
-    result = records(models.town_job_profiles(spark, data.path, out_dir))
+@pytest.mark.query("town_job_profiles")
+def test_locations_lie_nearest_to_their_own_centre(spark, data, query):
+    result = records(query.result)
     postings = [row for row in data.records("job_postings") if row["location"] and row["category"]]
     sectors = sorted({row["category"] for row in postings})
     ads = grouped((row["location"], row["category"]) for row in postings)
@@ -155,7 +161,7 @@ def test_locations_lie_nearest_to_their_own_centre(spark, data, out_dir):
     own = distances[np.arange(len(result)), clusters]
     np.testing.assert_allclose([row["distance"] for row in result], own, atol=1e-9)
     assert np.mean(own <= distances.min(axis=1) + 1e-12) >= 0.98
-    stored = [share for *_, share in rows(spark.read.parquet(f"{out_dir}/centres"))]
+    stored = [share for *_, share in rows(spark.read.parquet(f"{query.out_dir}/centres"))]
     np.testing.assert_allclose(stored, centres.ravel(), atol=1e-9)
 
 
@@ -166,8 +172,9 @@ def test_each_of_few_profiles_is_its_own_cluster(spark, out_dir):
     assert rows(found) == [("a", 10, 1, 0.0), ("b", 10, 0, 0.0), ("c", 20, 0, 0.0)]
 
 
-def test_the_forecast_beats_repeating_last_week(spark, data):
-    result = rows(models.openings_forecast(spark, data.path))
+@pytest.mark.query("openings_forecast")
+def test_the_forecast_beats_repeating_last_week(data, query):
+    result = rows(query.result)
     postings = records(data.sql(sql_for("dated_postings")))
     openings = Counter((row["state"], row["day"]) for row in postings if row["title"] is not None)
     states = {state for state, day in openings if day < FORECAST_FROM} - {None}
@@ -206,8 +213,9 @@ def test_the_forecast_does_not_see_its_own_week(spark, sample):
     assert [row[-1] for row in informed] == pytest.approx([row[-1] for row in blind])
 
 
-def test_suggested_routes_beat_the_most_popular_destinations(spark, data):
-    result = rows(models.emerging_route_prediction(spark, data.path))
+@pytest.mark.query("emerging_route_prediction")
+def test_suggested_routes_beat_the_most_popular_destinations(data, query):
+    result = rows(query.result)
     moves = f"""
         SELECT origin_town_id, dest_town_id, min(received_on) FROM ({sql_for("work_records")})
         WHERE persons > 0 AND origin_town_id <> dest_town_id GROUP BY ALL

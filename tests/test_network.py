@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from regionflow.network import areas, attraction, communities, graphs, hubs
-from regionflow.queries import migration, sql_for
+from regionflow.queries import sql_for
 from regionflow.workspace import materialize
 from tests.support import records, rows
 
@@ -44,11 +44,11 @@ def modularity(links, community: dict[int, int]) -> float:
     return inside / volumes.total() - at_random
 
 
-def test_scores_solve_the_linear_system(spark, data):
-    ranked = migration.town_attraction_rank(spark, data.path)
+@pytest.mark.query("town_attraction_rank")
+def test_scores_solve_the_linear_system(data, query):
     expected = exact_scores(rows(data.sql(sql_for("town_links"))))
-    assert dict(rows(ranked.drop("inflow"))) == pytest.approx(expected, rel=0.001)
-    assert rows(ranked.drop("score")) == rows(data.sql(sql_for("linked_towns")))
+    assert dict(rows(query.result.drop("inflow"))) == pytest.approx(expected, rel=0.001)
+    assert rows(query.result.drop("score")) == rows(data.sql(sql_for("linked_towns")))
 
 
 def test_scores_reach_the_end_of_a_chain_behind_a_hub(spark):
@@ -94,8 +94,9 @@ def test_planted_communities_are_found(spark):
     assert rows(found) == [(town, town // 20 * 20, 20) for town in range(120)]
 
 
-def test_every_linked_town_is_in_one_community(spark, data):
-    found = records(migration.migration_communities(spark, data.path))
+@pytest.mark.query("migration_communities")
+def test_every_linked_town_is_in_one_community(data, query):
+    found = records(query.result)
     community = {town["town_id"]: town["community_id"] for town in found}
     links = rows(data.sql(sql_for("town_links")))
     assert len(found) == len(community) and set(community) == set(exact_scores(links))

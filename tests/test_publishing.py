@@ -2,8 +2,9 @@
 
 from operator import itemgetter
 
+import pytest
+
 from regionflow.plans.publish import publish_dashboards
-from regionflow.queries import publishing
 from regionflow.queries.defaults import RUN_TIME
 from regionflow.sources.tables import Tables
 from tests import brute_force
@@ -17,8 +18,9 @@ def readable_reports(data) -> list[dict]:
     return [row for row in parsed if row["report"] is not None]
 
 
-def test_blocks_hold_their_reports(spark, data):
-    blocks = records(publishing.render_data_blocks(spark, data.path))
+@pytest.mark.query("render_data_blocks")
+def test_blocks_hold_their_reports(data, query):
+    blocks = records(query.result)
     saved = {row["report_id"]: row for row in readable_reports(data)}
     assert sorted(row["report_id"] for row in blocks) == sorted(saved)
     for row in blocks:
@@ -29,8 +31,9 @@ def test_blocks_hold_their_reports(spark, data):
         assert "<" not in row["block"]
 
 
-def test_pages_get_their_sites_latest_readable_report(spark, data, out_dir):
-    result = records(publishing.publish_dashboards(spark, data.path, out_dir))
+@pytest.mark.query("publish_dashboards")
+def test_pages_get_their_sites_latest_readable_report(spark, data, query):
+    result = records(query.result)
 
     latest = {row["site_id"]: row for row in readable_reports(data)}
     pages = {page["page_id"]: page for page in data.records("dashboard_pages")}
@@ -53,9 +56,9 @@ def test_pages_get_their_sites_latest_readable_report(spark, data, out_dir):
         }
         stamps.add((row["site_id"], row["report_id"], row["last_updated"]))
 
-    assert rows(spark.read.parquet(f"{out_dir}/last_updated")) == sorted(stamps)
+    assert rows(spark.read.parquet(f"{query.out_dir}/last_updated")) == sorted(stamps)
     unreadable = len(data.records("report_files")) - len(readable_reports(data))
-    assert spark.read.parquet(f"{out_dir}/unreadable_reports").count() == unreadable
+    assert spark.read.parquet(f"{query.out_dir}/unreadable_reports").count() == unreadable
 
 
 def test_publishing_twice_gives_the_same_pages(spark, awkward, out_dir):

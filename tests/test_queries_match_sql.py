@@ -1,30 +1,16 @@
 """Every query that SQL can state gives the rows that DuckDB computes from that SQL."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from regionflow.queries import named_queries, sql_for, sql_names
 from tests.support import assert_same
 
-QUERIES = named_queries()
-
-
-@pytest.fixture(scope="module")
-def results(request, spark, data):
-    """The future result of each selected query. On small tables, several run well side by side."""
-    selected = dict.fromkeys(
-        item.callspec.params["name"] for item in request.session.items if item.path == request.path
-    )
-
-    def run(name):
-        return QUERIES[name](spark, data.path).toArrow()
-
-    pool = ThreadPoolExecutor(max_workers=4)
-    yield {name: pool.submit(run, name) for name in selected}
-    pool.shutdown(cancel_futures=True)
+STATED_IN_SQL = [
+    pytest.param(name, marks=pytest.mark.query(name))
+    for name in sorted(sql_names() & named_queries().keys())
+]
 
 
-@pytest.mark.parametrize("name", sorted(sql_names() & set(QUERIES)))
-def test_query_matches_its_sql(results, data, name):
-    assert_same(results[name].result(), data.sql(sql_for(name)))
+@pytest.mark.parametrize("name", STATED_IN_SQL)
+def test_query_matches_its_sql(data, query, name):
+    assert_same(query.result, data.sql(sql_for(name)))

@@ -5,7 +5,7 @@ from contextlib import contextmanager
 
 import pytest
 
-from regionflow.queries import named_queries, sql_for
+from regionflow.queries import run_query, sql_for
 from tests.support import assert_same
 
 
@@ -37,5 +37,5 @@ def losing_shuffle_output(spark):
 )
 def test_lost_shuffle_output_is_recomputed(spark, awkward, name):
     with losing_shuffle_output(spark):
-        result = named_queries()[name](spark, awkward.path).toArrow()
+        result = run_query(name, spark, awkward.path).toArrow()
     assert_same(result, awkward.sql(sql_for(name)))

@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 
 from regionflow.plans.refresh import RunInputs, refresh_runs, source_choice
-from regionflow.queries import publishing, sql_for
+from regionflow.queries import sql_for
 from regionflow.schemas import POSTINGS, SUMMARY
 from regionflow.sources.fallback import MissingSourceError
 from regionflow.sources.run_outputs import RunOutputs
@@ -56,8 +56,9 @@ def expected_report(run: dict, flows: list[dict], postings: list[dict]) -> dict:
     }
 
 
-def test_the_workflow_publishes_each_sites_newest_successful_run(spark, data, out_dir):
-    result = records(publishing.refresh_and_publish(spark, data.path, out_dir))
+@pytest.mark.query("refresh_and_publish")
+def test_the_workflow_publishes_each_sites_newest_successful_run(data, query):
+    result = records(query.result)
 
     reports = expected_reports(data)
     runs = sorted(data.records("refresh_runs"), key=lambda run: (run["started_at"], run["run_id"]))

@@ -7,7 +7,7 @@ import pytest
 
 from regionflow.cli import main
 from regionflow.plans.site import SiteSources, refresh_site
-from regionflow.queries import named_queries
+from regionflow.queries import named_queries, run_query
 from regionflow.sources.board import RecordedBoard
 from regionflow.sources.fallback import MissingSourceError
 from tests import brute_force
@@ -74,7 +74,7 @@ def test_refresh_then_publish_twice(command, census_path, tmp_path):
 @pytest.mark.parametrize("name", ["top_routes", "build_flows"])
 def test_a_named_query_stores_its_result(spark, command, awkward, out_dir, name):
     command("query", name, "--tables", awkward.path, "--out", out_dir)
-    expected = named_queries()[name](spark, awkward.path)
+    expected = run_query(name, spark, awkward.path)
     assert rows(spark.read.parquet(f"{out_dir}/result")) == rows(expected)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from regionflow.operators import skew
 from regionflow.operators.frames import repeat_for_each
-from regionflow.queries import named_queries, sql_for
+from regionflow.queries import run_query, sql_for
 from regionflow.session import temporary_settings
 from tests.support import assert_same, plan_of, rows
 
@@ -51,13 +51,13 @@ def test_sliced_windows_equal_plain_windows(facts):
     ],
 )
 def test_queries_are_exact_when_their_groups_are_split(spark, awkward, name):
-    assert_same(named_queries()[name](spark, awkward.path), awkward.sql(sql_for(name)))
+    assert_same(run_query(name, spark, awkward.path), awkward.sql(sql_for(name)))
 
 
 def test_publishing_is_the_same_when_sites_are_salted(spark, awkward, request):
-    plain = rows(named_queries()["publish_dashboards"](spark, awkward.path))
+    plain = rows(run_query("publish_dashboards", spark, awkward.path))
     request.getfixturevalue("tiny_groups_are_hot")
-    assert rows(named_queries()["publish_dashboards"](spark, awkward.path)) == plain
+    assert rows(run_query("publish_dashboards", spark, awkward.path)) == plain
 
 
 def test_a_lookup_into_an_aggregate_lets_spark_split_the_hot_key(spark, facts):

@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from regionflow.queries import named_queries, sql_for
+from regionflow.queries import run_query, sql_for
 from regionflow.sources.tables import Tables
 from regionflow.streaming.reports import LatestReports
 from tests import brute_force
@@ -35,7 +35,7 @@ def test_shuffled_arrivals_and_stops_change_nothing(spark, awkward, tmp_path, ou
             landing.land(table, pending[number::3])
 
     def catch_up():
-        return named_queries()[name](spark, landing.path, out_dir)
+        return run_query(name, spark, landing.path, out_dir)
 
     # The first micro-batch stops after its last commit, and the second just before it.
     land_third(0)
