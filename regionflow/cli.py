@@ -20,7 +20,10 @@ from regionflow.sources.tables import write_table
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the command that ``arguments``, or else the process's own, ask for."""
-    options = _parser().parse_args(arguments)
+    parser = _parser()
+    options = parser.parse_args(arguments)
+    if options.command == "refresh" and bool(options.endpoint) != bool(options.regions):
+        parser.error("--endpoint and --regions have to be given together")
     if options.command == "list":
         print("\n".join(_describe(query) for _, query in sorted(named_queries().items())))
     else:

@@ -53,7 +53,8 @@ def backfill_flows(
     dated = postings.withColumn("day", local_day("fetched_at"))
     days = (_days(dated) - _finished_days(spark, ledger)) | set(redo)
 
-    flows = flows_by_day(openings_by_state(dated, by=["day"]), records, days)
+    daily_openings = openings_by_state(dated.where(F.col("day").isin(days)), by=["day"])
+    flows = flows_by_day(daily_openings, records, days)
     for day in redo:
         # Dynamic overwriting would leave the old rows of a day that no longer has any.
         flows.drop("day").limit(0).write.parquet(f"{history}/day={day}", mode="overwrite")

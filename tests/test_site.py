@@ -46,6 +46,12 @@ def test_a_site_without_board_or_fallback_is_refused(spark, census_path, out_dir
         refresh_site(spark, SiteSources(["A"], None, census_path), out_dir, datetime.min, run_id=1)
 
 
+def test_a_board_without_regions_is_refused(command, census_path, out_dir):
+    board = ["--endpoint", "https://board.example/search"]
+    with pytest.raises(SystemExit):
+        command("refresh", "--out", out_dir, "--census", census_path, *board)
+
+
 def test_refresh_then_publish_twice(command, census_path, tmp_path):
     postings, pages, out = tmp_path / "postings.csv", tmp_path / "pages", tmp_path / "my site"
     header = "title,company,location,state,category,salary_min,salary_max,created,url"

@@ -119,7 +119,10 @@ def test_the_history_gains_missing_days_and_redoes_only_those_asked_for(spark, a
     march = parquet_files(history)
     expected = awkward.sql(sql_for("daily_flows_backfill"))
     assert_same(backfill_flows(postings, moves, out_dir), expected)
-    assert march and march < parquet_files(history)
+    complete = parquet_files(history)
+    assert march and march < complete
+    assert_same(backfill_flows(postings, moves, out_dir), expected)
+    assert parquet_files(history) == complete
 
     day = date(2026, 4, 12)
     redone = backfill_flows(postings, moves.limit(0), out_dir, redo=[day])
