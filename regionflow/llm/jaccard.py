@@ -139,7 +139,8 @@ def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
     )
     linked = materialize(_compare_in_tiles(classes, sets, similarity))
     both_ways = F.stack(F.lit(2), "node", "root", "root", "node").alias("node", "neighbour")
-    edges = materialize(linked.where("node != root").select(both_ways).distinct())
+    ends = linked.where("node != root").select(both_ways)
+    edges = materialize(ends.groupBy("node", "neighbour").agg(F.count("*").alias("weight")))
 
     links = linked.groupBy("node").agg(F.sum("links").alias("links"))
     members = materialize(
