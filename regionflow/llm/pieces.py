@@ -1,8 +1,9 @@
 """SentencePiece encoding and decoding by a Viterbi search that words with a common prefix share.
 
-A task cuts its texts into marked words (a word with the spaces before it), sorts the distinct ones
-and so walks their trie depth first. The forward scores of a prefix stay on a stack for every word
-below it, and each trie node is scored once.
+A task cuts its texts into marked words wherever no piece can reach across, which is before the
+spaces that mark a word and often before punctuation. It sorts the distinct ones and so walks their
+trie depth first. The forward scores of a prefix stay on a stack for every word below it, and each
+trie node is scored once.
 
 A unigram model scores a piece by its log probability. A BPE model has merge ranks instead, which
 do not add up. Its encoding is the only path on which every two neighbours, merged on their own,
@@ -11,10 +12,13 @@ the ids of the ``sentencepiece`` library, which is used only to read the model a
 """
 
 import math
-from collections.abc import Iterator
+from array import array
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import chain, pairwise
+from os.path import commonprefix
 from pathlib import Path
+from sys import intern
 
 import numpy as np
 import pyarrow as pa
@@ -23,33 +27,41 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from regionflow.llm.arrays import SPACE, Ragged, even_cuts, slices
+from regionflow.llm.arrays import Ragged, even_cuts, slices
 from regionflow.llm.columns import id_and_text
 
 MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 
 # One trie holds the words of this much text, and ids are spelled out this many words at a time.
-_TRIE_BYTES = 12 * 2**20
+_TRIE_BYTES = 40 * 2**20
 _SPELLED_WORDS = 2**18
 # The library's penalty for a character that no piece covers.
 _UNKNOWN_PENALTY = 10
 _NO_PIECE = ""
+_IMPOSSIBLE = -math.inf
+# The walk climbs out of a shorter word a character at a time.
+_LONG_WORD = 64
 
 
 @dataclass(frozen=True)
 class PieceModel:
-    """A SentencePiece vocabulary. In ``ids`` and ``scores`` a space stands for the word mark."""
+    """A SentencePiece vocabulary, in which a space stands for the word mark.
+
+    ``spellings`` has the bytes of each id. ``is_border`` says of two bytes, read as a big-endian
+    number, whether a character starts at the second and no piece has them side by side.
+    """
 
     processor: sentencepiece.SentencePieceProcessor
     ids: dict[str, int]
     scores: dict[str, float]
     byte_ids: list[int]
     spellings: Ragged
+    is_border: np.ndarray
     is_bpe: bool
 
     @classmethod
     def load(cls, path: str) -> "PieceModel":
-        """Read a unigram or BPE model whose pieces reach across no word or line border."""
+        """Read a unigram or BPE model file."""
         processor = sentencepiece.SentencePieceProcessor(model_proto=Path(path).read_bytes())
         ids, byte_ids, spellings = {}, [], []
         for number in range(len(processor)):
@@ -62,23 +74,26 @@ class PieceModel:
             else:
                 ids[piece] = number
                 spellings.append(piece.encode())
-        if any(" " in piece.lstrip(" ") or ("\n" in piece and piece != "\n") for piece in ids):
-            raise ValueError(f"{path} has pieces that span words or lines")
+        is_border = np.arange(2**16) & 0xC0 != 0x80
+        is_border[[256 * a + b for piece in ids for a, b in pairwise(piece.encode())]] = False
         scores = {piece: processor.get_score(number) for piece, number in ids.items()}
         spelled = np.frombuffer(b"".join(spellings), np.uint8)
         # Merge ranks are whole numbers, and log probabilities are not.
         is_bpe = all(score.is_integer() for score in scores.values())
         table = Ragged.of_sizes(spelled, [len(spelling) for spelling in spellings])
-        return cls(processor, ids, scores, byte_ids, table, is_bpe)
+        return cls(processor, ids, scores, byte_ids, table, is_border, is_bpe)
 
     def encode(self, texts: pa.Array) -> Iterator[tuple[int, Ragged]]:
         """The ids of non-null ``texts``, for a run of them at a time, with the run's first row."""
         words, distinct = self._marked_words(texts)
         order = pc.sort_indices(distinct)
-        in_order = _Search(self).segment(distinct.take(order).to_pylist())
+        sorted_words = pa.record_batch({"text": distinct.take(order)})
+        some_words = (some["text"].to_pylist() for some in slices([sorted_words], limit=2**16))
+        in_order = _Search(self).segment(chain.from_iterable(some_words))
         by_word = in_order.take(np.argsort(order.to_numpy()))
         for start, stop in even_cuts(words.sizes, _SPELLED_WORDS):
-            yield start, words.between(start, stop).expand(by_word)
+            ids = words.between(start, stop).expand(by_word)
+            yield start, ids if self.byte_ids else self._one_unknown_per_run(ids)
 
     def decode(self, ids: Ragged) -> pa.Array:
         """The text of each row. An id outside the vocabulary is read as the unknown piece."""
@@ -91,19 +106,27 @@ class PieceModel:
         return pa.array(texts, pa.string())
 
     def _marked_words(self, texts: pa.Array) -> tuple[Ragged, pa.Array]:
-        """Each normalised text as numbers into the distinct marked words and line feeds."""
-        raw, mark = texts.cast(pa.binary()).to_pylist(), MARK.encode()
-        normalised = [self.processor.normalize(text).replace(mark, b" ") for text in raw]
-        data = Ragged.of_bytes(pa.array(normalised, pa.binary()))
-        is_space, is_line_feed = data.values == SPACE, data.values == ord("\n")
-        is_border = np.ones(len(is_space) + 1, bool)
-        is_border[1:-1] = (is_space[1:] > is_space[:-1]) | is_line_feed[1:] | is_line_feed[:-1]
-        is_border[data.offsets] = True
-        borders = np.flatnonzero(is_border)
-        words = Ragged(data.values, borders).to_bytes().dictionary_encode()
-        numbers = Ragged(words.indices.to_numpy(), np.searchsorted(borders, data.offsets))
+        """Each normalised text as numbers into an array of the distinct marked words."""
+        mark, parts, sizes = MARK.encode(), [], []
+        for some in slices([pa.record_batch({"text": texts.cast(pa.binary())})]):
+            raw = some["text"].to_pylist()
+            normalised = [self.processor.normalize(text).replace(mark, b" ") for text in raw]
+            data = Ragged.of_bytes(pa.array(normalised, pa.binary()))
+            is_border = np.ones(len(data.values) + 1, bool)
+            pairs = data.values[:-1].astype(np.uint16) << 8 | data.values[1:]
+            is_border[1:-1] = self.is_border.take(pairs)
+            is_border[data.offsets] = True
+            borders = np.flatnonzero(is_border)
+            parts.append(Ragged(data.values, borders).to_bytes())
+            sizes.append(np.diff(np.searchsorted(borders, data.offsets)))
+        words = pa.concat_arrays(parts).dictionary_encode()
+        numbers = Ragged.of_sizes(words.indices.to_numpy(), np.concatenate(sizes))
         return numbers, words.dictionary.cast(pa.string())
 
+    def _one_unknown_per_run(self, ids: Ragged) -> Ragged:
+        is_unknown = ids.values == self.processor.unk_id()
+        return ids.where(~(is_unknown & np.roll(is_unknown, 1)) | (ids.places() == 0))
+
 
 def encode_pieces(docs: DataFrame, model: PieceModel) -> DataFrame:
     """Each row's ``doc_id``, ``ids``, ``n_tokens`` and ``round_trips``, without a shuffle.
@@ -161,61 +184,58 @@ class _Search:
         self.steps: dict[str, tuple[str, list]] = {}
         self.arc_scores: dict[str, dict[str, float]] = {}
 
-    def segment(self, sorted_words: list[str]) -> Ragged:
+    def segment(self, sorted_words: Iterable[str]) -> Ragged:
         """The ids of each word."""
-        # For each depth: the best score, the last piece of that path and its length, and the
-        # longest ending of the prefix that a piece begins with.
-        stack = [(0.0, _NO_PIECE, 0, "")]
-        steps, ids, sizes, previous = self.steps, [], [], ""
+        # For each depth: the best path's score and last piece, the ids of that piece, the node
+        # where it starts, and the longest ending of the prefix that some piece begins with.
+        root = (0.0, _NO_PIECE, (), None, "")
+        stack, steps, ids, ends, previous = [root], self.steps, array("i"), array("q", [0]), ""
         for word in sorted_words:
-            depth = 0
-            for mine, theirs in zip(word, previous, strict=False):
-                if mine != theirs:
-                    break
-                depth += 1
+            depth = len(previous)
+            while not word.startswith(previous):
+                depth = depth - 1 if depth < _LONG_WORD else len(commonprefix([word, previous]))
+                previous = previous[:depth]
             del stack[depth + 1 :]
-            ending = stack[depth][3]
+            node = stack[depth]
             for character in word[depth:]:
-                ending += character
+                ending = node[4] + character
                 ending, arcs = steps.get(ending) or self._step(ending)
-                best = -math.inf
-                for piece, length, scores_after in arcs:
-                    score, before, _, _ = stack[-length]
-                    if before not in scores_after:
-                        scores_after[before] = self._arc_score(before, piece)
-                    score += scores_after[before]
+                best = _IMPOSSIBLE
+                for piece, back, piece_ids, scores_after in arcs:
+                    origin = stack[back]
+                    score = scores_after.get(origin[1])
+                    if score is None:
+                        score = scores_after[origin[1]] = self._arc_score(origin[1], piece)
+                    score += origin[0]
                     if score > best:
-                        best, node = score, (score, piece, length, ending)
-                        if best >= 0:
+                        best, node = score, (score, piece, piece_ids, origin, ending)
+                        # No path scores above zero.
+                        if not score:
                             break
                 stack.append(node)
-            path = self._backtrack(word, stack)
-            ids += reversed(path)
-            sizes.append(len(path))
+            path = []
+            while node is not root:
+                path += node[2]
+                node = node[3]
+            path.reverse()
+            ids.fromlist(path)
+            ends.append(len(ids))
             previous = word
-        return Ragged.of_sizes(np.array(ids, np.int32), sizes)
-
-    def _backtrack(self, word: str, stack: list[tuple]) -> list[int]:
-        """The ids of the best path, last first."""
-        model, path, depth = self.model, [], len(word)
-        while depth:
-            _, piece, length, _ = stack[depth]
-            depth -= length
-            if piece:
-                path.append(model.ids[piece])
-            elif model.byte_ids:
-                path += [model.byte_ids[byte] for byte in reversed(word[depth].encode())]
-            elif path[-1:] != [model.processor.unk_id()]:
-                path.append(model.processor.unk_id())
-        return path
+        return Ragged(np.asarray(ids), np.asarray(ends))
 
     def _step(self, text: str) -> tuple[str, list]:
         """The longest ending of ``text`` that begins a piece, and the pieces that end ``text``."""
         endings = [text[start:] for start in range(len(text) + 1)]
-        pieces = [ending for ending in endings if ending in self.model.ids]
-        if text[-1] not in self.model.ids:
-            pieces.append(_NO_PIECE)
-        arcs = [(piece, len(piece) or 1, self.arc_scores.setdefault(piece, {})) for piece in pieces]
+        model = self.model
+        found = [(ending, [model.ids[ending]]) for ending in endings if ending in model.ids]
+        if text[-1] not in model.ids:
+            # Paths are read backwards, so a character's bytes are listed last first.
+            as_bytes = [model.byte_ids[byte] for byte in text[-1].encode()[::-1] if model.byte_ids]
+            found.append((_NO_PIECE, as_bytes or [model.processor.unk_id()]))
+        arcs = [
+            (intern(piece), -(len(piece) or 1), ids, self.arc_scores.setdefault(piece, {}))
+            for piece, ids in found
+        ]
         self.steps[text] = next(ending for ending in endings if ending in self.beginnings), arcs
         return self.steps[text]
 
@@ -225,15 +245,18 @@ class _Search:
         if not self.model.is_bpe:
             return self.model.scores[piece]
         pair = [before, piece] if before else [piece]
-        return 0.0 if self._merged(before + piece) == pair else -math.inf
+        return 0.0 if self._merged(before + piece) == pair else _IMPOSSIBLE
 
     def _merged(self, text: str) -> list[str]:
         """What merging makes of the text of two pieces: best rank first, then leftmost."""
         parts, rank_of = list(text), self.model.scores.get
-        while len(parts) > 1:
-            ranks = [rank_of(left + right, -math.inf) for left, right in pairwise(parts)]
-            if (best := max(ranks)) == -math.inf:
-                break
+        ranks = [rank_of(left + right, _IMPOSSIBLE) for left, right in pairwise(parts)]
+        while ranks and (best := max(ranks)) > _IMPOSSIBLE:
             at = ranks.index(best)
-            parts[at : at + 2] = [parts[at] + parts[at + 1]]
+            parts[at] += parts.pop(at + 1)
+            del ranks[at]
+            if at:
+                ranks[at - 1] = rank_of(parts[at - 1] + parts[at], _IMPOSSIBLE)
+            if at < len(ranks):
+                ranks[at] = rank_of(parts[at] + parts[at + 1], _IMPOSSIBLE)
         return parts
