@@ -24,7 +24,7 @@ from regionflow.workspace import materialize, materialize_and_measure
 
 THRESHOLD = 0.3
 
-_STEM_BYTES = 4
+_STEM_BYTES = (4, 6)
 _LEAST_EXAMPLES = 3
 _SEPARATORS = (string.whitespace + string.punctuation).encode()
 _LETTERS_ONLY = bytes.maketrans(_SEPARATORS, b" " * len(_SEPARATORS))
@@ -125,9 +125,10 @@ def fit_toxicity(
 def _terms(texts: pa.Array) -> Ragged:
     """The distinct hashes of each text's lower-cased words and of their stems."""
     words = Words.of(pc.utf8_lower(texts), _LETTERS_ONLY)
-    whole, stems = words.hashes(), words.hashes(_STEM_BYTES)
-    paired = np.column_stack([whole.values, ~stems.values]).view(np.int64)
-    return distinct_per_row(Ragged(paired.ravel(), 2 * whole.offsets))
+    whole = words.hashes()
+    stems = [words.hashes(length).values + np.uint64(length) for length in _STEM_BYTES]
+    terms = np.column_stack([whole.values, *stems]).view(np.int64)
+    return distinct_per_row(Ragged(terms.ravel(), terms.shape[1] * whole.offsets))
 
 
 def _sample_terms(texts: DataFrame, confirmed: DataFrame, training: Training) -> DataFrame:
