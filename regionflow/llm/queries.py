@@ -15,6 +15,7 @@ from regionflow.llm.columns import fold_of
 from regionflow.llm.exact_dedup import find_exact_copies
 from regionflow.llm.html_text import extract_text
 from regionflow.llm.jaccard import find_near_copies
+from regionflow.llm.lm_scoring import score_language
 from regionflow.llm.mixing import Recipe, plan_mix, repeating_weights
 from regionflow.llm.pieces import PieceModel, encode_pieces
 from regionflow.llm.quality import BASE_RULES, judge_quality
@@ -25,6 +26,7 @@ from regionflow.sources.tables import Tables
 STANDARD_MIX = Recipe(repeating_weights(3, 1, 2), budget=1.5, max_repeats=2)
 PIECE_MODEL_FILE = "piece_bpe_32k.model"
 
+LANGUAGE_FOLDS = 7
 TOXICITY_FOLDS = 4
 HELD_OUT_FOLD = 2
 
@@ -67,6 +69,13 @@ def sentencepiece_encoding(
     return encode_pieces(documents, standard_pieces(tokenizer_dir))
 
 
+def lm_scoring(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's probability under a model that has not seen the held-out seventh."""
+    documents = Tables(spark, data_dir).documents("documents")
+    tokenizer = standard_pieces(tokenizer_dir).processor
+    return score_language(documents, tokenizer, _is_held_out(LANGUAGE_FOLDS))
+
+
 def chat_formatting(spark: SparkSession, data_dir: str) -> DataFrame:
     """The conversations that no other continues, in ChatML, with the spans to train on."""
     return format_chats(Tables(spark, data_dir)["conversations"])
