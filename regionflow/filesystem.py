@@ -1,6 +1,8 @@
 """Paths on any file system that Spark can read, through Hadoop's file system interface."""
 
 import uuid
+from collections.abc import Iterable
+from contextlib import closing
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -39,6 +41,23 @@ def make_temporary_folder(spark: SparkSession, parent: str) -> str:
     return path
 
 
+def remove_temporary_folder(spark: SparkSession, path: str) -> None:
+    """Remove, ahead of time, a folder that :func:`make_temporary_folder` made, and no other."""
+    file_system, location = _resolve(spark, path)
+    if file_system.cancelDeleteOnExit(location):
+        file_system.delete(location, True)
+
+
+def concatenate(spark: SparkSession, parts: Iterable[str], path: str) -> None:
+    """Replace the file ``path`` by the files ``parts``, streamed through a small buffer."""
+    file_system, location = _resolve(spark, path)
+    with closing(file_system.create(location, True)) as target:
+        for part in parts:
+            part_system, part_location = _resolve(spark, part)
+            with closing(part_system.open(part_location)) as source:
+                source.transferTo(target)
+
+
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -8,13 +8,16 @@ planner a measured size to choose joins by.
 import tempfile
 import uuid
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from regionflow.filesystem import make_temporary_folder
+from regionflow.filesystem import make_temporary_folder, remove_temporary_folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_STORED_AT: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach; only a local session may go without one."""
@@ -34,11 +37,13 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 
 def materialize(frame: DataFrame, partition_by: str | None = None) -> DataFrame:
-    """Compute ``frame`` once into a table of its own, which lasts until the application ends."""
+    """Compute ``frame`` once into a table of its own, kept until :func:`release` or the end."""
     spark = frame.sparkSession
     path = make_temporary_folder(spark, _own_folder(spark))
     frame.write.parquet(path, mode="append", partitionBy=partition_by)
-    return spark.read.schema(frame.schema).parquet(path)
+    stored = spark.read.schema(frame.schema).parquet(path)
+    _STORED_AT[stored] = path
+    return stored
 
 
 def materialize_and_measure(frame: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
@@ -48,5 +53,12 @@ def materialize_and_measure(frame: DataFrame, measure: Column) -> tuple[DataFram
     return stored, observation.get["value"]
 
 
+def release(*frames: DataFrame) -> None:
+    """Free the tables of those ``frames`` that :func:`materialize` returned; others are left be."""
+    for frame in frames:
+        if path := _STORED_AT.pop(frame, None):
+            remove_temporary_folder(frame.sparkSession, path)
+
+
 def _own_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark).rstrip('/')}/regionflow"
