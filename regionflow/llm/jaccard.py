@@ -1,19 +1,15 @@
 """An exact self-join of documents on the Jaccard similarity of their word shingles.
 
-Documents are compared in *tiles*: two blocks of bounded size, from the same or neighbouring size
-bands. There the bit counts of hashed bitmaps bound each pair's overlap from above (Sandes et al.
-2020, "Bitmap filter"), and only pairs that can still link have their sorted arrays intersected.
-
-Tiling a whole corpus would take quadratic time, so tiles are laid only inside *canopies*, which
-lose no link. In one global order of shingles, two linked documents share several of their first
-ones. Each shingle names one document that has it as its *hub*, and a document joins the canopy of
-the hubs of its rarest such shingles. A pair is compared once, in its smallest common hub's canopy.
-Equal sets are merged beforehand, and a tile returns a row per document, never its pairs.
+Sets are compared in size-banded tiles, as :mod:`regionflow.llm.tiles` describes. Tiling a whole
+corpus would take quadratic time, so tiles are laid only inside *canopies*, which lose no link. In
+one global order of shingles, two linked documents share several of their first ones. Each shingle
+names one document that has it as its *hub*, and a document joins the canopy of the hubs of its
+rarest such shingles. A pair belongs to the canopy of its smallest common hub. Equal sets are merged
+beforehand.
 
 Shingles are compared by 64-bit hashes.
 """
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -33,6 +29,7 @@ from regionflow.llm.arrays import (
     window_hashes,
 )
 from regionflow.llm.columns import id_and_text, text_or_empty
+from regionflow.llm.tiles import Tiling, compare_in_tiles
 from regionflow.network.graphs import connected_components
 from regionflow.operators.skew import lookup
 from regionflow.workspace import materialize
@@ -40,7 +37,6 @@ from regionflow.workspace import materialize
 # A shingle is frequent if this many documents have it within this much text.
 _FREQUENT_DOCUMENTS = 3
 _FREQUENT_BYTES = 4 * 2**20
-_BITS_PER_SHINGLE = 4
 _NO_HUBS = np.empty(0, np.int64)
 
 
@@ -48,14 +44,13 @@ _NO_HUBS = np.empty(0, np.int64)
 class Similarity:
     """Documents link if their sets of ``shingle_words`` words agree to ``min_percent`` or more.
 
-    The other settings change the plan and never the result. A block has about ``block_documents``
-    sets and ``block_shingles`` shingles at most, and every task knows up to ``frequent_shingles``.
+    The other settings change the plan and never the result. Every task knows the
+    ``frequent_shingles`` commonest shingles.
     """
 
     shingle_words: int = 5
     min_percent: int = 75
-    block_documents: int = 128
-    block_shingles: int = 2**19
+    tiling: Tiling = Tiling()
     frequent_shingles: int = 2**18
 
     def __post_init__(self) -> None:
@@ -78,22 +73,23 @@ class Similarity:
         """How many shingles beyond one a set's prefix is sure to share with any partner's."""
         return self.surplus(self.least_overlap(size))
 
-    def band(self, size: Column) -> Column:
-        """The size band, so wide that a partner is in the same or the next."""
-        return F.floor(F.log(size) / (math.log(100 / self.min_percent) + 1e-6))
 
+def find_near_copies(
+    docs: DataFrame, similarity: Similarity = Similarity(), count_links: bool = False
+) -> DataFrame:
+    """For every row: ``doc_id``, ``n_shingles``, ``component_id`` and ``component_size``.
 
-def find_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """For every row: ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``.
+    ``component_id`` is the smallest id that links lead to, its own included. ``count_links`` adds
+    ``n_links``, the number of other rows that a row links with. That takes a comparison for each
+    linked pair of different sets, which components alone do not.
 
-    ``n_links`` counts the other rows that it links with, and ``component_id`` is the smallest id
-    that links lead to, its own included. A to Z are lower-cased. A text shorter than a shingle is
-    one shingle, and a null text or one without words links with nothing. A pair exactly on the
-    threshold links. Repeated rows link with each other, and a null id links like any other but
-    names no component. Texts may have any length, other columns are ignored, and an empty table
-    gives an empty result.
+    A to Z are lower-cased. A text shorter than a shingle is one shingle, and a null text or one
+    without words links with nothing. A pair exactly on the threshold links. Repeated rows link with
+    each other, and a null id links like any other but names no component. Texts may have any
+    length, other columns are ignored, and an empty table gives an empty result.
     """
-    return _grouped(docs, similarity).select("doc_id", "n_shingles", "component_id", "n_links")
+    found = _grouped(docs, similarity, count_links).drop("key", "component_key")
+    return found if count_links else found.drop("n_links")
 
 
 def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -125,7 +121,7 @@ def _row_key() -> Column:
     return F.xxhash64(F.col("doc_id").cast("long"), text_or_empty())
 
 
-def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
+def _grouped(docs: DataFrame, similarity: Similarity, count_links: bool = False) -> DataFrame:
     sets = _stored_sets(id_and_text(docs, key=_row_key()), similarity)
     classes = materialize(
         sets.where("digest IS NOT NULL")
@@ -137,10 +133,13 @@ def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
         )
         .select("digest", "n_shingles", "first.*", "name", "copies")
     )
-    linked = materialize(_compare_in_tiles(classes, sets, similarity))
+    shingles = sets.where("digest IS NOT NULL").select("node", "shingles")
+    linked = materialize(
+        compare_in_tiles(classes, shingles, similarity.min_percent, similarity.tiling, count_links)
+    )
     both_ways = F.stack(F.lit(2), "node", "root", "root", "node").alias("node", "neighbour")
     ends = linked.where("node != root").select(both_ways)
-    edges = materialize(ends.groupBy("node", "neighbour").agg(F.count("*").alias("weight")))
+    edges = ends.withColumn("weight", F.lit(1))
 
     links = linked.groupBy("node").agg(F.sum("links").alias("links"))
     members = materialize(
@@ -149,17 +148,18 @@ def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
         .select(
             "digest",
             "name",
+            "copies",
             F.coalesce("group", "node").alias("group"),
             (F.zeroifnull("links") + F.col("copies") - 1).alias("n_links"),
         )
     )
-    names = members.groupBy("group").agg(F.min("name").alias("name"))
+    names = members.groupBy("group").agg(F.min("name").alias("name"), F.sum("copies").alias("size"))
     named = lookup(members.drop("name"), names, ["group"])
     own = ["doc_id", "key", "n_shingles"]
     candidates = lookup(sets.where("digest IS NOT NULL"), named, ["digest"])
-    alone = sets.where("digest IS NULL").select(*own, "doc_id", "key", F.lit(0))
-    both = candidates.select(*own, "name.doc_id", "name.key", "n_links").union(alone)
-    return both.toDF(*own, "component_id", "component_key", "n_links")
+    alone = sets.where("digest IS NULL").select(*own, "doc_id", "key", F.lit(1), F.lit(0))
+    both = candidates.select(*own, "name.doc_id", "name.key", "size", "n_links").union(alone)
+    return both.toDF(*own, "component_id", "component_key", "component_size", "n_links")
 
 
 @dataclass(frozen=True)
@@ -256,101 +256,3 @@ def _hubs(sets: Ragged, rare_hubs: Ragged, frequent: _Frequent, similarity: Simi
         frequent_hubs = frequent.hubs[np.sort(frequent.ranks[held[row]])]
         hubs[row] = np.unique(np.concatenate([rare_hubs[row], frequent_hubs])[: needed[row]])
     return Ragged.of_sizes(np.concatenate(hubs), [len(row) for row in hubs])
-
-
-def _compare_in_tiles(classes: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """For each tile and linked ``node``: its ``links`` there and the ``root`` they lead to."""
-
-    def compare(tile: pa.Table) -> pa.Table:
-        return _link_tile(tile, similarity.min_percent)
-
-    seats = _tile_seats(classes, similarity).groupBy("node").agg(F.collect_list("seat"))
-    return (
-        sets.where("digest IS NOT NULL")
-        .select("node", "shingles")
-        .join(seats.toDF("node", "seats").join(classes, "node"), "node")
-        .select("node", "copies", "hubs", "shingles", F.inline("seats"))
-        .groupBy("hub", "lower", "upper")
-        .applyInArrow(compare, "node long, root long, links long")
-    )
-
-
-def _tile_seats(classes: DataFrame, similarity: Similarity) -> DataFrame:
-    """A ``seat`` for each ``node`` in every tile that pairs its block with one of a near size."""
-    band = similarity.band(F.col("n_shingles")).alias("band")
-    members = classes.select("node", "n_shingles", band, F.explode("hubs").alias("hub"))
-    load = F.greatest(
-        F.count("*") / similarity.block_documents, F.sum("n_shingles") / similarity.block_shingles
-    )
-    cells = members.groupBy("hub", "band").agg(
-        F.least(F.ceil(load), F.count("*")).alias("blocks"), F.count("*").alias("members")
-    )
-    near_bands = F.explode(F.sequence(F.col("band") - 1, F.col("band") + 1)).alias("band")
-    nearby = (
-        cells.select("hub", near_bands, F.struct("band", "blocks").alias("cell"), "members")
-        .groupBy("hub", "band")
-        .agg(F.collect_list("cell").alias("cells"), F.sum("members").alias("members"))
-        .where("members > 1")
-    )
-    block = F.pmod(F.xxhash64("node"), F.map_from_entries("cells")[F.col("band")])
-    own, other = F.col("own"), F.struct("band", "block")
-    seat = F.struct(
-        "hub",
-        F.least(own, other).alias("lower"),
-        F.greatest(own, other).alias("upper"),
-        (own <= other).alias("in_lower"),
-        (own >= other).alias("in_upper"),
-    )
-    return (
-        lookup(members, nearby, ["hub", "band"], "inner")
-        .withColumn("block", block)
-        .select("node", "hub", F.struct("band", "block").alias("own"), F.inline("cells"))
-        .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select("node", seat.alias("seat"))
-    )
-
-
-def _link_tile(tile: pa.Table, min_percent: int) -> pa.Table:
-    sets = Ragged.of_bytes(tile["shingles"].combine_chunks(), np.int64)
-    sizes, bitmaps, due = sets.sizes, _bitmaps(sets), _due_pairs(tile)
-    is_link = np.zeros_like(due)
-
-    def suffices(overlap: np.ndarray, row: int, others: np.ndarray) -> np.ndarray:
-        return 100 * overlap >= min_percent * (sizes[row] + sizes[others] - overlap)
-
-    for row in np.flatnonzero(due.any(axis=1)):
-        others = np.flatnonzero(due[row])
-        # Each bit that differs stands for at least one shingle that only one of the two has.
-        differing = np.bitwise_count(bitmaps[others] ^ bitmaps[row]).sum(axis=1, dtype=np.int64)
-        bound = np.minimum((sizes[row] + sizes[others] - differing) // 2, sizes[others])
-        others = others[suffices(np.minimum(bound, sizes[row]), row, others)]
-        mine, theirs = sets[row], sets.take(others)
-        is_shared = mine.take(np.searchsorted(mine, theirs.values), mode="clip") == theirs.values
-        is_link[row, others] = suffices(theirs.sums(is_shared), row, others)
-
-    is_link |= is_link.T
-    nodes, links = tile["node"].to_numpy(), is_link @ tile["copies"].to_numpy()
-    roots = nodes
-    while ((lower := np.where(is_link, roots, roots[:, None]).min(axis=1)) < roots).any():
-        roots = lower
-    return pa.table({"node": nodes, "root": roots, "links": links}).filter(links > 0)
-
-
-def _due_pairs(tile: pa.Table) -> np.ndarray:
-    """Which pairs of rows this tile compares: one of each block, with no smaller common hub."""
-    in_lower, in_upper = tile["in_lower"].to_numpy(), tile["in_upper"].to_numpy()
-    across = np.outer(in_lower, in_upper)
-    hubs = Ragged.of_lists(tile["hubs"].combine_chunks())
-    smaller = hubs.where(hubs.values < tile["hub"][0].as_py())
-    distinct, columns = np.unique(smaller.values, return_inverse=True)
-    has_hub = np.zeros((len(tile), len(distinct)), np.float32)
-    has_hub[smaller.spread(np.arange(len(tile))), columns] = 1
-    return np.triu(across | across.T, 1) & (has_hub @ has_hub.T == 0)
-
-
-def _bitmaps(sets: Ragged) -> np.ndarray:
-    """A row of 64-bit words for each set, with the bit set that each of its shingles hashes to."""
-    width = max(64, 1 << int(_BITS_PER_SHINGLE * sets.sizes.max()).bit_length())
-    bits = np.zeros((len(sets), width), bool)
-    bits[sets.spread(np.arange(len(sets))), sets.values & (width - 1)] = True
-    return np.packbits(bits, axis=1).view(np.uint64)

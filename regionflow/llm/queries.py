@@ -91,7 +91,7 @@ def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's links and component at 75% Jaccard similarity of five-word shingles."""
+    """Each document's component of links at 75% Jaccard similarity of five-word shingles."""
     return find_near_copies(Tables(spark, data_dir)["documents"])
 
 
