@@ -20,12 +20,13 @@ from pyspark.sql import functions as F
 
 from regionflow.llm.arrays import HashIndex, Ragged, Words, distinct_per_row, slices
 from regionflow.llm.columns import id_and_text, text_or_empty
-from regionflow.workspace import materialize, materialize_and_measure
+from regionflow.workspace import materialize, materialize_and_measure, release
 
 THRESHOLD = 0.3
 
 _STEM_BYTES = (4, 6)
 _LEAST_EXAMPLES = 3
+_COUNTED_BYTES = 4 * 2**20
 _SEPARATORS = (string.whitespace + string.punctuation).encode()
 _LETTERS_ONLY = bytes.maketrans(_SEPARATORS, b" " * len(_SEPARATORS))
 
@@ -95,21 +96,23 @@ def fit_toxicity(
     Rows without an id are not sampled, and of rows that share one the greatest text is. With no
     confirmed text or no telling term the model gives every text the score ``prior``.
     """
-    sample = _sample_terms(id_and_text(docs), confirmed.select("doc_id"), training)
+    sample = _sample(id_and_text(docs), confirmed.select("doc_id"), training)
     positives, unlabelled = sample.agg(F.count_if("positive"), F.count_if("unlabelled")).first()
     terms = HashIndex.of(_telling_terms(sample, positives, unlabelled, prior, training.max_terms))
-    bounded_prior = min(max(prior, 1e-6), 1 - 1e-6)
-    log_odds = math.log(bounded_prior / (1 - bounded_prior))
-    if not len(terms):
-        return ToxicityModel(terms, np.empty(0), log_odds)
 
     def number_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            numbers = terms.numbers_in(Ragged.of_lists(batch["terms"]))
-            yield batch.drop_columns("terms").append_column("terms", numbers.to_lists())
+        for batch in slices(batches):
+            numbers = terms.numbers_in(_terms(batch["text"]))
+            yield batch.drop_columns("text").append_column("terms", numbers.to_lists())
 
     schema = "doc_id long, positive boolean, unlabelled boolean, terms array<int>"
     rows = sample.mapInArrow(number_terms, schema).toArrow().sort_by("doc_id")
+    release(sample)
+    bounded_prior = min(max(prior, 1e-6), 1 - 1e-6)
+    log_odds = math.log(bounded_prior / (1 - bounded_prior))
+    if not len(terms):
+        return ToxicityModel(terms, np.empty(0), log_odds)
+
     is_positive, is_unlabelled = rows["positive"].to_numpy(), rows["unlabelled"].to_numpy()
     parameters = _minimise_risk(
         Ragged.of_lists(rows["terms"].combine_chunks()),
@@ -131,30 +134,23 @@ def _terms(texts: pa.Array) -> Ragged:
     return distinct_per_row(Ragged(terms.ravel(), terms.shape[1] * whole.offsets))
 
 
-def _sample_terms(texts: DataFrame, confirmed: DataFrame, training: Training) -> DataFrame:
-    """The ``terms`` of the sampled texts, each marked as ``positive``, ``unlabelled`` or both."""
+def _sample(texts: DataFrame, confirmed: DataFrame, training: Training) -> DataFrame:
+    """The sampled texts, each marked as ``positive``, ``unlabelled`` or both."""
 
     def draw(ids: DataFrame, most: int, role: str) -> DataFrame:
         order = F.xxhash64(F.lit(training.seed), "doc_id")
         return ids.orderBy(order, "doc_id").limit(most).withColumn("role", F.lit(role))
 
-    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            terms = _terms(batch["text"]).to_lists()
-            yield batch.drop_columns("text").append_column("terms", terms)
-
     ids = texts.select("doc_id").dropna().distinct()
     drawn = draw(ids.join(confirmed, "doc_id", "left_semi"), training.max_positives, "positive")
     drawn = drawn.union(draw(ids, training.max_unlabelled, "unlabelled"))
     flags = [F.bool_or(F.col("role") == role).alias(role) for role in ("positive", "unlabelled")]
     # Both draws are bounded, so their ids go to the texts and only sampled texts move.
-    sampled = (
+    return materialize(
         texts.join(F.broadcast(drawn.groupBy("doc_id").agg(*flags)), "doc_id")
         .groupBy("doc_id", "positive", "unlabelled")
         .agg(F.make_valid_utf8(F.max("text")).alias("text"))
     )
-    schema = "doc_id long, positive boolean, unlabelled boolean, terms array<long>"
-    return materialize(sampled.mapInArrow(extract, schema))
 
 
 def _telling_terms(
@@ -166,10 +162,20 @@ def _telling_terms(
     rate in unlabelled ones. It must lie a quarter of the way from the prior to certainty, and the
     Poisson likelihood ratio of the excess must outweigh the number of terms that were tried.
     """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, limit=_COUNTED_BYTES):
+            terms = _terms(batch["text"])
+            for role in ("positive", "unlabelled"):
+                own = terms.values[terms.spread(np.asarray(batch[role]))]
+                distinct, texts = np.unique(own, return_counts=True)
+                toxic = texts * (role == "positive")
+                yield pa.record_batch({"term": distinct, "toxic": toxic, "any": texts - toxic})
+
     counts, tried = materialize_and_measure(
-        sample.select("positive", "unlabelled", F.explode("terms").alias("term"))
+        sample.mapInArrow(count, "term long, toxic long, any long")
         .groupBy("term")
-        .agg(F.count_if("positive").alias("toxic"), F.count_if("unlabelled").alias("any"))
+        .agg(F.sum("toxic").alias("toxic"), F.sum("any").alias("any"))
         .where(F.col("toxic") >= _LEAST_EXAMPLES),
         F.count("*"),
     )
