@@ -123,7 +123,10 @@ class _TreeBuilder:
         self.depths: dict[str, list[int]] = defaultdict(list)
 
     def add_text(self, text: str) -> None:
-        if self.open[-1].is_shown:
+        current = self.open[-1]
+        if current.tag in ("pre", "textarea") and not current.children:
+            text = text.removeprefix("\r").removeprefix("\n")
+        if current.is_shown:
             self._parent().children.append(text)
 
     def start(self, tag: str, source: str) -> None:

@@ -102,8 +102,9 @@ class PieceModel:
         spelled = Ragged.of_bytes(self.spellings.to_bytes().take(known))
         rows = Ragged(spelled.values, spelled.offsets[ids.offsets]).to_bytes().to_pylist()
         prefix = b" " if self.processor.normalize("a").startswith(MARK) else b""
-        texts = [row.removeprefix(prefix).decode(errors="replace") for row in rows]
-        return pa.array(texts, pa.string())
+        is_marked = np.append(known, 0)[ids.offsets[:-1]] != self.processor.unk_id()
+        texts = [row.removeprefix(prefix) if is_marked[at] else row for at, row in enumerate(rows)]
+        return pa.array([text.decode(errors="replace") for text in texts], pa.string())
 
     def _marked_words(self, texts: pa.Array) -> tuple[Ragged, pa.Array]:
         """Each normalised text as numbers into an array of the distinct marked words."""
