@@ -19,7 +19,7 @@ from regionflow.llm.pieces import encode_pieces
 from regionflow.llm.queries import STANDARD_MIX, standard_pieces, standard_toxicity_model
 from regionflow.llm.toxicity import drop_toxic
 from regionflow.sources.tables import Tables
-from regionflow.workspace import materialize
+from regionflow.workspace import materialize, release
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,5 +60,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The token ids of the folder's ``documents`` after all stages."""
     docs = Tables(spark, sf_dir)["documents"]
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        given, docs = docs, materialize(stage(spark, docs, sf_dir))
+        release(given)
     return docs
