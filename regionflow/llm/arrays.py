@@ -183,15 +183,15 @@ def window_hashes(words: np.ndarray, width: int, starts: np.ndarray | None = Non
     return scramble(combined).view(np.int64)
 
 
-def distinct_per_row(rows: Ragged) -> Ragged:
-    """Each row as its distinct values in ascending order."""
+def distinct_per_row(rows: Ragged) -> tuple[Ragged, np.ndarray]:
+    """Each row as its distinct values in ascending order, and how often it has each of them."""
     ordered = Ragged(rows.values.copy(), rows.offsets)
     for row in range(len(ordered)):
         ordered[row].sort()
     is_new = np.ones(len(ordered.values) + 1, bool)
     is_new[1:-1] = ordered.values[1:] != ordered.values[:-1]
     is_new[ordered.offsets] = True
-    return ordered.where(is_new[:-1])
+    return ordered.where(is_new[:-1]), np.diff(np.flatnonzero(is_new))
 
 
 @dataclass(frozen=True)

@@ -4,7 +4,8 @@ Moderation confirms toxic texts but hardly ever clean ones. Given the share of t
 loss on clean text can still be estimated: it is the loss on unlabelled text less the toxic share
 of it. A flexible model drives that estimate below zero by memorising the examples, so training
 keeps it non-negative (Kiryo et al. 2017, "Positive-unlabeled learning with non-negative risk
-estimator"). The model is a logistic one over the words and word stems that a text contains.
+estimator"). The model is a logistic one over *terms*, which are words and word stems. It has two
+features of each: the term's density in the text and, for unmistakable terms, its mere presence.
 """
 
 import math
@@ -18,15 +19,21 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from regionflow.functions.basics import total
 from regionflow.llm.arrays import HashIndex, Ragged, Words, distinct_per_row, slices
 from regionflow.llm.columns import id_and_text, text_or_empty
-from regionflow.workspace import materialize, materialize_and_measure, release
+from regionflow.workspace import materialize, release
 
 THRESHOLD = 0.3
 
 _STEM_BYTES = (4, 6)
 _LEAST_EXAMPLES = 3
-_COUNTED_BYTES = 4 * 2**20
+_COUNTED_BYTES = 2 * 2**20
+# A term's density is 1 from one in this many words up.
+_DENSE_WORDS = 50
+# For density and presence: how far from the prior towards certainty the feature must point, and the
+# least logarithm of the likelihood ratio in its favour.
+_FEATURES = {"density": (0.25, 2.5), "presence": (0.75, 15.0)}
 _SEPARATORS = (string.whitespace + string.punctuation).encode()
 _LETTERS_ONLY = bytes.maketrans(_SEPARATORS, b" " * len(_SEPARATORS))
 
@@ -44,13 +51,13 @@ class Training:
     max_terms: int = 4096
     steps: int = 300
     learning_rate: float = 0.05
-    weight_decay: float = 3e-6
+    weight_decay: float = 1e-6
     seed: int = 0
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A weight for each of the hashed ``terms``, and the log odds of a text that has none."""
+    """Two weights for each of the hashed ``terms``, and the log odds of a text that has none."""
 
     terms: HashIndex
     weights: np.ndarray
@@ -63,8 +70,9 @@ class ToxicityModel:
         def toxicity(texts: pa.Array) -> pa.Array:
             scores = [np.empty(0)]
             for batch in slices([pa.record_batch({"text": texts})]):
-                present = self.terms.numbers_in(_terms(batch["text"]))
-                scores.append(_sigmoid(present.sums(self.weights[present.values]) + self.bias))
+                features, values = _features(batch["text"], self.terms)
+                log_odds = features.sums(self.weights[features.values] * values) + self.bias
+                scores.append(_sigmoid(log_odds))
             return pa.array(np.concatenate(scores))
 
         return toxicity(F.make_valid_utf8(text))
@@ -98,40 +106,55 @@ def fit_toxicity(
     """
     sample = _sample(id_and_text(docs), confirmed.select("doc_id"), training)
     positives, unlabelled = sample.agg(F.count_if("positive"), F.count_if("unlabelled")).first()
-    terms = HashIndex.of(_telling_terms(sample, positives, unlabelled, prior, training.max_terms))
+    telling = _telling_terms(sample, positives, unlabelled, prior, training.max_terms)
+    terms = HashIndex.of(telling["term"].to_numpy())
 
-    def number_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            numbers = terms.numbers_in(_terms(batch["text"]))
-            yield batch.drop_columns("text").append_column("terms", numbers.to_lists())
+            features, values = _features(batch["text"], terms)
+            numbered = batch.drop_columns("text").append_column("features", features.to_lists())
+            yield numbered.append_column("values", Ragged(values, features.offsets).to_lists())
 
-    schema = "doc_id long, positive boolean, unlabelled boolean, terms array<int>"
-    rows = sample.mapInArrow(number_terms, schema).toArrow().sort_by("doc_id")
+    roles = "doc_id long, positive boolean, unlabelled boolean"
+    described = sample.mapInArrow(describe, f"{roles}, features array<int>, values array<float>")
+    rows = described.toArrow().sort_by("doc_id")
     release(sample)
     bounded_prior = min(max(prior, 1e-6), 1 - 1e-6)
     log_odds = math.log(bounded_prior / (1 - bounded_prior))
     if not len(terms):
         return ToxicityModel(terms, np.empty(0), log_odds)
 
-    is_positive, is_unlabelled = rows["positive"].to_numpy(), rows["unlabelled"].to_numpy()
+    is_telling = np.column_stack([telling[name].to_numpy() for name in _FEATURES]).ravel()
     parameters = _minimise_risk(
-        Ragged.of_lists(rows["terms"].combine_chunks()),
-        toxic_mass=is_positive * prior / positives,
-        all_mass=is_unlabelled / unlabelled,
-        # At the start one term makes the odds even, where the loss is steepest.
-        start=np.append(np.full(len(terms), abs(log_odds)), log_odds),
+        Ragged.of_lists(rows["features"].combine_chunks()),
+        pc.list_flatten(rows["values"]).to_numpy(),
+        toxic_mass=rows["positive"].to_numpy() * prior / positives,
+        all_mass=rows["unlabelled"].to_numpy() / unlabelled,
+        # At the start half a feature makes the odds about even, where the loss is steepest.
+        start=np.append(is_telling * 2 * max(-log_odds, 1), log_odds),
         training=training,
     )
     return ToxicityModel(terms, parameters[:-1], float(parameters[-1]))
 
 
-def _terms(texts: pa.Array) -> Ragged:
-    """The distinct hashes of each text's lower-cased words and of their stems."""
+def _terms(texts: pa.Array) -> tuple[Ragged, np.ndarray]:
+    """The distinct hashes of each text's lower-cased words and stems, and the density of each."""
     words = Words.of(pc.utf8_lower(texts), _LETTERS_ONLY)
     whole = words.hashes()
     stems = [words.hashes(length).values + np.uint64(length) for length in _STEM_BYTES]
-    terms = np.column_stack([whole.values, *stems]).view(np.int64)
-    return distinct_per_row(Ragged(terms.ravel(), terms.shape[1] * whole.offsets))
+    hashes = np.column_stack([whole.values, *stems]).view(np.int64)
+    terms, counts = distinct_per_row(Ragged(hashes.ravel(), hashes.shape[1] * whole.offsets))
+    return terms, np.minimum(counts * _DENSE_WORDS / terms.spread(whole.sizes), 1)
+
+
+def _features(texts: pa.Array, known: HashIndex) -> tuple[Ragged, np.ndarray]:
+    """Each text's features and their values: 2n for the density of term n, then its presence."""
+    terms, densities = _terms(texts)
+    numbers = known.find(terms.values)
+    is_known = numbers >= 0
+    features = 2 * numbers[is_known, None] + np.arange(2, dtype=np.int32)
+    values = np.column_stack([densities[is_known], np.ones(len(features))]).astype(np.float32)
+    return Ragged.of_sizes(features.ravel(), 2 * terms.sums(is_known)), values.ravel()
 
 
 def _sample(texts: DataFrame, confirmed: DataFrame, training: Training) -> DataFrame:
@@ -155,39 +178,53 @@ def _sample(texts: DataFrame, confirmed: DataFrame, training: Training) -> DataF
 
 def _telling_terms(
     sample: DataFrame, positives: int, unlabelled: int, prior: float, most: int
-) -> np.ndarray:
-    """The terms that make a text far likelier to be toxic, and not by luck.
+) -> pa.Table:
+    """The sorted terms, and which of their features make a text far likelier to be toxic.
 
-    By Bayes' rule that probability is ``prior`` times the term's rate in confirmed texts over its
-    rate in unlabelled ones. It must lie a quarter of the way from the prior to certainty, and the
-    Poisson likelihood ratio of the excess must outweigh the number of terms that were tried.
+    By Bayes' rule that probability is ``prior`` times a feature's mean in confirmed texts over its
+    mean in unlabelled ones. The Poisson likelihood ratio of the excess guards against luck.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, limit=_COUNTED_BYTES):
-            terms = _terms(batch["text"])
+            terms, densities = _terms(batch["text"])
             for role in ("positive", "unlabelled"):
-                own = terms.values[terms.spread(np.asarray(batch[role]))]
-                distinct, texts = np.unique(own, return_counts=True)
-                toxic = texts * (role == "positive")
-                yield pa.record_batch({"term": distinct, "toxic": toxic, "any": texts - toxic})
-
-    counts, tried = materialize_and_measure(
-        sample.mapInArrow(count, "term long, toxic long, any long")
+                is_own = terms.spread(np.asarray(batch[role]))
+                own = pa.array(terms.values[is_own]).dictionary_encode()
+                numbers = own.indices.to_numpy()
+                yield pa.record_batch(
+                    {
+                        "term": own.dictionary,
+                        "positive": np.full(len(own.dictionary), role == "positive"),
+                        "density": np.bincount(numbers, densities[is_own]).astype(float),
+                        "presence": np.bincount(numbers),
+                    }
+                )
+
+    positive, verdicts, evidence = F.col("positive"), [], {}
+    for name, (strength, least_evidence) in _FEATURES.items():
+        toxic = F.round(total(name, positive), 6)
+        expected = (F.round(total(name, ~positive), 6) + 1) * positives / (unlabelled + 1)
+        excess = F.try_divide(toxic, expected)
+        evidence[name] = toxic * F.log(excess) - (toxic - expected)
+        is_strong = prior * excess >= prior + (1 - prior) * strength
+        verdicts.append((is_strong & (evidence[name] >= least_evidence)).alias(name))
+    return (
+        sample.mapInArrow(count, "term long, positive boolean, density double, presence long")
         .groupBy("term")
-        .agg(F.sum("toxic").alias("toxic"), F.sum("any").alias("any"))
-        .where(F.col("toxic") >= _LEAST_EXAMPLES),
-        F.count("*"),
+        .agg(total("presence", positive).alias("n"), evidence["density"].alias("rank"), *verdicts)
+        .where(f"n >= {_LEAST_EXAMPLES} AND (density OR presence)")
+        .fillna(False)
+        .orderBy(F.desc("rank"), "term")
+        .limit(most)
+        .toArrow()
+        .sort_by("term")
     )
-    toxic, expected = F.col("toxic"), (F.col("any") + 1) * positives / (unlabelled + 1)
-    evidence = toxic * F.log(toxic / expected) - (toxic - expected)
-    is_strong = prior * toxic / expected >= prior + (1 - prior) / 4
-    telling = counts.where(is_strong & (evidence >= math.log(tried + 1)))
-    return telling.orderBy(evidence.desc(), "term").limit(most).toArrow()["term"].to_numpy()
 
 
 def _minimise_risk(
-    present: Ragged,
+    features: Ragged,
+    values: np.ndarray,
     toxic_mass: np.ndarray,
     all_mass: np.ndarray,
     start: np.ndarray,
@@ -196,18 +233,18 @@ def _minimise_risk(
     """Adam on the non-negative risk with the sigmoid loss. The last parameter is the bias.
 
     The masses are the rows' weights in the estimates of the toxic and of the whole population, so
-    their difference weighs the clean one.
+    their difference weighs the clean one. A weight that starts at zero stays there.
     """
-    clean_mass = all_mass - toxic_mass
+    clean_mass, is_used = all_mass - toxic_mass, start[:-1] > 0
     parameters, mean, square = start.copy(), np.zeros(len(start)), np.zeros(len(start))
     for step in range(1, training.steps + 1):
         weights = parameters[:-1]
-        score = _sigmoid(present.sums(weights[present.values]) + parameters[-1])
+        score = _sigmoid(features.sums(weights[features.values] * values) + parameters[-1])
         # A negative risk on clean text is overfitting, so the step raises it instead.
         mass = clean_mass - toxic_mass if clean_mass @ score >= 0 else -clean_mass
         slope = mass * score * (1 - score)
-        by_term = np.bincount(present.values, present.spread(slope), len(weights))
-        gradient = np.append(by_term + training.weight_decay * weights, slope.sum())
+        by_feature = np.bincount(features.values, features.spread(slope) * values, len(weights))
+        gradient = np.append(by_feature * is_used + training.weight_decay * weights, slope.sum())
         mean += 0.1 * (gradient - mean)
         square += 0.01 * (gradient**2 - square)
         direction = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-5)
