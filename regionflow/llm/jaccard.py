@@ -113,7 +113,7 @@ def shingle_sets(texts: pa.Array, width: int) -> Ragged:
     for row in np.flatnonzero((words.sizes > 0) & (words.sizes < width)):
         shingles[row][:] = window_hashes(words[row], width)
     last_start = np.maximum(words.sizes - width, 0)
-    return distinct_per_row(shingles.where(words.places() <= words.spread(last_start)))
+    return distinct_per_row(shingles.where(words.places() <= words.spread(last_start)))[0]
 
 
 def _row_key() -> Column:

@@ -51,7 +51,7 @@ class Training:
     max_terms: int = 4096
     steps: int = 300
     learning_rate: float = 0.05
-    weight_decay: float = 1e-6
+    pull_to_start: float = 1e-5
     seed: int = 0
 
 
@@ -244,7 +244,8 @@ def _minimise_risk(
         mass = clean_mass - toxic_mass if clean_mass @ score >= 0 else -clean_mass
         slope = mass * score * (1 - score)
         by_feature = np.bincount(features.values, features.spread(slope) * values, len(weights))
-        gradient = np.append(by_feature * is_used + training.weight_decay * weights, slope.sum())
+        gradient = np.append(by_feature * is_used, slope.sum())
+        gradient += training.pull_to_start * (parameters - start)
         mean += 0.1 * (gradient - mean)
         square += 0.01 * (gradient**2 - square)
         direction = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-5)
