@@ -90,6 +90,11 @@ class Ragged:
         picked = ranges(starts, self.offsets[1:][rows] - starts)
         return Ragged(self.values[picked.values], picked.offsets)
 
+    def followed_by(self, more: "Ragged") -> "Ragged":
+        """These rows and then those of ``more``."""
+        sizes = np.append(self.sizes, more.sizes)
+        return Ragged.of_sizes(np.append(self.values, more.values), sizes)
+
     def expand(self, table: "Ragged") -> "Ragged":
         """The same rows with each value replaced by the row of ``table`` that it numbers."""
         parts = table.take(self.values)
@@ -127,6 +132,16 @@ def slices(
         sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy()
         for start, stop in even_cuts(sizes, limit):
             yield batch.slice(start, stop - start)
+        # Workers outlive their tasks, and Arrow would keep their largest need reserved.
+        pa.default_memory_pool().release_unused()
+
+
+def number_words(parts: Iterable[tuple[pa.Array, np.ndarray]]) -> tuple[Ragged, pa.Array]:
+    """Texts as numbers into their distinct words, from runs of words and each text's count."""
+    encoded, sizes = zip(*((words.dictionary_encode(), n) for words, n in parts), strict=True)
+    unified = pa.chunked_array(encoded).unify_dictionaries().chunks
+    numbers = np.concatenate([part.indices.to_numpy() for part in unified])
+    return Ragged.of_sizes(numbers, np.concatenate(sizes)), unified[0].dictionary
 
 
 def scramble(values: np.ndarray) -> np.ndarray:

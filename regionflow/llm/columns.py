@@ -1,7 +1,9 @@
-"""Column expressions that several corpus operators share."""
+"""Expressions and small steps that several corpus operators share."""
 
 from collections.abc import Callable
+from itertools import accumulate
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +31,18 @@ def fold_of(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds
 
 
+def commonest(counts: DataFrame, most: int) -> pa.Table:
+    """At most ``most`` rows of the stored ``counts``: those of the highest ``count``.
+
+    A histogram finds the cut, since a sorted limit would send one task that many from each other.
+    """
+    level = F.floor(16 * F.log2("count"))
+    histogram = sorted(counts.groupBy(level).count().collect(), reverse=True)
+    totals = accumulate(size for _, size in histogram)
+    too_low = [row[0] for row, total in zip(histogram, totals, strict=True) if total > most]
+    return counts.where(level > max(too_low, default=-1)).toArrow().combine_chunks()
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, computing ``value`` once even where ``body`` uses it inside a lambda."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

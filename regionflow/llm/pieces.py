@@ -27,13 +27,13 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from regionflow.llm.arrays import Ragged, even_cuts, slices
+from regionflow.llm.arrays import Ragged, even_cuts, number_words, slices
 from regionflow.llm.columns import id_and_text
 
 MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 
 # One trie holds the words of this much text, and ids are spelled out this many words at a time.
-_TRIE_BYTES = 40 * 2**20
+_TRIE_BYTES = 20 * 2**20
 _SPELLED_WORDS = 2**18
 # The library's penalty for a character that no piece covers.
 _UNKNOWN_PENALTY = 10
@@ -85,7 +85,8 @@ class PieceModel:
 
     def encode(self, texts: pa.Array) -> Iterator[tuple[int, Ragged]]:
         """The ids of non-null ``texts``, for a run of them at a time, with the run's first row."""
-        words, distinct = self._marked_words(texts)
+        parts = map(self._marked_words, slices([pa.record_batch({"text": texts})]))
+        words, distinct = number_words(parts)
         order = pc.sort_indices(distinct)
         sorted_words = pa.record_batch({"text": distinct.take(order)})
         some_words = (some["text"].to_pylist() for some in slices([sorted_words], limit=2**16))
@@ -106,23 +107,18 @@ class PieceModel:
         texts = [row.removeprefix(prefix) if is_marked[at] else row for at, row in enumerate(rows)]
         return pa.array([text.decode(errors="replace") for text in texts], pa.string())
 
-    def _marked_words(self, texts: pa.Array) -> tuple[Ragged, pa.Array]:
-        """Each normalised text as numbers into an array of the distinct marked words."""
-        mark, parts, sizes = MARK.encode(), [], []
-        for some in slices([pa.record_batch({"text": texts.cast(pa.binary())})]):
-            raw = some["text"].to_pylist()
-            normalised = [self.processor.normalize(text).replace(mark, b" ") for text in raw]
-            data = Ragged.of_bytes(pa.array(normalised, pa.binary()))
-            is_border = np.ones(len(data.values) + 1, bool)
-            pairs = data.values[:-1].astype(np.uint16) << 8 | data.values[1:]
-            is_border[1:-1] = self.is_border.take(pairs)
-            is_border[data.offsets] = True
-            borders = np.flatnonzero(is_border)
-            parts.append(Ragged(data.values, borders).to_bytes())
-            sizes.append(np.diff(np.searchsorted(borders, data.offsets)))
-        words = pa.concat_arrays(parts).dictionary_encode()
-        numbers = Ragged.of_sizes(words.indices.to_numpy(), np.concatenate(sizes))
-        return numbers, words.dictionary.cast(pa.string())
+    def _marked_words(self, batch: pa.RecordBatch) -> tuple[pa.Array, np.ndarray]:
+        """The marked words of the normalised texts, and how many each text has."""
+        raw, mark = batch["text"].cast(pa.binary()).to_pylist(), MARK.encode()
+        normalised = [self.processor.normalize(text).replace(mark, b" ") for text in raw]
+        data = Ragged.of_bytes(pa.array(normalised, pa.binary()))
+        is_border = np.ones(len(data.values) + 1, bool)
+        pairs = data.values[:-1].astype(np.uint16) << 8 | data.values[1:]
+        is_border[1:-1] = self.is_border.take(pairs)
+        is_border[data.offsets] = True
+        borders = np.flatnonzero(is_border)
+        words = Ragged(data.values, borders).to_bytes().view(pa.string())
+        return words, np.diff(np.searchsorted(borders, data.offsets))
 
     def _one_unknown_per_run(self, ids: Ragged) -> Ragged:
         is_unknown = ids.values == self.processor.unk_id()

@@ -1,7 +1,8 @@
 -- The counts that the base rules rest on, and the verdict of those rules.
 WITH texts AS (
     SELECT doc_id, coalesce(text, '') AS body, regexp_extract_all(body, '[^ \t-\r]+') AS words,
-           [line FOR line IN string_split(body, chr(10)) IF regexp_matches(line, '[^ \t-\r]')] AS lines
+           [line FOR line IN string_split(body, chr(10))
+                 IF regexp_matches(line, '[^ \t-\r]')] AS lines
     FROM documents
 ), words AS (
     SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts
@@ -16,7 +17,8 @@ WITH texts AS (
     FROM (SELECT doc_id, unnest([place, place + 1, place + 2]) AS place FROM repeated)
     GROUP BY doc_id
 )
-SELECT doc_id, len(words) AS n_words, length(regexp_replace(body, '[ \t-\r]', '', 'g')) AS word_chars,
+SELECT doc_id, len(words) AS n_words,
+       length(regexp_replace(body, '[ \t-\r]', '', 'g')) AS word_chars,
        len(regexp_extract_all(body, '[#*$%&|<>]')) AS n_symbols,
        len(lines) - len(list_distinct(lines)) AS n_dup_lines, coalesce(n, 0) AS n_repeat_words,
        n_words < 50 OR 100 * n_repeat_words > 50 * n_words AS base_failed

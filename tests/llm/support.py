@@ -32,13 +32,14 @@ def corpus(spark: SparkSession, rows: list[tuple]) -> DataFrame:
 
 def prose(seed: int, count: int) -> list[str]:
     """Invented words, all but certainly different from each other and from any other seed's."""
-    draw = random.Random(seed)
-    return ["".join(draw.choices("abcdefghijklmnoé", k=draw.randrange(7, 11))) for _ in range(count)]
+    draw, letters = random.Random(seed), "abcdefghijklmnoé"
+    return ["".join(draw.choices(letters, k=draw.randrange(7, 11))) for _ in range(count)]
 
 
 def edited(words: list[str], *places: int) -> list[str]:
     """The words with a new one at each of ``places``."""
-    return [f"edit{places}{at}".replace(" ", "") if at in places else w for at, w in enumerate(words)]
+    label = "-".join(map(str, places))
+    return [f"edit-{label}-{at}" if at in places else word for at, word in enumerate(words)]
 
 
 def words_in(text: str | None) -> list[str]:

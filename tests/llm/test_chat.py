@@ -60,7 +60,8 @@ def test_a_very_long_conversation_is_hashed_in_slices_and_rendered_in_parts(spar
     chat = [("assistant", f"turn {number}") for number in range(250)]
     turns = [(size, at, *turn) for size in (100, 250) for at, turn in enumerate(chat[:size])]
     parts = records(format_chats(table(spark, TURNS, turns), turns_per_part=100).orderBy("part"))
-    assert [(row["conv_id"], row["n_turns"]) for row in parts] == [(250, 100), (250, 100), (250, 50)]
+    assert {row["conv_id"] for row in parts} == {250}
+    assert [row["n_turns"] for row in parts] == [100, 100, 50]
     assert "".join(row["text"] for row in parts) == written(chat)
     assert trained(parts[2])[0] == "turn 200<|im_end|>"
 

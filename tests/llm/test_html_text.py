@@ -65,7 +65,7 @@ def test_endless_nesting_keeps_all_text(opening):
 
 
 def test_every_page_gets_its_text(spark):
-    pages = [(1, "u", "<p>a"), (1, "u", "<p>a"), (2, None, None), (None, "v", ""), (3, "w", LONG_TEXT)]
+    pages = [*[(1, "u", "<p>a")] * 2, (2, None, None), (None, "v", ""), (3, "w", LONG_TEXT)]
     schema = "page_id long, url string, html string, text string"
     assert rows(extract_text(table(spark, schema, pages))) == [
         (None, "v", ""),

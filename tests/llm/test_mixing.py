@@ -62,7 +62,8 @@ def test_odd_rows_are_planned_and_repeated_whole(spark):
     docs = corpus(spark, [*ODD_DOCUMENTS, (1, "has no weight", "other")])
     recipe = Recipe({"a": 1, "b": 1, None: 1}, budget=9, max_repeats=2, block_words=1)
     taken = Counter(rows(plan_mix(docs, recipe).select("doc_id", "taken")))
-    assert taken == Counter([(1, 0), *[(row[0], 2 * len(words_in(row[1]))) for row in ODD_DOCUMENTS]])
+    twice = [(row[0], 2 * len(words_in(row[1]))) for row in ODD_DOCUMENTS]
+    assert taken == Counter([(1, 0), *twice])
 
     expected = [row for row in records(docs)[:-1] if words_in(row["text"])] * 2
     assert sorted(records(mix_documents(docs, recipe)), key=repr) == sorted(expected, key=repr)

@@ -47,7 +47,8 @@ def test_an_exact_passage_is_cut_from_the_later_document_and_its_repeated_row(cu
     first, second = cut(11)
     assert first == second
     assert passages(first) == [(1, 121, 10, 20, 140, 0)]
-    assert (first["text"], first["n_words"], first["removed_words"]) == ("Before:\n after", 122, 120)
+    assert first["text"] == "Before:\n after"
+    assert (first["n_words"], first["removed_words"]) == (122, 120)
 
 
 def test_a_passage_is_followed_across_substitutions_insertions_and_deletions(cut):
@@ -83,7 +84,7 @@ def test_every_exact_repeat_of_a_collage_corpus_is_removed(spark):
     for row in records(remove_repeated_passages(docs).orderBy("doc_id")):
         words = texts[row["doc_id"]]
         windows = [tuple(words[at : at + 50]) for at in range(len(words) - 49)]
-        repeated = {at + i for at, window in enumerate(windows) if window in seen for i in range(50)}
+        repeated = {at + i for at, own in enumerate(windows) if own in seen for i in range(50)}
         removed = {at for start, end, *_ in passages(row) for at in range(start, end)}
         assert repeated <= removed
         assert words_in(row["text"]) == [w for at, w in enumerate(words) if at not in removed]
