@@ -34,6 +34,8 @@ _DENSE_WORDS = 50
 # For density and presence: how far from the prior towards certainty the feature must point, and the
 # least logarithm of the likelihood ratio in its favour.
 _FEATURES = {"density": (0.25, 2.5), "presence": (0.75, 15.0)}
+# Until training says otherwise, one telling feature lifts odds of about 1 in 150 to even.
+_START_WEIGHT = 5.0
 _SEPARATORS = (string.whitespace + string.punctuation).encode()
 _LETTERS_ONLY = bytes.maketrans(_SEPARATORS, b" " * len(_SEPARATORS))
 
@@ -130,8 +132,7 @@ def fit_toxicity(
         pc.list_flatten(rows["values"]).to_numpy(),
         toxic_mass=rows["positive"].to_numpy() * prior / positives,
         all_mass=rows["unlabelled"].to_numpy() / unlabelled,
-        # At the start half a feature makes the odds about even, where the loss is steepest.
-        start=np.append(is_telling * 2 * max(-log_odds, 1), log_odds),
+        start=np.append(is_telling * _START_WEIGHT, log_odds),
         training=training,
     )
     return ToxicityModel(terms, parameters[:-1], float(parameters[-1]))
@@ -162,9 +163,11 @@ def _sample(texts: DataFrame, confirmed: DataFrame, training: Training) -> DataF
 
     def draw(ids: DataFrame, most: int, role: str) -> DataFrame:
         order = F.xxhash64(F.lit(training.seed), "doc_id")
-        return ids.orderBy(order, "doc_id").limit(most).withColumn("role", F.lit(role))
+        # Only about twice as many as are wanted go to the task that picks the first.
+        first_ones = ids.where(F.pmod(order, F.lit(ids.count() // (2 * most + 100) or 1)) == 0)
+        return first_ones.orderBy(order, "doc_id").limit(most).withColumn("role", F.lit(role))
 
-    ids = texts.select("doc_id").dropna().distinct()
+    ids = materialize(texts.select("doc_id").dropna().distinct())
     drawn = draw(ids.join(confirmed, "doc_id", "left_semi"), training.max_positives, "positive")
     drawn = drawn.union(draw(ids, training.max_unlabelled, "unlabelled"))
     flags = [F.bool_or(F.col("role") == role).alias(role) for role in ("positive", "unlabelled")]
