@@ -16,21 +16,25 @@ from regionflow.functions.basics import total
 from regionflow.functions.clock import local_day
 from regionflow.workspace import materialize, materialize_and_measure
 
-# Each week weighs this much of the week after it.
+# Each week weighs this much of the week after it. A trend needs a longer memory than a mean.
 WEEKLY_DECAY = 0.7
+TREND_DECAY = 0.9
 
 # A day is a burst, such as a batch delivered many times, above ``factor * usual + margin``.
 BURST_FACTOR = 2
 BURST_MARGIN = 10
 
+# What is usual for a weekday is judged within seasons of this many weeks.
+SEASON_WEEKS = 13
+
 # A state's own weekday pattern starts to count once it stands out this many times from its noise.
 SIGNAL_TO_NOISE = 2
 
 
-def forecast_openings(postings: DataFrame, first_day: date, max_weeks: int = 8) -> DataFrame:
+def forecast_openings(postings: DataFrame, first_day: date) -> DataFrame:
     """The ``forecast`` for the week from ``first_day``, beside ``actual`` and ``last_week``.
 
-    It is learned from the last ``max_weeks`` whole weeks before that day, or as many as there are.
+    It is learned from every earlier day since the archive's first, and from a week at least.
     """
     # The week to forecast is week 0, and weekdays are counted from its first day.
     offset = F.datediff(local_day("fetched_at"), F.lit(first_day))
@@ -39,26 +43,26 @@ def forecast_openings(postings: DataFrame, first_day: date, max_weeks: int = 8)
     daily, earliest = materialize_and_measure(
         titled.groupBy("state", *calendar).count(), F.min(F.col("week") * 7 + F.col("weekday"))
     )
-    weeks = max(1, min(max_weeks, -(earliest or 0) // 7))
-    history = materialize(_without_bursts(_history(daily, weeks)))
+    history = materialize(_without_bursts(_history(daily, min(earliest or 0, -7))))
 
     observed = daily.groupBy("state", "weekday").agg(
         total("count", F.col("week") == 0).alias("actual"),
         total("count", F.col("week") == -1).alias("last_week"),
     )
     day = F.date_add(F.lit(first_day), "weekday").alias("day")
-    compared = _forecasts(history, weeks).join(observed, ["state", "weekday"], "left").fillna(0)
+    compared = _forecasts(history).join(observed, ["state", "weekday"], "left").fillna(0)
     return compared.select("state", day, "actual", "last_week", "forecast")
 
 
-def _history(daily: DataFrame, weeks: int) -> DataFrame:
-    """The ``count`` on every day of the last ``weeks``, for each state that has a past."""
+def _history(daily: DataFrame, first_offset: int) -> DataFrame:
+    """The ``count`` on every day from ``first_offset`` on, for each state that has a past."""
     return (
         daily.where(F.col("week") < 0)
         .select("state")
         .distinct()
-        .withColumn("week", F.explode(F.sequence(F.lit(-weeks), F.lit(-1))))
+        .withColumn("week", F.explode(F.sequence(F.lit(first_offset // 7), F.lit(-1))))
         .withColumn("weekday", F.explode(F.sequence(F.lit(0), F.lit(6))))
+        .where(F.col("week") * 7 + F.col("weekday") >= first_offset)
         .join(daily, ["state", "week", "weekday"], "left")
         .fillna(0)
     )
@@ -66,24 +70,21 @@ def _history(daily: DataFrame, weeks: int) -> DataFrame:
 
 def _without_bursts(history: DataFrame) -> DataFrame:
     """A burst stands out from both its week and its weekday, so steps and weekly peaks stay."""
+    season = F.floor(F.col("week") / SEASON_WEEKS)
     usual = F.greatest(
         F.median("count").over(Window.partitionBy("state", "week")),
-        F.median("count").over(Window.partitionBy("state", "weekday")),
+        F.median("count").over(Window.partitionBy("state", "weekday", season)),
     )
     is_burst = F.col("count") > BURST_FACTOR * usual + BURST_MARGIN
     return history.withColumn("count", F.when(is_burst, usual).otherwise(F.col("count")))
 
 
-def _forecasts(history: DataFrame, weeks: int) -> DataFrame:
-    weights = WEEKLY_DECAY ** np.arange(weeks)[::-1]
-    weights /= weights.sum()
-    pattern, growth = _pooled_pattern_and_growth(history, weights)
-
-    # Weeks are negative, so they index the weights from the end.
-    weight = F.element_at(F.lit(weights.tolist()), F.col("week"))
+def _forecasts(history: DataFrame) -> DataFrame:
+    pattern, growth = _pooled_pattern_and_growth(history)
+    weight = F.pow(WEEKLY_DECAY, -F.col("week"))
     weekdays = history.groupBy("state", "weekday").agg(
-        F.sum(weight * F.col("count")).alias("own"),
-        (F.var_samp("count") * float(weights @ weights)).alias("noise"),
+        (F.sum(weight * F.col("count")) / F.sum(weight)).alias("own"),
+        (F.var_samp("count") * F.sum(weight**2) / F.sum(weight) ** 2).alias("noise"),
     )
     state, own = Window.partitionBy("state"), F.col("own")
     gap = F.sum(own).over(state) * F.get(F.lit(pattern), "weekday") - own
@@ -93,16 +94,21 @@ def _forecasts(history: DataFrame, weeks: int) -> DataFrame:
     return weekdays.withColumn("gap", gap).select("state", "weekday", forecast.alias("forecast"))
 
 
-def _pooled_pattern_and_growth(
-    history: DataFrame, weights: np.ndarray
-) -> tuple[list[float], float]:
+def _pooled_pattern_and_growth(history: DataFrame) -> tuple[list[float], float]:
     """Each weekday's share of all openings, and next week's linear trend over the weighted mean."""
-    totals = np.zeros((len(weights), 7))
-    for week, weekday, count in history.groupBy("week", "weekday").sum("count").collect():
-        totals[week, weekday] = count
-    if not totals.any():
+    # One row per day, so the calendar bounds their number.
+    days = history.groupBy("week", "weekday").sum("count").collect()
+    week, weekday, count = np.array(days, float).reshape(-1, 3).T
+    weekday = weekday.astype(int)
+
+    def weekday_means(decay: float) -> np.ndarray:
+        return np.bincount(weekday, decay**-week * count) / np.bincount(weekday, decay**-week)
+
+    if not (level := weekday_means(WEEKLY_DECAY).sum()):
         return [1 / 7] * 7, 1.0
-    weekly = totals.sum(axis=1)
-    trend = np.polyfit(np.arange(-len(weekly), 0), weekly, deg=min(1, len(weekly) - 1))
-    growth = max(trend[-1], 0.0) / (weights @ weekly)
-    return (totals.sum(axis=0) / totals.sum()).tolist(), float(growth)
+    pattern = weekday_means(TREND_DECAY) / weekday_means(TREND_DECAY).sum()
+    # A day is its weekday's share of its week, so the oldest week counts even if it is not whole.
+    terms = np.vander(week, 2 if len(days) >= 14 else 1) * pattern[weekday, None]
+    root_weight = np.sqrt(TREND_DECAY**-week)
+    trend = np.linalg.lstsq(terms * root_weight[:, None], count * root_weight)[0]
+    return pattern.tolist(), float(max(trend[-1], 0.0) / level)

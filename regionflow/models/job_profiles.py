@@ -1,18 +1,16 @@
 """Clustering locations by the sector mix of their ads, to find labour markets of the same kind."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from regionflow.operators.frames import ranked_top
-from regionflow.operators.skew import lookup
+from regionflow.operators.frames import ranked_top, tag_rows
+from regionflow.operators.skew import OrderedGroups, lookup
 from regionflow.sources.tables import write_table
 from regionflow.workspace import materialize, materialize_and_measure
 
-# Every sector is a dimension of the model, which each task holds.
-MAX_SECTORS = 10_000
-
 _MAX_STARTS = 20
 
 
@@ -22,55 +20,65 @@ def cluster_locations(
     """Each location's ``cluster`` and ``distance`` from its centre; stores the ``centres``.
 
     A location's profile is the share of each sector among its postings. There are ``clusters``
-    non-empty groups, or one for each distinct profile if those are fewer.
+    non-empty groups, or one for each distinct profile if those are fewer. Profiles and stored
+    centres list only their shares above zero, so there may be any number of sectors.
     """
     known = postings.where("location <> '' AND category <> ''")
     counts = materialize(known.groupBy("location", "category").count())
-    sectors = F.lit(_sectors(counts)).cast("array<string>")
-    shares = F.transform(
-        sectors, lambda sector: F.zeroifnull(F.try_element_at("mix", sector)) / F.col("postings")
-    )
+    sizes = counts.groupBy("location").agg(F.sum("count").alias("postings"))
+    counts = lookup(counts, sizes.where(F.col("postings") >= min_postings), ["location"], "inner")
+    sectors, dimensions = materialize_and_measure(_numbered_sectors(counts), F.count("*"))
+
+    entry = F.struct("sector", (F.col("count") / F.col("postings")).alias("own_share"))
     profiles = materialize(
-        counts.groupBy("location")
-        .agg(
-            F.sum("count").alias("postings"),
-            F.map_from_entries(F.collect_list(F.struct("category", "count"))).alias("mix"),
-        )
-        .where(F.col("postings") >= min_postings)
-        .select("location", "postings", shares.alias("profile"))
+        lookup(counts, sectors, ["category"])
+        .groupBy("location", "postings")
+        .agg(F.sort_array(F.collect_list(entry)).alias("profile"))
     )
-    members = _with_cluster(profiles, clusters)
-    coordinates = members.select(
-        "location",
-        "postings",
-        "cluster",
-        F.explode(F.map_from_arrays(sectors, "profile")).alias("category", "own_share"),
-    )
-    centres = coordinates.groupBy("cluster", "category").agg(F.avg("own_share").alias("share"))
-    centres = write_table(centres, f"{out_dir}/centres")
-    # The centres have at most clusters * MAX_SECTORS rows.
-    return (
-        coordinates.join(F.broadcast(centres), ["cluster", "category"])
-        .groupBy("location", "postings", "cluster")
-        .agg(F.expr("sqrt(sum(pow(own_share - share, 2)))").alias("distance"))
+    members = materialize(_with_cluster(profiles, clusters, dimensions))
+    coordinates = members.select("location", "postings", "cluster", F.inline("profile"))
+    sums = coordinates.groupBy("cluster", "sector").agg(F.sum("own_share").alias("sum"))
+    centres = materialize(
+        lookup(sums, members.groupBy("cluster").count(), ["cluster"]).select(
+            "cluster", "sector", (F.col("sum") / F.col("count")).alias("share")
+        )
     )
+    named = centres.join(sectors, "sector").select("cluster", "category", "share")
+    write_table(named, f"{out_dir}/centres")
+    return _distances(coordinates, centres)
 
 
-def _sectors(counts: DataFrame) -> list[str]:
-    found = counts.select("category").distinct().take(MAX_SECTORS + 1)
-    if len(found) > MAX_SECTORS:
-        raise ValueError(f"category has over {MAX_SECTORS} values, so it does not name sectors")
-    return sorted(row.category for row in found)
+def _numbered_sectors(counts: DataFrame) -> DataFrame:
+    """Each ``category`` with its number ``sector``, from 0."""
+    names = tag_rows(counts.select("category").distinct(), everything=0)
+    ordered = OrderedGroups.of(names, ["everything"], ["category"])
+    numbered = ordered.with_running_total("place", F.lit(1)).rows
+    return numbered.select("category", (F.col("place") - 1).alias("sector"))
 
 
-def _with_cluster(profiles: DataFrame, clusters: int) -> DataFrame:
+def _distances(coordinates: DataFrame, centres: DataFrame) -> DataFrame:
+    """The sectors that a location lacks add what is left of its centre's squared length."""
+    # Decimals add up exactly, so nothing is left where a location lacks none.
+    squares = F.sum(F.pow("share", 2).cast("decimal(26, 24)"))
+    lengths = centres.groupBy("cluster").agg(squares.alias("all_squares"))
+    locations = (
+        lookup(coordinates, centres, ["cluster", "sector"])
+        .groupBy("location", "postings", "cluster")
+        .agg(F.expr("sum(pow(own_share - share, 2))").alias("gaps"), squares.alias("own_squares"))
+    )
+    distance = F.expr("sqrt(gaps + (all_squares - own_squares))").alias("distance")
+    measured = lookup(locations, lengths, ["cluster"])
+    return measured.select("location", "postings", "cluster", distance)
+
+
+def _with_cluster(profiles: DataFrame, clusters: int, dimensions: int) -> DataFrame:
     """Add the ``cluster`` of each ``profile``, by k-means run to a standstill."""
     distinct, size = materialize_and_measure(profiles.groupBy("profile").count(), F.count("*"))
     if size <= clusters:
         numbered = ranked_top(distinct, clusters, ["profile"], "place")
         return lookup(profiles, numbered.selectExpr("profile", "place - 1 AS cluster"), ["profile"])
 
-    features = array_to_vector("profile").alias("features")
+    features = _sparse_profile(dimensions).alias("features")
     k_means = KMeans(
         k=clusters, weightCol="count", predictionCol="cluster", initSteps=5, tol=1e-5, maxIter=200
     )
@@ -78,5 +86,15 @@ def _with_cluster(profiles: DataFrame, clusters: int) -> DataFrame:
     for seed in range(_MAX_STARTS):
         model = k_means.setSeed(seed).fit(distinct.select(features, "count"))
         if sum(members > 0 for members in model.summary.clusterSizes) == clusters:
-            return model.transform(profiles.select("*", features))
+            return model.transform(profiles.select("*", features)).drop("features")
     raise RuntimeError(f"the profiles are too alike to form {clusters} clusters")
+
+
+def _sparse_profile(dimensions: int) -> Column:
+    """No built-in function makes a sparse vector, but the JSON reader takes one's stored form."""
+    stored = F.expr(
+        f"struct(0 AS type, {dimensions} AS size, profile.sector AS indices,"
+        " profile.own_share AS values)"
+    )
+    document = F.to_json(F.struct(stored.alias("vector")))
+    return F.from_json(document, StructType().add("vector", VectorUDT()))["vector"]

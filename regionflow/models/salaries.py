@@ -4,24 +4,22 @@ import math
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regionflow.functions.basics import total
 from regionflow.functions.measures import advertised_pay
 from regionflow.models.titles import title_words, train_or_test
 from regionflow.operators.ads import earliest_sightings
+from regionflow.operators.frames import stack
 from regionflow.operators.skew import lookup
 from regionflow.sources.tables import write_table
-from regionflow.workspace import materialize, materialize_and_measure
+from regionflow.workspace import materialize, materialize_and_measure, release
 
-# The commonest terms are used. With this many, Spark ML solves the regression exactly in one pass.
-VOCABULARY_SIZE = 2048
-
-RIDGE_PENALTY = 0.002
+# An effect is drawn back to where it started as if this many further ads agreed with that.
+RIDGE_ADS = 1.0
+FITTING_STEPS = 8
+MOMENTUM = 0.6
 
 # Pay further than this factor from its sector's median is taken for monthly pay or a typing error.
 PLAUSIBLE_FACTOR = 5
@@ -29,43 +27,59 @@ PLAUSIBLE_FACTOR = 5
 # The exponential of anything up to this size, of either sign, is a finite, positive double.
 _LARGEST_LOG = 700.0
 
+_KIND = ["title", "category", "state"]
+_EVERY_AD = "ad:"
+
 
 @dataclass(frozen=True)
 class PayModel:
-    """Ridge regression of log pay: each title word, sector and state multiplies the pay."""
+    """Ridge regression of log pay: each title word, sector and state multiplies the pay.
+
+    ``effects`` is a table of ``term`` and ``effect``, so it has room for any number of terms.
+    """
 
-    stages: PipelineModel
+    effects: DataFrame
 
     @classmethod
     def fit(cls, ads: DataFrame, folder: str) -> "PayModel | None":
-        """Learn from ads with a ``pay`` and store the model in ``folder``; None without ads."""
+        """Learn from ads with a ``pay`` and store the model in ``folder``; None without ads.
+
+        The fit starts from each sector's usual pay, so the other terms explain what that leaves.
+        """
         # Ads with the same title, sector and state are one weighted example, which gives the same
         # fit from far fewer rows.
-        kinds = _plausibly_paid(ads).groupBy("title", "category", "state")
+        kinds = _plausibly_paid(ads).groupBy(*_KIND)
         means = kinds.agg(F.avg("log_pay").alias("log_pay"), F.count("*").alias("ads"))
-        examples, size = materialize_and_measure(_with_terms(means), total("ads"))
-        if not size:
-            return None
-        vectorizer = CountVectorizer(
-            inputCol="terms", outputCol="features", vocabSize=VOCABULARY_SIZE
+        mean_pay = F.try_divide(F.sum(F.col("ads") * F.col("log_pay")), F.sum("ads"))
+        examples, overall = materialize_and_measure(
+            means.select(F.monotonically_increasing_id().alias("kind"), "log_pay", "ads", _terms()),
+            mean_pay,
         )
-        regression = LinearRegression(
-            labelCol="log_pay", weightCol="ads", solver="normal", regParam=RIDGE_PENALTY
+        if overall is None:
+            return None
+        uses = examples.withColumn("term", F.explode("terms"))
+        start = mean_pay - F.when(F.col("term") == _EVERY_AD, 0).otherwise(overall)
+        effects = materialize(
+            uses.where((F.col("term") == _EVERY_AD) | F.col("term").startswith("sector:"))
+            .groupBy("term")
+            .agg(start.alias("start"), start.alias("effect"), F.lit(0.0).alias("step"))
         )
-        stages = Pipeline(stages=[vectorizer, regression]).fit(examples)
-        stages.write().overwrite().save(folder)
-        return cls(stages)
+        for _ in range(FITTING_STEPS):
+            earlier, effects = effects, materialize(_improved(effects, examples))
+            release(earlier)
+        return cls(write_table(effects.select("term", "effect"), folder))
 
     @classmethod
-    def load(cls, folder: str) -> "PayModel":
+    def load(cls, spark: SparkSession, folder: str) -> "PayModel":
         """A model that :meth:`fit` stored."""
-        return cls(PipelineModel.load(folder))
+        return cls(spark.read.parquet(folder))
 
     def predict(self, ads: DataFrame) -> DataFrame:
         """Add a finite, positive ``predicted_pay``; null or unseen values have no effect on it."""
-        log_pay = F.greatest(F.least("prediction", F.lit(_LARGEST_LOG)), F.lit(-_LARGEST_LOG))
-        scored = self.stages.transform(_with_terms(ads))
-        return scored.select(*ads.columns, F.exp(log_pay).alias("predicted_pay"))
+        uses = ads.select(*_KIND).distinct().withColumn("term", F.explode(_terms()))
+        log_pay = F.greatest(F.least(F.sum("effect"), F.lit(_LARGEST_LOG)), F.lit(-_LARGEST_LOG))
+        kinds = lookup(uses, self.effects, ["term"], "inner").groupBy(*_KIND)
+        return lookup(ads, kinds.agg(F.exp(log_pay).alias("predicted_pay")), _KIND)
 
 
 def impute_salaries(postings: DataFrame, test_from: datetime, out_dir: str) -> DataFrame:
@@ -87,6 +101,22 @@ def impute_salaries(postings: DataFrame, test_from: datetime, out_dir: str) -> D
     return scored
 
 
+def _improved(effects: DataFrame, examples: DataFrame) -> DataFrame:
+    """Move every effect by its ads' mean error, shared among their terms so none overshoots."""
+    uses = examples.select("kind", F.explode("terms").alias("term"))
+    fitted = lookup(uses, effects, ["term"], "inner").groupBy("kind").agg(F.sum("effect"))
+    errors = examples.join(fitted.toDF("kind", "fitted"), "kind").select(
+        F.explode("terms").alias("term"),
+        (F.col("ads") * (F.col("log_pay") - F.col("fitted"))).alias("error"),
+        (F.col("ads") * F.size("terms")).alias("weight"),
+    )
+    sums = [total(name).alias(name) for name in ("error", "weight", "start", "effect", "step")]
+    pull = F.col("error") - RIDGE_ADS * (F.col("effect") - F.col("start"))
+    step = (1 + MOMENTUM) * pull / (F.col("weight") + RIDGE_ADS) + MOMENTUM * F.col("step")
+    terms = stack(errors, effects).groupBy("term").agg(*sums).withColumn("step", step)
+    return terms.selectExpr("term", "start", "effect + step AS effect", "step")
+
+
 def _plausibly_paid(ads: DataFrame) -> DataFrame:
     """The ads whose ``log_pay`` is near their sector's median, and so at least one per sector."""
     logged = ads.withColumn("log_pay", F.log("pay"))
@@ -97,7 +127,6 @@ def _plausibly_paid(ads: DataFrame) -> DataFrame:
     return lookup(logged, medians, ["category"]).where(deviation <= math.log(PLAUSIBLE_FACTOR))
 
 
-def _with_terms(ads: DataFrame) -> DataFrame:
-    """Every ad has the term ``ad:``, which keeps the vocabulary from being empty."""
-    context = F.expr("array_compact(array('ad:', 'sector:' || category, 'state:' || state))")
-    return ads.withColumn("terms", F.concat(title_words("title"), context))
+def _terms() -> Column:
+    context = F.expr(f"array('{_EVERY_AD}', 'sector:' || category, 'state:' || state)")
+    return F.concat(title_words("title"), F.array_compact(context)).alias("terms")

@@ -127,12 +127,24 @@ def test_pay_is_predicted_better_than_by_sector_medians(spark, data, query):
     assert rows(reported) == [(len(test), pytest.approx(error))]
 
     new_ads = frame(spark, "job_postings", [ads[row["url"]] for row in test])
-    rescored = PayModel.load(f"{query.out_dir}/model").predict(new_ads)
+    rescored = PayModel.load(spark, f"{query.out_dir}/model").predict(new_ads)
     assert dict(rows(rescored.select("url", "predicted_pay"))) == pytest.approx(
         {row["url"]: row["predicted_pay"] for row in test}
     )
 
 
+def test_pay_is_learned_for_any_number_of_sectors(spark, out_dir):
+    # In logarithms, a senior ad pays a tenth above its sector's level and a junior one below.
+    ads = spark.range(6000).selectExpr(
+        "if(id % 2 = 0, 'senior', 'junior') AS title",
+        "string(id DIV 2) AS category",
+        "'A' AS state",
+        "exp(10 + (id DIV 2) % 7 / 3 + if(id % 2 = 0, 0.1, -0.1)) AS pay",
+    )
+    scored = PayModel.fit(ads, out_dir).predict(ads)
+    assert scored.selectExpr("max(abs(ln(predicted_pay / pay)))").first()[0] < 0.02
+
+
 @pytest.mark.parametrize("pays", [[100.0], [1.0, 1e9]])
 def test_pay_is_learned_from_any_training_ad(spark, out_dir, pays):
     ads = frame(spark, "job_postings", [{"salary_min": pay} for pay in pays])
@@ -161,8 +173,20 @@ def test_locations_lie_nearest_to_their_own_centre(spark, data, query):
     own = distances[np.arange(len(result)), clusters]
     np.testing.assert_allclose([row["distance"] for row in result], own, atol=1e-9)
     assert np.mean(own <= distances.min(axis=1) + 1e-12) >= 0.98
-    stored = [share for *_, share in rows(spark.read.parquet(f"{query.out_dir}/centres"))]
-    np.testing.assert_allclose(stored, centres.ravel(), atol=1e-9)
+    stored = np.zeros_like(centres)
+    for cluster, sector, share in rows(spark.read.parquet(f"{query.out_dir}/centres")):
+        stored[cluster, sectors.index(sector)] = share
+    np.testing.assert_allclose(stored, centres, atol=1e-9)
+
+
+def test_locations_are_clustered_among_any_number_of_sectors(spark, out_dir):
+    # Each of 200 locations has 60 postings in one of five main sectors, and 60 sectors of its own.
+    sector = "if(id < 12000, 'main ' || id % 5, 'own ' || id) AS category"
+    postings = spark.range(24_000).selectExpr("string(id % 200) AS location", sector)
+    found = records(job_profiles.cluster_locations(postings, out_dir))
+    assert len({(int(row["location"]) % 5, row["cluster"]) for row in found}) == 5
+    expected = math.sqrt(60 * (1 - 1 / 40)) / 120
+    assert [row["distance"] for row in found] == pytest.approx([expected] * 200)
 
 
 def test_each_of_few_profiles_is_its_own_cluster(spark, out_dir):
@@ -204,6 +228,17 @@ def test_regular_weeks_are_forecast_exactly_despite_a_burst(spark):
     assert len(result) == 14 and all(row["forecast"] == row["actual"] for row in result)
 
 
+def test_the_oldest_day_of_a_long_history_counts(spark):
+    start = datetime.combine(FORECAST_FROM, time(6))
+    days = [start - timedelta(back) for back in range(1, 73)]
+    postings = [{"state": "A", "title": "", "fetched_at": day} for day in days]
+    steady, busier = (
+        [row[-1] for row in rows(forecast.forecast_openings(table, FORECAST_FROM))]
+        for table in (frame(spark, "job_postings", postings + postings[-1:] * n) for n in (0, 5))
+    )
+    assert steady == [1.0] * 7 != busier
+
+
 def test_the_forecast_does_not_see_its_own_week(spark, sample):
     postings = Tables(spark, sample.path)["job_postings"]
     past = postings.where(local_day("fetched_at") < F.lit(FORECAST_FROM))
