@@ -32,6 +32,12 @@ def qualified_uri(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toUri().toASCIIString()
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Make a folder, with its parents, unless it exists."""
+    file_system, location = _resolve(spark, path)
+    file_system.mkdirs(location)
+
+
 def make_temporary_folder(spark: SparkSession, parent: str) -> str:
     """Make a new, empty folder inside ``parent``, which is removed when the application ends."""
     path = f"{parent}/stage-{uuid.uuid4().hex}"

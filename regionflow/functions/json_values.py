@@ -9,11 +9,20 @@ from pyspark.sql import functions as F
 
 from regionflow.functions.basics import ColumnOrName, as_column
 
+# The quick parser refuses strings of 20 million characters, which a shorter text cannot contain.
+_LONG_TEXT_BYTES = 20_000_000
+_STRICT_AT_ANY_LENGTH = {
+    "allowNonNumericNumbers": "false",
+    "allowSingleQuotes": "false",
+    "maxStringLen": str(2**31 - 1),
+}
+
 
 def parse_object(text: ColumnOrName, members: str = "") -> Column:
     """The ``members`` (in DDL) of a JSON object as a struct; null for any other text.
 
-    A member that is absent or does not fit its type is null.
+    A member that is absent or does not fit its type is null. Size alone never makes a document
+    count as damaged: a well-formed one that no VARIANT can hold is an error that says so.
     """
     # Spark's parser ignores whatever follows the first value. Parsing "[text,seal]" and finding
     # the seal in second place shows that the text is exactly one value. The seal is the text's own
@@ -22,7 +31,7 @@ def parse_object(text: ColumnOrName, members: str = "") -> Column:
     seal = F.xxhash64(text)
     sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
     # The one-element array binds the parsed value, so that it is parsed once and used twice.
-    parsed = F.array(F.try_parse_json(sealed))
+    parsed = F.array(_parse(sealed))
     intact = F.filter(parsed, lambda pair: F.try_variant_get(pair, "$[1]", "bigint") == seal)
     return F.try_variant_get(F.get(intact, 0), "$[0]", f"struct<{members}>")
 
@@ -58,6 +67,15 @@ def json_whole(value: ColumnOrName, path: str = "$") -> Column:
     return F.coalesce(spelling.try_cast("bigint"), F.when(has_no_fraction, truncated))
 
 
+def _parse(array: Column) -> Column:
+    """The text of a JSON array as a variant; null if it is damaged."""
+    complaint = F.raise_error(F.lit("a well-formed JSON document is too large to be read"))
+    too_large = F.when(F.json_array_length(array).isNotNull(), complaint)
+    patiently = F.coalesce(F.from_json(array, "variant", _STRICT_AT_ANY_LENGTH), too_large)
+    is_long = F.octet_length(array) > _LONG_TEXT_BYTES
+    return F.when(is_long, patiently).otherwise(F.try_parse_json(array))
+
+
 def _spelling_unless_text(value: ColumnOrName, path: str) -> Column:
     """Numbers are read from their spelling, since a direct cast accepts ``true`` and ``"12"``."""
     is_other = F.try_variant_get(value, path, "binary").isNull()

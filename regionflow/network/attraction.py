@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from regionflow.operators.skew import lookup, repeated_lookup
 from regionflow.operators.towns import DESTINATION, ORIGIN, linked_towns
-from regionflow.workspace import materialize, materialize_and_measure
+from regionflow.workspace import materialize, materialize_and_measure, release
 
 _STEPS_PER_CHECK = 10
 
@@ -30,9 +30,11 @@ def attraction_rank(links: DataFrame, damping: float = 0.85, tolerance: float =
     masses = towns.select(receiver, F.lit(1 / (1 - damping)).alias("mass"))
     error = math.inf if town_count else 0.0
     while error > tolerance:
+        earlier = masses
         for _ in range(_STEPS_PER_CHECK):
             masses = send(masses).groupBy(receiver).agg(*step)
         masses, error = materialize_and_measure(masses, _error_bound(town_count, damping))
+        release(earlier)
 
     score = F.col("mass") / masses.agg(F.sum("mass")).scalar()
     scores = masses.select(F.col("sender").alias("town_id"), score.alias("score"))

@@ -26,6 +26,15 @@ def stack(*frames: DataFrame) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def in_range_of(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
+    """The rows whose ``column`` lies between its least and greatest value in ``wanted``.
+
+    Unlike the join that follows it, this filter reaches the scan and lets it skip whole files.
+    """
+    least, greatest = wanted.agg(F.min(column), F.max(column)).first()
+    return rows.where(F.col(column).between(least, greatest))
+
+
 def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns so that each is computed once per row.
 
@@ -80,8 +89,14 @@ def repeat_for_each(rows: DataFrame, axis: DataFrame, block_size: int = 1000) ->
         packed = axis.agg(F.collect_list(F.struct(*axis.columns))).scalar()
         return rows.withColumn("_axis", packed).select(*rows.columns, F.inline("_axis"))
     block = F.pmod(F.hash(*axis.columns), F.lit(blocks))
-    return (
-        rows.withColumn("_block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-        .join(axis.withColumn("_block", block), "_block")
-        .drop("_block")
-    )
+    # Few blocks would be few tasks, so the rows are also dealt into lanes that each get the axis.
+    lanes = math.ceil(shuffle_partitions(rows) / blocks)
+    lane = F.pmod(F.hash(*rows.columns), F.lit(lanes))
+    dealt = rows.withColumn("_lane", lane).withColumn("_block", _each_below(blocks))
+    repeated = axis.withColumn("_block", block).withColumn("_lane", _each_below(lanes))
+    keys = ["_block", "_lane"]
+    return spread_by(dealt, *keys).join(repeated, keys).drop(*keys)
+
+
+def _each_below(count: int) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))

@@ -97,8 +97,13 @@ def cut_off_pages(
     pages: DataFrame, max_pages: int = MAX_PAGES, with_results: bool = True
 ) -> DataFrame:
     """The pages that count, once each, with their ``listings`` and parsed ``results``."""
-    carried = ["results"] if with_results else []
-    searches = gather_searches(read_responses(pages, with_results), carried, max_pages)
+    return kept_pages(read_responses(pages, with_results), max_pages)
+
+
+def kept_pages(responses: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
+    """:func:`cut_off_pages` for rows that :func:`read_responses` has already parsed."""
+    carried = ["results"] if "results" in responses.columns else []
+    searches = gather_searches(responses, carried, max_pages)
     kept = searches.select(*SEARCH, F.posexplode(_kept_slots()).alias("before", "slot"))
     return kept.select(*SEARCH, (F.col("before") + 1).alias("page"), "slot.*")
 
@@ -131,9 +136,9 @@ def union_postings(*batches: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, batches)
 
 
-def failed_pages(pages: DataFrame) -> DataFrame:
-    """The requests that got no usable response, once each."""
-    failed = read_responses(pages).where(F.col("outcome").isin(*FAILURES))
+def failed_pages(responses: DataFrame) -> DataFrame:
+    """Of :func:`read_responses` rows, the requests that got no usable response, once each."""
+    failed = responses.where(F.col("outcome").isin(*FAILURES))
     return failed.select(*SEARCH, "page", "status", "outcome").distinct()
 
 

@@ -4,17 +4,18 @@ The report holds three counts of openings that differ on purpose. The summary co
 the flows count those with a title, and the sector counts those with a category.
 """
 
-import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from regionflow.functions.basics import largest_first, total
 from regionflow.functions.clock import Time, iso_stamp
 from regionflow.operators.frames import stack
-from regionflow.schemas import CATEGORY_COUNTS, FLOWS, SUMMARY
-from regionflow.workspace import materialize_and_measure
+from regionflow.operators.skew import lookup
+from regionflow.schemas import SUMMARY, require_columns
+from regionflow.workspace import materialize
 
 # The report's lists, each with the amount and the two names that order its entries.
 LISTS = {
@@ -22,8 +23,41 @@ LISTS = {
     "job_openings_by_state": ("count", "state", "category"),
 }
 
-# A list of this many entries is a few tens of megabytes, which one task can hold.
-ENTRIES_PER_DOCUMENT = 200_000
+
+@dataclass(frozen=True)
+class Report:
+    """Reports as flat tables: ``generated_at`` and ``summary`` of each, and the lists' entries."""
+
+    heads: DataFrame
+    lists: Mapping[str, DataFrame]
+
+
+@dataclass(frozen=True)
+class Supply:
+    """Postings counted in one pass, null keys included, so that all three counts follow from it."""
+
+    cells: DataFrame
+    by: Sequence[str]
+
+    @classmethod
+    def of(cls, postings: DataFrame, by: Sequence[str] = ()) -> "Supply":
+        """Count ``postings`` per state and category, separately for each value of ``by``."""
+        require_columns(postings, ("state", "category", "title"), "postings")
+        counts = F.count("*").alias("count"), F.count("title").alias("titled")
+        return cls(materialize(postings.groupBy(*by, "state", "category").agg(*counts)), by)
+
+    def headline(self) -> DataFrame:
+        """What :func:`total_openings` counts."""
+        return self.cells.groupBy(*self.by).agg(total("count").alias("total_job_openings"))
+
+    def by_state(self) -> DataFrame:
+        """The ``job_openings`` that the flow table uses."""
+        states = self.cells.where("state IS NOT NULL").groupBy(*self.by, "state")
+        return states.agg(F.sum("titled").alias("job_openings"))
+
+    def by_state_and_category(self) -> DataFrame:
+        """What :func:`openings_by_state_category` counts."""
+        return self.cells.where("state IS NOT NULL AND category IS NOT NULL").drop("titled")
 
 
 def openings_by_state_category(postings: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -34,7 +68,7 @@ def openings_by_state_category(postings: DataFrame, by: Sequence[str] = ()) -> D
 
 def sort_category_counts(counts: DataFrame) -> DataFrame:
     """Largest count first; ties go by state, then category."""
-    return counts.orderBy(*_list_order("job_openings_by_state"))
+    return counts.orderBy(*list_order("job_openings_by_state"))
 
 
 def job_hotspots(category_counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -65,119 +99,60 @@ def states_covered() -> Column:
 
 def summarize(flows: DataFrame, postings: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The four headline numbers. Without ``by`` there is exactly one row, also for no input."""
-    halves = stack(
-        postings.groupBy(*by).agg(total_openings()),
-        flows.groupBy(*by).agg(total_routes(), total_migrants(), states_covered()),
-    )
-    return halves.groupBy(*by).agg(*_summed_headlines())
+    return _summary(postings.groupBy(*by).agg(total_openings()), flows, by)
 
 
-def nest_records(entries: DataFrame, section: str, by: str) -> DataFrame:
+def nest_records(entries: DataFrame, section: str, by: Sequence[str] = ()) -> DataFrame:
     """One row per value of ``by``, holding its entries as the ordered list named ``section``.
 
-    The caller bounds the entries per value: a list has to fit in one row.
-    """
-    record = F.struct(*[name for name in entries.columns if name != by]).alias("record")
-    ordered = F.sort_array(F.collect_list(F.struct(*_list_order(section), record)))
-    return entries.groupBy(by).agg(ordered["record"].alias(section))
-
-
-def build_report(
-    flows: DataFrame,
-    postings: DataFrame,
-    as_of: Time,
-    entries_per_document: int = ENTRIES_PER_DOCUMENT,
-) -> DataFrame:
-    """The report of a whole archive, as one document with ``part`` 0.
-
-    Its size follows the number of distinct names, not of rows. Should a list still be longer than
-    ``entries_per_document``, it continues in order in further documents of the same form, so that
-    no task has to hold all of it. The summary is in part 0. ``flows`` is read more than once.
-    """
-    counts, count_entries = materialize_and_measure(
-        openings_by_state_category(postings), F.count("*")
-    )
-    lists = {
-        "migration_flows": (flows.select(*FLOWS.names), flows.count()),
-        "job_openings_by_state": (counts, count_entries),
-    }
-    pieces = [summarize(flows, postings).withColumn("part", F.lit(0))]
-    for section, (entries, length) in lists.items():
-        parts = math.ceil(length / entries_per_document)
-        if parts > 1:
-            entries = entries.repartitionByRange(parts, *_list_order(section))
-        part = F.spark_partition_id() if parts > 1 else F.lit(0)
-        pieces.append(nest_records(entries.withColumn("part", part), section, "part"))
-    documents = _assemble(stack(*pieces).withColumn("generated_at", iso_stamp(as_of)), "part")
-    return documents.withColumn("summary", F.when(F.col("part") == 0, F.col("summary")))
-
-
-def build_run_reports(runs: DataFrame, flows: DataFrame, postings: DataFrame) -> DataFrame:
-    """One report for each of ``runs``, generated at its start.
-
-    A run's lists are bounded: its flows come from one census document or the fallback routes,
-    and its sector counts from at most a few pages per state.
+    This is for handing short lists on as values. Report files are written without it.
     """
+    record = F.struct(*[name for name in entries.columns if name not in by]).alias("record")
+    ordered = F.sort_array(F.collect_list(F.struct(*list_order(section), record)))
+    return entries.groupBy(*by).agg(ordered["record"].alias(section))
+
+
+def build_report(flows: DataFrame, supply: Supply, as_of: Time) -> Report:
+    """The report of a whole archive. ``flows`` is read more than once."""
+    return _report(_summary(supply.headline(), flows, ()), as_of, flows, supply)
+
+
+def build_run_reports(runs: DataFrame, flows: DataFrame, supply: Supply) -> Report:
+    """One report for each of ``runs``, generated at its start, from their flows."""
     by = ["run_id"]
-    counts = openings_by_state_category(postings, by).select(*by, *CATEGORY_COUNTS.names)
-    pieces = stack(
-        runs.select("run_id", iso_stamp("started_at").alias("generated_at")),
-        summarize(flows, postings, by),
-        nest_records(flows.select(*by, *FLOWS.names), "migration_flows", "run_id"),
-        nest_records(counts, "job_openings_by_state", "run_id"),
-    )
-    return _assemble(pieces, "run_id").where("generated_at IS NOT NULL")
+    summaries = runs.join(_summary(supply.headline(), flows, by), by, "left")
+    own_supply = Supply(lookup(supply.cells, runs.select(*by), by, "left_semi"), by)
+    return _report(summaries.fillna(0, SUMMARY.names), "started_at", flows, own_supply)
 
 
-def report_entries(documents: DataFrame) -> DataFrame:
-    """Everything in a :func:`build_report` report, one row per entry of each section.
+def report_entries(report: Report) -> DataFrame:
+    """Everything in one report whose entries have a ``position``, a row for each.
 
-    An entry has a ``position`` from 0, one or two names (``label``, ``detail``) and an ``amount``.
+    An entry has one or two names (``label``, ``detail``) and an ``amount``.
     """
-    headlines = [
-        _entry(F.col("summary")[name], F.lit(name), F.lit(None).cast("string"))
-        for name in SUMMARY.names
-    ]
-    sections = [F.lit("summary"), F.when(F.col("part") == 0, F.array(*headlines))]
-    for section in LISTS:
-        sections += [F.lit(section), _listed_entries(section)]
-    lists = documents.select(
-        "part", "generated_at", F.explode(F.create_map(*sections)).alias("section", "entries")
-    )
-    # A list that continues over several documents is numbered on from where it left off.
-    length = F.array_size("entries")
-    offset = F.sum(length).over(Window.partitionBy("section").orderBy("part")) - length
-    offsets = lists.select("part", "section", offset.alias("offset"))
-    position = (F.col("offset") + F.col("index")).cast("int").alias("position")
-    return (
-        lists.select("*", F.posexplode("entries").alias("index", "entry"))
-        .join(offsets, ["part", "section"])
-        .select("section", position, "entry.*", "generated_at")
-    )
-
-
-def _entry(amount: Column, label: Column, detail: Column) -> Column:
-    return F.struct(label.alias("label"), detail.alias("detail"), amount.alias("amount"))
-
-
-def _listed_entries(section: str) -> Column:
-    return F.transform(section, lambda record: _entry(*[record[name] for name in LISTS[section]]))
-
-
-def _list_order(section: str) -> list[Column]:
+    headlines = F.map_from_arrays(F.lit(SUMMARY.names), F.array("summary.*"))
+    summary = report.heads.select(F.posexplode(headlines).alias("position", "label", "amount"))
+    sections = [summary.withColumn("section", F.lit("summary"))]
+    for section, names in LISTS.items():
+        entries = report.lists[section].select(F.lit(section), "position", *names)
+        sections.append(entries.toDF("section", "position", "amount", "label", "detail"))
+    generated_at = report.heads.select("generated_at").scalar().alias("generated_at")
+    return stack(*sections).select("section", "position", "label", "detail", "amount", generated_at)
+
+
+def list_order(section: str) -> list[Column]:
+    """The ascending keys that put the entries of a list in order."""
     amount, *names = LISTS[section]
     return [largest_first(amount), *map(F.col, names)]
 
 
-def _summed_headlines() -> list[Column]:
-    return [total(name).alias(name) for name in SUMMARY.names]
+def _summary(openings: DataFrame, flows: DataFrame, by: Sequence[str]) -> DataFrame:
+    routes = flows.groupBy(*by).agg(total_routes(), total_migrants(), states_covered())
+    sums = [total(name).alias(name) for name in SUMMARY.names]
+    return stack(openings, routes).groupBy(*by).agg(*sums)
 
 
-def _assemble(pieces: DataFrame, key: str) -> DataFrame:
-    """Put the pieces of each document in one row; what is missing becomes zero or empty."""
-    lists = [F.coalesce(F.first(name, ignorenulls=True), F.array()).alias(name) for name in LISTS]
-    return pieces.groupBy(key).agg(
-        F.max("generated_at").alias("generated_at"),
-        F.struct(*_summed_headlines()).alias("summary"),
-        *lists,
-    )
+def _report(summaries: DataFrame, as_of: Time, flows: DataFrame, supply: Supply) -> Report:
+    head = iso_stamp(as_of).alias("generated_at"), F.struct(*SUMMARY.names).alias("summary")
+    lists = {"migration_flows": flows, "job_openings_by_state": supply.by_state_and_category()}
+    return Report(summaries.select(*supply.by, *head), lists)

@@ -11,16 +11,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructType
 
 from regionflow.functions.basics import ColumnOrName
-from regionflow.functions.json_values import (
-    is_json_object,
-    json_number,
-    json_text,
-    json_whole,
-    parse_object,
-)
+from regionflow.functions.json_values import json_number, json_text, json_whole, parse_object
 from regionflow.operators.frames import evaluate_once
 from regionflow.operators.reports import LISTS, job_hotspots
-from regionflow.schemas import CATEGORY_COUNTS, FLOWS, SUMMARY
+from regionflow.schemas import CATEGORY_COUNTS, FLOWS, REPORT, SUMMARY
+from regionflow.workspace import materialize
 
 # The order of a site's reports.
 REPORT_ORDER = ("saved_at", "report_id")
@@ -48,9 +43,21 @@ def headline_numbers(summary: ColumnOrName) -> list[Column]:
     ]
 
 
-def unreadable_reports(reports: DataFrame) -> DataFrame:
-    """The reports to set aside, whole."""
-    return reports.where(~is_json_object("body"))
+def typed_reports(reports: DataFrame) -> DataFrame:
+    """Replace each ``body`` by whether it is ``readable`` and by the report's typed sections."""
+
+    def entries(section: str) -> Column:
+        fields = REPORT[section].dataType.elementType
+        typed = F.transform(f"report.{section}", lambda each: F.struct(*typed_fields(each, fields)))
+        return F.coalesce(typed, F.array()).alias(section)
+
+    return with_sections(reports, REPORT.names).select(
+        *[name for name in reports.columns if name != "body"],
+        F.isnotnull("report").alias("readable"),
+        json_text("report.generated_at").alias("generated_at"),
+        F.struct(*typed_fields("report.summary", SUMMARY)).alias("summary"),
+        *map(entries, LISTS),
+    )
 
 
 def latest_per_site(reports: DataFrame) -> DataFrame:
@@ -60,16 +67,29 @@ def latest_per_site(reports: DataFrame) -> DataFrame:
     return reports.groupBy("site_id").agg(latest).select("site_id", "latest.*")
 
 
-def report_flows(reports: DataFrame) -> DataFrame:
-    """The flows of the readable reports as typed rows; nothing is recomputed."""
-    elements = with_sections(reports, ["generated_at", "migration_flows"]).select(
-        "report_id",
-        "site_id",
-        json_text("report.generated_at").alias("generated_at"),
-        F.posexplode("report.migration_flows").alias("position", "flow"),
+def report_flows(reports: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The flows of the readable reports as typed rows, and the other reports whole.
+
+    Nothing is recomputed, and each body is parsed once for both.
+    """
+    sections = with_sections(reports, ["generated_at", "migration_flows"])
+    unreadable = F.isnull("report")
+    rows = materialize(
+        sections.withColumns(
+            {
+                "readable": ~unreadable,
+                "body": F.when(unreadable, F.col("body")),
+                "generated_at": json_text("report.generated_at"),
+            }
+        )
+        .select("*", F.posexplode_outer("report.migration_flows").alias("position", "flow"))
+        .select("*", *typed_fields("flow", FLOWS))
+        .drop("report", "flow")
     )
-    return elements.select(
-        "report_id", "position", "site_id", "generated_at", *typed_fields("flow", FLOWS)
+    flows = rows.where("position IS NOT NULL")
+    return (
+        flows.select("report_id", "position", "site_id", "generated_at", *FLOWS.names),
+        rows.where(~F.col("readable")).select(*reports.columns),
     )
 
 

@@ -5,11 +5,18 @@ from pyspark.sql import functions as F
 
 from regionflow.analytics.census_quality import check_records, summarize_checks
 from regionflow.operators.census import census_lines, census_moves, census_verdicts, rejected_files
-from regionflow.operators.postings import failed_pages, load_postings, planned_searches
+from regionflow.operators.postings import (
+    explode_results,
+    failed_pages,
+    flatten_postings,
+    kept_pages,
+    planned_searches,
+    read_responses,
+)
 from regionflow.sources.board import Board, scan_pages
 from regionflow.sources.csv_files import write_postings_csv
 from regionflow.sources.tables import write_table
-from regionflow.workspace import materialize
+from regionflow.workspace import materialize, release
 
 
 def fetch_job_pages(runs: DataFrame, states: DataFrame, board: Board, out_dir: str) -> DataFrame:
@@ -20,8 +27,10 @@ def fetch_job_pages(runs: DataFrame, states: DataFrame, board: Board, out_dir: s
 
 def ingest_postings(pages: DataFrame, out_dir: str) -> DataFrame:
     """Write the ``postings`` of landed responses as CSV, and a table of the ``failed_pages``."""
-    write_table(failed_pages(pages), f"{out_dir}/failed_pages")
-    postings = materialize(load_postings(pages))
+    responses = materialize(read_responses(pages, with_results=True).drop("body", "matches"))
+    write_table(failed_pages(responses), f"{out_dir}/failed_pages")
+    postings = materialize(flatten_postings(explode_results(kept_pages(responses))))
+    release(responses)
     write_postings_csv(postings, f"{out_dir}/postings", by=["run_id"])
     return postings
 

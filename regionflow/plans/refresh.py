@@ -5,19 +5,28 @@ its census file if it has one. Otherwise it takes the fallback. A source that is
 unusable is never replaced: a rejected census file fails the runs that use it, and only those.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from regionflow.functions.basics import total
 from regionflow.operators import census
-from regionflow.operators.flows import openings_by_state, route_totals, score_routes
-from regionflow.operators.frames import repeat_for_each, spread_by, stack, tag_rows
-from regionflow.operators.postings import SEARCH, load_postings, search_yields, union_postings
-from regionflow.operators.reports import build_run_reports
+from regionflow.operators.flows import route_totals, score_routes
+from regionflow.operators.frames import in_range_of, repeat_for_each, spread_by, stack, tag_rows
+from regionflow.operators.postings import (
+    FAILURES,
+    load_postings,
+    planned_searches,
+    search_yields,
+    union_postings,
+)
+from regionflow.operators.reports import Supply, build_run_reports
+from regionflow.operators.saved_reports import headline_numbers, with_sections
 from regionflow.operators.skew import lookup, salted_join
-from regionflow.schemas import POSTINGS
+from regionflow.schemas import POSTINGS, TABLES
+from regionflow.session import side_by_side
+from regionflow.sources.board import Board, scan_pages
 from regionflow.sources.fallback import MissingSourceError
 from regionflow.sources.run_outputs import RunOutputs
 from regionflow.sources.tables import Tables
@@ -52,32 +61,77 @@ class RunInputs:
 def refresh_runs(inputs: RunInputs, outputs: RunOutputs) -> DataFrame:
     """Ingest, load the census, build flows and export, for every run; returns the flows.
 
-    A failed run has no flows and no report. All outputs are replaced, so a rerun or a restart
-    after a stop never doubles anything.
+    A failed run has no flows and no report. The outputs of these runs are replaced and those of
+    other runs stay, so a rerun or a restart after a stop never doubles or loses anything.
     """
-    runs, moves = _resolve_sources(inputs)
+    spark = inputs.runs.sparkSession
+    (runs, moves), postings = side_by_side(
+        spark, lambda: _resolve_sources(inputs), lambda: materialize(run_postings(inputs))
+    )
     succeeded = runs.where(~F.col("failed"))
-    postings = materialize(_run_postings(inputs))
+    supply = Supply.of(postings, by=["run_id"])
 
     # Many runs share a census source, so each source is summed once and then handed to its runs.
     source_routes = route_totals(moves, by=["census_key"])
     users = succeeded.select("run_id", "census_key")
     routes = salted_join(users, source_routes, "census_key", salt_by="run_id")
-    openings = openings_by_state(postings, by=["run_id"])
-    flows = materialize(score_routes(routes.drop("census_key"), openings, by=["run_id"]))
-
-    failures = runs.where("failed").withColumnRenamed("verdict", "reason")
-    outputs.write_failures(failures.select("run_id", "site_id", "file_id", "reason"))
-    outputs.write_postings(postings)
-    outputs.write_flows(flows)
-    outputs.write_reports(build_run_reports(succeeded, flows, postings))
+    flows = materialize(score_routes(routes.drop("census_key"), supply.by_state(), by=["run_id"]))
+
+    failures = runs.where("failed").selectExpr("run_id", "site_id", "file_id", "verdict AS reason")
+    side_by_side(
+        spark,
+        lambda: outputs.write_reports(inputs.runs, build_run_reports(succeeded, flows, supply)),
+        lambda: outputs.write_postings(inputs.runs, postings),
+        lambda: outputs.write_flows(inputs.runs, flows),
+        lambda: outputs.write_failures(inputs.runs, failures),
+    )
     return flows
 
 
+def fetch_and_refresh(
+    inputs: RunInputs, states: DataFrame, board: Board, outputs: RunOutputs
+) -> DataFrame:
+    """Search ``board`` for every run, refresh the runs from what was stored, and account for each.
+
+    The stored ``responses`` take the place of the pages in ``inputs``. A run's account has its
+    requests, the ``failure`` of its census file if any, and the summary of its written report.
+    """
+    runs, spark = inputs.runs, inputs.runs.sparkSession
+    responses = scan_pages(planned_searches(runs, states), board, f"{outputs.folder}/responses")
+    refresh_runs(replace(inputs, pages=responses.select(*TABLES["api_pages"].names)), outputs)
+
+    own_responses = in_range_of(responses, runs, "run_id")
+    requests = own_responses.groupBy("run_id").agg(
+        F.count("*").alias("requests"),
+        F.count_if(F.col("outcome").isin(*FAILURES)).alias("failed_requests"),
+        F.max("fetched_at").alias("last_fetched_at"),
+    )
+    failures = outputs.read_failures(spark).select("run_id", F.col("reason").alias("failure"))
+    reports = with_sections(outputs.read_reports(spark, near=runs), ["summary"])
+    return (
+        runs.select("run_id")
+        .join(requests, "run_id", "left")
+        .fillna(0, ["requests", "failed_requests"])
+        .join(failures, "run_id", "left")
+        .join(reports.select("run_id", *headline_numbers("report.summary")), "run_id", "left")
+    )
+
+
+def run_postings(inputs: RunInputs) -> DataFrame:
+    """The postings of every run: those of its own searches, or the fallback."""
+    live = load_postings(_own_pages(inputs)).select("run_id", *POSTINGS.names)
+    if inputs.fallback_postings is None:
+        return live
+    others = spread_by(inputs.runs.where(~F.col("has_credentials")).select("run_id"), "run_id")
+    fallback = inputs.fallback_postings.select(*POSTINGS.names)
+    return union_postings(live, repeat_for_each(others, fallback))
+
+
 def source_choice(inputs: RunInputs) -> DataFrame:
     """What each run rests on and how much it got from there, which its report does not reveal."""
     runs, moves = _resolve_sources(inputs)
-    listed = search_yields(inputs.pages).groupBy("run_id").agg(F.sum("listings").alias("listed"))
+    searches = search_yields(_own_pages(inputs))
+    listed = searches.groupBy("run_id").agg(F.sum("listings").alias("listed"))
     moved = moves.groupBy("census_key").agg(
         F.count("*").alias("moves"), total("persons").alias("persons")
     )
@@ -125,15 +179,8 @@ def _refuse(runs_without_source: DataFrame, source: str) -> None:
         raise MissingSourceError(f"run {run.run_id} has no {source} and there is no fallback")
 
 
-def _run_postings(inputs: RunInputs) -> DataFrame:
-    """The postings of every run: those of its own searches, or the fallback."""
+def _own_pages(inputs: RunInputs) -> DataFrame:
+    """The responses of the searching runs, picked out before any body is parsed."""
     searching = inputs.runs.where("has_credentials").select("run_id")
-    # Selecting by search rather than by run reuses the shuffle that the page cut-off needs anyway.
-    searches = lookup(inputs.pages.select(*SEARCH).distinct(), searching, ["run_id"], "left_semi")
-    live = load_postings(inputs.pages).join(searches, list(SEARCH), "left_semi")
-    live = live.select("run_id", *POSTINGS.names)
-    if inputs.fallback_postings is None:
-        return live
-    others = spread_by(inputs.runs.where(~F.col("has_credentials")).select("run_id"), "run_id")
-    fallback = inputs.fallback_postings.select(*POSTINGS.names)
-    return union_postings(live, repeat_for_each(others, fallback))
+    nearby = in_range_of(inputs.pages, searching, "run_id")
+    return lookup(nearby, searching, ["run_id"], "left_semi")

@@ -17,13 +17,13 @@ from regionflow.operators.postings import MAX_PAGES, load_postings
 from regionflow.operators.publishing import refresh_pages, render_blocks
 from regionflow.plans.snapshot import refresh_snapshot
 from regionflow.sources.board import Board, scan_pages
-from regionflow.sources.csv_files import load_migration
+from regionflow.sources.census_table import load_migration
 from regionflow.sources.fallback import source_or_fallback
 from regionflow.sources.page_files import read_page_files, write_named_files
-from regionflow.sources.report_files import read_report, read_report_bodies
+from regionflow.sources.report_files import read_report_bodies, read_written_report
 from regionflow.workspace import materialize, materialize_and_measure
 
-DEFAULT_STAMP_FILE = "refreshed_at.txt"
+DEFAULT_STAMP_FILE = "last_updated.txt"
 
 
 @dataclass(frozen=True)
@@ -53,7 +53,7 @@ def refresh_site(
         what="the job board",
     )
     refresh_snapshot(postings, moves, out_dir, as_of)
-    return read_report(spark, f"{out_dir}/report").where("part = 0").select("summary.*")
+    return read_written_report(spark, f"{out_dir}/report").heads.select("summary.*")
 
 
 def publish_site(

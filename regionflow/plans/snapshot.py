@@ -6,20 +6,19 @@ An output folder holds ``postings`` and ``flows`` as CSV and ``report`` as JSON.
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from regionflow.functions.basics import total
-from regionflow.operators.flows import build_flows, sort_flows
+from regionflow.operators.flows import build_flows, route_totals, score_routes, sort_flows
 from regionflow.operators.frames import stack
-from regionflow.operators.reports import build_report, report_entries
-from regionflow.schemas import POSTINGS, require_columns
+from regionflow.operators.reports import Report, Supply, build_report, report_entries
+from regionflow.schemas import POSTINGS, REQUIRED_MOVE_COLUMNS, require_columns
 from regionflow.sources.csv_files import (
     read_flows_csv,
     read_postings_csv,
     write_flows_csv,
     write_postings_csv,
 )
-from regionflow.sources.report_files import read_report, write_report
+from regionflow.sources.report_files import read_written_report, write_report
 from regionflow.workspace import materialize
 
 
@@ -34,31 +33,36 @@ def export_report(
     postings: DataFrame, moves: DataFrame, out_dir: str, as_of: datetime
 ) -> DataFrame:
     """Write the JSON report and return the entries that the written document holds."""
-    flows = materialize(build_flows(postings, moves))
-    write_report(build_report(flows, postings, as_of), f"{out_dir}/report")
-    return report_entries(read_report(postings.sparkSession, f"{out_dir}/report"))
+    write_report(_report(postings, moves, as_of), f"{out_dir}/report")
+    return report_entries(read_written_report(postings.sparkSession, f"{out_dir}/report"))
 
 
 def refresh_snapshot(postings: DataFrame, moves: DataFrame, out_dir: str, as_of: datetime) -> None:
     """Overwrite all three outputs. Nothing is written if an input lacks a column."""
     require_columns(postings, POSTINGS.names, "postings")
-    flows = materialize(build_flows(postings, moves))
+    report = _report(postings, moves, as_of)
     write_postings_csv(postings, f"{out_dir}/postings")
-    write_flows_csv(flows, f"{out_dir}/flows")
-    write_report(build_report(flows, postings, as_of), f"{out_dir}/report")
+    write_flows_csv(report.lists["migration_flows"], f"{out_dir}/flows")
+    write_report(report, f"{out_dir}/report")
 
 
 def reconcile_snapshot(spark: SparkSession, out_dir: str) -> DataFrame:
     """What the three written outputs say about each named state."""
-    report = read_report(spark, f"{out_dir}/report")
+    report = read_written_report(spark, f"{out_dir}/report")
     mentions = stack(
         read_postings_csv(spark, f"{out_dir}/postings").selectExpr("state", "1L AS postings"),
         read_flows_csv(spark, f"{out_dir}/flows").selectExpr(
             "destination AS state", "1L AS routes_in", "migrants AS migrants_in"
         ),
-        report.select(F.inline("job_openings_by_state")).selectExpr(
-            "state", "count AS report_openings"
-        ),
+        report.lists["job_openings_by_state"].selectExpr("state", "count AS report_openings"),
     )
     measures = [total(name).alias(name) for name in mentions.columns if name != "state"]
     return mentions.where("state <> ''").groupBy("state").agg(*measures)
+
+
+def _report(postings: DataFrame, moves: DataFrame, as_of: datetime) -> Report:
+    """The report, from one pass over each input."""
+    require_columns(moves, REQUIRED_MOVE_COLUMNS, "migration records")
+    supply = Supply.of(postings)
+    flows = materialize(score_routes(route_totals(moves), supply.by_state()))
+    return build_report(flows, supply, as_of)

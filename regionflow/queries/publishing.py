@@ -51,10 +51,9 @@ def read_report_flows(spark: SparkSession, data_dir: str, out_dir: str | None =
 
     Nothing is recomputed. A value of the wrong type is null and does not spoil the rest of its row.
     """
-    reports = _reports(spark, data_dir)
-    out_dir = out_dir or new_folder(spark, "reports")
-    write_table(saved_reports.unreadable_reports(reports), f"{out_dir}/unreadable_reports")
-    return saved_reports.report_flows(reports)
+    flows, unreadable = saved_reports.report_flows(_reports(spark, data_dir))
+    write_table(unreadable, f"{out_dir or new_folder(spark, 'reports')}/unreadable_reports")
+    return flows
 
 
 def report_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from regionflow.operators import flows, postings
 from regionflow.operators.census import census_lines, census_verdicts
-from regionflow.plans import ingest, snapshot
+from regionflow.plans import ingest, refresh, snapshot
 from regionflow.plans.refresh import RunInputs, refresh_runs, source_choice
 from regionflow.queries.defaults import RUN_TIME
 from regionflow.sources.board import RecordedBoard
@@ -38,6 +38,18 @@ def fetch_job_pages(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return ingest.fetch_job_pages(tables["refresh_runs"], tables["search_states"], board, out_dir)
 
 
+def fetch_and_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Search the recorded board and refresh every run from what was fetched; accounts for each run.
+
+    The two stages meet only in the stored responses, so a stopped job resumes without asking again.
+    A run whose census file is unusable still fetches, and has a ``failure`` in place of a summary.
+    """
+    tables = Tables(spark, data_dir)
+    outputs = RunOutputs(out_dir or new_folder(spark, "fetch-and-refresh"))
+    inputs, board = RunInputs.read(tables), RecordedBoard(tables["api_pages"])
+    return refresh.fetch_and_refresh(inputs, tables["search_states"], board, outputs)
+
+
 def cut_off_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed board responses that count: those before their search's first bad page.
 

@@ -1,8 +1,10 @@
 """A Spark session with the settings that the jobs run best under."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # The one setting that results depend on: a JSON object that repeats a key keeps the last value,
@@ -48,6 +50,13 @@ def apply_required_settings(spark: SparkSession) -> None:
         spark.conf.set(name, value)
 
 
+def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """The results of independent steps, whose Spark jobs fill each other's idle cores."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in started]
+
+
 @contextmanager
 def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change settings for the duration of a block."""

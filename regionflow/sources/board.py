@@ -1,16 +1,21 @@
 """The job board as a paged source.
 
-Paging goes in waves: all open searches ask for the same page, the responses are stored, and only
-the searches whose page was ok go on. The store is the only state, so a stopped scan resumes where
-it was. The same loop drives the live board and a replay of recorded responses.
+Paging goes in waves: all open searches ask for the same page, the responses are stored chunk by
+chunk, and only the searches whose page was ok go on. The store is the only state, so a stopped scan
+resumes where it was. The same loop drives the live board and a replay of recorded responses.
 """
 
+import json
+import math
 import os
+import re
 import urllib.error
 import urllib.parse
 import urllib.request
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Collection, Iterator
 from dataclasses import dataclass
+from datetime import UTC, datetime
+from functools import cached_property
 from http.client import HTTPException
 from typing import Protocol
 
@@ -20,6 +25,7 @@ from pyspark.sql import functions as F
 
 from regionflow.filesystem import path_exists
 from regionflow.operators.postings import MAX_PAGES, SEARCH, read_responses
+from regionflow.workspace import materialize, release
 
 # The board's credential parameters, each with the environment variable that holds its value.
 CREDENTIALS = {"app_id": "JOB_BOARD_APP_ID", "app_key": "JOB_BOARD_APP_KEY"}
@@ -27,9 +33,13 @@ CREDENTIALS = {"app_id": "JOB_BOARD_APP_ID", "app_key": "JOB_BOARD_APP_KEY"}
 PAGE_SIZE = 50
 TIMEOUT_SECONDS = 10
 
-_RESPONSE = "run_id bigint, state string, status int, body string"
+_RESPONSE = "run_id bigint, state string, fetched_at timestamp_ntz, status int, body string"
 _STORED = f"{_RESPONSE}, listings bigint, matches bigint, outcome string"
 
+_SHELVES = 16
+_REDACTED = "REDACTED"
+_JSON_STRING = re.compile(r'"(?:[^"\\]++|\\.)*+"')
+
 
 @dataclass(frozen=True)
 class PageRequest:
@@ -41,23 +51,36 @@ class PageRequest:
 
 
 class Board(Protocol):
-    """Something that answers page requests."""
+    """Something that answers page requests.
+
+    Its responses are stored about every ``requests_per_commit`` requests, which is all that a stop
+    can lose. None means that asking again costs nothing.
+    """
+
+    requests_per_commit: int | None
 
     def respond(self, searches: DataFrame, request: PageRequest) -> DataFrame:
-        """Add ``status`` and ``body`` to each search; both are null without a response."""
+        """Add ``fetched_at``, ``status`` and ``body``; the last two are null without a response."""
 
 
 @dataclass(frozen=True)
 class RecordedBoard:
-    """A board that replays a table of ``run_id``, ``state``, ``page``, ``status`` and ``body``."""
+    """A board that replays a table of landed responses, which it scans once."""
 
     pages: DataFrame
+    requests_per_commit: int | None = None
 
     def respond(self, searches: DataFrame, request: PageRequest) -> DataFrame:
         """Look each search's page up in the recording."""
-        recorded = self.pages.where(F.col("page") == request.page).select(*SEARCH, "status", "body")
+        is_wanted = (F.col("page") == request.page) & (F.col("shelf") == request.page % _SHELVES)
+        recorded = self._shelved.where(is_wanted).select(*SEARCH, "fetched_at", "status", "body")
         return searches.join(recorded.dropDuplicates(list(SEARCH)), list(SEARCH), "left")
 
+    @cached_property
+    def _shelved(self) -> DataFrame:
+        """The recording divided by page, so that a wave reads only its own."""
+        return materialize(self.pages.withColumn("shelf", F.col("page") % _SHELVES), "shelf")
+
 
 def http_get(url: str, timeout: float) -> tuple[int, str]:
     """The status and text of a GET request, also if the status is an error."""
@@ -85,6 +108,7 @@ class HttpBoard:
     endpoint: str
     connections: int = 8
     transport: Callable[[str, float], tuple[int, str]] = http_get
+    requests_per_commit: int = 1000
 
     def respond(self, searches: DataFrame, request: PageRequest) -> DataFrame:
         """Request each search's page once, without retry."""
@@ -94,7 +118,9 @@ class HttpBoard:
             for batch in batches:
                 for index, state in enumerate(batch["state"].to_pylist()):
                     status, body = self._ask(state, request, secrets)
-                    row = batch.slice(index, 1).append_column("status", pa.array([status], "int32"))
+                    now = pa.array([datetime.now(UTC).replace(tzinfo=None)], pa.timestamp("us"))
+                    row = batch.slice(index, 1).append_column("fetched_at", now)
+                    row = row.append_column("status", pa.array([status], "int32"))
                     yield row.append_column("body", pa.array([body], "string"))
 
         return searches.select(*SEARCH).repartition(self.connections).mapInArrow(ask_all, _RESPONSE)
@@ -113,10 +139,7 @@ class HttpBoard:
             status, body = self.transport(url, request.timeout)
         except (OSError, HTTPException):
             return None, None
-        for secret in secrets.values():
-            for spelling in (secret, urllib.parse.quote_plus(secret)):
-                body = body.replace(spelling, "REDACTED")
-        return status, body
+        return status, redact(body, secrets.values())
 
     def __post_init__(self) -> None:
         if urllib.parse.urlsplit(self.endpoint).scheme not in ("http", "https"):
@@ -133,15 +156,47 @@ def scan_pages(
 ) -> DataFrame:
     """Page through ``searches`` (``run_id``, ``state``) and return all responses in ``store``.
 
-    Failures are stored like any other response, and a stored request is never made again.
+    Failures are stored like any other response, and a stored request is never made again. Searches
+    that the store holds but ``searches`` does not name are left where they are.
     """
-    spark = searches.sparkSession
-    keys = list(SEARCH)
+    spark, keys = searches.sparkSession, list(SEARCH)
+    reader = spark.read.schema(_STORED)
     for page in range(1, max_pages + 1):
-        wave = f"{store}/page={page}"
-        if path_exists(spark, wave):
-            searches = searches.join(spark.read.schema(_STORED).parquet(wave), keys, "left_anti")
-        responses = board.respond(searches, PageRequest(page, page_size, timeout))
-        read_responses(responses).write.parquet(wave, mode="append")
-        searches = spark.read.schema(_STORED).parquet(wave).where("outcome = 'ok'").select(*keys)
+        wave, pending = f"{store}/page={page}", searches
+        if is_resumed := path_exists(spark, wave):
+            pending = searches.join(reader.parquet(wave), keys, "left_anti")
+        for chunk in _chunks(pending, board.requests_per_commit):
+            responses = board.respond(chunk, PageRequest(page, page_size, timeout))
+            read_responses(responses).write.parquet(wave, mode="append")
+        going_on = reader.parquet(wave).where("outcome = 'ok'").select(*keys)
+        searches = going_on.join(searches, keys, "left_semi") if is_resumed else going_on
     return spark.read.schema(f"{_STORED}, page int").parquet(store)
+
+
+def redact(body: str, secrets: Collection[str]) -> str:
+    """The body without ``secrets``. In JSON only strings are touched, so that it stays valid."""
+    spellings = {form for secret in secrets for form in (secret, urllib.parse.quote_plus(secret))}
+    any_secret = re.compile("|".join(map(re.escape, sorted(spellings, key=len, reverse=True))))
+
+    def redact_string(token: re.Match) -> str:
+        text, changes = any_secret.subn(_REDACTED, json.loads(token[0]))
+        return json.dumps(text) if changes else token[0]
+
+    try:
+        json.loads(body)
+    except (ValueError, RecursionError):
+        return any_secret.sub(_REDACTED, body)
+    return _JSON_STRING.sub(redact_string, body)
+
+
+def _chunks(searches: DataFrame, size: int | None) -> Iterator[DataFrame]:
+    """``searches`` in parts of about ``size``, and at least one part."""
+    count = math.ceil(searches.count() / size) if size else 1
+    if count <= 1:
+        yield searches
+        return
+    number = F.pmod(F.xxhash64(*SEARCH), F.lit(count))
+    numbered = materialize(searches.withColumn("chunk", number).orderBy("chunk"))
+    for chunk in range(count):
+        yield numbered.where(F.col("chunk") == chunk).drop("chunk")
+    release(numbered)

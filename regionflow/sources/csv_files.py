@@ -1,18 +1,12 @@
-"""CSV files: census tables in, postings and flows out."""
+"""Postings, flows and fallback routes as CSV files."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
-from regionflow.filesystem import path_exists
-from regionflow.functions.basics import whole_number
-from regionflow.functions.csv_text import null_if_missing
-from regionflow.operators.census import normalize_headers, seed_routes
-from regionflow.operators.flows import filter_reasons, sort_flows
-from regionflow.schemas import FLOWS, POSTINGS, REQUIRED_MOVE_COLUMNS, TABLES, require_columns
-from regionflow.sources.fallback import source_or_fallback
+from regionflow.operators.flows import sort_flows
+from regionflow.schemas import FLOWS, POSTINGS, TABLES
 
 # Conventional CSV: a header, quotes doubled inside quoted fields, and white space kept.
 DIALECT = {
@@ -26,101 +20,38 @@ DIALECT = {
 RECORDS_PER_FILE = 1_000_000
 
 
-def read_migration_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
-    """A census table with normalised headers, null for missing markers and whole head counts.
-
-    ``path`` is a file, or a folder of files with the same header. Malformed ``persons`` fail the
-    job; malformed ``males`` and ``females`` are null. Pass ``multi_line=False`` if no field spans
-    lines, so that a large file is read in parallel.
-    """
-    raw = spark.read.options(**DIALECT, multiLine=multi_line, enforceSchema=False).csv(path)
-    records = normalize_headers(raw.toDF(*_header_names(spark, path, multi_line)))
-    require_columns(records, REQUIRED_MOVE_COLUMNS, path)
-    converters = {"persons": _strict_count, "males": whole_number, "females": whole_number}
-    return records.withColumns(
-        {name: converters.get(name, null_if_missing)(_named(name)) for name in records.columns}
-    )
-
-
-def load_migration(
-    spark: SparkSession,
-    path: str,
-    fallback_routes: DataFrame | None = None,
-    multi_line: bool = True,
-) -> DataFrame:
-    """The work moves of the census table at ``path``, or of ``fallback_routes`` without one."""
-    records = source_or_fallback(
-        available=path_exists(spark, path),
-        primary=lambda: read_migration_csv(spark, path, multi_line),
-        fallback=None if fallback_routes is None else seed_routes(fallback_routes),
-        what=path,
-    )
-    return filter_reasons(records)
+def csv_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer of ``rows`` in the conventional dialect."""
+    options = {"maxRecordsPerFile": RECORDS_PER_FILE, "emptyValue": "", "lineSep": "\n"}
+    return rows.write.format("csv").options(**DIALECT, **options)
+
+
+def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Files that :func:`csv_writer` wrote."""
+    reader = spark.read.options(**DIALECT, enforceSchema=False)
+    return reader.csv(path, schema, multiLine=True, lineSep="\n")
 
 
 def read_routes_csv(spark: SparkSession, path: str) -> DataFrame:
     """Fallback routes, from a file with the columns ``origin``, ``destination`` and ``persons``."""
-    return _read(spark, path, TABLES["fallback_routes"])
-
+    return read_csv(spark, path, TABLES["fallback_routes"])
 
-def write_postings_csv(
-    postings: DataFrame, path: str, by: Sequence[str] = (), subfolders: bool = False
-) -> None:
-    """Replace ``path`` by the nine posting columns.
 
-    The columns ``by`` come before those, or name a folder for each value if ``subfolders`` is set.
-    """
-    rows = postings.select(*by, *POSTINGS.names)
-    if subfolders:
-        # Rebalancing gives a small group one file and still divides a hot group between tasks.
-        _write(rows.hint("rebalance", *by), path, by)
-    else:
-        _write(rows, path)
+def write_postings_csv(postings: DataFrame, path: str, by: Sequence[str] = ()) -> None:
+    """Replace ``path`` by the columns ``by`` and the nine posting columns."""
+    csv_writer(postings.select(*by, *POSTINGS.names)).save(path, mode="overwrite")
 
 
 def read_postings_csv(spark: SparkSession, path: str) -> DataFrame:
     """Written postings. Null and empty text were both written as nothing and come back null."""
-    return _read(spark, path, POSTINGS)
+    return read_csv(spark, path, POSTINGS)
 
 
-def write_flows_csv(
-    flows: DataFrame, path: str, by: Sequence[str] = (), subfolders: bool = False
-) -> None:
-    """Replace ``path`` by the flows, most migrants first when the files are read in name order.
-
-    ``by`` and ``subfolders`` work as for postings; the order then holds within each group.
-    """
-    _write(sort_flows(flows.select(*by, *FLOWS.names), by), path, by if subfolders else ())
+def write_flows_csv(flows: DataFrame, path: str) -> None:
+    """Replace ``path`` by the flows, most migrants first when the files are read in name order."""
+    csv_writer(sort_flows(flows.select(*FLOWS.names))).save(path, mode="overwrite")
 
 
 def read_flows_csv(spark: SparkSession, path: str) -> DataFrame:
     """Written flows. A route's ends are never null, so an empty field is the empty name."""
-    return _read(spark, path, FLOWS).fillna("", subset=["origin", "destination"])
-
-
-def _write(rows: DataFrame, path: str, subfolders_by: Sequence[str] = ()) -> None:
-    writer = rows.write.partitionBy(*subfolders_by).options(
-        **DIALECT, maxRecordsPerFile=RECORDS_PER_FILE, partitionOverwriteMode="static"
-    )
-    writer.csv(path, mode="overwrite", emptyValue="", lineSep="\n")
-
-
-def _read(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    reader = spark.read.options(**DIALECT, enforceSchema=False)
-    return reader.csv(path, schema, multiLine=True, lineSep="\n")
-
-
-def _header_names(spark: SparkSession, path: str, multi_line: bool) -> list[str]:
-    """The header as it is spelled; Spark's own reading numbers names that differ only in case."""
-    header = spark.read.options(**DIALECT).csv(path, header=False, multiLine=multi_line).first()
-    return [name or "" for name in header or ()]
-
-
-def _named(name: str) -> Column:
-    """The column of exactly that name, in which a dot is an ordinary character."""
-    return F.col("`" + name.replace("`", "``") + "`")
-
-
-def _strict_count(field: Column) -> Column:
-    complaint = F.raise_error(F.concat(F.lit("persons is not a whole number: "), field))
-    return F.coalesce(whole_number(field), F.when(null_if_missing(field).isNotNull(), complaint))
+    return read_csv(spark, path, FLOWS).fillna("", subset=["origin", "destination"])

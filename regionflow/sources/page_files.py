@@ -7,7 +7,7 @@ import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regionflow.filesystem import qualified_uri
+from regionflow.filesystem import make_folder, qualified_uri
 
 
 def read_page_files(spark: SparkSession, path: str) -> DataFrame:
@@ -25,11 +25,11 @@ def write_named_files(files: DataFrame, folder: str) -> None:
     Spark's own writers choose their file names, which a web site cannot use. Tasks write the files
     themselves, and a repeated task only writes the same bytes again.
     """
+    make_folder(files.sparkSession, folder)
     uri = qualified_uri(files.sparkSession, folder)
 
     def write_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, root = pyarrow.fs.FileSystem.from_uri(uri)
-        file_system.create_dir(root)
         for batch in batches:
             for file in batch.to_pylist():
                 if "/" in file["name"]:

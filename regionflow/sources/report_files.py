@@ -1,40 +1,120 @@
-"""Reports as JSON files: one indented document per file, or one document per line."""
+"""Reports as indented JSON documents, of any size.
 
-from pyspark.sql import DataFrame, SparkSession
+A document is written as text fragments in order, one for each entry of its lists, so no row ever
+holds a list. Entries are indented deeper than anything else, which lets tasks read a large document
+back in parallel.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
+from regionflow.filesystem import concatenate, find_paths
+from regionflow.operators.frames import spread_by, stack
+from regionflow.operators.reports import LISTS, Report, list_order
+from regionflow.operators.saved_reports import typed_reports
+from regionflow.operators.skew import OrderedGroups
 from regionflow.schemas import REPORT
+from regionflow.workspace import materialize, release, scratch_folder
+
+REPORT_FILE = "report.json"
+
+_ENTRY_LINE = "\n    "
+_INDENTED = {"pretty": "true", "ignoreNullFields": "false"}
+_ORDER = ("section", "amount", "label", "detail")
+
+
+def write_report(report: Report, folder: str) -> None:
+    """Replace ``report.json`` in ``folder`` by the one document of a whole archive.
+
+    Tasks sort and write the fragments, and their files are then joined by a streamed copy.
+    """
+    fragments = materialize(_fragments(report, by=()))
+    spark = fragments.sparkSession
+    place = F.struct(*_ORDER)
+    lasts = fragments.groupBy("section").agg(F.max(place).alias("last")).agg(F.collect_list("last"))
+    lines = fragments.orderBy(*_ORDER).select(_punctuated(F.array_contains(lasts.scalar(), place)))
+    with scratch_folder(spark) as parts:
+        lines.write.mode("append").text(parts, compression="none")
+        concatenate(spark, find_paths(spark, f"{parts}/part-*"), f"{folder}/{REPORT_FILE}")
+    release(fragments)
+
+
+def run_report_lines(reports: Report) -> DataFrame:
+    """The ``run_id`` and text of many runs' documents, each run's together and in order."""
+    following = F.lead("section").over(Window.partitionBy("run_id").orderBy(*_ORDER))
+    fragments = spread_by(_fragments(reports, by=["run_id"]), "run_id")
+    return fragments.select("run_id", _punctuated(following != F.col("section")))
+
+
+def read_written_report(spark: SparkSession, folder: str) -> Report:
+    """What :func:`write_report` wrote, read in parallel. Entries get their ``position`` from 0."""
+    # Each chunk ends with an entry, but for the last. The first one starts with the head.
+    chunks = materialize(
+        spark.read.text(f"{folder}/{REPORT_FILE}", lineSep=_ENTRY_LINE + "}").select(
+            "value",
+            F.col("_metadata.file_block_start").alias("split"),
+            F.monotonically_increasing_id().alias("number"),
+        )
+    )
+    strictly = {"mode": "FAILFAST"}
+    head = F.concat(F.substring_index("value", "\n  }", 1), F.lit("}}"))
+    heads = chunks.where(F.col("value").startswith("{")).select(F.from_json(head, REPORT, strictly))
+    entry = F.concat(F.lit("{"), F.substring_index("value", _ENTRY_LINE + "{", -1), F.lit("}"))
+
+    lists = {}
+    for section, (amount, *_) in LISTS.items():
+        own = chunks.where(F.col("value").contains(f'{_ENTRY_LINE}  "{amount}"'))
+        ordered = OrderedGroups.of(own.withColumn("list", F.lit(0)), ["list"], ["split", "number"])
+        lists[section] = (
+            ordered.with_running_total("place", F.lit(1))
+            .rows.withColumn("entry", F.from_json(entry, _entry_schema(section), strictly))
+            .select((F.col("place") - 1).cast("int").alias("position"), "entry.*")
+        )
+    return Report(heads.toDF("head").select("head.generated_at", "head.summary"), lists)
+
 
+def read_report(spark: SparkSession, path: str) -> DataFrame:
+    """One typed row for each JSON file at ``path``, whoever wrote it and in whatever layout.
 
-def write_report(documents: DataFrame, path: str, key: str = "part") -> None:
-    """Replace ``path`` by a subfolder ``<key>=<value>`` with one indented document in each."""
-    writer = documents.select(key, *REPORT.names).write.partitionBy(key)
-    writer = writer.options(pretty=True, ignoreNullFields=False, partitionOverwriteMode="static")
-    writer.json(path, mode="overwrite")
+    Whole numbers may be written like ``12.0``, and an absent list is empty. A file that is no JSON
+    object is an error.
+    """
+    reports = typed_reports(read_report_bodies(spark, path))
+    complaint = F.raise_error(F.lit(f"{path} holds a report that is not a JSON object"))
+    return reports.where(F.when(F.col("readable"), True).otherwise(complaint)).drop("readable")
 
 
-def read_report(spark: SparkSession, path: str, key: str = "part") -> DataFrame:
-    """One typed row per document of a report file or folder; an absent list is empty."""
-    schema = StructType([*REPORT.fields, StructField(key, LongType())])
-    documents = spark.read.json(path, schema, multiLine=True, mode="FAILFAST")
-    absent = {"migration_flows": F.array(), "job_openings_by_state": F.array(), key: F.lit(0)}
-    return documents.withColumns({name: F.coalesce(name, value) for name, value in absent.items()})
+def read_report_bodies(spark: SparkSession, path: str) -> DataFrame:
+    """The unparsed ``body`` of each file at ``path``."""
+    return spark.read.text(path, wholetext=True).select(F.col("value").alias("body"))
 
 
-def read_report_bodies(spark: SparkSession, path: str, key: str = "part") -> DataFrame:
-    """The ``key`` and the unparsed ``body`` of each document that :func:`write_report` wrote."""
-    files = spark.read.schema(f"value string, {key} bigint").text(path, wholetext=True)
-    return files.select(key, F.col("value").alias("body"))
+def _entry_schema(section: str) -> StructType:
+    return REPORT[section].dataType.elementType
 
 
-def write_report_lines(documents: DataFrame, path: str, key: str) -> None:
-    """Replace ``path`` by JSON Lines, each a document that starts with its ``key``."""
-    writer = documents.select(key, *REPORT.names).write
-    writer.json(path, mode="overwrite", ignoreNullFields=False)
+def _fragments(report: Report, by: Sequence[str]) -> DataFrame:
+    """The ``text`` of a document's parts. Odd sections are lists, and even ones lie around them."""
+    first, second = LISTS
+    head = F.to_json(F.struct("generated_at", "summary"), _INDENTED)
+    around = F.array(
+        F.concat(F.substring_index(head, "\n}", 1), F.lit(f',\n  "{first}" : [')),
+        F.lit(f'  ],\n  "{second}" : ['),
+        F.lit("  ]\n}"),
+    )
+    frame = report.heads.select(*by, F.posexplode(around).alias("section", "text"))
+    parts = [frame.withColumn("section", 2 * F.col("section"))]
+    for number, section in enumerate(LISTS):
+        entry = F.to_json(F.struct(*_entry_schema(section).names), _INDENTED)
+        text = F.concat(F.lit(_ENTRY_LINE[1:]), F.replace(entry, F.lit("\n"), F.lit(_ENTRY_LINE)))
+        place = F.lit(2 * number + 1), *list_order(section)
+        parts.append(report.lists[section].select(*by, *place, text).toDF(*by, *_ORDER, "text"))
+    return stack(*parts)
 
 
-def read_report_lines(spark: SparkSession, path: str, key: str) -> DataFrame:
-    """The ``key`` and the unparsed ``body`` of each line that :func:`write_report_lines` wrote."""
-    number = F.get_json_object("value", f"$.{key}").cast("bigint")
-    return spark.read.text(path).select(number.alias(key), F.col("value").alias("body"))
+def _punctuated(ends_section: Column) -> Column:
+    needs_comma = (F.col("section") % 2 == 1) & ~ends_section
+    return F.concat("text", F.when(needs_comma, ",").otherwise("")).alias("text")

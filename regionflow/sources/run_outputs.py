@@ -1,52 +1,115 @@
 """The files that a refresh of many runs leaves behind."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
-from regionflow.operators.frames import spread_by
-from regionflow.sources import report_files
-from regionflow.sources.csv_files import write_flows_csv, write_postings_csv
+from regionflow.filesystem import path_exists
+from regionflow.operators.flows import sort_flows
+from regionflow.operators.frames import in_range_of
+from regionflow.operators.reports import Report
+from regionflow.operators.skew import lookup
+from regionflow.schemas import FLOWS, POSTINGS
+from regionflow.sources.csv_files import csv_writer, read_csv
+from regionflow.sources.report_files import run_report_lines
 from regionflow.sources.tables import write_table
+from regionflow.workspace import materialize
+
+# Runs whose ids differ only below this share their CSV files.
+RUNS_PER_FOLDER = 1000
 
 
 @dataclass(frozen=True)
 class RunOutputs:
-    """Each run's ``postings`` and ``flows`` as CSV, its JSON report, and the ``failed_runs``.
+    """Each run's ``postings`` and ``flows`` as CSV, its indented report, and the ``failed_runs``.
 
-    By default runs share files, and every CSV record and JSON line starts with its ``run_id``, so
-    the number of files follows the size of the data. ``folder_per_run`` gives each run files of
-    its own instead, with an indented report. That suits handing them to sites, but costs three
-    small files per run. Either way, writing an output replaces all of it and never adds to it, so
-    runs that are refreshed separately, such as each day's, need separate folders.
+    A write replaces the outputs of the ``runs`` that it is given, also where a run now has none,
+    and leaves those of all other runs. Every run has a report file of its own. By default
+    neighbouring runs share CSV files, in which each record starts with its ``run_id``, so that the
+    number of files follows the size of the data. ``folder_per_run`` gives each run its own.
     """
 
     folder: str
     folder_per_run: bool = False
 
-    def write_postings(self, postings: DataFrame) -> None:
+    def write_postings(self, runs: DataFrame, postings: DataFrame) -> None:
         """Each run's postings, with a header."""
-        write_postings_csv(postings, f"{self.folder}/postings", ["run_id"], self.folder_per_run)
 
-    def write_flows(self, flows: DataFrame) -> None:
+        def arrange(rows: DataFrame) -> DataFrame:
+            # Rebalancing gives a small run one file and still divides a hot one between tasks.
+            return rows.hint("rebalance", "run_id") if self.folder_per_run else rows
+
+        self._write_csv("postings", runs, postings.select("run_id", *POSTINGS.names), arrange)
+
+    def write_flows(self, runs: DataFrame, flows: DataFrame) -> None:
         """Each run's flows, with a header and most migrants first."""
-        write_flows_csv(flows, f"{self.folder}/flows", ["run_id"], self.folder_per_run)
+        rows, by = flows.select("run_id", *FLOWS.names), [self._subfolder, "run_id"]
+        self._write_csv("flows", runs, rows, lambda rows: sort_flows(rows, by))
+
+    def write_reports(self, runs: DataFrame, reports: Report) -> None:
+        """One JSON document per run."""
+        path, lines = f"{self.folder}/reports", run_report_lines(reports)
+        if path_exists(runs.sparkSession, path):
+            withdrawn = runs.select("run_id").join(reports.heads, "run_id", "left_anti")
+            stored = self.read_reports(runs.sparkSession, runs).select("run_id")
+            _empty_folders(stored.intersect(withdrawn), path, lines, _text_writer)
+        _replace_folders(_text_writer(lines), path, "run_id")
 
-    def write_failures(self, failures: DataFrame) -> None:
+    def write_failures(self, runs: DataFrame, failures: DataFrame) -> None:
         """The runs that failed, with their reason."""
-        write_table(failures, f"{self.folder}/failed_runs")
+        path = f"{self.folder}/failed_runs"
+        if path_exists(runs.sparkSession, path):
+            others = self.read_failures(runs.sparkSession).join(runs, "run_id", "left_anti")
+            failures = materialize(others.unionByName(failures))
+        write_table(failures, path)
 
-    def write_reports(self, reports: DataFrame) -> None:
-        """One JSON document per run."""
-        path = f"{self.folder}/reports"
-        if self.folder_per_run:
-            report_files.write_report(spread_by(reports, "run_id"), path, "run_id")
-        else:
-            report_files.write_report_lines(reports, path, "run_id")
-
-    def read_reports(self, spark: SparkSession) -> DataFrame:
-        """The ``run_id`` and the unparsed ``body`` of each written report."""
-        path = f"{self.folder}/reports"
-        if self.folder_per_run:
-            return report_files.read_report_bodies(spark, path, "run_id")
-        return report_files.read_report_lines(spark, path, "run_id")
+    def read_reports(self, spark: SparkSession, near: DataFrame | None = None) -> DataFrame:
+        """The ``run_id`` and unparsed ``body`` of all reports, or those in the runs' id range."""
+        reader = spark.read.schema("value string, run_id bigint")
+        files = reader.text(f"{self.folder}/reports", wholetext=True)
+        reports = files.select("run_id", F.col("value").alias("body"))
+        return reports if near is None else in_range_of(reports, near, "run_id")
+
+    def read_failures(self, spark: SparkSession) -> DataFrame:
+        """The ``run_id``, ``site_id``, ``file_id`` and ``reason`` of each failed run."""
+        reader = spark.read.schema("run_id bigint, site_id bigint, file_id bigint, reason string")
+        return reader.parquet(f"{self.folder}/failed_runs")
+
+    @property
+    def _subfolder(self) -> str:
+        return "run_id" if self.folder_per_run else "runs"
+
+    def _write_csv(
+        self, name: str, runs: DataFrame, rows: DataFrame, arrange: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        """Rewrite the subfolders of ``runs``, carrying over the rows of other runs in them."""
+        spark, path, subfolder = runs.sparkSession, f"{self.folder}/{name}", self._subfolder
+        place = F.expr(f"run_id DIV {1 if self.folder_per_run else RUNS_PER_FOLDER}")
+        rows, runs = (each.withColumn(subfolder, place) for each in (rows, runs.select("run_id")))
+        if path_exists(spark, path):
+            stored = in_range_of(read_csv(spark, path, rows.schema), runs, subfolder)
+            stored = lookup(stored, runs.select(subfolder).distinct(), [subfolder], "left_semi")
+            others = lookup(stored, runs.select("run_id"), ["run_id"], "left_anti")
+            rows = rows.unionByName(materialize(others))
+            emptied = stored.select(subfolder).subtract(rows.select(subfolder))
+            _empty_folders(emptied, path, rows, csv_writer)
+        _replace_folders(csv_writer(arrange(rows)), path, subfolder)
+
+
+def _text_writer(rows: DataFrame) -> DataFrameWriter:
+    return rows.write.format("text")
+
+
+def _replace_folders(writer: DataFrameWriter, path: str, column: str) -> None:
+    writer.partitionBy(column).save(path, mode="overwrite", partitionOverwriteMode="dynamic")
+
+
+def _empty_folders(
+    values: DataFrame, path: str, rows: DataFrame, writer_of: Callable[[DataFrame], DataFrameWriter]
+) -> None:
+    """Dynamic overwriting would leave the old rows of a subfolder that no longer has any."""
+    [column] = values.columns
+    for [value] in materialize(values).toLocalIterator():
+        writer_of(rows.drop(column).limit(0)).save(f"{path}/{column}={value}", mode="overwrite")

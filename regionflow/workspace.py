@@ -7,6 +7,8 @@ planner a measured size to choose joins by.
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 from weakref import WeakKeyDictionary
 
@@ -60,5 +62,15 @@ def release(*frames: DataFrame) -> None:
             remove_temporary_folder(frame.sparkSession, path)
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """A new, empty folder on the shared storage for the duration of a block."""
+    path = make_temporary_folder(spark, _own_folder(spark))
+    try:
+        yield path
+    finally:
+        remove_temporary_folder(spark, path)
+
+
 def _own_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark).rstrip('/')}/regionflow"

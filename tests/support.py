@@ -5,7 +5,7 @@ import io
 import itertools
 import math
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager, redirect_stdout
 from dataclasses import dataclass
 from pathlib import Path
@@ -103,6 +103,18 @@ def plan_of(result: DataFrame, mode: str = "simple") -> str:
     return printed.getvalue()
 
 
+def counting_scans(table: DataFrame) -> tuple[DataFrame, Callable[[], float]]:
+    """The same rows, and a function that tells how many times over they have been read."""
+    size, read = table.count(), table.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    return table.mapInArrow(count, table.schema), lambda: read.value / size
+
+
 class Stopped(Exception):
     """Stands for a job being killed."""
 

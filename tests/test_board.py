@@ -2,7 +2,7 @@
 
 import json
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 from pathlib import Path
 from urllib.parse import parse_qsl, urlsplit
@@ -11,8 +11,17 @@ import pytest
 
 from regionflow.operators.postings import load_postings, union_postings
 from regionflow.plans.ingest import ingest_postings
-from regionflow.sources.board import CREDENTIALS, HttpBoard, has_credentials, scan_pages
-from tests.support import csv_lines, frame, records, rows
+from regionflow.plans.refresh import RunInputs, fetch_and_refresh
+from regionflow.sources.board import (
+    CREDENTIALS,
+    HttpBoard,
+    RecordedBoard,
+    has_credentials,
+    redact,
+    scan_pages,
+)
+from regionflow.sources.run_outputs import RunOutputs
+from tests.support import counting_scans, csv_lines, frame, records, rows
 
 # These credentials are made up for the tests.
 SECRETS = {"app_id": "made-up-id", "app_key": "made up/key"}
@@ -23,12 +32,15 @@ class ScriptedTransport:
     """Answers by the name of the state, and notes each request as a file in ``log``."""
 
     log: Path
+    stop_at: int | None = None
 
     def __call__(self, url: str, timeout: float) -> tuple[int, str]:
         address = urlsplit(url)
         query, page = dict(parse_qsl(address.query)), int(address.path.rsplit("/", 1)[1])
         noted = {**query, "page": page, "timeout": timeout}
         (self.log / uuid.uuid4().hex).write_text(json.dumps(noted))
+        if len(list(self.log.iterdir())) == self.stop_at:
+            raise RuntimeError("stopped for the test")
         match query["where"], page:
             case "slow", 2:
                 raise TimeoutError(url)
@@ -94,6 +106,55 @@ def test_a_resumed_scan_repeats_no_request(spark, board, out_dir):
     assert len(set(made)) == len(made) == 8
 
 
+def test_a_stop_in_mid_wave_repeats_one_chunk_at_most(spark, board, out_dir):
+    wanted = searches(spark, *[f"state {number}" for number in range(20)])
+    stopping = replace(board.transport, stop_at=19)
+    board = replace(board, connections=1, requests_per_commit=5, transport=stopping)
+    with pytest.raises(Exception, match="stopped for the test"):
+        scan_pages(wanted, board, out_dir, max_pages=1)
+    assert rows(scan_pages(wanted, board, out_dir, max_pages=1)["run_id", "state"]) == rows(wanted)
+    assert 20 < len(board.transport.requests()) < 30
+
+
+def test_live_responses_feed_the_refresh(spark, board, out_dir):
+    run = {"run_id": 1, "site_id": 1, "started_at": datetime(2026, 4, 1), "has_credentials": True}
+    route = {"origin": "big", "destination": "slow", "persons": 7}
+    inputs = RunInputs(
+        frame(spark, "refresh_runs", [run]),
+        frame(spark, "api_pages", []),
+        frame(spark, "census_files", []),
+        fallback_routes=frame(spark, "fallback_routes", [route]),
+    )
+    asked = [{"state": state, "requested": True} for state in ("big", "slow")]
+    states = frame(spark, "search_states", asked)
+    account = fetch_and_refresh(inputs, states, board, RunOutputs(out_dir))
+    timed = account.where("last_fetched_at IS NOT NULL").drop("last_fetched_at")
+    assert rows(timed) == [(1, 7, 1, None, 6, 1, 7, 1)]
+
+
+def test_a_replay_and_an_ingest_each_scan_the_responses_once(spark, tmp_path):
+    landed = [response("A", page, '{"results": [{}]}') for page in range(1, 6)]
+    pages, scans = counting_scans(frame(spark, "api_pages", landed))
+    assert scan_pages(searches(spark, "A"), RecordedBoard(pages), f"{tmp_path}/store").count() == 5
+    assert scans() == 1
+    assert ingest_postings(pages, f"{tmp_path}/out").count() == 5
+    assert scans() == 2
+
+
+def test_redaction_leaves_json_numbers_alone_and_sees_through_escapes():
+    # The id and the key are made up.
+    body, secrets = r'{"salary": 450000, "url": "/ad?id=5000&key=a\/b"}', ["5000", "a/b"]
+    expected = {"salary": 450000, "url": "/ad?id=REDACTED&key=REDACTED"}
+    assert json.loads(redact(body, secrets)) == expected
+    assert redact("unknown id 5000 or key a%2Fb", secrets) == "unknown id REDACTED or key REDACTED"
+
+
+def test_a_page_with_an_enormous_text_is_not_called_damaged(spark):
+    whole = json.dumps({"results": [{"title": "Clerk", "description": "x" * 21_000_000}]})
+    pages = frame(spark, "api_pages", [response("A", 1, whole), response("B", 1, whole[:-1])])
+    assert rows(load_postings(pages).select("state", "title")) == [("A", "Clerk")]
+
+
 def test_both_credentials_are_needed(monkeypatch):
     monkeypatch.setenv(CREDENTIALS["app_id"], SECRETS["app_id"])
     monkeypatch.setenv(CREDENTIALS["app_key"], "")

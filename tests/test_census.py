@@ -10,7 +10,8 @@ import pytest
 from regionflow.operators import census
 from regionflow.plans.ingest import load_census, screen_census_records
 from regionflow.schemas import MOVES, TABLES, MissingColumnsError
-from regionflow.sources.csv_files import load_migration, read_migration_csv
+from regionflow.session import temporary_settings
+from regionflow.sources.census_table import UnusableCensusError, load_migration, read_migration_csv
 from regionflow.sources.fallback import MissingSourceError
 from regionflow.sources.tables import Tables
 from tests.awkward import CENSUS_FILES, HEADER
@@ -93,12 +94,28 @@ def test_a_census_file_gets_normal_headers_and_whole_numbers(spark, census_file)
     [
         (f"{HEADER},persons\nA,B,1,1", ValueError, "several headers stand for persons"),
         ("persons\n1", MissingColumnsError, "state_of_enumeration"),
-        (f'{HEADER}\nA,B,"1,200"', Exception, "persons is not a whole number: 1,200"),
+        (f'{HEADER}\nA,B,"1,200"', UnusableCensusError, "persons is not a whole number: 1,200"),
+        (f"{HEADER}\nA,B,1\nA,C,4,750\nB,A,2", UnusableCensusError, "malformed: a record"),
+        (f'{HEADER}\nA,B,1\n"A,C,4\nB,A,2\nB,C,3', UnusableCensusError, "malformed: a quote"),
+        (f"{HEADER}\nA,B,1\n{HEADER}", UnusableCensusError, "bad_persons"),
+        ("\r\n", UnusableCensusError, "empty"),
     ],
 )
 def test_an_unusable_census_file_is_an_error(spark, census_file, content, error, message):
     with pytest.raises(error, match=message):
-        read_migration_csv(spark, census_file(content)).collect()
+        read_migration_csv(spark, census_file(content))
+
+
+@pytest.mark.parametrize("alphabet", ['aé ,"', 'aé ,"\n\r'], ids=["one_line", "several_lines"])
+def test_one_large_file_is_read_exactly_and_by_several_tasks(spark, census_file, alphabet):
+    draw, text = random.Random(2), io.StringIO()
+    names = ["".join(draw.choices(alphabet, k=draw.randrange(1, 9))) for _ in range(3000)]
+    expected = [(names[at], names[-at], at) for at in range(len(names))]
+    csv.writer(text).writerows(expected)
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "16k"}):
+        table = read_migration_csv(spark, census_file(f"{HEADER}\n{text.getvalue()}"))
+    assert rows(table) == sorted(expected)
+    assert "\n" in alphabet or len(table.inputFiles()) > 2
 
 
 def test_only_a_missing_file_is_replaced_by_the_fallback(spark, census_file, out_dir):

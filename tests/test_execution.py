@@ -6,11 +6,12 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from regionflow.filesystem import path_exists
 from regionflow.operators import ads, census, flows, postings, publishing, towns
 from regionflow.schemas import MOVES
 from regionflow.session import left_unset, temporary_settings
 from regionflow.sources.tables import Tables
-from regionflow.workspace import CHECKPOINT_SETTING, materialize_and_measure, shared_folder
+from regionflow.workspace import CHECKPOINT_SETTING, materialize_and_measure, release, shared_folder
 from tests.support import plan_of
 
 
@@ -25,6 +26,14 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert all(spark.conf.get(CHECKPOINT_SETTING) in file for file in stored.inputFiles())
 
 
+def test_only_intermediate_tables_are_released(spark, tables):
+    given = tables["towns"]
+    stored, _ = materialize_and_measure(given, F.count("*"))
+    release(given, stored)
+    assert all(path_exists(spark, file) for file in given.inputFiles())
+    assert not any(path_exists(spark, file) for file in stored.inputFiles())
+
+
 def test_a_cluster_has_to_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):

@@ -31,6 +31,14 @@ def test_blocks_hold_their_reports(data, query):
         assert "<" not in row["block"]
 
 
+@pytest.mark.query("read_report_flows")
+def test_unreadable_reports_are_quarantined_whole(spark, data, query):
+    saved = sorted(data.records("report_files"), key=itemgetter("report_id"))
+    unreadable = [row for row in saved if brute_force.json_object(row["body"]) is None]
+    quarantine = spark.read.parquet(f"{query.out_dir}/unreadable_reports")
+    assert records(quarantine.orderBy("report_id")) == unreadable
+
+
 @pytest.mark.query("publish_dashboards")
 def test_pages_get_their_sites_latest_readable_report(spark, data, query):
     result = records(query.result)

@@ -1,20 +1,21 @@
 """The refresh of many runs: the files that it writes, and publishing from them."""
 
 import json
+import re
 from collections import Counter, defaultdict
 from dataclasses import replace
 from pathlib import Path
 
 import pytest
 
-from regionflow.plans.refresh import RunInputs, refresh_runs, source_choice
+from regionflow.plans.refresh import RunInputs, refresh_runs, run_postings, source_choice
 from regionflow.queries import sql_for
 from regionflow.schemas import POSTINGS, SUMMARY
 from regionflow.sources.fallback import MissingSourceError
 from regionflow.sources.run_outputs import RunOutputs
 from regionflow.sources.tables import Tables
 from tests import brute_force
-from tests.support import csv_lines, records, rows
+from tests.support import csv_lines, plan_of, records, rows
 
 
 def by_run(data, statement: str) -> dict[int, list[dict]]:
@@ -82,11 +83,16 @@ def test_a_rerun_leaves_each_runs_outputs_once(spark, awkward, out_dir):
     inputs, outputs = RunInputs.read(Tables(spark, awkward.path)), RunOutputs(out_dir)
     # Without census files every run succeeds at first, so some have outputs to lose.
     refresh_runs(replace(inputs, census_files=inputs.census_files.limit(0)), outputs)
-    refresh_runs(inputs, outputs)
+    # Each half of the rerun has to leave the outputs of the other as they are.
+    for half in ("run_id % 2 = 0", "run_id % 2 = 1"):
+        refresh_runs(replace(inputs, runs=inputs.runs.where(half)), outputs)
 
     reports = expected_reports(awkward)
     written = [(run_id, json.loads(body)) for run_id, body in rows(outputs.read_reports(spark))]
-    assert written == [(run, {"run_id": run, **reports[run]}) for run in sorted(reports)]
+    assert written == sorted(reports.items())
+    for run_id in reports:
+        [document] = Path(out_dir, "reports", f"run_id={run_id}").glob("part-*")
+        assert document.read_text().startswith('{\n  "generated_at"')
 
     flow_lines = [tuple(line.values())[:4] for line in csv_lines(f"{out_dir}/flows")]
     assert flow_lines == [
@@ -104,10 +110,13 @@ def test_a_rerun_leaves_each_runs_outputs_once(spark, awkward, out_dir):
 
 
 def test_each_run_can_have_files_of_its_own(spark, awkward, out_dir):
-    outputs = RunOutputs(out_dir, folder_per_run=True)
-    refresh_runs(RunInputs.read(Tables(spark, awkward.path)), outputs)
+    inputs, outputs = RunInputs.read(Tables(spark, awkward.path)), RunOutputs(out_dir, True)
+    refresh_runs(replace(inputs, census_files=inputs.census_files.limit(0)), outputs)
+    refresh_runs(inputs, outputs)
 
     reports = expected_reports(awkward)
+    routes = sum(len(report["migration_flows"]) for report in reports.values())
+    assert len(csv_lines(f"{out_dir}/flows")) == routes
     assert {run: json.loads(body) for run, body in rows(outputs.read_reports(spark))} == reports
     for run_id, report in reports.items():
         postings, flows = (
@@ -119,6 +128,14 @@ def test_each_run_can_have_files_of_its_own(spark, awkward, out_dir):
         assert [int(line["migrants"]) for line in flows] == in_order
 
 
+def test_only_the_responses_of_the_given_runs_are_read_and_parsed(spark, awkward):
+    inputs = RunInputs.read(Tables(spark, awkward.path))
+    one_run = inputs.runs.where("has_credentials").orderBy("run_id").limit(1)
+    postings = run_postings(replace(inputs, runs=one_run, fallback_postings=None))
+    assert re.search(r"(?s)parseJson.*LeftSemi.*FileScan", plan_of(postings))
+    assert "LessThanOrEqual(run_id" in plan_of(postings, "formatted")
+
+
 @pytest.mark.parametrize("fallback", ["fallback_postings", "fallback_routes"])
 def test_a_missing_source_without_a_fallback_is_an_error(spark, awkward, fallback):
     inputs = replace(RunInputs.read(Tables(spark, awkward.path)), **{fallback: None})

@@ -10,10 +10,11 @@ from regionflow.analytics import dashboard
 from regionflow.operators import flows, reports
 from regionflow.operators.frames import rename_roles
 from regionflow.plans import snapshot
+from regionflow.plans.site import publish_site
 from regionflow.schemas import FLOWS, MissingColumnsError
 from regionflow.sources.csv_files import read_flows_csv, write_flows_csv
-from regionflow.sources.report_files import read_report, write_report
-from tests.support import csv_lines, frame, records, rows
+from regionflow.sources.report_files import read_report
+from tests.support import counting_scans, csv_lines, frame, records, rows
 
 AS_OF = datetime(2026, 4, 30, 20, 30)
 
@@ -143,13 +144,53 @@ def test_flows_read_back_exactly(spark, awkward, out_dir):
     assert rows(read_flows_csv(spark, out_dir)) == rows(table)
 
 
-def test_a_long_report_continues_in_further_documents(spark, postings, moves, out_dir):
-    table = flows.build_flows(postings, moves)
-    write_report(reports.build_report(table, postings, AS_OF, entries_per_document=2), out_dir)
-    parts = read_report(spark, out_dir)
-    whole = reports.build_report(table, postings, AS_OF)
-    assert parts.count() == 3
-    assert rows(reports.report_entries(parts)) == rows(reports.report_entries(whole))
+def test_exporting_flows_writes_them_in_order(postings, moves, out_dir):
+    snapshot.export_flows(postings, moves, out_dir)
+    written = [tuple(line.values()) for line in csv_lines(f"{out_dir}/flows")]
+    assert written == [tuple(map(str, flow)) for flow in EXPECTED_FLOWS]
+
+
+def test_a_report_takes_one_scan_of_the_postings(postings, moves, out_dir):
+    counted, scans = counting_scans(postings)
+    assert snapshot.export_report(counted, moves, out_dir, AS_OF).count() == 4 + 6 + 3
+    assert scans() == 1
+
+
+def test_a_list_nests_in_its_order(postings):
+    counts = reports.openings_by_state_category(postings)
+    [[nested]] = reports.nest_records(counts, "job_openings_by_state").collect()
+    assert nested == [("B", "IT", 2), ("B", "Retail", 1), ("Z", "IT", 1)]
+
+
+def test_a_very_long_report_is_one_document_that_publishes(spark, postings, tmp_path):
+    routes, out_dir = 450 * 450, str(tmp_path / "out")
+    moves = spark.range(routes).selectExpr(
+        "string(id DIV 450) AS state_of_last_residence",
+        "string(id % 450) AS state_of_enumeration",
+        "id AS persons",
+    )
+    entries = snapshot.export_report(postings, moves, out_dir, AS_OF)
+    in_place = entries.where(f"section = 'migration_flows' AND position + amount = {routes - 1}")
+    assert in_place.count() == routes
+
+    [document] = Path(out_dir, "report").rglob("*.json")
+    listed = json.loads(document.read_text())["migration_flows"]
+    assert [flow["migrants"] for flow in listed] == list(reversed(range(routes)))
+    (tmp_path / "index.html").write_text("<script></script>")
+    publish_site(spark, str(tmp_path / "index.html"), out_dir, AS_OF)
+    assert Path(out_dir, "site", "index.html").read_text().count('"origin"') == routes
+
+
+def test_a_report_file_may_write_whole_numbers_as_decimals(spark, tmp_path):
+    file = tmp_path / "report.json"
+    written = {"dest_job_openings": 12.0, "origin_job_openings": 0.0}
+    file.write_text(json.dumps({"migration_flows": [written]}))
+    [flow] = read_report(spark, str(file)).first().migration_flows
+    assert (flow.dest_job_openings, flow.origin_job_openings) == (12, 0)
+    # This report is cut off on purpose.
+    file.write_text('{"migration_flows": [')
+    with pytest.raises(Exception, match="not a JSON object"):
+        read_report(spark, str(file)).collect()
 
 
 def test_absent_sections_of_a_report_file_are_empty(spark, tmp_path):
