@@ -2,6 +2,7 @@
 
 from collections.abc import Collection
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -9,10 +10,25 @@ from pyspark.sql.types import DateType, StructField, StructType
 
 from regionflow.filesystem import path_exists
 from regionflow.functions.clock import local_day
-from regionflow.operators.flows import filter_reasons, openings_by_state, route_totals, score_routes
+from regionflow.operators.flows import (
+    filter_reasons,
+    openings_by_state,
+    route_totals,
+    routed_moves,
+    score_routes,
+)
 from regionflow.schemas import FLOWS
+from regionflow.sources.tables import write_table
 
 _HISTORY = StructType([StructField("day", DateType()), *FLOWS.fields])
+_LEDGER = "day date, postings bigint, records bigint"
+
+
+class _Inputs(NamedTuple):
+    """A day's own postings, and the work records received up to it."""
+
+    postings: int
+    records: int
 
 
 def flows_by_day(
@@ -43,38 +59,47 @@ def flows_by_day(
 def backfill_flows(
     postings: DataFrame, records: DataFrame, out_dir: str, redo: Collection[date] = ()
 ) -> DataFrame:
-    """Write the days of any posting that ``flow_history`` lacks, and again those in ``redo``.
+    """Write the days that ``flow_history`` lacks or whose inputs have grown, and those in ``redo``.
 
-    Other days stay as they are. A day enters ``finished_days`` only after its rows are written, so
-    a restart takes up exactly the missing ones. Returns the whole history.
+    Other days stay as they are. A day enters ``finished_days``, with the numbers of postings and
+    records that it was made from, only after its rows are written. So a restart takes up exactly
+    the missing days, and late rows reach the days that they belong to. Returns the whole history.
     """
     spark = postings.sparkSession
     history, ledger = f"{out_dir}/flow_history", f"{out_dir}/finished_days"
     dated = postings.withColumn("day", local_day("fetched_at"))
-    days = (_days(dated) - _finished_days(spark, ledger)) | set(redo)
+    inputs, finished = _daily_inputs(dated, records), _finished_days(spark, ledger)
+    days = {day for day in inputs | finished if inputs.get(day) != finished.get(day)} | set(redo)
+    filled = {day for day in days & inputs.keys() if inputs[day].records}
 
-    daily_openings = openings_by_state(dated.where(F.col("day").isin(days)), by=["day"])
-    flows = flows_by_day(daily_openings, records, days)
-    for day in redo:
+    daily_openings = openings_by_state(dated.where(F.col("day").isin(filled)), by=["day"])
+    flows = flows_by_day(daily_openings, records, filled)
+    for day in days - filled:
         # Dynamic overwriting would leave the old rows of a day that no longer has any.
-        flows.drop("day").limit(0).write.parquet(f"{history}/day={day}", mode="overwrite")
+        if path_exists(spark, folder := f"{history}/day={day}"):
+            flows.drop("day").limit(0).write.parquet(folder, mode="overwrite")
     writer = flows.hint("rebalance", "day").write.option("partitionOverwriteMode", "dynamic")
     writer.parquet(history, mode="overwrite", partitionBy="day")
 
-    finished = spark.range(1, numPartitions=1).select(F.explode(_date_array(days)).alias("day"))
-    finished.write.parquet(ledger, mode="append")
+    entries = [(day, *counts) for day, counts in inputs.items()]
+    write_table(spark.createDataFrame(entries, _LEDGER).coalesce(1), ledger)
     return spark.read.schema(_HISTORY).parquet(history).select(*_HISTORY.names)
 
 
-def _days(rows: DataFrame) -> set[date]:
-    """The distinct days of ``rows``; the calendar bounds their number."""
-    return {row.day for row in rows.select("day").distinct().collect()}
+def _daily_inputs(dated: DataFrame, records: DataFrame) -> dict[date, _Inputs]:
+    """What each day of any posting is made from. The calendar bounds days and deliveries."""
+    deliveries = routed_moves(filter_reasons(records)).groupBy("received_on").count().collect()
+    return {
+        day: _Inputs(postings, sum(size for received, size in deliveries if received <= day))
+        for day, postings in dated.groupBy("day").count().collect()
+    }
 
 
-def _finished_days(spark: SparkSession, ledger: str) -> set[date]:
+def _finished_days(spark: SparkSession, ledger: str) -> dict[date, _Inputs]:
     if not path_exists(spark, ledger):
-        return set()
-    return _days(spark.read.schema("day date").parquet(ledger))
+        return {}
+    entries = spark.read.schema(_LEDGER).parquet(ledger).collect()
+    return {day: _Inputs(*counts) for day, *counts in entries}
 
 
 def _date_array(days: Collection[date]) -> Column:

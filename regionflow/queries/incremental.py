@@ -35,8 +35,8 @@ def daily_flows_backfill(
 ) -> DataFrame:
     """The flow table as it stood on every day with postings.
 
-    A day sets all census deliveries up to then against that day's postings alone. Days that are
-    already written are not computed again.
+    A day sets all census deliveries up to then against that day's postings alone. A written day
+    is computed again only if late postings or deliveries have reached it.
     """
     tables = Tables(spark, data_dir)
     out_dir = out_dir or new_folder(spark, "flow-history")

@@ -1,44 +1,41 @@
-"""A Parquet table that takes changes in labelled batches, each exactly once.
+"""A partitioned Parquet table that takes changes in labelled batches, each exactly once.
 
 Every batch writes a folder of its own and counts once Spark has marked that folder complete.
-Nothing is changed in place, so a job can stop at any moment. A batch of a large table writes only
-the rows that it changes, and readers take the newest row of each key. Every few batches the whole
-table is written instead, so that a read never spans more than a few folders. There is one writer
-at a time.
+Nothing is changed in place, so a job can stop at any moment. A batch reads only the partitions that
+its keys fall in and writes only the rows that it changes, and readers take the newest row of each
+key. A partition that has gathered several such changes is written whole by the next batch that
+touches it. There is one writer at a time.
 """
 
 import re
-from collections.abc import Callable, Sequence
-from typing import NamedTuple
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regionflow.filesystem import find_paths, size_in_bytes
+from regionflow.filesystem import find_paths
 from regionflow.operators.skew import lookup
 
-# Up to this size it is cheaper to merge into the whole table than to pick out the affected rows.
-SMALL_TABLE_BYTES = 256 * 2**20
-
-# The most folders that a read has to combine.
-MAX_LIVE_VERSIONS = 16
+# The most folders that a read of one partition has to combine.
+MAX_LIVE_VERSIONS = 8
 
 _LABEL = r"[\w.-]+"
-_COMPLETE_FOLDER = re.compile(rf"version=(\d+)/kind=(\w+)/batch=({_LABEL})/_SUCCESS$")
-
+_COMPLETE_FOLDER = re.compile(rf"(version=(\d+)/kind=(\w+)/parts=(\d+)/batch=({_LABEL}))/_SUCCESS$")
+_PARTITION_FOLDER = re.compile(r"part=(\d+)/whole=(\w+)$")
 
-class _Version(NamedTuple):
-    number: int
-    kind: str
-    batch: str
 
-    @property
-    def folder(self) -> str:
-        return f"version={self.number}/kind={self.kind}/batch={self.batch}"
+def id_ranges(column: str, width: int = 1024) -> str:
+    """A ``cluster_by`` that keeps neighbouring ids together."""
+    return f"{column} DIV {width}"
 
 
 class KeyedTable:
-    """The table at ``path`` with the DDL ``schema``, holding one row per value of ``keys``."""
+    """The table at ``path`` with the DDL ``schema``, holding one row per value of ``keys``.
+
+    Rows are hashed to ``partitions`` by their keys, or by the SQL expression ``cluster_by`` of the
+    keys. Where new keys lie close together, as run ids do, a range of them keeps a batch within few
+    partitions. The first batch fixes their number, by default that of the shuffle partitions.
+    """
 
     def __init__(
         self,
@@ -46,78 +43,99 @@ class KeyedTable:
         path: str,
         schema: str,
         keys: Sequence[str],
-        small_table_bytes: int = SMALL_TABLE_BYTES,
+        cluster_by: str | None = None,
+        partitions: int | None = None,
         max_live_versions: int = MAX_LIVE_VERSIONS,
     ) -> None:
         self._spark = spark
         self._path = path
         self._schema = schema
         self._keys = list(keys)
-        self._small_table_bytes = small_table_bytes
+        self._cluster_by = cluster_by or ", ".join(keys)
+        self._partitions = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
         self._max_live_versions = max_live_versions
+        self._batches: list[str] = []
+        self._live: dict[int, list[str]] = {}
+        self._superseded: list[str] = []
 
-        markers = find_paths(spark, f"{path}/version=*/kind=*/batch=*/_SUCCESS")
-        found = (_COMPLETE_FOLDER.search(marker).groups() for marker in markers)
-        self._versions = sorted(_Version(int(number), kind, batch) for number, kind, batch in found)
+        markers = find_paths(spark, f"{path}/version=*/kind=*/parts=*/batch=*/_SUCCESS")
+        found = [_COMPLETE_FOLDER.search(marker).groups() for marker in markers]
+        for folder, _, kind, parts, batch in sorted(found, key=lambda version: int(version[1])):
+            self._partitions = int(parts)
+            self._register(batch, kind, f"{path}/{folder}")
 
     @property
     def batches(self) -> list[str]:
         """The labels of the batches applied so far, in order."""
-        return [version.batch for version in self._versions]
+        return list(self._batches)
 
     def superseded_folders(self) -> list[str]:
-        """Folders whose Parquet files are no longer read. Their ``_SUCCESS`` marks must stay."""
-        live = self._live_versions()
-        return [self._folder(version) for version in self._versions if version not in live]
+        """Folders that are no longer read, and that a retention job may remove."""
+        return list(self._superseded)
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those that match a frame of some or all key columns."""
-        rows = self._versioned_rows()
-        if matching is not None:
-            rows = lookup(rows, matching.distinct(), matching.columns, "left_semi")
-        return self._newest(rows) if len(self._live_versions()) > 1 else rows.drop("version")
+        """The current rows, or those that match a frame of the keys that the table clusters by."""
+        if matching is None:
+            return self._current(self._stored(self._live), self._live)
+        parts = self._touched_by(matching)
+        return self._current(self._matching(parts, matching), parts)
 
     def replace(self, batch: str, rows: DataFrame) -> None:
         """Make ``rows`` the whole table, unless ``batch`` is already applied."""
-        self._commit(batch, "full", rows)
+        self._commit(batch, "full", rows, ())
 
     def upsert(self, batch: str, rows: DataFrame) -> None:
         """Insert or replace ``rows``, at most one per key, unless ``batch`` is already applied."""
-        if len(self._live_versions()) < self._max_live_versions:
-            self._commit(batch, "changes", rows)
-        else:
-            newest = rows.withColumn("version", F.lit(len(self._versions)))
-            self.replace(batch, self._newest(self._versioned_rows().unionByName(newest)))
+        if crowded := self._crowded() and self._crowded() & self._touched_by(rows):
+            newest = rows.withColumn("version", F.lit(len(self._batches)))
+            rows = self._newest(self._stored(crowded).unionByName(newest))
+        self._commit(batch, "changes", rows, crowded)
 
     def merge(self, batch: str, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Fold ``rows`` into the stored rows of the same keys, unless ``batch`` is already applied.
 
         ``combine`` gets stored and new rows together and reduces them to one per key. It must
-        leave a key's only row as it is. ``rows`` may be read twice.
+        leave a key's only row as it is. ``rows`` may be read several times.
         """
-        sizes = [size_in_bytes(self._spark, self._folder(each)) for each in self._live_versions()]
-        if sum(sizes) <= self._small_table_bytes:
-            self.replace(batch, combine(self.read().unionByName(rows)))
-        else:
-            affected = self.read(matching=rows.select(*self._keys))
-            self.upsert(batch, combine(affected.unionByName(rows)))
-
-    def _folder(self, version: _Version) -> str:
-        return f"{self._path}/{version.folder}"
-
-    def _live_versions(self) -> list[_Version]:
-        """The latest full version and the changes since."""
-        start = max((each.number for each in self._versions if each.kind == "full"), default=0)
-        return self._versions[start:]
-
-    def _versioned_rows(self) -> DataFrame:
+        if batch in self._batches:
+            return
+        parts = self._touched_by(rows)
+        crowded = parts & self._crowded()
+        affected = self._matching(parts - crowded, rows.select(*self._keys))
+        stored = self._current(affected.unionByName(self._stored(crowded)), parts)
+        self._commit(batch, "changes", combine(stored.unionByName(rows)), crowded)
+
+    @property
+    def _part(self) -> str:
+        return f"pmod(xxhash64({self._cluster_by}), {self._partitions})"
+
+    def _touched_by(self, rows: DataFrame) -> set[int]:
+        """The filled partitions that ``rows`` fall in."""
+        if not self._live:
+            return set()
+        found = rows.selectExpr(self._part).distinct().collect()
+        return {part for [part] in found} & self._live.keys()
+
+    def _crowded(self) -> set[int]:
+        return {part for part, own in self._live.items() if len(own) >= self._max_live_versions}
+
+    def _stored(self, parts: Collection[int]) -> DataFrame:
+        """Every live ``version`` of the rows of some partitions."""
         schema = f"{self._schema}, version int"
-        folders = [self._folder(version) for version in self._live_versions()]
+        folders = [folder for part in parts for folder in self._live[part]]
         if not folders:
             # The limit tells the planner that there are no rows, so it drops the branch.
             return self._spark.createDataFrame([], schema).limit(0)
-        reader = self._spark.read.schema(f"{schema}, kind string, batch string")
-        return reader.option("basePath", self._path).parquet(*folders).drop("kind", "batch")
+        labels = ("kind", "parts", "batch", "part", "whole")
+        reader = self._spark.read.schema(schema + "".join(f", {name} string" for name in labels))
+        return reader.option("basePath", self._path).parquet(*folders).drop(*labels)
+
+    def _matching(self, parts: Collection[int], keys: DataFrame) -> DataFrame:
+        return lookup(self._stored(parts), keys.distinct(), keys.columns, "left_semi")
+
+    def _current(self, rows: DataFrame, parts: Collection[int]) -> DataFrame:
+        has_versions = any(len(self._live[part]) > 1 for part in parts)
+        return self._newest(rows) if has_versions else rows.drop("version")
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         columns = [name for name in rows.columns if name != "version"]
@@ -125,12 +143,27 @@ class KeyedTable:
         newest = rows.groupBy(*self._keys).agg(F.max_by(values, "version").alias("newest"))
         return newest.select(*self._keys, "newest.*").select(*columns)
 
-    def _commit(self, batch: str, kind: str, rows: DataFrame) -> None:
+    def _commit(self, batch: str, kind: str, rows: DataFrame, whole: Collection[int]) -> None:
+        """Write a version whose ``rows`` include all those of the partitions ``whole``."""
         if not re.fullmatch(_LABEL, batch):
             raise ValueError(f"a batch label has to be usable as a folder name: {batch!r}")
-        if batch in self.batches:
+        if batch in self._batches:
             return
-        version = _Version(len(self._versions), kind, batch)
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(self._folder(version), mode="overwrite")
-        self._versions.append(version)
+        version = f"version={len(self._batches)}/kind={kind}/parts={self._partitions}"
+        folder = f"{self._path}/{version}/batch={batch}"
+        placed = rows.withColumn("part", F.expr(self._part)).hint("rebalance", "part")
+        writer = placed.withColumn("whole", F.col("part").isin(list(whole))).write
+        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer = writer.option("partitionOverwriteMode", "static")
+        writer.parquet(folder, mode="overwrite", partitionBy=["part", "whole"])
+        self._register(batch, kind, folder)
+
+    def _register(self, batch: str, kind: str, folder: str) -> None:
+        self._batches.append(batch)
+        found = map(_PARTITION_FOLDER.search, find_paths(self._spark, f"{folder}/part=*/whole=*"))
+        written = {int(match[1]): match for match in found}
+        for part in list(self._live):
+            if kind == "full" or (part in written and written[part][2] == "true"):
+                self._superseded += self._live.pop(part)
+        for part, match in written.items():
+            self._live.setdefault(part, []).append(f"{folder}/{match[0]}")

@@ -1,32 +1,45 @@
 """Recognising sightings that are delivered twice, however many batches apart.
 
 The sightings seen so far are kept as files rather than as streaming state, which would grow
-without end. Copies of a sighting carry the same ``landed_at``, so a batch is only compared with the
-logged rows of its own days, and Parquet's statistics skip the rest of the history.
+without end. Copies of a sighting carry the same ``landed_at``, so the log has a folder for each
+landing day, and a batch lists and reads only those of its own days.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from regionflow.filesystem import find_paths
 from regionflow.sources.tables import write_table
 
 
 def log_new_sightings(
-    sightings: DataFrame, log_dir: str, batch: str, finished_batches: Sequence[str]
+    sightings: DataFrame, log_dir: str, batch: str, finished_batches: Collection[str]
 ) -> DataFrame:
     """Log and return, once each, the ``sightings`` that none of ``finished_batches`` brought.
 
     ``sightings`` needs ``sighting_id`` and ``landed_at``, which is reduced to the date
-    ``landed_on``. Repeating an unfinished batch replaces what it had logged.
+    ``landed_on``. The result can be read until the next call. Repeating an unfinished batch
+    replaces what it had logged.
     """
+    spark, finished = sightings.sparkSession, set(finished_batches)
     dated = sightings.withColumn("landed_on", F.col("landed_at").cast("date")).drop("landed_at")
+    # The calendar bounds the number of days.
+    days = dated.select("landed_on").distinct().collect() if finished else []
+    folders = [
+        folder
+        for [day] in days
+        for folder in find_paths(spark, f"{log_dir}/days/landed_on={day}/batch=*")
+        if folder.rpartition("batch=")[2] in finished
+    ]
     new = dated.distinct()
-    if finished_batches:
-        reader = sightings.sparkSession.read.schema("sighting_id bigint, landed_on date")
-        logged = reader.parquet(*[f"{log_dir}/batch={label}" for label in finished_batches])
-        first, last = dated.agg(F.min("landed_on"), F.max("landed_on")).first()
-        same_days = logged.where(F.col("landed_on").between(first, last))
-        new = new.join(same_days, "sighting_id", "left_anti")
-    return write_table(new, f"{log_dir}/batch={batch}")
+    if folders:
+        logged = spark.read.schema("sighting_id bigint").parquet(*folders)
+        new = new.join(logged, "sighting_id", "left_anti")
+    new = write_table(new, f"{log_dir}/current_batch")
+
+    entries = new.select("sighting_id", "landed_on", F.lit(batch).alias("batch"))
+    writer = entries.hint("rebalance", "landed_on").write.partitionBy("landed_on", "batch")
+    writer.option("partitionOverwriteMode", "dynamic").parquet(f"{log_dir}/days", mode="overwrite")
+    return new

@@ -17,60 +17,58 @@ from regionflow.operators.postings import (
     read_responses,
 )
 from regionflow.operators.skew import lookup
-from regionflow.session import left_unset
-from regionflow.sources.keyed_table import KeyedTable
+from regionflow.sources.keyed_table import KeyedTable, id_ranges
 from regionflow.streaming.live_table import LiveTable
 
 # A run is watched for this long, and is failing if at least one in this many requests fails.
 WATCHED_FOR = timedelta(hours=1)
 FAILING_ONE_IN = 10
 
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+_BY_RUN = id_ranges("run_id")
 
 
 class SearchProgress(LiveTable):
     """The page cut-off and the counts of each search, while its pages land in any order.
 
     A search is ``capped`` once it has all its pages, ``stopped`` if the page after its last good
-    one has landed, and ``waiting`` otherwise. Its state is two numbers per page.
+    one has landed, and ``waiting`` otherwise. Two numbers per page are stored with it, so the
+    stream itself keeps no state and a finished search costs later batches nothing.
     """
 
     @cached_property
     def _searches(self) -> KeyedTable:
-        counts = "pages_kept int, listings bigint, job_openings bigint, progress string"
-        return self._open("searches", f"run_id bigint, state string, {counts}", SEARCH)
+        schema = """
+            run_id bigint, state string, slots array<struct<listings bigint, titled int>>,
+            pages_kept int, listings bigint, job_openings bigint, progress string
+        """
+        return self._open("searches", schema, SEARCH, cluster_by=_BY_RUN)
 
     def changes(self, pages: DataFrame) -> DataFrame:
         titled = F.filter("results", lambda result: posting_field(result, "title").isNotNull())
         responses = read_responses(pages, with_results=True)
-        searches = gather_searches(responses.withColumn("titled", F.array_size(titled)), ["titled"])
-        progress = (
-            F.when(F.col("pages_kept") == MAX_PAGES, "capped")
-            .when(F.get("slots", F.col("pages_kept")).isNotNull(), "stopped")
-            .otherwise("waiting")
-        )
-        return searches.select(
-            *SEARCH,
-            "pages_kept",
-            kept_total("listings").alias("listings"),
-            kept_total("titled").alias("job_openings"),
-            progress.alias("progress"),
-        )
+        return responses.select(*SEARCH, "page", "listings", F.array_size(titled).alias("titled"))
 
     def apply(self, batch: str, changes: DataFrame) -> None:
-        self._searches.upsert(batch, self._stage(changes))
+        self._searches.merge(batch, self._stage(_search_progress(changes)), _combine_searches)
 
     def read(self) -> DataFrame:
-        return self._searches.read()
+        return self._searches.read().drop("slots")
+
+
+def _search_progress(pages: DataFrame) -> DataFrame:
+    progress = (
+        F.when(F.col("pages_kept") == MAX_PAGES, "capped")
+        .when(F.get("slots", F.col("pages_kept")).isNotNull(), "stopped")
+        .otherwise("waiting")
+    )
+    counts = {"listings": kept_total("listings"), "job_openings": kept_total("titled")}
+    return gather_searches(pages, ["titled"]).withColumns({**counts, "progress": progress})
+
 
-    def _stream_settings(self) -> dict[str, str]:
-        """The state grows with the searches, so it is kept off the heap."""
-        return left_unset(self.spark, _STATE_ON_DISK)
+def _combine_searches(searches: DataFrame) -> DataFrame:
+    slots = searches.select(*SEARCH, F.posexplode("slots").alias("before", "slot"))
+    page = F.when(F.isnotnull("slot"), F.col("before") + 1).alias("page")
+    return _search_progress(slots.select(*SEARCH, page, "slot.*"))
 
 
 class RunHealth(LiveTable):
@@ -84,12 +82,12 @@ class RunHealth(LiveTable):
     @cached_property
     def _runs(self) -> KeyedTable:
         schema = "run_id bigint, site_id bigint, started_at timestamp_ntz"
-        return self._open("runs", schema, ["run_id"])
+        return self._open("runs", schema, ["run_id"], cluster_by=_BY_RUN)
 
     @cached_property
     def _requests(self) -> KeyedTable:
         schema = "run_id bigint, state string, page int, fetched_at timestamp_ntz, status int"
-        return self._open("requests", schema, [*SEARCH, "page"])
+        return self._open("requests", schema, [*SEARCH, "page"], cluster_by=_BY_RUN)
 
     @cached_property
     def _health(self) -> KeyedTable:
@@ -97,7 +95,7 @@ class RunHealth(LiveTable):
             run_id bigint, site_id bigint, requests bigint, failures bigint, states bigint,
             last_request_at timestamp_ntz, health string
         """
-        return self._open("health", schema, ["run_id"])
+        return self._open("health", schema, ["run_id"], cluster_by=_BY_RUN)
 
     def changes(self, runs: DataFrame, pages: DataFrame) -> DataFrame:
         searching = runs.where("has_credentials").select("run_id", "site_id", "started_at")

@@ -1,13 +1,13 @@
 """What the live tables share: starting a stream and applying its micro-batches exactly once.
 
 The inputs put no bound on lateness and no row may be dropped, so there are no watermarks. State
-that grows with the data lives in the stored tables or in RocksDB, never on the heap. Spark replays
-an unfinished micro-batch under the same number, and a stored table ignores a batch that it already
-holds.
+that grows with the data lives in the stored tables, not in the stream. Spark replays an unfinished
+micro-batch under the same number, and a stored table ignores a batch that it already holds.
 """
 
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -59,8 +59,8 @@ class LiveTable(ABC):
         """Settings that this stream runs under, in place of the session's."""
         return {}
 
-    def _open(self, name: str, schema: str, keys: Sequence[str]) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.folder}/{name}", schema, keys)
+    def _open(self, name: str, schema: str, keys: Sequence[str], **layout: Any) -> KeyedTable:
+        return KeyedTable(self.spark, f"{self.folder}/{name}", schema, keys, **layout)
 
     def _stage(self, changes: DataFrame) -> DataFrame:
         """Compute a micro-batch exactly once, for it to be read any number of times.

@@ -3,7 +3,7 @@
 from datetime import datetime, timedelta
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regionflow.functions.basics import total
@@ -36,7 +36,7 @@ class DailyOpenings(LiveTable):
     @cached_property
     def _counts(self) -> KeyedTable:
         schema = "day date, state string, category string, openings bigint, late_openings bigint"
-        return self._open("daily_openings", schema, self._KEYS)
+        return self._open("daily_openings", schema, self._KEYS, cluster_by="day")
 
     def changes(self, postings: DataFrame) -> DataFrame:
         is_late = F.col("landed_at") > F.col("fetched_at") + F.lit(LATE_AFTER)
@@ -98,6 +98,11 @@ class FlowPressure(LiveTable):
 
     _KEYS = ("origin", "destination", "state")
 
+    def __init__(self, spark: SparkSession, folder: str, partitions: int | None = None) -> None:
+        """Where names are few, fewer ``partitions`` than the session's save on small files."""
+        super().__init__(spark, folder)
+        self._partitions = partitions
+
     @cached_property
     def _totals(self) -> KeyedTable:
         keys = "origin string, destination string, state string"
@@ -124,8 +129,7 @@ class FlowPressure(LiveTable):
         return self._flows.read()
 
     def _stream_settings(self) -> dict[str, str]:
-        """The state is one row per pair of states, so more partitions would only add files."""
-        return {"spark.sql.shuffle.partitions": "8"}
+        return {"spark.sql.shuffle.partitions": str(self._partitions)} if self._partitions else {}
 
 
 def unite_spells(ads: DataFrame, gap: timedelta = SPELL_GAP) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from regionflow.functions.clock import refresh_stamp
 from regionflow.operators.saved_reports import REPORT_ORDER, headline_numbers, with_sections
 from regionflow.schemas import SUMMARY, TABLES
-from regionflow.sources.keyed_table import KeyedTable
+from regionflow.sources.keyed_table import KeyedTable, id_ranges
 from regionflow.streaming.live_table import LiveTable
 
 
@@ -22,7 +22,8 @@ class LatestReports(LiveTable):
 
     @cached_property
     def _quarantine(self) -> KeyedTable:
-        return self._open("unreadable_reports", TABLES["report_files"].toDDL(), ["report_id"])
+        schema, by_id = TABLES["report_files"].toDDL(), id_ranges("report_id")
+        return self._open("unreadable_reports", schema, ["report_id"], cluster_by=by_id)
 
     def changes(self, reports: DataFrame) -> DataFrame:
         readable = F.isnotnull("report")

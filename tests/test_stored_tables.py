@@ -1,18 +1,20 @@
 """Tables that grow batch by batch: repeats, late rows, stops and restarts."""
 
 import random
+import shutil
 from collections import Counter
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from regionflow.plans.ads_table import AdsTable, upsert_ads
+from regionflow.plans.ads_table import AdsTable, upsert_ads, write_ad_history
 from regionflow.plans.flow_history import backfill_flows
 from regionflow.plans.town_routes import merge_deliveries, open_town_routes
 from regionflow.queries import sql_for
 from regionflow.sources.keyed_table import KeyedTable
+from regionflow.sources.sighting_log import log_new_sightings
 from regionflow.sources.tables import Tables
 from tests.support import Stopped, assert_same, frame, rows, stop_at_commit
 
@@ -33,33 +35,90 @@ def parquet_files(folder):
     return set(Path(folder).rglob("*.parquet"))
 
 
-@pytest.mark.parametrize("small_table_bytes", [0, 2**30])
-def test_each_batch_is_merged_once(spark, out_dir, small_table_bytes):
-    limits = {"small_table_bytes": small_table_bytes, "max_live_versions": 3}
-    expected = Counter()
-    for start in range(5):
-        table = open_counts(spark, out_dir, **limits)
+def test_each_batch_counts_once_and_superseded_folders_can_go(spark, out_dir):
+    layout, expected = {"partitions": 2, "max_live_versions": 2}, Counter()
+    for start in range(6):
+        table, keys = open_counts(spark, out_dir, **layout), range(start, start + 5)
         for _ in range(2):
-            table.merge(f"from-{start}", ones(spark, start, start + 3), add_up)
-        expected.update(range(start, start + 3))
+            if start == 4:
+                table.upsert("from-4", ones(spark, keys.start, keys.stop))
+            else:
+                table.merge(f"from-{start}", ones(spark, keys.start, keys.stop), add_up)
+        expected.update({key: 1 - expected[key] if start == 4 else 1 for key in keys})
         assert dict(rows(table.read())) == expected
-    assert table.batches == [f"from-{start}" for start in range(5)]
-    assert len(table.superseded_folders()) == (4 if small_table_bytes else 3)
-
-
-def test_a_batch_of_a_large_table_writes_only_its_own_rows(spark, out_dir):
-    table = open_counts(spark, out_dir, small_table_bytes=0)
-    table.merge("many", ones(spark, 0, 100), add_up)
-    before = parquet_files(out_dir)
-    table.merge("few", ones(spark, 99, 101), add_up)
-    written = [str(file) for file in parquet_files(out_dir) - before]
-    assert rows(spark.read.parquet(*written)) == [(99, 2), (100, 1)]
+    assert table.batches == [f"from-{start}" for start in range(6)]
+
+    assert len(table.superseded_folders()) >= 4
+    for folder in table.superseded_folders():
+        shutil.rmtree(folder)
+    reopened = open_counts(spark, out_dir, partitions=5)
+    assert reopened.superseded_folders() == []
+    assert dict(rows(reopened.read(matching=ones(spark, 0, 99).select("key")))) == expected
+
+
+def test_a_batch_of_one_key_reads_and_rewrites_only_its_own_partition(spark, out_dir):
+    table, one_key = open_counts(spark, out_dir, max_live_versions=2), ones(spark, 7, 8)
+    table.merge("many", ones(spark, 0, 800), add_up)
+    [own_file] = table.read(matching=one_key.select("key")).inputFiles()
+    neighbours = dict(rows(spark.read.parquet(own_file)))
+    # The other partitions are corrupted on purpose, so that reading one would fail the test.
+    for file in parquet_files(out_dir):
+        if not own_file.endswith(str(file)):
+            file.write_bytes(b"unreadable")
+
+    for label, expected in (("changes", {7: 2}), ("whole", neighbours | {7: 3})):
+        before = parquet_files(out_dir)
+        table.merge(label, one_key, add_up)
+        [written] = parquet_files(out_dir) - before
+        assert dict(rows(spark.read.parquet(str(written)))) == expected
+    assert len(neighbours) < 200
+
+
+def test_a_batch_is_compared_only_with_the_sightings_of_its_own_days(spark, out_dir):
+    def log(batch, finished, day, ids):
+        landed = [{"sighting_id": each, "landed_at": datetime(2026, 4, day)} for each in ids]
+        sightings = frame(spark, "job_postings", landed).select("sighting_id", "landed_at")
+        return [row[0] for row in rows(log_new_sightings(sightings, out_dir, batch, finished))]
+
+    assert log("a", [], 1, [1, 1]) == [1] and log("b", ["a"], 2, [2]) == [2]
+    [first_day] = parquet_files(f"{out_dir}/days/landed_on=2026-04-01")
+    first_day.write_bytes(b"corrupted on purpose")
+    assert log("c", ["a", "b"], 2, [2, 3]) == [3]
+
+
+def test_the_ad_history_replaces_its_earlier_table(spark, awkward, out_dir):
+    postings = Tables(spark, awkward.path)["job_postings"]
+    write_ad_history(postings.withColumn("title", F.lit("earlier")), out_dir)
+    write_ad_history(postings, out_dir)
+    stored = spark.read.parquet(f"{out_dir}/ad_history")
+    assert_same(stored, awkward.sql(sql_for("ad_change_history")))
+
+
+def test_late_postings_and_deliveries_redo_exactly_the_days_they_reach(spark, out_dir):
+    def backfill(days, deliveries):
+        seen = [{"state": "B", "title": "", "fetched_at": datetime(2026, 4, d)} for d in days]
+        route = {"state_of_last_residence": "A", "state_of_enumeration": "B"}
+        moves = [
+            {**route, "reason_for_migration": "work", "persons": n, "received_on": date(2026, 4, d)}
+            for d, n in deliveries
+        ]
+        tables = frame(spark, "job_postings", seen), frame(spark, "migration_records", moves)
+        history = backfill_flows(*tables, out_dir)
+        return rows(history.selectExpr("day(day)", "migrants", "dest_job_openings"))
+
+    assert backfill([1, 2, 3, 4], [(1, 10)]) == [(day, 10, 1) for day in (1, 2, 3, 4)]
+    before = parquet_files(f"{out_dir}/flow_history")
+    late = backfill([1, 1, 2, 3, 4], [(1, 10), (3, 5)])
+    assert late == [(1, 10, 2), (2, 10, 1), (3, 15, 1), (4, 15, 1)]
+    [untouched] = before & parquet_files(f"{out_dir}/flow_history")
+    assert untouched.parent.name == "day=2026-04-02"
+    assert backfill([1, 1, 2, 3], [(3, 5)]) == [(3, 5, 1)]
 
 
 def test_a_batch_that_was_not_marked_complete_does_not_count(spark, out_dir):
     writer = ones(spark, 0, 9).write
     unmarked = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
-    unmarked.parquet(f"{out_dir}/version=0/kind=changes/batch=first")
+    unmarked.parquet(f"{out_dir}/version=0/kind=changes/parts=8/batch=first/part=0/whole=false")
     table = open_counts(spark, out_dir)
     assert table.batches == [] and table.read().isEmpty()
     table.upsert("first", ones(spark, 0, 1))
@@ -124,6 +183,8 @@ def test_the_history_gains_missing_days_and_redoes_only_those_asked_for(spark, a
     assert_same(backfill_flows(postings, moves, out_dir), expected)
     assert parquet_files(history) == complete
 
+    # Records that are corrected in place keep their number, so only a redo takes them in.
     day = date(2026, 4, 12)
-    redone = backfill_flows(postings, moves.limit(0), out_dir, redo=[day])
-    assert rows(redone) == [row for row in rows(expected) if row[0] != day] != rows(expected)
+    redone = backfill_flows(postings, moves.withColumn("persons", F.lit(0)), out_dir, redo=[day])
+    assert rows(redone.where(F.col("day") != day)) == [r for r in rows(expected) if r[0] != day]
+    assert rows(redone.where(F.col("day") == day).select("migrants").distinct()) == [(0,)]
