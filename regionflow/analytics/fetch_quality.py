@@ -45,20 +45,23 @@ def search_coverage(pages: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
     """Per state, the ``listings`` that searches got against the matches that the board announced.
 
     Paging caps a search, so the pressure at the largest job markets is overstated; this shows by
-    how much. Matches are missed either at the cap or after an earlier stop. A search counts if its
-    first page is good and announces a number.
+    how much. Matches are missed either at the cap or after an earlier stop. Every search counts in
+    ``searches`` and ``listings``, but two kinds cannot say what they missed: ``failed_searches``,
+    whose first page failed or is missing, and ``unannounced_searches``, whose first page gives no
+    number. ``coverage`` is that of the others, and null if they had nothing to find.
     """
-    listings = kept_total("listings")
-    announced = F.col("slots")[0]["matches"]
-    searches = gather_searches(read_responses(pages), ["matches"], max_pages).where(
-        (F.col("pages_kept") > 0) & announced.isNotNull()
-    )
-    missed = F.greatest(announced, listings) - listings
+    searches = gather_searches(read_responses(pages), ["matches", "outcome"], max_pages)
+    listings, first_page = kept_total("listings"), F.col("slots")[0]
+    has_failed = first_page.isNull() | first_page["outcome"].isin(*FAILURES)
+    is_announced = first_page["matches"].isNotNull()
+    supply = F.when(is_announced, F.greatest(first_page["matches"], listings))
     at_cap = F.col("pages_kept") == max_pages
     return searches.groupBy("state").agg(
         F.count("*").alias("searches"),
+        F.count_if(has_failed).alias("failed_searches"),
+        F.count_if(~has_failed & ~is_announced).alias("unannounced_searches"),
         F.sum(listings).alias("listings"),
-        total(missed, at_cap).alias("missed_at_cap"),
-        total(missed, ~at_cap).alias("missed_after_stop"),
-        (F.sum(listings) / F.sum(listings + missed)).alias("coverage"),
+        total(supply - listings, at_cap).alias("missed_at_cap"),
+        total(supply - listings, ~at_cap).alias("missed_after_stop"),
+        F.try_divide(total(listings, is_announced), F.sum(supply)).alias("coverage"),
     )

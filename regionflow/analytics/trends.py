@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from regionflow.functions.basics import total
 from regionflow.functions.clock import leading_date, local_day
-from regionflow.operators.ads import ad_keys, ad_sightings
+from regionflow.operators.ads import SIGHTING_ORDER, ad_keys, ad_sightings
 from regionflow.operators.frames import repeat_for_each
 from regionflow.workspace import materialize
 
@@ -79,14 +79,17 @@ def ad_survival(postings: DataFrame, gone_after_days: int = 3) -> DataFrame:
 
     Sectors whose ads stay up longest find it hardest to fill them. An ad has ``ended`` if the
     archive goes on for more than ``gone_after_days`` without it. The others may still be open, so
-    they only count as ``at_risk`` for as long as they were seen (the Kaplan-Meier estimate).
+    they only count as ``at_risk`` for as long as they were seen (the Kaplan-Meier estimate). An ad
+    belongs to the last sector that it was seen in, so an edit of its sector does not end it.
     """
     day = local_day("fetched_at")
+    with_sector = F.when(F.isnotnull("category"), F.struct(*SIGHTING_ORDER))
+    last_sector = F.max_by("category", with_sector).alias("category")
     ads = (
         ad_sightings(postings)
+        .groupBy(*ad_keys())
+        .agg(last_sector, F.min(day).alias("first_day"), F.max(day).alias("last_day"))
         .where("category IS NOT NULL")
-        .groupBy("category", "url")
-        .agg(F.min(day).alias("first_day"), F.max(day).alias("last_day"))
     )
     has_ended = F.datediff(postings.agg(F.max(day)).scalar(), "last_day") > gone_after_days
     durations = (

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from regionflow.analytics import job_market, pay, trends
+from regionflow.analytics import commuting, job_market, pay, trends
 from regionflow.operators.flows import work_routes
 from regionflow.plans.ad_sketches import estimate_totals, write_weekly_sketches
 from regionflow.sources.tables import Tables
@@ -19,6 +19,17 @@ def distinct_ad_pressure(spark: SparkSession, data_dir: str) -> DataFrame:
     return job_market.distinct_ad_pressure(tables["migration_records"], tables["job_postings"])
 
 
+def commuting_job_access(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The openings under 25 km from each town, allowing for the workers who compete for them.
+
+    Pressure by town ignores that people commute. ``job_access`` shares each town's openings among
+    all arriving work migrants within its reach, and adds up the shares that a town can reach.
+    """
+    tables = Tables(spark, data_dir)
+    postings, records = tables["job_postings"], tables["migration_records"]
+    return commuting.job_access(tables["towns"], postings, records)
+
+
 def sector_pressure(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sectors that each state specialises in, and its arriving workers per opening in each.
 

@@ -53,7 +53,8 @@ def search_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of the supply that the board announced for each state the searches really got.
 
     Where ``coverage`` is low, the state's pressure is overstated. More pages would recover
-    ``missed_at_cap``, and retries ``missed_after_stop``.
+    ``missed_at_cap``, and retries ``missed_after_stop`` and all that the ``failed_searches``
+    would have found.
     """
     return fetch_quality.search_coverage(Tables(spark, data_dir).documents("api_pages"))
 

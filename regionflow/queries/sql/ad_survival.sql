@@ -1,9 +1,11 @@
 WITH dated AS (${dated_postings}), ads AS (
-    SELECT category, (max(day) - min(day) + 1)::INTEGER AS days,
+    SELECT arg_max(category, (fetched_at, sighting_id)) AS category,
+           (max(day) - min(day) + 1)::INTEGER AS days,
            max(day) + 3 < (SELECT max(day) FROM dated) AS gone
     FROM dated
-    WHERE url <> '' AND category IS NOT NULL
-    GROUP BY category, url
+    WHERE url <> ''
+    GROUP BY url
+    HAVING count(dated.category) > 0
 ), steps AS (
     SELECT category, s.days, count(*) AS at_risk,
            count(*) FILTER (gone AND ads.days = s.days) AS ended
