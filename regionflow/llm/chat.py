@@ -11,10 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from regionflow.llm.columns import text_or_empty
-from regionflow.operators.skew import OrderedGroups, lookup
+from regionflow.operators.skew import OrderedGroups
 from regionflow.workspace import materialize
 
-TURNS_PER_PART = 4096
+TURNS_PER_PART = 1024
 UNKNOWN_ROLE = "unknown"
 
 _PREFIX = ["n_turns", "hash_a", "hash_b"]
@@ -56,33 +56,30 @@ def format_chats(
     """
     role, text = F.coalesce("role", F.lit(UNKNOWN_ROLE)), text_or_empty()
     digest = F.unhex(F.sha2(F.concat_ws(":", F.length(role), role, text), 256))
+    # As an array a null id equals itself, so one shuffle of the texts serves every step.
     logged = turns.select(
-        "conv_id", "turn", digest.alias("digest"), role.alias("role"), text.alias("text")
+        F.array("conv_id").alias("chat"),
+        F.struct(F.isnull("turn"), "turn").alias("order"),
+        digest.alias("digest"),
+        F.struct(role.alias("role"), text.alias("text")).alias("said"),
     )
-    prefixes = materialize(_prefix_hashes(logged.drop("role", "text")))
-    places = prefixes.select("conv_id", "turn", "digest", F.col("n_turns").alias("place"))
-    wanted = lookup(places, _maximal(prefixes), ["conv_id"], "inner")
-    turn_key = F.struct("conv_id", "turn", "digest").alias("key")
-    texts = logged.select(turn_key, "role", "text").dropDuplicates(["key"])
-    chosen = wanted.select(turn_key, "conv_id", "place", "n_copies").join(texts, "key")
-    return _render(chosen, template, turns_per_part)
+    numbered = OrderedGroups.of(logged, ["chat"], ["order", "digest"], drop_copies=True)
+    numbered = numbered.with_running_total("n_turns", F.lit(1))
+    part = F.floor((F.col("n_turns") - 1) / turns_per_part).alias("part")
+    in_order = F.sort_array(F.collect_list(F.struct("n_turns", "said")))["said"].alias("turns")
+    parts = numbered.rows.groupBy("chat", part).agg(in_order)
+    return _render(parts.join(_maximal(_prefix_hashes(numbered)), "chat"), template)
 
 
-def _prefix_hashes(turns: DataFrame) -> DataFrame:
-    """For each turn, the length and the 128-bit hash of the prefix that it ends.
+def _prefix_hashes(numbered: OrderedGroups) -> DataFrame:
+    """For each turn, without its text: the length and the 128-bit hash of the prefix that it ends.
 
     A turn adds two terms that depend on its content and its place. Running sums of them can be
     carried across the slices into which a very long conversation is cut.
     """
-    ordered = OrderedGroups.of(
-        turns.withColumn("is_unnumbered", F.col("turn").isNull()),
-        keys=["conv_id"],
-        order=["is_unnumbered", "turn", "digest"],
-        drop_copies=True,
-    ).with_running_total("n_turns", F.lit(1))
     for name in _PREFIX[1:]:
-        ordered = ordered.with_running_total(name, _term(name))
-    return ordered.rows
+        numbered = numbered.with_running_total(name, _term(name))
+    return materialize(numbered.rows.select("chat", "digest", *_PREFIX))
 
 
 def _term(name: str) -> Column:
@@ -90,39 +87,39 @@ def _term(name: str) -> Column:
 
 
 def _maximal(prefixes: DataFrame) -> DataFrame:
-    """The ``conv_id`` and ``n_copies`` of each distinct conversation that no other continues."""
-    whole = prefixes.groupBy("conv_id").agg(F.max(F.struct(*_PREFIX)).alias("last"))
+    """The ``chat`` and ``n_copies`` of each distinct conversation that no other continues."""
+    whole = prefixes.groupBy("chat").agg(F.max(F.struct(*_PREFIX)).alias("last"))
     distinct = (
-        whole.select("conv_id", "last.*")
+        whole.select("chat", "last.*")
         .groupBy(*_PREFIX)
-        .agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_copies"))
+        .agg(F.array(F.min(F.col("chat")[0])).alias("chat"), F.count("*").alias("n_copies"))
     )
     before_turn = [F.col("n_turns") - 1, *[F.col(name) - _term(name) for name in _PREFIX[1:]]]
     continued = prefixes.select(*before_turn).toDF(*_PREFIX).distinct()
-    return distinct.join(continued, _PREFIX, "left_anti").select("conv_id", "n_copies")
-
-
-def _render(turns: DataFrame, template: ChatTemplate, turns_per_part: int) -> DataFrame:
-    head = F.concat(
-        F.lit(template.opening), template.defused(F.col("role")), F.lit(template.after_role)
-    )
-    body = F.concat(template.defused(F.col("text")), F.lit(template.closing))
-    placed = turns.select(
-        "conv_id",
-        F.floor((F.col("place") - 1) / turns_per_part).alias("part"),
+    return distinct.join(continued, _PREFIX, "left_anti").select("chat", "n_copies")
+
+
+def _render(parts: DataFrame, template: ChatTemplate) -> DataFrame:
+    def write(turn: Column) -> Column:
+        head = [F.lit(template.opening), template.defused(turn["role"]), F.lit(template.after_role)]
+        body = F.concat(template.defused(turn["text"]), F.lit(template.closing))
+        trained = F.when(turn["role"] == template.trained_role, F.length(body)).alias("trained")
+        return F.struct(F.concat(*head, body, F.lit(template.after_turn)).alias("text"), trained)
+
+    def advance(so_far: Column, turn: Column) -> Column:
+        length = so_far["length"] + F.length(turn["text"])
+        end = length - len(template.after_turn)
+        span = F.struct((end - turn["trained"]).alias("start"), end.alias("end"))
+        longer = F.when(turn["trained"].isNotNull(), F.array_append(so_far["spans"], span))
+        return F.struct(length.alias("length"), longer.otherwise(so_far["spans"]).alias("spans"))
+
+    no_spans = F.array().cast("array<struct<start: int, end: int>>")
+    nothing = F.struct(F.lit(0).alias("length"), no_spans.alias("spans"))
+    return parts.withColumn("written", F.transform("turns", write)).select(
+        F.col("chat")[0].alias("conv_id"),
+        "part",
+        F.size("written").alias("n_turns"),
         "n_copies",
-        "place",
-        F.concat(head, body, F.lit(template.after_turn)).alias("written"),
-        F.when(F.col("role") == template.trained_role, F.length(body)).alias("trained_chars"),
-    )
-    written_so_far = F.expr("sum(length(written)) OVER (PARTITION BY conv_id, part ORDER BY place)")
-    placed = placed.withColumn("end", written_so_far - len(template.after_turn))
-    span = F.struct((F.col("end") - F.col("trained_chars")).alias("start"), "end")
-    in_order = F.sort_array(F.collect_list(F.struct("place", "written")))
-    spans = F.sort_array(F.collect_list(F.when(F.col("trained_chars").isNotNull(), span)))
-    return placed.groupBy("conv_id", "part").agg(
-        F.count("*").alias("n_turns"),
-        F.max("n_copies").alias("n_copies"),
-        F.array_join(in_order["written"], "").alias("text"),
-        spans.alias("trained_spans"),
+        F.array_join("written.text", "").alias("text"),
+        F.aggregate("written", nothing, advance)["spans"].alias("trained_spans"),
     )
