@@ -52,9 +52,8 @@ _MARKUP = re.compile(
 )
 _RAW_END = {tag: re.compile(rf"</{tag}[\s/>]|\Z", re.IGNORECASE) for tag in RAW_TEXT}
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
-_HIDING_STYLE = re.compile(
-    r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse))\b", re.IGNORECASE
-)
+_DECLARATION = re.compile(r"(?:^|;)\s*(display|visibility)\s*:\s*(\w+)")
+_IS_VISIBLE = {"visible": True, "hidden": False, "collapse": False}
 _LONG_NUMBER = re.compile(r"&#0*(\d{1,8})\d*")
 
 
@@ -66,6 +65,12 @@ class Element:
     attributes: dict[str, str] = field(default_factory=dict)
     children: list = field(default_factory=list)
     is_shown: bool = True
+    is_visible: bool = True
+
+    @property
+    def is_folded(self) -> bool:
+        """Whether this is a closed ``details``, which shows only its summary."""
+        return self.tag == "details" and "open" not in self.attributes
 
 
 def build_tree(html: str) -> Element:
@@ -106,13 +111,18 @@ def _decoded(text: str) -> str:
     return unescape(_LONG_NUMBER.sub(r"&#\1", text)) if "&" in text else text
 
 
-def _is_hidden(tag: str, attributes: dict[str, str]) -> bool:
-    return (
+def _child_of(parent: Element, tag: str, attributes: dict[str, str]) -> Element:
+    """An element that knows whether it is laid out and whether its own text can be seen."""
+    style = dict(_DECLARATION.findall(attributes.get("style", "").lower()))
+    is_left_out = (
         tag in UNSHOWN
         or "hidden" in attributes
+        or style.get("display") == "none"
         or (tag == "dialog" and "open" not in attributes)
-        or ("style" in attributes and bool(_HIDING_STYLE.search(attributes["style"])))
+        or (parent.is_folded and tag != "summary")
     )
+    is_visible = _IS_VISIBLE.get(style.get("visibility"), parent.is_visible)
+    return Element(tag, attributes, [], parent.is_shown and not is_left_out, is_visible)
 
 
 class _TreeBuilder:
@@ -126,7 +136,7 @@ class _TreeBuilder:
         current = self.open[-1]
         if current.tag in ("pre", "textarea") and not current.children:
             text = text.removeprefix("\r").removeprefix("\n")
-        if current.is_shown:
+        if current.is_shown and current.is_visible and not current.is_folded:
             self._parent().children.append(text)
 
     def start(self, tag: str, source: str) -> None:
@@ -160,9 +170,8 @@ class _TreeBuilder:
         return self.open[min(len(self.open), MAX_DEPTH) - 1]
 
     def _push(self, tag: str, attributes: dict[str, str]) -> None:
-        is_shown = self.open[-1].is_shown and not _is_hidden(tag, attributes)
-        element = Element(tag, attributes, is_shown=is_shown)
-        if is_shown:
+        element = _child_of(self.open[-1], tag, attributes)
+        if element.is_shown:
             self._parent().children.append(element)
         self.depths[tag].append(len(self.open))
         self.open.append(element)

@@ -2,7 +2,7 @@
 
 Each source is dealt into shards, whose documents lie end to end in a seeded order on a ring. The
 mix's blocks go to the sources by highest quotients, and each source's blocks to its shards in the
-same way. A shard fills its quota with consecutive blocks from a seeded one, going round again where
+same way. A shard fills its quota with consecutive blocks from a seeded one, in several laps where
 its source is repeated. So a source misses its target by about a block, and at most two documents of
 a shard are taken in part. Planning shuffles sizes only, never texts.
 """

@@ -18,6 +18,8 @@ PAGES = {
     "script": ('a<script>s = "</p><p>x";</SCRIPT >b<!-- <p>c -->d<!-->e', "abde"),
     "hidden": ('<p hidden>a<p>b<i style="color:red; DISPLAY : none">c<b>d</b></i>e', "be"),
     "not_hidden": ('<p class="hidden" title="a > b" style="x-display:none">a', "a"),
+    "visible_again": ('<p style="visibility:hidden">a<b style="visibility:visible">b</b>c', "b"),
+    "details": ("<details><summary>a</summary>x<p>y</details><details open>b</details>", "a\nb"),
     "template": ("<template><table><td>a</template>b<dialog>c</dialog>", "b"),
     "entities": ("&lt;a&gt; &amp;amp; &#233;&#x1F600; 1 < 2", "<a> &amp; é\U0001f600 1 < 2"),
     "huge_entity": ("&#" + "9" * 5000 + ";", "\N{REPLACEMENT CHARACTER}"),
