@@ -20,12 +20,6 @@ def find_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(found.getPath().toString() for found in file_system.globStatus(location) or [])
 
 
-def size_in_bytes(spark: SparkSession, path: str) -> int:
-    """The size of a file, or of all files below a folder."""
-    file_system, location = _resolve(spark, path)
-    return file_system.getContentSummary(location).getLength()
-
-
 def qualified_uri(spark: SparkSession, path: str) -> str:
     """The path as an absolute URI, so that it means the same on every executor."""
     file_system, location = _resolve(spark, path)

@@ -5,7 +5,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from regionflow.filesystem import path_exists, size_in_bytes
+from regionflow.filesystem import path_exists
 from regionflow.operators.frames import tag_rows
 from regionflow.schemas import TABLES
 from regionflow.session import apply_required_settings
@@ -38,7 +38,8 @@ class Tables:
         """A table of documents to parse, spread out if its scan would leave most cores idle."""
         table = self[name]
         cores = self.spark.sparkContext.defaultParallelism
-        size = size_in_bytes(self.spark, self._path(name))
+        # Spark has summed the files' sizes while listing them, so this asks the storage nothing.
+        size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
         wanted_tasks = min(cores, size // _DOCUMENT_TASK_BYTES)
         scan_tasks = size // _SMALLEST_SPLIT_BYTES + 1
         return table.repartition(wanted_tasks) if wanted_tasks >= 2 * scan_tasks else table

@@ -68,4 +68,6 @@ class LiveTable(ABC):
         A plan with streaming state needs this also when the tables already hold the batch, because
         only computing the batch advances the state.
         """
-        return write_table(changes, f"{self.folder}/current_batch")
+        path = f"{self.folder}/current_batch"
+        # The stream's own copy of the session may have adaptive execution turned off.
+        return self.spark.read.schema(write_table(changes, path).schema).parquet(path)
