@@ -61,8 +61,9 @@ class DataSet:
 
     def sql(self, statement: str) -> pa.Table:
         with duckdb.connect() as database:
-            for name in TABLES:
-                database.from_arrow(pq.read_table(self.folder / f"{name}.parquet")).create(name)
+            for table in self.folder.glob("*.parquet"):
+                if table.stem in statement:
+                    database.from_arrow(pq.read_table(table)).create(table.stem)
             return database.sql(statement).to_arrow_table()
 
 
