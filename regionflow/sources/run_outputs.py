@@ -67,9 +67,9 @@ class RunOutputs:
 
     def read_reports(self, spark: SparkSession, near: DataFrame | None = None) -> DataFrame:
         """The ``run_id`` and unparsed ``body`` of all reports, or those in the runs' id range."""
-        reader = spark.read.schema("value string, run_id bigint")
-        files = reader.text(f"{self.folder}/reports", wholetext=True)
-        reports = files.select("run_id", F.col("value").alias("body"))
+        files = spark.read.text(f"{self.folder}/reports", wholetext=True)
+        run_id = F.col("run_id") if "run_id" in files.columns else F.lit(None)
+        reports = files.select(run_id.cast("bigint").alias("run_id"), F.col("value").alias("body"))
         return reports if near is None else in_range_of(reports, near, "run_id")
 
     def read_failures(self, spark: SparkSession) -> DataFrame:
