@@ -19,17 +19,10 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from regionflow.llm.arrays import (
-    LOWER_CASE,
-    HashIndex,
-    Ragged,
-    Words,
-    distinct_per_row,
-    slices,
-    window_hashes,
-)
-from regionflow.llm.columns import id_and_text, text_or_empty
-from regionflow.llm.tiles import Tiling, compare_in_tiles
+from regionflow.llm.arrays import HashIndex, Ragged, slices
+from regionflow.llm.columns import commonest, id_and_text, text_or_empty
+from regionflow.llm.shingles import Similarity
+from regionflow.llm.tiles import compare_in_tiles
 from regionflow.network.graphs import connected_components
 from regionflow.operators.skew import lookup
 from regionflow.workspace import materialize
@@ -40,56 +33,18 @@ _FREQUENT_BYTES = 4 * 2**20
 _NO_HUBS = np.empty(0, np.int64)
 
 
-@dataclass(frozen=True)
-class Similarity:
-    """Documents link if their sets of ``shingle_words`` words agree to ``min_percent`` or more.
-
-    The other settings change the plan and never the result. Every task knows the
-    ``frequent_shingles`` commonest shingles.
-    """
-
-    shingle_words: int = 5
-    min_percent: int = 75
-    tiling: Tiling = Tiling()
-    frequent_shingles: int = 2**18
-
-    def __post_init__(self) -> None:
-        if not 0 < self.min_percent <= 100 or self.shingle_words < 1:
-            raise ValueError("min_percent must be from 1 to 100, and shingle_words at least 1")
-
-    def least_overlap(self, size: np.ndarray) -> np.ndarray:
-        """The fewest shingles that a set shares with a partner, and so the partner's least size."""
-        return -(-size * self.min_percent // 100)
-
-    def surplus(self, size: np.ndarray) -> np.ndarray:
-        """How far a set's prefix exceeds the shortest that every partner's is sure to meet."""
-        return self.least_overlap(size) // 8
-
-    def prefix(self, size: np.ndarray) -> np.ndarray:
-        """The length of a set's prefix."""
-        return np.minimum(size, size - self.least_overlap(size) + 1 + self.surplus(size))
-
-    def spare(self, size: np.ndarray) -> np.ndarray:
-        """How many shingles beyond one a set's prefix is sure to share with any partner's."""
-        return self.surplus(self.least_overlap(size))
+def find_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """For every row: ``doc_id``, ``n_shingles``, ``component_id``, ``component_size``, ``n_links``.
 
-
-def find_near_copies(
-    docs: DataFrame, similarity: Similarity = Similarity(), count_links: bool = False
-) -> DataFrame:
-    """For every row: ``doc_id``, ``n_shingles``, ``component_id`` and ``component_size``.
-
-    ``component_id`` is the smallest id that links lead to, its own included. ``count_links`` adds
-    ``n_links``, the number of other rows that a row links with. That takes a comparison for each
-    linked pair of different sets, which components alone do not.
+    ``n_links`` counts the other rows that it links with, and ``component_id`` is the smallest id
+    that links lead to, its own included.
 
     A to Z are lower-cased. A text shorter than a shingle is one shingle, and a null text or one
     without words links with nothing. A pair exactly on the threshold links. Repeated rows link with
     each other, and a null id links like any other but names no component. Texts may have any
     length, other columns are ignored, and an empty table gives an empty result.
     """
-    found = _grouped(docs, similarity, count_links).drop("key", "component_key")
-    return found if count_links else found.drop("n_links")
+    return _grouped(docs, similarity).drop("key", "component_key")
 
 
 def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -106,22 +61,12 @@ def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) ->
     return once.select("row.*")
 
 
-def shingle_sets(texts: pa.Array, width: int) -> Ragged:
-    """The sorted, distinct shingle hashes of each text."""
-    words = Words.of(texts, LOWER_CASE).hashes()
-    shingles = Ragged(window_hashes(words.values, width), words.offsets)
-    for row in np.flatnonzero((words.sizes > 0) & (words.sizes < width)):
-        shingles[row][:] = window_hashes(words[row], width)
-    last_start = np.maximum(words.sizes - width, 0)
-    return distinct_per_row(shingles.where(words.places() <= words.spread(last_start)))[0]
-
-
 def _row_key() -> Column:
     """Names a row while candidates are sought. Rows that share a key only gain candidates."""
     return F.xxhash64(F.col("doc_id").cast("long"), text_or_empty())
 
 
-def _grouped(docs: DataFrame, similarity: Similarity, count_links: bool = False) -> DataFrame:
+def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
     sets = _stored_sets(id_and_text(docs, key=_row_key()), similarity)
     classes = materialize(
         sets.where("digest IS NOT NULL")
@@ -133,19 +78,10 @@ def _grouped(docs: DataFrame, similarity: Similarity, count_links: bool = False)
         )
         .select("digest", "n_shingles", "first.*", "name", "copies")
     )
-    shingles = sets.where("digest IS NOT NULL").select("node", "shingles")
-    linked = materialize(
-        compare_in_tiles(classes, shingles, similarity.min_percent, similarity.tiling, count_links)
-    )
-    both_ways = F.stack(F.lit(2), "node", "root", "root", "node").alias("node", "neighbour")
-    ends = linked.where("node != root").select(both_ways)
-    edges = ends.withColumn("weight", F.lit(1))
-
-    links = linked.groupBy("node").agg(F.sum("links").alias("links"))
+    texts = sets.where("digest IS NOT NULL").select("node", "hubs", "text")
+    linked = materialize(compare_in_tiles(classes, texts, similarity))
     members = materialize(
-        classes.join(connected_components(edges), "node", "left")
-        .join(links, "node", "left")
-        .select(
+        classes.join(_components(linked), "node", "left").select(
             "digest",
             "name",
             "copies",
@@ -162,6 +98,18 @@ def _grouped(docs: DataFrame, similarity: Similarity, count_links: bool = False)
     return both.toDF(*own, "component_id", "component_key", "component_size", "n_links")
 
 
+def _components(linked: DataFrame) -> DataFrame:
+    """The ``group`` and ``links`` of each node. Only roots that share a node have to be merged."""
+    nodes = materialize(
+        linked.groupBy("node").agg(F.min("root").alias("anchor"), F.sum("links").alias("links"))
+    )
+    bridges = lookup(linked, nodes.drop("links"), ["node"], "inner").where("root != anchor")
+    both_ways = F.stack(F.lit(2), "root", "anchor", "anchor", "root").alias("node", "neighbour")
+    edges = bridges.select(both_ways).groupBy("node", "neighbour").agg(F.count("*").alias("weight"))
+    merged = connected_components(materialize(edges)).toDF("anchor", "group")
+    return lookup(nodes, merged, ["anchor"]).withColumn("group", F.coalesce("group", "anchor"))
+
+
 @dataclass(frozen=True)
 class _Frequent:
     """The frequent shingles, which come last in the global order, and the hub of each rank."""
@@ -174,7 +122,7 @@ class _Frequent:
     def of(cls, texts: DataFrame, similarity: Similarity) -> "_Frequent":
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in slices(batches, limit=_FREQUENT_BYTES):
-                sets = shingle_sets(batch["text"], similarity.shingle_words)
+                sets = similarity.sets_of(batch["text"])
                 shingles, counts = np.unique(sets.values, return_counts=True)
                 often = counts >= _FREQUENT_DOCUMENTS
                 held = HashIndex.of(shingles[often]).numbers_in(sets)
@@ -182,15 +130,12 @@ class _Frequent:
                 np.minimum.at(hubs, held.values, held.spread(batch["key"].to_numpy()))
                 yield pa.record_batch({"shingle": shingles[often], "n": counts[often], "hub": hubs})
 
-        top = (
+        counts = materialize(
             texts.mapInArrow(count, "shingle long, n long, hub long")
             .groupBy("shingle")
-            .agg(F.sum("n").alias("n"), F.min("hub").alias("hub"))
-            .orderBy(F.desc("n"), "shingle")
-            .limit(similarity.frequent_shingles)
-            .toArrow()
-            .sort_by([("n", "ascending"), ("shingle", "ascending")])
+            .agg(F.sum("n").alias("count"), F.min("hub").alias("hub"))
         )
+        top = commonest(counts, similarity.frequent_shingles).sort_by("shingle").sort_by("count")
         shingles = top["shingle"].to_numpy()
         return cls(HashIndex.of(shingles), np.argsort(shingles), top["hub"].to_numpy())
 
@@ -200,7 +145,7 @@ def _rare_hubs(texts: DataFrame, frequent: _Frequent, similarity: Similarity) ->
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            sets = shingle_sets(batch["text"], similarity.shingle_words)
+            sets = similarity.sets_of(batch["text"])
             rare = sets.where(frequent.index.find(sets.values) < 0)
             posted = rare.where(rare.places() < rare.spread(similarity.prefix(sets.sizes)))
             keys = posted.spread(batch["key"].to_numpy())
@@ -219,12 +164,12 @@ def _rare_hubs(texts: DataFrame, frequent: _Frequent, similarity: Similarity) ->
 
 
 def _stored_sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each row as a ``node``. Only one with ``hubs`` can link and has ``shingles`` and a digest."""
+    """Each row as a ``node``. Only one with ``hubs`` can link and keeps its text and a digest."""
     frequent = _Frequent.of(texts, similarity)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            sets = shingle_sets(batch["text"], similarity.shingle_words)
+            sets = similarity.sets_of(batch["text"])
             hubs = _hubs(sets, Ragged.of_lists(batch["rare_hubs"]), frequent, similarity)
             can_link = hubs.sizes > 0
             digests = [xxhash.xxh3_128_digest(sets[row]) for row in range(len(sets))]
@@ -235,12 +180,11 @@ def _stored_sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
                     "n_shingles": sets.sizes,
                     "hubs": hubs.to_lists(),
                     "digest": pa.array(digests, pa.binary(), mask=~can_link),
-                    "shingles": sets.where(sets.spread(can_link)).to_bytes(),
+                    "text": batch["text"].take(pa.array(np.arange(len(sets)), mask=~can_link)),
                 }
             )
 
-    schema = """doc_id long, key long, n_shingles long, hubs array<long>, digest binary,
-        shingles binary"""
+    schema = "doc_id long, key long, n_shingles long, hubs array<long>, digest binary, text string"
     with_hubs = texts.join(materialize(_rare_hubs(texts, frequent, similarity)), "key", "left")
     described = with_hubs.mapInArrow(describe, schema)
     return materialize(described.withColumn("node", F.monotonically_increasing_id()))

@@ -25,6 +25,7 @@ WITH RECURSIVE texts AS (
     UNION
     SELECT doc_id, other FROM reached JOIN links ON one = member
 )
-SELECT doc_id, n_shingles, min(member) AS component_id, count(*) AS component_size
-FROM sizes JOIN reached USING (doc_id)
+SELECT doc_id, n_shingles, min(member) AS component_id, count(*) AS component_size,
+       count(*) FILTER (one <> other) AS n_links
+FROM sizes JOIN reached USING (doc_id) LEFT JOIN links ON one = doc_id AND other = member
 GROUP BY ALL

@@ -5,100 +5,104 @@ blocks of the same or neighbouring bands and is the unit of work. In it the bit
 bitmaps bound each pair's overlap from above (Sandes et al. 2020, "Bitmap filter"), and only pairs
 that can still link have their sorted arrays intersected. It returns a row per set, never pairs.
 
-Where only components are wanted, the blocks of a large canopy first meet a few *scouts*. Sets that
-those already connect are not compared with each other, so a huge group of near copies takes linear
-work.
+A large canopy first gets a *centre*: the shingles that a majority of a few of its sets have. Sets
+so close to it that any two must link form its *core*. Links inside a core are counted without
+comparing a pair, so a huge group of close copies takes linear work.
 """
 
-import math
-from dataclasses import dataclass
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from regionflow.llm.arrays import Ragged
+from regionflow.llm.arrays import HashIndex, Ragged
+from regionflow.llm.shingles import Similarity
 from regionflow.operators.skew import lookup
-from regionflow.workspace import materialize, materialize_and_measure
+from regionflow.workspace import materialize
 
 _BITS_PER_SHINGLE = 4
-_SCOUTS = 16
+_VOTERS = 16
 
 
-@dataclass(frozen=True)
-class Tiling:
-    """A block has about ``block_sets`` sets and ``block_shingles`` shingles at most."""
+def compare_in_tiles(sets: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """For each tile or core and each ``node`` linked in it: its ``links`` and a ``root`` there.
 
-    block_sets: int = 128
-    block_shingles: int = 2**19
+    ``sets`` has each distinct set's ``node``, ``n_shingles``, ``hubs`` and ``copies``. ``texts``
+    has its ``hubs`` and ``text``, which travels in half the bytes of its hashes. Each link is found
+    once, so a node's ``links`` add up to its partners' copies. The roots connect the components.
+    """
+    band = similarity.band(F.col("n_shingles")).alias("band")
+    members = sets.select("node", "copies", "n_shingles", band, F.explode("hubs").alias("hub"))
+    cores = materialize(_cores(members, texts, similarity))
+    members = members.join(cores.select("node", F.col("root").alias("core")), "node", "left")
 
-    def blocks(self) -> Column:
-        """Aggregate of sets: the number of blocks that they fill."""
-        load = F.greatest(F.count("*") / self.block_sets, F.sum("n_shingles") / self.block_shingles)
-        return F.least(F.ceil(load), F.count("*")).alias("blocks")
+    def link(tile: pa.Table) -> pa.Table:
+        return _link_tile(tile, similarity)
 
+    seats = _tile_seats(materialize(_with_settled(members)), similarity).join(texts, "node")
+    return cores.union(seats.groupBy("hub", "tile").applyInArrow(link, cores.schema))
 
-def compare_in_tiles(
-    sets: DataFrame, shingles: DataFrame, min_percent: int, tiling: Tiling, every_link: bool
-) -> DataFrame:
-    """For each tile and ``node`` linked in it: the ``links`` there and the ``root`` they lead to.
 
-    ``sets`` has each distinct set's ``node``, ``n_shingles``, ``hubs`` and ``copies``, and
-    ``shingles`` its sorted array. The roots connect exactly the linked components. With
-    ``every_link`` each link is found once, so a node's ``links`` add up to its partners' copies.
-    """
-    # A band is so wide that a partner is in the same or the next.
-    band = F.floor(F.log("n_shingles") / (math.log(100 / min_percent) + 1e-6)).alias("band")
-    members = sets.select("node", "n_shingles", band, F.explode("hubs").alias("hub"))
-    contents = sets.select("node", "copies", "hubs").join(shingles, "node")
-    unsettled = members.withColumn("settled", F.lit(False))
-    if every_link:
-        return _compare(_block_seats(unsettled, tiling), contents, min_percent)
-
-    seats, taken = materialize_and_measure(_scout_seats(members, tiling), F.count("*"))
-    if not taken:
-        return _compare(_block_seats(unsettled, tiling), contents, min_percent)
-    without_hubs = contents.withColumn("hubs", F.array().cast("array<long>"))
-    scouted = materialize(_compare(seats, without_hubs, min_percent))
-    members = members.join(_settled(scouted), ["hub", "node"], "left").fillna(False, "settled")
-    return scouted.union(_compare(_block_seats(members, tiling), contents, min_percent))
-
-
-def _scout_seats(members: DataFrame, tiling: Tiling) -> DataFrame:
-    """A seat for each set of a large canopy in the tile of its block, and for a scout in all."""
-    large = (
-        members.groupBy("hub")
-        .agg(tiling.blocks(), F.count("*").alias("members"))
-        .where(F.col("members") > tiling.block_sets)
-    )
-    is_scout = F.pmod(F.xxhash64("node", "hub"), F.ceil(F.col("members") / _SCOUTS)) == 0
+def _blocks(similarity: Similarity) -> Column:
+    """Aggregate of sets: the number of blocks that they fill."""
+    sets, shingles = F.count("*"), F.sum("n_shingles")
+    load = F.greatest(sets / similarity.block_sets, shingles / similarity.block_shingles)
+    return F.least(F.ceil(load), sets).alias("blocks")
+
+
+def _cores(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each ``node`` of a core, with the core's ``root`` and its ``links`` inside the core."""
+    canopies = members.groupBy("hub").agg(_blocks(similarity), F.count("*").alias("members"))
+    large = materialize(canopies.where(F.col("members") > similarity.block_sets))
+    # The sets that vote on the centre join every block, so all blocks find the same one.
+    votes = F.pmod(F.xxhash64("node", "hub"), F.ceil(F.col("members") / _VOTERS)) == 0
     own = F.pmod(F.xxhash64("node"), "blocks")
-    tiles = F.when(is_scout, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array(own))
-    return lookup(members, large, ["hub"], "inner").select(
-        "node",
-        "hub",
-        F.explode(tiles).alias("tile"),
-        is_scout.alias("in_lower"),
-        F.lit(True).alias("in_upper"),
+    blocks = F.when(votes, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array(own))
+    seats = lookup(members, large, ["hub"], "inner").select(
+        "node", "copies", "hub", F.explode(blocks).alias("block"), votes.alias("votes")
     )
+    by_hub = texts.select("node", "text", F.explode("hubs").alias("hub"))
+
+    def near_centre(block: pa.Table) -> pa.Table:
+        return block.filter(_is_in_core(block, similarity)).select(["node", "copies", "hub"])
+
+    # A set near the centres of several canopies belongs to the core of the smallest hub.
+    cores = materialize(
+        seats.join(lookup(by_hub, large, ["hub"], "left_semi"), ["hub", "node"])
+        .groupBy("hub", "block")
+        .applyInArrow(near_centre, "node long, copies long, hub long")
+        .groupBy("node", "copies")
+        .agg(F.min("hub").alias("hub"))
+    )
+    wholes = cores.groupBy("hub").agg(F.min("node").alias("root"), F.sum("copies").alias("all"))
+    return lookup(cores, wholes, ["hub"]).selectExpr("node", "root", "all - copies AS links")
+
 
+def _is_in_core(block: pa.Table, similarity: Similarity) -> np.ndarray:
+    """Two sets share at least what each has of the centre beyond half of it, added together."""
+    sets, percent = similarity.sets_of(block["text"].combine_chunks()), similarity.min_percent
+    voters = sets.take(np.flatnonzero(block["votes"]))
+    shingles, votes = np.unique(voters.values, return_counts=True)
+    centre = HashIndex.of(shingles[2 * votes > len(voters)])
+    twice_beyond_half = 2 * centre.numbers_in(sets).sizes - len(centre)
+    return twice_beyond_half * (100 + percent) >= 2 * percent * sets.sizes
 
-def _settled(scouted: DataFrame) -> DataFrame:
-    """The nodes that scouting has led to the commonest root of their canopy."""
-    sizes = scouted.groupBy("hub", "root").count()
-    main = sizes.groupBy("hub").agg(F.max(F.struct("count", "root"))["root"].alias("root"))
-    connected = lookup(scouted, main, ["hub", "root"], "left_semi").select("hub", "node").distinct()
-    return connected.withColumn("settled", F.lit(True))
 
+def _with_settled(members: DataFrame) -> DataFrame:
+    """Mark as ``settled`` the members that are in the commonest ``core`` of their canopy."""
+    sizes = members.where("core IS NOT NULL").groupBy("hub", "core").count()
+    main = sizes.groupBy("hub").agg(F.max(F.struct("count", "core"))["core"].alias("main"))
+    marked = lookup(members, main, ["hub"]).withColumn("core", F.coalesce("core", "node"))
+    return marked.withColumn("settled", F.col("core").eqNullSafe(F.col("main")))
 
-def _block_seats(members: DataFrame, tiling: Tiling) -> DataFrame:
+
+def _tile_seats(members: DataFrame, similarity: Similarity) -> DataFrame:
     """A seat for each set in every tile that pairs its block with one of a near size.
 
     Settled sets form blocks of their own, and two such blocks make no tile.
     """
     members = members.withColumn("cell", F.struct("band", "settled"))
-    cells = members.groupBy("hub", "cell").agg(tiling.blocks(), F.count("*").alias("members"))
+    cells = members.groupBy("hub", "cell").agg(_blocks(similarity), F.count("*").alias("members"))
     near_bands = F.explode(F.sequence(F.col("cell.band") - 1, F.col("cell.band") + 1))
     nearby = (
         cells.withColumn("band", near_bands)
@@ -110,11 +114,13 @@ def _block_seats(members: DataFrame, tiling: Tiling) -> DataFrame:
     return (
         lookup(members, nearby, ["hub", "band"], "inner")
         .withColumn("block", F.pmod(F.xxhash64("node"), F.map_from_entries("cells")[F.col("cell")]))
-        .select("node", "hub", other.alias("own"), F.inline("cells"))
+        .select("node", "copies", "core", "hub", other.alias("own"), F.inline("cells"))
         .where("NOT (own.cell.settled AND cell.settled)")
         .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .select(
             "node",
+            "copies",
+            "core",
             "hub",
             F.struct(F.least(own, other), F.greatest(own, other)).alias("tile"),
             (own <= other).alias("in_lower"),
@@ -123,21 +129,13 @@ def _block_seats(members: DataFrame, tiling: Tiling) -> DataFrame:
     )
 
 
-def _compare(seats: DataFrame, contents: DataFrame, min_percent: int) -> DataFrame:
-    def link(tile: pa.Table) -> pa.Table:
-        return _link_tile(tile, min_percent)
-
-    tiles = seats.join(contents, "node").groupBy("hub", "tile")
-    return tiles.applyInArrow(link, "hub long, node long, root long, links long")
-
-
-def _link_tile(tile: pa.Table, min_percent: int) -> pa.Table:
-    sets = Ragged.of_bytes(tile["shingles"].combine_chunks(), np.int64)
+def _link_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
+    sets = similarity.sets_of(tile["text"].combine_chunks())
     sizes, bitmaps, due = sets.sizes, _bitmaps(sets), _due_pairs(tile)
     is_link = np.zeros_like(due)
 
     def suffices(overlap: np.ndarray, row: int, others: np.ndarray) -> np.ndarray:
-        return 100 * overlap >= min_percent * (sizes[row] + sizes[others] - overlap)
+        return 100 * overlap >= similarity.min_percent * (sizes[row] + sizes[others] - overlap)
 
     for row in np.flatnonzero(due.any(axis=1)):
         others = np.flatnonzero(due[row])
@@ -154,24 +152,19 @@ def _link_tile(tile: pa.Table, min_percent: int) -> pa.Table:
     roots = nodes
     while ((lower := np.where(is_link, roots, roots[:, None]).min(axis=1)) < roots).any():
         roots = lower
-    # Where it can be, the root is of the lower block, so tiles with the same scouts agree on it.
-    lower_rows = np.flatnonzero(tile["in_lower"].to_numpy())
-    named = roots.copy()
-    for row in lower_rows[np.argsort(-nodes[lower_rows])]:
-        named[roots == roots[row]] = nodes[row]
-    found = {"hub": tile["hub"].to_numpy(), "node": nodes, "root": named, "links": links}
-    return pa.table({name: values[links > 0] for name, values in found.items()})
+    return pa.table({"node": nodes, "root": roots, "links": links}).filter(links > 0)
 
 
 def _due_pairs(tile: pa.Table) -> np.ndarray:
-    """Which pairs of rows this tile compares: one of each block, with no smaller common hub."""
+    """The pairs that a tile compares: one of each block, sharing no core and no smaller hub."""
     across = np.outer(tile["in_lower"].to_numpy(), tile["in_upper"].to_numpy())
+    cores = tile["core"].to_numpy()
     hubs = Ragged.of_lists(tile["hubs"].combine_chunks())
     smaller = hubs.where(hubs.values < tile["hub"][0].as_py())
     distinct, columns = np.unique(smaller.values, return_inverse=True)
     has_hub = np.zeros((len(tile), len(distinct)), np.float32)
     has_hub[smaller.spread(np.arange(len(tile))), columns] = 1
-    return across & ~np.tril(across.T) & (has_hub @ has_hub.T == 0)
+    return np.triu(across | across.T) & (cores[:, None] != cores) & (has_hub @ has_hub.T == 0)
 
 
 def _bitmaps(sets: Ragged) -> np.ndarray:

@@ -6,8 +6,8 @@ from collections import Counter
 import pytest
 
 from regionflow.llm import tiles
-from regionflow.llm.jaccard import Similarity, drop_near_copies, find_near_copies
-from regionflow.llm.tiles import Tiling
+from regionflow.llm.jaccard import drop_near_copies, find_near_copies
+from regionflow.llm.shingles import Similarity
 from tests.llm.support import (
     LONG_TEXT,
     ODD_DOCUMENTS,
@@ -39,7 +39,8 @@ def all_pairs(documents: list[tuple], similarity: Similarity) -> list[tuple]:
         while more := set().union(*[partners[other] for other in reached]) - reached:
             reached |= more
         ids = {documents[other][0] for other in reached} - {None}
-        expected.append((row[0], len(sets[at]), min(ids, default=None), len(reached), len(partners[at])))
+        component = min(ids, default=None), len(reached)
+        expected.append((row[0], len(sets[at]), *component, len(partners[at])))
     return expected
 
 
@@ -58,37 +59,31 @@ def tangled_documents() -> list[tuple]:
     return [*numbered, *ODD_DOCUMENTS, (1000, f"{LONG_TEXT} more"), (None, "two words")]
 
 
-def test_links_and_components_equal_those_of_all_pairs(spark):
-    documents, similarity = tangled_documents(), Similarity(tiling=Tiling(block_sets=7))
-    found = find_near_copies(corpus(spark, documents), similarity, count_links=True)
-    assert Counter(rows(found)) == Counter(all_pairs(documents, similarity))
-
-
 @pytest.mark.parametrize(
     "similarity",
-    [Similarity(tiling=Tiling(block_sets=5)), Similarity(3, 60, Tiling(9, 200), 10)],
+    [Similarity(block_sets=5), Similarity(3, 60, 9, block_shingles=200, frequent_shingles=10)],
     ids=["standard", "loose_with_few_frequent_shingles"],
 )
-def test_scouting_loses_no_component(spark, similarity):
+def test_links_and_components_equal_those_of_all_pairs(spark, similarity):
     documents = tangled_documents()
     found = find_near_copies(corpus(spark, documents), similarity)
-    assert Counter(rows(found)) == Counter(row[:-1] for row in all_pairs(documents, similarity))
+    assert Counter(rows(found)) == Counter(all_pairs(documents, similarity))
 
 
 def test_a_hot_group_of_near_copies_takes_linear_work_and_one_row_stays(spark, monkeypatch):
-    compare, seats = tiles._compare, []
+    tile_seats, seats = tiles._tile_seats, []
 
-    def counting(taken, *arguments):
-        seats.append(taken.count())
-        return compare(taken, *arguments)
+    def counting(*arguments):
+        seats.append(tile_seats(*arguments))
+        return seats[-1]
 
-    monkeypatch.setattr(tiles, "_compare", counting)
+    monkeypatch.setattr(tiles, "_tile_seats", counting)
     shared = " ".join(prose(8, 40))
     copies = [(number, f"{shared} {number}") for number in range(1000, 5000)]
     docs = corpus(spark, [*ODD_DOCUMENTS, *copies])
     given = records(docs.limit(len(ODD_DOCUMENTS) + 1))
     assert records(drop_near_copies(docs).orderBy("doc_id")) == [given[8], *given[:7], given[9]]
-    assert sum(seats) < 2 * len(copies)
+    assert seats[0].isEmpty()
 
 
 def test_an_empty_table_gives_no_rows(spark):

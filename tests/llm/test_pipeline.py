@@ -5,7 +5,7 @@ from collections import Counter
 import pyarrow.parquet as pq
 
 import corpus_pipeline
-from regionflow.llm.jaccard import Similarity
+from regionflow.llm.shingles import Similarity
 from regionflow.sources.tables import Tables
 from regionflow.workspace import materialize
 from tests.llm.support import ODD_DOCUMENTS, corpus, words_in
