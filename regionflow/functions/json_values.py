@@ -31,7 +31,7 @@ def parse_object(text: ColumnOrName, members: str = "") -> Column:
     seal = F.xxhash64(text)
     sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
     # The one-element array binds the parsed value, so that it is parsed once and used twice.
-    parsed = F.array(_parse(sealed))
+    parsed = F.array(_parse(sealed, is_long=F.octet_length(text) > _LONG_TEXT_BYTES))
     intact = F.filter(parsed, lambda pair: F.try_variant_get(pair, "$[1]", "bigint") == seal)
     return F.try_variant_get(F.get(intact, 0), "$[0]", f"struct<{members}>")
 
@@ -67,12 +67,11 @@ def json_whole(value: ColumnOrName, path: str = "$") -> Column:
     return F.coalesce(spelling.try_cast("bigint"), F.when(has_no_fraction, truncated))
 
 
-def _parse(array: Column) -> Column:
+def _parse(array: Column, is_long: Column) -> Column:
     """The text of a JSON array as a variant; null if it is damaged."""
     complaint = F.raise_error(F.lit("a well-formed JSON document is too large to be read"))
     too_large = F.when(F.json_array_length(array).isNotNull(), complaint)
     patiently = F.coalesce(F.from_json(array, "variant", _STRICT_AT_ANY_LENGTH), too_large)
-    is_long = F.octet_length(array) > _LONG_TEXT_BYTES
     return F.when(is_long, patiently).otherwise(F.try_parse_json(array))
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from regionflow.filesystem import find_paths
+from regionflow.operators.frames import shuffle_partitions
 from regionflow.sources.tables import write_table
 
 
@@ -40,6 +41,7 @@ def log_new_sightings(
     new = write_table(new, f"{log_dir}/current_batch")
 
     entries = new.select("sighting_id", "landed_on", F.lit(batch).alias("batch"))
-    writer = entries.hint("rebalance", "landed_on").write.partitionBy("landed_on", "batch")
+    by_day = entries.repartitionByRange(shuffle_partitions(new), "landed_on", "sighting_id")
+    writer = by_day.write.partitionBy("landed_on", "batch")
     writer.option("partitionOverwriteMode", "dynamic").parquet(f"{log_dir}/days", mode="overwrite")
     return new

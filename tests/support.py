@@ -4,6 +4,7 @@ import csv
 import io
 import itertools
 import math
+import threading
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager, redirect_stdout
@@ -116,6 +117,28 @@ def counting_scans(table: DataFrame) -> tuple[DataFrame, Callable[[], float]]:
     return table.mapInArrow(count, table.schema), lambda: read.value / size
 
 
+@contextmanager
+def losing_shuffle_output(spark):
+    """Makes Spark forget all shuffle output, at growing intervals so that every job can finish."""
+    environment = spark.sparkContext._jsc.sc().env()
+    tracker, executor = environment.mapOutputTracker(), environment.executorId()
+    finished = threading.Event()
+
+    def lose_repeatedly():
+        interval = 0.3
+        while not finished.wait(interval):
+            tracker.removeOutputsOnExecutor(executor)
+            interval *= 1.15
+
+    thread = threading.Thread(target=lose_repeatedly)
+    thread.start()
+    try:
+        yield
+    finally:
+        finished.set()
+        thread.join()
+
+
 class Stopped(Exception):
     """Stands for a job being killed."""
 

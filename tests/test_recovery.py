@@ -1,34 +1,9 @@
 """Results stay exact when shuffle output disappears mid-job, as it does with a lost executor."""
 
-import threading
-from contextlib import contextmanager
-
 import pytest
 
 from regionflow.queries import run_query, sql_for
-from tests.support import assert_same
-
-
-@contextmanager
-def losing_shuffle_output(spark):
-    """Makes Spark forget all shuffle output, at growing intervals so that every job can finish."""
-    environment = spark.sparkContext._jsc.sc().env()
-    tracker, executor = environment.mapOutputTracker(), environment.executorId()
-    finished = threading.Event()
-
-    def lose_repeatedly():
-        interval = 0.3
-        while not finished.wait(interval):
-            tracker.removeOutputsOnExecutor(executor)
-            interval *= 1.15
-
-    thread = threading.Thread(target=lose_repeatedly)
-    thread.start()
-    try:
-        yield
-    finally:
-        finished.set()
-        thread.join()
+from tests.support import assert_same, losing_shuffle_output
 
 
 @pytest.mark.usefixtures("tiny_groups_are_hot")
