@@ -118,26 +118,26 @@ class _Frequent:
     ranks: np.ndarray
     hubs: np.ndarray
 
-    @classmethod
-    def of(cls, texts: DataFrame, similarity: Similarity) -> "_Frequent":
-        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in slices(batches, limit=_FREQUENT_BYTES):
-                sets = similarity.sets_of(batch["text"])
-                shingles, counts = np.unique(sets.values, return_counts=True)
-                often = counts >= _FREQUENT_DOCUMENTS
-                held = HashIndex.of(shingles[often]).numbers_in(sets)
-                hubs = np.full(often.sum(), np.iinfo(np.int64).max)
-                np.minimum.at(hubs, held.values, held.spread(batch["key"].to_numpy()))
-                yield pa.record_batch({"shingle": shingles[often], "n": counts[often], "hub": hubs})
-
-        counts = materialize(
-            texts.mapInArrow(count, "shingle long, n long, hub long")
-            .groupBy("shingle")
-            .agg(F.sum("n").alias("count"), F.min("hub").alias("hub"))
-        )
-        top = commonest(counts, similarity.frequent_shingles).sort_by("shingle").sort_by("count")
-        shingles = top["shingle"].to_numpy()
-        return cls(HashIndex.of(shingles), np.argsort(shingles), top["hub"].to_numpy())
+
+def _frequent_shingles(texts: DataFrame, similarity: Similarity) -> _Frequent:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, limit=_FREQUENT_BYTES):
+            sets = similarity.sets_of(batch["text"])
+            shingles, counts = np.unique(sets.values, return_counts=True)
+            often = counts >= _FREQUENT_DOCUMENTS
+            held = HashIndex.of(shingles[often]).numbers_in(sets)
+            hubs = np.full(often.sum(), np.iinfo(np.int64).max)
+            np.minimum.at(hubs, held.values, held.spread(batch["key"].to_numpy()))
+            yield pa.record_batch({"shingle": shingles[often], "n": counts[often], "hub": hubs})
+
+    counts = materialize(
+        texts.mapInArrow(count, "shingle long, n long, hub long")
+        .groupBy("shingle")
+        .agg(F.sum("n").alias("count"), F.min("hub").alias("hub"))
+    )
+    top = commonest(counts, similarity.frequent_shingles).sort_by("shingle").sort_by("count")
+    shingles = top["shingle"].to_numpy()
+    return _Frequent(HashIndex.of(shingles), np.argsort(shingles), top["hub"].to_numpy())
 
 
 def _rare_hubs(texts: DataFrame, frequent: _Frequent, similarity: Similarity) -> DataFrame:
@@ -165,7 +165,7 @@ def _rare_hubs(texts: DataFrame, frequent: _Frequent, similarity: Similarity) ->
 
 def _stored_sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Each row as a ``node``. Only one with ``hubs`` can link and keeps its text and a digest."""
-    frequent = _Frequent.of(texts, similarity)
+    frequent = _frequent_shingles(texts, similarity)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):

@@ -61,7 +61,7 @@ class PieceModel:
 
     @classmethod
     def load(cls, path: str) -> "PieceModel":
-        """Read a unigram or BPE model file."""
+        """Read a unigram or BPE model file. User-defined symbols count as ordinary pieces."""
         processor = sentencepiece.SentencePieceProcessor(model_proto=Path(path).read_bytes())
         ids, byte_ids, spellings = {}, [], []
         for number in range(len(processor)):

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from regionflow.llm.shingles import Similarity
+
 DOCUMENTS = "doc_id long, text string, source string"
 
 # Names that the operators use themselves, for extra columns that must not disturb them.
@@ -52,6 +54,30 @@ def lower_ascii(text: str | None) -> str:
     return (text or "").encode().lower().decode()
 
 
+def all_pairs(documents: list[tuple], similarity: Similarity) -> list[tuple]:
+    """Each row's id, set size, component, component size and number of links."""
+    width, sets = similarity.shingle_words, []
+    for row in documents:
+        words = words_in(lower_ascii(row[1]))
+        starts = range(max(len(words) - width + 1, bool(words)))
+        sets.append({tuple(words[at : at + width]) for at in starts})
+
+    def links(a: set, b: set) -> bool:
+        shared = len(a & b)
+        return shared > 0 and 100 * shared >= similarity.min_percent * (len(a) + len(b) - shared)
+
+    partners = [{j for j, b in enumerate(sets) if links(a, b)} - {i} for i, a in enumerate(sets)]
+    expected = []
+    for at, row in enumerate(documents):
+        reached = {at}
+        while more := set().union(*[partners[other] for other in reached]) - reached:
+            reached |= more
+        ids = {documents[other][0] for other in reached} - {None}
+        component = min(ids, default=None), len(reached)
+        expected.append((row[0], len(sets[at]), *component, len(partners[at])))
+    return expected
+
+
 LONG_TEXT = " ".join(prose(99, 30_000))
 
 # Null, empty and very long texts, unusual white space, repeated rows and null ids.

@@ -8,42 +8,10 @@ import pytest
 from regionflow.llm import tiles
 from regionflow.llm.jaccard import drop_near_copies, find_near_copies
 from regionflow.llm.shingles import Similarity
-from tests.llm.support import (
-    LONG_TEXT,
-    ODD_DOCUMENTS,
-    corpus,
-    edited,
-    lower_ascii,
-    prose,
-    words_in,
-)
+from tests.llm.support import LONG_TEXT, ODD_DOCUMENTS, all_pairs, corpus, edited, prose
 from tests.support import records, rows
 
 
-def all_pairs(documents: list[tuple], similarity: Similarity) -> list[tuple]:
-    """Each row's id, set size, component, component size and number of links."""
-    width, sets = similarity.shingle_words, []
-    for row in documents:
-        words = words_in(lower_ascii(row[1]))
-        starts = range(max(len(words) - width + 1, bool(words)))
-        sets.append({tuple(words[at : at + width]) for at in starts})
-
-    def links(a: set, b: set) -> bool:
-        shared = len(a & b)
-        return shared > 0 and 100 * shared >= similarity.min_percent * (len(a) + len(b) - shared)
-
-    partners = [{j for j, b in enumerate(sets) if links(a, b)} - {i} for i, a in enumerate(sets)]
-    expected = []
-    for at, row in enumerate(documents):
-        reached = {at}
-        while more := set().union(*[partners[other] for other in reached]) - reached:
-            reached |= more
-        ids = {documents[other][0] for other in reached} - {None}
-        component = min(ids, default=None), len(reached)
-        expected.append((row[0], len(sets[at]), *component, len(partners[at])))
-    return expected
-
-
 def tangled_documents() -> list[tuple]:
     """Near copies around the threshold, chains, shared boilerplate, short texts and odd rows."""
     draw, texts = random.Random(10), []

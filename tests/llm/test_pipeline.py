@@ -8,8 +8,7 @@ import corpus_pipeline
 from regionflow.llm.shingles import Similarity
 from regionflow.sources.tables import Tables
 from regionflow.workspace import materialize
-from tests.llm.support import ODD_DOCUMENTS, corpus, words_in
-from tests.llm.test_jaccard import all_pairs
+from tests.llm.support import ODD_DOCUMENTS, all_pairs, corpus, words_in
 from tests.support import records, rows
 
 
