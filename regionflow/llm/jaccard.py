@@ -4,8 +4,9 @@ Sets are compared in size-banded tiles, as :mod:`regionflow.llm.tiles` describes
 corpus would take quadratic time, so tiles are laid only inside *canopies*, which lose no link. In
 one global order of shingles, two linked documents share several of their first ones. Each shingle
 names one document that has it as its *hub*, and a document joins the canopy of the hubs of its
-rarest such shingles. A pair belongs to the canopy of its smallest common hub. Equal sets are merged
-beforehand.
+rarest such shingles. Two documents that both come *weakly* to a hub, as the pages of one template
+do, cannot link through it. A pair belongs to the smallest of its other common hubs. Equal sets are
+merged beforehand.
 
 Shingles are compared by 64-bit hashes.
 """
@@ -30,7 +31,6 @@ from regionflow.workspace import materialize
 # A shingle is frequent if this many documents have it within this much text.
 _FREQUENT_DOCUMENTS = 3
 _FREQUENT_BYTES = 4 * 2**20
-_NO_HUBS = np.empty(0, np.int64)
 
 
 def find_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -171,32 +171,39 @@ def _stored_sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
         for batch in slices(batches):
             sets = similarity.sets_of(batch["text"])
             hubs = _hubs(sets, Ragged.of_lists(batch["rare_hubs"]), frequent, similarity)
-            can_link = hubs.sizes > 0
+            can_link = hubs.value_lengths().to_numpy() > 0
             digests = [xxhash.xxh3_128_digest(sets[row]) for row in range(len(sets))]
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"],
                     "key": batch["key"],
                     "n_shingles": sets.sizes,
-                    "hubs": hubs.to_lists(),
+                    "hubs": hubs,
                     "digest": pa.array(digests, pa.binary(), mask=~can_link),
                     "text": batch["text"].take(pa.array(np.arange(len(sets)), mask=~can_link)),
                 }
             )
 
-    schema = "doc_id long, key long, n_shingles long, hubs array<long>, digest binary, text string"
+    schema = """doc_id long, key long, n_shingles long, hubs array<struct<hub long, weak boolean>>,
+        digest binary, text string"""
     with_hubs = texts.join(materialize(_rare_hubs(texts, frequent, similarity)), "key", "left")
     described = with_hubs.mapInArrow(describe, schema)
     return materialize(described.withColumn("node", F.monotonically_increasing_id()))
 
 
-def _hubs(sets: Ragged, rare_hubs: Ragged, frequent: _Frequent, similarity: Similarity) -> Ragged:
-    """Each set's canopies: the hubs of its shared prefix, less those that it can spare."""
+def _hubs(sets: Ragged, rare_hubs: Ragged, frequent: _Frequent, similarity: Similarity) -> pa.Array:
+    """Each set's canopies: the hubs of its shared prefix, less those that it can spare.
+
+    A hub is ``weak`` if its frequent shingle comes so late that it can only lead to smaller sets.
+    """
     held = frequent.index.numbers_in(sets)
-    in_prefix = np.maximum(similarity.prefix(sets.sizes) - (sets.sizes - held.sizes), 0)
-    needed = rare_hubs.sizes + in_prefix - similarity.spare(sets.sizes)
-    hubs = [_NO_HUBS] * len(sets)
+    rare = sets.sizes - held.sizes
+    in_prefix = rare_hubs.sizes + np.maximum(similarity.prefix(sets.sizes) - rare, 0)
+    strong = rare_hubs.sizes + np.maximum(similarity.short_prefix(sets.sizes) - rare, 0)
+    needed = in_prefix - similarity.spare(sets.sizes)
+    found: list[list] = [[] for _ in range(len(sets))]
     for row in np.flatnonzero(needed > 0):
-        frequent_hubs = frequent.hubs[np.sort(frequent.ranks[held[row]])]
-        hubs[row] = np.unique(np.concatenate([rare_hubs[row], frequent_hubs])[: needed[row]])
-    return Ragged.of_sizes(np.concatenate(hubs), [len(row) for row in hubs])
+        in_order = np.append(rare_hubs[row], frequent.hubs[np.sort(frequent.ranks[held[row]])])
+        hubs, places = np.unique(in_order[: needed[row]], return_index=True)
+        found[row] += zip(hubs.tolist(), (places >= strong[row]).tolist(), strict=True)
+    return pa.array(found, pa.list_(pa.struct({"hub": pa.int64(), "weak": pa.bool_()})))

@@ -45,6 +45,11 @@ class Similarity:
         """How many shingles beyond one a set's prefix is sure to share with any partner's."""
         return self.surplus(self.least_overlap(size))
 
+    def short_prefix(self, size: np.ndarray) -> np.ndarray:
+        """How many first shingles are sure to include one of any partner that is no smaller."""
+        overlap = -(-2 * size * self.min_percent // (100 + self.min_percent))
+        return size - overlap + 1
+
     def band(self, size: Column) -> Column:
         """The size band, so wide that a partner is in the same or the next."""
         return F.floor(F.log(size) / (math.log(100 / self.min_percent) + 1e-6))

@@ -32,7 +32,7 @@ def compare_in_tiles(sets: DataFrame, texts: DataFrame, similarity: Similarity)
     once, so a node's ``links`` add up to its partners' copies. The roots connect the components.
     """
     band = similarity.band(F.col("n_shingles")).alias("band")
-    members = sets.select("node", "copies", "n_shingles", band, F.explode("hubs").alias("hub"))
+    members = sets.select("node", "copies", "n_shingles", band, F.inline("hubs"))
     cores = materialize(_cores(members, texts, similarity))
     members = members.join(cores.select("node", F.col("root").alias("core")), "node", "left")
 
@@ -61,7 +61,7 @@ def _cores(members: DataFrame, texts: DataFrame, similarity: Similarity) -> Data
     seats = lookup(members, large, ["hub"], "inner").select(
         "node", "copies", "hub", F.explode(blocks).alias("block"), votes.alias("votes")
     )
-    by_hub = texts.select("node", "text", F.explode("hubs").alias("hub"))
+    by_hub = texts.select("node", "text", F.explode("hubs.hub").alias("hub"))
 
     def near_centre(block: pa.Table) -> pa.Table:
         return block.filter(_is_in_core(block, similarity)).select(["node", "copies", "hub"])
@@ -99,9 +99,9 @@ def _with_settled(members: DataFrame) -> DataFrame:
 def _tile_seats(members: DataFrame, similarity: Similarity) -> DataFrame:
     """A seat for each set in every tile that pairs its block with one of a near size.
 
-    Settled sets form blocks of their own, and two such blocks make no tile.
+    Settled sets form blocks of their own, and two such blocks make no tile. Nor do two weak ones.
     """
-    members = members.withColumn("cell", F.struct("band", "settled"))
+    members = members.withColumn("cell", F.struct("band", "settled", "weak"))
     cells = members.groupBy("hub", "cell").agg(_blocks(similarity), F.count("*").alias("members"))
     near_bands = F.explode(F.sequence(F.col("cell.band") - 1, F.col("cell.band") + 1))
     nearby = (
@@ -115,7 +115,7 @@ def _tile_seats(members: DataFrame, similarity: Similarity) -> DataFrame:
         lookup(members, nearby, ["hub", "band"], "inner")
         .withColumn("block", F.pmod(F.xxhash64("node"), F.map_from_entries("cells")[F.col("cell")]))
         .select("node", "copies", "core", "hub", other.alias("own"), F.inline("cells"))
-        .where("NOT (own.cell.settled AND cell.settled)")
+        .where("NOT (own.cell.settled AND cell.settled OR own.cell.weak AND cell.weak)")
         .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .select(
             "node",
@@ -159,12 +159,15 @@ def _due_pairs(tile: pa.Table) -> np.ndarray:
     """The pairs that a tile compares: one of each block, sharing no core and no smaller hub."""
     across = np.outer(tile["in_lower"].to_numpy(), tile["in_upper"].to_numpy())
     cores = tile["core"].to_numpy()
-    hubs = Ragged.of_lists(tile["hubs"].combine_chunks())
-    smaller = hubs.where(hubs.values < tile["hub"][0].as_py())
-    distinct, columns = np.unique(smaller.values, return_inverse=True)
-    has_hub = np.zeros((len(tile), len(distinct)), np.float32)
-    has_hub[smaller.spread(np.arange(len(tile))), columns] = 1
-    return np.triu(across | across.T) & (cores[:, None] != cores) & (has_hub @ has_hub.T == 0)
+    lists = tile["hubs"].combine_chunks()
+    hubs, is_weak = map(np.asarray, lists.flatten().flatten())
+    smaller = hubs < tile["hub"][0].as_py()
+    distinct, columns = np.unique(hubs[smaller], return_inverse=True)
+    cells = lists.value_parent_indices().to_numpy()[smaller], columns
+    has_hub, has_strongly = np.zeros((2, len(tile), len(distinct)), np.float32)
+    has_hub[cells], has_strongly[cells] = 1, ~is_weak[smaller]
+    met = has_strongly @ has_hub.T
+    return np.triu(across | across.T) & (cores[:, None] != cores) & (met + met.T == 0)
 
 
 def _bitmaps(sets: Ragged) -> np.ndarray:

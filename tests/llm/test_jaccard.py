@@ -38,7 +38,7 @@ def test_links_and_components_equal_those_of_all_pairs(spark, similarity):
     assert Counter(rows(found)) == Counter(all_pairs(documents, similarity))
 
 
-def test_a_hot_group_of_near_copies_takes_linear_work_and_one_row_stays(spark, monkeypatch):
+def test_neither_hot_near_copies_nor_a_hot_template_are_compared_in_pairs(spark, monkeypatch):
     tile_seats, seats = tiles._tile_seats, []
 
     def counting(*arguments):
@@ -46,11 +46,13 @@ def test_a_hot_group_of_near_copies_takes_linear_work_and_one_row_stays(spark, m
         return seats[-1]
 
     monkeypatch.setattr(tiles, "_tile_seats", counting)
-    shared = " ".join(prose(8, 40))
+    shared, template = (" ".join(prose(seed, 40)) for seed in (8, 9))
     copies = [(number, f"{shared} {number}") for number in range(1000, 5000)]
-    docs = corpus(spark, [*ODD_DOCUMENTS, *copies])
-    given = records(docs.limit(len(ODD_DOCUMENTS) + 1))
-    assert records(drop_near_copies(docs).orderBy("doc_id")) == [given[8], *given[:7], given[9]]
+    pages = [(number, " ".join([template, *prose(number, 8)])) for number in range(5000, 6000)]
+    docs = corpus(spark, [*ODD_DOCUMENTS, *copies, *pages])
+    given = records(docs)
+    staying = [given[8], *given[:7], given[9], *given[-len(pages) :]]
+    assert records(drop_near_copies(docs).orderBy("doc_id")) == staying
     assert seats[0].isEmpty()
 
 
