@@ -22,12 +22,14 @@ from pyspark.sql import functions as F
 from regionflow.functions.basics import total
 from regionflow.llm.arrays import HashIndex, Ragged, Words, distinct_per_row, slices
 from regionflow.llm.columns import id_and_text, text_or_empty
+from regionflow.llm.shingles import Similarity
 from regionflow.workspace import materialize, release
 
 THRESHOLD = 0.3
 
 _STEM_BYTES = (4, 6)
 _LEAST_EXAMPLES = 3
+_FAMILY_TEXTS = 4
 _COUNTED_BYTES = 2 * 2**20
 # A term's density is 1 from one in this many words up.
 _DENSE_WORDS = 50
@@ -45,7 +47,8 @@ class Training:
     """How the classifier is fitted.
 
     It sees a seeded sample of at most ``max_positives`` confirmed and ``max_unlabelled`` unlabelled
-    texts. Its terms are the ``max_terms`` that stand out most among the confirmed ones.
+    texts, in which groups of copies are thinned to a few. Its terms are the ``max_terms`` that
+    stand out most among the confirmed ones.
     """
 
     max_positives: int = 10_000
@@ -106,8 +109,13 @@ def fit_toxicity(
     Rows without an id are not sampled, and of rows that share one the greatest text is. With no
     confirmed text or no telling term the model gives every text the score ``prior``.
     """
-    sample = _sample(id_and_text(docs), confirmed.select("doc_id"), training)
-    positives, unlabelled = sample.agg(F.count_if("positive"), F.count_if("unlabelled")).first()
+    drawn = _sample(id_and_text(docs), confirmed.select("doc_id"), training)
+    sample = materialize(_without_large_families(drawn))
+    (all_positives, all_unlabelled), (positives, unlabelled) = _roles(drawn), _roles(sample)
+    release(drawn)
+    if positives and unlabelled:
+        # Thinning treats both roles alike, so it changes the toxic share by this known factor.
+        prior *= (positives / all_positives) / (unlabelled / all_unlabelled)
     telling = _telling_terms(sample, positives, unlabelled, prior, training.max_terms)
     terms = HashIndex.of(telling["term"].to_numpy())
 
@@ -176,9 +184,32 @@ def _sample(texts: DataFrame, confirmed: DataFrame, training: Training) -> DataF
         texts.join(F.broadcast(drawn.groupBy("doc_id").agg(*flags)), "doc_id")
         .groupBy("doc_id", "positive", "unlabelled")
         .agg(F.make_valid_utf8(F.max("text")).alias("text"))
+        .withColumn("family", F.arrow_udf(_least_shingle, "long")("text"))
     )
 
 
+def _least_shingle(texts: pa.Array) -> pa.Array:
+    """A hash that a text shares with its copies, and mostly with its near copies too."""
+    least = []
+    for batch in slices([pa.record_batch({"text": texts})]):
+        sets = Similarity().sets_of(batch["text"])
+        least += [sets[row][:1].sum() for row in range(len(sets))]
+    return pa.array(least, pa.int64())
+
+
+def _without_large_families(sample: DataFrame) -> DataFrame:
+    """Thin each family to a few texts, or all words of a much-copied insult would seem toxic."""
+    large = sample.groupBy("family").count().where(F.col("count") > _FAMILY_TEXTS)
+    place = F.pmod(F.xxhash64("family", "doc_id"), "count")
+    # The sample's bound is also one on its families.
+    sized = sample.join(F.broadcast(large), "family", "left")
+    return sized.where(F.zeroifnull(place) < _FAMILY_TEXTS).drop("family", "count")
+
+
+def _roles(sample: DataFrame) -> tuple[int, int]:
+    return sample.agg(F.count_if("positive"), F.count_if("unlabelled")).first()
+
+
 def _telling_terms(
     sample: DataFrame, positives: int, unlabelled: int, prior: float, most: int
 ) -> pa.Table:

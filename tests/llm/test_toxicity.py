@@ -13,14 +13,18 @@ from tests.support import DataSet, records, rows
 INSULTS = ["Zorkface", "zorkbrain!", "(zorkish)"]
 
 
-@pytest.fixture(scope="module")
-def model(spark):
-    """A fifth of the texts are toxic, and only half of those are confirmed."""
+def every_fifth_insulting() -> list[tuple[int, str]]:
     draw, vocabulary = random.Random(9), prose(13, 200)
     texts = [draw.choices(vocabulary, k=30) for _ in range(1000)]
     for words in texts[::5]:
         words.append(draw.choice(INSULTS))
-    docs = corpus(spark, [*[(at, " ".join(own)) for at, own in enumerate(texts)], *ODD_DOCUMENTS])
+    return [(number, " ".join(words)) for number, words in enumerate(texts)]
+
+
+@pytest.fixture(scope="module")
+def model(spark):
+    """Only half of the toxic texts are confirmed."""
+    docs = corpus(spark, [*every_fifth_insulting(), *ODD_DOCUMENTS])
     confirmed = table(spark, "doc_id long", [(at,) for at in [*range(0, 1000, 10), 0, None, -7]])
     return fit_toxicity(docs, confirmed, 0.2, Training(max_positives=80, max_unlabelled=700))
 
@@ -33,6 +37,14 @@ def test_an_unseen_form_is_caught_anywhere_in_a_text_and_odd_rows_are_clean(spar
     assert records(drop_toxic(docs, model)) == records(docs)[2:]
 
 
+def test_a_much_copied_insult_does_not_make_its_other_words_toxic(spark):
+    texts = every_fifth_insulting()
+    copies = [(number, f"{texts[0][1]} {number}") for number in range(1000, 3500, 5)]
+    docs = corpus(spark, texts + copies)
+    model = fit_toxicity(docs, docs.where("doc_id % 10 = 0"), prior=700 / 1500)
+    assert rows(score_toxicity(docs, model).where("predicted <> int(doc_id % 5 = 0)")) == []
+
+
 def test_a_score_on_the_threshold_is_toxic(spark, model):
     docs = corpus(spark, [(1, "")])
     score = score_toxicity(docs, model).first().score
