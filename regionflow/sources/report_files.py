@@ -46,7 +46,8 @@ def run_report_lines(reports: Report) -> DataFrame:
     """The ``run_id`` and text of many runs' documents, each run's together and in order."""
     following = F.lead("section").over(Window.partitionBy("run_id").orderBy(*_ORDER))
     fragments = spread_by(_fragments(reports, by=["run_id"]), "run_id")
-    return fragments.select("run_id", _punctuated(following != F.col("section")))
+    lines = fragments.withColumn("text", _punctuated(following != F.col("section")))
+    return lines.sortWithinPartitions("run_id", *_ORDER).select("run_id", "text")
 
 
 def read_written_report(spark: SparkSession, folder: str) -> Report:
