@@ -1,7 +1,7 @@
 """Scoring documents with a self-attention language model that is trained on the corpus itself.
 
 The corpus is tokenised once into a stored table. Training goes once through every piece of every
-training document, in a few rounds of growing size: each task descends from the current weights on
+training document, in a few phases of growing size: each task descends from the current weights on
 its own rows, and the changes are averaged. Beside the model's score stands that of an add-one word
 unigram model, as a yardstick. Its counts stay in a table: tasks know the commonest words, and all
 others are looked up by a join.
@@ -18,21 +18,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from regionflow.llm.arrays import Ragged, even_cuts, slices
+from regionflow.llm.arrays import Ragged, even_cuts, number_words, slices
 from regionflow.llm.attention import Architecture, AttentionModel, Network
-from regionflow.llm.columns import id_and_text
+from regionflow.llm.columns import commonest, id_and_text
 from regionflow.llm.pieces import MARK
 from regionflow.operators.skew import lookup
 from regionflow.workspace import materialize
 
-# For each round of training: its share of the documents, in parts, and its learning rate.
+# For each phase of training: its share of the documents, in parts, and its learning rate.
 SCHEDULE = ((1, 0.03), (2, 0.02), (5, 0.005))
 COMMON_WORDS = 2**18
 
 # The token that ends a text. No word is spelled like it.
 _END = " "
 _COMMON_WORD_BYTES = 64
-_WORD_SLICE_BYTES = 16 * 2**20
+_WORD_SLICE_BYTES = 8 * 2**20
 _SPELLED_WORDS = 2**18
 # Changes are summed as whole multiples of this, so that the order of the sum does not matter.
 _CHANGE_UNIT = 2**-10
@@ -62,7 +62,8 @@ def score_language(
     texts = texts.withColumn("text", F.make_valid_utf8("text"))
     counts = materialize(count_words(texts.where(~F.col("held_out"))))
     tokens, distinct = counts.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
-    encoded = materialize(_encode(texts, tokenizer, _commonest(counts, common_words)))
+    common = commonest(counts.where(F.octet_length("word") <= _COMMON_WORD_BYTES), common_words)
+    encoded = materialize(_encode(texts, tokenizer, common))
     model = train(encoded.where(~F.col("held_out")), tokenizer, shape)
 
     rare = (
@@ -95,8 +96,7 @@ def count_words(texts: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, limit=_WORD_SLICE_BYTES):
             numbers, words = _tokens(batch["text"])
-            found = pa.record_batch({"word": words, "n": np.bincount(numbers.values)})
-            yield found.filter(pc.greater(found["n"], 0))
+            yield pa.record_batch({"word": words, "n": np.bincount(numbers.values)})
 
     partial = texts.select("text").mapInArrow(count, "word string, n long")
     return partial.groupBy("word").agg(F.sum("n").alias("count"))
@@ -115,13 +115,13 @@ def train(
     model = AttentionModel.initial(counts, starts_word, tokenizer.eos_id(), shape)
     part, first = F.pmod(F.xxhash64("doc_id"), F.lit(sum(parts for parts, _ in schedule))), 0
     for parts, rate in schedule:
-        model = _train_round(encoded.where(part.between(first, first + parts - 1)), model, rate)
+        model = _train_phase(encoded.where(part.between(first, first + parts - 1)), model, rate)
         first += parts
     return model
 
 
 def score_pieces(encoded: DataFrame, model: AttentionModel) -> DataFrame:
-    """Replace each row's ``pieces`` by their number ``n_pieces`` and log10 probability ``score``."""
+    """Replace ``pieces`` by their number ``n_pieces`` and their log10 probability ``score``."""
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, ids in _piece_slices(batches, len(model.piece_class)):
@@ -134,31 +134,32 @@ def score_pieces(encoded: DataFrame, model: AttentionModel) -> DataFrame:
 
 
 def _tokens(texts: pa.Array) -> tuple[Ragged, pa.Array]:
-    """Each text's tokens, as numbers into an array of distinct ones that has the end last."""
-    split = pc.ascii_split_whitespace(pc.ascii_lower(texts))
-    words = split.flatten().dictionary_encode()
-    numbers = Ragged.of_sizes(words.indices.to_numpy(), split.value_lengths().to_numpy())
-    numbers = numbers.where(numbers.values != pc.index(words.dictionary, "").as_py())
-    ended = np.insert(numbers.values, numbers.offsets[1:], len(words.dictionary))
-    distinct = pa.concat_arrays([words.dictionary.cast(pa.string()), pa.array([_END])])
-    return Ragged.of_sizes(ended, numbers.sizes + 1), distinct
+    """Each text's tokens, as numbers into an array of the distinct ones."""
 
+    def split(some: pa.RecordBatch) -> tuple[pa.Array, np.ndarray]:
+        lists = pc.ascii_split_whitespace(pc.ascii_lower(some["text"]))
+        words = pa.concat_arrays([lists.flatten(), pa.array([_END])])
+        places = Ragged(np.arange(len(words) - 1), lists.offsets.to_numpy())
+        places = places.where(pc.binary_length(words[:-1]).to_numpy() > 0)
+        ended = np.insert(places.values, places.offsets[1:], len(words) - 1)
+        return words.take(ended), places.sizes + 1
 
-def _commonest(counts: DataFrame, most: int) -> pa.Table:
-    """At most ``most`` short words with their counts, which bounds what is sent to the tasks."""
-    short = counts.where(F.octet_length("word") <= _COMMON_WORD_BYTES)
-    return short.orderBy(F.desc("count"), "word").limit(most).toArrow().combine_chunks()
+    return number_words(map(split, slices([pa.record_batch({"text": texts.cast(pa.string())})])))
 
 
 def _encode(texts: DataFrame, tokenizer: SentencePieceProcessor, common: pa.Table) -> DataFrame:
     """Each text's ``pieces``, what its common words add to the base score, and its rare words."""
+    common_spellings = _spell(common["word"].combine_chunks(), tokenizer)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, limit=_WORD_SLICE_BYTES):
             all_numbers, words = _tokens(batch["text"])
-            spellings = _spell(words, tokenizer)
-            counts = common["count"].take(pc.index_in(words, common["word"])).fill_null(0)
-            word_logs = np.log1p(counts.to_numpy())
+            places = pc.index_in(words, common["word"])
+            word_logs = np.log1p(common["count"].take(places).fill_null(0).to_numpy())
+            newly_spelled = _spell(words.filter(places.is_null()), tokenizer)
+            rows = places.fill_null(0).to_numpy().copy()
+            rows[word_logs == 0] = len(common) + np.arange(len(newly_spelled))
+            spellings = common_spellings.followed_by(newly_spelled).take(rows)
             for start, stop in even_cuts(all_numbers.sizes, _SPELLED_WORDS):
                 numbers = all_numbers.between(start, stop)
                 logs = word_logs[numbers.values]
@@ -181,13 +182,14 @@ def _encode(texts: DataFrame, tokenizer: SentencePieceProcessor, common: pa.Tabl
 
 
 def _spell(words: pa.Array, tokenizer: SentencePieceProcessor) -> Ragged:
-    """The subword ids of each word, and the end's id for the last."""
-    lists = [
-        pa.array(tokenizer.encode(some["word"].to_pylist(), num_threads=1), pa.list_(pa.int32()))
-        for some in slices([pa.record_batch({"word": words[:-1]})], "word", 2**17)
-    ]
-    end = pa.array([[tokenizer.eos_id()]], pa.list_(pa.int32()))
-    spelled = Ragged.of_lists(pa.concat_arrays([*lists, end]))
+    """The subword ids of each token."""
+    lists = [pa.array([], pa.list_(pa.int32()))]
+    for some in slices([pa.record_batch({"word": words})], "word", 2**17):
+        ids = tokenizer.encode(some["word"].to_pylist(), num_threads=1)
+        if (end := pc.index(some["word"], _END).as_py()) >= 0:
+            ids[end] = [tokenizer.eos_id()]
+        lists.append(pa.array(ids, lists[0].type))
+    spelled = Ragged.of_lists(pa.concat_arrays(lists))
     return Ragged(spelled.values.astype(np.min_scalar_type(len(tokenizer))), spelled.offsets)
 
 
@@ -208,7 +210,7 @@ def _piece_counts(encoded: DataFrame, vocabulary: int) -> np.ndarray:
     return _sum_over_tasks(encoded, count, vocabulary)
 
 
-def _train_round(encoded: DataFrame, model: AttentionModel, rate: float) -> AttentionModel:
+def _train_phase(encoded: DataFrame, model: AttentionModel, rate: float) -> AttentionModel:
     """Add the tasks' changes to the weights, each weighed by the pieces that it has learnt from."""
 
     def descend(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
