@@ -29,12 +29,17 @@ def id_ranges(column: str, width: int = 1024) -> str:
     return f"{column} DIV {width}"
 
 
+def _default_partitions(spark: SparkSession) -> int:
+    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return min(shuffle_partitions, 2 * spark.sparkContext.defaultParallelism)
+
+
 class KeyedTable:
     """The table at ``path`` with the DDL ``schema``, holding one row per value of ``keys``.
 
     Rows are hashed to ``partitions`` by their keys, or by the SQL expression ``cluster_by`` of the
     keys. Where new keys lie close together, as run ids do, a range of them keeps a batch within few
-    partitions. The first batch fixes their number, by default that of the shuffle partitions.
+    partitions. The first batch fixes their number, which by default follows the cluster's size.
     """
 
     def __init__(
@@ -52,7 +57,7 @@ class KeyedTable:
         self._schema = schema
         self._keys = list(keys)
         self._cluster_by = cluster_by or ", ".join(keys)
-        self._partitions = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        self._partitions = partitions or _default_partitions(spark)
         self._max_live_versions = max_live_versions
         self._batches: list[str] = []
         self._live: dict[int, list[str]] = {}
