@@ -14,6 +14,8 @@ which is certain if it keeps two unedited runs of twice ``seed_words``.
 
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -24,12 +26,13 @@ from pyspark.sql.types import StructType
 
 from regionflow.llm.arrays import Ragged, Words, ranges, slices, window_hashes
 from regionflow.llm.chaining import Match, Matching, align_chain, collinear_chains
-from regionflow.llm.columns import id_and_text, let, words_of
+from regionflow.llm.columns import id_and_text, words_of
+from regionflow.operators.frames import evaluate_once, spread_by
 from regionflow.operators.skew import lookup
-from regionflow.workspace import materialize
+from regionflow.workspace import materialize, release
 
 _SEEDS = "seed long, doc_id long, start int"
-_CHAINS = "doc_id long, source_id long, low int, high int, matches array<array<int>>"
+_CHAINS = "doc_id long, source_id long, low int, high int, matches binary"
 _RESULT = """doc_id long, n_words long, removed_words long, passages array<struct<
     start: int, end: int, source_id: long, source_start: int, source_end: int, edits: int>>,
     text string"""
@@ -52,9 +55,11 @@ def remove_repeated_passages(docs: DataFrame, matching: Matching = Matching()) -
     """
     texts = id_and_text(docs).withColumn("text", F.make_valid_utf8("text"))
     seeded = materialize(_runs(_seeds(texts, matching), matching.seed_words))
-    settled = _runs(materialize(_unsettled_windows(texts, seeded, matching)), matching.min_words)
-    runs = seeded.union(settled).groupBy("doc_id").agg(F.flatten(F.collect_list("runs")))
-    chains = materialize(_chains(runs.toDF("doc_id", "runs"), matching))
+    windows = materialize(_unsettled_windows(texts, seeded, matching))
+    runs = spread_by(seeded.union(_runs(windows, matching.min_words)), "doc_id")
+    all_runs = runs.groupBy("doc_id").agg(F.flatten(F.collect_list("runs")).alias("runs"))
+    chains = materialize(_chains(all_runs, matching))
+    release(seeded, windows)
     with_excerpts = (
         lookup(chains, materialize(_excerpts(texts, chains)), ["source_id", "low", "high"], "inner")
         .groupBy("doc_id")
@@ -64,8 +69,10 @@ def remove_repeated_passages(docs: DataFrame, matching: Matching = Matching()) -
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            rows = [_cut_document(**row, matching=matching) for row in batch.to_pylist()]
-            yield pa.RecordBatch.from_pylist(rows, schema)
+            data, chains = batch["text"].cast(pa.binary()).to_pylist(), batch["chains"].to_pylist()
+            rows = [_cut_document(*row, matching) for row in zip(data, chains, strict=True)]
+            sizes = Words.of(batch["text"]).starts.sizes
+            yield pa.record_batch([batch["doc_id"], sizes, *zip(*rows, strict=True)], schema=schema)
 
     return texts.join(with_excerpts, "doc_id", "left").mapInArrow(cut, _RESULT)
 
@@ -164,35 +171,45 @@ def _unsettled_windows(texts: DataFrame, seeded: DataFrame, matching: Matching)
 
 
 def _chains(runs: DataFrame, matching: Matching) -> DataFrame:
-    """Each chain's ``matches``, placed within the words ``low`` to ``high`` of its source."""
-    schema = to_arrow_schema(StructType.fromDDL(_CHAINS))
+    """A row for each range ``low`` to ``high`` of a source in which a document has chains.
 
-    def describe(doc_id: int, source_id: int, chain: list[Match]) -> dict:
-        low = max(0, chain[0].source_start - matching.min_words) // _EXCERPT_GRID * _EXCERPT_GRID
-        end = chain[-1].source_start + chain[-1].words + matching.min_words
-        matches = [[start, source_start - low, words] for start, source_start, words in chain]
-        values = doc_id, source_id, low, end + -end % _EXCERPT_GRID, matches
-        return dict(zip(schema.names, values, strict=True))
+    ``matches`` packs, for each match, its chain, its start, its start in the range and its words.
+    """
+    schema = to_arrow_schema(StructType.fromDDL(_CHAINS))
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             flat = Ragged.of_lists(batch["runs"])
             rows = [
-                describe(doc_id, source_id, chain)
+                {"doc_id": doc_id, "source_id": source_id, **in_range}
                 for row, doc_id in enumerate(batch["doc_id"].to_pylist())
                 for source_id, matches in _promising_matches(flat[row], matching).items()
                 if source_id != doc_id
-                for chain in collinear_chains(matches, matching)
+                for in_range in _by_source_range(collinear_chains(matches, matching), matching)
             ]
             yield pa.RecordBatch.from_pylist(rows, schema)
 
     return runs.mapInArrow(link, _CHAINS)
 
 
+def _by_source_range(chains: list[list[Match]], matching: Matching) -> list[dict]:
+    """Give each chain a margin to grow into, and let chains whose ranges overlap share one."""
+    found: list[dict] = []
+    for number, chain in enumerate(sorted(chains, key=lambda chain: chain[0].source_start)):
+        low = max(0, chain[0].source_start - matching.min_words) // _EXCERPT_GRID * _EXCERPT_GRID
+        end = chain[-1].source_start + chain[-1].words + matching.min_words
+        if not found or low > found[-1]["high"]:
+            found.append({"low": low, "high": 0, "matches": []})
+        last = found[-1]
+        last["high"] = max(last["high"], end + -end % _EXCERPT_GRID)
+        last["matches"] += [(number, start, at - last["low"], words) for start, at, words in chain]
+    return [each | {"matches": np.array(each["matches"], np.int32).tobytes()} for each in found]
+
+
 def _promising_matches(runs: np.ndarray, matching: Matching) -> dict[int, list[Match]]:
     """By source, the matches in stretches of a document where at least two seeds' words match."""
     stretches, covered, reached = [], [], -matching.max_gap - 1
-    for source_id, *values in sorted(runs.reshape(-1, 4).tolist(), key=lambda run: run[1]):
+    for source_id, *values in sorted(runs.reshape(-1, 4).tolist(), key=itemgetter(1)):
         match = Match(*values)
         if match.start - reached > matching.max_gap:
             stretches.append([])
@@ -213,29 +230,46 @@ def _excerpts(texts: DataFrame, chains: DataFrame) -> DataFrame:
     needed = chains.groupBy(F.col("source_id").alias("doc_id")).agg(
         F.collect_set(F.struct("low", "high")).alias("ranges")
     )
+    sources = evaluate_once(texts.join(needed, "doc_id"), words=words_of(F.col("text")))
+    words = F.slice("words", F.col("low") + 1, F.col("high") - F.col("low"))
+    return (
+        sources.select(F.col("doc_id").alias("source_id"), "words", F.inline("ranges"))
+        .withColumn("excerpt", F.array_join(words, " ").cast("binary"))
+        .drop("words")
+        .distinct()
+    )
 
-    def cut_from(words):
-        def with_excerpt(wanted):
-            part = F.slice(words, wanted["low"] + 1, wanted["high"] - wanted["low"])
-            return wanted.withField("excerpt", F.array_join(part, " ").cast("binary"))
-
-        return F.transform("ranges", with_excerpt)
-
-    excerpts = F.inline(let(words_of(F.col("text")), cut_from))
-    cut = texts.join(needed, "doc_id").select(F.col("doc_id").alias("source_id"), excerpts)
-    return cut.distinct()
-
-
-def _cut_document(doc_id: int, text: str, chains: list[dict] | None, matching: Matching) -> dict:
-    data = text.encode()
-    words, found = data.split(), set()
-    for chain in chains or ():
-        matches, low = [Match(*match) for match in chain["matches"]], chain["low"]
-        for start, end, *in_source, edits in align_chain(
-            matches, words, chain["excerpt"].split(), matching
-        ):
-            found.add((start, end, chain["source_id"], *[low + at for at in in_source], edits))
 
+def _passages(words: list[bytes], ranges_with_chains: list[dict], matching: Matching) -> set[tuple]:
+    """Align a document's chains, strongest first, but for those deep inside a passage found."""
+    chains = []
+    for each in ranges_with_chains:
+        source = each["excerpt"].split()
+        packed = np.frombuffer(each["matches"], np.int32).reshape(-1, 4).tolist()
+        for _, own in groupby(packed, itemgetter(0)):
+            chain = [Match._make(values[1:]) for values in own]
+            strength = sum(match.words for match in chain)
+            chains.append((-strength, each["source_id"], each["low"], chain, source))
+
+    found, is_cut, waiting = set(), bytearray(len(words)), sorted(chains)
+    # A chain whose own words are already cut waits until the others have had their turn.
+    for margin in (0, matching.min_words):
+        chains, waiting = waiting, []
+        for entry in chains:
+            _, source_id, low, chain, source = entry
+            near = max(0, chain[0].start - margin), chain[-1].start + chain[-1].words + margin
+            if is_cut.find(0, *near) < 0:
+                waiting.append(entry)
+                continue
+            for start, end, *in_source, edits in align_chain(chain, words, source, matching):
+                found.add((start, end, source_id, *[low + at for at in in_source], edits))
+                is_cut[start:end] = b"\1" * (end - start)
+    return found
+
+
+def _cut_document(data: bytes, chains: list[dict] | None, matching: Matching) -> tuple:
+    """The number of words removed, the passages that each remove some, and the rest of the text."""
+    found = _passages(data.split(), chains, matching) if chains else ()
     passages, kept, rest, reached, removed = [], [], data, 0, 0
     for passage in sorted(found, key=lambda passage: (passage[0], -passage[1], passage[2:])):
         start, end = max(passage[0], reached), passage[1]
@@ -245,13 +279,7 @@ def _cut_document(doc_id: int, text: str, chains: list[dict] | None, matching: M
             rest, reached = _after_words(from_start, end - start), end
             removed += end - start
             passages.append(passage)
-    return {
-        "doc_id": doc_id,
-        "n_words": len(words),
-        "removed_words": removed,
-        "passages": passages,
-        "text": b"".join([*kept, rest]),
-    }
+    return removed, passages, b"".join([*kept, rest])
 
 
 def _after_words(data: bytes, count: int) -> bytes:
