@@ -6,6 +6,7 @@ within the class. Windows overlap, and each scores only its last ``stride`` piec
 is scored once and with context before it.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
@@ -14,8 +15,9 @@ from numpy.lib.stride_tricks import sliding_window_view
 
 from regionflow.llm.arrays import Ragged, ranges
 
-# Scores are cut off here, so that their exponentials are finite in single precision.
-_LARGEST_SCORE = 30
+# Exponentials are taken as the cheaper powers of two, and cut off to fit single precision.
+_LOG2_E = math.log2(math.e)
+_LARGEST_SCORE = 30 * _LOG2_E
 
 
 @dataclass(frozen=True)
@@ -139,32 +141,35 @@ class Network:
         own = states[:, -stride:].reshape(-1, width)
         # With one head the key matrix folds into the query matrix, so states are their own keys.
         queries = (own @ query).reshape(-1, stride, width)
-        attention = _exponential(queries @ states.transpose(0, 2, 1))
+        # Small products are several times faster if their right side is contiguous, and a product
+        # with the identity is the quickest way to make it so.
+        keys = states.transpose(0, 2, 1) @ np.eye(width, dtype=states.dtype)
+        attention = _power_of_two((queries * _LOG2_E) @ keys)
         attention *= self.causal
         attention /= self._row_sums(attention)
         attended = (attention @ states).reshape(-1, width)
         hidden = attended @ value
         hidden += own
-        logits = output @ hidden.T
-        logits += bias[:, None]
-        odds = _exponential(logits)
-        totals = odds.sum(axis=0)
-        chosen = self.model.piece_class[targets] * len(targets) + np.arange(len(targets))
-        self.kept = states, own, queries, attention, attended, hidden, odds, totals, chosen
+        logits = hidden.reshape(queries.shape) @ (output.T * _LOG2_E).copy()
+        logits += np.tile(bias * _LOG2_E, (stride, 1))
+        odds = _power_of_two(logits).reshape(len(targets), -1)
+        totals = odds @ np.ones_like(bias)
+        chosen = np.arange(0, odds.size, len(bias)) + self.model.piece_class.take(targets)
+        self.kept = states, keys, own, queries, attention, attended, hidden, odds, totals, chosen
         return np.log(odds.take(chosen) / totals) * is_text
 
     def backward(self, inputs: np.ndarray, is_text: np.ndarray) -> None:
         """Set ``gradient`` to that of the last forward pass's negative log probability."""
-        states, own, queries, attention, attended, hidden, errors, totals, chosen = self.kept
+        states, keys, own, queries, attention, attended, hidden, errors, totals, chosen = self.kept
         _, _, query, value, output, _ = self.layers
         of_embeddings, of_positions, of_query, of_value, of_output, of_bias = self.slopes
-        errors *= is_text / totals
+        errors *= (is_text / totals)[:, None]
         errors.ravel()[chosen] -= is_text
-        of_output[:], of_bias[:] = errors @ hidden, errors @ is_text
-        of_hidden = errors.T @ output
+        of_output[:], of_bias[:] = (hidden.T @ errors).T, is_text @ errors
+        of_hidden = errors @ output
         of_value[:] = attended.T @ of_hidden
         of_attended = (of_hidden @ value.T.copy()).reshape(queries.shape)
-        of_scores = of_attended @ states.transpose(0, 2, 1)
+        of_scores = of_attended @ keys
         of_scores -= self._row_sums(of_scores * attention)
         of_scores *= attention
         of_queries = (of_scores @ states).reshape(own.shape)
@@ -199,8 +204,10 @@ class Network:
         return (values.reshape(-1, len(self.ones)) @ self.ones).reshape(values.shape)
 
 
-def _exponential(scores: np.ndarray) -> np.ndarray:
-    return np.exp(scores.clip(-_LARGEST_SCORE, _LARGEST_SCORE, out=scores), out=scores)
+def _power_of_two(scores: np.ndarray) -> np.ndarray:
+    if max(scores.max(), -scores.min()) > _LARGEST_SCORE:
+        scores.clip(-_LARGEST_SCORE, _LARGEST_SCORE, out=scores)
+    return np.exp2(scores, out=scores)
 
 
 def _descend(weights: np.ndarray, gradient: np.ndarray, square: np.ndarray, rate: float) -> None:

@@ -23,6 +23,7 @@ from regionflow.llm.attention import Architecture, AttentionModel, Network
 from regionflow.llm.columns import commonest, id_and_text
 from regionflow.llm.pieces import MARK
 from regionflow.operators.skew import lookup
+from regionflow.session import left_unset, temporary_settings
 from regionflow.workspace import materialize
 
 # For each phase of training: its share of the documents, in parts, and its learning rate.
@@ -33,6 +34,8 @@ COMMON_WORDS = 2**18
 _END = " "
 _COMMON_WORD_BYTES = 64
 _WORD_SLICE_BYTES = 8 * 2**20
+# A batch is held outside the heap and again by the worker, so it is no larger than a slice.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(_WORD_SLICE_BYTES)}
 _SPELLED_WORDS = 2**18
 # Changes are summed as whole multiples of this, so that the order of the sum does not matter.
 _CHANGE_UNIT = 2**-10
@@ -60,10 +63,11 @@ def score_language(
     """
     texts = id_and_text(docs, held_out=held_out.eqNullSafe(True))
     texts = texts.withColumn("text", F.make_valid_utf8("text"))
-    counts = materialize(count_words(texts.where(~F.col("held_out"))))
+    with temporary_settings(docs.sparkSession, left_unset(docs.sparkSession, _SMALL_BATCHES)):
+        counts = materialize(count_words(texts.where(~F.col("held_out"))))
+        short = counts.where(F.octet_length("word") <= _COMMON_WORD_BYTES)
+        encoded = materialize(_encode(texts, tokenizer, commonest(short, common_words)))
     tokens, distinct = counts.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
-    common = commonest(counts.where(F.octet_length("word") <= _COMMON_WORD_BYTES), common_words)
-    encoded = materialize(_encode(texts, tokenizer, common))
     model = train(encoded.where(~F.col("held_out")), tokenizer, shape)
 
     rare = (
