@@ -7,8 +7,9 @@ planner a measured size to choose joins by.
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 from weakref import WeakKeyDictionary
 
@@ -18,7 +19,8 @@ from regionflow.filesystem import make_temporary_folder, remove_temporary_folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_STORED_AT: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_STORED_AT: WeakKeyDictionary[DataFrame, list[str]] = WeakKeyDictionary()
+_TABLES_OF_STEP: ContextVar[list[DataFrame]] = ContextVar("tables_of_step")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -43,9 +45,28 @@ def materialize(frame: DataFrame, partition_by: str | None = None) -> DataFrame:
     spark = frame.sparkSession
     path = make_temporary_folder(spark, _own_folder(spark))
     frame.write.parquet(path, mode="append", partitionBy=partition_by)
-    stored = spark.read.schema(frame.schema).parquet(path)
-    _STORED_AT[stored] = path
-    return stored
+    return _record(spark.read.schema(frame.schema).parquet(path), [path])
+
+
+def materialize_step(step: Callable[..., DataFrame], *arguments: Any) -> DataFrame:
+    """:func:`materialize` the result of a call, and free every table that it stored on the way.
+
+    They are freed if the call fails, too.
+    """
+    made: list[DataFrame] = []
+    outer = _TABLES_OF_STEP.set(made)
+    try:
+        stored = materialize(step(*arguments))
+        paths = _STORED_AT.pop(stored)
+    finally:
+        _TABLES_OF_STEP.reset(outer)
+        release(*made)
+    return _record(stored, paths)
+
+
+def backed_by(view: DataFrame, *tables: DataFrame) -> DataFrame:
+    """Hand stored ``tables`` over to a ``view`` of them, so that releasing it frees them."""
+    return _record(view, [path for table in tables for path in _STORED_AT.pop(table)])
 
 
 def materialize_and_measure(frame: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
@@ -58,7 +79,7 @@ def materialize_and_measure(frame: DataFrame, measure: Column) -> tuple[DataFram
 def release(*frames: DataFrame) -> None:
     """Free the tables of those ``frames`` that :func:`materialize` returned; others are left be."""
     for frame in frames:
-        if path := _STORED_AT.pop(frame, None):
+        for path in _STORED_AT.pop(frame, ()):
             remove_temporary_folder(frame.sparkSession, path)
 
 
@@ -72,5 +93,11 @@ def scratch_folder(spark: SparkSession) -> Iterator[str]:
         remove_temporary_folder(spark, path)
 
 
+def _record(frame: DataFrame, paths: list[str]) -> DataFrame:
+    _STORED_AT[frame] = paths
+    _TABLES_OF_STEP.get([]).append(frame)
+    return frame
+
+
 def _own_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark).rstrip('/')}/regionflow"

@@ -11,8 +11,16 @@ from regionflow.operators import ads, census, flows, postings, publishing, towns
 from regionflow.schemas import MOVES
 from regionflow.session import left_unset, temporary_settings
 from regionflow.sources.tables import Tables
-from regionflow.workspace import CHECKPOINT_SETTING, materialize_and_measure, release, shared_folder
-from tests.support import plan_of
+from regionflow.workspace import (
+    CHECKPOINT_SETTING,
+    backed_by,
+    materialize,
+    materialize_and_measure,
+    materialize_step,
+    release,
+    shared_folder,
+)
+from tests.support import plan_of, rows
 
 
 @pytest.fixture
@@ -34,6 +42,43 @@ def test_only_intermediate_tables_are_released(spark, tables):
     assert not any(path_exists(spark, file) for file in stored.inputFiles())
 
 
+def is_stored(table) -> bool:
+    return any(path_exists(table.sparkSession, file) for file in table.inputFiles())
+
+
+def test_a_step_frees_its_working_tables_and_keeps_its_input_and_result(spark):
+    given, working = materialize(spark.range(3)), []
+
+    def doubled(numbers):
+        working.append(materialize(numbers))
+        return working[-1].select((2 * F.col("id")).alias("id"))
+
+    def quadrupled(numbers):
+        working.append(materialize_step(doubled, numbers))
+        return doubled(working[-1])
+
+    assert rows(materialize_step(quadrupled, given)) == [(0,), (4,), (8,)]
+    assert [is_stored(table) for table in [given, *working]] == [True, False, False, False]
+
+
+def test_a_step_that_fails_frees_its_working_tables(spark):
+    working = []
+
+    def failing():
+        working.append(materialize(spark.range(3)))
+        raise LookupError
+
+    with pytest.raises(LookupError):
+        materialize_step(failing)
+    assert not is_stored(*working)
+
+
+def test_releasing_a_view_frees_the_tables_behind_it(spark):
+    first, second = materialize(spark.range(2)), materialize(spark.range(3))
+    release(backed_by(first.union(second), first, second))
+    assert not is_stored(first) and not is_stored(second)
+
+
 def test_a_cluster_has_to_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
