@@ -23,6 +23,7 @@ from regionflow.functions.measures import is_work_reason
 from regionflow.operators.frames import evaluate_once, rename_roles, spread_by, tag_rows
 from regionflow.operators.skew import lookup
 from regionflow.schemas import HEAD_COUNTS, MOVES, REQUIRED_MOVE_COLUMNS
+from regionflow.workspace import backed_by, materialize, materialize_and_measure
 
 # A file's verdict is the first of these that applies. It is malformed if a quote is never closed
 # or a record is longer than the header.
@@ -31,6 +32,8 @@ VERDICTS = ("empty", "malformed", "duplicate_header", "missing_column", "bad_per
 # The records of a larger file are spread over all tasks before their fields are read.
 LARGE_FILE_BYTES = 4 * 2**20
 
+_UNREAD_LINE = ("header", "width", "places", "file_finding", "number", "line")
+
 
 def normalize_headers(rows: DataFrame) -> DataFrame:
     """Trim and lower-case the column names, then turn each space into an underscore."""
@@ -53,31 +56,27 @@ def census_lines(files: DataFrame, large_file_bytes: int = LARGE_FILE_BYTES) ->
     ``finding`` is the position in :data:`VERDICTS` of the worst thing that the row shows, and
     ``is_work`` marks the records to load: those with a work reason, or all if a file gives none.
     """
-    is_large = F.zeroifnull(F.octet_length("content")) > large_file_bytes
+    is_large = _is_larger(large_file_bytes)
     large = spread_by(_split_into_lines(files.where(is_large)), "file_id", "number")
-    lines = _split_into_lines(files.where(~is_large)).unionByName(large)
+    return _read_fields(_split_into_lines(files.where(~is_large)).unionByName(large))
 
-    cells = {name: unquoted(F.get("fields", F.col("places")[name])) for name in MOVES.names}
-    values = (
-        lines.withColumns({"fields": csv_fields("line"), "is_record": F.zeroifnull("number") > 0})
-        .withColumns(cells)
-        .withColumns({name: null_if_missing(name) for name in MOVES.names})
-        .withColumn("states_persons", F.col("is_record") & F.isnotnull("persons"))
-        .withColumns({name: whole_number(name) for name in HEAD_COUNTS})
-    )
-    line_finding = _first_finding(
-        malformed=F.array_size("fields") > F.col("width"),
-        bad_persons=F.col("states_persons") & F.isnull("persons"),
-    )
-    for_work = F.isnull("places.reason_for_migration") | is_work_reason("reason_for_migration")
-    return values.select(
-        "file_id",
-        F.when(~F.col("is_record"), F.col("header")).alias("header"),
-        F.least("file_finding", line_finding).alias("finding"),
-        "is_record",
-        (F.col("is_record") & for_work).alias("is_work"),
-        *MOVES.names,
-    )
+
+def stored_census_lines(files: DataFrame, large_file_bytes: int = LARGE_FILE_BYTES) -> DataFrame:
+    """:func:`census_lines` as a stored table, from a single scan of ``files``.
+
+    That scan reads the records of small files. It stores those of large ones as text, for all tasks
+    to read afterwards.
+    """
+    lines = _split_into_lines(files, is_large=_is_larger(large_file_bytes))
+    lines = lines.withColumn("unread", F.when(F.col("is_large"), F.struct(*_UNREAD_LINE)))
+    lines = lines.withColumn("line", F.when(~F.col("is_large"), F.col("line")))
+    stored, unread = materialize_and_measure(_read_fields(lines, "unread"), F.count("unread"))
+    small = stored.where("unread IS NULL").drop("unread")
+    if not unread:
+        return backed_by(small, stored)
+    waiting = stored.where("unread IS NOT NULL").select("file_id", "unread.*")
+    large = materialize(_read_fields(spread_by(waiting, "file_id", "number")))
+    return backed_by(small.unionByName(large), stored, large)
 
 
 def census_verdicts(lines: DataFrame) -> DataFrame:
@@ -108,9 +107,14 @@ def census_moves(lines: DataFrame, rejected: DataFrame) -> DataFrame:
     return lookup(moves, rejected.select("file_id"), ["file_id"], "left_anti")
 
 
-def _split_into_lines(files: DataFrame) -> DataFrame:
-    """The text of each ``line`` by ``number``, beside what its file's header says."""
-    texts = files.select("file_id", without_byte_order_mark("content").alias("text"))
+def _is_larger(size: int) -> Column:
+    return F.zeroifnull(F.octet_length("content")) > size
+
+
+def _split_into_lines(files: DataFrame, **of_file: Column) -> DataFrame:
+    """The text of each ``line`` by ``number``, beside what its header says and ``of_file``."""
+    text = without_byte_order_mark("content").alias("text")
+    texts = files.withColumns(of_file).select("file_id", *of_file, text)
     split = evaluate_once(texts, lines=csv_records("text"), closed=quotes_are_closed("text"))
     names = F.transform(csv_fields(F.get("lines", 0)), lambda name: normalized_name(unquoted(name)))
 
@@ -129,7 +133,33 @@ def _split_into_lines(files: DataFrame) -> DataFrame:
         file_finding=file_finding,
     )
     line = F.posexplode_outer("lines").alias("number", "line")
-    return described.select("file_id", "header", "width", "places", "file_finding", line)
+    return described.select("file_id", *of_file, "header", "width", "places", "file_finding", line)
+
+
+def _read_fields(lines: DataFrame, *carried: str) -> DataFrame:
+    """The typed row of each line, with its ``carried`` columns."""
+    cells = {name: unquoted(F.get("fields", F.col("places")[name])) for name in MOVES.names}
+    values = (
+        lines.withColumns({"fields": csv_fields("line"), "is_record": F.zeroifnull("number") > 0})
+        .withColumns(cells)
+        .withColumns({name: null_if_missing(name) for name in MOVES.names})
+        .withColumn("states_persons", F.col("is_record") & F.isnotnull("persons"))
+        .withColumns({name: whole_number(name) for name in HEAD_COUNTS})
+    )
+    line_finding = _first_finding(
+        malformed=F.array_size("fields") > F.col("width"),
+        bad_persons=F.col("states_persons") & F.isnull("persons"),
+    )
+    for_work = F.isnull("places.reason_for_migration") | is_work_reason("reason_for_migration")
+    return values.select(
+        "file_id",
+        F.when(~F.col("is_record"), F.col("header")).alias("header"),
+        F.least("file_finding", line_finding).alias("finding"),
+        "is_record",
+        (F.col("is_record") & for_work).alias("is_work"),
+        *MOVES.names,
+        *carried,
+    )
 
 
 def _place_in_header(name: str) -> Column:

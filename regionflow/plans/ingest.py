@@ -4,7 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from regionflow.analytics.census_quality import check_records, summarize_checks
-from regionflow.operators.census import census_lines, census_moves, census_verdicts, rejected_files
+from regionflow.operators.census import (
+    census_moves,
+    census_verdicts,
+    rejected_files,
+    stored_census_lines,
+)
+from regionflow.operators.frames import in_range_of
 from regionflow.operators.postings import (
     explode_results,
     failed_pages,
@@ -39,9 +45,11 @@ def load_census(files: DataFrame, out_dir: str) -> DataFrame:
     """The work moves of the usable census files.
 
     The other files go to ``rejected_files`` with their reason and content, to be mended there.
+    The files are scanned once, and that content is then fetched from the range of rejected ids.
     """
-    lines = materialize(census_lines(files))
-    rejected = files.join(rejected_files(census_verdicts(lines)), "file_id")
+    lines = stored_census_lines(files)
+    reasons = materialize(rejected_files(census_verdicts(lines)))
+    rejected = in_range_of(files, reasons, "file_id").join(reasons, "file_id")
     return census_moves(lines, write_table(rejected, f"{out_dir}/rejected_files"))
 
 

@@ -152,7 +152,7 @@ def source_choice(inputs: RunInputs) -> DataFrame:
 def _resolve_sources(inputs: RunInputs) -> tuple[DataFrame, DataFrame]:
     """The runs with their file's ``verdict``, and the work moves, both with a ``census_key``."""
     used = inputs.runs.select("file_id").distinct()
-    lines = materialize(census.census_lines(inputs.census_files.join(used, "file_id", "left_semi")))
+    lines = census.stored_census_lines(inputs.census_files.join(used, "file_id", "left_semi"))
     verdicts = materialize(census.census_verdicts(lines))
 
     file_key, has_file = F.col("file_id").cast("string"), F.isnotnull("verdict")

@@ -15,7 +15,7 @@ from regionflow.sources.census_table import UnusableCensusError, load_migration,
 from regionflow.sources.fallback import MissingSourceError
 from regionflow.sources.tables import Tables
 from tests.awkward import CENSUS_FILES, HEADER
-from tests.support import frame, records, rows
+from tests.support import counting_scans, frame, records, rows
 
 
 @pytest.fixture
@@ -28,7 +28,8 @@ def census_file(tmp_path):
     return write
 
 
-def test_what_python_writes_as_csv_reads_back_exactly(spark):
+@pytest.mark.parametrize("lines_of", [census.census_lines, census.stored_census_lines])
+def test_what_python_writes_as_csv_reads_back_exactly(spark, lines_of):
     draw = random.Random(1)
     files, expected = [], []
     for file_id in range(30):
@@ -48,7 +49,7 @@ def test_what_python_writes_as_csv_reads_back_exactly(spark):
         files.append({"file_id": file_id, "received_at": datetime.min, "content": text.getvalue()})
 
     # About half of the files count as large and have their records spread.
-    lines = census.census_lines(frame(spark, "census_files", files), large_file_bytes=500)
+    lines = lines_of(frame(spark, "census_files", files), large_file_bytes=500)
     rejected = census.rejected_files(census.census_verdicts(lines))
     assert rows(census.census_moves(lines, rejected)) == sorted(expected)
 
@@ -62,6 +63,15 @@ def test_unusable_files_are_quarantined_with_their_reason(spark, awkward, out_di
     assert moves.where("file_id >= 6").isEmpty()
 
 
+@pytest.mark.parametrize("large_file_bytes", [-1, 80, census.LARGE_FILE_BYTES])
+def test_storing_the_lines_takes_one_scan_of_files_of_any_size(spark, awkward, large_file_bytes):
+    given = Tables(spark, awkward.path)["census_files"]
+    files, scans = counting_scans(given)
+    lines = census.stored_census_lines(files, large_file_bytes)
+    assert rows(lines) == rows(census.census_lines(given))
+    assert scans() == 1
+
+
 def test_a_long_quoted_file_is_read_whole(spark):
     content = f'{HEADER}\n"{'"",' * 50_000}",B,1\n' + '"A","B","2"\n' * 50_000
     files = frame(spark, "census_files", [{"file_id": 1, "content": content}])
