@@ -8,7 +8,10 @@ from pathlib import Path
 from urllib.parse import parse_qsl, urlsplit
 
 import pytest
+from pyspark.errors import SparkRuntimeException
+from pyspark.sql import functions as F
 
+from regionflow.functions.json_values import is_json_object
 from regionflow.operators.postings import load_postings, union_postings
 from regionflow.plans.ingest import ingest_postings
 from regionflow.plans.refresh import RunInputs, fetch_and_refresh
@@ -155,6 +158,17 @@ def test_a_page_with_an_enormous_text_is_not_called_damaged(spark):
     assert rows(load_postings(pages).select("state", "title")) == [("A", "Clerk")]
 
 
+def test_a_document_too_large_to_hold_is_an_error_unless_it_is_damaged(spark):
+    def is_readable(ending: str) -> bool:
+        filler = F.repeat(F.lit("x"), (F.col("id") + 129 * 2**20).cast("int"))
+        text = F.concat(F.lit('{"description": "'), filler, F.lit(ending))
+        return spark.range(1).select(is_json_object(text)).first()[0]
+
+    assert not is_readable('"')
+    with pytest.raises(SparkRuntimeException, match="too large to be read"):
+        is_readable('"}')
+
+
 def test_both_credentials_are_needed(monkeypatch):
     monkeypatch.setenv(CREDENTIALS["app_id"], SECRETS["app_id"])
     monkeypatch.setenv(CREDENTIALS["app_key"], "")
