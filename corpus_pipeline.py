@@ -2,7 +2,8 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of tables.
 :func:`run` writes each stage's result as Parquet in the shared checkpoint folder and hands the next
-stage what it reads back, so a lost executor costs part of one stage at most.
+stage what it reads back, so a lost executor costs part of one stage at most. A stage's input and
+working tables are then freed, so the folder never holds more than one stage needs.
 
 All stages but the last return their input's columns unchanged, whatever their names. A null text
 counts as empty and leaves at the mixing, since it has no words. A null source is a source, and a
@@ -19,7 +20,7 @@ from regionflow.llm.pieces import encode_pieces
 from regionflow.llm.queries import STANDARD_MIX, standard_pieces, standard_toxicity_model
 from regionflow.llm.toxicity import drop_toxic
 from regionflow.sources.tables import Tables
-from regionflow.workspace import materialize, release
+from regionflow.workspace import materialize_step, release
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,6 +61,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The token ids of the folder's ``documents`` after all stages."""
     docs = Tables(spark, sf_dir)["documents"]
     for _, stage in STAGES:
-        given, docs = docs, materialize(stage(spark, docs, sf_dir))
+        given, docs = docs, materialize_step(stage, spark, docs, sf_dir)
         release(given)
     return docs
