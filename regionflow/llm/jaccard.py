@@ -26,7 +26,7 @@ from regionflow.llm.shingles import Similarity
 from regionflow.llm.tiles import compare_in_tiles
 from regionflow.network.graphs import connected_components
 from regionflow.operators.skew import lookup
-from regionflow.workspace import materialize
+from regionflow.workspace import materialize, materialize_step, release
 
 # A shingle is frequent if this many documents have it within this much text.
 _FREQUENT_DOCUMENTS = 3
@@ -67,10 +67,22 @@ def _row_key() -> Column:
 
 
 def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    sets = _stored_sets(id_and_text(docs, key=_row_key()), similarity)
+    sets = materialize_step(_described_sets, id_and_text(docs, key=_row_key()), similarity)
+    can_link = sets.where("digest IS NOT NULL")
+    members = materialize_step(_classes_with_groups, can_link, similarity)
+    names = members.groupBy("group").agg(F.min("name").alias("name"), F.sum("copies").alias("size"))
+    named = lookup(members.drop("name"), names, ["group"])
+    own = ["doc_id", "key", "n_shingles"]
+    candidates = lookup(can_link, named, ["digest"])
+    alone = sets.where("digest IS NULL").select(*own, "doc_id", "key", F.lit(1), F.lit(0))
+    both = candidates.select(*own, "name.doc_id", "name.key", "size", "n_links").union(alone)
+    return both.toDF(*own, "component_id", "component_key", "component_size", "n_links")
+
+
+def _classes_with_groups(sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """For each class of equal sets: its ``name``, its ``copies``, its ``group`` and its links."""
     classes = materialize(
-        sets.where("digest IS NOT NULL")
-        .groupBy("digest", "n_shingles")
+        sets.groupBy("digest", "n_shingles")
         .agg(
             F.min(F.struct("node", "hubs")).alias("first"),
             F.min(F.struct(F.isnull("doc_id"), "doc_id", "key")).alias("name"),
@@ -78,24 +90,14 @@ def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
         )
         .select("digest", "n_shingles", "first.*", "name", "copies")
     )
-    texts = sets.where("digest IS NOT NULL").select("node", "hubs", "text")
-    linked = materialize(compare_in_tiles(classes, texts, similarity))
-    members = materialize(
-        classes.join(_components(linked), "node", "left").select(
-            "digest",
-            "name",
-            "copies",
-            F.coalesce("group", "node").alias("group"),
-            (F.zeroifnull("links") + F.col("copies") - 1).alias("n_links"),
-        )
+    linked = materialize(compare_in_tiles(classes, sets.select("node", "hubs", "text"), similarity))
+    return classes.join(_components(linked), "node", "left").select(
+        "digest",
+        "name",
+        "copies",
+        F.coalesce("group", "node").alias("group"),
+        (F.zeroifnull("links") + F.col("copies") - 1).alias("n_links"),
     )
-    names = members.groupBy("group").agg(F.min("name").alias("name"), F.sum("copies").alias("size"))
-    named = lookup(members.drop("name"), names, ["group"])
-    own = ["doc_id", "key", "n_shingles"]
-    candidates = lookup(sets.where("digest IS NOT NULL"), named, ["digest"])
-    alone = sets.where("digest IS NULL").select(*own, "doc_id", "key", F.lit(1), F.lit(0))
-    both = candidates.select(*own, "name.doc_id", "name.key", "size", "n_links").union(alone)
-    return both.toDF(*own, "component_id", "component_key", "component_size", "n_links")
 
 
 def _components(linked: DataFrame) -> DataFrame:
@@ -163,7 +165,7 @@ def _rare_hubs(texts: DataFrame, frequent: _Frequent, similarity: Similarity) ->
     )
 
 
-def _stored_sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
+def _described_sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Each row as a ``node``. Only one with ``hubs`` can link and keeps its text and a digest."""
     frequent = _frequent_shingles(texts, similarity)
 
@@ -188,7 +190,7 @@ def _stored_sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
         digest binary, text string"""
     with_hubs = texts.join(materialize(_rare_hubs(texts, frequent, similarity)), "key", "left")
     described = with_hubs.mapInArrow(describe, schema)
-    return materialize(described.withColumn("node", F.monotonically_increasing_id()))
+    return described.withColumn("node", F.monotonically_increasing_id())
 
 
 def _hubs(sets: Ragged, rare_hubs: Ragged, frequent: _Frequent, similarity: Similarity) -> pa.Array:

@@ -23,7 +23,7 @@ from regionflow.functions.basics import total
 from regionflow.llm.arrays import HashIndex, Ragged, Words, distinct_per_row, slices
 from regionflow.llm.columns import id_and_text, text_or_empty
 from regionflow.llm.shingles import Similarity
-from regionflow.workspace import materialize, release
+from regionflow.workspace import materialize, materialize_step, release
 
 THRESHOLD = 0.3
 
@@ -109,7 +109,7 @@ def fit_toxicity(
     Rows without an id are not sampled, and of rows that share one the greatest text is. With no
     confirmed text or no telling term the model gives every text the score ``prior``.
     """
-    drawn = _sample(id_and_text(docs), confirmed.select("doc_id"), training)
+    drawn = materialize_step(_sample, id_and_text(docs), confirmed.select("doc_id"), training)
     sample = materialize(_without_large_families(drawn))
     (all_positives, all_unlabelled), (positives, unlabelled) = _roles(drawn), _roles(sample)
     release(drawn)
@@ -180,7 +180,7 @@ def _sample(texts: DataFrame, confirmed: DataFrame, training: Training) -> DataF
     drawn = drawn.union(draw(ids, training.max_unlabelled, "unlabelled"))
     flags = [F.bool_or(F.col("role") == role).alias(role) for role in ("positive", "unlabelled")]
     # Both draws are bounded, so their ids go to the texts and only sampled texts move.
-    return materialize(
+    return (
         texts.join(F.broadcast(drawn.groupBy("doc_id").agg(*flags)), "doc_id")
         .groupBy("doc_id", "positive", "unlabelled")
         .agg(F.make_valid_utf8(F.max("text")).alias("text"))

@@ -42,8 +42,9 @@ def test_neither_hot_near_copies_nor_a_hot_template_are_compared_in_pairs(spark,
     tile_seats, seats = tiles._tile_seats, []
 
     def counting(*arguments):
-        seats.append(tile_seats(*arguments))
-        return seats[-1]
+        taken = tile_seats(*arguments)
+        seats.append(taken.count())
+        return taken
 
     monkeypatch.setattr(tiles, "_tile_seats", counting)
     shared, template = (" ".join(prose(seed, 40)) for seed in (8, 9))
@@ -53,7 +54,7 @@ def test_neither_hot_near_copies_nor_a_hot_template_are_compared_in_pairs(spark,
     given = records(docs)
     staying = [given[8], *given[:7], given[9], *given[-len(pages) :]]
     assert records(drop_near_copies(docs).orderBy("doc_id")) == staying
-    assert seats[0].isEmpty()
+    assert seats == [0]
 
 
 def test_an_empty_table_gives_no_rows(spark):

@@ -5,9 +5,10 @@ from collections import Counter
 import pyarrow.parquet as pq
 
 import corpus_pipeline
+from regionflow.filesystem import find_paths
 from regionflow.llm.shingles import Similarity
 from regionflow.sources.tables import Tables
-from regionflow.workspace import materialize
+from regionflow.workspace import materialize, shared_folder
 from tests.llm.support import ODD_DOCUMENTS, all_pairs, corpus, words_in
 from tests.support import records, rows
 
@@ -40,6 +41,14 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, sample):
     assert Counter(row["doc_id"] for row in encoded if row["round_trips"]) == copies
 
 
+def test_a_run_leaves_only_its_result_in_the_shared_folder(spark, sample):
+    tables = f"{shared_folder(spark)}/*/*"
+    before = set(find_paths(spark, tables))
+    result = corpus_pipeline.run(spark, sample.path)
+    assert len(set(find_paths(spark, tables)) - before) == 1
+    assert result.where("round_trips").count() == result.count() > 0
+
+
 def test_no_documents_give_no_rows(spark, sample, tmp_path):
     for name in ("documents.parquet", "labels.parquet"):
         pq.write_table(pq.read_table(sample.folder / name).slice(0, 0), tmp_path / name)
