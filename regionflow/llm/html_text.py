@@ -9,6 +9,7 @@ import re
 from collections import defaultdict
 from collections.abc import Iterator
 from itertools import pairwise
+from string import ascii_lowercase
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -38,6 +39,10 @@ _WHITE_SPACE = re.compile(r"[\t\n\f\r][ \t\n\f\r]*| [ \t\n\f\r]+")
 _LINE_END = re.compile(r"\r\n?|\n")
 _NUMBER = re.compile(r"\s*(-?[0-9]{1,9})")
 
+# The signs of Roman numerals, and their values.
+_ROMAN_SIGNS = "m cm d cd c xc l xl x ix v iv i".split()
+_ROMAN_VALUES = (1000, 900, 500, 400, 100, 90, 50, 40, 10, 9, 5, 4, 1)
+
 
 def extract_text(pages: DataFrame, keep: tuple[str, ...] = ("page_id", "url")) -> DataFrame:
     """The columns ``keep`` and the visible ``text`` of each page's ``html``, without a shuffle.
@@ -67,6 +72,29 @@ def _lines_of(nodes: list, verbatim: bool = False, in_item: bool = False) -> lis
     return ["".join(parts).rstrip(" ") for parts in flow.lines]
 
 
+class _Numbering:
+    """The labels of an ordered list, which may count down and in letters or Roman numerals."""
+
+    def __init__(self, ordered: Element) -> None:
+        self.style = ordered.attributes.get("type", "1")
+        self.step = -1 if "reversed" in ordered.attributes else 1
+        items = sum(isinstance(node, Element) and node.tag == "li" for node in ordered.children)
+        self.number = _number(ordered, "start", items if self.step < 0 else 1)
+
+    def label(self, item: Element) -> str:
+        number, signs = _number(item, "value", self.number), ""
+        self.number = number + self.step
+        if self.style in ("a", "A"):
+            while number > 0:
+                number, letter = divmod(number - 1, len(ascii_lowercase))
+                signs = ascii_lowercase[letter] + signs
+        elif self.style in ("i", "I") and 0 < number < 4000:
+            for sign, value in zip(_ROMAN_SIGNS, _ROMAN_VALUES, strict=True):
+                times, number = divmod(number, value)
+                signs += sign * times
+        return (signs.upper() if self.style.isupper() else signs) or str(number)
+
+
 class _Flow:
     """Lines being filled. Breaks wait for text, so margins collapse and none is left at an end."""
 
@@ -74,7 +102,7 @@ class _Flow:
         self.lines: list[list[str]] = []
         self.breaks = 1
         self.in_item = in_item
-        self.number: int | None = None
+        self.numbering: _Numbering | None = None
 
     def add_nodes(self, nodes: list, verbatim: bool) -> None:
         for node in nodes:
@@ -99,9 +127,9 @@ class _Flow:
         elif tag == "table":
             self._add_table(element, verbatim)
         elif tag in LISTS:
-            outer, self.number = self.number, _number(element, "start", 1) if tag == "ol" else None
+            outer, self.numbering = self.numbering, _Numbering(element) if tag == "ol" else None
             self.add_nodes(element.children, verbatim)
-            self.number = outer
+            self.numbering = outer
         elif tag in ("li", "dd", "blockquote"):
             self._add_indented(element, verbatim)
         else:
@@ -110,9 +138,8 @@ class _Flow:
 
     def _add_indented(self, element: Element, verbatim: bool) -> None:
         marker = "- " if element.tag == "li" else "  "
-        if element.tag == "li" and self.number is not None:
-            number = _number(element, "value", self.number)
-            marker, self.number = f"{number}. ", number + 1
+        if element.tag == "li" and self.numbering:
+            marker = f"{self.numbering.label(element)}. "
         if lines := _lines_of(element.children, verbatim, in_item=element.tag == "li"):
             indent = " " * len(marker)
             self._add_lines([marker + lines[0], *[line and indent + line for line in lines[1:]]])

@@ -5,6 +5,9 @@ from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from html import unescape
+from itertools import pairwise
+
+from regionflow.llm.html_styles import StyleSheet
 
 # Element categories of the HTML standard's parsing and rendering sections.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -53,6 +56,7 @@ _MARKUP = re.compile(
 _RAW_END = {tag: re.compile(rf"</{tag}[\s/>]|\Z", re.IGNORECASE) for tag in RAW_TEXT}
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _DECLARATION = re.compile(r"(?:^|;)\s*(display|visibility)\s*:\s*(\w+)")
+_DISPLAY_NONE = re.compile(r"display\s*+:\s*+none")
 _IS_VISIBLE = {"visible": True, "hidden": False, "collapse": False}
 _LONG_NUMBER = re.compile(r"&#0*(\d{1,8})\d*")
 
@@ -75,8 +79,9 @@ class Element:
 
 def build_tree(html: str) -> Element:
     """The shown content of a page. Any text is accepted, however broken its markup."""
-    builder = _TreeBuilder()
-    for kind, value, attributes in _tokens(html.removeprefix("\N{BOM}").replace("\0", "")):
+    html = html.removeprefix("\N{BOM}").replace("\0", "")
+    builder = _TreeBuilder(_style_sheet(html))
+    for kind, value, attributes in _tokens(html):
         if kind == "text":
             builder.add_text(value)
         elif value in _FRAME:
@@ -111,13 +116,31 @@ def _decoded(text: str) -> str:
     return unescape(_LONG_NUMBER.sub(r"&#\1", text)) if "&" in text else text
 
 
-def _child_of(parent: Element, tag: str, attributes: dict[str, str]) -> Element:
+def _attributes(source: str) -> dict[str, str]:
+    """The attributes of a start tag; of a repeated one the first counts."""
+    return {name.lower(): "".join(value) for name, *value in reversed(_ATTRIBUTE.findall(source))}
+
+
+def _style_sheet(html: str) -> StyleSheet:
+    """The rules of all ``style`` elements. They reach backwards too, so they are read first."""
+    sheet, templates = StyleSheet(), 0
+    if _DISPLAY_NONE.search(html.lower()):
+        for (kind, tag, source), (_, css, _) in pairwise(_tokens(html)):
+            if tag == "template" and kind != "text":
+                templates = max(0, templates + (1 if kind == "start" else -1))
+            elif (kind, tag) == ("start", "style") and not templates:
+                media = _attributes(source).get("media", "").strip().lower()
+                sheet.add(css, is_conditional=media not in ("", "all", "screen"))
+    return sheet
+
+
+def _child_of(parent: Element, tag: str, attributes: dict[str, str], sheet: StyleSheet) -> Element:
     """An element that knows whether it is laid out and whether its own text can be seen."""
     style = dict(_DECLARATION.findall(attributes.get("style", "").lower()))
     is_left_out = (
         tag in UNSHOWN
         or "hidden" in attributes
-        or style.get("display") == "none"
+        or (style["display"] == "none" if "display" in style else sheet.hides(tag, attributes))
         or (tag == "dialog" and "open" not in attributes)
         or (parent.is_folded and tag != "summary")
     )
@@ -128,7 +151,8 @@ def _child_of(parent: Element, tag: str, attributes: dict[str, str]) -> Element:
 class _TreeBuilder:
     """The stack of open elements, indexed by tag so that no step searches through it."""
 
-    def __init__(self) -> None:
+    def __init__(self, sheet: StyleSheet) -> None:
+        self.sheet = sheet
         self.open = [Element("body")]
         self.depths: dict[str, list[int]] = defaultdict(list)
 
@@ -150,8 +174,7 @@ class _TreeBuilder:
             self._close_from(self._deepest(_TABLE_SCOPE | ROW_GROUPS | {"tr"}) + 1)
             if tag in CELLS and self.open[-1].tag != "tr":
                 self._push("tr", {})
-        found = reversed(_ATTRIBUTE.findall(source))
-        self._push(tag, {name.lower(): "".join(value) for name, *value in found})
+        self._push(tag, _attributes(source))
         if tag in VOID or (source.endswith("/") and self._deepest({"svg", "math"})):
             self._close_from(len(self.open) - 1)
 
@@ -170,7 +193,7 @@ class _TreeBuilder:
         return self.open[min(len(self.open), MAX_DEPTH) - 1]
 
     def _push(self, tag: str, attributes: dict[str, str]) -> None:
-        element = _child_of(self.open[-1], tag, attributes)
+        element = _child_of(self.open[-1], tag, attributes, self.sheet)
         if element.is_shown:
             self._parent().children.append(element)
         self.depths[tag].append(len(self.open))

@@ -26,6 +26,13 @@ PAGES = {
     "preformatted": ("a<pre>\n x  y\n\n  z\n</pre>b", "a\n\n x  y\n\n  z\n\nb"),
     "bullets": ("<ul><li>a<li>b<br>c<ul><li>d</ul><li>e</ul>", "- a\n- b\n  c\n  - d\n- e"),
     "numbers": ("<ol start=9><li>a<li hidden>x<li>b<li value=2>c</ol>", "9. a\n10. b\n2. c"),
+    "letters": ("<ol type=a start=26><li>x<li>y<li value=0>z</ol>", "z. x\naa. y\n0. z"),
+    "roman": ("<ol type=I start=1994><li>x<li value=4000>y</ol>", "MCMXCIV. x\n4000. y"),
+    "countdown": ("<ol reversed><li>x<li hidden>y<li>z</ol>", "2. x\n1. z"),
+    "late_style": ("<p class=ad>a<p>b<style>.ad{display:none}</style>", "b"),
+    "print_style": ("<style media=print>p{display:none}</style><p>a", "a"),
+    "template_style": ("<template><style>p{display:none}</style></template><p>a", "a"),
+    "inline_over_sheet": ("<style>p{display:none}</style><p style=display:block>a<p>b", "a"),
     "definitions": ("<dl><dt>a<dd>b<dt>c<dd>d</dl>", "a\n  b\nc\n  d"),
     "table": (
         "<table><caption>Pay<tr><th>Job<th>Rate<tr><td>Carpenter<td>7</table>",
@@ -44,6 +51,23 @@ PAGES = {
     "cut_off": ('a<b class="never closed>b', "a"),
 }
 
+# Whether each style sheet hides <div id=top class="ad wide">.
+SHEETS = {
+    ".ad{display:none}": True,
+    "@import 'a;b{'; /* } */ h1, DIV.wide.ad { color: red; DISPLAY : none": True,
+    "#top{display:none} div.ad.wide{display:block}": True,
+    ".ad{display:none} div, main *{display:block}": True,
+    ".ad{display:none!important;display:block} #top{display:block}": True,
+    ".wide{display:flex} .ad{display:none}": True,
+    ".ad{display:none} .wide{display:flex}": False,
+    ".AD, .ad.narrow, p.ad, #to{display:none}": False,
+    "nav .ad, .ad:hover, .ad::after, .ad[x], :not(p, .ad, b){display:none}": False,
+    "@media print{.ad{display:none}}": False,
+    "main > .ad:not(.shut){display:block} .ad{display:none}": False,
+    ".ad{display:none} @media (min-width: 9em){.ad{display:block}}": False,
+    ".ad{content:';display:none'} /* .ad{display:none} */": False,
+}
+
 TAGS = "p div ul ol li table tr td tbody caption b a pre h1 h2 dd blockquote br select".split()
 
 
@@ -53,6 +77,18 @@ def test_layout(name):
     assert visible_text(html) == expected
 
 
+@pytest.mark.parametrize("css", SHEETS)
+def test_a_style_sheet_hides_only_what_is_surely_hidden(css):
+    html = f'<style>{css}</style><main><div id=top class="ad wide"><b>a</b></div>b</main>'
+    assert visible_text(html) == ("b" if SHEETS[css] else "a\nb")
+
+
+@settings(max_examples=300, deadline=None, database=None, derandomize=True)
+@given(st.lists(st.sampled_from([*"{}();,:.#[]*>'\\ ", "/*", "ad", "display:none", "display:x"])))
+def test_no_broken_style_sheet_hides_an_element_that_it_does_not_name(parts):
+    assert visible_text(f"<style>{''.join(parts)}</style><p>a") == "a"
+
+
 @settings(max_examples=300, deadline=None, database=None, derandomize=True)
 @given(st.lists(st.tuples(st.sampled_from(["", "/"]), st.sampled_from(TAGS)), max_size=30))
 def test_no_tag_soup_loses_or_doubles_a_word(tags):
