@@ -67,7 +67,9 @@ class PayModel:
         for _ in range(FITTING_STEPS):
             earlier, effects = effects, materialize(_improved(effects, examples))
             release(earlier)
-        return cls(write_table(effects.select("term", "effect"), folder))
+        model = cls(write_table(effects.select("term", "effect"), folder))
+        release(effects, examples)
+        return model
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "PayModel":

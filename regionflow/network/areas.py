@@ -8,7 +8,7 @@ from regionflow.functions.measures import distance_km, map_point
 from regionflow.network.graphs import connected_components, name_groups, undirected
 from regionflow.operators.skew import lookup
 from regionflow.operators.towns import DESTINATION, ORIGIN, linked_towns, with_both_ends
-from regionflow.workspace import materialize, materialize_and_measure
+from regionflow.workspace import materialize, materialize_and_measure, release
 
 
 def labour_market_areas(
@@ -26,13 +26,15 @@ def labour_market_areas(
         (F.col("migrants") * 100 >= F.col("origin_outflow") * min_percent)
         & (distance_km("origin_point", "dest_point") < max_km)
     )
-    components = connected_components(materialize(undirected(strong)))
-    members = (
+    edges = materialize(undirected(strong))
+    components = connected_components(edges)
+    members = materialize(
         linked.select(F.col("town_id").alias("node"))
         .join(components, "node", "left")
         .withColumn("group", F.coalesce("group", "node"))
     )
-    return name_groups(materialize(members), "area")
+    release(links, linked, edges, components)
+    return name_groups(members, "area")
 
 
 def migration_basins(links: DataFrame) -> DataFrame:
@@ -42,7 +44,8 @@ def migration_basins(links: DataFrame) -> DataFrame:
     itself; a centre has no parent. Each pass points every town at its ancestor's ancestor, so the
     passes grow with the logarithm of the depth.
     """
-    first_steps = _parents(materialize(links)).withColumns(
+    links = materialize(links)
+    first_steps = _parents(links).withColumns(
         {
             "centre_id": F.coalesce("parent_id", "town_id"),
             "depth": F.isnotnull("parent_id").cast("int"),
@@ -51,8 +54,11 @@ def migration_basins(links: DataFrame) -> DataFrame:
     )
     count_on_the_way = F.count_if(~F.col("arrived"))
     chains, on_the_way = materialize_and_measure(first_steps, count_on_the_way)
+    release(links)
     while on_the_way:
-        chains, on_the_way = materialize_and_measure(_doubled(chains), count_on_the_way)
+        shorter = chains
+        chains, on_the_way = materialize_and_measure(_doubled(shorter), count_on_the_way)
+        release(shorter)
     sizes = chains.groupBy("centre_id").agg(F.count("*").alias("basin_towns"))
     return lookup(chains.drop("arrived"), sizes, ["centre_id"])
 

@@ -20,7 +20,9 @@ def attraction_rank(links: DataFrame, damping: float = 0.85, tolerance: float =
     """
     links = materialize(links)
     towns, town_count = materialize_and_measure(linked_towns(links), F.count("*"))
-    send = repeated_lookup(materialize(_transitions(links, towns)), "sender")
+    transitions = materialize(_transitions(links, towns))
+    release(links)
+    send = repeated_lookup(transitions, "sender")
 
     received = F.sum(F.col("share") * F.col("mass"))
     own_mass = F.max(F.when(F.col("sender") == F.col("town_id"), F.col("mass")))
@@ -35,6 +37,7 @@ def attraction_rank(links: DataFrame, damping: float = 0.85, tolerance: float =
             masses = send(masses).groupBy(receiver).agg(*step)
         masses, error = materialize_and_measure(masses, _error_bound(town_count, damping))
         release(earlier)
+    release(transitions)
 
     score = F.col("mass") / masses.agg(F.sum("mass")).scalar()
     scores = masses.select(F.col("sender").alias("town_id"), score.alias("score"))

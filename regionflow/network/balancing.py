@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from regionflow.operators.skew import lookup, repeated_lookup
 from regionflow.operators.towns import DESTINATION, ORIGIN
-from regionflow.workspace import materialize
+from regionflow.workspace import materialize, release
 
 _PASSES_PER_SAVE = 5
 
@@ -20,15 +20,20 @@ def balance_flows(links: DataFrame, openings: DataFrame, passes: int = 10) -> Da
     """
     if passes < 1:
         raise ValueError("balancing takes at least one pass")
-    margins = materialize(_with_margins(materialize(links), openings))
+    links = materialize(links)
+    margins = materialize(_with_margins(links, openings))
+    release(links)
     with_dest_factor = repeated_lookup(margins, DESTINATION)
     with_origin_factor = repeated_lookup(margins, ORIGIN)
 
     scaled_at_origin = margins.withColumn("factor", F.lit(1.0))
+    saved: list[DataFrame] = []
     for done in range(1, passes + 1):
         dest_factors = _fitting_factors(scaled_at_origin, DESTINATION, "target")
         if done % _PASSES_PER_SAVE == 0 or done == passes:
             dest_factors = materialize(dest_factors)
+            release(*saved)
+            saved = [dest_factors]
         scaled_at_dest = with_dest_factor(dest_factors)
         origin_factors = _fitting_factors(scaled_at_dest, ORIGIN, "outflow")
         scaled_at_origin = with_origin_factor(origin_factors)

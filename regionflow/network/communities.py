@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from regionflow.functions.basics import total
 from regionflow.network.graphs import coarsen, compose, name_groups, undirected
 from regionflow.operators.skew import lookup
-from regionflow.workspace import materialize, materialize_and_measure
+from regionflow.workspace import materialize, materialize_and_measure, release
 
 _MOVING_PERCENT = 70
 
@@ -34,16 +34,22 @@ def migration_communities(
     while True:
         degrees = edges.groupBy("node").agg(F.sum("weight").alias("degree"))
         alone = degrees.withColumns({"group": F.col("node"), "volume": F.col("degree")})
-        nodes, gain = sweep(edges, alone, _into_larger_group())
-        nodes, _ = sweep(edges, _with_volume(nodes), _in_moving_share(seed=len(levels)))
+        merged, gain = sweep(edges, alone, _into_larger_group())
+        nodes, _ = sweep(edges, _with_volume(merged), _in_moving_share(seed=len(levels)))
+        release(merged)
         levels.append(nodes)
         if gain < min_gain:
             break
-        edges = materialize(coarsen(edges, nodes))
+        finer, edges = edges, materialize(coarsen(edges, nodes))
+        if finer is not town_edges:
+            release(finer)
 
     towns = materialize(levels[0].select("node", "degree").join(compose(levels), "node"))
     for seed in range(len(levels), len(levels) + final_sweeps):
-        towns, _ = sweep(town_edges, _with_volume(towns), _in_moving_share(seed))
+        earlier = towns
+        towns, _ = sweep(town_edges, _with_volume(earlier), _in_moving_share(seed))
+        release(earlier)
+    release(town_edges, edges, *levels)
     return name_groups(towns, "community")
 
 

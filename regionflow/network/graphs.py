@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from regionflow.operators.skew import lookup, repeated_lookup
 from regionflow.operators.towns import DESTINATION, ORIGIN
-from regionflow.workspace import materialize, materialize_and_measure
+from regionflow.workspace import backed_by, materialize, materialize_and_measure, release
 
 _HOPS_PER_PASS = 5
 
@@ -50,8 +50,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while remaining:
         groupings.append(materialize(_lowest_nearby(edges, masks.getrandbits(63))))
         between = coarsen(edges, groupings[-1]).where(F.col("node") != F.col("neighbour"))
-        edges, remaining = materialize_and_measure(between, F.count("*"))
-    return compose(groupings)
+        finer, (edges, remaining) = edges, materialize_and_measure(between, F.count("*"))
+        if len(groupings) > 1:
+            release(finer)
+    return backed_by(compose(groupings), *groupings)
 
 
 def name_groups(grouping: DataFrame, noun: str) -> DataFrame:

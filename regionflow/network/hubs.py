@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from regionflow.operators.skew import lookup
 from regionflow.operators.towns import DESTINATION, ORIGIN
-from regionflow.workspace import materialize, materialize_and_measure
+from regionflow.workspace import backed_by, materialize, materialize_and_measure, release
 
 # Each hop stores only the towns that it reaches; this often, they are gathered in one table.
 _HOPS_PER_SAVE = 10
@@ -35,7 +35,9 @@ def steps_to_hubs(
             .join(reached, "town_id", "left_anti")
         )
         frontier, size = materialize_and_measure(one_further, F.count("*"))
-        reached = reached.unionByName(frontier)
         if hops % _HOPS_PER_SAVE == 0:
-            reached = materialize(reached)
+            scattered, reached = reached, materialize(reached)
+            release(scattered)
+        reached = backed_by(reached.unionByName(frontier), reached, frontier)
+    release(links)
     return towns.select("town_id").join(reached, "town_id", "left")

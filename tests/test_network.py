@@ -7,9 +7,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from regionflow.filesystem import find_paths
 from regionflow.network import areas, attraction, communities, graphs, hubs
 from regionflow.queries import sql_for
-from regionflow.workspace import materialize
+from regionflow.workspace import materialize, shared_folder
 from tests.support import records, rows
 
 LINK = pa.schema(dict.fromkeys(["origin_town_id", "dest_town_id", "migrants"], pa.int64()))
@@ -85,6 +86,16 @@ def test_hops_follow_links_forwards_and_prefer_the_smaller_hub(spark):
     assert rows(hubs.steps_to_hubs(links, towns, openings)) == expected
 
 
+def test_a_long_search_keeps_only_the_tables_that_its_result_needs(spark):
+    links = link_frame(spark, [(town + 1, town, 1) for town in range(11)])
+    towns, tables = spark.range(12).toDF("town_id"), f"{shared_folder(spark)}/*/*"
+    openings = towns.where("town_id = 0").selectExpr("*", "1 AS job_openings")
+    before = set(find_paths(spark, tables))
+    assert rows(hubs.steps_to_hubs(links, towns, openings)) == [(n, n, 0) for n in range(12)]
+    # Hops 0 to 9 gathered in one table, then hops 10 and 11 and the empty one that ends the search.
+    assert len(set(find_paths(spark, tables)) - before) == 4
+
+
 def test_planted_communities_are_found(spark):
     draw = random.Random(5)
     pairs = [(a, b) for a in range(120) for b in range(120) if a != b]
