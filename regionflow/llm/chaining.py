@@ -7,7 +7,8 @@ import math
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import product
+from functools import cached_property
+from itertools import islice, product
 from typing import NamedTuple
 
 # A flank goes on past an edit that skips this many words at most, if this many then agree.
@@ -38,21 +39,51 @@ class Matching:
     """What counts as a repeated passage, and how it is looked for.
 
     A passage has at least ``min_words`` words, of which a share of ``max_edit_rate`` at most is
-    edited, and no more than ``max_gap_edits`` in one place. Seeds have ``seed_words`` words. A
-    chain earns 1 for each matched word, pays ``gap_cost`` for each that it skips in either text,
+    edited, and no more than ``max_gap_edits`` in one place. Its first and last words are unedited.
+    A chain earns 1 for each matched word, pays ``gap_cost`` for each that it skips in either text,
     and skips no more than ``max_gap`` at once.
     """
 
     min_words: int = 50
     max_edit_rate: float = 0.1
     max_gap_edits: int = 8
-    seed_words: int = 10
     gap_cost: float = 0.05
     max_gap: int = 80
 
     def __post_init__(self) -> None:
-        if not 0 < 4 * self.seed_words <= self.min_words:
-            raise ValueError("min_words must be at least four times seed_words")
+        if self.min_words < 1 or not 0 <= self.max_edit_rate < 1:
+            raise ValueError("min_words must be positive, and max_edit_rate from 0 to below 1")
+
+    def allowed_edits(self, words: int) -> int:
+        """The most edits in a passage of so many words."""
+        return int(self.max_edit_rate * words)
+
+    @cached_property
+    def intact_words(self) -> int:
+        """Every passage has an unedited run this long, however its edits are spread."""
+        # A longer passage divides into parts of these sizes, one of them edited no more densely.
+        sizes = range(self.min_words, 2 * self.min_words)
+        return min(words // (self.allowed_edits(words) + 1) for words in sizes)
+
+    @cached_property
+    def seed_window(self) -> int:
+        """Of this many consecutive k-mers one is a seed."""
+        return math.ceil(self.intact_words / 3)
+
+    @cached_property
+    def seed_words(self) -> int:
+        """The length of a seed, such that ``intact_words`` hold a whole window of k-mers."""
+        return self.intact_words - self.seed_window + 1
+
+    @cached_property
+    def flank_edits(self) -> int:
+        """The edits that a passage of twice ``min_words`` may have on one side of a seed."""
+        return self.allowed_edits(2 * self.min_words)
+
+    @cached_property
+    def margin(self) -> int:
+        """How far the source of such a passage may reach beyond the seed."""
+        return 2 * self.min_words + self.flank_edits
 
 
 def collinear_chains(matches: Sequence[Match], matching: Matching) -> list[list[Match]]:
@@ -132,11 +163,13 @@ def align_chain(
     """The passages along a chain, checked against the words of both texts.
 
     Each match is grown as far as the words agree, the gaps between matches are aligned by edit
-    distance, and a passage ends where the next gap would take it beyond the allowed edits.
+    distance, and a passage ends where the next gap would take it beyond the allowed edits. Around
+    a match that this leaves out, every alignment is tried.
     """
-    blocks = list(_grown_matches(chain, text, source))
-    if not blocks:
+    grown = list(_grown_matches(chain, text, source))
+    if not grown:
         return []
+    blocks = grown.copy()
     while later := _beyond_edit(blocks[-1], text, source, forward=True):
         blocks.append(later)
     while earlier := _beyond_edit(blocks[0], text, source, forward=False):
@@ -149,7 +182,83 @@ def align_chain(
             passages.pop()
             block = joined
         passages.append(block)
-    return [passage for passage in passages if passage.end - passage.start >= matching.min_words]
+    long_enough = [each for each in passages if each.end - each.start >= matching.min_words]
+    passages = [_extended(each, text, source, matching) for each in long_enough]
+    for match in grown:
+        is_inside = any(each.start <= match.start <= each.end - match.words for each in passages)
+        if not is_inside and (passage := passage_around(match, text, source, matching)):
+            passages.append(passage)
+    return passages
+
+
+def passage_around(match: Match, text: list, source: list, matching: Matching) -> Passage | None:
+    """The best passage through ``match`` that stays within the margin on both its sides."""
+    start, source_start, words = _grown(match, text, source)
+    core = Passage(start, start + words, source_start, source_start + words, 0)
+    return _extended(core, text, source, matching)
+
+
+def _extended(core: Passage, text: list, source: list, matching: Matching) -> Passage | None:
+    """The allowed passage around ``core`` in which unedited words most outnumber edits."""
+    start, end, source_start, source_end, edits = core
+    words, margin = end - start, matching.margin
+    low, source_low = max(0, start - margin), max(0, source_start - margin)
+    before = text[low:start][::-1], source[source_low:source_start][::-1]
+    after = text[end : end + margin], source[source_end : source_end + margin]
+    flanks = before, after
+
+    def is_allowed(size: int, added: int) -> bool:
+        return size >= matching.min_words and edits + added <= matching.max_edit_rate * size
+
+    lefts, rights = (_reach_bounds(*flank, matching.flank_edits) for flank in flanks)
+    if lefts[-1] + words + rights[-1] < matching.min_words or not any(
+        is_allowed(left + words + right, spent + more)
+        for (spent, left), (more, right) in product(enumerate(lefts), enumerate(rights))
+    ):
+        return None
+    reaches = product(*(_reaches(*flank, matching) for flank in flanks))
+    passages = [
+        Passage(start - left, end + right, source_start - back, source_end + on, edits + a + b)
+        for (a, left, back), (b, right, on) in reaches
+        if is_allowed(left + words + right, a + b)
+    ]
+    return max(passages, key=_worth, default=None)
+
+
+def _worth(passage: Passage) -> tuple[int, int]:
+    words = passage.end - passage.start
+    return words - 2 * passage.edits, words
+
+
+def _reach_bounds(text: list, source: list, most: int) -> list[int]:
+    """How far 0, 1, ... edits get at best, since each word that the source lacks takes one."""
+    known = set(source)
+    lacking = (at for at, word in enumerate(text) if word not in known)
+    return [*islice(lacking, most + 1), len(text)][: most + 1]
+
+
+def _reaches(text: list, source: list, matching: Matching) -> list[tuple[int, int, int]]:
+    """Numbers of edits, each with the longest beginnings that it aligns up to an unedited word."""
+    # For each diagonal: the words reached, and the edits that are still allowed in that place.
+    found, furthest = [(0, 0, 0)], {0: (0, matching.max_gap_edits)}
+    for edits in range(1, matching.flank_edits + 1):
+        before, furthest, best = furthest, {}, found[-1]
+        for diagonal, (at, spare) in before.items():
+            for shift, to in (diagonal, at + 1), (diagonal - 1, at + 1), (diagonal + 1, at):
+                if spare and to <= len(text) and to + shift <= len(source):
+                    furthest[shift] = max(furthest.get(shift, (0, 0)), (to, spare - 1))
+        for diagonal, (at, spare) in furthest.items():
+            last = min(len(text), len(source) - diagonal)
+            while at < last and text[at] == source[at + diagonal]:
+                at, spare = at + 1, matching.max_gap_edits
+            furthest[diagonal] = at, spare
+            for end in range(at, max(best[1], -diagonal), -1):
+                if text[end - 1] == source[end - 1 + diagonal]:
+                    best = edits, end, end + diagonal
+                    break
+        if best != found[-1]:
+            found.append(best)
+    return found
 
 
 def _grown_matches(chain: Sequence[Match], text: list, source: list) -> Iterator[Match]:

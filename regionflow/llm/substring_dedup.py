@@ -8,8 +8,8 @@
 3. *Chain.* A document's matches with each source are chained in order, paying for gaps.
 4. *Align.* Each chain is aligned with an excerpt of its source, and the passages are cut out.
 
-Every exact repeat of ``min_words`` words is found. An edited one is found if two seeds survive,
-which is certain if it keeps two unedited runs of twice ``seed_words``.
+Every exact repeat of ``min_words`` words is found. Seeds are so short and dense that an edited one
+shares at least one with its source, and a lone seed is aligned too.
 """
 
 from collections import defaultdict
@@ -79,25 +79,29 @@ def remove_repeated_passages(docs: DataFrame, matching: Matching = Matching()) -
 
 def _seeds(texts: DataFrame, matching: Matching) -> DataFrame:
     """The minimisers of each text. Neighbouring ones touch or overlap, so they cover the text."""
-    width = matching.seed_words
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             words = Words.of(batch["text"]).hashes()
-            kmers = np.pad(window_hashes(words.values, width), (0, width))
-            count, places = len(words.values), words.places()
-            least, offset = kmers[:count], np.zeros(count, np.int16)
-            for step in range(1, width):
-                offset = np.maximum(offset, (kmers[step:][:count] < least) * np.int16(step))
-                least = np.minimum(least, kmers[step:][:count])
-            windows = np.flatnonzero(places + 2 * width - 1 <= words.spread(words.sizes))
-            is_seed = np.zeros(count, bool)
-            is_seed[windows + offset[windows]] = True
-            yield _seed_rows(batch, words, np.flatnonzero(is_seed), kmers[:count][is_seed])
+            yield _seed_rows(batch, words, *_minimisers(words, matching))
 
     return texts.where("doc_id IS NOT NULL").mapInArrow(sample, _SEEDS)
 
 
+def _minimisers(words: Ragged, matching: Matching) -> tuple[np.ndarray, np.ndarray]:
+    """The position and hash of the least k-mer in every run of ``intact_words``."""
+    kmers = np.pad(window_hashes(words.values, matching.seed_words), (0, matching.seed_window))
+    count = len(words.values)
+    least, offset = kmers[:count], np.zeros(count, np.int16)
+    for step in range(1, matching.seed_window):
+        offset = np.maximum(offset, (kmers[step:][:count] < least) * np.int16(step))
+        least = np.minimum(least, kmers[step:][:count])
+    windows = np.flatnonzero(words.places() + matching.intact_words <= words.spread(words.sizes))
+    is_seed = np.zeros(count, bool)
+    is_seed[windows + offset[windows]] = True
+    return np.flatnonzero(is_seed), kmers[:count][is_seed]
+
+
 def _seed_rows(
     batch: pa.RecordBatch, words: Ragged, positions: np.ndarray, hashes: np.ndarray
 ) -> pa.RecordBatch:
@@ -146,7 +150,7 @@ def _runs(seeds: DataFrame, width: int) -> DataFrame:
 
 def _unsettled_windows(texts: DataFrame, seeded: DataFrame, matching: Matching) -> DataFrame:
     """Seeds of ``min_words`` words wherever matches cover them and no single match does."""
-    width, unseeded = matching.min_words, matching.seed_words - 1
+    width, unseeded = matching.min_words, matching.seed_window - 1
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -183,7 +187,7 @@ def _chains(runs: DataFrame, matching: Matching) -> DataFrame:
             rows = [
                 {"doc_id": doc_id, "source_id": source_id, **in_range}
                 for row, doc_id in enumerate(batch["doc_id"].to_pylist())
-                for source_id, matches in _promising_matches(flat[row], matching).items()
+                for source_id, matches in _by_source(flat[row]).items()
                 if source_id != doc_id
                 for in_range in _by_source_range(collinear_chains(matches, matching), matching)
             ]
@@ -196,8 +200,8 @@ def _by_source_range(chains: list[list[Match]], matching: Matching) -> list[dict
     """Give each chain a margin to grow into, and let chains whose ranges overlap share one."""
     found: list[dict] = []
     for number, chain in enumerate(sorted(chains, key=lambda chain: chain[0].source_start)):
-        low = max(0, chain[0].source_start - matching.min_words) // _EXCERPT_GRID * _EXCERPT_GRID
-        end = chain[-1].source_start + chain[-1].words + matching.min_words
+        low = max(0, chain[0].source_start - matching.margin) // _EXCERPT_GRID * _EXCERPT_GRID
+        end = chain[-1].source_start + chain[-1].words + matching.margin
         if not found or low > found[-1]["high"]:
             found.append({"low": low, "high": 0, "matches": []})
         last = found[-1]
@@ -206,22 +210,10 @@ def _by_source_range(chains: list[list[Match]], matching: Matching) -> list[dict
     return [each | {"matches": np.array(each["matches"], np.int32).tobytes()} for each in found]
 
 
-def _promising_matches(runs: np.ndarray, matching: Matching) -> dict[int, list[Match]]:
-    """By source, the matches in stretches of a document where at least two seeds' words match."""
-    stretches, covered, reached = [], [], -matching.max_gap - 1
-    for source_id, *values in sorted(runs.reshape(-1, 4).tolist(), key=itemgetter(1)):
-        match = Match(*values)
-        if match.start - reached > matching.max_gap:
-            stretches.append([])
-            covered.append(0)
-        stretches[-1].append((source_id, match))
-        covered[-1] += max(0, match.start + match.words - max(reached, match.start))
-        reached = max(reached, match.start + match.words)
+def _by_source(runs: np.ndarray) -> dict[int, list[Match]]:
     by_source = defaultdict(list)
-    for stretch, words in zip(stretches, covered, strict=True):
-        if words >= 2 * matching.seed_words:
-            for source_id, match in stretch:
-                by_source[source_id].append(match)
+    for source_id, *values in runs.reshape(-1, 4).tolist():
+        by_source[source_id].append(Match(*values))
     return by_source
 
 

@@ -96,6 +96,39 @@ def test_every_exact_repeat_of_a_collage_corpus_is_removed(spark):
     assert removed_in_all
 
 
+def with_random_edits(words: list[str], edits: int, draw: random.Random) -> list[str]:
+    """Made-up damage: words replaced, inserted or deleted anywhere but at the two ends."""
+    copy = list(words)
+    for at in sorted(draw.sample(range(1, len(words) - 1), edits), reverse=True):
+        new = f"new-{draw.random()}"
+        copy[at : at + 1] = draw.choice([[new], [new, words[at]], []])
+    return copy
+
+
+def removed_words(spark, texts: list[list[str]]) -> list[int]:
+    docs = corpus(spark, [(number, " ".join(words)) for number, words in enumerate(texts)])
+    found = records(remove_repeated_passages(docs))
+    return [row["removed_words"] for row in sorted(found, key=lambda row: row["doc_id"])]
+
+
+def test_every_copy_within_the_allowed_edits_is_found(spark):
+    draw, pairs = random.Random(3), []
+    for size, step in [(200, 10), (51, 10), (50, 9), *[(61, 12)] * 20]:
+        source = prose(100 + len(pairs), size)
+        pairs.append((source, edited(source, *range(step - 1, size - 1, step))))
+    evenly_edited = [len(copy) for _, copy in pairs]
+    for percent in [2, 4, 6, 8, 10] * 60:
+        source = prose(100 + len(pairs), draw.choice([50, 52, 60, 80, 100, 150]))
+        pairs.append((source, with_random_edits(source, len(source) * percent // 100, draw)))
+
+    removed = removed_words(spark, [text for pair in pairs for text in pair])
+    assert not any(removed[::2])
+    assert removed[1::2][: len(evenly_edited)] == evenly_edited
+    for (source, copy), count in zip(pairs, removed[1::2], strict=True):
+        if len(copy) >= max(50, 10 * levenshtein(source, copy)):
+            assert count >= 50
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert rows(remove_repeated_passages(corpus(spark, []))) == []
 
