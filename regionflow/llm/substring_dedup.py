@@ -6,7 +6,10 @@
 2. *Settle.* Where all seeds of ``min_words`` words have been seen before, but not in one place, the
    hash of all those words is joined too. Thus no exact repeat hides behind its own fragments.
 3. *Chain.* A document's matches with each source are chained in order, paying for gaps.
-4. *Align.* Each chain is aligned with an excerpt of its source, and the passages are cut out.
+4. *Align.* Each chain is aligned with an excerpt of its source.
+5. *Seek.* A seed that was seen before and is still in no passage is tried against all its other
+   earlier occurrences. Thus no edited repeat hides behind its fragments either.
+6. *Cut.* The sources found so are aligned too, and all passages are cut out.
 
 Every exact repeat of ``min_words`` words is found. Seeds are so short and dense that an edited one
 shares at least one with its source, and a lone seed is aligned too.
@@ -24,21 +27,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from regionflow.llm.arrays import Ragged, Words, ranges, slices, window_hashes
+from regionflow.llm.arrays import Ragged, Words, even_cuts, ranges, slices, window_hashes
 from regionflow.llm.chaining import Match, Matching, align_chain, collinear_chains
 from regionflow.llm.columns import id_and_text, words_of
+from regionflow.llm.contexts import contexts_at, find_sources
 from regionflow.operators.frames import evaluate_once, spread_by
 from regionflow.operators.skew import lookup
-from regionflow.workspace import materialize, release
+from regionflow.workspace import materialize, materialize_step, release
 
 _SEEDS = "seed long, doc_id long, start int"
 _CHAINS = "doc_id long, source_id long, low int, high int, matches binary"
-_RESULT = """doc_id long, n_words long, removed_words long, passages array<struct<
-    start: int, end: int, source_id: long, source_start: int, source_end: int, edits: int>>,
-    text string"""
+_RUNS = "doc_id long, runs array<long>"
+_PASSAGES = """passages array<struct<
+    start: int, end: int, source_id: long, source_start: int, source_end: int, edits: int>>"""
+_ALIGNED = f"{_RUNS}, text string, {_PASSAGES}"
+_RESULT = f"doc_id long, n_words long, removed_words long, {_PASSAGES}, text string"
 
 # Excerpts begin and end on multiples of this, so documents that repeat one passage share one.
 _EXCERPT_GRID = 16
+# The occurrences of a seed are compared in tiles of two blocks of about this size.
+_BLOCK_CONTEXTS = 8192
 
 
 def remove_repeated_passages(docs: DataFrame, matching: Matching = Matching()) -> DataFrame:
@@ -56,25 +64,52 @@ def remove_repeated_passages(docs: DataFrame, matching: Matching = Matching()) -
     texts = id_and_text(docs).withColumn("text", F.make_valid_utf8("text"))
     seeded = materialize(_runs(_seeds(texts, matching), matching.seed_words))
     windows = materialize(_unsettled_windows(texts, seeded, matching))
-    runs = spread_by(seeded.union(_runs(windows, matching.min_words)), "doc_id")
-    all_runs = runs.groupBy("doc_id").agg(F.flatten(F.collect_list("runs")).alias("runs"))
-    chains = materialize(_chains(all_runs, matching))
+    runs = seeded.union(_runs(windows, matching.min_words))
+    chained = _with_chains(texts, runs, matching).join(seeded, "doc_id", "left")
+    aligned = materialize(_aligned(chained, matching))
     release(seeded, windows)
+    further = materialize_step(_further_runs, aligned, matching)
+    schema = to_arrow_schema(StructType.fromDDL(_RESULT))
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            data, chains = batch["text"].cast(pa.binary()).to_pylist(), batch["chains"].to_pylist()
+            known = batch["passages"].to_pylist()
+            rows = [_cut_document(*row, matching) for row in zip(data, known, chains, strict=True)]
+            sizes = Words.of(batch["text"]).starts.sizes
+            yield pa.record_batch([batch["doc_id"], sizes, *zip(*rows, strict=True)], schema=schema)
+
+    return _with_chains(aligned.drop("runs"), further, matching).mapInArrow(cut, _RESULT)
+
+
+def _with_chains(texts: DataFrame, runs: DataFrame, matching: Matching) -> DataFrame:
+    """Add the ``chains`` that each document's ``runs`` form, with the excerpts of their sources."""
+    by_document = spread_by(runs, "doc_id").groupBy("doc_id")
+    all_runs = by_document.agg(F.flatten(F.collect_list("runs")).alias("runs"))
+    chains = materialize(_chains(all_runs, matching))
     with_excerpts = (
         lookup(chains, materialize(_excerpts(texts, chains)), ["source_id", "low", "high"], "inner")
         .groupBy("doc_id")
         .agg(F.collect_list(F.struct("source_id", "low", "matches", "excerpt")).alias("chains"))
     )
-    schema = to_arrow_schema(StructType.fromDDL(_RESULT))
+    return texts.join(with_excerpts, "doc_id", "left")
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _aligned(chained: DataFrame, matching: Matching) -> DataFrame:
+    """The same rows with the ``passages`` that their ``chains`` give."""
+    schema = to_arrow_schema(StructType.fromDDL(_ALIGNED))
+
+    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             data, chains = batch["text"].cast(pa.binary()).to_pylist(), batch["chains"].to_pylist()
-            rows = [_cut_document(*row, matching) for row in zip(data, chains, strict=True)]
-            sizes = Words.of(batch["text"]).starts.sizes
-            yield pa.record_batch([batch["doc_id"], sizes, *zip(*rows, strict=True)], schema=schema)
+            passages = [
+                sorted(_passages(text.split(), own, matching)) if own else []
+                for text, own in zip(data, chains, strict=True)
+            ]
+            columns = batch.select(["doc_id", "runs", "text"]).columns
+            yield pa.record_batch([*columns, passages], schema=schema)
 
-    return texts.join(with_excerpts, "doc_id", "left").mapInArrow(cut, _RESULT)
+    return chained.mapInArrow(align, _ALIGNED)
 
 
 def _seeds(texts: DataFrame, matching: Matching) -> DataFrame:
@@ -144,7 +179,7 @@ def _runs(seeds: DataFrame, width: int) -> DataFrame:
         .where(place != F.col("first"))
         .groupBy("doc_id")
         .agg(F.sort_array(F.collect_set(hit)).alias("hits"))
-        .mapInArrow(merge, "doc_id long, runs array<long>")
+        .mapInArrow(merge, _RUNS)
     )
 
 
@@ -174,6 +209,104 @@ def _unsettled_windows(texts: DataFrame, seeded: DataFrame, matching: Matching)
     return texts.join(seeded, "doc_id").mapInArrow(sample, _SEEDS)
 
 
+def _further_runs(aligned: DataFrame, matching: Matching) -> DataFrame:
+    """A match for each open seed that aligns with an earlier occurrence other than the first."""
+    repeats = materialize(_repeated_seeds(aligned, matching))
+    # If the same words always lead up to a seed, the seed among those stands in for it.
+    wanted = materialize(
+        repeats.groupBy("seed")
+        .agg(
+            F.ceil(F.count("*") / _BLOCK_CONTEXTS).alias("blocks"),
+            F.expr("min(doc_id) < max(doc_id) FILTER (WHERE open)").alias("has_earlier"),
+            F.expr("bool_or(lead = 0) OR min(lead) <> max(lead)").alias("begins_match"),
+        )
+        .where("has_earlier AND begins_match")
+        .select("seed", "blocks")
+    )
+    places = (
+        lookup(repeats, wanted, ["seed"], "inner")
+        .groupBy("doc_id")
+        .agg(F.collect_set(F.struct("seed", "start", "open", "blocks")).alias("places"))
+    )
+    contexts = materialize(_contexts(aligned.join(places, "doc_id"), matching))
+    sources = contexts.groupBy("seed", "blocks", "context").agg(
+        F.min(F.struct("doc_id", "start")).alias("first")
+    )
+    own = F.pmod(F.xxhash64("doc_id", "start"), "blocks")
+    every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+
+    def seats(rows: DataFrame, seeks: bool) -> DataFrame:
+        row, column = (own, every) if seeks else (every, own)
+        tile = row.alias("row"), column.alias("column"), F.lit(seeks).alias("seeks")
+        return rows.select("seed", "doc_id", "start", "context", *tile)
+
+    def search(tile: pa.Table) -> pa.Table:
+        return find_sources(tile, matching)
+
+    both = seats(contexts.where("open"), True).union(seats(sources.select("*", "first.*"), False))
+    keys = "seed", "row", "column"
+    return spread_by(both, *keys).groupBy(*keys).applyInArrow(search, _RUNS)
+
+
+def _repeated_seeds(aligned: DataFrame, matching: Matching) -> DataFrame:
+    """The seeds that were seen before, but for those whose whole context an earlier document has.
+
+    A seed is ``open`` unless passages cover it. ``lead`` is a hash of the words that lead up to
+    it, or 0 where the seed among those cannot stand in for it.
+    """
+    width, window, margin = matching.seed_words, matching.seed_window, matching.margin
+
+    def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            words, flat = Words.of(batch["text"]).hashes(), Ragged.of_lists(batch["runs"])
+            rows = flat.spread(np.arange(len(flat)))[::4]
+            source, start, _, length = flat.values.reshape(-1, 4).T
+            count = np.maximum(np.minimum(words.sizes[rows] - start, length) - width + 1, 0)
+            start = start + words.offsets[rows]
+            is_wanted = np.zeros(len(words.values), bool)
+            is_wanted[ranges(start, count).values] = True
+            inner = np.maximum(count - 2 * margin, 0) * (source != batch["doc_id"].to_numpy()[rows])
+            is_wanted[ranges(start + margin, inner).values] = False
+
+            low, high = map(np.asarray, batch["passages"].flatten().flatten()[:2])
+            offsets = np.repeat(words.offsets[:-1], batch["passages"].value_lengths().to_numpy())
+            is_kept = np.ones(len(words.values), bool)
+            is_kept[ranges(offsets + low, high - low).values] = False
+            kept_before = np.append(0, np.cumsum(is_kept))
+
+            at, hashes = _minimisers(words, matching)
+            at, hashes = at[is_wanted[at]], hashes[is_wanted[at]]
+            seeds = _seed_rows(batch, words, at, hashes)
+            is_open = kept_before[at + width] > kept_before[at]
+            is_led = (seeds["start"].to_numpy() >= window) & (is_kept[at - 1] | ~is_open)
+            lead = window_hashes(words.values, window, np.maximum(at - window, 0)) * is_led
+            seeds = seeds.append_column("open", pa.array(is_open))
+            yield seeds.append_column("lead", pa.array(lead))
+
+    schema = f"{_SEEDS}, open boolean, lead long"
+    return aligned.where("runs IS NOT NULL").mapInArrow(sample, schema)
+
+
+def _contexts(placed: DataFrame, matching: Matching) -> DataFrame:
+    """A row for each of a text's ``places``, with the ``context`` of the seed there."""
+
+    def surround(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            words = Words.of(batch["text"]).hashes()
+            rows = np.repeat(np.arange(len(batch)), batch["places"].value_lengths().to_numpy())
+            places = pa.RecordBatch.from_struct_array(batch["places"].flatten())
+            at = words.offsets[rows] + places["start"].to_numpy()
+            # Rows that share an id get each other's places.
+            fits = at + matching.seed_words <= words.offsets[rows + 1]
+            places = places.append_column("doc_id", batch["doc_id"].take(rows)).filter(fits)
+            for start, stop in even_cuts(np.ones(len(places), int), _BLOCK_CONTEXTS):
+                contexts = contexts_at(words, at[fits][start:stop], matching)
+                yield places[start:stop].append_column("context", contexts)
+
+    schema = "seed long, start int, open boolean, blocks long, doc_id long, context binary"
+    return placed.select("doc_id", "text", "places").mapInArrow(surround, schema)
+
+
 def _chains(runs: DataFrame, matching: Matching) -> DataFrame:
     """A row for each range ``low`` to ``high`` of a source in which a document has chains.
 
@@ -259,9 +392,12 @@ def _passages(words: list[bytes], ranges_with_chains: list[dict], matching: Matc
     return found
 
 
-def _cut_document(data: bytes, chains: list[dict] | None, matching: Matching) -> tuple:
+def _cut_document(
+    data: bytes, known: list[dict], chains: list[dict] | None, matching: Matching
+) -> tuple:
     """The number of words removed, the passages that each remove some, and the rest of the text."""
-    found = _passages(data.split(), chains, matching) if chains else ()
+    found = _passages(data.split(), chains, matching) if chains else set()
+    found.update(tuple(passage.values()) for passage in known)
     passages, kept, rest, reached, removed = [], [], data, 0, 0
     for passage in sorted(found, key=lambda passage: (passage[0], -passage[1], passage[2:])):
         start, end = max(passage[0], reached), passage[1]

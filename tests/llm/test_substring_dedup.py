@@ -129,6 +129,20 @@ def test_every_copy_within_the_allowed_edits_is_found(spark):
             assert count >= 50
 
 
+def test_an_edited_repeat_is_found_although_its_seeds_first_occur_in_fragments(spark):
+    whole = prose(20, 80)
+    texts = [whole[:49], whole[32:], whole, edited(whole, 40)]
+    assert removed_words(spark, texts) == [0, 0, 0, 80]
+
+
+def test_the_source_is_found_among_many_documents_that_share_a_line(spark):
+    line = prose(21, 9)
+    texts = [[*prose(1000 + n, 25), *line, *prose(2000 + n, 16)] for n in range(80)]
+    copy = edited(texts[57], 8, 16, 24, 34, 42)
+    fragments = [texts[57][:30], texts[57][30:]]
+    assert removed_words(spark, [*fragments, *texts, copy]) == [0] * 82 + [50]
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert rows(remove_repeated_passages(corpus(spark, []))) == []
 
