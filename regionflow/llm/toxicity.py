@@ -47,13 +47,12 @@ class Training:
     """How the classifier is fitted.
 
     It sees a seeded sample of at most ``max_positives`` confirmed and ``max_unlabelled`` unlabelled
-    texts, in which groups of copies are thinned to a few. Its terms are the ``max_terms`` that
-    stand out most among the confirmed ones.
+    texts, in which groups of copies are thinned to a few. Its terms are all that stand out among
+    the confirmed ones, so the sample's bound is also one on them.
     """
 
     max_positives: int = 10_000
     max_unlabelled: int = 50_000
-    max_terms: int = 4096
     steps: int = 300
     learning_rate: float = 0.05
     pull_to_start: float = 1e-5
@@ -116,7 +115,7 @@ def fit_toxicity(
     if positives and unlabelled:
         # Thinning treats both roles alike, so it changes the toxic share by this known factor.
         prior *= (positives / all_positives) / (unlabelled / all_unlabelled)
-    telling = _telling_terms(sample, positives, unlabelled, prior, training.max_terms)
+    telling = _telling_terms(sample, positives, unlabelled, prior)
     terms = HashIndex.of(telling["term"].to_numpy())
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -210,9 +209,7 @@ def _roles(sample: DataFrame) -> tuple[int, int]:
     return sample.agg(F.count_if("positive"), F.count_if("unlabelled")).first()
 
 
-def _telling_terms(
-    sample: DataFrame, positives: int, unlabelled: int, prior: float, most: int
-) -> pa.Table:
+def _telling_terms(sample: DataFrame, positives: int, unlabelled: int, prior: float) -> pa.Table:
     """The sorted terms, and which of their features make a text far likelier to be toxic.
 
     By Bayes' rule that probability is ``prior`` times a feature's mean in confirmed texts over its
@@ -235,22 +232,20 @@ def _telling_terms(
                     }
                 )
 
-    positive, verdicts, evidence = F.col("positive"), [], {}
+    positive, verdicts = F.col("positive"), []
     for name, (strength, least_evidence) in _FEATURES.items():
         toxic = F.round(total(name, positive), 6)
         expected = (F.round(total(name, ~positive), 6) + 1) * positives / (unlabelled + 1)
         excess = F.try_divide(toxic, expected)
-        evidence[name] = toxic * F.log(excess) - (toxic - expected)
+        evidence = toxic * F.log(excess) - (toxic - expected)
         is_strong = prior * excess >= prior + (1 - prior) * strength
-        verdicts.append((is_strong & (evidence[name] >= least_evidence)).alias(name))
+        verdicts.append((is_strong & (evidence >= least_evidence)).alias(name))
     return (
         sample.mapInArrow(count, "term long, positive boolean, density double, presence long")
         .groupBy("term")
-        .agg(total("presence", positive).alias("n"), evidence["density"].alias("rank"), *verdicts)
+        .agg(total("presence", positive).alias("n"), *verdicts)
         .where(f"n >= {_LEAST_EXAMPLES} AND (density OR presence)")
         .fillna(False)
-        .orderBy(F.desc("rank"), "term")
-        .limit(most)
         .toArrow()
         .sort_by("term")
     )

@@ -45,6 +45,15 @@ def test_a_much_copied_insult_does_not_make_its_other_words_toxic(spark):
     assert rows(score_toxicity(docs, model).where("predicted <> int(doc_id % 5 = 0)")) == []
 
 
+def test_every_telling_word_counts_however_many_there_are(spark):
+    draw, insults, harmless = random.Random(4), prose(14, 3000), prose(13, 200)
+    texts = [draw.sample(harmless if number % 5 else insults, 50) for number in range(7500)]
+    docs = corpus(spark, [(number, " ".join(words)) for number, words in enumerate(texts)])
+    model = fit_toxicity(docs, docs.where("doc_id % 5 = 0"), prior=0.2)
+    alone = corpus(spark, list(enumerate(insults + harmless)))
+    assert sorted(row["text"] for row in records(drop_toxic(alone, model))) == sorted(harmless)
+
+
 def test_a_score_on_the_threshold_is_toxic(spark, model):
     docs = corpus(spark, [(1, "")])
     score = score_toxicity(docs, model).first().score
