@@ -106,8 +106,10 @@ def impute_salaries(postings: DataFrame, test_from: datetime, out_dir: str) -> D
 def _improved(effects: DataFrame, examples: DataFrame) -> DataFrame:
     """Move every effect by its ads' mean error, shared among their terms so none overshoots."""
     uses = examples.select("kind", F.explode("terms").alias("term"))
-    fitted = lookup(uses, effects, ["term"], "inner").groupBy("kind").agg(F.sum("effect"))
-    errors = examples.join(fitted.toDF("kind", "fitted"), "kind").select(
+    # The examples compress so well that Spark would take them for small and broadcast them in every
+    # step. Neither the left side of a left join nor a side of a merge join can be broadcast.
+    fitted = lookup(uses, effects, ["term"]).groupBy("kind").agg(F.sum("effect"))
+    errors = examples.join(fitted.toDF("kind", "fitted").hint("merge"), "kind").select(
         F.explode("terms").alias("term"),
         (F.col("ads") * (F.col("log_pay") - F.col("fitted"))).alias("error"),
         (F.col("ads") * F.size("terms")).alias("weight"),

@@ -10,13 +10,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from regionflow.functions.clock import local_day
-from regionflow.models import emerging_routes, forecast, job_profiles
+from regionflow.models import emerging_routes, forecast, job_profiles, salaries
 from regionflow.models.salaries import PayModel
 from regionflow.models.sectors import SectorModel
 from regionflow.queries import sql_for
 from regionflow.queries.defaults import FORECAST_FROM, TEST_ADS_FROM, TEST_ROUTES_FROM
 from regionflow.sources.tables import Tables
-from tests.support import frame, records, rows
+from tests.support import frame, plan_of, records, rows
 
 # With fewer held-out rows than this, a comparison with a baseline is mostly chance.
 ENOUGH_TO_COMPARE = 200
@@ -145,6 +145,24 @@ def test_pay_is_learned_for_any_number_of_sectors(spark, out_dir):
     assert scored.selectExpr("max(abs(ln(predicted_pay / pay)))").first()[0] < 0.02
 
 
+def test_fitting_pay_never_broadcasts_the_training_examples(spark, out_dir, monkeypatch):
+    plans, store = [], salaries.materialize
+
+    def note_plan(table):
+        plans.append(plan_of(table))
+        return store(table)
+
+    monkeypatch.setattr(salaries, "materialize", note_plan)
+    ads = spark.range(100).selectExpr(
+        "'cook ' || id AS title", "'Food' AS category", "'A' AS state", "100D + id AS pay"
+    )
+    PayModel.fit(ads, out_dir)
+    joins = [line for plan in plans for line in plan.splitlines() if "Join [" in line]
+    assert len(joins) >= 2 * salaries.FITTING_STEPS
+    for join in joins:
+        assert "Broadcast" not in join or ("term#" in join and "BuildRight" in join)
+
+
 @pytest.mark.parametrize("pays", [[100.0], [1.0, 1e9]])
 def test_pay_is_learned_from_any_training_ad(spark, out_dir, pays):
     ads = frame(spark, "job_postings", [{"salary_min": pay} for pay in pays])
