@@ -8,7 +8,7 @@ from bisect import bisect_left, bisect_right
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import islice, product
+from itertools import product
 from typing import NamedTuple
 
 # A flank goes on past an edit that skips this many words at most, if this many then agree.
@@ -75,6 +75,11 @@ class Matching:
         """The length of a seed, such that ``intact_words`` hold a whole window of k-mers."""
         return self.intact_words - self.seed_window + 1
 
+    @cached_property
+    def phrase_words(self) -> int:
+        """The length of the short phrases by which the surroundings of a seed are judged."""
+        return math.ceil(self.intact_words / 2)
+
     @cached_property
     def flank_edits(self) -> int:
         """The edits that a passage of twice ``min_words`` may have on one side of a seed."""
@@ -211,12 +216,21 @@ def _extended(core: Passage, text: list, source: list, matching: Matching) -> Pa
         return size >= matching.min_words and edits + added <= matching.max_edit_rate * size
 
     lefts, rights = (_reach_bounds(*flank, matching.flank_edits) for flank in flanks)
-    if lefts[-1] + words + rights[-1] < matching.min_words or not any(
-        is_allowed(left + words + right, spent + more)
-        for (spent, left), (more, right) in product(enumerate(lefts), enumerate(rights))
-    ):
+    if lefts[-1] + words + rights[-1] < matching.min_words:
+        return None
+    least_gain = 0 if is_allowed(words, 0) else -math.inf
+    most = matching.allowed_edits(lefts[-1] + words + rights[-1]) - edits
+    promising = [
+        (spent, more)
+        for spent, left in enumerate(lefts[: most + 1])
+        for more, right in enumerate(rights[: most + 1 - spent])
+        if left + right - 2 * (spent + more) >= least_gain
+        and is_allowed(left + words + right, spent + more)
+    ]
+    if not promising:
         return None
-    reaches = product(*(_reaches(*flank, matching) for flank in flanks))
+    spent, more = map(max, zip(*promising, strict=True))
+    reaches = product(_reaches(*before, spent, matching), _reaches(*after, more, matching))
     passages = [
         Passage(start - left, end + right, source_start - back, source_end + on, edits + a + b)
         for (a, left, back), (b, right, on) in reaches
@@ -231,17 +245,32 @@ def _worth(passage: Passage) -> tuple[int, int]:
 
 
 def _reach_bounds(text: list, source: list, most: int) -> list[int]:
-    """How far 0, 1, ... edits get at best, since each word that the source lacks takes one."""
-    known = set(source)
-    lacking = (at for at, word in enumerate(text) if word not in known)
-    return [*islice(lacking, most + 1), len(text)][: most + 1]
-
-
-def _reaches(text: list, source: list, matching: Matching) -> list[tuple[int, int, int]]:
+    """How far 0, 1, ... edits get at best: as if each led to the best diagonal within its reach."""
+    at, size = 0, len(text)
+    bounds = [size] * (most + 1)
+    for edits in range(most + 1):
+        if at == size:
+            return bounds
+        end, word = at, text[at]
+        if word in (near := source[at - edits : at + edits + 1]):
+            for shift, other in enumerate(near, -edits):
+                # A diagonal that gets further than the best so far agrees where that one ends.
+                if other == word and end + shift < len(source) and text[end] == source[end + shift]:
+                    to, last = at, min(size, len(source) - shift)
+                    while to < last and text[to] == source[to + shift]:
+                        to += 1
+                    if to == size:
+                        return bounds
+                    end = max(end, to)
+        bounds[edits], at = end, end + 1
+    return bounds
+
+
+def _reaches(text: list, source: list, most: int, matching: Matching) -> list[tuple[int, int, int]]:
     """Numbers of edits, each with the longest beginnings that it aligns up to an unedited word."""
     # For each diagonal: the words reached, and the edits that are still allowed in that place.
     found, furthest = [(0, 0, 0)], {0: (0, matching.max_gap_edits)}
-    for edits in range(1, matching.flank_edits + 1):
+    for edits in range(1, most + 1):
         before, furthest, best = furthest, {}, found[-1]
         for diagonal, (at, spare) in before.items():
             for shift, to in (diagonal, at + 1), (diagonal - 1, at + 1), (diagonal + 1, at):
@@ -291,11 +320,14 @@ def _grown(match: Match, text: list, source: list) -> Match:
 def _beyond_edit(block: Match, text: list, source: list, forward: bool) -> Match | None:
     """The match that follows or precedes ``block`` after one small edit, which no seed spans."""
     sign, step = (1, block.words) if forward else (-1, -_FLANK_WORDS)
+    first, source_first = block.start + step, block.source_start + step
     for skip, source_skip in _FLANK_SKIPS:
-        start, source_start = block.start + sign * skip, block.source_start + sign * source_skip
-        probe = Match(start + step, source_start + step, _FLANK_WORDS)
-        if _agrees(probe, text, source):
-            return _grown(probe, text, source)
+        start, source_start = first + sign * skip, source_first + sign * source_skip
+        if 0 <= start < len(text) and 0 <= source_start < len(source):
+            if text[start] == source[source_start]:
+                probe = Match(start, source_start, _FLANK_WORDS)
+                if _agrees(probe, text, source):
+                    return _grown(probe, text, source)
     return None
 
 

@@ -1,21 +1,27 @@
 """Seeking the source of a passage among all the occurrences of one seed.
 
 An occurrence's *context* is the hashes of its seed's words and of a margin on either side, with
-zeros beyond the text. Many contexts are aligned with each other at once, a bit for each pair.
+zeros beyond the text. Two filters, neither of which loses a passage, keep the pairs few. An
+occurrence needs enough phrases around it that others have too, and a pair must share one of the
+rarest words of the later context. The pairs left are aligned many at once, a bit for each.
 """
 
 from collections.abc import Iterator
-from functools import cache
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 
-from regionflow.llm.arrays import Ragged
+from regionflow.llm.arrays import Ragged, even_cuts, ranges, scramble
 from regionflow.llm.chaining import Match, Matching, passage_around
 
-# So many contexts are aligned with as many at once, unless the pairs are too few to be worth it.
-_AT_ONCE = 1024
-_FEW_PAIRS = 500
+TILE_KEYS = ("seed", "row", "column")
+
+_CONTEXTS_AT_ONCE = 512
+_LISTED_PAIRS = 2**20
+_ALIGNED_PAIRS = 4000
+# A context is aligned with so many sources first, and with so many times as many in each next turn.
+_TURN_FACTOR = 3
 
 
 def contexts_at(words: Ragged, positions: np.ndarray, matching: Matching) -> pa.BinaryArray:
@@ -27,84 +33,266 @@ def contexts_at(words: Ragged, positions: np.ndarray, matching: Matching) -> pa.
     return Ragged.of_sizes(hashes.ravel(), np.full(len(at), at.shape[1])).to_bytes()
 
 
-def find_sources(tile: pa.Table, matching: Matching) -> pa.Table:
-    """For each occurrence that ``seeks``, a match with the first of the others that aligns."""
-    tile = tile.sort_by([("doc_id", "ascending"), ("start", "ascending")])
-    ids, starts, seeks = (tile[name].to_numpy() for name in ("doc_id", "start", "seeks"))
-    contexts = Ragged.of_bytes(tile["context"].combine_chunks(), np.uint32).values
-    contexts = contexts.reshape(len(tile), -1)
-    seed_at = np.count_nonzero(contexts[:, : matching.margin], axis=1).tolist()
-
-    @cache
-    def words(row: int) -> list[int]:
-        return contexts[row][contexts[row] > 0].tolist()
-
-    found, is_open = {}, seeks.copy()
-    for sources in _parts(np.flatnonzero(~seeks)):
-        for seekers in _parts(np.flatnonzero(is_open & (ids > ids[sources[0]]))):
-            is_due = ids[seekers, None] > ids[sources]
-            if is_due.sum() > _FEW_PAIRS:
-                is_due &= _may_align(contexts[seekers], contexts[sources], matching)
-            for row, due in zip(seekers.tolist(), is_due, strict=True):
-                for other in sources[due].tolist():
-                    seed = Match(seed_at[row], seed_at[other], 0)
-                    if passage_around(seed, words(row), words(other), matching):
-                        found[row] = [ids[other], starts[row], starts[other], matching.seed_words]
-                        is_open[row] = False
-                        break
-            words.cache_clear()
-    runs = Ragged.of_sizes(np.array([*found.values()], np.int64).ravel(), [4] * len(found))
-    return pa.table({"doc_id": ids[list(found)], "runs": runs.to_lists()})
-
-
-def _parts(rows: np.ndarray) -> Iterator[np.ndarray]:
-    return (rows[at : at + _AT_ONCE] for at in range(0, len(rows), _AT_ONCE))
+def may_lie_in_passage(
+    seeds: np.ndarray,
+    rooms: tuple[np.ndarray, np.ndarray],
+    phrases: np.ndarray,
+    matching: Matching,
+    as_source: bool,
+) -> np.ndarray:
+    """Whether a passage can hold each seed, if every phrase but the given ones takes an edit.
+
+    Seeds and phrases are given by their starts. ``rooms`` counts the words before and after a seed.
+    """
+    phrases = _distinct(phrases)
+    mirrored = -seeds - matching.seed_words, -phrases[::-1] - matching.phrase_words
+    lefts = np.clip(_phrase_reaches(*mirrored, matching), 0, rooms[0])
+    rights = np.clip(_phrase_reaches(seeds, phrases, matching), 0, rooms[1])
+    # Each edit may add a word to the copy that its source does not have.
+    added = np.arange(matching.flank_edits + 1)[:, None] * as_source
+    return _is_long_enough(lefts + added, rights + added, matching)
+
+
+def _phrase_reaches(seeds: np.ndarray, phrases: np.ndarray, matching: Matching) -> np.ndarray:
+    """By edits and seed: how many words behind it they get through at best."""
+    limits = np.iinfo(np.int64)
+    is_first = np.diff(phrases, prepend=phrases[:1]) != 1
+    firsts = np.append(limits.min, phrases[is_first])
+    ends = np.append(limits.min, phrases[np.roll(is_first, -1)] + 1)
+    reaches, at = [], seeds
+    for _ in range(matching.flank_edits + 1):
+        unshared = np.maximum(at, ends[np.searchsorted(firsts, at, side="right") - 1])
+        at = unshared + matching.phrase_words
+        reaches.append(at - 1 - seeds - matching.seed_words)
+    return np.stack(reaches)
+
+
+def _is_long_enough(lefts: np.ndarray, rights: np.ndarray, matching: Matching) -> np.ndarray:
+    """For each seed, whether the words that 0, 1, ... edits reach on its sides make a passage."""
+    is_found = np.zeros(lefts.shape[1], bool)
+    for spent, left in enumerate(lefts):
+        sizes, edits = left + matching.seed_words + rights, spent + np.arange(len(rights))[:, None]
+        is_allowed = (sizes >= matching.min_words) & (edits <= matching.max_edit_rate * sizes)
+        is_found |= is_allowed.any(axis=0)
+    return is_found
+
+
+def _distinct(values: np.ndarray) -> np.ndarray:
+    values = np.sort(values)
+    return values[np.diff(values, prepend=values[:1] - 1) != 0]
+
+
+def find_sources(tiles: pa.Table, matching: Matching) -> pa.Table:
+    """For each occurrence that ``seeks``, a match with the first other in its tile that aligns."""
+    seats = _Seats.of(tiles)
+    found = np.full(len(tiles), len(tiles))
+    for rows, others in _candidates(seats, matching):
+        _note_first_sources(seats, rows, others, found, matching)
+    rows = np.flatnonzero(found < len(tiles))
+    others, words = found[rows], np.full(len(rows), matching.seed_words)
+    runs = np.column_stack([seats.ids[others], seats.starts[rows], seats.starts[others], words])
+    runs = Ragged.of_sizes(runs.ravel(), [4] * len(rows))
+    return pa.table({"doc_id": seats.ids[rows], "runs": runs.to_lists()})
+
+
+@dataclass(frozen=True)
+class _Seats:
+    """The occurrences in some numbered ``tiles``, those of each side in the order of the corpus.
+
+    Where one word repeats itself, each occurrence ``follows`` another a word before. Two that
+    both follow align if the two before them do, so only the first pair of a diagonal is tried.
+    """
+
+    tiles: np.ndarray
+    seeks: np.ndarray
+    ids: np.ndarray
+    starts: np.ndarray
+    contexts: np.ndarray
+    follows: np.ndarray
+
+    @classmethod
+    def of(cls, table: pa.Table) -> "_Seats":
+        """Sort the rows of ``table``."""
+        names = *TILE_KEYS, "seeks", "doc_id", "start"
+        table = table.sort_by([(name, "ascending") for name in names])
+        *keys, seeks, ids, starts = (table[name].to_numpy() for name in names)
+        tiles = np.append(0, np.cumsum(np.diff(keys).any(axis=0)))
+        contexts = Ragged.of_bytes(table["context"].combine_chunks(), np.uint32).values
+        contexts = contexts.reshape(len(table), -1)
+        follows = ~np.diff([tiles, seeks, ids]).any(axis=0) & (np.diff(starts) == 1)
+        follows &= (contexts[1:, :-1] == contexts[:-1, 1:]).all(axis=1)
+        return cls(tiles, seeks, ids, starts, contexts, np.append(False, follows))
+
+    def stretches(self) -> np.ndarray:
+        """For each row, the number of rows from it up to the next that does not follow."""
+        ends = np.append(np.flatnonzero(~self.follows), len(self.follows))
+        return ends[np.cumsum(~self.follows)] - np.arange(len(self.follows))
+
+
+@dataclass(frozen=True)
+class _WordIndex:
+    """The words of some contexts in order of tile, word and column, with their ``rows``."""
+
+    keys: np.ndarray
+    rows: np.ndarray
+    reach: int
+
+    @classmethod
+    def of(
+        cls, contexts: np.ndarray, tiles: np.ndarray, rows: np.ndarray, reach: int
+    ) -> "_WordIndex":
+        """Index ``rows``, each under one of ``tiles``, for words up to ``reach`` columns away."""
+        words = contexts[rows]
+        # Where a word repeats itself, its two ends and one entry in every reach lead to the row.
+        is_listed = words > 0
+        is_inner = (words[:, 1:-1] == words[:, :-2]) & (words[:, 1:-1] == words[:, 2:])
+        is_inner[:, :: 2 * reach + 1] = False
+        is_listed[:, 1:-1] &= ~is_inner
+        keys, row, _ = _word_keys(words, tiles, is_listed)
+        return cls(keys, rows[row], reach)
+
+    def near(self, contexts: np.ndarray, tiles: np.ndarray) -> np.ndarray:
+        """For each word, where its entries within reach begin and end."""
+        keys, row, column = _word_keys(contexts, tiles, contexts > 0)
+        found = np.zeros((2, *contexts.shape), np.int64)
+        found[0, row, column] = np.searchsorted(self.keys, keys - self.reach)
+        found[1, row, column] = np.searchsorted(self.keys, keys + self.reach, side="right")
+        return found
+
+
+def _word_keys(contexts: np.ndarray, tiles: np.ndarray, chosen: np.ndarray) -> tuple:
+    """Each ``chosen`` word's hash with its tile plus its column, ascending; its row and column."""
+    row, column = np.nonzero(chosen)
+    hashes = scramble(contexts[chosen] + (tiles.astype(np.uint64) << 32)[row])
+    keys = (hashes.view(np.int64) >> 1) + column
+    order = np.argsort(keys)
+    return keys[order], row[order], column[order]
+
+
+def _candidates(seats: _Seats, matching: Matching) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Ordered pairs of a row that seeks and an earlier source that has one of its telling words."""
+    ids, tiles, waiting = seats.ids, seats.tiles, []
+    borders = np.append(0, np.cumsum(np.bincount(tiles)))
+    for low, high in even_cuts(np.diff(borders), _CONTEXTS_AT_ONCE):
+        rows = np.arange(borders[low], borders[high])
+        seekers, sources = rows[seats.seeks[rows]], rows[~seats.seeks[rows]]
+        # Seekers that follow look in a tile of their own, which has only the sources that do not.
+        leaders = sources[~seats.follows[sources] & seats.follows[seekers].any()]
+        listed = np.append(2 * tiles[sources], 2 * tiles[leaders] + 1), np.append(sources, leaders)
+        index = _WordIndex.of(seats.contexts, *listed, matching.flank_edits)
+        for part in _parts(seekers, _CONTEXTS_AT_ONCE):
+            words = seats.contexts[part]
+            firsts, ends = index.near(words, 2 * tiles[part] + seats.follows[part])
+            is_telling = _telling_words(words, ends - firsts, matching)
+            is_again = is_telling[:, :-1] & (words[:, 1:] == words[:, :-1])
+            firsts[:, 1:] = np.maximum(firsts[:, 1:], ends[:, :-1] * is_again)
+            counts = (ends - firsts) * is_telling
+            totals = counts.sum(axis=1)
+            for start, stop in even_cuts(totals, _LISTED_PAIRS):
+                entries = ranges(firsts[start:stop].ravel(), counts[start:stop].ravel()).values
+                own, others = np.repeat(part[start:stop], totals[start:stop]), index.rows[entries]
+                waiting.append(_distinct((own * len(ids) + others)[ids[others] < ids[own]]))
+                if sum(map(len, waiting)) >= _LISTED_PAIRS:
+                    yield np.divmod(np.concatenate(waiting), len(ids))
+                    waiting = []
+    if waiting:
+        yield np.divmod(np.concatenate(waiting), len(ids))
+
+
+def _telling_words(contexts: np.ndarray, counts: np.ndarray, matching: Matching) -> np.ndarray:
+    """Mark words of low ``counts`` such that every passage through the seed keeps one unedited."""
+    margin, most = matching.margin, matching.flank_edits
+    sides = np.s_[margin - 1 :: -1], np.s_[-margin:]
+    # The seed's own first word always does, but it leads to every source.
+    is_telling = np.zeros(contexts.shape, bool)
+    is_telling[:, margin] = True
+    rows, limit = np.arange(len(contexts)), 1
+    while len(rows := rows[counts[rows, margin] > limit]):
+        is_word = contexts[rows] > 0
+        is_rare, reaches = is_word & (counts[rows] <= limit), []
+        for side in sides:
+            passed = np.cumsum(is_rare[:, side], axis=1, dtype=np.int32)
+            is_rare[:, side] &= passed <= most + 1
+            reach = np.tile(is_word[:, side].sum(axis=1), (most + 1, 1))
+            row, column = np.nonzero(is_rare[:, side])
+            reach[passed[row, column] - 1, row] = column
+            reaches.append(reach)
+        is_enough = ~_is_long_enough(*reaches, matching)
+        is_telling[rows[is_enough]] = is_rare[is_enough]
+        rows, limit = rows[~is_enough], 2 * limit
+    return is_telling
+
+
+def _note_first_sources(
+    seats: _Seats, rows: np.ndarray, others: np.ndarray, found: np.ndarray, matching: Matching
+) -> None:
+    """Lower what is ``found`` for each row to the first source that the ordered pairs give it."""
+
+    def aligns(*pair: int) -> bool:
+        both = [seats.contexts[row] for row in pair]
+        seed = Match(*(int(np.count_nonzero(each[: matching.margin])) for each in both), 0)
+        return bool(passage_around(seed, *(each[each > 0].tolist() for each in both), matching))
+
+    stretches, served, turn = seats.stretches(), np.zeros_like(found), _TURN_FACTOR
+    while len(rows):
+        spans = np.minimum(stretches[rows], stretches[others])
+        is_due = np.arange(len(rows)) - np.searchsorted(rows, rows) < turn
+        for part in _parts(np.flatnonzero(is_due), _ALIGNED_PAIRS):
+            texts, sources = seats.contexts[rows[part]], seats.contexts[others[part]]
+            for pair in part[_may_align(texts, sources, matching)].tolist():
+                row, other, along = rows[pair], others[pair], np.arange(spans[pair])
+                known = found[row + along]
+                if (known <= other + along).all() or aligns(row, other):
+                    found[row + along] = np.minimum(known, other + along)
+                    served[row] = max(served[row], len(along))
+        is_left = ~is_due & (spans > served[rows])
+        rows, others, turn = rows[is_left], others[is_left], turn * _TURN_FACTOR
+
+
+def _parts(rows: np.ndarray, size: int) -> Iterator[np.ndarray]:
+    return (rows[at : at + size] for at in range(0, len(rows), size))
 
 
 def _may_align(texts: np.ndarray, sources: np.ndarray, matching: Matching) -> np.ndarray:
-    """For each pair of contexts, whether enough words around the seed take few enough edits."""
+    """For each text and its source, whether enough words around the seed take few enough edits."""
     margin, width, most = matching.margin, matching.seed_words, matching.flank_edits
-    lefts = list(_aligned(texts[:, margin - 1 :: -1], sources[:, margin - 1 :: -1], most))
+    texts, sources = texts.T.copy(), sources.T.copy()
+    lefts = list(_aligned(texts[margin - 1 :: -1], sources[margin - 1 :: -1], most))
     for words in reversed(range(len(lefts) - 1)):
         lefts[words] |= lefts[words + 1]
-    sizes = range(2 * matching.min_words, matching.min_words - 1, -1)
-    shortest = {matching.allowed_edits(size): size for size in sizes}
+    sizes = range(len(texts), matching.min_words - 1, -1)
+    shortest = {min(matching.allowed_edits(size), 2 * most): size for size in sizes}
     bits = np.zeros_like(lefts[0][0])
-    for after, right in enumerate(_aligned(texts[:, -margin:], sources[:, -margin:], most)):
+    for after, right in enumerate(_aligned(texts[-margin:], sources[-margin:], most)):
         for edits, size in shortest.items():
             if (needed := max(0, size - width - after)) < len(lefts):
-                bits |= np.bitwise_or.reduce(lefts[needed][: edits + 1] & right[edits::-1])
-    return np.unpackbits(bits, axis=1, count=len(sources)).view(bool)
+                shares = slice(max(0, edits - most), edits + 1)
+                bits |= np.bitwise_or.reduce(lefts[needed][shares] & right[shares][::-1])
+    return np.unpackbits(bits, count=texts.shape[1]).view(bool)
 
 
 def _aligned(texts: np.ndarray, sources: np.ndarray, most: int) -> Iterator[np.ndarray]:
-    """For 0, 1, ... words, by edits and text: the sources that align up to an unedited word."""
-    numbers, size = np.arange(len(sources)), -(-len(sources) // 8)
-
-    @cache
-    def holders(column: int) -> tuple[np.ndarray, np.ndarray]:
-        distinct, own = np.unique(sources[:, column], return_inverse=True)
-        bits = np.zeros((len(distinct) + 1, size), np.uint8)
-        np.bitwise_or.at(bits, (own, numbers // 8), (128 >> numbers % 8).astype(np.uint8))
-        return distinct, bits
-
-    # For each number of edits, the pairs that it suffices for on each diagonal within its reach.
-    states = [np.full((2 * n + 1, len(texts), size), 255, np.uint8) for n in range(most + 1)]
-    is_equal = np.zeros_like(states[-1])
-    yield states[-1][: most + 1].copy()
-    for at, words in enumerate(texts.T):
-        if not (words.any() and states[-1].any()):
+    """For 0, 1, ... words, by edits: the pairs of columns that align up to an unedited word."""
+    # For each number of edits, the pairs that it takes to each diagonal.
+    states = np.zeros((most + 1, 2 * most + 1, -(-texts.shape[1] // 8)), np.uint8)
+    states[0, most] = 255
+    yield np.full_like(states[:, most], 255)
+    sources = np.pad(sources, ((most, most), (0, 0)))
+    for at, words in enumerate(texts):
+        before = states & np.packbits(words > 0)
+        if not before.any():
             return
-        is_equal.fill(0)
-        for column in range(max(0, at - most), min(sources.shape[1], at + most + 1)):
-            distinct, bits = holders(column)
-            places = np.searchsorted(distinct, words)
-            is_held = (distinct.take(places, mode="clip") == words) & (words > 0)
-            is_equal[most + column - at] = bits[np.where(is_held, places, -1)]
-        before = states
-        states = [state & is_equal[most - n : most + n + 1] for n, state in enumerate(before)]
-        yield np.stack([np.bitwise_or.reduce(state) for state in states])
+        is_equal = np.packbits(sources[at : at + 2 * most + 1] == words, axis=1)
+        # The first edit comes where the words stop agreeing.
+        unedited = before[0, most] & is_equal[most]
+        before[0, most] ^= unedited
+        for edits in range(most):
+            before[edits + 1, 1:] |= before[edits, :-1]
+        states = before & is_equal
+        states[0, most] = unedited
+        aligned = np.bitwise_or.reduce(states, axis=1)
         for edits in range(most):
-            states[edits + 1][:-2] |= before[edits]
-            states[edits + 1][1:-1] |= before[edits]
-            states[edits + 1][2:] |= states[edits]
+            aligned[edits + 1] |= aligned[edits]
+        yield aligned
+        states[1:] |= before[:-1]
+        states[1:, :-1] |= before[:-1, 1:]

@@ -8,13 +8,15 @@
 3. *Chain.* A document's matches with each source are chained in order, paying for gaps.
 4. *Align.* Each chain is aligned with an excerpt of its source.
 5. *Seek.* A seed that was seen before and is still in no passage is tried against all its other
-   earlier occurrences. Thus no edited repeat hides behind its fragments either.
+   earlier occurrences, but for those whose surroundings rule a passage out. Thus no edited repeat
+   hides behind its fragments either.
 6. *Cut.* The sources found so are aligned too, and all passages are cut out.
 
 Every exact repeat of ``min_words`` words is found. Seeds are so short and dense that an edited one
 shares at least one with its source, and a lone seed is aligned too.
 """
 
+import math
 from collections import defaultdict
 from collections.abc import Iterator
 from itertools import groupby
@@ -22,31 +24,36 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from regionflow.functions.basics import total
 from regionflow.llm.arrays import Ragged, Words, even_cuts, ranges, slices, window_hashes
 from regionflow.llm.chaining import Match, Matching, align_chain, collinear_chains
-from regionflow.llm.columns import id_and_text, words_of
-from regionflow.llm.contexts import contexts_at, find_sources
-from regionflow.operators.frames import evaluate_once, spread_by
+from regionflow.llm.columns import id_and_text
+from regionflow.llm.contexts import TILE_KEYS, contexts_at, find_sources, may_lie_in_passage
+from regionflow.llm.occurrences import RUNS, buckets_for, runs_from_firsts
+from regionflow.operators.frames import shuffle_partitions, spread_by
 from regionflow.operators.skew import lookup
-from regionflow.workspace import materialize, materialize_step, release
+from regionflow.workspace import materialize, materialize_and_measure, materialize_step, release
 
 _SEEDS = "seed long, doc_id long, start int"
 _CHAINS = "doc_id long, source_id long, low int, high int, matches binary"
-_RUNS = "doc_id long, runs array<long>"
+_EXCERPTS = "source_id long, low int, high int, excerpt binary"
 _PASSAGES = """passages array<struct<
     start: int, end: int, source_id: long, source_start: int, source_end: int, edits: int>>"""
-_ALIGNED = f"{_RUNS}, text string, {_PASSAGES}"
+_ALIGNED = f"{RUNS}, text string, {_PASSAGES}"
 _RESULT = f"doc_id long, n_words long, removed_words long, {_PASSAGES}, text string"
 
 # Excerpts begin and end on multiples of this, so documents that repeat one passage share one.
 _EXCERPT_GRID = 16
 # The occurrences of a seed are compared in tiles of two blocks of about this size.
 _BLOCK_CONTEXTS = 8192
+# Those in a stretch of so many words of one document stay in one block.
+_BLOCK_GRID = 512
+_PHRASES_AT_ONCE = 2**19
 
 
 def remove_repeated_passages(docs: DataFrame, matching: Matching = Matching()) -> DataFrame:
@@ -62,13 +69,9 @@ def remove_repeated_passages(docs: DataFrame, matching: Matching = Matching()) -
     an empty result.
     """
     texts = id_and_text(docs).withColumn("text", F.make_valid_utf8("text"))
-    seeded = materialize(_runs(_seeds(texts, matching), matching.seed_words))
-    windows = materialize(_unsettled_windows(texts, seeded, matching))
-    runs = seeded.union(_runs(windows, matching.min_words))
-    chained = _with_chains(texts, runs, matching).join(seeded, "doc_id", "left")
-    aligned = materialize(_aligned(chained, matching))
-    release(seeded, windows)
-    further = materialize_step(_further_runs, aligned, matching)
+    buckets = buckets_for(texts)
+    aligned = materialize_step(_aligned_with_firsts, texts, buckets, matching)
+    further = materialize_step(_further_runs, aligned, buckets, matching)
     schema = to_arrow_schema(StructType.fromDDL(_RESULT))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -82,6 +85,13 @@ def remove_repeated_passages(docs: DataFrame, matching: Matching = Matching()) -
     return _with_chains(aligned.drop("runs"), further, matching).mapInArrow(cut, _RESULT)
 
 
+def _aligned_with_firsts(texts: DataFrame, buckets: int, matching: Matching) -> DataFrame:
+    """Each text with the ``runs`` of its seeds and the ``passages`` that first occurrences give."""
+    seeded = materialize(_seed_runs(texts, buckets, matching))
+    runs = seeded.union(materialize(_window_runs(texts, seeded, buckets, matching)))
+    return _aligned(_with_chains(texts, runs, matching).join(seeded, "doc_id", "left"), matching)
+
+
 def _with_chains(texts: DataFrame, runs: DataFrame, matching: Matching) -> DataFrame:
     """Add the ``chains`` that each document's ``runs`` form, with the excerpts of their sources."""
     by_document = spread_by(runs, "doc_id").groupBy("doc_id")
@@ -112,15 +122,14 @@ def _aligned(chained: DataFrame, matching: Matching) -> DataFrame:
     return chained.mapInArrow(align, _ALIGNED)
 
 
-def _seeds(texts: DataFrame, matching: Matching) -> DataFrame:
-    """The minimisers of each text. Neighbouring ones touch or overlap, so they cover the text."""
+def _seed_runs(texts: DataFrame, buckets: int, matching: Matching) -> DataFrame:
+    """The runs of each text's minimisers. Neighbouring ones touch or overlap, so they cover it."""
 
-    def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            words = Words.of(batch["text"]).hashes()
-            yield _seed_rows(batch, words, *_minimisers(words, matching))
+    def sample(batch: pa.RecordBatch) -> pa.RecordBatch:
+        words = Words.of(batch["text"]).hashes()
+        return _seed_rows(batch, words, *_minimisers(words, matching))
 
-    return texts.where("doc_id IS NOT NULL").mapInArrow(sample, _SEEDS)
+    return runs_from_firsts(texts.where("doc_id IS NOT NULL"), sample, matching.seed_words, buckets)
 
 
 def _minimisers(words: Ragged, matching: Matching) -> tuple[np.ndarray, np.ndarray]:
@@ -145,114 +154,170 @@ def _seed_rows(
     return pa.record_batch({"seed": hashes, "doc_id": batch["doc_id"].take(rows), "start": starts})
 
 
-def _runs(seeds: DataFrame, width: int) -> DataFrame:
-    """Join seeds of ``width`` words to their first occurrences, and merge matches that touch.
-
-    A document's ``runs`` are its matches as source, start, start in the source and words.
-    """
+def _window_runs(
+    texts: DataFrame, seeded: DataFrame, buckets: int, matching: Matching
+) -> DataFrame:
+    """Runs of seeds of ``min_words`` words wherever matches cover them and no single match does."""
+    width, unseeded = matching.min_words, matching.seed_window - 1
 
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sizes = batch["hits"].value_lengths().to_numpy()
-            source, shift, start = map(np.asarray, batch["hits"].flatten().flatten())
-            hits = Ragged.of_sizes(np.arange(len(start)), sizes)
-            is_new = np.ones(len(start), bool)
-            is_new[1:] = (np.diff(source) != 0) | (np.diff(shift) != 0) | (np.diff(start) > width)
-            is_new[hits.offsets[:-1]] = True
-            firsts = hits.where(is_new)
-            first, last = firsts.values, np.append(firsts.values[1:], len(start)) - 1
-            words = start[last] + width - start[first]
-            runs = np.column_stack([source[first], start[first], (start + shift)[first], words])
-            flat = Ragged(runs.ravel(), 4 * firsts.offsets)
-            yield pa.record_batch({"doc_id": batch["doc_id"], "runs": flat.to_lists()})
-
-    place = F.struct("doc_id", "start")
-    firsts = (
-        seeds.groupBy("seed")
-        .agg(F.min(place).alias("first"), F.count("*").alias("occurrences"))
-        .where("occurrences > 1")
+    def sample(batch: pa.RecordBatch) -> pa.RecordBatch:
+        words, flat = Words.of(batch["text"]).hashes(), Ragged.of_lists(batch["runs"])
+        rows = flat.spread(np.arange(len(flat)))[::4]
+        source, start, _, length = flat.values.reshape(-1, 4).T
+        length = np.clip(words.sizes[rows] - start, 0, length)
+        start = start + words.offsets[rows]
+
+        is_covered = np.zeros(len(words.values) + 1, bool)
+        is_covered[ranges(start + 1, length).values] = True
+        covered_before = np.cumsum(is_covered)
+        is_open = words.places() + width <= words.spread(words.sizes)
+        is_foreign = source != batch["doc_id"].to_numpy()[rows]
+        is_open[ranges(start, np.maximum(length - width + 1, 0) * is_foreign).values] = False
+        at = np.flatnonzero(is_open)
+        inner = covered_before[at + width - unseeded] - covered_before[at + unseeded]
+        at = at[inner == width - 2 * unseeded]
+        return _seed_rows(batch, words, at, window_hashes(words.values, width, at))
+
+    matched = F.expr("aggregate(filter(runs, (n, at) -> at % 4 = 3), 0L, (sum, n) -> sum + n)")
+    covered = seeded.where(matched >= width - 2 * unseeded)
+    return runs_from_firsts(texts.join(covered, "doc_id"), sample, width, buckets)
+
+
+def _further_runs(aligned: DataFrame, buckets: int, matching: Matching) -> DataFrame:
+    """A match for each open seed that aligns with an earlier occurrence other than the first."""
+    hopeful = materialize_step(_hopeful_seeds, aligned, buckets, matching)
+    sizes = (
+        hopeful.groupBy("seed")
+        .agg(
+            F.count_if("seeks").alias("seekers"),
+            F.count_if("offers").alias("sources"),
+            F.expr("min(doc_id) FILTER (WHERE offers)").alias("first_source"),
+            F.expr("max(doc_id) FILTER (WHERE seeks)").alias("last_seeker"),
+        )
+        .where("first_source < last_seeker")
+        .withColumn("rows", F.ceil(F.col("seekers") / _BLOCK_CONTEXTS))
+        .withColumn("columns", F.ceil(F.col("sources") / _BLOCK_CONTEXTS))
     )
-    shift = (F.col("first.start") - F.col("start")).alias("shift")
-    hit = F.struct(F.col("first.doc_id").alias("source_id"), shift, "start")
-    return (
-        lookup(seeds, firsts, ["seed"], "inner")
-        .where(place != F.col("first"))
-        .groupBy("doc_id")
-        .agg(F.sort_array(F.collect_set(hit)).alias("hits"))
-        .mapInArrow(merge, _RUNS)
+    sizes, seated = materialize_and_measure(
+        sizes, total(F.col("seekers") * F.col("columns") + F.col("sources") * F.col("rows"))
+    )
+    paired = lookup(hopeful, sizes, ["seed"], "inner")
+    places = _places(paired, "seeks", "offers", "rows", "columns")
+    contexts = materialize(_contexts(aligned.join(places, "doc_id"), matching))
+    sources = (
+        contexts.where("offers")
+        .groupBy("seed", "rows", "columns", "context")
+        .agg(F.min(F.struct("doc_id", "start")).alias("first"))
     )
 
+    def own(blocks: str) -> Column:
+        return F.pmod(F.xxhash64("doc_id", F.floor(F.col("start") / _BLOCK_GRID)), blocks)
 
-def _unsettled_windows(texts: DataFrame, seeded: DataFrame, matching: Matching) -> DataFrame:
-    """Seeds of ``min_words`` words wherever matches cover them and no single match does."""
-    width, unseeded = matching.min_words, matching.seed_window - 1
+    def every(blocks: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(blocks) - 1))
 
-    def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            words, flat = Words.of(batch["text"]).hashes(), Ragged.of_lists(batch["runs"])
-            rows = flat.spread(np.arange(len(flat)))[::4]
-            source, start, _, length = flat.values.reshape(-1, 4).T
-            length = np.clip(words.sizes[rows] - start, 0, length)
-            start = start + words.offsets[rows]
+    def seats(rows: DataFrame, seeks: bool) -> DataFrame:
+        row, column = (own("rows"), every("columns")) if seeks else (every("rows"), own("columns"))
+        tile = row.alias("row"), column.alias("column"), F.lit(seeks).alias("seeks")
+        return rows.select("seed", "doc_id", "start", "context", *tile)
 
-            is_covered = np.zeros(len(words.values) + 1, bool)
-            is_covered[ranges(start + 1, length).values] = True
-            covered_before = np.cumsum(is_covered)
-            is_open = words.places() + width <= words.spread(words.sizes)
-            is_foreign = source != batch["doc_id"].to_numpy()[rows]
-            is_open[ranges(start, np.maximum(length - width + 1, 0) * is_foreign).values] = False
-            at = np.flatnonzero(is_open)
-            inner = covered_before[at + width - unseeded] - covered_before[at + unseeded]
-            at = at[inner == width - 2 * unseeded]
-            yield _seed_rows(batch, words, at, window_hashes(words.values, width, at))
+    def search(tiles: pa.Table) -> pa.Table:
+        return find_sources(tiles, matching)
 
-    return texts.join(seeded, "doc_id").mapInArrow(sample, _SEEDS)
+    both = seats(contexts.where("seeks"), True).union(seats(sources.select("*", "first.*"), False))
+    # Most tiles are tiny, so they are searched in bundles of about the size of a full one.
+    partitions = shuffle_partitions(both)
+    bundles = partitions * math.ceil(max(seated, 1) / (2 * _BLOCK_CONTEXTS) / partitions)
+    both = both.withColumn("bundle", F.pmod(F.hash(*TILE_KEYS), F.lit(bundles)))
+    return both.repartitionById(partitions, "bundle").groupBy("bundle").applyInArrow(search, RUNS)
 
 
-def _further_runs(aligned: DataFrame, matching: Matching) -> DataFrame:
-    """A match for each open seed that aligns with an earlier occurrence other than the first."""
+def _places(seeds: DataFrame, *columns: str) -> DataFrame:
+    """Each document's ``places``: its seeds with their starts and ``columns``."""
+    place = F.struct("seed", "start", *columns)
+    return seeds.groupBy("doc_id").agg(F.collect_set(place).alias("places"))
+
+
+def _places_in(batch: pa.RecordBatch) -> tuple[pa.RecordBatch, np.ndarray]:
+    """The ``places`` of all rows with their ``doc_id``, and the row of each."""
+    rows = np.repeat(np.arange(len(batch)), batch["places"].value_lengths().to_numpy())
+    places = pa.RecordBatch.from_struct_array(batch["places"].flatten())
+    return places.append_column("doc_id", batch["doc_id"].take(rows)), rows
+
+
+def _hopeful_seeds(aligned: DataFrame, buckets: int, matching: Matching) -> DataFrame:
+    """The repeated seeds around which enough phrases are repeated too for a passage.
+
+    Such a seed ``seeks`` a source, ``offers`` to be one, or both.
+    """
     repeats = materialize(_repeated_seeds(aligned, matching))
     # If the same words always lead up to a seed, the seed among those stands in for it.
     wanted = materialize(
         repeats.groupBy("seed")
         .agg(
-            F.ceil(F.count("*") / _BLOCK_CONTEXTS).alias("blocks"),
             F.expr("min(doc_id) < max(doc_id) FILTER (WHERE open)").alias("has_earlier"),
             F.expr("bool_or(lead = 0) OR min(lead) <> max(lead)").alias("begins_match"),
         )
         .where("has_earlier AND begins_match")
-        .select("seed", "blocks")
-    )
-    places = (
-        lookup(repeats, wanted, ["seed"], "inner")
-        .groupBy("doc_id")
-        .agg(F.collect_set(F.struct("seed", "start", "open", "blocks")).alias("places"))
+        .select("seed")
     )
-    contexts = materialize(_contexts(aligned.join(places, "doc_id"), matching))
-    sources = contexts.groupBy("seed", "blocks", "context").agg(
-        F.min(F.struct("doc_id", "start")).alias("first")
-    )
-    own = F.pmod(F.xxhash64("doc_id", "start"), "blocks")
-    every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    places = materialize(_places(lookup(repeats, wanted, ["seed"], "inner"), "open", "room"))
+    release(repeats, wanted)
+    shared = materialize(_phrase_runs(aligned.join(places, "doc_id"), buckets, matching))
+
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            flat = Ragged.of_lists(batch["runs"])
+            words = flat.sums(flat.values * (flat.places() % 4 == 3))
+            for start, stop in even_cuts(words, _PHRASES_AT_ONCE):
+                yield _judged(batch[start:stop], matching)
+
+    schema = f"{_SEEDS}, seeks boolean, offers boolean"
+    return places.join(shared, "doc_id").mapInArrow(judge, schema)
 
-    def seats(rows: DataFrame, seeks: bool) -> DataFrame:
-        row, column = (own, every) if seeks else (every, own)
-        tile = row.alias("row"), column.alias("column"), F.lit(seeks).alias("seeks")
-        return rows.select("seed", "doc_id", "start", "context", *tile)
 
-    def search(tile: pa.Table) -> pa.Table:
-        return find_sources(tile, matching)
+def _phrase_runs(placed: DataFrame, buckets: int, matching: Matching) -> DataFrame:
+    """The runs of the phrases that occur more than once in the contexts of all ``places``."""
+    width, margin = matching.phrase_words, matching.margin
 
-    both = seats(contexts.where("open"), True).union(seats(sources.select("*", "first.*"), False))
-    keys = "seed", "row", "column"
-    return spread_by(both, *keys).groupBy(*keys).applyInArrow(search, _RUNS)
+    def sample(batch: pa.RecordBatch) -> pa.RecordBatch:
+        words, (places, rows) = Words.of(batch["text"]).hashes(), _places_in(batch)
+        first, starts = words.offsets[rows], places["start"].to_numpy()
+        count = np.maximum(words.sizes[rows] - width + 1, 0)
+        begun, ended = (
+            np.bincount(first + np.clip(starts + step, 0, count), minlength=len(words.values) + 1)
+            for step in (-margin, matching.seed_words + margin - width + 1)
+        )
+        at = np.flatnonzero(np.cumsum(begun - ended))
+        return _seed_rows(batch, words, at, window_hashes(words.values, width, at))
+
+    texts = placed.select("doc_id", "text", "places")
+    return runs_from_firsts(texts, sample, width, buckets, with_firsts=True)
+
+
+def _judged(batch: pa.RecordBatch, matching: Matching) -> pa.RecordBatch:
+    """Those of the rows' ``places`` that the ``runs`` of their phrases leave a hope."""
+    (places, rows), flat = _places_in(batch), Ragged.of_lists(batch["runs"])
+    owners = flat.spread(np.arange(len(flat)))[::4]
+    source, start, _, length = flat.values.reshape(-1, 4).T
+    # The texts are laid out on one line, far apart.
+    phrases = ranges((owners << 32) + start, length - matching.phrase_words + 1)
+    earlier = phrases.values[phrases.spread(source != batch["doc_id"].to_numpy()[owners])]
+    rooms = places["start"].to_numpy(), places["room"].to_numpy()
+    at = (rows << 32) + rooms[0]
+    seeks = may_lie_in_passage(at, rooms, earlier, matching, as_source=False)
+    seeks &= places["open"].to_numpy(zero_copy_only=False)
+    offers = may_lie_in_passage(at, rooms, phrases.values, matching, as_source=True)
+    columns = {name: places[name] for name in ("seed", "doc_id", "start")}
+    return pa.record_batch(columns | {"seeks": seeks, "offers": offers}).filter(seeks | offers)
 
 
 def _repeated_seeds(aligned: DataFrame, matching: Matching) -> DataFrame:
     """The seeds that were seen before, but for those whose whole context an earlier document has.
 
     A seed is ``open`` unless passages cover it. ``lead`` is a hash of the words that lead up to
-    it, or 0 where the seed among those cannot stand in for it.
+    it, or 0 where the seed among those cannot stand in for it. ``room`` is the number of words
+    that follow it in its context.
     """
     width, window, margin = matching.seed_words, matching.seed_window, matching.margin
 
@@ -281,9 +346,11 @@ def _repeated_seeds(aligned: DataFrame, matching: Matching) -> DataFrame:
             is_led = (seeds["start"].to_numpy() >= window) & (is_kept[at - 1] | ~is_open)
             lead = window_hashes(words.values, window, np.maximum(at - window, 0)) * is_led
             seeds = seeds.append_column("open", pa.array(is_open))
+            room = words.offsets[np.searchsorted(words.offsets, at, side="right")] - at - width
+            seeds = seeds.append_column("room", pa.array(np.minimum(room, margin), pa.int32()))
             yield seeds.append_column("lead", pa.array(lead))
 
-    schema = f"{_SEEDS}, open boolean, lead long"
+    schema = f"{_SEEDS}, open boolean, room int, lead long"
     return aligned.where("runs IS NOT NULL").mapInArrow(sample, schema)
 
 
@@ -292,18 +359,17 @@ def _contexts(placed: DataFrame, matching: Matching) -> DataFrame:
 
     def surround(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            words = Words.of(batch["text"]).hashes()
-            rows = np.repeat(np.arange(len(batch)), batch["places"].value_lengths().to_numpy())
-            places = pa.RecordBatch.from_struct_array(batch["places"].flatten())
+            words, (places, rows) = Words.of(batch["text"]).hashes(), _places_in(batch)
             at = words.offsets[rows] + places["start"].to_numpy()
             # Rows that share an id get each other's places.
             fits = at + matching.seed_words <= words.offsets[rows + 1]
-            places = places.append_column("doc_id", batch["doc_id"].take(rows)).filter(fits)
+            places = places.filter(fits)
             for start, stop in even_cuts(np.ones(len(places), int), _BLOCK_CONTEXTS):
                 contexts = contexts_at(words, at[fits][start:stop], matching)
                 yield places[start:stop].append_column("context", contexts)
 
-    schema = "seed long, start int, open boolean, blocks long, doc_id long, context binary"
+    schema = """seed long, start int, seeks boolean, offers boolean, rows long, columns long,
+        doc_id long, context binary"""
     return placed.select("doc_id", "text", "places").mapInArrow(surround, schema)
 
 
@@ -355,14 +421,20 @@ def _excerpts(texts: DataFrame, chains: DataFrame) -> DataFrame:
     needed = chains.groupBy(F.col("source_id").alias("doc_id")).agg(
         F.collect_set(F.struct("low", "high")).alias("ranges")
     )
-    sources = evaluate_once(texts.join(needed, "doc_id"), words=words_of(F.col("text")))
-    words = F.slice("words", F.col("low") + 1, F.col("high") - F.col("low"))
-    return (
-        sources.select(F.col("doc_id").alias("source_id"), "words", F.inline("ranges"))
-        .withColumn("excerpt", F.array_join(words, " ").cast("binary"))
-        .drop("words")
-        .distinct()
-    )
+    schema = to_arrow_schema(StructType.fromDDL(_EXCERPTS))
+
+    def copy_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            rows = []
+            for source in batch.to_pylist():
+                words = source["text"].split()
+                for each in source["ranges"]:
+                    excerpt = b" ".join(words[each["low"] : each["high"]])
+                    rows.append({"source_id": source["doc_id"], **each, "excerpt": excerpt})
+            yield pa.RecordBatch.from_pylist(rows, schema)
+
+    sources = texts.join(needed, "doc_id").select("doc_id", F.col("text").cast("binary"), "ranges")
+    return sources.mapInArrow(copy_out, _EXCERPTS).distinct()
 
 
 def _passages(words: list[bytes], ranges_with_chains: list[dict], matching: Matching) -> set[tuple]:

@@ -3,11 +3,15 @@
 import math
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from regionflow.llm.chaining import Match, Matching, collinear_chains, edit_distance
+from regionflow.llm import contexts, substring_dedup
+from regionflow.llm.arrays import Words
+from regionflow.llm.chaining import Match, Matching, collinear_chains, edit_distance, passage_around
 from regionflow.llm.substring_dedup import remove_repeated_passages
 from tests.llm.support import LONG_TEXT, ODD_DOCUMENTS, corpus, edited, prose, words_in
 from tests.support import records, rows
@@ -143,6 +147,88 @@ def test_the_source_is_found_among_many_documents_that_share_a_line(spark):
     assert removed_words(spark, [*fragments, *texts, copy]) == [0] * 82 + [50]
 
 
+def test_documents_that_share_only_a_short_line_are_not_compared(spark, monkeypatch):
+    line, compared, surround = prose(22, 12), set(), substring_dedup._contexts
+
+    def note_documents(placed, matching):
+        compared.update(doc_id for (doc_id,) in rows(placed.select("doc_id")))
+        return surround(placed, matching)
+
+    monkeypatch.setattr(substring_dedup, "_contexts", note_documents)
+    texts = [[*prose(1000 + n, 30), *line, *prose(2000 + n, 30)] for n in range(200)]
+    assert removed_words(spark, texts) == [0] * 200
+    assert not compared
+
+
+def first_sources(texts: list[list[str]], places: list[tuple[int, int]]) -> dict[tuple, tuple]:
+    """The source found for each place of one seed that has any. A place is a text and a start."""
+    ids, starts = np.array(places).T
+    words = Words.of(pa.array([" ".join(text) for text in texts])).hashes()
+    around = contexts.contexts_at(words, words.offsets[ids] + starts, Matching())
+    columns = dict.fromkeys(["seed", "row", "column"], np.zeros(len(ids), int))
+    columns |= {"doc_id": ids, "start": starts, "context": around}
+    seats = [pa.table(columns | {"seeks": [seeks] * len(ids)}) for seeks in (True, False)]
+    found = contexts.find_sources(pa.concat_tables(seats), Matching()).to_pylist()
+    return {(row["doc_id"], row["runs"][1]): tuple(row["runs"][::2]) for row in found}
+
+
+def first_of_all_pairs(texts: list[list[str]], places: list[tuple[int, int]]) -> dict[tuple, tuple]:
+    return {
+        (own, start): (other, at)
+        for own, start in places
+        for other, at in reversed(places)
+        if other < own and passage_around(Match(start, at, 0), texts[own], texts[other], Matching())
+    }
+
+
+def test_a_shared_paragraph_does_not_have_all_its_pairs_aligned(monkeypatch):
+    paragraph, pairs, may_align = prose(23, 40), [], contexts._may_align
+
+    def count_pairs(*arguments):
+        verdicts = may_align(*arguments)
+        pairs.append(verdicts.size)
+        return verdicts
+
+    monkeypatch.setattr(contexts, "_may_align", count_pairs)
+    texts = [[*prose(1000 + n, 20), *paragraph, *prose(2000 + n, 20)] for n in range(600)]
+    texts.append(edited(texts[400], 18, 61, 70))
+    assert first_sources(texts, [(n, 20) for n in range(601)]) == {(600, 20): (400, 20)}
+    assert sum(pairs) < len(texts)
+
+
+@pytest.mark.parametrize("vocabulary, stutter", [(4, 1), (3000, 1), (4, 30), (40, 30)])
+def test_the_source_found_is_the_first_of_all_that_align(vocabulary, stutter):
+    draw, pool = random.Random(7), prose(24, vocabulary)
+
+    def invented(count: int) -> list[str]:
+        words = draw.choices(pool, k=count)
+        return [word for word in words for _ in range(draw.randint(1, stutter))][:count]
+
+    seed = invented(6)
+    flanks = [[invented(draw.randrange(12, 80)) for _ in range(2)] for _ in range(12)]
+    sides = [
+        [with_random_edits(side, draw.randrange(6), draw) for side in draw.choice(flanks)]
+        for _ in range(40)
+    ]
+    texts = [[*before, *seed, *after] for before, after in sides]
+    places = [(number, len(before)) for number, (before, _) in enumerate(sides)]
+    assert first_sources(texts, places) == first_of_all_pairs(texts, places) != {}
+
+
+def test_each_place_in_a_run_of_one_word_gets_its_first_source():
+    # Made-up junk: a few words, each repeated many times.
+    draw = random.Random(8)
+    runs = [[draw.choice("ab"), "w", draw.choice("abc")] for _ in range(9)]
+    texts = [[word for word in own for _ in range(draw.randrange(7, 32))] for own in runs]
+    places = [
+        (number, at)
+        for number, text in enumerate(texts)
+        for at in range(len(text))
+        if text[at : at + 6] == ["w"] * 6
+    ]
+    assert first_sources(texts, places) == first_of_all_pairs(texts, places) != {}
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert rows(remove_repeated_passages(corpus(spark, []))) == []
 
