@@ -13,7 +13,6 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from regionflow.llm.arrays import Ragged, scramble, slices
 from regionflow.operators.frames import shuffle_partitions
@@ -31,9 +30,8 @@ _HITS_AT_ONCE = 2**18
 _HITS_PER_PACK = 4096
 
 
-def buckets_for(texts: DataFrame) -> int:
-    """The number of buckets for the seeds of ``texts``: equally many for each partition."""
-    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1
+def buckets_for(texts: DataFrame, size: int) -> int:
+    """The number of buckets for the seeds of ``size`` bytes of text: equally many a partition."""
     partitions = shuffle_partitions(texts)
     return partitions * math.ceil(size / _BUCKET_BYTES / partitions)
 
@@ -44,16 +42,18 @@ def runs_from_firsts(
     width: int,
     buckets: int,
     with_firsts: bool = False,
+    column: str = "text",
 ) -> DataFrame:
     """Join seeds of ``width`` words to their first occurrences, and merge matches that touch.
 
     ``seeds_of`` gives the ``seed``, ``doc_id`` and ``start`` of the seeds in a batch of ``texts``.
     A document's ``runs`` are its matches as source, start, start in the source and words.
-    ``with_firsts`` lets the first occurrence of a repeated seed match itself.
+    ``with_firsts`` lets the first occurrence of a repeated seed match itself. Batches are cut by
+    the size of ``column``.
     """
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for hits in _gathered(map(seeds_of, slices(batches))):
+        for hits in _gathered(map(seeds_of, slices(batches, column))):
             _settle(hits)
             keys = np.where(_is_first(hits), hits["seed"], _meeting_keys(hits))
             yield from _packed(hits, keys % buckets).to_batches()

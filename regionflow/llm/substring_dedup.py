@@ -14,11 +14,14 @@
 
 Every exact repeat of ``min_words`` words is found. Seeds are so short and dense that an edited one
 shares at least one with its source, and a lone seed is aligned too.
+
+To spare the disk, no working table holds the texts, chains are aligned in waves, and a step's
+shuffle files go as soon as its result is stored.
 """
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import groupby
 from operator import itemgetter
 
@@ -35,16 +38,24 @@ from regionflow.llm.chaining import Match, Matching, align_chain, collinear_chai
 from regionflow.llm.columns import id_and_text
 from regionflow.llm.contexts import TILE_KEYS, contexts_at, find_sources, may_lie_in_passage
 from regionflow.llm.occurrences import RUNS, buckets_for, runs_from_firsts
-from regionflow.operators.frames import shuffle_partitions, spread_by
+from regionflow.operators.frames import shuffle_partitions, spread_by, stack
 from regionflow.operators.skew import lookup
-from regionflow.workspace import materialize, materialize_and_measure, materialize_step, release
+from regionflow.session import temporary_settings
+from regionflow.workspace import (
+    backed_by,
+    materialize,
+    materialize_and_measure,
+    materialize_step,
+    release,
+)
 
 _SEEDS = "seed long, doc_id long, start int"
 _CHAINS = "doc_id long, source_id long, low int, high int, matches binary"
 _EXCERPTS = "source_id long, low int, high int, excerpt binary"
 _PASSAGES = """passages array<struct<
     start: int, end: int, source_id: long, source_start: int, source_end: int, edits: int>>"""
-_ALIGNED = f"{RUNS}, text string, {_PASSAGES}"
+_ALIGNED = f"doc_id long, text_hash long, {_PASSAGES}"
+_REPEATS = "repeats array<struct<seed: long, start: int, open: boolean, room: int, lead: long>>"
 _RESULT = f"doc_id long, n_words long, removed_words long, {_PASSAGES}, text string"
 
 # Excerpts begin and end on multiples of this, so documents that repeat one passage share one.
@@ -54,6 +65,14 @@ _BLOCK_CONTEXTS = 8192
 # Those in a stretch of so many words of one document stay in one block.
 _BLOCK_GRID = 512
 _PHRASES_AT_ONCE = 2**19
+# So many bits tell the phrases of one bucket apart. A collision only lets more seeds be searched.
+_PHRASE_BITS = 32
+# A wave's excerpts take about this share of the texts' size, reckoned at so many bytes a word.
+_WAVE_SHARE = 0.5
+_WORD_BYTES = 6
+_LEAST_WAVE_BYTES = 2**28
+# Without this, shuffle files stay until a garbage collection happens to find them unused.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def remove_repeated_passages(docs: DataFrame, matching: Matching = Matching()) -> DataFrame:
@@ -69,57 +88,107 @@ def remove_repeated_passages(docs: DataFrame, matching: Matching = Matching()) -
     an empty result.
     """
     texts = id_and_text(docs).withColumn("text", F.make_valid_utf8("text"))
-    buckets = buckets_for(texts)
-    aligned = materialize_step(_aligned_with_firsts, texts, buckets, matching)
-    further = materialize_step(_further_runs, aligned, buckets, matching)
+    with temporary_settings(docs.sparkSession, _FREE_SHUFFLES):
+        found = materialize_step(_all_passages, texts, matching)
     schema = to_arrow_schema(StructType.fromDDL(_RESULT))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            data, chains = batch["text"].cast(pa.binary()).to_pylist(), batch["chains"].to_pylist()
-            known = batch["passages"].to_pylist()
-            rows = [_cut_document(*row, matching) for row in zip(data, known, chains, strict=True)]
+            data, known = batch["text"].cast(pa.binary()).to_pylist(), batch["passages"].to_pylist()
+            rows = [_cut_document(text, own or []) for text, own in zip(data, known, strict=True)]
             sizes = Words.of(batch["text"]).starts.sizes
             yield pa.record_batch([batch["doc_id"], sizes, *zip(*rows, strict=True)], schema=schema)
 
-    return _with_chains(aligned.drop("runs"), further, matching).mapInArrow(cut, _RESULT)
+    return _keyed(texts).join(found, ["doc_id", "text_hash"], "left").mapInArrow(cut, _RESULT)
+
 
+def _keyed(texts: DataFrame) -> DataFrame:
+    """Add the ``text_hash`` that tells apart rows which share an id."""
+    return texts.withColumn("text_hash", F.xxhash64("text"))
 
-def _aligned_with_firsts(texts: DataFrame, buckets: int, matching: Matching) -> DataFrame:
-    """Each text with the ``runs`` of its seeds and the ``passages`` that first occurrences give."""
+
+def _all_passages(texts: DataFrame, matching: Matching) -> DataFrame:
+    """The ``passages`` of each ``doc_id`` and ``text_hash`` that has any."""
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1
+    buckets = buckets_for(texts, size)
     seeded = materialize(_seed_runs(texts, buckets, matching))
-    runs = seeded.union(materialize(_window_runs(texts, seeded, buckets, matching)))
-    return _aligned(_with_chains(texts, runs, matching).join(seeded, "doc_id", "left"), matching)
+    windows = materialize(_window_runs(texts, seeded, buckets, matching))
+
+    def with_firsts(due: DataFrame, chains: DataFrame) -> DataFrame:
+        chained = due.join(seeded, "doc_id").join(chains, "doc_id", "left")
+        return _aligned(chained, matching, with_repeats=True)
+
+    def with_further(due: DataFrame, chains: DataFrame) -> DataFrame:
+        return _aligned(due.join(chains, "doc_id"), matching).where("size(passages) > 0")
+
+    aligned = _in_waves(with_firsts, texts, size, seeded.union(windows), matching)
+    known = materialize(aligned.drop("repeats").where("size(passages) > 0"))
+    places = materialize_step(_wanted_places, aligned.select("doc_id", F.inline("repeats")))
+    release(seeded, windows, aligned)
+    further = materialize_step(_further_runs, texts, places, buckets, matching)
+    return (
+        known.union(_in_waves(with_further, texts, size, further, matching))
+        .groupBy("doc_id", "text_hash")
+        .agg(F.flatten(F.collect_set("passages")).alias("passages"))
+    )
 
 
-def _with_chains(texts: DataFrame, runs: DataFrame, matching: Matching) -> DataFrame:
-    """Add the ``chains`` that each document's ``runs`` form, with the excerpts of their sources."""
+def _in_waves(
+    align: Callable[[DataFrame, DataFrame], DataFrame],
+    texts: DataFrame,
+    size: int,
+    runs: DataFrame,
+    matching: Matching,
+) -> DataFrame:
+    """Store what ``align`` makes of the texts and the chains of their runs, a share at a time.
+
+    Even a lone seed needs an excerpt of two margins, so all excerpts together can take many times
+    the texts' ``size``. The more there are, the more waves the documents are dealt into.
+    """
     by_document = spread_by(runs, "doc_id").groupBy("doc_id")
     all_runs = by_document.agg(F.flatten(F.collect_list("runs")).alias("runs"))
-    chains = materialize(_chains(all_runs, matching))
-    with_excerpts = (
+    chains, words = materialize_and_measure(
+        _chains(all_runs, matching), total(F.col("high") - F.col("low"))
+    )
+    waves = math.ceil(max(words, 1) * _WORD_BYTES / max(_WAVE_SHARE * size, _LEAST_WAVE_BYTES))
+
+    def wave(number: int) -> DataFrame:
+        is_due = F.pmod(F.xxhash64("doc_id"), F.lit(waves)) == number
+        return align(texts.where(is_due), _with_excerpts(texts, chains.where(is_due)))
+
+    parts = [materialize_step(wave, number) for number in range(waves)]
+    release(chains)
+    return backed_by(stack(*parts), *parts)
+
+
+def _with_excerpts(texts: DataFrame, chains: DataFrame) -> DataFrame:
+    """Each document's ``chains``, with the excerpts of their sources among ``texts``."""
+    return (
         lookup(chains, materialize(_excerpts(texts, chains)), ["source_id", "low", "high"], "inner")
         .groupBy("doc_id")
         .agg(F.collect_list(F.struct("source_id", "low", "matches", "excerpt")).alias("chains"))
     )
-    return texts.join(with_excerpts, "doc_id", "left")
 
 
-def _aligned(chained: DataFrame, matching: Matching) -> DataFrame:
-    """The same rows with the ``passages`` that their ``chains`` give."""
-    schema = to_arrow_schema(StructType.fromDDL(_ALIGNED))
+def _aligned(chained: DataFrame, matching: Matching, with_repeats: bool = False) -> DataFrame:
+    """The ``passages`` that each row's ``chains`` give, and if asked its seeds that are repeats."""
+    ddl = f"{_ALIGNED}, {_REPEATS}" if with_repeats else _ALIGNED
+    schema = to_arrow_schema(StructType.fromDDL(ddl))
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             data, chains = batch["text"].cast(pa.binary()).to_pylist(), batch["chains"].to_pylist()
-            passages = [
+            found = [
                 sorted(_passages(text.split(), own, matching)) if own else []
                 for text, own in zip(data, chains, strict=True)
             ]
-            columns = batch.select(["doc_id", "runs", "text"]).columns
-            yield pa.record_batch([*columns, passages], schema=schema)
+            passages = pa.array(found, schema.field("passages").type)
+            columns = [batch["doc_id"], batch["text_hash"], passages]
+            if with_repeats:
+                columns.append(_repeated_seeds(batch, passages, matching))
+            yield pa.record_batch(columns, schema=schema)
 
-    return chained.mapInArrow(align, _ALIGNED)
+    return _keyed(chained).mapInArrow(align, ddl)
 
 
 def _seed_runs(texts: DataFrame, buckets: int, matching: Matching) -> DataFrame:
@@ -183,9 +252,12 @@ def _window_runs(
     return runs_from_firsts(texts.join(covered, "doc_id"), sample, width, buckets)
 
 
-def _further_runs(aligned: DataFrame, buckets: int, matching: Matching) -> DataFrame:
+def _further_runs(
+    texts: DataFrame, places: DataFrame, buckets: int, matching: Matching
+) -> DataFrame:
     """A match for each open seed that aligns with an earlier occurrence other than the first."""
-    hopeful = materialize_step(_hopeful_seeds, aligned, buckets, matching)
+    hashed = materialize(_hashed(texts.join(places, "doc_id")))
+    hopeful = materialize_step(_hopeful_seeds, hashed, places, buckets, matching)
     sizes = (
         hopeful.groupBy("seed")
         .agg(
@@ -202,8 +274,9 @@ def _further_runs(aligned: DataFrame, buckets: int, matching: Matching) -> DataF
         sizes, total(F.col("seekers") * F.col("columns") + F.col("sources") * F.col("rows"))
     )
     paired = lookup(hopeful, sizes, ["seed"], "inner")
-    places = _places(paired, "seeks", "offers", "rows", "columns")
-    contexts = materialize(_contexts(aligned.join(places, "doc_id"), matching))
+    chosen = _places(paired, "seeks", "offers", "rows", "columns")
+    contexts = materialize(_contexts(hashed.drop("places").join(chosen, "doc_id"), matching))
+    release(hashed, hopeful)
     sources = (
         contexts.where("offers")
         .groupBy("seed", "rows", "columns", "context")
@@ -245,12 +318,21 @@ def _places_in(batch: pa.RecordBatch) -> tuple[pa.RecordBatch, np.ndarray]:
     return places.append_column("doc_id", batch["doc_id"].take(rows)), rows
 
 
-def _hopeful_seeds(aligned: DataFrame, buckets: int, matching: Matching) -> DataFrame:
-    """The repeated seeds around which enough phrases are repeated too for a passage.
+def _hashed(placed: DataFrame) -> DataFrame:
+    """The rows' ``places``, and their ``words`` as the 32-bit hashes that contexts are made of."""
 
-    Such a seed ``seeks`` a source, ``offers`` to be one, or both.
-    """
-    repeats = materialize(_repeated_seeds(aligned, matching))
+    def shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            words = Words.of(batch["text"]).hashes()
+            short = Ragged(words.values.astype(np.uint32), words.offsets)
+            yield batch.select(["doc_id", "places"]).append_column("words", short.to_bytes())
+
+    schema = StructType([placed.schema["doc_id"], placed.schema["places"]]).add("words", "binary")
+    return placed.mapInArrow(shorten, schema)
+
+
+def _wanted_places(repeats: DataFrame) -> DataFrame:
+    """Each document's ``places`` of those seeds that may still lead a document to a source."""
     # If the same words always lead up to a seed, the seed among those stands in for it.
     wanted = materialize(
         repeats.groupBy("seed")
@@ -261,9 +343,17 @@ def _hopeful_seeds(aligned: DataFrame, buckets: int, matching: Matching) -> Data
         .where("has_earlier AND begins_match")
         .select("seed")
     )
-    places = materialize(_places(lookup(repeats, wanted, ["seed"], "inner"), "open", "room"))
-    release(repeats, wanted)
-    shared = materialize(_phrase_runs(aligned.join(places, "doc_id"), buckets, matching))
+    return _places(lookup(repeats, wanted, ["seed"], "inner"), "open", "room")
+
+
+def _hopeful_seeds(
+    hashed: DataFrame, places: DataFrame, buckets: int, matching: Matching
+) -> DataFrame:
+    """The repeated seeds around which enough phrases are repeated too for a passage.
+
+    Such a seed ``seeks`` a source, ``offers`` to be one, or both.
+    """
+    shared = materialize(_phrase_runs(hashed, buckets, matching))
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -279,9 +369,10 @@ def _hopeful_seeds(aligned: DataFrame, buckets: int, matching: Matching) -> Data
 def _phrase_runs(placed: DataFrame, buckets: int, matching: Matching) -> DataFrame:
     """The runs of the phrases that occur more than once in the contexts of all ``places``."""
     width, margin = matching.phrase_words, matching.margin
+    low_bits = 2 ** (_PHRASE_BITS + buckets.bit_length()) - 1
 
     def sample(batch: pa.RecordBatch) -> pa.RecordBatch:
-        words, (places, rows) = Words.of(batch["text"]).hashes(), _places_in(batch)
+        words, (places, rows) = Ragged.of_bytes(batch["words"], np.uint32), _places_in(batch)
         first, starts = words.offsets[rows], places["start"].to_numpy()
         count = np.maximum(words.sizes[rows] - width + 1, 0)
         begun, ended = (
@@ -289,10 +380,10 @@ def _phrase_runs(placed: DataFrame, buckets: int, matching: Matching) -> DataFra
             for step in (-margin, matching.seed_words + margin - width + 1)
         )
         at = np.flatnonzero(np.cumsum(begun - ended))
-        return _seed_rows(batch, words, at, window_hashes(words.values, width, at))
+        hashes = window_hashes(words.values.astype(np.uint64), width, at)
+        return _seed_rows(batch, words, at, hashes & low_bits)
 
-    texts = placed.select("doc_id", "text", "places")
-    return runs_from_firsts(texts, sample, width, buckets, with_firsts=True)
+    return runs_from_firsts(placed, sample, width, buckets, with_firsts=True, column="words")
 
 
 def _judged(batch: pa.RecordBatch, matching: Matching) -> pa.RecordBatch:
@@ -312,54 +403,49 @@ def _judged(batch: pa.RecordBatch, matching: Matching) -> pa.RecordBatch:
     return pa.record_batch(columns | {"seeks": seeks, "offers": offers}).filter(seeks | offers)
 
 
-def _repeated_seeds(aligned: DataFrame, matching: Matching) -> DataFrame:
-    """The seeds that were seen before, but for those whose whole context an earlier document has.
+def _repeated_seeds(batch: pa.RecordBatch, passages: pa.Array, matching: Matching) -> pa.ListArray:
+    """Each row's seeds that were seen before, but for those whose whole context was seen too.
 
     A seed is ``open`` unless passages cover it. ``lead`` is a hash of the words that lead up to
     it, or 0 where the seed among those cannot stand in for it. ``room`` is the number of words
     that follow it in its context.
     """
     width, window, margin = matching.seed_words, matching.seed_window, matching.margin
-
-    def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            words, flat = Words.of(batch["text"]).hashes(), Ragged.of_lists(batch["runs"])
-            rows = flat.spread(np.arange(len(flat)))[::4]
-            source, start, _, length = flat.values.reshape(-1, 4).T
-            count = np.maximum(np.minimum(words.sizes[rows] - start, length) - width + 1, 0)
-            start = start + words.offsets[rows]
-            is_wanted = np.zeros(len(words.values), bool)
-            is_wanted[ranges(start, count).values] = True
-            inner = np.maximum(count - 2 * margin, 0) * (source != batch["doc_id"].to_numpy()[rows])
-            is_wanted[ranges(start + margin, inner).values] = False
-
-            low, high = map(np.asarray, batch["passages"].flatten().flatten()[:2])
-            offsets = np.repeat(words.offsets[:-1], batch["passages"].value_lengths().to_numpy())
-            is_kept = np.ones(len(words.values), bool)
-            is_kept[ranges(offsets + low, high - low).values] = False
-            kept_before = np.append(0, np.cumsum(is_kept))
-
-            at, hashes = _minimisers(words, matching)
-            at, hashes = at[is_wanted[at]], hashes[is_wanted[at]]
-            seeds = _seed_rows(batch, words, at, hashes)
-            is_open = kept_before[at + width] > kept_before[at]
-            is_led = (seeds["start"].to_numpy() >= window) & (is_kept[at - 1] | ~is_open)
-            lead = window_hashes(words.values, window, np.maximum(at - window, 0)) * is_led
-            seeds = seeds.append_column("open", pa.array(is_open))
-            room = words.offsets[np.searchsorted(words.offsets, at, side="right")] - at - width
-            seeds = seeds.append_column("room", pa.array(np.minimum(room, margin), pa.int32()))
-            yield seeds.append_column("lead", pa.array(lead))
-
-    schema = f"{_SEEDS}, open boolean, room int, lead long"
-    return aligned.where("runs IS NOT NULL").mapInArrow(sample, schema)
+    words, flat = Words.of(batch["text"]).hashes(), Ragged.of_lists(batch["runs"])
+    rows = flat.spread(np.arange(len(flat)))[::4]
+    source, start, _, length = flat.values.reshape(-1, 4).T
+    count = np.maximum(np.minimum(words.sizes[rows] - start, length) - width + 1, 0)
+    start = start + words.offsets[rows]
+    is_wanted = np.zeros(len(words.values), bool)
+    is_wanted[ranges(start, count).values] = True
+    inner = np.maximum(count - 2 * margin, 0) * (source != batch["doc_id"].to_numpy()[rows])
+    is_wanted[ranges(start + margin, inner).values] = False
+
+    low, high = map(np.asarray, passages.flatten().flatten()[:2])
+    offsets = np.repeat(words.offsets[:-1], passages.value_lengths().to_numpy())
+    is_kept = np.ones(len(words.values), bool)
+    is_kept[ranges(offsets + low, high - low).values] = False
+    kept_before = np.append(0, np.cumsum(is_kept))
+
+    at, hashes = _minimisers(words, matching)
+    at, hashes = at[is_wanted[at]], hashes[is_wanted[at]]
+    seeds = Ragged(at, np.searchsorted(at, words.offsets))
+    starts = (at - seeds.spread(words.offsets[:-1])).astype(np.int32)
+    room = np.minimum(seeds.spread(words.offsets[1:]) - at - width, margin).astype(np.int32)
+    is_open = kept_before[at + width] > kept_before[at]
+    is_led = (starts >= window) & (is_kept[at - 1] | ~is_open)
+    lead = window_hashes(words.values, window, np.maximum(at - window, 0)) * is_led
+    fields = {"seed": hashes, "start": starts, "open": is_open, "room": room, "lead": lead}
+    entries = pa.record_batch(fields).to_struct_array()
+    return pa.ListArray.from_arrays(pa.array(seeds.offsets, pa.int32()), entries)
 
 
 def _contexts(placed: DataFrame, matching: Matching) -> DataFrame:
     """A row for each of a text's ``places``, with the ``context`` of the seed there."""
 
     def surround(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            words, (places, rows) = Words.of(batch["text"]).hashes(), _places_in(batch)
+        for batch in slices(batches, "words"):
+            words, (places, rows) = Ragged.of_bytes(batch["words"], np.uint32), _places_in(batch)
             at = words.offsets[rows] + places["start"].to_numpy()
             # Rows that share an id get each other's places.
             fits = at + matching.seed_words <= words.offsets[rows + 1]
@@ -370,7 +456,7 @@ def _contexts(placed: DataFrame, matching: Matching) -> DataFrame:
 
     schema = """seed long, start int, seeks boolean, offers boolean, rows long, columns long,
         doc_id long, context binary"""
-    return placed.select("doc_id", "text", "places").mapInArrow(surround, schema)
+    return placed.mapInArrow(surround, schema)
 
 
 def _chains(runs: DataFrame, matching: Matching) -> DataFrame:
@@ -464,12 +550,9 @@ def _passages(words: list[bytes], ranges_with_chains: list[dict], matching: Matc
     return found
 
 
-def _cut_document(
-    data: bytes, known: list[dict], chains: list[dict] | None, matching: Matching
-) -> tuple:
+def _cut_document(data: bytes, known: list[dict]) -> tuple:
     """The number of words removed, the passages that each remove some, and the rest of the text."""
-    found = _passages(data.split(), chains, matching) if chains else set()
-    found.update(tuple(passage.values()) for passage in known)
+    found = {tuple(passage.values()) for passage in known}
     passages, kept, rest, reached, removed = [], [], data, 0, 0
     for passage in sorted(found, key=lambda passage: (passage[0], -passage[1], passage[2:])):
         start, end = max(passage[0], reached), passage[1]

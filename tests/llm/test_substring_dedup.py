@@ -1,18 +1,23 @@
 """Chaining, alignment and the removal of repeated passages."""
 
 import math
+import os
 import random
+from contextlib import suppress
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import DataFrameWriter
 
 from regionflow.llm import contexts, substring_dedup
 from regionflow.llm.arrays import Words
 from regionflow.llm.chaining import Match, Matching, collinear_chains, edit_distance, passage_around
 from regionflow.llm.substring_dedup import remove_repeated_passages
+from regionflow.session import temporary_settings
+from regionflow.workspace import shared_folder
 from tests.llm.support import LONG_TEXT, ODD_DOCUMENTS, corpus, edited, prose, words_in
 from tests.support import records, rows
 
@@ -160,6 +165,46 @@ def test_documents_that_share_only_a_short_line_are_not_compared(spark, monkeypa
     assert not compared
 
 
+def working_files(spark) -> dict[str, int]:
+    """The size of each shuffle file and of each file of a working table."""
+    blocks = spark._jsc.sc().env().blockManager().diskBlockManager()
+    sizes = {}
+    for root in [shared_folder(spark), *blocks.localDirsString()]:
+        for path in (f"{folder}/{name}" for folder, _, names in os.walk(root) for name in names):
+            with suppress(FileNotFoundError):
+                sizes[path] = os.path.getsize(path)
+    return sizes
+
+
+def test_many_short_quotations_do_not_fill_the_disk(spark, monkeypatch):
+    draw, sources = random.Random(9), [prose(3000 + n, 1000) for n in range(100)]
+    texts = [*sources, *(edited(source, 500) for source in sources[:20])]
+    for number in range(400):
+        quoted = [word for source in draw.sample(sources, 12) for word in source[500:508]]
+        texts.append([*prose(4000 + number, 900), *quoted])
+    before, used, write = working_files(spark), [], DataFrameWriter.parquet
+
+    def write_and_measure(*arguments, **options):
+        write(*arguments, **options)
+        used.append(sum(size for path, size in working_files(spark).items() if path not in before))
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_and_measure)
+    # As in a large corpus, nothing is broadcast and the size of the texts sets that of a wave.
+    monkeypatch.setattr(substring_dedup, "_LEAST_WAVE_BYTES", 0, raising=False)
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert removed_words(spark, texts) == [0] * 100 + [1000] * 20 + [0] * 400
+    assert max(used) < 3 * sum(len(" ".join(words).encode()) for words in texts)
+
+
+def test_different_texts_under_one_id_each_lose_only_their_own_passages(spark):
+    other = prose(25, 130)
+    texts = [(1, PASSAGE), (2, [*PASSAGE, "end"]), (2, other)]
+    docs = corpus(spark, [(doc_id, " ".join(words)) for doc_id, words in texts])
+    found = records(remove_repeated_passages(docs).where("doc_id = 2"))
+    left = sorted((row["removed_words"], row["text"]) for row in found)
+    assert left == [(0, " ".join(other)), (120, "end")]
+
+
 def first_sources(texts: list[list[str]], places: list[tuple[int, int]]) -> dict[tuple, tuple]:
     """The source found for each place of one seed that has any. A place is a text and a start."""
     ids, starts = np.array(places).T
