@@ -12,8 +12,11 @@ from itertools import product
 from typing import NamedTuple
 
 # A flank goes on past an edit that skips this many words at most, if this many then agree.
-_FLANK_SKIPS = sorted(product(range(4), repeat=2), key=lambda skip: (max(skip), -min(skip)))[1:]
-_FLANK_WORDS = 4
+FLANK_SKIP = 3
+FLANK_WORDS = 4
+_FLANK_SKIPS = sorted(
+    product(range(FLANK_SKIP + 1), repeat=2), key=lambda skip: (max(skip), -min(skip))
+)[1:]
 
 
 class Match(NamedTuple):
@@ -149,15 +152,16 @@ class _FenwickMax:
         self.nodes = [(-math.inf, -1)] * (places + 1)
 
     def offer(self, place: int, entry: tuple[float, int]) -> None:
-        node = place + 1
-        while node < len(self.nodes):
-            self.nodes[node] = max(self.nodes[node], entry)
+        nodes, node, size = self.nodes, place + 1, len(self.nodes)
+        while node < size and entry > nodes[node]:
+            nodes[node] = entry
             node += node & -node
 
     def best_of_first(self, count: int) -> tuple[float, int]:
-        best = self.nodes[0]
+        nodes, best = self.nodes, self.nodes[0]
         while count:
-            best = max(best, self.nodes[count])
+            if nodes[count] > best:
+                best = nodes[count]
             count &= count - 1
         return best
 
@@ -210,22 +214,21 @@ def _extended(core: Passage, text: list, source: list, matching: Matching) -> Pa
     low, source_low = max(0, start - margin), max(0, source_start - margin)
     before = text[low:start][::-1], source[source_low:source_start][::-1]
     after = text[end : end + margin], source[source_end : source_end + margin]
-    flanks = before, after
-
-    def is_allowed(size: int, added: int) -> bool:
-        return size >= matching.min_words and edits + added <= matching.max_edit_rate * size
-
-    lefts, rights = (_reach_bounds(*flank, matching.flank_edits) for flank in flanks)
-    if lefts[-1] + words + rights[-1] < matching.min_words:
+    lefts = _reach_bounds(*before, matching.flank_edits)
+    rights = _reach_bounds(*after, matching.flank_edits)
+    lacking, rate = matching.min_words - words, matching.max_edit_rate
+    if lefts[-1] + rights[-1] < lacking:
         return None
-    least_gain = 0 if is_allowed(words, 0) else -math.inf
+    least_gain = 0 if lacking <= 0 and edits <= rate * words else -math.inf
     most = matching.allowed_edits(lefts[-1] + words + rights[-1]) - edits
     promising = [
         (spent, more)
         for spent, left in enumerate(lefts[: most + 1])
+        if edits + spent <= rate * (left + words + rights[-1])
         for more, right in enumerate(rights[: most + 1 - spent])
-        if left + right - 2 * (spent + more) >= least_gain
-        and is_allowed(left + words + right, spent + more)
+        if left + right >= lacking
+        and left + right - 2 * (spent + more) >= least_gain
+        and edits + spent + more <= rate * (left + words + right)
     ]
     if not promising:
         return None
@@ -234,7 +237,7 @@ def _extended(core: Passage, text: list, source: list, matching: Matching) -> Pa
     passages = [
         Passage(start - left, end + right, source_start - back, source_end + on, edits + a + b)
         for (a, left, back), (b, right, on) in reaches
-        if is_allowed(left + words + right, a + b)
+        if left + right >= lacking and edits + a + b <= rate * (left + words + right)
     ]
     return max(passages, key=_worth, default=None)
 
@@ -270,21 +273,29 @@ def _reaches(text: list, source: list, most: int, matching: Matching) -> list[tu
     """Numbers of edits, each with the longest beginnings that it aligns up to an unedited word."""
     # For each diagonal: the words reached, and the edits that are still allowed in that place.
     found, furthest = [(0, 0, 0)], {0: (0, matching.max_gap_edits)}
+    size, source_size = len(text), len(source)
     for edits in range(1, most + 1):
         before, furthest, best = furthest, {}, found[-1]
         for diagonal, (at, spare) in before.items():
-            for shift, to in (diagonal, at + 1), (diagonal - 1, at + 1), (diagonal + 1, at):
-                if spare and to <= len(text) and to + shift <= len(source):
-                    furthest[shift] = max(furthest.get(shift, (0, 0)), (to, spare - 1))
-        for diagonal, (at, spare) in furthest.items():
-            last = min(len(text), len(source) - diagonal)
-            while at < last and text[at] == source[at + diagonal]:
-                at, spare = at + 1, matching.max_gap_edits
-            furthest[diagonal] = at, spare
-            for end in range(at, max(best[1], -diagonal), -1):
-                if text[end - 1] == source[end - 1 + diagonal]:
-                    best = edits, end, end + diagonal
-                    break
+            if not spare:
+                continue
+            has_source, onward = at + diagonal < source_size, (at + 1, spare - 1)
+            if at < size and has_source and onward > furthest.get(diagonal, ()):
+                furthest[diagonal] = onward
+            if at < size and onward > furthest.get(diagonal - 1, ()):
+                furthest[diagonal - 1] = onward
+            if has_source and (at, spare - 1) > furthest.get(diagonal + 1, ()):
+                furthest[diagonal + 1] = at, spare - 1
+        for diagonal, (first, _) in furthest.items():
+            at = first
+            while at < size and at + diagonal < source_size and text[at] == source[at + diagonal]:
+                at += 1
+            if at > first:
+                furthest[diagonal] = at, matching.max_gap_edits
+            while at > best[1] and at > -diagonal:
+                if text[at - 1] == source[at - 1 + diagonal]:
+                    best = edits, at, at + diagonal
+                at -= 1
         if best != found[-1]:
             found.append(best)
     return found
@@ -319,15 +330,22 @@ def _grown(match: Match, text: list, source: list) -> Match:
 
 def _beyond_edit(block: Match, text: list, source: list, forward: bool) -> Match | None:
     """The match that follows or precedes ``block`` after one small edit, which no seed spans."""
-    sign, step = (1, block.words) if forward else (-1, -_FLANK_WORDS)
+    sign, step = (1, block.words) if forward else (-1, -FLANK_WORDS)
     first, source_first = block.start + step, block.source_start + step
+    last, source_last = len(text) - FLANK_WORDS, len(source) - FLANK_WORDS
+    if not (0 <= first <= last and 0 <= source_first <= source_last):
+        return None
+    back, on = (0, FLANK_SKIP) if forward else (min(FLANK_SKIP, source_first), 0)
+    # The match is longer than any skip, so it holds this word wherever it starts.
+    if text[first + on] not in source[source_first - back : source_first + on + FLANK_WORDS]:
+        return None
     for skip, source_skip in _FLANK_SKIPS:
         start, source_start = first + sign * skip, source_first + sign * source_skip
-        if 0 <= start < len(text) and 0 <= source_start < len(source):
+        if 0 <= start <= last and 0 <= source_start <= source_last:
             if text[start] == source[source_start]:
-                probe = Match(start, source_start, _FLANK_WORDS)
-                if _agrees(probe, text, source):
-                    return _grown(probe, text, source)
+                words = text[start : start + FLANK_WORDS]
+                if words == source[source_start : source_start + FLANK_WORDS]:
+                    return _grown(Match(start, source_start, FLANK_WORDS), text, source)
     return None
 
 
@@ -338,10 +356,11 @@ def _joined(
     overlap = max(0, first.end - second.start, first.source_end - second.source_start)
     if second.start < first.start or second.start + overlap >= second.end:
         return None
+    spare = matching.allowed_edits(second.end - first.start) - first.edits - second.edits
     gap = edit_distance(
         text[first.end : second.start + overlap],
         source[first.source_end : second.source_start + overlap],
-        matching.max_gap_edits,
+        min(matching.max_gap_edits, spare),
     )
     edits = first.edits + gap + second.edits
     if edits > matching.max_edit_rate * (second.end - first.start):
@@ -351,6 +370,8 @@ def _joined(
 
 def edit_distance(left: Sequence, right: Sequence, most: int) -> float:
     """The Levenshtein distance, or infinity if it exceeds ``most`` (Ukkonen's diagonal method)."""
+    if abs(len(left) - len(right)) > most:
+        return math.inf
     furthest = {0: -1}
     for edits in range(most + 1):
         before, furthest = furthest, {}

@@ -50,7 +50,7 @@ def may_lie_in_passage(
     rights = np.clip(_phrase_reaches(seeds, phrases, matching), 0, rooms[1])
     # Each edit may add a word to the copy that its source does not have.
     added = np.arange(matching.flank_edits + 1)[:, None] * as_source
-    return _is_long_enough(lefts + added, rights + added, matching)
+    return is_long_enough(lefts + added, rights + added, matching)
 
 
 def _phrase_reaches(seeds: np.ndarray, phrases: np.ndarray, matching: Matching) -> np.ndarray:
@@ -67,13 +67,15 @@ def _phrase_reaches(seeds: np.ndarray, phrases: np.ndarray, matching: Matching)
     return np.stack(reaches)
 
 
-def _is_long_enough(lefts: np.ndarray, rights: np.ndarray, matching: Matching) -> np.ndarray:
+def is_long_enough(lefts: np.ndarray, rights: np.ndarray, matching: Matching) -> np.ndarray:
     """For each seed, whether the words that 0, 1, ... edits reach on its sides make a passage."""
-    is_found = np.zeros(lefts.shape[1], bool)
+    lefts, rights = lefts.astype(np.int32) + matching.seed_words, rights.astype(np.int32)
+    sizes = np.arange(matching.min_words, lefts.max(initial=0) + rights.max(initial=0) + 1)
+    edits = np.arange(len(lefts) + len(rights))[:, None]
+    shortest = matching.min_words + np.searchsorted(matching.max_edit_rate * sizes, edits)
+    is_found, shortest = np.zeros(lefts.shape[1], bool), shortest.astype(np.int32)
     for spent, left in enumerate(lefts):
-        sizes, edits = left + matching.seed_words + rights, spent + np.arange(len(rights))[:, None]
-        is_allowed = (sizes >= matching.min_words) & (edits <= matching.max_edit_rate * sizes)
-        is_found |= is_allowed.any(axis=0)
+        is_found |= left >= (shortest[spent : spent + len(rights)] - rights).min(axis=0)
     return is_found
 
 
@@ -136,6 +138,7 @@ class _WordIndex:
     keys: np.ndarray
     rows: np.ndarray
     reach: int
+    bits: tuple[int, int]
 
     @classmethod
     def of(
@@ -148,25 +151,36 @@ class _WordIndex:
         is_inner = (words[:, 1:-1] == words[:, :-2]) & (words[:, 1:-1] == words[:, 2:])
         is_inner[:, :: 2 * reach + 1] = False
         is_listed[:, 1:-1] &= ~is_inner
-        keys, row, _ = _word_keys(words, tiles, is_listed)
-        return cls(keys, rows[row], reach)
+        bits = (words.shape[1] + reach).bit_length(), (2 * len(contexts)).bit_length()
+        keys, row = _word_keys(words, tiles, is_listed, *bits)
+        return cls(keys, rows[row], reach, bits)
 
     def near(self, contexts: np.ndarray, tiles: np.ndarray) -> np.ndarray:
         """For each word, where its entries within reach begin and end."""
-        keys, row, column = _word_keys(contexts, tiles, contexts > 0)
-        found = np.zeros((2, *contexts.shape), np.int64)
-        found[0, row, column] = np.searchsorted(self.keys, keys - self.reach)
-        found[1, row, column] = np.searchsorted(self.keys, keys + self.reach, side="right")
-        return found
+        keys, row = _word_keys(contexts, tiles, contexts > 0, *self.bits)
+        places = row * contexts.shape[1] + (keys & (2 ** self.bits[0] - 1))
+        firsts, ends = found = np.zeros((2, contexts.size), np.int32)
+        firsts[places] = np.searchsorted(self.keys, keys - self.reach)
+        ends[places] = np.searchsorted(self.keys, keys + self.reach, side="right")
+        return found.reshape(2, *contexts.shape)
 
 
-def _word_keys(contexts: np.ndarray, tiles: np.ndarray, chosen: np.ndarray) -> tuple:
-    """Each ``chosen`` word's hash with its tile plus its column, ascending; its row and column."""
-    row, column = np.nonzero(chosen)
-    hashes = scramble(contexts[chosen] + (tiles.astype(np.uint64) << 32)[row])
-    keys = (hashes.view(np.int64) >> 1) + column
-    order = np.argsort(keys)
-    return keys[order], row[order], column[order]
+def _word_keys(
+    contexts: np.ndarray, tiles: np.ndarray, chosen: np.ndarray, column_bits: int, row_bits: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each ``chosen`` word's tile, hash and column as one number, ascending, and its row.
+
+    The row is sorted along in the lowest bits. A hash that is cut short only adds candidates.
+    """
+    # The tiles of one index are consecutive and fewer than this.
+    tiles = tiles % (4 * _CONTEXTS_AT_ONCE)
+    below_tile = 63 - (4 * _CONTEXTS_AT_ONCE - 1).bit_length()
+    keys = contexts[chosen].astype(np.int64) << (below_tile - 32)
+    keys &= -1 << (column_bits + row_bits)
+    keys |= np.repeat(tiles << below_tile | np.arange(len(tiles)), np.count_nonzero(chosen, axis=1))
+    keys |= np.broadcast_to(np.arange(chosen.shape[1]) << row_bits, chosen.shape)[chosen]
+    keys.sort()
+    return keys >> row_bits, keys & (2**row_bits - 1)
 
 
 def _candidates(seats: _Seats, matching: Matching) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -206,23 +220,33 @@ def _telling_words(contexts: np.ndarray, counts: np.ndarray, matching: Matching)
     # The seed's own first word always does, but it leads to every source.
     is_telling = np.zeros(contexts.shape, bool)
     is_telling[:, margin] = True
-    rows, limit = np.arange(len(contexts)), 1
-    while len(rows := rows[counts[rows, margin] > limit]):
-        is_word = contexts[rows] > 0
-        is_rare, reaches = is_word & (counts[rows] <= limit), []
-        for side in sides:
-            passed = np.cumsum(is_rare[:, side], axis=1, dtype=np.int32)
-            is_rare[:, side] &= passed <= most + 1
-            reach = np.tile(is_word[:, side].sum(axis=1), (most + 1, 1))
-            row, column = np.nonzero(is_rare[:, side])
-            reach[passed[row, column] - 1, row] = column
-            reaches.append(reach)
-        is_enough = ~_is_long_enough(*reaches, matching)
-        is_telling[rows[is_enough]] = is_rare[is_enough]
-        rows, limit = rows[~is_enough], 2 * limit
+    waiting, limit = np.arange(len(contexts)), 1
+    least = _least_limits(counts, matching)
+    while len(waiting := waiting[counts[waiting, margin] > limit]):
+        if len(rows := waiting[least[waiting] <= limit]):
+            is_word = contexts[rows] > 0
+            is_rare, reaches = is_word & (counts[rows] <= limit), []
+            for side in sides:
+                passed = np.cumsum(is_rare[:, side], axis=1, dtype=np.int32)
+                is_rare[:, side] &= passed <= most + 1
+                reach = np.tile(is_word[:, side].sum(axis=1), (most + 1, 1))
+                row, column = np.nonzero(is_rare[:, side])
+                reach[passed[row, column] - 1, row] = column
+                reaches.append(reach)
+            is_enough = ~is_long_enough(*reaches, matching)
+            is_telling[rows[is_enough]] = is_rare[is_enough]
+            waiting = np.setdiff1d(waiting, rows[is_enough], assume_unique=True)
+        limit *= 2
     return is_telling
 
 
+def _least_limits(counts: np.ndarray, matching: Matching) -> np.ndarray:
+    """A count that telling words must reach: the rarest in a shortest passage through the seed."""
+    spare = matching.min_words - matching.seed_words
+    starts = (matching.margin - before for before in (0, spare // 2, spare))
+    return np.max([counts[:, at : at + matching.min_words].min(axis=1) for at in starts], axis=0)
+
+
 def _note_first_sources(
     seats: _Seats, rows: np.ndarray, others: np.ndarray, found: np.ndarray, matching: Matching
 ) -> None:

@@ -27,7 +27,8 @@ _HIT = np.dtype(
 # A bucket holds the seeds of at most so much text.
 _BUCKET_BYTES = 10 * 2**20
 _HITS_AT_ONCE = 2**18
-_HITS_PER_PACK = 4096
+# With a power of two, the bytes of one hit would compete for the same place in the CPU's cache.
+_HITS_PER_PACK = 4000
 
 
 def buckets_for(texts: DataFrame, size: int) -> int:
@@ -109,9 +110,10 @@ def _as_hits(seeds: pa.RecordBatch) -> np.ndarray:
 
 def _settle(hits: np.ndarray) -> None:
     """Give the hits of each seed the earliest source that any of them has."""
-    order = np.argsort(hits["seed"])
+    order = _maybe_repeated(hits["seed"])
+    order = order[np.argsort(hits["seed"][order])]
     seeds = hits["seed"][order]
-    is_new = np.ones(len(hits) + 1, bool)
+    is_new = np.ones(len(order) + 1, bool)
     is_new[1:-1] = seeds[1:] != seeds[:-1]
     is_repeated = ~(is_new[:-1] & is_new[1:])
     at, firsts = order[is_repeated], np.flatnonzero(is_new[:-1][is_repeated])
@@ -123,6 +125,17 @@ def _settle(hits: np.ndarray) -> None:
     hits["source_start"][at] = groups.spread(np.minimum.reduceat(starts, firsts))
 
 
+def _maybe_repeated(seeds: np.ndarray) -> np.ndarray:
+    """The places of the seeds that end like another. Sorting values is far faster than places."""
+    bits = len(seeds).bit_length()
+    keys = seeds << bits
+    keys |= np.arange(len(seeds))
+    keys.sort()
+    is_alike = np.zeros(len(seeds) + 1, bool)
+    is_alike[1:-1] = (keys[1:] ^ keys[:-1]).view(np.uint64) < 2**bits
+    return keys[is_alike[:-1] | is_alike[1:]] & (2**bits - 1)
+
+
 def _is_first(hits: np.ndarray) -> np.ndarray:
     return (hits["doc_id"] == hits["source_id"]) & (hits["start"] == hits["source_start"])
 
@@ -143,7 +156,8 @@ def _packed(hits: np.ndarray, buckets: np.ndarray) -> pa.Table:
     is_new[::_HITS_PER_PACK] = True
     data = hits.view(np.uint8).reshape(-1, _HIT.itemsize)
     cuts = pairwise([*np.flatnonzero(is_new).tolist(), len(hits)])
-    packs = pa.array([data[start:stop].T.tobytes() for start, stop in cuts], pa.binary())
+    # Without the copy, NumPy takes ten times as long to gather the bytes.
+    packs = pa.array([data[start:stop].T.copy().tobytes() for start, stop in cuts], pa.binary())
     return pa.table({"bucket": buckets[is_new].astype(np.int32), "hits": packs})
 
 

@@ -6,7 +6,8 @@
 2. *Settle.* Where all seeds of ``min_words`` words have been seen before, but not in one place, the
    hash of all those words is joined too. Thus no exact repeat hides behind its own fragments.
 3. *Chain.* A document's matches with each source are chained in order, paying for gaps.
-4. *Align.* Each chain is aligned with an excerpt of its source.
+4. *Align.* Each chain is aligned with an excerpt of its source, but for lone matches beside which
+   the sketches of the two texts rule a passage out.
 5. *Seek.* A seed that was seen before and is still in no passage is tried against all its other
    earlier occurrences, but for those whose surroundings rule a passage out. Thus no edited repeat
    hides behind its fragments either.
@@ -15,12 +16,12 @@
 Every exact repeat of ``min_words`` words is found. Seeds are so short and dense that an edited one
 shares at least one with its source, and a lone seed is aligned too.
 
-To spare the disk, no working table holds the texts, chains are aligned in waves, and a step's
-shuffle files go as soon as its result is stored.
+To spare the disk, no working table holds the texts, a step that needs few of them shuffles few,
+chains are aligned in waves, and a step's shuffle files go as soon as its result is stored.
 """
 
 import math
-from collections import defaultdict
+import struct
 from collections.abc import Callable, Iterator
 from itertools import groupby
 from operator import itemgetter
@@ -38,7 +39,8 @@ from regionflow.llm.chaining import Match, Matching, align_chain, collinear_chai
 from regionflow.llm.columns import id_and_text
 from regionflow.llm.contexts import TILE_KEYS, contexts_at, find_sources, may_lie_in_passage
 from regionflow.llm.occurrences import RUNS, buckets_for, runs_from_firsts
-from regionflow.operators.frames import shuffle_partitions, spread_by, stack
+from regionflow.llm.sketches import sketches_of, worth_aligning
+from regionflow.operators.frames import possibly_among, shuffle_partitions, spread_by, stack
 from regionflow.operators.skew import lookup
 from regionflow.session import temporary_settings
 from regionflow.workspace import (
@@ -51,6 +53,8 @@ from regionflow.workspace import (
 
 _SEEDS = "seed long, doc_id long, start int"
 _CHAINS = "doc_id long, source_id long, low int, high int, matches binary"
+_FIRST_MATCH = "start int, source_start int, words int"
+_PACKED_MATCH = "4i"
 _EXCERPTS = "source_id long, low int, high int, excerpt binary"
 _PASSAGES = """passages array<struct<
     start: int, end: int, source_id: long, source_start: int, source_end: int, edits: int>>"""
@@ -64,6 +68,7 @@ _EXCERPT_GRID = 16
 _BLOCK_CONTEXTS = 8192
 # Those in a stretch of so many words of one document stay in one block.
 _BLOCK_GRID = 512
+_MATCHES_AT_ONCE = 2**16
 _PHRASES_AT_ONCE = 2**19
 # So many bits tell the phrases of one bucket apart. A collision only lets more seeds be searched.
 _PHRASE_BITS = 32
@@ -109,7 +114,8 @@ def _keyed(texts: DataFrame) -> DataFrame:
 
 def _all_passages(texts: DataFrame, matching: Matching) -> DataFrame:
     """The ``passages`` of each ``doc_id`` and ``text_hash`` that has any."""
-    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1
+    sketches, size = materialize_and_measure(sketches_of(texts), total("size"))
+    size = max(size, 1)
     buckets = buckets_for(texts, size)
     seeded = materialize(_seed_runs(texts, buckets, matching))
     windows = materialize(_window_runs(texts, seeded, buckets, matching))
@@ -119,37 +125,43 @@ def _all_passages(texts: DataFrame, matching: Matching) -> DataFrame:
         return _aligned(chained, matching, with_repeats=True)
 
     def with_further(due: DataFrame, chains: DataFrame) -> DataFrame:
-        return _aligned(due.join(chains, "doc_id"), matching).where("size(passages) > 0")
+        chained = possibly_among(due, further, "doc_id").join(chains, "doc_id")
+        return _aligned(chained, matching).where("size(passages) > 0")
 
-    aligned = _in_waves(with_firsts, texts, size, seeded.union(windows), matching)
+    promising = materialize_step(_promising_chains, seeded.union(windows), sketches, matching)
+    release(sketches, windows)
+    aligned = _in_waves(with_firsts, texts, size, promising)
     known = materialize(aligned.drop("repeats").where("size(passages) > 0"))
     places = materialize_step(_wanted_places, aligned.select("doc_id", F.inline("repeats")))
-    release(seeded, windows, aligned)
+    release(seeded, aligned)
     further = materialize_step(_further_runs, texts, places, buckets, matching)
     return (
-        known.union(_in_waves(with_further, texts, size, further, matching))
+        known.union(_in_waves(with_further, texts, size, materialize(_chains(further, matching))))
         .groupBy("doc_id", "text_hash")
         .agg(F.flatten(F.collect_set("passages")).alias("passages"))
     )
 
 
+def _promising_chains(runs: DataFrame, sketches: DataFrame, matching: Matching) -> DataFrame:
+    """The chains of ``runs``, without the lone matches that cannot give a passage."""
+    chains = materialize(_chains(runs, matching))
+    is_lone = F.length("matches") == struct.calcsize(_PACKED_MATCH)
+    is_lone &= F.col("words") < matching.min_words
+    return chains.where(~is_lone).union(worth_aligning(chains.where(is_lone), sketches, matching))
+
+
 def _in_waves(
     align: Callable[[DataFrame, DataFrame], DataFrame],
     texts: DataFrame,
     size: int,
-    runs: DataFrame,
-    matching: Matching,
+    chains: DataFrame,
 ) -> DataFrame:
-    """Store what ``align`` makes of the texts and the chains of their runs, a share at a time.
+    """Store what ``align`` makes of the texts and their stored ``chains``, which are then freed.
 
-    Even a lone seed needs an excerpt of two margins, so all excerpts together can take many times
+    Even a short chain needs an excerpt of two margins, so all excerpts together can take many times
     the texts' ``size``. The more there are, the more waves the documents are dealt into.
     """
-    by_document = spread_by(runs, "doc_id").groupBy("doc_id")
-    all_runs = by_document.agg(F.flatten(F.collect_list("runs")).alias("runs"))
-    chains, words = materialize_and_measure(
-        _chains(all_runs, matching), total(F.col("high") - F.col("low"))
-    )
+    words = chains.agg(total(F.col("high") - F.col("low"))).first()[0]
     waves = math.ceil(max(words, 1) * _WORD_BYTES / max(_WAVE_SHARE * size, _LEAST_WAVE_BYTES))
 
     def wave(number: int) -> DataFrame:
@@ -249,7 +261,8 @@ def _window_runs(
 
     matched = F.expr("aggregate(filter(runs, (n, at) -> at % 4 = 3), 0L, (sum, n) -> sum + n)")
     covered = seeded.where(matched >= width - 2 * unseeded)
-    return runs_from_firsts(texts.join(covered, "doc_id"), sample, width, buckets)
+    chosen = possibly_among(texts, covered, "doc_id").join(covered, "doc_id")
+    return runs_from_firsts(chosen, sample, width, buckets)
 
 
 def _further_runs(
@@ -277,9 +290,10 @@ def _further_runs(
     chosen = _places(paired, "seeks", "offers", "rows", "columns")
     contexts = materialize(_contexts(hashed.drop("places").join(chosen, "doc_id"), matching))
     release(hashed, hopeful)
+    # With a hash as the first key, sorting seldom has to compare two contexts.
     sources = (
         contexts.where("offers")
-        .groupBy("seed", "rows", "columns", "context")
+        .groupBy(F.xxhash64("context").alias("hash"), "seed", "rows", "columns", "context")
         .agg(F.min(F.struct("doc_id", "start")).alias("first"))
     )
 
@@ -463,43 +477,67 @@ def _chains(runs: DataFrame, matching: Matching) -> DataFrame:
     """A row for each range ``low`` to ``high`` of a source in which a document has chains.
 
     ``matches`` packs, for each match, its chain, its start, its start in the range and its words.
+    ``start``, ``source_start`` and ``words`` are those of the first match.
     """
-    schema = to_arrow_schema(StructType.fromDDL(_CHAINS))
+    ddl = f"{_CHAINS}, {_FIRST_MATCH}"
+    schema = to_arrow_schema(StructType.fromDDL(ddl))
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            flat = Ragged.of_lists(batch["runs"])
-            rows = [
-                {"doc_id": doc_id, "source_id": source_id, **in_range}
-                for row, doc_id in enumerate(batch["doc_id"].to_pylist())
-                for source_id, matches in _by_source(flat[row]).items()
-                if source_id != doc_id
-                for in_range in _by_source_range(collinear_chains(matches, matching), matching)
-            ]
-            yield pa.RecordBatch.from_pylist(rows, schema)
-
-    return runs.mapInArrow(link, _CHAINS)
+            ids, flat = batch["doc_id"].to_numpy(), Ragged.of_lists(batch["runs"])
+            for start, stop in even_cuts(flat.sizes // 4, _MATCHES_AT_ONCE):
+                part = flat.between(start, stop)
+                owners = np.repeat(ids[start:stop], part.sizes // 4)
+                matches = np.column_stack([owners, part.values.reshape(-1, 4)])
+                chains = _linked(matches[owners != matches[:, 1]], matching)
+                yield pa.record_batch(_by_source_range(chains, matching), schema.names).cast(schema)
 
+    by_document = spread_by(runs, "doc_id").groupBy("doc_id")
+    return by_document.agg(F.flatten(F.collect_list("runs")).alias("runs")).mapInArrow(link, ddl)
 
-def _by_source_range(chains: list[list[Match]], matching: Matching) -> list[dict]:
-    """Give each chain a margin to grow into, and let chains whose ranges overlap share one."""
-    found: list[dict] = []
-    for number, chain in enumerate(sorted(chains, key=lambda chain: chain[0].source_start)):
-        low = max(0, chain[0].source_start - matching.margin) // _EXCERPT_GRID * _EXCERPT_GRID
-        end = chain[-1].source_start + chain[-1].words + matching.margin
-        if not found or low > found[-1]["high"]:
-            found.append({"low": low, "high": 0, "matches": []})
-        last = found[-1]
-        last["high"] = max(last["high"], end + -end % _EXCERPT_GRID)
-        last["matches"] += [(number, start, at - last["low"], words) for start, at, words in chain]
-    return [each | {"matches": np.array(each["matches"], np.int32).tobytes()} for each in found]
 
+def _linked(matches: np.ndarray, matching: Matching) -> Ragged:
+    """The chains of ``matches`` by document, source and start in the source.
 
-def _by_source(runs: np.ndarray) -> dict[int, list[Match]]:
-    by_source = defaultdict(list)
-    for source_id, *values in runs.reshape(-1, 4).tolist():
-        by_source[source_id].append(Match(*values))
-    return by_source
+    Each is given by its document, its source and the three fields of a :class:`Match`.
+    """
+    matches = matches[np.lexsort((matches[:, 1], matches[:, 0]))]
+    is_first = _begins_pair(matches)
+    borders = np.append(np.flatnonzero(is_first), len(matches))
+    for pair in np.flatnonzero(np.diff(borders) > 1):
+        own = slice(borders[pair], borders[pair + 1])
+        chains = collinear_chains(list(map(Match._make, matches[own, 2:].tolist())), matching)
+        chains.sort(key=lambda chain: chain[0].source_start)
+        matches[own, 2:].flat = [value for chain in chains for match in chain for value in match]
+        is_first[own] = [match is chain[0] for chain in chains for match in chain]
+    return Ragged(matches, np.append(np.flatnonzero(is_first), len(matches)))
+
+
+def _begins_pair(matches: np.ndarray) -> np.ndarray:
+    """Whether each match has another document or source than the one before it."""
+    is_new = np.ones(len(matches), bool)
+    is_new[1:] = (matches[1:, :2] != matches[:-1, :2]).any(axis=1)
+    return is_new
+
+
+def _by_source_range(chains: Ragged, matching: Matching) -> list:
+    """Give each chain a margin to grow into, and let chains whose ranges overlap share one."""
+    doc_id, source_id, start, source_start, words = chains.values.T
+    first = np.maximum(source_start[chains.offsets[:-1]] - matching.margin, 0)
+    end = (source_start + words)[chains.offsets[1:] - 1] + matching.margin
+    # The sources of all pairs are laid out on one line, far apart.
+    origin = np.cumsum(_begins_pair(chains.values)) << 32
+    low = chains.spread(first - first % _EXCERPT_GRID)
+    reached = np.maximum.accumulate(origin + chains.spread(end + -end % _EXCERPT_GRID))
+    heads = np.flatnonzero(origin + low > np.append(0, reached)[:-1])
+    shared = Ragged(chains.values, np.append(heads, len(low)))
+    low, high = low[heads], (reached - origin)[shared.offsets[1:] - 1]
+
+    number = chains.spread(np.arange(len(chains)))
+    fields = number - shared.spread(number[heads]), start, source_start - shared.spread(low), words
+    packed = Ragged(np.column_stack(fields).astype(np.int32).ravel(), 4 * shared.offsets)
+    first_match = start[heads], source_start[heads], words[heads]
+    return [doc_id[heads], source_id[heads], low, high, packed.to_bytes(), *first_match]
 
 
 def _excerpts(texts: DataFrame, chains: DataFrame) -> DataFrame:
@@ -519,7 +557,8 @@ def _excerpts(texts: DataFrame, chains: DataFrame) -> DataFrame:
                     rows.append({"source_id": source["doc_id"], **each, "excerpt": excerpt})
             yield pa.RecordBatch.from_pylist(rows, schema)
 
-    sources = texts.join(needed, "doc_id").select("doc_id", F.col("text").cast("binary"), "ranges")
+    quoted = possibly_among(texts, chains.select(F.col("source_id").alias("doc_id")), "doc_id")
+    sources = quoted.join(needed, "doc_id").select("doc_id", F.col("text").cast("binary"), "ranges")
     return sources.mapInArrow(copy_out, _EXCERPTS).distinct()
 
 
@@ -528,10 +567,9 @@ def _passages(words: list[bytes], ranges_with_chains: list[dict], matching: Matc
     chains = []
     for each in ranges_with_chains:
         source = each["excerpt"].split()
-        packed = np.frombuffer(each["matches"], np.int32).reshape(-1, 4).tolist()
-        for _, own in groupby(packed, itemgetter(0)):
-            chain = [Match._make(values[1:]) for values in own]
-            strength = sum(match.words for match in chain)
+        for _, own in groupby(struct.iter_unpack(_PACKED_MATCH, each["matches"]), itemgetter(0)):
+            chain = [values[1:] for values in own]
+            strength = sum([size for _, _, size in chain])
             chains.append((-strength, each["source_id"], each["low"], chain, source))
 
     found, is_cut, waiting = set(), bytearray(len(words)), sorted(chains)
@@ -540,10 +578,11 @@ def _passages(words: list[bytes], ranges_with_chains: list[dict], matching: Matc
         chains, waiting = waiting, []
         for entry in chains:
             _, source_id, low, chain, source = entry
-            near = max(0, chain[0].start - margin), chain[-1].start + chain[-1].words + margin
-            if is_cut.find(0, *near) < 0:
+            (first, _, _), (last, _, size) = chain[0], chain[-1]
+            if is_cut.find(0, max(0, first - margin), last + size + margin) < 0:
                 waiting.append(entry)
                 continue
+            chain = list(map(Match._make, chain))
             for start, end, *in_source, edits in align_chain(chain, words, source, matching):
                 found.add((start, end, source_id, *[low + at for at in in_source], edits))
                 is_cut[start:end] = b"\1" * (end - start)

@@ -35,6 +35,20 @@ def in_range_of(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
     return rows.where(F.col(column).between(least, greatest))
 
 
+def possibly_among(rows: DataFrame, wanted: DataFrame, column: str, bits: int = 2**24) -> DataFrame:
+    """The rows whose ``column`` has a value that it has in ``wanted``, and perhaps some others.
+
+    This spares a join that follows the shuffle of wide rows without a partner. The tasks only get
+    a bitmap of so many ``bits``, which lets more others through as it fills. The types must agree.
+    """
+    slot = F.pmod(F.xxhash64(column), F.lit(bits)) + 1
+    part, place = F.bitmap_bucket_number(slot), F.bitmap_bit_position(slot)
+    bitmap = wanted.groupBy(part.alias("_part")).agg(F.bitmap_construct_agg(place).alias("_bits"))
+    byte = F.conv(F.hex(F.substring("_bits", (place / 8).cast("int") + 1, 1)), 16, 10).cast("int")
+    is_set = F.getbit(byte, (place % 8).cast("int")) == 1
+    return rows.join(F.broadcast(bitmap), (part == F.col("_part")) & is_set, "left_semi")
+
+
 def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns so that each is computed once per row.
 

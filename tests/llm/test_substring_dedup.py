@@ -14,7 +14,14 @@ from pyspark.sql import DataFrameWriter
 
 from regionflow.llm import contexts, substring_dedup
 from regionflow.llm.arrays import Words
-from regionflow.llm.chaining import Match, Matching, collinear_chains, edit_distance, passage_around
+from regionflow.llm.chaining import (
+    Match,
+    Matching,
+    align_chain,
+    collinear_chains,
+    edit_distance,
+    passage_around,
+)
 from regionflow.llm.substring_dedup import remove_repeated_passages
 from regionflow.session import temporary_settings
 from regionflow.workspace import shared_folder
@@ -196,6 +203,57 @@ def test_many_short_quotations_do_not_fill_the_disk(spark, monkeypatch):
     assert max(used) < 3 * sum(len(" ".join(words).encode()) for words in texts)
 
 
+def test_short_quotations_need_no_excerpt_and_no_further_wave(spark, monkeypatch):
+    waves, cut_out = [], substring_dedup._excerpts
+
+    def note_pairs(texts, chains):
+        waves.append(rows(chains.select("doc_id", "source_id")))
+        return cut_out(texts, chains)
+
+    monkeypatch.setattr(substring_dedup, "_excerpts", note_pairs)
+    monkeypatch.setattr(substring_dedup, "_LEAST_WAVE_BYTES", 0)
+    sources = [prose(3000 + n, 300) for n in range(30)]
+    quoting = [[*prose(100 + n, 60), *own[150:160], *prose(n, 60)] for n, own in enumerate(sources)]
+    assert removed_words(spark, [*sources, *quoting, sources[7]]) == [0] * 60 + [300]
+    assert waves == [[(60, 7)], []]
+
+
+def test_copies_that_take_several_waves_are_all_removed(spark, monkeypatch):
+    monkeypatch.setattr(substring_dedup, "_LEAST_WAVE_BYTES", 0)
+    sources = [prose(3000 + n, 600) for n in range(8)]
+    assert removed_words(spark, sources * 3) == [0] * 8 + [600] * 16
+
+
+@pytest.mark.parametrize("matching", [Matching(), Matching(20, 0.2), Matching(12, 0)])
+def test_sketches_rule_out_no_match_that_gives_a_passage(spark, matching):
+    draw, texts, matches = random.Random(11), [], []
+    for number in range(1500):
+        pool, seed = prose(number, draw.choice([5, 200])), prose(number, matching.seed_words)
+        sides = [draw.choices(pool, k=draw.choice([2, 9, 25, 45, 120])) for _ in range(2)]
+        rates = [draw.choice([0, 0.05, 0.1, 0.2, 0.9]) for _ in sides]
+        copies = [
+            [*prose(9000 + number, draw.choice([0, 1, 3, 8])), *damaged]
+            for side, rate in zip(sides, rates, strict=True)
+            for damaged in [with_random_edits(side, int(rate * (len(side) - 2)), draw)]
+        ]
+        # Some matches lie where one piece of a long sketch ends and the next begins.
+        lead = ["far"] * (draw.randrange(2000, 2100) - len(sides[0])) * (number % 10 == 0)
+        texts += [[*lead, *sides[0][::-1], *seed, *sides[1]], [*copies[0][::-1], *seed, *copies[1]]]
+        start, source_start = len(copies[0]), len(lead) + len(sides[0])
+        matches.append((2 * number + 1, 2 * number, start, source_start, len(seed)))
+
+    docs = corpus(spark, [(number, " ".join(words)) for number, words in enumerate(texts)])
+    columns = "doc_id long, source_id long, start int, source_start int, words int"
+    lone, sketches = spark.createDataFrame(matches, columns), substring_dedup.sketches_of(docs)
+    kept = set(rows(substring_dedup.worth_aligning(lone, sketches, matching)))
+    fruitful = {
+        (own, other, *match)
+        for own, other, *match in matches
+        if align_chain([Match(*match)], texts[own], texts[other], matching)
+    }
+    assert set() < fruitful <= kept < set(matches)
+
+
 def test_different_texts_under_one_id_each_lose_only_their_own_passages(spark):
     other = prose(25, 130)
     texts = [(1, PASSAGE), (2, [*PASSAGE, "end"]), (2, other)]

@@ -5,7 +5,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from regionflow.operators import skew
-from regionflow.operators.frames import repeat_for_each
+from regionflow.operators.frames import possibly_among, repeat_for_each
 from regionflow.queries import run_query, sql_for
 from regionflow.session import temporary_settings
 from tests.support import assert_same, plan_of, rows
@@ -87,3 +87,9 @@ def test_rows_are_repeated_for_an_axis_of_any_length(spark, block_size):
     assert sorted(rows(grid), key=str) == sorted(
         ((number, step) for number in range(3) for (step,) in rows(axis)), key=str
     )
+
+
+def test_a_bitmap_lets_all_wanted_rows_through_and_others_only_as_it_fills(spark):
+    everything, wanted = spark.range(2000), spark.range(0, 2000, 40)
+    assert rows(possibly_among(everything, wanted, "id")) == rows(wanted)
+    assert set(rows(possibly_among(everything, wanted, "id", bits=64))) > set(rows(wanted))
